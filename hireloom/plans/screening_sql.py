@@ -6,12 +6,19 @@ from hireloom.plans.funnel_sql import HIRES, tenths
 _EMAIL = f"nullif(regexp_extract(text, '{EMAIL_PATTERN}'), '')"
 _SPACE = r"\t-\r\x{85}\pZ"
 
-KEYWORD_HITS = r"""
+
+def _with_edges(text: str) -> str:
+    """A text with marks where a keyword may start or end, so that a plain search respects words."""
+    marked = rf"regexp_replace({text}, '([^\pL\pN_])', chr(2) || '\1' || chr(1), 'g')"
+    return f"chr(1) || {marked} || chr(2)"
+
+
+KEYWORD_HITS = f"""
 SELECT file, keyword
-FROM (SELECT file, lower(text) AS lowered FROM resumes WHERE error IS NULL)
-JOIN (SELECT DISTINCT unnest(keywords) AS keyword FROM skill_taxonomy)
-  ON CASE WHEN contains(lowered, keyword) THEN regexp_matches(
-      replace(lowered, keyword, chr(1)), '(^|[^\pL\pN_\x01])\x01([^\pL\pN_\x01]|$)') END
+FROM (SELECT file, {_with_edges("lower(text)")} AS haystack FROM resumes WHERE error IS NULL)
+JOIN (SELECT DISTINCT keyword, {_with_edges("keyword")} AS needle
+      FROM (SELECT unnest(keywords) AS keyword FROM skill_taxonomy))
+  ON contains(haystack, needle)
 """
 
 SKILL_MATCHES = f"""

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from hireloom.session import build_session
+from tests.awkward import AwkwardTables
+from tests.support import INPUT_TABLES, deliver
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,31 @@ def large_sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in AwkwardTables(seed=1).all().items():
+        deliver(folder, table, rows[::2])
+        deliver(folder, table, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        deliver(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each kind of input in turn. The awkward one runs with real shuffles."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
