@@ -5,9 +5,6 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ``monotonically_increasing_id`` puts the partition above this many bits of row index.
-_ROW_INDEX_BITS = 33
-
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -29,11 +26,3 @@ def evaluated_once(expensive: Column) -> Column:
 def labels_where(conditions: dict[str, Column]) -> Column:
     """The labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
-
-
-def partition_of(row_id: Column) -> Column:
-    return F.shiftright(row_id, _ROW_INDEX_BITS).cast("int")
-
-
-def index_in_partition(row_id: Column) -> Column:
-    return row_id.bitwiseAND((1 << _ROW_INDEX_BITS) - 1)

@@ -1,4 +1,4 @@
-"""Percentages and rounding."""
+"""Percentages, bounds and rounding."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def clamp(value: Column | str, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def one_decimal(value: Column) -> Column:
     """A figure as reports show it: one decimal, halves away from zero."""
     return F.round(value, 1)

@@ -43,7 +43,7 @@ def forecast_applications(candidates: DataFrame, last_known: date, days: int = 2
     company = past.groupBy("weekday").agg(company_share.alias("company_share"))
     own = past.groupBy("department", "weekday").agg(F.sum("actual").alias("own_count"))
     horizon = F.sequence(F.lit(last_known + timedelta(1)), F.lit(last_known + timedelta(days)))
-    weeks_on = (F.datediff("day", F.lit(last_known)) + 3) / 7 + middle
+    weeks_on = F.ceil(F.datediff("day", F.lit(last_known)) / 7) + middle
     weekday_share = (F.col("own_count") + WEEKDAY_PRIOR * F.col("company_share")) / (
         F.col("all_count") + WEEKDAY_PRIOR
     )

@@ -10,9 +10,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.expressions import constant, index_in_partition, partition_of
+from hireloom.functions.expressions import constant
 from hireloom.sources.scratch import checkpointed
 
+# ``monotonically_increasing_id`` puts the partition above this many bits of row index.
+_ROW_INDEX_BITS = 33
+
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows in order, with their ``_slice`` and a ``_place`` that rises throughout.
@@ -20,7 +23,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The borders come from a sample and differ between evaluations, so the result is checkpointed.
     """
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    return checkpointed(placed).withColumn("_slice", partition_of(F.col("_place")))
+    partition = F.shiftright("_place", _ROW_INDEX_BITS).cast("int")
+    return checkpointed(placed).withColumn("_slice", partition)
 
 
 def with_global_rank(
@@ -31,7 +35,7 @@ def with_global_rank(
     sizes = dict(slices.groupBy("_slice").count().collect())
     counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     first_ranks = constant(list(accumulate(counts, initial=1)), "array<bigint>")
-    rank = F.get(first_ranks, "_slice") + index_in_partition(F.col("_place"))
+    rank = F.get(first_ranks, "_slice") + F.col("_place") % (1 << _ROW_INDEX_BITS)
     return slices.select(rank.alias(name), *rows.columns)
 
 

@@ -1,7 +1,8 @@
 """Models that learn from past candidates: who gets hired, how fast, and who accepts an offer.
 
 Each learns from the rows before a cutoff date and predicts those from it on, so a prediction never
-sees its own outcome. Labels are hashed, which keeps a model's size fixed and lets unseen ones pass.
+sees its own outcome. They are ridge-penalized linear models of a few hundred features, which
+Newton's method fits in a handful of passes over the rows.
 """
 
 import math
@@ -9,103 +10,103 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.conventions import HIRED_ORDER, OFFERED_ORDER
 from hireloom.functions.expressions import constant
 from hireloom.functions.hiring import is_hired, listed_skills
+from hireloom.functions.numbers import clamp
 from hireloom.functions.text import folded
 from hireloom.operators.outcomes import latest_per_mailbox, outcomes_per_mailbox, with_mailbox
 from hireloom.operators.screening import with_hits
 from hireloom.sources.scratch import checkpointed
 from hireloom.sources.taxonomy import Skill
 
-HASHED_FEATURES = 1 << 14
+# The commonest labels and skills get a coefficient each; rarer and unseen ones have no effect.
+MAX_TERMS = 300
 # The ridge penalty on the summed loss. It is fixed, so the more rows there are, the less it holds
 # the coefficients back.
 RIDGE = 20.0
 PROBABILITY_MARGIN = 1e-6
 
-_FIT_OPTIONS = {"standardization": False, "maxIter": 60, "tol": 1e-5}
+_LABELS = ("department", "role", "location", "source")
 
 
-def _with_features(candidates: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Add ``features``: what is known of a candidate on the day they apply, and ``extra``.
+def _application_numbers() -> list[Column]:
+    """The numeric predictors, held to a plausible range and scaled so a step weighs like a label."""
+    return [
+        (clamp(F.coalesce("quality_score", F.lit(70)), 40, 100) - 70) / 5,
+        (clamp(F.coalesce("experience_years", F.lit(5)), 0, 20) - 5) / 2,
+        F.isnull("quality_score").cast("double"),
+        F.isnull("experience_years").cast("double"),
+    ]
 
-    Numbers are held to their plausible range and scaled so that a step weighs about like a label.
-    """
 
-    def measure(name: str, low: int, typical: int, high: int, step: int) -> Column:
-        value = F.coalesce(name, F.lit(typical))
-        return (F.least(F.greatest(value, F.lit(low)), F.lit(high)) - typical) / step
+def _predict(
+    candidates: DataFrame, is_past: Column, label: Column, family: str, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows that aren't past, with a ``prediction`` of ``label`` learned from those that are.
 
-    labels = [
-        F.concat(F.lit(f"{name},"), folded(name))
-        for name in ("department", "role", "location", "source")
-    ]
-    numbers = F.array(
-        measure("quality_score", 40, 70, 100, step=5),
-        measure("experience_years", 0, 5, 20, step=2),
-        F.isnull("quality_score").cast("double"),
-        F.isnull("experience_years").cast("double"),
-        *extra,
-    )
+    The predictors are what is known on the day of application, and ``extra``. No prediction leaves
+    the range of the labels seen.
+    """
+    labels = F.array(*[F.concat(F.lit(f"{name},"), folded(name)) for name in _LABELS])
+    numbers = [*_application_numbers(), *extra]
     described = candidates.withColumns(
-        {"_terms": F.concat(F.array(*labels), listed_skills()), "_numbers": array_to_vector(numbers)}
+        {"terms": F.concat(labels, listed_skills()), "numbers": array_to_vector(F.array(*numbers))}
+    )
+    new = described.where(~is_past)
+    examples = checkpointed(
+        described.where(is_past & label.isNotNull()).select(
+            "terms", "numbers", label.cast("double").alias("label")
+        )
     )
-    hasher = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=HASHED_FEATURES)
-    sized = hasher.transform(described).withMetadata(
-        "_numbers", {"ml_attr": {"num_attrs": 4 + len(extra)}}
+    rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        # With nothing to tell apart, the one value seen is the guess; a probability stays cautious.
+        seen = highest or 0.0
+        guess = (seen * rows + 1) / (rows + 2) if family == "binomial" else seen
+        return new.withColumn("prediction", F.lit(guess))
+
+    by_use = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    terms = [row.term for row in by_use.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
+    encoders = (
+        CountVectorizerModel.from_vocabulary(terms, "terms", "term_counts"),
+        VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["numbers", "term_counts"], outputCol="features"),
     )
-    return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(sized)
-
-
-def _with_probability(past: DataFrame, new: DataFrame, outcome: str, name: str) -> DataFrame:
-    """Add to ``new`` the probability of a boolean ``outcome``, by logistic regression on ``past``."""
-    examples = checkpointed(past.select("features", F.col(outcome).cast("double").alias("label")))
-    rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, rows):
-        return new.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=RIDGE / rows, **_FIT_OPTIONS).fit(examples)
-    chance = F.greatest(vector_to_array("probability")[1], F.lit(PROBABILITY_MARGIN))
-    return model.transform(new).withColumn(name, F.least(chance, F.lit(1 - PROBABILITY_MARGIN)))
+    for encoder in encoders:
+        examples, new = encoder.transform(examples), encoder.transform(new)
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE / rows, tol=1e-3).fit(examples)
+    if family == "binomial":
+        lowest, highest = PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
+    return model.transform(new).withColumn("prediction", clamp("prediction", lowest, highest))
 
 
 def predict_hire(candidates: DataFrame, cutoff: date) -> DataFrame:
     """The probability of being hired for everyone who applied on or after ``cutoff``."""
-    described = _with_features(candidates.withColumn("hired", is_hired()))
-    is_past = F.col("applied_date") < F.lit(cutoff)
-    return _with_probability(
-        described.where(is_past), described.where(~is_past), "hired", "hire_probability"
-    ).select("id", "hired", "hire_probability")
+    predicted = _predict(candidates, F.col("applied_date") < cutoff, is_hired(), "binomial")
+    return predicted.select(
+        "id", is_hired().alias("hired"), F.col("prediction").alias("hire_probability")
+    )
 
 
 def predict_time_to_hire(candidates: DataFrame, cutoff: date) -> DataFrame:
     """The days that hiring would take for everyone who applied on or after ``cutoff``.
 
     Waits have a long tail, so the model is linear in their logarithm and predicts a typical wait
-    rather than the mean. It never predicts a longer one than it has seen.
+    rather than the mean.
     """
     actual = F.when(is_hired(), F.col("time_in_pipeline_days"))
-    described = _with_features(candidates.withColumn("actual_days", actual))
-    is_past = F.col("applied_date") < F.lit(cutoff)
-    examples = checkpointed(
-        described.where(is_past & F.isnotnull("actual_days")).select(
-            "features", F.log1p(F.greatest("actual_days", F.lit(0))).alias("label")
-        )
+    log_days = F.log1p(F.when(actual < 0, 0).otherwise(actual))
+    predicted = _predict(candidates, F.col("applied_date") < cutoff, log_days, "gaussian")
+    return predicted.select(
+        "id", actual.alias("actual_days"), F.expm1("prediction").alias("predicted_days")
     )
-    rows, shortest, longest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    new = described.where(~is_past)
-    if shortest == longest:
-        new = new.withColumn("prediction", F.lit(longest or 0.0))
-    else:
-        new = LinearRegression(regParam=RIDGE / rows, **_FIT_OPTIONS).fit(examples).transform(new)
-    days = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(longest)))
-    return new.select("id", "actual_days", days.alias("predicted_days"))
 
 
 def predict_offer_acceptance(
@@ -121,12 +122,17 @@ def predict_offer_acceptance(
             F.bool_or(order == HIRED_ORDER).alias("accepted"),
         )
     )
-    waited = F.least(F.greatest(F.datediff("offered_date", "applied_date"), F.lit(0)), F.lit(90))
-    described = _with_features(candidates.join(offers, "id"), [waited / 3, F.log1p(waited) * 8])
-    is_past = F.col("offered_date") < F.lit(cutoff)
-    return _with_probability(
-        described.where(is_past), described.where(~is_past), "accepted", "accept_probability"
-    ).select("id", "offered_date", "accepted", "accept_probability")
+    waited = clamp(F.datediff("offered_date", "applied_date"), 0, 90)
+    predicted = _predict(
+        candidates.join(offers, "id"),
+        is_past=F.col("offered_date") < cutoff,
+        label=F.col("accepted"),
+        family="binomial",
+        extra=[waited / 3, F.log1p(waited) * 8],
+    )
+    return predicted.select(
+        "id", "offered_date", "accepted", F.col("prediction").alias("accept_probability")
+    )
 
 
 def learn_skill_weights(

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.contacts import EMAIL_SEARCH, mailbox
+from hireloom.functions.contacts import EMAIL_SEARCH, UNKNOWN_NAME, candidate_name, mailbox
 from hireloom.functions.expressions import constant
 from hireloom.functions.keywords import without_keywords
 from hireloom.operators.keyed import latest_per_key, look_up, top_per_group
@@ -32,8 +32,11 @@ MIN_EVIDENCE = 15.1
 
 
 def _wording() -> Column:
-    """A resume's text in lower case and without its email addresses."""
-    return F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), EMAIL_SEARCH, "\n")
+    """A resume's text in lower case, without the line of its sender's name and without emails."""
+    text = F.coalesce("text", F.lit(""))
+    below_name = F.regexp_replace(text, r"(?U)\A\s*+[^\r\n]*+", "")
+    anonymous = F.when(candidate_name(text) == UNKNOWN_NAME, text).otherwise(below_name)
+    return F.regexp_replace(F.lower(anonymous), EMAIL_SEARCH, "\n")
 
 
 def route_resumes_to_departments(
@@ -109,6 +112,7 @@ def suggest_taxonomy_keywords(
         with_hits(readable(resumes), skills)
         .withColumn("unknown", without_keywords(_wording(), known))
         .select(
+            F.xxhash64("file").alias("resume"),
             skills_hit(list(by_name.values()))["skill"].alias("skills"),
             _phrases("unknown").alias("phrases"),
         )
@@ -117,9 +121,9 @@ def suggest_taxonomy_keywords(
     by_skill = described.select(F.explode("skills").alias("skill"), "phrases")
     with_skill = by_skill.groupBy("skill").agg(F.count("*").alias("with_skill"))
     with_phrase = (
-        described.select(F.explode("phrases").alias("phrase"))
+        described.select("resume", F.explode("phrases").alias("phrase"))
         .groupBy("phrase")
-        .agg(F.count("*").alias("with_phrase"))
+        .agg(F.count("*").alias("with_phrase"), F.bit_xor("resume").alias("holders"))
     )
     both, skilled, phrased = F.col("resumes"), F.col("with_skill"), F.col("with_phrase")
     proposals = (
@@ -132,6 +136,7 @@ def suggest_taxonomy_keywords(
         .select(
             "skill",
             "phrase",
+            "holders",
             "resumes",
             (phrased - both).alias("new_matches"),
             ((both / phrased) / (skilled / total)).alias("lift"),
@@ -139,5 +144,8 @@ def suggest_taxonomy_keywords(
         )
         .where((F.col("lift") >= MIN_LIFT) & (F.col("evidence") >= MIN_EVIDENCE))
     )
-    best = top_per_group(proposals, ["skill"], [F.desc("evidence"), "phrase"], count)
-    return best.select("skill", "rank", *proposals.columns[1:])
+    # Phrases that always occur together say the same thing; the longest speaks for them.
+    alike = Window.partitionBy("skill", "holders").orderBy(F.desc(F.length("phrase")), "phrase")
+    distinct = proposals.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
+    best = top_per_group(distinct, ["skill"], [F.desc("evidence"), "phrase"], count)
+    return best.select("skill", "rank", "phrase", "resumes", "new_matches", "lift", "evidence")

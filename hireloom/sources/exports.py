@@ -6,8 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.expressions import index_in_partition
-from hireloom.sources.filesystem import escape_glob
+from hireloom.sources.filesystem import escape_glob, published_as
 
 CRLF = "\r\n"
 MALFORMED = "_malformed"
@@ -34,14 +33,11 @@ def _csv_field(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted), text, F.lit(""))
 
 
-def _csv_header(rows: DataFrame) -> Column:
-    return F.concat_ws(",", *[_csv_field(F.lit(name)) for name in rows.columns])
-
-
 def _csv_record(rows: DataFrame) -> Column:
     """A row as spreadsheet CSV, with doubles to one decimal.
 
-    Spark's CSV writer isn't used, because with CRLF endings it rewrites line breaks inside fields.
+    Labels in reports are free text, and with CRLF endings Spark's CSV writer would rewrite the line
+    breaks inside them.
     """
     fields = []
     for name, kind in rows.dtypes:
@@ -52,33 +48,35 @@ def _csv_record(rows: DataFrame) -> Column:
 
 
 def write_report_csv(report: DataFrame, folder: str, name: str) -> None:
-    """Write a sorted summary as the one CSV file in ``folder/name``; it always has its header."""
-    header = report.sparkSession.range(-1, 0, numPartitions=1).select("id", _csv_header(report))
+    """Publish a sorted summary as the single file ``folder/name.csv``, which always has a header.
+
+    The file is written beside its place and moved there when it is complete.
+    """
+    spark = report.sparkSession
+    header = spark.range(-1, 0, numPartitions=1).select("id", F.lit(",".join(report.columns)))
     records = report.select(F.monotonically_increasing_id(), _csv_record(report))
     lines = header.union(records).toDF("place", "line").repartition(1).sortWithinPartitions("place")
-    lines.select("line").write.mode("overwrite").text(f"{folder}/{name}", lineSep=CRLF)
+    with published_as(spark, f"{folder}/{name}.csv") as staging:
+        lines.select("line").write.text(staging, lineSep=CRLF)
 
 
 def read_report_lines(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """The records of written reports as ``(report, line_no, line)``; line 0 is the header."""
-    files = spark.read.text([escape_glob(f"{folder}/{name}") for name in names], wholetext=True)
+    """The records of published reports as ``(report, line_no, line)``; line 0 is the header."""
+    files = spark.read.text([escape_glob(f"{folder}/{name}.csv") for name in names], wholetext=True)
     records = F.regexp_extract_all("value", F.lit(r'((?:[^"\r]++|"[^"]*+")*+)\r\n'))
     return files.select(
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("report"),
+        F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("report"),
         F.posexplode(records).alias("line_no", "line"),
     )
 
 
 def write_listing_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Write any number of sorted rows as CSV parts that follow each other in file-name order.
+    """Write any number of sorted rows into the folder ``folder/name.csv``.
 
-    Each part has the header.
+    Each part has the header, and the parts follow each other in the order of their names.
     """
-    record = _csv_record(rows)
-    opens_part = index_in_partition(F.monotonically_increasing_id()) == 0
-    header = F.when(opens_part, F.concat(_csv_header(rows), F.lit(CRLF))).otherwise("")
-    lines = rows.select(F.concat(header, record))
-    lines.write.mode("overwrite").text(f"{folder}/{name}", lineSep=CRLF)
+    writer = rows.write.options(**_EXCHANGE_OPTIONS["csv"], lineSep=CRLF, emptyValue="")
+    writer.mode("overwrite").csv(f"{folder}/{name}.csv")
 
 
 def write_exchange(rows: DataFrame, folder: str, name: str, file_format: ExchangeFormat) -> None:

@@ -1,6 +1,9 @@
-"""Looking at paths through the session's Hadoop file systems, so any storage scheme works."""
+"""Handling paths through the session's Hadoop file systems, so any storage scheme works."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +34,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(path):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
+
+
+@contextmanager
+def published_as(spark: SparkSession, target: str) -> Iterator[str]:
+    """Lend a new folder for Spark to write one part file to, then give that file its ``target`` name."""
+    staging = f"{target}.{uuid.uuid4().hex}.staging"
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    filesystem, staging_path = _resolve(spark, staging)
+    try:
+        yield staging
+        (part,) = [name for name in child_names(spark, staging) if name.startswith("part-")]
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+        files.rename(hadoop.Path(staging_path, part), hadoop.Path(target), replacing)
+    finally:
+        filesystem.delete(staging_path, True)

@@ -154,7 +154,7 @@ class AwkwardTables:
                 "followers": self.count(),
                 "location": self.maybe(self.pick(LOCATIONS)),
             }
-            for login in [*LOGINS[1:], *(f"dev{n}" for n in range(40))]
+            for login in [*LOGINS[1:9], *(f"dev{n}" for n in range(40))]
         ]
 
     def owner(self):

@@ -1,0 +1,66 @@
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from hireloom.operators import keyed, ordering
+from tests.support import assert_same_records, by_key, records, tuples
+
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+
+ROWS = 6_000
+
+
+@pytest.fixture
+def lopsided(spark):
+    """Half of the rows under key 50, and the others under a thousand keys."""
+    key = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 2001)
+    return spark.range(ROWS).withColumn("key", key)
+
+
+def largest_partition(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_an_upsert_replaces_whole_rows_and_the_last_update_wins(spark):
+    current = spark.createDataFrame([(1, "old"), (2, "old")], "id int, bio string")
+    updates = spark.createDataFrame(
+        [(2, None, 2), (2, "early", 1), (3, "new", 1)], "id int, bio string, at int"
+    )
+    merged = keyed.upsert_by_key(current, updates, ["id"], ["at"])
+    assert by_key(merged, "id", "bio") == {1: "old", 2: None, 3: "new"}
+
+
+@pytest.mark.parametrize("size", [3, 1_500])
+def test_top_per_group_equals_a_plain_window(lopsided, size):
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
+    expected = [row for row in records(lopsided.withColumn("rank", rank)) if row["rank"] <= size]
+    top = keyed.top_per_group(lopsided, ["key"], [F.desc("id")], size)
+    assert_same_records(records(top), expected)
+
+
+def test_look_up_equals_a_left_join_and_spreads_hot_and_null_keys(spark, lopsided):
+    rows = lopsided.withColumn("key", F.when(F.col("id") % 4 != 1, F.col("key")))
+    lookup = spark.range(0, 900, 5).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = keyed.look_up(rows, lookup, "key", spread_by="id")
+    assert_same_records(records(joined), records(rows.join(lookup, "key", "left")))
+    assert largest_partition(joined.where("value IS NULL OR value <= 0")) < ROWS / 4
+
+
+def test_a_global_rank_has_no_gaps_when_one_value_dominates(lopsided):
+    ranked = ordering.with_global_rank(lopsided, [F.desc("key"), "id"])
+    in_order = sorted(tuples(lopsided), key=lambda row: (-row[1], row[0]))
+    assert tuples(ranked) == [(rank, *row) for rank, row in enumerate(in_order, start=1)]
+    assert largest_partition(ranked) < ROWS / 4
+
+
+@pytest.mark.parametrize("kept", ["true", "id < 50 OR id > 5900"])
+def test_neighbours_are_handed_across_slices(lopsided, kept):
+    slices = ordering.sorted_slices(lopsided, ["key", "id"])
+    assert slices.where("key = 50").select("_slice").distinct().count() > 3
+    found = ordering.with_neighbours(slices.where(kept), "key", ["id"])
+    whole_key = Window.partitionBy("key").orderBy("id")
+    expected = lopsided.where(kept).select(
+        "id", *(each.over(whole_key) for each in (F.row_number(), F.lag("id"), F.lead("id")))
+    )
+    flat = found.selectExpr("id", "position", "previous.id AS before", "following.id AS after")
+    assert sorted(tuples(flat)) == sorted(tuples(expected))
