@@ -45,11 +45,26 @@ def _longest_of(words: list[str]) -> str:
     return f"(?:{'|'.join(choices)}){'?' if '' in words else ''}"
 
 
-def without_keywords(text: Column, keywords: Iterable[str]) -> Column:
+def _padded(text: Column | str) -> Column:
+    """A text with a character before its first word for patterns to step on.
+
+    A lookbehind would do without, but it sees only half of a letter beyond the basic plane.
+    """
+    return F.concat(F.lit(" "), text)
+
+
+def at_word_starts(text: Column | str, pattern: str) -> Column:
+    """Every match of a pattern that follows no word character, overlapping ones included."""
+    return F.regexp_extract_all(_padded(text), F.lit(f"(?s)[^{WORD_CHARACTERS}](?=({pattern}))"))
+
+
+def _whole(keywords: set[str]) -> str:
+    return f"{_longest_of(sorted(keywords))}(?![{WORD_CHARACTERS}])"
+
+
+def without_keywords(text: Column, keywords: set[str]) -> Column:
     """A lower-case text with a line break in place of each whole keyword."""
-    choice = _longest_of(sorted(set(keywords)))
-    pattern = f"(?<![{WORD_CHARACTERS}]){choice}(?![{WORD_CHARACTERS}])"
-    return F.regexp_replace(text, pattern, "\n") if choice else text
+    return F.regexp_replace(_padded(text), f"[^{WORD_CHARACTERS}]{_whole(keywords)}", "\n")
 
 
 def keyword_hits(text: Column | str, keywords: Iterable[str]) -> Column:
@@ -60,10 +75,8 @@ def keyword_hits(text: Column | str, keywords: Iterable[str]) -> Column:
     vocabulary = set(keywords)
     if not vocabulary:
         return constant([], "array<string>")
-    # The keyword sits in a lookahead, so that one that starts inside another is found too.
-    pattern = f"[^{WORD_CHARACTERS}](?=({_longest_of(sorted(vocabulary))})(?![{WORD_CHARACTERS}]))"
-    padded = F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))))
-    hits = F.array_distinct(F.regexp_extract_all(padded, F.lit(pattern)))
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    hits = F.array_distinct(at_word_starts(lowered, _whole(vocabulary)))
 
     # Of keywords that start at the same place only the longest is seen; it implies the others.
     implied = {}

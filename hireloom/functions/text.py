@@ -25,10 +25,13 @@ def folded(label: Column | str) -> Column:
 
 
 def without_accents(text: Column) -> Column:
-    """Accented Latin letters as their base letters."""
+    """Accented Latin letters as their base letters. Pure ASCII skips the slow translation."""
     letters = [chr(code) for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
     bases = [unicodedata.normalize("NFD", letter)[0] for letter in letters]
-    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), "".join(letters), "".join(bases))
+    loose_accents = [chr(code) for code in range(0x300, 0x370)]
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(
+        F.translate(text, "".join(letters + loose_accents), "".join(bases))
+    )
 
 
 def decode_utf8(content: Column | str) -> Column:

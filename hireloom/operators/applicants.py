@@ -1,7 +1,6 @@
 """Views of the applicant pool: shortlists, listed skills, channel trends and returning people."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from hireloom.conventions import HIRED, OFFERED
 from hireloom.functions.contacts import mailbox
 from hireloom.functions.hiring import HIGH_QUALITY, is_hired, listed_skills
 from hireloom.functions.numbers import percent, report_percent
-from hireloom.operators.keyed import broadcast_if_few, top_per_group
+from hireloom.operators.keyed import broadcast_if_few, top_per_group, union_all
 from hireloom.operators.ordering import sorted_slices, with_neighbours
 from hireloom.sources.scratch import checkpointed
 
@@ -81,7 +80,7 @@ def frequent_skill_sets(candidates: DataFrame, min_percent: float = 1.0) -> Data
         levels.append(frequent.withColumn("set_size", F.lit(len(levels) + 1)))
         # A frequent set of one more skill would need that many frequent subsets of this size.
         if count <= len(levels):
-            found = reduce(lambda left, right: left.union(right), levels)
+            found = union_all(levels)
             return found.select("skill_set", "set_size", "candidates", "hired")
         growing = growing.join(broadcast_if_few(frequent, count), "skill_set", "left_semi")
 

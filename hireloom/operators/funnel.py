@@ -3,7 +3,7 @@
 Labels are compared as stored, so a misspelt department shows up as a row of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.conventions import HIRED, OFFERED
@@ -71,7 +71,7 @@ def stage_bottlenecks(transitions: DataFrame) -> DataFrame:
 
     The pairs are never built. With n entries of summed day number s on one side and n' and s' on
     the other, there are n·n' pairs that last n·s' − n'·s days in all, so a candidate with millions
-    of entries costs no more in the join than any other.
+    of entries costs no more than any other once it is aggregated.
     """
     day = F.unix_date("entered_date")
     stays = transitions.groupBy("candidate_id", "stage_order", "stage_name").agg(
@@ -80,26 +80,29 @@ def stage_bottlenecks(transitions: DataFrame) -> DataFrame:
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
-    steps = stays.alias("a").join(
-        stays.alias("b"),
-        (F.col("a.candidate_id") == F.col("b.candidate_id"))
-        & (F.col("a.stage_order").cast("bigint") + 1 == F.col("b.stage_order")),
+    # The frame holds one row for each name under which the candidate's next order was logged.
+    next_order = (
+        Window.partitionBy("candidate_id")
+        .orderBy(F.col("stage_order").cast("bigint"))
+        .rangeBetween(1, 1)
     )
+    onward = F.collect_list(F.struct("stage_name", "entries", "day_sum", "last_day"))
+    steps = stays.withColumn("onward", onward.over(next_order)).withColumn("to", F.explode("onward"))
 
-    def day_total(side: str, other: str) -> Column:
-        return F.col(f"{side}.day_sum").cast("decimal(19,0)") * F.col(f"{other}.entries")
+    def product(day_sum: str, entries: str) -> Column:
+        return F.col(day_sum).cast("decimal(19,0)") * F.col(entries)
 
-    pairs = F.sum(F.col("a.entries") * F.col("b.entries"))
-    days = F.sum(day_total("b", "a") - day_total("a", "b")).cast("double")
+    pairs = F.sum(F.col("entries") * F.col("to.entries"))
+    days = F.sum(product("to.day_sum", "entries") - product("day_sum", "to.entries"))
     return (
         steps.groupBy(
-            F.col("a.stage_name").alias("from_stage"), F.col("b.stage_name").alias("to_stage")
+            F.col("stage_name").alias("from_stage"), F.col("to.stage_name").alias("to_stage")
         )
         .agg(
             pairs.alias("transitions"),
-            one_decimal(days / pairs).alias("avg_days_in_stage"),
-            F.max(F.col("b.last_day") - F.col("a.first_day")).alias("max_days_in_stage"),
-            F.min("a.stage_order").alias("stage_order"),
+            one_decimal(days.cast("double") / pairs).alias("avg_days_in_stage"),
+            F.max(F.col("to.last_day") - F.col("first_day")).alias("max_days_in_stage"),
+            F.min("stage_order").alias("stage_order"),
         )
         .orderBy("stage_order", "from_stage", "to_stage")
         .drop("stage_order")

@@ -1,6 +1,7 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ SALTS = 256
 MAX_BROADCAST_ROWS = 200_000
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key. A task shuffles one row per key."""
     others = [name for name in rows.columns if name not in key]
@@ -86,6 +91,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Dat
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark short rows for broadcast if their count allows it; otherwise the join shuffles."""
+def broadcast_if_few(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if their count allows it; otherwise the join shuffles."""
+    if row_count is None:
+        row_count = rows.count()
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -23,26 +23,24 @@ _TRAITS = ("city", "language")
 
 def _name_key(name: Column) -> Column:
     """A name without case, accents, punctuation or word order; null unless it has two words."""
-    words = F.regexp_extract_all(without_accents(F.lower(name)), F.lit(r"\p{L}+"), 0)
-    return F.when(F.size(words) > 1, F.array_join(F.sort_array(words), " "))
+    words = F.regexp_extract_all(F.lower(without_accents(name)), F.lit(r"\p{L}+"), 0)
+    return F.regexp_substr(F.array_join(F.sort_array(words), " "), F.lit("^[^ ]++ .+"))
 
 
 def _city() -> Column:
     """The part of a location before its first comma, as a list of one or none."""
-    city = without_accents(folded(F.substring_index("location", ",", 1)))
-    return F.array_compact(F.array(F.nullif(city, F.lit(""))))
+    return F.array_except(F.array(folded(F.substring_index("location", ",", 1))), F.lit([None, ""]))
 
 
-def _trait_weights(people: DataFrame, developers: DataFrame) -> dict[str, float]:
+def _trait_weights(people: DataFrame) -> dict[str, float]:
     """How many times likelier a shared trait is for a true link than by chance; at least 1.
 
     Names that occur once on each side stand in for true links, so no labelled pairs are needed.
     """
-    theirs = developers.select("name_key", *[F.col(trait).alias(f"their_{trait}") for trait in _TRAITS])
-    sure = people.where("profiles = 1 AND persons = 1").join(theirs, "name_key")
+    sure = people.where("profiles = 1 AND applications = 1")
 
     def sightings(trait: str) -> Column:
-        own, their = F.col(trait), F.col(f"their_{trait}")
+        own, their = F.col(trait), F.col(f"namesake.{trait}")
         return F.transform(
             F.array_union(own, their),
             lambda value: F.struct(
@@ -71,8 +69,47 @@ def _trait_weights(people: DataFrame, developers: DataFrame) -> dict[str, float]
 def _with_blocks(rows: DataFrame) -> DataFrame:
     """One row for each way of naming a city or none and a language or none, keyed by ``block``."""
     for trait in _TRAITS:
-        rows = rows.withColumn(trait, F.explode(F.array_append(trait, F.lit(None).cast("string"))))
-    return rows.withColumn("block", F.to_json(F.array("name_key", *_TRAITS)))
+        rows = rows.withColumn(trait, F.explode(F.array_append(trait, "")))
+    return rows.withColumn("block", F.concat_ws(",", "name_key", *_TRAITS))
+
+
+def _developers(profiles: DataFrame, languages: DataFrame) -> DataFrame:
+    """Profiles with their name key and traits. One without a name goes by the words of its login."""
+    written = languages_written(languages).groupBy("username").agg(F.collect_set("language"))
+    return profiles.join(written.toDF("username", "language"), "username", "left").select(
+        "username",
+        _name_key(F.coalesce("name", "username")).alias("name_key"),
+        _city().alias("city"),
+        F.coalesce("language", F.array()).alias("language"),
+    )
+
+
+def _people_with_namesakes(candidates: DataFrame, developers: DataFrame) -> DataFrame:
+    """The candidates whose name a developer has, with their traits and how common the name is."""
+    person = F.coalesce(mailbox("email"), F.col("id").cast("string"))
+    named = checkpointed(
+        candidates.select(
+            "id",
+            "location",
+            "skills",
+            person.alias("person"),
+            _name_key(F.col("name")).alias("name_key"),
+        )
+    )
+    by_name = developers.groupBy("name_key").agg(
+        F.count("*").alias("profiles"), F.min_by(F.struct(*_TRAITS), "username").alias("namesake")
+    )
+    namesakes = (
+        named.groupBy("name_key")
+        .agg(F.count("*").alias("applications"), F.count_distinct("person").alias("persons"))
+        .join(by_name, "name_key")
+    )
+    return (
+        look_up(named, namesakes, "name_key", spread_by="id")
+        .where(F.isnotnull("profiles"))
+        .withColumns({"city": _city(), "language": listed_skills()})
+        .drop("location", "skills", "person")
+    )
 
 
 def link_candidates_to_developers(
@@ -81,51 +118,28 @@ def link_candidates_to_developers(
     """The likeliest profile of each candidate who has a namesake among the developers.
 
     ``confidence`` is that profile's weight over the weights of all explanations: it, the other
-    profiles of the name, and having none. A profile without a name goes by the words of its login.
+    profiles of the name, and having none.
     """
-    written = languages_written(languages).groupBy("username").agg(F.collect_set("language"))
-    developers = checkpointed(
-        profiles.join(written.toDF("username", "language"), "username", "left")
-        .select(
-            "username",
-            _name_key(F.coalesce("name", "username")).alias("name_key"),
-            _city().alias("city"),
-            F.coalesce("language", F.array()).alias("language"),
-        )
-        .dropna(subset="name_key")
-    )
-    applicants = candidates.select(
-        "id",
-        F.coalesce(mailbox("email"), F.col("id").cast("string")).alias("person"),
-        _name_key(F.col("name")).alias("name_key"),
-        _city().alias("city"),
-        listed_skills().alias("language"),
-    )
-    namesakes = (
-        applicants.groupBy("name_key")
-        .agg(F.count_distinct("person").alias("persons"))
-        .join(developers.groupBy("name_key").agg(F.count("*").alias("profiles")), "name_key")
+    developers = checkpointed(_developers(profiles, languages)).dropna(subset="name_key")
+    people = checkpointed(_people_with_namesakes(candidates, developers))
+    blocks = (
+        _with_blocks(developers)
+        .groupBy("block")
+        .agg(F.min("username").alias("username"), F.count("*").alias("rivals"))
     )
-    people = checkpointed(look_up(applicants, namesakes, "name_key", "id").where("profiles > 0"))
 
     weight = F.lit(1.0)
-    for trait, factor in _trait_weights(people, developers).items():
-        weight *= F.when(F.isnotnull(trait), factor).otherwise(1.0)
-    others = F.col("profiles") - F.col("rivals")
-    without_profile = F.greatest(F.col("persons") - F.col("profiles"), F.lit(0))
-    strangers = STRANGER_ODDS * F.greatest("persons", "profiles")
+    for trait, factor in _trait_weights(people).items():
+        weight *= F.when(F.col(trait) != "", factor).otherwise(1.0)
+    namesakes = F.greatest("persons", "profiles")
+    explanations = (weight - 1) * F.col("rivals") + namesakes * (1 + STRANGER_ODDS)
     link = F.struct(
         "username",
-        (weight / (weight * F.col("rivals") + others + without_profile + strangers)).alias("confidence"),
-        F.isnotnull("city").alias("same_city"),
-        F.col("language").alias("shared_language"),
-    )
-    strength = F.struct(weight, F.isnotnull("city"), -F.col("rivals"), "language")
-    blocks = (
-        _with_blocks(developers)
-        .groupBy("block")
-        .agg(F.min("username").alias("username"), F.count("*").alias("rivals"))
+        (weight / explanations).alias("confidence"),
+        (F.col("city") != "").alias("same_city"),
+        F.nullif("language", F.lit("")).alias("shared_language"),
     )
+    strength = F.struct(weight, "city", -F.col("rivals"), "language")
     return (
         look_up(_with_blocks(people), blocks, "block", spread_by="id")
         .where(F.isnotnull("username"))

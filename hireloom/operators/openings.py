@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireloom.conventions import MUST_HAVE
 from hireloom.functions.expressions import evaluated_once
-from hireloom.functions.keywords import WORD_CHARACTERS, keyword_hits
+from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, keyword_hits
 from hireloom.functions.numbers import percent
 from hireloom.operators.keyed import top_per_group
 from hireloom.operators.screening import readable
@@ -32,9 +32,8 @@ def _hits_by_join(resumes: DataFrame, keywords: DataFrame) -> DataFrame:
         return F.regexp_extract(column, rf"(?s)\A(?:[{WORD_CHARACTERS}]+|.)", 0)
 
     longest = keywords.agg(F.max(F.length("keyword"))).first()[0]
-    padded = F.concat(F.lit(" "), F.lower("text"), F.lit(" "))
-    starts = F.lit(f"(?s)[^{WORD_CHARACTERS}](?=(.{{1,{longest + 1}}}))")
-    places = resumes.select("file", F.explode(F.regexp_extract_all(padded, starts)).alias("ahead"))
+    ahead = at_word_starts(F.concat(F.lower("text"), F.lit(" ")), f".{{1,{longest + 1}}}")
+    places = resumes.select("file", F.explode(ahead).alias("ahead"))
     next_character = F.substring("ahead", F.length("keyword") + 1, 1)
     found = (
         places.join(keywords, first_word("ahead") == first_word("keyword"))

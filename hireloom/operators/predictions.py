@@ -34,6 +34,7 @@ RIDGE = 20.0
 PROBABILITY_MARGIN = 1e-6
 
 _LABELS = ("department", "role", "location", "source")
+_PREDICTORS = (*_LABELS, "skills", "experience_years", "quality_score")
 
 
 def _application_numbers() -> list[Column]:
@@ -60,11 +61,7 @@ def _predict(
         {"terms": F.concat(labels, listed_skills()), "numbers": array_to_vector(F.array(*numbers))}
     )
     new = described.where(~is_past)
-    examples = checkpointed(
-        described.where(is_past & label.isNotNull()).select(
-            "terms", "numbers", label.cast("double").alias("label")
-        )
-    )
+    examples = described.where(is_past & label.isNotNull()).withColumn("label", label.cast("double"))
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         # With nothing to tell apart, the one value seen is the guess; a probability stays cautious.
@@ -81,7 +78,8 @@ def _predict(
     )
     for encoder in encoders:
         examples, new = encoder.transform(examples), encoder.transform(new)
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE / rows, tol=1e-3).fit(examples)
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE / rows, tol=0.01)
+    model = regression.fit(checkpointed(examples.select("features", "label")))
     if family == "binomial":
         lowest, highest = PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
     return model.transform(new).withColumn("prediction", clamp("prediction", lowest, highest))
@@ -124,7 +122,7 @@ def predict_offer_acceptance(
     )
     waited = clamp(F.datediff("offered_date", "applied_date"), 0, 90)
     predicted = _predict(
-        candidates.join(offers, "id"),
+        checkpointed(candidates.select("id", "applied_date", *_PREDICTORS).join(offers, "id")),
         is_past=F.col("offered_date") < cutoff,
         label=F.col("accepted"),
         family="binomial",

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.conventions import STAGES
 from hireloom.functions.expressions import labels_where
 from hireloom.functions.hiring import stage_name
+from hireloom.operators.keyed import union_all
 from hireloom.sources.schemas import (
     CANDIDATES,
     GITHUB_LANGUAGES,
@@ -66,55 +66,54 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
-    return reduce(lambda left, right: left.union(right), counts)
+    return union_all(counts)
 
 
-def _check_table(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
-    """All checks of one table, from a single scan that is aggregated by key before it shuffles."""
-    table, required, parent = constraints.table, constraints.required, constraints.parent
-    tallies = tables[table.name].groupBy(*table.key).agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") - 1).alias("surplus"),
-        *[F.count_if(F.isnull(column)).alias(f"null_{column}") for column in required],
-    )
-    checks = [("not_null", column, f"null_{column}") for column in required]
-    checks.append(("key", ",".join(table.key), "surplus"))
-
-    def sums() -> list:
-        names = ["row_count", *(tally for _, _, tally in checks)]
-        return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
-
-    if parent:
-        referring = table.key[0]
-        parents = tables[parent.name].select(F.col(parent.key[0]).alias("parent_key")).distinct()
-        tallies = (
-            tallies.groupBy(referring)
-            .agg(*sums())
-            .join(parents, F.col(referring) == F.col("parent_key"), "left")
-        )
-        is_orphan = F.isnotnull(referring) & F.isnull("parent_key")
-        tallies = tallies.withColumn("orphans", F.when(is_orphan, F.col("row_count")))
-        checks.append(("foreign_key", referring, "orphans"))
-
-    results = [
+def _report(
+    table: Table, rows: DataFrame, size: Column, checks: Mapping[tuple[str, str], Column]
+) -> DataFrame:
+    """One line per ``(rule, column)``, from aggregates over ``rows`` that are taken in one pass."""
+    lines = [
         F.struct(
             F.lit(rule).alias("rule"),
             F.lit(column).alias("column_name"),
-            F.col(tally).alias("violations"),
+            F.zeroifnull(violations).alias("violations"),
         )
-        for rule, column, tally in checks
+        for (rule, column), violations in checks.items()
     ]
-    return tallies.agg(*sums()).select(
-        F.lit(table.name).alias("table_name"), F.inline(F.array(*results)), "row_count"
-    )
+    totals = rows.agg(F.array(*lines).alias("lines"), F.zeroifnull(size).alias("row_count"))
+    return totals.select(F.lit(table.name).alias("table_name"), F.inline("lines"), "row_count")
+
+
+def _check_required(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
+    checks = {("not_null", column): F.count_if(F.isnull(column)) for column in constraints.required}
+    return _report(constraints.table, tables[constraints.table.name], F.count("*"), checks)
+
+
+def _check_keys(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
+    """The key and the foreign key. Rows are counted per value before they meet the parent."""
+    table, parent = constraints.table, constraints.parent
+    counts = tables[table.name].groupBy(*table.key).count().withColumn("keys", F.lit(1))
+    checks = {("key", ",".join(table.key)): F.sum(F.col("count") - F.col("keys"))}
+    if parent:
+        referring = table.key[0]
+        parents = tables[parent.name].select(F.col(parent.key[0]).alias("parent")).distinct()
+        counts = (
+            counts.groupBy(referring)
+            .agg(F.sum("count").alias("count"), F.sum("keys").alias("keys"))
+            .join(parents, F.col(referring) == F.col("parent"), "left")
+        )
+        is_orphan = F.isnotnull(referring) & F.isnull("parent")
+        checks["foreign_key", referring] = F.sum(F.when(is_orphan, F.col("count")))
+    return _report(table, counts, F.sum("count"), checks)
 
 
 def check_constraints(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraints] = STORED_TABLE_CONSTRAINTS
 ) -> DataFrame:
     """One row per required column, key and foreign key, with the number of rows that break it."""
-    results = (_check_table(tables, table_constraints) for table_constraints in constraints)
-    return reduce(lambda left, right: left.union(right), results)
+    required = [_check_required(tables, each) for each in constraints if each.required]
+    return union_all([*required, *(_check_keys(tables, each) for each in constraints)])
 
 
 def _history_outlines(transitions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.contacts import EMAIL_SEARCH, UNKNOWN_NAME, candidate_name, mailbox
 from hireloom.functions.expressions import constant
-from hireloom.functions.keywords import without_keywords
+from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, without_keywords
 from hireloom.operators.keyed import latest_per_key, look_up, top_per_group
 from hireloom.operators.outcomes import with_mailbox
 from hireloom.operators.screening import readable, skills_hit, with_hits
@@ -57,7 +57,7 @@ def route_resumes_to_departments(
     hashed = hasher.transform(with_mailbox(resumes).withColumn("words", words)).select(
         "file", "mailbox", "features", (F.to_date("received_at") < F.lit(cutoff)).alias("is_past")
     )
-    labelled = look_up(checkpointed(hashed), senders, "mailbox", spread_by="file")
+    labelled = checkpointed(look_up(checkpointed(hashed), senders, "mailbox", spread_by="file"))
 
     past = labelled.where(F.col("is_past") & F.isnotnull("known_department"))
     new = labelled.where(~F.col("is_past"))
@@ -76,11 +76,8 @@ def route_resumes_to_departments(
 
 def _phrases(text: str) -> Column:
     """The distinct runs of one to ``LONGEST_PHRASE`` words that only single spaces separate."""
-    word = r"\p{L}[\p{L}\p{N}_]++"
-    runs = [
-        F.regexp_extract_all(text, F.lit(rf"(?<![\p{{L}}\p{{N}}_])(?=({word}(?: {word}){{{more}}}))"))
-        for more in range(LONGEST_PHRASE)
-    ]
+    word = rf"\p{{L}}[{WORD_CHARACTERS}]++"
+    runs = [at_word_starts(text, " ".join([word] * (1 + more))) for more in range(LONGEST_PHRASE)]
     return F.array_distinct(F.concat(*runs))
 
 

@@ -1,7 +1,5 @@
 """Live views of a running crawl, fed by its responses as they land."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from hireloom.functions.payloads import (
     with_body,
 )
 from hireloom.operators import crawl, scoring
-from hireloom.operators.keyed import latest_per_key
+from hireloom.operators.keyed import latest_per_key, union_all
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
     GITHUB_PROFILES,
@@ -22,7 +20,7 @@ from hireloom.sources.schemas import (
     REPO_PAGES,
     Table,
 )
-from hireloom.sources.scratch import output_folder
+from hireloom.sources.scratch import checkpointed, output_folder
 from hireloom.streaming.live_table import LiveTable
 from hireloom.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
 
@@ -61,7 +59,9 @@ _ENDPOINTS = {
 
 
 def _newest(stored: DataFrame, arrived: DataFrame, table: Table) -> DataFrame:
-    both = stored.unionByName(arrived.select(*table.columns))
+    """The newest row per key of the two, and whether it has ``just_arrived``."""
+    flagged = arrived.select(*table.columns, F.lit(True).alias("just_arrived"))
+    both = stored.withColumn("just_arrived", F.lit(False)).unionByName(flagged)
     return latest_per_key(both, table.key, crawl.FETCH_ORDER)
 
 
@@ -79,10 +79,11 @@ def stream_profile_upserts(
     def store_profiles(responses: DataFrame, batch_id: int) -> None:
         arrived = crawl.profile_rows(responses)
         stored = profiles.read(batch_id, keys=arrived.select("username").distinct())
+        changed = _newest(stored, arrived, LIVE_PROFILES).where("just_arrived")
         failed = responses.where(F.isnull("body.login")).select(*PROFILE_PAYLOADS.columns)
         run_together(
             spark,
-            lambda: profiles.upsert(_newest(stored, arrived, LIVE_PROFILES), batch_id),
+            lambda: profiles.upsert(changed, batch_id),
             lambda: unusable.upsert(failed.distinct(), batch_id),
         )
 
@@ -104,12 +105,12 @@ def stream_diversity_scores(
 
     def rescore(arrived: DataFrame, batch_id: int) -> None:
         developers = arrived.select("username").distinct()
-        current = _newest(repos.read(batch_id, keys=developers), arrived, REPO_LANGUAGES)
-        refetched = arrived.select(*REPO_LANGUAGES.key).distinct()
+        stored = repos.read(batch_id, keys=developers)
+        current = checkpointed(_newest(stored, arrived, REPO_LANGUAGES))
         languages = current.select("username", F.explode("body").alias("language", "bytes"))
         run_together(
             spark,
-            lambda: repos.upsert(current.join(refetched, refetched.columns, "left_semi"), batch_id),
+            lambda: repos.upsert(current.where("just_arrived"), batch_id),
             lambda: scores.upsert(scoring.diversity_score(developers, languages), batch_id),
         )
 
@@ -154,6 +155,6 @@ def stream_fetch_health(
         )
         for endpoint, (table, body_type) in _ENDPOINTS.items()
     )
-    attempts = first_arrivals(reduce(lambda left, right: left.union(right), endpoints))
+    attempts = first_arrivals(union_all(endpoints))
     run_batches(attempts, add_attempts, out_dir, FETCH_HEALTH, pace)
     return health.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.conventions import HIRED_ORDER, OFFERED_ORDER
 from hireloom.functions.numbers import one_decimal, report_percent
 from hireloom.operators import applications
-from hireloom.operators.keyed import latest_per_key
+from hireloom.operators.keyed import broadcast_if_few, latest_per_key
 from hireloom.operators.progress import of_stored_candidates
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
@@ -16,7 +16,7 @@ from hireloom.sources.schemas import (
     STAGE_TRANSITIONS,
     Table,
 )
-from hireloom.sources.scratch import output_folder
+from hireloom.sources.scratch import checkpointed, output_folder
 from hireloom.sources.tables import read_table
 from hireloom.streaming.live_table import LiveTable
 from hireloom.streaming.runner import (
@@ -88,7 +88,7 @@ def stream_department_funnel(
     headcounts = candidates.groupBy("department").agg(F.count("*").alias("headcount"))
 
     def add_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        gained = of_stored_candidates(arrivals, candidates, "department").select(
+        gained = of_stored_candidates(broadcast_if_few(arrivals), candidates, "department").select(
             *DEPARTMENT_FUNNEL.key, F.lit(1).alias("candidate_count")
         )
         totals = funnel.plus(gained, batch_id).join(headcounts, "department", "left")
@@ -259,7 +259,9 @@ def stream_source_conversion(
             .select(*COUNTED_APPLICATIONS.columns)
         )
         before = counted.read(batch_id, keys=arrived.select("id").distinct())
-        after = latest_per_key(before.unionByName(arrived), ["id"], applications.SUBMISSION_ORDER)
+        after = checkpointed(
+            latest_per_key(before.unionByName(arrived), ["id"], applications.SUBMISSION_ORDER)
+        )
         totals = (
             report.plus(_contributions(after, 1).union(_contributions(before, -1)), batch_id)
             .where("total_applicants > 0")

@@ -1,12 +1,11 @@
 """A keyed table that a streaming job updates once per batch."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.keyed import latest_per_key
+from hireloom.operators.keyed import broadcast_if_few, latest_per_key, union_all
 from hireloom.sources.schemas import Table
 from hireloom.sources.tables import (
     Version,
@@ -36,7 +35,10 @@ class LiveTable:
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a batch. ``keys`` picks rows by some key columns."""
         full, changes = empty_table(self.spark, self.table), []
-        for version in self._versions_in_force(before_batch):
+        versions = self._versions_in_force(before_batch)
+        if versions and keys is not None:
+            keys = broadcast_if_few(keys)
+        for version in versions:
             ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
             rows = scan(self.spark, ddl, version.path)
             if keys is not None:
@@ -47,7 +49,7 @@ class LiveTable:
                 changes.append(rows.withColumn("_batch", F.lit(version.number)))
         if not changes:
             return full
-        every_change = reduce(lambda left, right: left.union(right), changes)
+        every_change = union_all(changes)
         return self._apply(full, latest_per_key(every_change, self.table.key, ["_batch"]))
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:

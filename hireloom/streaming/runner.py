@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.sources.filesystem import escape_glob
 from hireloom.sources.schemas import Table
+from hireloom.sources.scratch import checkpointed
 
 # State grows with the data, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -101,12 +103,8 @@ def run_batches(
     """Hand each batch of new or changed rows to ``apply_batch``, with its id."""
 
     def apply_once_computed(batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the stream's state once, and tells the planner the size of the batch.
-        batch.persist().count()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Every use of the batch itself would run the stream's stateful step again.
+        apply_batch(checkpointed(batch), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once_computed)
     run_stream(stream.sparkSession, writer, out_dir, table, pace)
