@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from hireloom.conventions import HIRED, OFFERED
 from hireloom.functions.contacts import mailbox
-from hireloom.functions.hiring import HIGH_QUALITY, is_hired, listed_skills
+from hireloom.functions.hiring import HIGH_QUALITY, is_hired, listed_skills, quality_tier
 from hireloom.functions.numbers import percent, report_percent
-from hireloom.operators.keyed import broadcast_if_few, top_per_group, union_all
+from hireloom.operators.keyed import top_per_group
 from hireloom.operators.ordering import sorted_slices, with_neighbours
-from hireloom.sources.scratch import checkpointed
 
 
 def fast_track_shortlist(
@@ -30,6 +29,32 @@ def fast_track_shortlist(
     )
 
 
+def adjusted_source_yield(candidates: DataFrame) -> DataFrame:
+    """Each source's hires against those expected from its mix of departments and rating bands.
+
+    A channel can look good just by feeding a department that hires easily. ``yield_ratio`` is free
+    of that, and a ``z_score`` beyond about ±2 says that the difference is more than luck.
+    """
+    cells = candidates.groupBy("source", "department", quality_tier().alias("tier")).agg(
+        F.count("*").alias("applicants"), F.count_if(is_hired()).alias("hired")
+    )
+    peers = Window.partitionBy("department", "tier")
+    rate, applicants = F.col("rate"), F.col("applicants")
+    hired, expected = F.sum("hired"), F.sum(applicants * rate)
+    by_luck = F.sqrt(F.sum(applicants * rate * (1 - rate)))
+    return (
+        cells.withColumn("rate", hired.over(peers) / F.sum(applicants).over(peers))
+        .groupBy("source")
+        .agg(
+            F.sum(applicants).alias("applicants"),
+            hired.alias("hired"),
+            expected.alias("expected_hires"),
+            F.try_divide(hired, expected).alias("yield_ratio"),
+            F.try_divide(hired - expected, by_luck).alias("z_score"),
+        )
+    )
+
+
 def skill_hire_rates(candidates: DataFrame) -> DataFrame:
     """Per department and listed skill, the hire rate and its ``lift`` over the department's."""
     applicants, hires = F.count("*"), F.count_if(is_hired())
@@ -48,43 +73,6 @@ def skill_hire_rates(candidates: DataFrame) -> DataFrame:
     )
 
 
-def frequent_skill_sets(candidates: DataFrame, min_percent: float = 1.0) -> DataFrame:
-    """Every combination of skills that at least ``min_percent`` of all candidates list in full.
-
-    Sets grow one skill at a time, in alphabetical order, and only a frequent set is grown further.
-    So a very long list yields the frequent sets that it contains, not all of its subsets.
-    """
-    threshold = candidates.count() * min_percent
-    totals = [F.sum("candidates").alias("candidates"), F.sum("hired").alias("hired")]
-
-    def frequent_among(sets: DataFrame) -> tuple[DataFrame, int]:
-        counted = sets.groupBy("skill_set").agg(*totals)
-        frequent = checkpointed(counted.where(F.col("candidates") * 100 >= threshold))
-        return frequent, frequent.count()
-
-    lists = checkpointed(
-        candidates.groupBy(F.sort_array(listed_skills()).alias("skills")).agg(
-            F.count("*").alias("candidates"), F.count_if(is_hired()).alias("hired")
-        )
-    )
-    growing = lists.withColumn("skill_set", F.lit(None).cast("string"))
-    levels = []
-    while True:
-        growing = growing.select("*", F.posexplode("skills").alias("at", "skill")).select(
-            F.concat_ws(", ", "skill_set", "skill").alias("skill_set"),
-            F.slice("skills", F.col("at") + 2, F.size("skills")).alias("skills"),
-            "candidates",
-            "hired",
-        )
-        frequent, count = frequent_among(growing)
-        levels.append(frequent.withColumn("set_size", F.lit(len(levels) + 1)))
-        # A frequent set of one more skill would need that many frequent subsets of this size.
-        if count <= len(levels):
-            found = union_all(levels)
-            return found.select("skill_set", "set_size", "candidates", "hired")
-        growing = growing.join(broadcast_if_few(frequent, count), "skill_set", "left_semi")
-
-
 def rolling_source_trend(candidates: DataFrame) -> DataFrame:
     """Each source's applications and conversion over the 28 days up to every calendar day."""
     daily = candidates.groupBy("source", F.col("applied_date").alias("report_date")).agg(

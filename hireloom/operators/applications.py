@@ -77,6 +77,6 @@ def with_entry_ids(entries: DataFrame, after: int = 0) -> DataFrame:
 def unrecorded_entries(entries: DataFrame, transitions: DataFrame) -> DataFrame:
     """The entries whose candidate has no stored row for that stage order, of any name or date."""
     key = list(STAGE_TRANSITIONS.key)
-    # Counting keeps the aggregation in the plan, so a much-logged candidate is shuffled as few rows.
+    # An anti join would shuffle every stored row; counted first, a hot candidate is a few rows.
     stored = transitions.groupBy(*key).count()
     return entries.join(stored, key, "left").where(F.isnull("count")).select(*entries.columns)

@@ -56,7 +56,7 @@ def _is_answer() -> Column:
 
 
 def profile_rows(parsed: DataFrame) -> DataFrame:
-    """Parsed responses that name a login, as profiles, with the ``requested`` name and the fetch."""
+    """Parsed responses that name a login, as profiles with the ``requested`` name and fetch."""
     counts = ("public_repos", "followers", "following")
     return parsed.where(F.isnotnull("body.login")).select(
         F.col("body.login").alias("username"),
@@ -121,7 +121,7 @@ def _listings(repo_pages: DataFrame, body_type: str, per_page: int, max_pages: i
 def repo_listings(
     repo_pages: DataFrame, per_page: int = PER_PAGE, max_pages: int = MAX_PAGES
 ) -> DataFrame:
-    """``(username, items)``: the pages joined up to the first that is missing or after a short one."""
+    """``(username, items)``: the pages joined, up to a missing one or the end of a short one."""
     return _listings(repo_pages, REPO_PAGE_BODY, per_page, max_pages).select("username", "items")
 
 

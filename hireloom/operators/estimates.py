@@ -5,6 +5,7 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.expressions import constant
 from hireloom.functions.hiring import is_hired, listed_skills, month_label
 from hireloom.sources.scratch import checkpointed
 
@@ -96,12 +97,10 @@ def approx_developer_standing(profiles: DataFrame, repos: DataFrame) -> DataFram
     developers = checkpointed(
         profiles.join(stars, "username", "left").select("username", *measures).fillna(0)
     )
-    ranks = ", ".join(f"{(step + 0.5) / STANDING_STEPS}D" for step in range(STANDING_STEPS))
+    steps = [(step + 0.5) / STANDING_STEPS for step in range(STANDING_STEPS)]
+    ranks = constant(steps, "array<double>")
     quantiles = developers.agg(
-        *[
-            F.percentile_approx(measure, F.expr(f"array({ranks})"), QUANTILE_ACCURACY).alias(measure)
-            for measure in measures
-        ]
+        *[F.percentile_approx(value, ranks, QUANTILE_ACCURACY).alias(value) for value in measures]
     ).first()
     return developers.withColumns(
         {name: _percent_below(value, quantiles[value] or []) for value, name in measures.items()}

@@ -25,8 +25,10 @@ def forecast_applications(candidates: DataFrame, last_known: date, days: int = 2
             F.count("*").alias("actual")
         )
     )
-    past = daily.where(F.col("day") <= F.lit(last_known)).withColumns(
-        {"weeks_ago": F.floor(F.datediff(F.lit(last_known), "day") / 7), "weekday": F.weekday("day")}
+    past = (
+        daily.where(F.col("day") <= F.lit(last_known))
+        .withColumn("weeks_ago", F.floor(F.datediff(F.lit(last_known), "day") / 7))
+        .withColumn("weekday", F.weekday("day"))
     )
 
     # The oldest week may be incomplete, so it counts only if there is no other.

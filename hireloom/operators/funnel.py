@@ -87,7 +87,8 @@ def stage_bottlenecks(transitions: DataFrame) -> DataFrame:
         .rangeBetween(1, 1)
     )
     onward = F.collect_list(F.struct("stage_name", "entries", "day_sum", "last_day"))
-    steps = stays.withColumn("onward", onward.over(next_order)).withColumn("to", F.explode("onward"))
+    steps = stays.withColumn("onward", onward.over(next_order))
+    steps = steps.withColumn("to", F.explode("onward"))
 
     def product(day_sum: str, entries: str) -> Column:
         return F.col(day_sum).cast("decimal(19,0)") * F.col(entries)

@@ -4,10 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.conventions import HIRED_ORDER, STAGES
 from hireloom.functions.contacts import mailbox, phone_digits
+from hireloom.functions.hiring import stage_name
+from hireloom.functions.numbers import report_percent
 from hireloom.operators.keyed import look_up
 from hireloom.sources.scratch import checkpointed
 
@@ -49,7 +52,7 @@ def connected_components(
     if edges.count() <= max_finishing_edges:
         return _finish(edges)
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
     leaders = checkpointed(
@@ -113,3 +116,27 @@ def candidate_identity_groups(
         F.coalesce("group_id", "id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def person_funnel(candidates: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Per stage, the applications that got at least that far and the people behind them."""
+    progress = transitions.groupBy(F.col("candidate_id").alias("id")).agg(
+        F.least(F.max("stage_order"), F.lit(HIRED_ORDER)).alias("progress")
+    )
+    reached = [F.count_if(F.col("progress") >= order) for order in range(len(STAGES))]
+    applications, people = F.sum("applications"), F.count("*")
+    return (
+        candidate_identity_groups(candidates)
+        .join(progress, "id")
+        .groupBy("group_id")
+        .agg(F.array(*reached).alias("reached"))
+        .select(F.posexplode("reached").alias("stage_order", "applications"))
+        .where("applications > 0")
+        .groupBy("stage_order", stage_name("stage_order").alias("stage_name"))
+        .agg(
+            applications.alias("applications"),
+            people.alias("people"),
+            report_percent(applications - people, applications).alias("double_counted_pct"),
+        )
+        .orderBy("stage_order")
+    )

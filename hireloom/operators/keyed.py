@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with this share of a join's rows is spread over ``SALTS`` tasks.
-HOT_KEY_SHARE = 0.002
-SALTS = 256
+from hireloom.functions.expressions import constant
+
+# A hot key is split until no part of it holds more than one in this many of the rows.
+EVEN_PARTS = 2_000
+_SMALLEST_PART = 100
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -68,26 +70,32 @@ def top_per_group(
         return frame.withColumn("rank", rank).where(F.col("rank") <= size)
 
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = keep_first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+        rows = keep_first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(EVEN_PARTS)))
     return keep_first(rows, *group)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Every key with at least ``HOT_KEY_SHARE`` of the rows, among at most 1 / share keys."""
-    return rows.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()[0]
+def _parts_of_key(rows: DataFrame, key: str) -> Column:
+    """Into how many parts a row's key must be split, from a frequent-items sketch of ``rows``."""
+    hashed = F.xxhash64(key)
+    sketch = F.call_function("approx_top_k", hashed, F.lit(EVEN_PARTS), F.lit(4 * EVEN_PARTS))
+    total, commonest = rows.agg(F.count("*"), sketch).first()
+    even_part = max(total // EVEN_PARTS, _SMALLEST_PART)
+    hot = {item: count // even_part + 1 for item, count in commonest if count > even_part}
+    parts = F.map_from_arrays(
+        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
+    )
+    return F.coalesce(parts[hashed], F.lit(1))
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, without a hot key overloading a task.
 
-    The rows of a hot or null key are salted by ``spread_by``, and the lookup row of a hot key is
+    The rows of a hot key, null included, are salted by ``spread_by``, and its lookup row is
     repeated for each salt. The key column of ``rows`` is read twice, so it should be cheap to read.
     """
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    salt = F.pmod(F.hash(spread_by), F.lit(SALTS))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), salt).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(salts))
+    parts = _parts_of_key(rows, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 

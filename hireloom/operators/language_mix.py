@@ -26,7 +26,7 @@ def language_shares(profiles: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def _mixes(shares: DataFrame, label: str) -> DataFrame:
-    """One row per developer, whose ``mix`` lists ``label`` and share per language, largest first."""
+    """Per developer, a ``mix`` of the ``label`` and share of each language, largest first."""
     part = F.struct("language_rank", label, "share")
     return shares.groupBy("username").agg(
         F.sort_array(F.collect_list(part)).alias("mix"),
@@ -115,7 +115,7 @@ def similar_developers(
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
-    """The index of the centre closest to a row's ``mix``. The mix's own length adds to all alike."""
+    """The index of the centre closest to a row's ``mix``, whose own length adds to all alike."""
     declared = constant(
         [{"at": centre.tolist(), "square": float(centre @ centre)} for centre in centres],
         "array<struct<at array<double>, square double>>",
@@ -133,7 +133,7 @@ def _nearest_centre(centres: np.ndarray) -> Column:
 def _segment_means(
     mixes: DataFrame, segment: Column, earlier: Column, axes: int
 ) -> tuple[np.ndarray, float]:
-    """The mean mix of each occupied ``segment``, and the share of developers who left ``earlier``."""
+    """The mean mix of each occupied ``segment``, and the share of rows that left ``earlier``."""
     totals = (
         mixes.select(segment.alias("segment"), earlier.alias("earlier"), "mix")
         .select("segment", "earlier", F.inline("mix"))

@@ -74,7 +74,7 @@ def _with_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _developers(profiles: DataFrame, languages: DataFrame) -> DataFrame:
-    """Profiles with their name key and traits. One without a name goes by the words of its login."""
+    """Profiles with their name key and traits. A nameless one goes by the words of its login."""
     written = languages_written(languages).groupBy("username").agg(F.collect_set("language"))
     return profiles.join(written.toDF("username", "language"), "username", "left").select(
         "username",

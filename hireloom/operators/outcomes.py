@@ -6,7 +6,7 @@ are taken per mailbox before the join; where rows are needed the join is salted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.contacts import first_email, linked_login, mailbox
@@ -38,18 +38,45 @@ def outcomes_per_mailbox(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes_by_score(
+    candidates: DataFrame, resumes: DataFrame, skills: Sequence[Skill], group: Column
+) -> DataFrame:
+    """Candidates and hires, by an expression of their latest resume's ``match_score``."""
+    scores = latest_per_mailbox(match_score(with_mailbox(resumes), skills), "match_score")
+    return (
+        outcomes_per_mailbox(candidates)
+        .join(scores, "mailbox")
+        .groupBy(group)
+        .agg(F.sum("candidates").alias("candidates"), F.sum("hired").alias("hired"))
+    )
+
+
 def match_score_vs_outcome(
     candidates: DataFrame, resumes: DataFrame, skills: Sequence[Skill], band_width: int = 10
 ) -> DataFrame:
     """The hire rate of candidates by the band in which their latest resume scores."""
-    scores = latest_per_mailbox(match_score(with_mailbox(resumes), skills), "match_score")
     band = F.col("match_score") - F.col("match_score") % band_width
+    bands = _outcomes_by_score(candidates, resumes, skills, band.alias("score_band"))
+    return bands.withColumn("hire_rate_pct", report_percent("hired", "candidates"))
+
+
+def screening_cutoff_curve(
+    candidates: DataFrame, resumes: DataFrame, skills: Sequence[Skill], step_percent: int = 5
+) -> DataFrame:
+    """What rejecting resumes below a percentage would have kept, of all candidates and of hires."""
+    possible = max(sum(skill.weight for skill in skills), 1)
+    steps = F.floor(F.col("match_score") * 100.0 / (possible * step_percent)).cast("int")
+    bands = checkpointed(_outcomes_by_score(candidates, resumes, skills, steps.alias("steps")))
+    cutoffs_met = F.sequence(F.lit(0), F.col("steps") * step_percent, F.lit(step_percent))
+
+    def kept(name: str) -> Column:
+        return report_percent(name, bands.agg(F.sum(name)).scalar())
+
     return (
-        outcomes_per_mailbox(candidates)
-        .join(scores, "mailbox")
-        .groupBy(band.alias("score_band"))
+        bands.withColumn("cutoff_pct", F.explode(cutoffs_met))
+        .groupBy("cutoff_pct")
         .agg(F.sum("candidates").alias("candidates"), F.sum("hired").alias("hired"))
-        .withColumn("hire_rate_pct", report_percent("hired", "candidates"))
+        .withColumns({"candidates_kept_pct": kept("candidates"), "hires_kept_pct": kept("hired")})
     )
 
 

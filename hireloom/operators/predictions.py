@@ -38,7 +38,7 @@ _PREDICTORS = (*_LABELS, "skills", "experience_years", "quality_score")
 
 
 def _application_numbers() -> list[Column]:
-    """The numeric predictors, held to a plausible range and scaled so a step weighs like a label."""
+    """The numeric predictors, held to a plausible range and scaled to weigh like a label."""
     return [
         (clamp(F.coalesce("quality_score", F.lit(70)), 40, 100) - 70) / 5,
         (clamp(F.coalesce("experience_years", F.lit(5)), 0, 20) - 5) / 2,
@@ -61,8 +61,11 @@ def _predict(
         {"terms": F.concat(labels, listed_skills()), "numbers": array_to_vector(F.array(*numbers))}
     )
     new = described.where(~is_past)
-    examples = described.where(is_past & label.isNotNull()).withColumn("label", label.cast("double"))
-    rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    examples = described.withColumn("label", label.cast("double"))
+    examples = examples.where(is_past & F.isnotnull("label"))
+    rows, lowest, highest, variance = examples.agg(
+        F.count("*"), F.min("label"), F.max("label"), F.var_pop("label")
+    ).first()
     if lowest == highest:
         # With nothing to tell apart, the one value seen is the guess; a probability stays cautious.
         seen = highest or 0.0
@@ -78,10 +81,12 @@ def _predict(
     )
     for encoder in encoders:
         examples, new = encoder.transform(examples), encoder.transform(new)
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE / rows, tol=0.01)
-    model = regression.fit(checkpointed(examples.select("features", "label")))
+    # Spark measures the penalty against the summed row weights, about p(1 - p) each in a logit.
+    weight = rows
     if family == "binomial":
-        lowest, highest = PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
+        weight, lowest, highest = rows * variance, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE / weight, tol=0.01)
+    model = regression.fit(checkpointed(examples.select("features", "label")))
     return model.transform(new).withColumn("prediction", clamp("prediction", lowest, highest))
 
 
@@ -159,9 +164,9 @@ def learn_skill_weights(
     odds_ratios = [None] * len(skills)
     if skills and hired not in (None, 0, everyone):
         passed_over = F.col("candidates") - F.col("hired")
+        outcomes = F.stack(F.lit(2), F.lit(1.0), "hired", F.lit(0.0), passed_over)
         examples = patterns.select(
-            array_to_vector("held").alias("features"),
-            F.stack(F.lit(2), F.lit(1.0), "hired", F.lit(0.0), passed_over).alias("label", "people"),
+            array_to_vector("held").alias("features"), outcomes.alias("label", "people")
         )
         # Spark's ridge term is half the squared coefficients.
         model = LogisticRegression(

@@ -100,6 +100,42 @@ def stalled_candidates(
     )
 
 
+def expected_hires(
+    candidates: DataFrame, transitions: DataFrame, as_of: date, closed_after_days: int = 60
+) -> DataFrame:
+    """Per department and stage, the open candidates and how many of them will likely be hired.
+
+    Silence usually means rejection, so a candidate's chance falls as they wait. It is the share
+    hired among the closed cases of the same step that had not moved on after as many days.
+    """
+    was_hired = F.bool_or(F.col("stage_order") == HIRED_ORDER)
+    stays = (
+        stage_waits(transitions.where(F.col("entered_date") <= F.lit(as_of)))
+        .withColumn("was_hired", was_hired.over(Window.partitionBy("candidate_id")))
+        .where(F.col("stage_order") < HIRED_ORDER)
+    )
+    age = F.datediff(F.lit(as_of), "entered_date")
+    is_closed = age > closed_after_days
+    step = ["department", "stage_order"]
+    by_days_waited = (
+        of_stored_candidates(stays, candidates, "department")
+        .groupBy(*step, F.coalesce(F.col("wait_days") - 1, age).alias("waited"))
+        .agg(
+            F.count_if(is_closed).alias("closed"),
+            F.count_if(is_closed & F.col("was_hired")).alias("hired"),
+            F.count_if(~is_closed & F.col("is_highest")).alias("open"),
+        )
+    )
+    as_long = Window.partitionBy(*step).orderBy(F.desc("waited"))
+    chance = F.try_divide(F.sum("hired").over(as_long), F.sum("closed").over(as_long))
+    return (
+        by_days_waited.withColumn("likely", F.col("open") * F.zeroifnull(chance))
+        .groupBy(*step)
+        .agg(F.sum("open").alias("open_candidates"), F.sum("likely").alias("expected_hires"))
+        .where("open_candidates > 0")
+    )
+
+
 def step_conversion(candidates: DataFrame, transitions: DataFrame) -> DataFrame:
     """Per department and source, the share of those who reached a stage that got beyond it."""
     progress = transitions.groupBy("candidate_id").agg(F.max("stage_order").alias("progress"))
@@ -164,7 +200,7 @@ def cohort_hire_curves(
     as_of: date,
     horizons: Sequence[int] = (14, 30, 60, 90),
 ) -> DataFrame:
-    """Each month's hire rate within so many days of applying, among those who have had that long."""
+    """Each month's hire rate within so many days of applying, among those who had that long."""
     hires = (
         transitions.where(F.col("stage_order") == HIRED_ORDER)
         .groupBy(F.col("candidate_id").alias("id"))

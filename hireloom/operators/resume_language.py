@@ -53,7 +53,9 @@ def route_resumes_to_departments(
         order=["applied_date", "id"],
     ).select("mailbox", F.col("department").alias("known_department"))
     words = F.regexp_extract_all(_wording(), F.lit(r"\p{L}+"), 0)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
     hashed = hasher.transform(with_mailbox(resumes).withColumn("words", words)).select(
         "file", "mailbox", "features", (F.to_date("received_at") < F.lit(cutoff)).alias("is_past")
     )
@@ -103,7 +105,9 @@ def suggest_taxonomy_keywords(
     keywords = defaultdict(set)
     for skill in skills:
         keywords[skill.skill].update(skill.keywords)
-    by_name = {skill.skill: skill._replace(keywords=sorted(keywords[skill.skill])) for skill in skills}
+    by_name = {
+        skill.skill: skill._replace(keywords=sorted(keywords[skill.skill])) for skill in skills
+    }
     known = set(StopWordsRemover.loadDefaultStopWords("english")).union(*keywords.values())
     described = checkpointed(
         with_hits(readable(resumes), skills)

@@ -60,9 +60,8 @@ def recency_score(rollup: DataFrame, as_of: date) -> DataFrame:
 
 def activity_score(profiles: DataFrame, repos: DataFrame, as_of: date) -> DataFrame:
     """Per profile, ``activity_score`` with the totals and the recency that make it up."""
-    points = sum(
-        (F.least(F.col(total) * each, F.lit(cap)) for total, (each, cap) in ACTIVITY_POINTS.items()),
-        start=F.col("recency_score"),
+    points = F.col("recency_score") + sum(
+        F.least(F.col(total) * each, F.lit(cap)) for total, (each, cap) in ACTIVITY_POINTS.items()
     )
     rollup = recency_score(repo_rollup(profiles, repos), as_of)
     return rollup.withColumn("activity_score", _whole(points))
@@ -129,7 +128,7 @@ def developer_scores(
 
 
 def keep_time_of_unchanged(scores: DataFrame, stored: DataFrame) -> DataFrame:
-    """``scores`` with the stored ``computed_at`` where nothing changed, so a rerun changes no row."""
+    """``scores`` with the stored ``computed_at`` where nothing changed, so reruns alter no row."""
     before = stored.select(
         "username", F.struct(*SCORES).alias("before"), F.col("computed_at").alias("since")
     )

@@ -19,27 +19,11 @@ from hireloom.sources.scratch import checkpointed
 from hireloom.sources.taxonomy import Skill
 
 FAILED_NAME = "ERROR"
-MISSING_EMAIL = "N/A"
 SKILL_LISTS = tuple(
     f"{category}_{state}" for category in SKILL_CATEGORIES for state in ("matched", "missing")
 )
 MATCH_RECORD = ("file", "name", "email", "match_score", "max_score", "match_pct", *SKILL_LISTS)
 
-# The columns of the published ranking and their headings.
-RANKING_HEADINGS = {
-    "rank": "Rank",
-    "file": "File",
-    "name": "Candidate Name",
-    "email": "Email",
-    "match_score": "Match Score",
-    "max_score": "Max Score",
-    "match_pct": "Match %",
-    "must_have_matched": "Must-Have Matched",
-    "must_have_missing": "Must-Have Missing",
-    "good_to_have_matched": "Good-to-Have Matched",
-    "good_to_have_missing": "Good-to-Have Missing",
-}
-
 _SKILLS_TYPE = (
     "array<struct<skill_id bigint, category string, skill string, weight int, "
     "keywords array<string>>>"
@@ -75,7 +59,7 @@ def skills_hit(skills: Sequence[Skill], hit: bool = True) -> Column:
 
 
 def match_skills(resumes: DataFrame, skills: Sequence[Skill]) -> DataFrame:
-    """One row per resume and matched skill, with the first of the skill's keywords that it holds."""
+    """One row per resume and matched skill, with the first of the skill's keywords that hits."""
     matched = with_hits(readable(resumes), skills).select(
         "file", "hits", F.inline(skills_hit(skills))
     )
@@ -127,15 +111,9 @@ def skill_coverage(matches: DataFrame) -> DataFrame:
 
 
 def rank_resumes(matches: DataFrame, top: int | None = None) -> DataFrame:
-    """Put ``rank`` 1..n in front, by match percentage and then file name; ``top`` keeps the best."""
+    """Put ``rank`` 1..n in front, by match percentage, then file name; ``top`` keeps the best."""
     order = [F.desc("match_pct"), F.asc("file")]
     if top is not None:
         matches = matches.orderBy(*order).limit(top)
     # Sorting samples its input first; without the checkpoint every text would be searched twice.
     return with_global_rank(checkpointed(matches), order)
-
-
-def ranking_sheet(ranked: DataFrame) -> DataFrame:
-    """Ranked match records flattened for a spreadsheet."""
-    joined = {name: F.array_join(name, "; ") for name in SKILL_LISTS}
-    return ranked.withColumns(joined).fillna({"email": MISSING_EMAIL}).select(*RANKING_HEADINGS)

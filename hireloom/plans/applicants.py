@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.conventions import DEFAULT_AS_OF
-from hireloom.operators import applicants, identity
-from hireloom.sources.schemas import CANDIDATES
-from hireloom.sources.tables import read_table
+from hireloom.operators import applicants, identity, skill_sets
+from hireloom.sources.schemas import CANDIDATES, STAGE_TRANSITIONS
+from hireloom.sources.tables import read_table, read_tables
 
 
 def fast_track_shortlist(
@@ -24,7 +24,7 @@ def skill_hire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str, min_percent: float = 1.0) -> DataFrame:
     """Find the combinations of skills that are common among applicants, with their hires."""
-    return applicants.frequent_skill_sets(read_table(spark, data_dir, CANDIDATES), min_percent)
+    return skill_sets.frequent_skill_sets(read_table(spark, data_dir, CANDIDATES), min_percent)
 
 
 def rolling_source_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,13 @@ def repeat_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the candidates that any chain of shared emails or phones connects."""
     return identity.candidate_identity_groups(read_table(spark, data_dir, CANDIDATES))
+
+
+def person_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the funnel in people instead of applications, and show how much is counted twice."""
+    return identity.person_funnel(*read_tables(spark, data_dir, CANDIDATES, STAGE_TRANSITIONS))
+
+
+def adjusted_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare channels fairly, allowing for the departments and ratings of their applicants."""
+    return applicants.adjusted_source_yield(read_table(spark, data_dir, CANDIDATES))

@@ -67,3 +67,13 @@ FROM candidates WHERE contains(email, '@')
 WINDOW same AS (PARTITION BY lower(trim(email, ' ')) ORDER BY applied_date, id)
 QUALIFY attempt > 1
 """
+
+ADJUSTED_SOURCE_YIELD = f"""
+SELECT source, count(*) AS applicants, {HIRES} AS hired, fsum(chance) AS expected_hires,
+       hired / nullif(expected_hires, 0) AS yield_ratio,
+       (hired - expected_hires) / nullif(sqrt(fsum(chance * (1 - chance))), 0) AS z_score
+FROM (SELECT *, avg((current_stage = 'Hired')::INT) OVER (
+          PARTITION BY department, (quality_score >= 80) IS TRUE, (quality_score >= 60) IS TRUE
+      ) AS chance FROM candidates)
+GROUP BY source
+"""

@@ -1,13 +1,11 @@
 """Jobs for the hiring reports and the dashboard."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import funnel, measures
-from hireloom.session import run_together
-from hireloom.sources.exports import read_report_lines, write_report_csv
+from hireloom.operators import funnel, measures, publishing
+from hireloom.sources.exports import read_report_lines
 from hireloom.sources.schemas import CANDIDATES, DASHBOARD_MEASURES, STAGE_TRANSITIONS
 from hireloom.sources.scratch import output_folder
 from hireloom.sources.tables import read_table, read_tables, write_table
@@ -62,15 +60,14 @@ def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_funnel_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the eight hiring reports, each as one sorted CSV file in a folder of its name.
+    """Publish the eight hiring reports, each as one sorted CSV file under its name.
 
     Earlier reports are replaced. Returns the written records, read back from the files.
     """
     out_dir = output_folder(spark, out_dir)
-    reports = funnel.funnel_reports(*read_tables(spark, data_dir, CANDIDATES, STAGE_TRANSITIONS))
-    writes = [partial(write_report_csv, report, out_dir, name) for name, report in reports.items()]
-    run_together(spark, *writes)
-    return read_report_lines(spark, out_dir, list(reports))
+    candidates, transitions = read_tables(spark, data_dir, CANDIDATES, STAGE_TRANSITIONS)
+    names = publishing.export_reports(candidates, transitions, out_dir)
+    return read_report_lines(spark, out_dir, names)
 
 
 def conversion_rate(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +83,6 @@ def weighted_time_to_hire(spark: SparkSession, data_dir: str, by: Sequence[str]
 def refresh_dashboard_measures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``dashboard_measures``, so the dashboard looks a slice up instead of scanning for it."""
+    """Replace ``dashboard_measures``, in which the dashboard looks up any slice it shows."""
     slices = measures.dashboard_measures(read_table(spark, data_dir, CANDIDATES))
     return write_table(slices, output_folder(spark, out_dir), DASHBOARD_MEASURES)

@@ -2,7 +2,7 @@
 
 
 def tenths(numerator: str, denominator: str) -> str:
-    """A fraction of integers to one decimal, halves away from zero, without floating-point error."""
+    """A fraction of integers to one decimal, halves away from zero, in exact arithmetic."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif({denominator}, 0)::HUGEINT"
     return f"(sign({top}) * ((abs({top}) * 20 + {bottom}) // (2 * {bottom})))::DOUBLE / 10"
 
@@ -24,7 +24,8 @@ ORDER BY place, stage_name
 TIME_TO_HIRE = f"""
 SELECT department, count(*) AS hired_count, {mean_tenths("days")} AS avg_days_to_hire,
        min(days) AS fastest_hire, max(days) AS slowest_hire
-FROM (SELECT department, time_in_pipeline_days AS days FROM candidates WHERE current_stage = 'Hired')
+FROM (SELECT department, time_in_pipeline_days AS days
+      FROM candidates WHERE current_stage = 'Hired')
 GROUP BY department ORDER BY avg_days_to_hire DESC NULLS LAST, department
 """
 

@@ -46,7 +46,8 @@ FROM skill_taxonomy s LEFT JOIN gaps USING (skill_id) GROUP BY 1, 2, 3, 4
 
 KEYWORD_AUDIT = f"""
 WITH listed AS (
-    SELECT DISTINCT * FROM (SELECT skill_id, unnest(keywords) AS keyword, job, skill FROM skill_taxonomy)
+    SELECT DISTINCT *
+    FROM (SELECT skill_id, unnest(keywords) AS keyword, job, skill FROM skill_taxonomy)
 ), hits AS (
     SELECT skill_id, keyword, count(*) OVER (PARTITION BY skill_id, file) AS together
     FROM listed JOIN ({KEYWORD_HITS}) USING (keyword)

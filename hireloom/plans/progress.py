@@ -55,3 +55,8 @@ def stalled_candidates(
 def stage_hire_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the chance of an eventual hire from each stage, skips and steps back included."""
     return stage_chain.stage_hire_probabilities(*_hiring_tables(spark, data_dir))
+
+
+def expected_hires(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Estimate the hires still to come from the candidates who are in process now."""
+    return progress.expected_hires(*_hiring_tables(spark, data_dir), as_of)

@@ -62,8 +62,9 @@ FROM standing JOIN candidates ON id = candidate_id GROUP BY ALL
 """
 
 COHORT_HIRE_CURVES = f"""
-WITH horizons AS (SELECT id, applied_date, unnest([14, 30, 60, 90]) AS horizon_days FROM candidates),
-judged AS (
+WITH horizons AS (
+    SELECT id, applied_date, unnest([14, 30, 60, 90]) AS horizon_days FROM candidates
+), timed AS (
     SELECT strftime(applied_date, '%Y-%m') AS month, horizon_days,
            applied_date + horizon_days <= {AS_OF} AS is_eligible,
            EXISTS (FROM stage_transitions t WHERE t.candidate_id = h.id AND t.stage_order = 6
@@ -73,7 +74,7 @@ judged AS (
 SELECT *, {tenths("100 * hired", "eligible")} AS hire_rate_pct
 FROM (SELECT month, horizon_days, count(*) FILTER (is_eligible) AS eligible,
              count(*) FILTER (is_eligible AND in_time) AS hired
-      FROM judged GROUP BY 1, 2)
+      FROM timed GROUP BY 1, 2)
 """
 
 STAGE_WAIT_SURVIVAL = f"""
@@ -95,3 +96,20 @@ SELECT *, product(1 - advanced / at_risk) OVER (PARTITION BY stage_order ORDER B
     AS still_waiting
 FROM events
 """
+
+EXPECTED_HIRES = f"""
+WITH entries AS (SELECT * FROM ({STAGE_ENTRIES}) WHERE entered <= {AS_OF}),
+stays AS (
+    SELECT department, a.stage_order, {AS_OF} - a.entered AS age, b.entered - a.entered AS days,
+           a.stage_order = max(a.stage_order) OVER (PARTITION BY a.candidate_id) AS stands_here,
+           a.candidate_id IN (SELECT candidate_id FROM entries WHERE stage_order = 6) AS hired
+    FROM entries a JOIN candidates ON id = a.candidate_id
+    LEFT JOIN entries b ON b.candidate_id = a.candidate_id AND b.stage_order = a.stage_order + 1
+)
+SELECT department, stage_order, count(*) AS open_candidates, sum((
+    SELECT coalesce(avg(hired::INT), 0) FROM stays past
+    WHERE past.department = waiting.department AND past.stage_order = waiting.stage_order
+      AND past.age > 60 AND (past.days IS NULL OR past.days > waiting.age)
+)) AS expected_hires
+FROM stays waiting WHERE stands_here AND stage_order < 6 AND age <= 60 GROUP BY 1, 2
+"""

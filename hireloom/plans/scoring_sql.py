@@ -40,7 +40,8 @@ def diversity(profiles: str, languages: str) -> str:
     return f"""
     SELECT * EXCLUDE (has_code),
            if(lang_count > 1, entropy / log2(greatest(lang_count, 2)), 0) AS normalized_entropy,
-           if(has_code, least(5 * lang_count, 40) + round_even(round(60 * normalized_entropy, 9), 0),
+           if(has_code,
+              least(5 * lang_count, 40) + round_even(round(60 * normalized_entropy, 9), 0),
               0)::INT AS diversity_score
     FROM (SELECT username, count(language)::INT AS lang_count, max(share) > 0 AS has_code,
                  coalesce(sum(share * log2(1 / nullif(share, 0))), 0) AS entropy

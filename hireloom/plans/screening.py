@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.conventions import DEFAULT_JOB
-from hireloom.operators import documents, outcomes, screening
-from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange, write_listing_csv
+from hireloom.operators import documents, outcomes, publishing, screening
+from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange
 from hireloom.sources.resume_folder import read_resume_files, read_resume_folder
 from hireloom.sources.schemas import CANDIDATES, GITHUB_PROFILES, GITHUB_REPOS, RESUMES
 from hireloom.sources.scratch import output_folder
@@ -20,7 +20,6 @@ from hireloom.sources.taxonomy import read_job_skills
 
 log = logging.getLogger(__name__)
 
-RANKING_EXPORT = "candidate_match_ranking"
 MATCHES_EXPORT = "resume_matches"
 
 
@@ -68,6 +67,13 @@ def screen_resumes(
     return screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
 
 
+def match_json(
+    spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB, resume_path: str | None = None
+) -> DataFrame:
+    """Give each match record as JSON text under its file name, ready for a queue or an API."""
+    return publishing.match_json(screen_resumes(spark, data_dir, job, resume_path))
+
+
 def screen_resumes_to_json(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +81,7 @@ def screen_resumes_to_json(
     job: str = DEFAULT_JOB,
     resume_path: str | None = None,
 ) -> DataFrame:
-    """Publish the match records as ``resume_matches.json``, one object a line; return it as read."""
+    """Publish the match records as JSON lines in ``resume_matches.json``; read them back."""
     out_dir = output_folder(spark, out_dir)
     matches = screen_resumes(spark, data_dir, job, resume_path)
     write_exchange(matches, out_dir, MATCHES_EXPORT, "json")
@@ -108,13 +114,12 @@ def rank_resume_folder(
     """
     resumes = documents.resume_texts(read_resume_files(spark, data_dir, resume_path), parse_pdfs)
     matches = screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
-    sheet = screening.ranking_sheet(screening.rank_resumes(matches))
-    if sheet.isEmpty():
+    ranked = screening.rank_resumes(matches)
+    if ranked.isEmpty():
         log.warning("found no resumes in %s; no ranking is written", resume_path or data_dir)
     else:
-        headed = sheet.withColumnsRenamed(screening.RANKING_HEADINGS)
-        write_listing_csv(headed, output_folder(spark, out_dir), RANKING_EXPORT)
-    return sheet
+        publishing.export_ranking(ranked, output_folder(spark, out_dir))
+    return publishing.ranking_sheet(ranked)
 
 
 def screen_pdf_resumes(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
@@ -130,6 +135,13 @@ def match_score_vs_outcome(spark: SparkSession, data_dir: str, job: str = DEFAUL
     return outcomes.match_score_vs_outcome(candidates, resumes, skills)
 
 
+def screening_cutoff_curve(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
+    """Show for each possible pass mark the reading it would save and the hires it would cost."""
+    candidates, resumes = read_tables(spark, data_dir, CANDIDATES, RESUMES)
+    skills = read_job_skills(spark, data_dir, job)
+    return outcomes.screening_cutoff_curve(candidates, resumes, skills)
+
+
 def candidate_dossier(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
     """Gather each candidate's stage, resume score and public code into one row."""
     candidates, resumes, profiles, repos = read_tables(

@@ -33,10 +33,12 @@ DEFAULT_JOB_MATCHES = f"SELECT * EXCLUDE (job) FROM ({SKILL_MATCHES}) WHERE job
 CONTACTS = rf"""
 SELECT file,
        CASE WHEN error IS NOT NULL THEN 'ERROR'
-            WHEN length(line) BETWEEN 1 AND 59 AND NOT regexp_matches(line, '@|http|www|\p{{Nd}}{{5}}')
+            WHEN length(line) BETWEEN 1 AND 59
+             AND NOT regexp_matches(line, '@|http|www|\p{{Nd}}{{5}}')
             THEN line ELSE 'Unknown Candidate' END AS name,
        if(error IS NULL, {_EMAIL}, NULL) AS email
-FROM (SELECT *, regexp_replace(regexp_extract(text, '[^{_SPACE}][^\r\n]*'), '[{_SPACE}]+$', '') AS line
+FROM (SELECT *, regexp_replace(regexp_extract(text, '[^{_SPACE}][^\r\n]*'), '[{_SPACE}]+$', '')
+                    AS line
       FROM resumes)
 """
 
@@ -83,7 +85,8 @@ FROM candidates LEFT JOIN (
     SELECT file, lower({_EMAIL}) AS address, coalesce(earned, 0)::INT AS match_score,
            nullif(regexp_extract(text, 'code\.example/([A-Za-z0-9-]+)', 1), '') AS login
     FROM resumes
-    LEFT JOIN (SELECT file, sum(weight) AS earned FROM ({DEFAULT_JOB_MATCHES}) GROUP BY 1) USING (file)
+    LEFT JOIN (SELECT file, sum(weight) AS earned FROM ({DEFAULT_JOB_MATCHES}) GROUP BY 1)
+    USING (file)
     WHERE error IS NULL
     QUALIFY row_number() OVER (PARTITION BY address ORDER BY received_at DESC, file DESC) = 1
 ) ON address = lower(trim(email, ' '))
@@ -95,6 +98,16 @@ SELECT match_score // 10 * 10 AS score_band, count(*) AS candidates, {HIRES} AS
 FROM ({_CANDIDATE_RESUMES}) WHERE file IS NOT NULL GROUP BY 1
 """
 
+SCREENING_CUTOFF_CURVE = f"""
+SELECT *, {tenths("100 * candidates", "max(candidates) OVER ()")} AS candidates_kept_pct,
+       {tenths("100 * hired", "max(hired) OVER ()")} AS hires_kept_pct
+FROM (SELECT cutoff_pct, count(*) AS candidates, {HIRES} AS hired
+      FROM (SELECT *, unnest(range(0, 101, 5))::INT AS cutoff_pct FROM ({_CANDIDATE_RESUMES}))
+      WHERE 100 * match_score >= cutoff_pct * (
+          SELECT greatest(sum(weight), 1) FROM skill_taxonomy WHERE job = 'default')
+      GROUP BY 1)
+"""
+
 CANDIDATE_DOSSIER = f"""
 WITH developers AS (
     SELECT username, count(repo_name) AS repo_count, coalesce(sum(stars), 0)::BIGINT AS total_stars

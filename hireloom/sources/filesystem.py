@@ -18,6 +18,12 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, as Spark would resolve it."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
@@ -38,7 +44,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 @contextmanager
 def published_as(spark: SparkSession, target: str) -> Iterator[str]:
-    """Lend a new folder for Spark to write one part file to, then give that file its ``target`` name."""
+    """Lend a new folder for Spark to write one part file to, then move that file to ``target``."""
     staging = f"{target}.{uuid.uuid4().hex}.staging"
     hadoop = spark._jvm.org.apache.hadoop.fs
     filesystem, staging_path = _resolve(spark, staging)

@@ -4,7 +4,6 @@ Spark's file sources skip empty files and names that start with '_' or '.', and
 fails their scan. A drop folder must lose nobody, so its files are opened by the tasks themselves.
 """
 
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,7 +39,7 @@ def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:
     task that lists the folder; the contents are read by all.
     """
     is_single_file = filesystem.is_file(spark, location)
-    uri = location.replace("s3a://", "s3://", 1) if "://" in location else os.path.abspath(location)
+    uri = filesystem.full_uri(spark, location).replace("s3a://", "s3://", 1)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)

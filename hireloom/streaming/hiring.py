@@ -185,16 +185,17 @@ def stream_overdue_offers(
     """Keep an alert for each offer that no hire followed within two weeks.
 
     Time is told by the newest row read, not by the wall clock, so a replay gives the same alerts.
-    A batch judges the offers that it changed and those that fell due as it moved the clock on.
+    A batch checks the offers that it changed and those that fell due as it moved the clock on.
     """
     out_dir = output_folder(spark, out_dir)
     offers, alerts, clock = (
         LiveTable(spark, out_dir, table) for table in (OFFERS, OVERDUE_OFFERS, OFFER_CLOCK)
     )
 
-    def judge_offers(changed: DataFrame, batch_id: int) -> None:
+    def check_offers(changed: DataFrame, batch_id: int) -> None:
         times = clock.read(batch_id).unionByName(changed, allowMissingColumns=True)
-        earlier, today = times.agg(F.max("today"), F.max(F.coalesce("today", "last_recorded"))).first()
+        latest = F.max(F.coalesce("today", "last_recorded"))
+        earlier, today = times.agg(F.max("today"), latest).first()
         revised = changed.where(F.isnotnull("offered_date")).select(*OFFERS.columns)
         is_due = F.col("due_date") < F.lit(today)
         fallen_due = (
@@ -224,7 +225,7 @@ def stream_overdue_offers(
         )
         .withColumn("due_date", F.date_add("offered_date", OFFER_DUE_DAYS))
     )
-    run_batches(changed, judge_offers, out_dir, OVERDUE_OFFERS, pace)
+    run_batches(changed, check_offers, out_dir, OVERDUE_OFFERS, pace)
     return alerts.read()
 
 

@@ -53,7 +53,7 @@ class LiveTable:
         return self._apply(full, latest_per_key(every_change, self.table.key, ["_batch"]))
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
-        """Replace or insert ``rows`` by key, or remove the keys of those that meet ``remove_if``."""
+        """Replace or insert ``rows`` by key, but remove the keys of those with ``remove_if``."""
         flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
         changes = conform(flagged, self.table, "_removed")
         if 0 < len(self._versions_in_force(batch_id)) <= self.max_change_sets:
@@ -95,4 +95,4 @@ class LiveTable:
         if newest is None or newest.number < batch_id:
             write_version(rows, self.folder, self.table, batch_id, is_full)
         elif newest.number > batch_id:
-            raise RuntimeError(f"{self.table.name} is ahead of its stream; was the checkpoint lost?")
+            raise RuntimeError(f"{self.table.name} is ahead of its stream; lost checkpoint?")

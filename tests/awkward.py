@@ -7,13 +7,13 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from hireloom.conventions import STAGES
+from hireloom.conventions import SKILL_CATEGORIES, STAGES
 from hireloom.sources import schemas
 
 DEPARTMENTS = ["Sales", "sales", "Sales ", "Legal, Risk", 'R&D "West"', "#Ops", "Two\nlines", ""]
 LOCATIONS = ["Oslo", " oslo", "Zürich, CH", "", "😀", "￿"]
 SOURCES = ["Agency", "agency", "Web\\site", "CR\rLF\r\n"]
-NAMES = ["Ada Byron", "BYRON, Ada", "Adá Byron", " padded ", "", 'A "B" \\', "x\r\ny", "\\N", "null"]
+NAMES = ["Ada Byron", "BYRON, Ada", "Adá Byron", " pad ", "", 'A "B" \\', "x\r\ny", "\\N", "null"]
 EMAILS = ["", "none", "@", *(f"p{n}@mail.example" for n in range(25)), " P1@MAIL.example "]
 PHONES = [None, None, "n/a", "", "٣٤٥", *(f"+1 ({n}) 5" for n in range(60)), "1-7-5"]
 SKILLS = ["SQL", " sql", "Go", "C", "Python ", "\tC", "", "Ünï", "a b", "department=sales"]
@@ -112,7 +112,7 @@ class AwkwardTables:
         rows = []
         for row_id in range(-5, 900):
             order, day = self.pick([-2, -1, 7, 9, *range(7), *range(7), *range(7)]), self.day()
-            logged = datetime.combine(day, datetime.max.time()) + timedelta(self.pick([-1, 0, 7, 8]))
+            delay = timedelta(self.pick([-1, 0, 7, 8]))
             rows.append(
                 {
                     "id": row_id,
@@ -120,7 +120,7 @@ class AwkwardTables:
                     "stage_name": self.pick([STAGES[order % 7]] * 8 + ["applied ", "", "a,b"]),
                     "stage_order": order,
                     "entered_date": day,
-                    "recorded_at": logged,
+                    "recorded_at": datetime.combine(day + delay, datetime.max.time()),
                 }
             )
         return rows
@@ -265,7 +265,7 @@ class AwkwardTables:
 
     def file_content(self):
         content = bytearray(self.resume_text().encode())
-        noise = [b"\xff", b"\xc3", b"\xed\xa0\x80", b"\xef\xbf\xbd", b"\xf0\x9f", b"\r\x80\n", b"\0"]
+        noise = b"\xff \xc3 \xed\xa0\x80 \xef\xbf\xbd \xf0\x9f \r\x80\n \0".split(b" ")
         for junk in self.some(noise, 3):
             place = self.random.randrange(len(content) + 1)
             content[place:place] = junk
@@ -289,7 +289,7 @@ class AwkwardTables:
             {
                 "skill_id": skill_id,
                 "job": job,
-                "category": "must_have" if job == "solo" else self.pick(["must_have", "good_to_have"]),
+                "category": "must_have" if job == "solo" else self.pick(SKILL_CATEGORIES),
                 "skill": self.pick(["One", "Two; three", "It's", "`x`", f"Skill {skill_id}"]),
                 "weight": 0 if job == "unweighted" else self.pick([0, 1, 2, 3, 5]),
                 "keywords": self.some(KEYWORDS, 4),

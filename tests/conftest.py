@@ -29,7 +29,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Enough rows to judge a model or an approximation by."""
+    """Enough rows to measure how good a model or an approximation is."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -44,6 +44,8 @@ STATEMENTS = {
     "cohort_hire_curves": progress_sql.COHORT_HIRE_CURVES,
     "stage_wait_survival": progress_sql.STAGE_WAIT_SURVIVAL,
     "stalled_candidates": progress_sql.STALLED_CANDIDATES,
+    "expected_hires": progress_sql.EXPECTED_HIRES,
+    "adjusted_source_yield": applicants_sql.ADJUSTED_SOURCE_YIELD,
     "fast_track_shortlist": applicants_sql.FAST_TRACK_SHORTLIST,
     "skill_hire_rates": applicants_sql.SKILL_HIRE_RATES,
     "frequent_skill_sets": applicants_sql.FREQUENT_SKILL_SETS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     "screen_resumes_to_json": screening_sql.MATCH_RECORDS,
     "rank_resumes": screening_sql.RESUME_RANKING,
     "match_score_vs_outcome": screening_sql.MATCH_SCORE_VS_OUTCOME,
+    "screening_cutoff_curve": screening_sql.SCREENING_CUTOFF_CURVE,
     "candidate_dossier": screening_sql.CANDIDATE_DOSSIER,
     "shortlist_per_job": openings_sql.SHORTLIST_PER_JOB,
     "best_job_per_resume": openings_sql.BEST_JOB_PER_RESUME,

@@ -123,8 +123,11 @@ def test_ingestion_stores_listing_order_and_reports_skipped_names(spark, awkward
         records(read_table(spark, out, schemas.GITHUB_LANGUAGES).drop("id")),
         sql_records(awkward_dir, f"{ingested} FROM new_languages"),
     )
-    answered = f"SELECT username FROM ({crawl_sql.valid_responses('profile_payloads')})"
-    skipped = f"SELECT username FROM profile_payloads EXCEPT {answered} WHERE (body ->> 'login') > ''"
+    skipped = f"""
+        SELECT username FROM profile_payloads EXCEPT
+        SELECT username FROM ({crawl_sql.valid_responses("profile_payloads")})
+        WHERE (body ->> 'login') IS NOT NULL
+    """
     assert_same_records(
         records(read_table(spark, out, schemas.SKIPPED_USERNAMES).select("username")),
         sql_records(awkward_dir, skipped),
@@ -154,7 +157,8 @@ def test_scoring_can_restart_from_the_ingested_tables(spark, awkward_dir, tmp_pa
 
 def test_rescoring_keeps_other_rows_and_can_be_repeated(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
-    old = {row["username"]: row for row in records(scoring_jobs.score_developers(spark, awkward_dir, out))}
+    stored = scoring_jobs.score_developers(spark, awkward_dir, out)
+    old = {row["username"]: row for row in records(stored)}
     outcome = scoring_jobs.rescore_refetched_developers(spark, awkward_dir, out)
     new = {row["username"]: row for row in records(read_table(spark, out, schemas.GITHUB_SCORES))}
     actions = by_key(outcome, "username", "action")

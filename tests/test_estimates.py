@@ -72,10 +72,11 @@ def test_standing_is_within_one_point_and_never_falls(spark, folder):
         (row["username"], sum(newest[row["username"]].values()), row["followers"] or 0)
         for row in stored_rows(folder, GITHUB_PROFILES)
     }
-    for measure, name in (("total_stars", "stars_percentile"), ("followers", "followers_percentile")):
+    percentiles = {"total_stars": "stars_percentile", "followers": "followers_percentile"}
+    for measure, name in percentiles.items():
         values = sorted(row[measure] for row in standing)
         steps = sorted({(row[measure], row[name]) for row in standing})
         assert len(steps) == len(set(values))
         assert steps == sorted(steps, key=lambda step: step[1])
         for value, percentile in steps:
-            assert percentile == pytest.approx(100 * bisect_left(values, value) / len(values), abs=1)
+            assert abs(percentile - 100 * bisect_left(values, value) / len(values)) <= 1

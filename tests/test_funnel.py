@@ -83,7 +83,8 @@ def test_report_figures_take_halves_away_from_zero(spark):
 
 
 def test_a_gap_gives_no_pair_and_a_repeat_gives_two(spark):
-    rows = [entry(1, 0), entry(1, 1, 2), entry(1, 3, 9), entry(2, 0), entry(2, 1, 1), entry(2, 1, 7)]
+    rows = [entry(1, 0), entry(1, 1, 2), entry(1, 3, 9)]
+    rows += [entry(2, 0), entry(2, 1, 1), entry(2, 1, 7)]
     report = funnel.stage_bottlenecks(frame(spark, STAGE_TRANSITIONS, rows))
     assert tuples(report) == [("Applied", "Screened", 3, 3.3, 7)]
 

@@ -6,10 +6,10 @@ from random import Random
 import pytest
 
 from hireloom.operators.identity import connected_components
-from hireloom.plans.applicants import candidate_identity_groups
-from hireloom.sources.schemas import CANDIDATES
+from hireloom.plans.applicants import candidate_identity_groups, person_funnel
+from hireloom.sources.schemas import CANDIDATES, STAGE_TRANSITIONS
 from tests import brute_force
-from tests.support import by_key, stored_rows
+from tests.support import by_key, stored_rows, tuples
 
 
 @pytest.mark.parametrize("max_finishing_edges", [0, 10_000])
@@ -22,18 +22,33 @@ def test_a_long_chain_a_star_and_a_tangle_are_each_one_component(spark, max_fini
     assert brute_force.partition(found) == brute_force.components(edges)
 
 
-def test_groups_are_the_candidates_that_contacts_connect(spark, data_dir):
+def people(folder):
+    """The sets of candidate ids that shared contacts connect."""
     edges = []
-    for row in stored_rows(data_dir, CANDIDATES):
+    for row in stored_rows(folder, CANDIDATES):
         email, phone = row["email"].strip(" ").lower(), re.sub("[^0-9]", "", row["phone"] or "")
         contacts = [row["id"], email if "@" in email else "", phone]
         edges += [(row["id"], contact) for contact in contacts if contact != ""]
-    expected = {
+    return {
         frozenset(node for node in nodes if isinstance(node, int))
         for nodes in brute_force.components(edges)
     }
+
+
+def test_groups_are_the_candidates_that_contacts_connect(spark, data_dir):
     groups = by_key(candidate_identity_groups(spark, data_dir), "id", "group_id", "group_size")
     leaders = {member: leader for member, (leader, _) in groups.items()}
     sizes = Counter(leaders.values())
-    assert brute_force.partition(leaders) == expected
+    assert brute_force.partition(leaders) == people(data_dir)
     assert all(leaders[leader] == leader and sizes[leader] == n for leader, n in groups.values())
+
+
+def test_a_person_counts_once_per_stage(spark, data_dir):
+    transitions, everyone = stored_rows(data_dir, STAGE_TRANSITIONS), people(data_dir)
+    expected = []
+    for order in range(7):
+        reached = {row["candidate_id"] for row in transitions if row["stage_order"] >= order}
+        if counts := [len(ids & reached) for ids in everyone if ids & reached]:
+            expected.append((order, sum(counts), len(counts)))
+    funnel = person_funnel(spark, data_dir)
+    assert tuples(funnel, "stage_order", "applications", "people") == expected

@@ -26,7 +26,8 @@ from tests.support import (
 
 def test_a_custom_stage_list_cuts_the_history(spark):
     days = [date(2026, 1, day) for day in (5, 2, 9)]
-    submissions = frame(spark, APPLICATIONS, [{"id": 1, "stage_dates": days, "skills": [None, "a"]}])
+    submitted = {"id": 1, "stage_dates": days, "skills": [None, "a"]}
+    submissions = frame(spark, APPLICATIONS, [submitted])
     summary = applications.summarize_candidates(submissions, ["In", "Out"])
     assert tuples(summary, "current_stage", "time_in_pipeline_days", "skills") == [("Out", -3, "a")]
     history = applications.explode_stage_history(submissions, ["In", "Out"])

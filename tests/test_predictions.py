@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.support import by_key, frame, records, sql_records, stored_rows, tuples
 
 CUTOFF = jobs.DEFAULT_CUTOFF
+LAST_KNOWN = jobs.DEFAULT_LAST_KNOWN
 
 
 def log_loss(outcomes, chances):
@@ -65,7 +66,8 @@ def test_acceptance_is_predicted_better_than_by_the_past_rate(spark, large_sampl
 
 
 def test_everyone_recent_gets_a_sane_prediction(spark, data_dir):
-    recent = {row["id"] for row in stored_rows(data_dir, CANDIDATES) if row["applied_date"] >= CUTOFF}
+    stored = stored_rows(data_dir, CANDIDATES)
+    recent = {row["id"] for row in stored if row["applied_date"] >= CUTOFF}
     chances = by_key(jobs.predict_hire(spark, data_dir), "id", "hire_probability")
     days = by_key(jobs.predict_time_to_hire(spark, data_dir), "id", "predicted_days")
     offers = by_key(jobs.predict_offer_acceptance(spark, data_dir), "id", "accept_probability")
@@ -95,12 +97,12 @@ def test_a_past_with_one_outcome_gives_a_cautious_constant(spark):
 def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir, candidates):
     counts = Counter(zip(candidates.department, candidates.applied_date))
     rows = records(jobs.forecast_applications(spark, large_sample_dir))
-    known = candidates[candidates.applied_date <= jobs.DEFAULT_LAST_KNOWN]
+    known = candidates[candidates.applied_date <= LAST_KNOWN]
     assert len(rows) == 28 * known.department.nunique()
     error = naive_error = 0
     for row in rows:
         department, day = row["department"], row["forecast_date"]
-        last_such_day = jobs.DEFAULT_LAST_KNOWN - timedelta((jobs.DEFAULT_LAST_KNOWN - day).days % 7)
+        last_such_day = LAST_KNOWN - timedelta((LAST_KNOWN - day).days % 7)
         assert row["actual"] == counts[department, day]
         error += abs(row["actual"] - row["predicted"])
         naive_error += abs(row["actual"] - counts[department, last_such_day])

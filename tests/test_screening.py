@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.contacts import candidate_name, first_email
 from hireloom.functions.keywords import keyword_hits
 from hireloom.functions.text import decode_utf8
-from hireloom.operators import screening
+from hireloom.operators import publishing, screening
 from hireloom.plans import screening as jobs
 from hireloom.sources.schemas import RESUME_FILES, RESUMES
 from hireloom.sources.tables import read_table
@@ -55,7 +55,8 @@ def test_the_first_email_is_found_quickly_even_after_a_very_long_word(spark):
 
 
 def test_keywords_count_only_as_whole_words(spark):
-    expected = {"data visualization": 20, "SQL sql mysql": 15, "ML/AI": 8, " " * 200_000 + "sql": 15}
+    expected = {"data visualization": 20, "SQL sql mysql": 15, "ML/AI": 8}
+    expected["filler " * 50_000 + "sql"] = 15
     expected |= dict.fromkeys(["excellent", "dashboards", "sql_server", "éai", "power\nbi"], 0)
     scores = screening.match_score(resumes_of(spark, expected), BUILT_IN_SKILLS)
     assert by_key(scores, "file", "match_score") == expected
@@ -82,7 +83,8 @@ def test_one_pass_finds_what_a_search_per_keyword_finds(spark, alphabet):
     random = Random(7)
 
     def strings(count, longest):
-        return {"".join(random.choices(alphabet, k=random.randint(1, longest))) for _ in range(count)}
+        lengths = (random.randint(1, longest) for _ in range(count))
+        return {"".join(random.choices(alphabet, k=length)) for length in lengths}
 
     keywords, texts = strings(150, 4), strings(400, 40)
     found = applied(spark, lambda text: F.sort_array(keyword_hits(text, keywords)), texts)
@@ -145,7 +147,7 @@ def test_the_ranking_is_right_and_published_in_order(spark, data_dir, tmp_path):
     for part in sorted((tmp_path / "candidate_match_ranking.csv").glob("part-*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             header, *lines = csv.reader(file)
-        assert header == list(screening.RANKING_HEADINGS.values())
+        assert header == list(publishing.RANKING_HEADINGS.values())
         published += lines
     assert published == [[str(value) for value in row.values()] for row in sheet]
 
@@ -167,3 +169,5 @@ def test_one_file_of_any_ending_becomes_one_json_object(spark, tmp_path):
     (record,) = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert (record["name"], record["email"], record["match_pct"]) == ("Ada Byron", None, 20.0)
     assert (record["must_have_matched"], record["good_to_have_matched"]) == (["SQL"], ["Python"])
+    as_text = jobs.match_json(spark, folder, resume_path=f"file:{folder}/ada.rtf")
+    assert json.loads(by_key(as_text, "file", "record")["ada.rtf"]) == record

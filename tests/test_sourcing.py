@@ -23,7 +23,8 @@ def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, folder):
     cosines = units @ units.T
     np.fill_diagonal(cosines, 0)
     index, found = {name: place for place, name in enumerate(names)}, defaultdict(dict)
-    for username, rank, neighbor, similarity in sorted(tuples(jobs.similar_developers(spark, folder))):
+    suggestions = sorted(tuples(jobs.similar_developers(spark, folder)))
+    for username, rank, neighbor, similarity in suggestions:
         assert similarity == pytest.approx(cosines[index[username], index[neighbor]], abs=1e-12)
         assert 0 < similarity <= min(found[username].values(), default=1)
         found[username][neighbor] = similarity
@@ -64,7 +65,8 @@ def test_the_city_decides_between_namesakes_where_it_has_proved_telling(spark):
     # Made-up people: twenty whose city agrees on both sides, and then the cases under test.
     words = [first + second for first in "abcd" for second in "vwxyz"]
     people = [(f"{word} person", word) for word in words]
-    applicants = [*people, ("BYRON, Adá", "Oslo"), ("Bo Bee", "Rome"), ("Cher", ""), ("No Body", "")]
+    applicants = [*people, ("BYRON, Adá", "Oslo"), ("Bo Bee", "Rome")]
+    applicants += [("Cher", ""), ("No Body", "")]
     developers = {word: person for word, person in zip(words, people)} | {
         "ada1": ("Ada Byron", "Lima"),
         "ada2": ("Ada Byron", " oslo, Norway"),
@@ -78,7 +80,8 @@ def test_the_city_decides_between_namesakes_where_it_has_proved_telling(spark):
         frame(spark, GITHUB_PROFILES, profiles),
         frame(spark, GITHUB_LANGUAGES, []),
     ).where(F.col("id") >= len(people))
-    assert by_key(links, "id", "username", "same_city") == {20: ("ada2", True), 21: ("bo-bee", False)}
+    found = by_key(links, "id", "username", "same_city")
+    assert found == {20: ("ada2", True), 21: ("bo-bee", False)}
     assert all(0.8 < confidence < 1 for (confidence,) in tuples(links, "confidence"))
 
 

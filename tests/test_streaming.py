@@ -45,7 +45,9 @@ def deliver_quarters(source, target, tables, *quarters):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_shuffled_batches_and_a_crash_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     candidates = stored_rows(awkward_dir, schemas.CANDIDATES)
     inbox, out = deliver(tmp_path / "in", schemas.CANDIDATES, candidates), str(tmp_path / "out")
     write_version = live_table.write_version
