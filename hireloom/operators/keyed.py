@@ -74,13 +74,20 @@ def top_per_group(
     return keep_first(rows, *group)
 
 
+def commonest(rows: DataFrame, value: Column, limit: int, min_rows: int = 1) -> list:
+    """At most ``limit`` values, the most frequent first; a model's vocabulary of bounded size."""
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
+    return [row.value for row in ranked.limit(limit).collect()]
+
+
 def _parts_of_key(rows: DataFrame, key: str) -> Column:
     """Into how many parts a row's key must be split, from a frequent-items sketch of ``rows``."""
     hashed = F.xxhash64(key)
     sketch = F.call_function("approx_top_k", hashed, F.lit(EVEN_PARTS), F.lit(4 * EVEN_PARTS))
-    total, commonest = rows.agg(F.count("*"), sketch).first()
+    total, frequent = rows.agg(F.count("*"), sketch).first()
     even_part = max(total // EVEN_PARTS, _SMALLEST_PART)
-    hot = {item: count // even_part + 1 for item, count in commonest if count > even_part}
+    hot = {item: count // even_part + 1 for item, count in frequent if count > even_part}
     parts = F.map_from_arrays(
         constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
     )

@@ -21,6 +21,7 @@ from hireloom.functions.expressions import constant
 from hireloom.functions.hiring import is_hired, listed_skills
 from hireloom.functions.numbers import clamp
 from hireloom.functions.text import folded
+from hireloom.operators.keyed import commonest
 from hireloom.operators.outcomes import latest_per_mailbox, outcomes_per_mailbox, with_mailbox
 from hireloom.operators.screening import with_hits
 from hireloom.sources.scratch import checkpointed
@@ -72,8 +73,7 @@ def _predict(
         guess = (seen * rows + 1) / (rows + 2) if family == "binomial" else seen
         return new.withColumn("prediction", F.lit(guess))
 
-    by_use = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    terms = [row.term for row in by_use.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
+    terms = commonest(examples, F.explode_outer("terms"), MAX_TERMS)
     encoders = (
         CountVectorizerModel.from_vocabulary(terms, "terms", "term_counts"),
         VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),

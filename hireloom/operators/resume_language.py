@@ -5,21 +5,22 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.contacts import EMAIL_SEARCH, UNKNOWN_NAME, candidate_name, mailbox
 from hireloom.functions.expressions import constant
 from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, without_keywords
-from hireloom.operators.keyed import latest_per_key, look_up, top_per_group
+from hireloom.operators.keyed import commonest, latest_per_key, look_up, top_per_group
 from hireloom.operators.outcomes import with_mailbox
 from hireloom.operators.screening import readable, skills_hit, with_hits
 from hireloom.sources.scratch import checkpointed
 from hireloom.sources.taxonomy import Skill
 
-HASHED_WORDS = 1 << 14
-# The router chooses among this many of the largest departments, which bounds the size of its model.
+# The router knows this many of the commonest words and the largest departments, which bounds the
+# size of its model.
+MAX_WORDS = 20_000
 MAX_DEPARTMENTS = 500
 
 # A suggested keyword has up to this many words, and occurs with its skill in at least so many
@@ -44,29 +45,32 @@ def route_resumes_to_departments(
 ) -> DataFrame:
     """The likeliest department for each resume received on or after ``cutoff``.
 
-    A naive Bayes model learns from the words of the earlier resumes whose sender is a known
-    candidate. It needs a single pass, and texts are reduced to hashed words before any shuffle.
+    A complement naive Bayes model (Rennie et al., 2003) learns from the words of the earlier
+    resumes whose sender is a known candidate. It needs one pass and does well on few examples.
     """
     senders = latest_per_key(
         candidates.select(mailbox("email").alias("mailbox"), "applied_date", "id", "department"),
         key=["mailbox"],
         order=["applied_date", "id"],
     ).select("mailbox", F.col("department").alias("known_department"))
-    words = F.regexp_extract_all(_wording(), F.lit(r"\p{L}+"), 0)
-    hasher = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
-    )
-    hashed = hasher.transform(with_mailbox(resumes).withColumn("words", words)).select(
-        "file", "mailbox", "features", (F.to_date("received_at") < F.lit(cutoff)).alias("is_past")
+    worded = checkpointed(
+        with_mailbox(resumes).select(
+            "file",
+            "mailbox",
+            F.array_distinct(F.regexp_extract_all(_wording(), F.lit(r"\p{L}+"), 0)).alias("words"),
+            (F.to_date("received_at") < cutoff).alias("is_past"),
+        )
     )
-    labelled = checkpointed(look_up(checkpointed(hashed), senders, "mailbox", spread_by="file"))
+    vocabulary = commonest(worded.where("is_past"), F.explode("words"), MAX_WORDS, min_rows=2)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
+    encoded = encoder.transform(worded).drop("words").withMetadata("features", {})
+    labelled = checkpointed(look_up(encoded, senders, "mailbox", spread_by="file"))
 
     past = labelled.where(F.col("is_past") & F.isnotnull("known_department"))
     new = labelled.where(~F.col("is_past"))
-    largest = past.groupBy("known_department").count().orderBy(F.desc("count"), "known_department")
-    departments = [row.known_department for row in largest.limit(MAX_DEPARTMENTS).collect()]
+    departments = commonest(past, F.col("known_department"), MAX_DEPARTMENTS)
     names = constant(departments, "array<string>")
-    if departments:
+    if vocabulary and len(departments) > 1:
         label = F.array_position(names, F.col("known_department")) - 1
         examples = past.withColumn("label", label).where("label >= 0")
         new = NaiveBayes(modelType="complement").fit(examples).transform(new)

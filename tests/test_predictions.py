@@ -156,8 +156,10 @@ def test_odds_ratios_are_the_optimum_that_newtons_method_finds(spark, data_dir):
     }
 
 
-def test_routing_beats_always_naming_the_largest_department(spark, large_sample_dir):
-    routed = jobs.route_resumes_to_departments(spark, large_sample_dir).toPandas().dropna()
+@pytest.mark.parametrize("sample", ["sample_dir", "large_sample_dir"])
+def test_routing_beats_always_naming_the_largest_department(spark, request, sample):
+    folder = request.getfixturevalue(sample)
+    routed = jobs.route_resumes_to_departments(spark, folder).toPandas().dropna()
     largest = routed.known_department.value_counts(normalize=True).max()
     assert (routed.known_department == routed.predicted_department).mean() > largest + 0.3
 

@@ -19,8 +19,9 @@ def test_probabilities_are_where_repeated_steps_converge(spark, data_dir):
         for here, there in pairwise([*path, None]):
             moves[departments[candidate], here][departments[candidate], there] += 1
 
-    chance = defaultdict(float)
-    for _ in range(500):
+    chance, earlier = defaultdict(float), None
+    while chance != earlier:
+        earlier = dict(chance)
         for state, onward in moves.items():
             ahead = sum(count * chance[target] for target, count in onward.items()) / onward.total()
             chance[state] = 1.0 if state[1] == 6 else ahead
