@@ -12,6 +12,7 @@ from hireloom.functions.expressions import evaluated_once
 from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, keyword_hits
 from hireloom.functions.numbers import percent
 from hireloom.operators.keyed import top_per_group
+from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.operators.screening import readable
 from hireloom.sources.scratch import checkpointed
 
@@ -78,7 +79,8 @@ def _keyword_matches(hits: DataFrame, taxonomy: DataFrame, how: str = "inner") -
     The one shuffle comes while a resume is still a single short row. It serves every later step
     that works within a resume.
     """
-    found = hits.repartition("file").select("file", F.explode_outer("hits").alias("keyword"))
+    by_resume = partitioned_to_grow(hits, "file")
+    found = by_resume.select("file", F.explode_outer("hits").alias("keyword"))
     return found.join(_skill_keywords(_with_job_totals(taxonomy)), "keyword", how)
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import openings, resume_language
+from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.schemas import RESUMES
 from hireloom.sources.tables import read_table
-from hireloom.sources.taxonomy import read_job_skills, read_taxonomy
+from hireloom.sources.taxonomy import job_skills, read_taxonomy
 
 
 def _resumes_and_taxonomy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, RESUMES), read_taxonomy(spark, data_dir)
+    return on_all_cores(read_table(spark, data_dir, RESUMES)), read_taxonomy(spark, data_dir)
 
 
 def shortlist_per_job(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
@@ -41,5 +42,5 @@ def suggest_taxonomy_keywords(
     spark: SparkSession, data_dir: str, job: str | None = None, count: int = 10
 ) -> DataFrame:
     """Propose new keywords for the skills of all jobs, or of one, from what goes with them."""
-    resumes, skills = read_table(spark, data_dir, RESUMES), read_job_skills(spark, data_dir, job)
-    return resume_language.suggest_taxonomy_keywords(resumes, skills, count)
+    resumes, taxonomy = _resumes_and_taxonomy(spark, data_dir)
+    return resume_language.suggest_taxonomy_keywords(resumes, job_skills(taxonomy, job), count)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.conventions import DEFAULT_AS_OF, DEFAULT_JOB
 from hireloom.operators import forecast, predictions, resume_language
+from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.schemas import CANDIDATES, RESUMES, STAGE_TRANSITIONS
 from hireloom.sources.tables import read_table, read_tables
 from hireloom.sources.taxonomy import read_job_skills
@@ -47,7 +48,7 @@ def learn_skill_weights(spark: SparkSession, data_dir: str, job: str = DEFAULT_J
     """Put each skill's weight beside its measured effect on the odds of being hired."""
     candidates, resumes = read_tables(spark, data_dir, CANDIDATES, RESUMES)
     skills = read_job_skills(spark, data_dir, job)
-    return predictions.learn_skill_weights(candidates, resumes, skills)
+    return predictions.learn_skill_weights(candidates, on_all_cores(resumes), skills)
 
 
 def route_resumes_to_departments(
@@ -55,4 +56,4 @@ def route_resumes_to_departments(
 ) -> DataFrame:
     """Suggest a department for each recent resume, from its wording alone."""
     candidates, resumes = read_tables(spark, data_dir, CANDIDATES, RESUMES)
-    return resume_language.route_resumes_to_departments(candidates, resumes, cutoff)
+    return resume_language.route_resumes_to_departments(candidates, on_all_cores(resumes), cutoff)

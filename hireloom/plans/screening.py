@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.conventions import DEFAULT_JOB
 from hireloom.operators import documents, outcomes, publishing, screening
+from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange
 from hireloom.sources.resume_folder import read_resume_files, read_resume_folder
 from hireloom.sources.schemas import CANDIDATES, GITHUB_PROFILES, GITHUB_REPOS, RESUMES
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 MATCHES_EXPORT = "resume_matches"
 
 
+def _stored_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, RESUMES))
+
+
 def read_resumes(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +57,7 @@ def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_skills(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
     """List the skills that each resume matches, with the keyword that earned each."""
-    resumes = read_table(spark, data_dir, RESUMES)
+    resumes = _stored_resumes(spark, data_dir)
     return screening.match_skills(resumes, read_job_skills(spark, data_dir, job))
 
 
@@ -63,7 +68,7 @@ def screen_resumes(
     if resume_path:
         resumes = documents.resume_texts(read_resume_folder(spark, resume_path), parse_pdfs=True)
     else:
-        resumes = read_table(spark, data_dir, RESUMES)
+        resumes = _stored_resumes(spark, data_dir)
     return screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
 
 
@@ -130,22 +135,22 @@ def screen_pdf_resumes(spark: SparkSession, data_dir: str, job: str = DEFAULT_JO
 
 def match_score_vs_outcome(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
     """Test the screening itself: compare hire rates across bands of the match score."""
-    candidates, resumes = read_tables(spark, data_dir, CANDIDATES, RESUMES)
+    candidates, resumes = read_table(spark, data_dir, CANDIDATES), _stored_resumes(spark, data_dir)
     skills = read_job_skills(spark, data_dir, job)
     return outcomes.match_score_vs_outcome(candidates, resumes, skills)
 
 
 def screening_cutoff_curve(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
     """Show for each possible pass mark the reading it would save and the hires it would cost."""
-    candidates, resumes = read_tables(spark, data_dir, CANDIDATES, RESUMES)
+    candidates, resumes = read_table(spark, data_dir, CANDIDATES), _stored_resumes(spark, data_dir)
     skills = read_job_skills(spark, data_dir, job)
     return outcomes.screening_cutoff_curve(candidates, resumes, skills)
 
 
 def candidate_dossier(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
     """Gather each candidate's stage, resume score and public code into one row."""
-    candidates, resumes, profiles, repos = read_tables(
-        spark, data_dir, CANDIDATES, RESUMES, GITHUB_PROFILES, GITHUB_REPOS
+    candidates, profiles, repos = read_tables(
+        spark, data_dir, CANDIDATES, GITHUB_PROFILES, GITHUB_REPOS
     )
-    skills = read_job_skills(spark, data_dir, job)
+    resumes, skills = _stored_resumes(spark, data_dir), read_job_skills(spark, data_dir, job)
     return outcomes.candidate_dossier(candidates, resumes, skills, profiles, repos)

@@ -1,5 +1,6 @@
 """The weighted skills that resumes are screened against."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from hireloom.conventions import DEFAULT_JOB, GOOD_TO_HAVE, MUST_HAVE
 from hireloom.sources.schemas import SKILL_TAXONOMY
 from hireloom.sources.tables import read_table, table_exists
 
+log = logging.getLogger(__name__)
+
 # Every match record lists all skills of its job, so they must fit in a row and in the query plan.
 MAX_SKILLS = 10_000
 
@@ -75,6 +78,8 @@ def job_skills(taxonomy: DataFrame, job: str | None = DEFAULT_JOB) -> list[Skill
     rows = wanted.select(*Skill._fields).limit(MAX_SKILLS + 1).collect()
     if len(rows) > MAX_SKILLS:
         raise ValueError(f"over {MAX_SKILLS} skills were selected; screen for one job at a time")
+    if not rows:
+        log.warning("the taxonomy has no skills for job %r, so nothing will match", job)
     return sorted(Skill(*row) for row in rows)
 
 

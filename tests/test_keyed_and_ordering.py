@@ -3,6 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hireloom.operators import keyed, ordering
+from hireloom.operators.partitioning import on_all_cores
 from tests.support import assert_same_records, by_key, records, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -64,3 +65,10 @@ def test_neighbours_are_handed_across_slices(lopsided, kept):
     )
     flat = found.selectExpr("id", "position", "previous.id AS before", "following.id AS after")
     assert sorted(tuples(flat)) == sorted(tuples(expected))
+
+
+def test_only_an_input_with_few_partitions_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=count) for count in (1, cores))
+    assert on_all_cores(narrow).rdd.getNumPartitions() >= cores / 2
+    assert on_all_cores(wide) is wide

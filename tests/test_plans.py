@@ -12,7 +12,8 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, settings, capsys):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    """A function for a job's plan, as it would be with input files of many splits."""
+    settings({"spark.sql.files.maxPartitionBytes": "512", "spark.sql.maxMetadataStringLength": 999})
 
     def explained(job):
         JOBS[job](spark, awkward_dir).explain()
