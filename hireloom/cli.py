@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -34,24 +34,30 @@ _OPTIONS = {
     "slots": {"type": int, "help": "interview slots for each opening"},
     "segments": {"type": int, "help": "number of pools"},
     "min_percent": {"type": float, "help": "share of all candidates that makes a set frequent"},
+    "interval": {"help": "keep watching for files this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "the most files in one batch"},
 }
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    parameters = dict(inspect.signature(job).parameters)
+    del parameters["spark"]
+    if parameters.pop("pace", None):
+        parameters |= inspect.signature(Pace).parameters
+    for name, parameter in parameters.items():
+        option = {"default": parameter.default, **_OPTIONS[name]}
+        if parameter.default and not option.get("required"):
+            option["help"] += " (default: %(default)s)"
+        command.add_argument(f"--{name.replace('_', '-')}", **option)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hireloom", description="Recruiting analytics on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.name == "pace":
-                command.add_argument("--interval", help="keep watching, such as every '1 minute'")
-                command.add_argument("--files-per-batch", type=int, help="most files in a batch")
-                continue
-            option = {"default": parameter.default, **_OPTIONS[parameter.name]}
-            if parameter.default and not option.get("required"):
-                option["help"] += " (default: %(default)s)"
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+        _add_job_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
@@ -71,4 +77,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:
-        result.show(show, truncate=60)
+        result.show(show, truncate=False)

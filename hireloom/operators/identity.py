@@ -11,7 +11,7 @@ from hireloom.conventions import HIRED_ORDER, STAGES
 from hireloom.functions.contacts import mailbox, phone_digits
 from hireloom.functions.hiring import stage_name
 from hireloom.functions.numbers import report_percent
-from hireloom.operators.keyed import look_up
+from hireloom.operators.joins import look_up
 from hireloom.sources.scratch import checkpointed
 
 # Once a graph has shrunk to this many edges, a few tens of megabytes, one task finishes it.

@@ -6,13 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.expressions import constant
-
-# A hot key is split until no part of it holds more than one in this many of the rows.
-EVEN_PARTS = 2_000
-_SMALLEST_PART = 100
-
-MAX_BROADCAST_ROWS = 200_000
+_TOP_SALTS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -70,7 +64,7 @@ def top_per_group(
         return frame.withColumn("rank", rank).where(F.col("rank") <= size)
 
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = keep_first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(EVEN_PARTS)))
+        rows = keep_first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SALTS)))
     return keep_first(rows, *group)
 
 
@@ -79,35 +73,3 @@ def commonest(rows: DataFrame, value: Column, limit: int, min_rows: int = 1) ->
     counts = rows.select(value.alias("value")).groupBy("value").count()
     ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
     return [row.value for row in ranked.limit(limit).collect()]
-
-
-def _parts_of_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts a row's key must be split, from a frequent-items sketch of ``rows``."""
-    hashed = F.xxhash64(key)
-    sketch = F.call_function("approx_top_k", hashed, F.lit(EVEN_PARTS), F.lit(4 * EVEN_PARTS))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
-    even_part = max(total // EVEN_PARTS, _SMALLEST_PART)
-    hot = {item: count // even_part + 1 for item, count in frequent if count > even_part}
-    parts = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
-    )
-    return F.coalesce(parts[hashed], F.lit(1))
-
-
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, without a hot key overloading a task.
-
-    The rows of a hot key, null included, are salted by ``spread_by``, and its lookup row is
-    repeated for each salt. The key column of ``rows`` is read twice, so it should be cheap to read.
-    """
-    parts = _parts_of_key(rows, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
-
-
-def broadcast_if_few(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if their count allows it; otherwise the join shuffles."""
-    if row_count is None:
-        row_count = rows.count()
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.contacts import mailbox
 from hireloom.functions.hiring import listed_skills
 from hireloom.functions.text import folded, without_accents
-from hireloom.operators.keyed import look_up
+from hireloom.operators.joins import look_up
 from hireloom.operators.sourcing import languages_written
 from hireloom.sources.scratch import checkpointed
 

@@ -13,7 +13,8 @@ from hireloom.functions.contacts import first_email, linked_login, mailbox
 from hireloom.functions.expressions import evaluated_once
 from hireloom.functions.hiring import is_hired
 from hireloom.functions.numbers import report_percent
-from hireloom.operators.keyed import latest_per_key, look_up
+from hireloom.operators.joins import look_up
+from hireloom.operators.keyed import latest_per_key
 from hireloom.operators.scoring import repo_rollup
 from hireloom.operators.screening import match_score, readable
 from hireloom.sources.scratch import checkpointed

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from hireloom.functions.contacts import EMAIL_SEARCH, UNKNOWN_NAME, candidate_name, mailbox
 from hireloom.functions.expressions import constant
 from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, without_keywords
-from hireloom.operators.keyed import commonest, latest_per_key, look_up, top_per_group
+from hireloom.operators.joins import look_up
+from hireloom.operators.keyed import commonest, latest_per_key, top_per_group
 from hireloom.operators.outcomes import with_mailbox
 from hireloom.operators.screening import readable, skills_hit, with_hits
 from hireloom.sources.scratch import checkpointed

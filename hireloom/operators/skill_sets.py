@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.hiring import is_hired, listed_skills
-from hireloom.operators.keyed import broadcast_if_few, union_all
+from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.keyed import union_all
 from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.sources.scratch import checkpointed
 
@@ -58,7 +59,7 @@ def frequent_skill_sets(candidates: DataFrame, min_percent: float = 1.0) -> Data
     levels = [frequent]
     # A frequent set of one more skill needs that many frequent subsets of the present size.
     while count > len(levels):
-        sets = _grown(sets.join(broadcast_if_few(frequent, count), "skill_set", "left_semi"))
+        sets = _grown(sets.join(broadcast_if_small(frequent), "skill_set", "left_semi"))
         frequent, count = frequent_among(sets)
         levels.append(frequent)
     return union_all(

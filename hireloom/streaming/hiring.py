@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hireloom.conventions import HIRED_ORDER, OFFERED_ORDER
 from hireloom.functions.numbers import one_decimal, report_percent
 from hireloom.operators import applications
-from hireloom.operators.keyed import broadcast_if_few, latest_per_key
+from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.keyed import latest_per_key
 from hireloom.operators.progress import of_stored_candidates
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
@@ -88,9 +89,8 @@ def stream_department_funnel(
     headcounts = candidates.groupBy("department").agg(F.count("*").alias("headcount"))
 
     def add_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        gained = of_stored_candidates(broadcast_if_few(arrivals), candidates, "department").select(
-            *DEPARTMENT_FUNNEL.key, F.lit(1).alias("candidate_count")
-        )
+        placed = of_stored_candidates(broadcast_if_small(arrivals), candidates, "department")
+        gained = placed.select(*DEPARTMENT_FUNNEL.key, F.lit(1).alias("candidate_count"))
         totals = funnel.plus(gained, batch_id).join(headcounts, "department", "left")
         share = report_percent("candidate_count", "headcount")
         funnel.replace(totals.withColumn("pct_of_department", share), batch_id)
@@ -259,7 +259,7 @@ def stream_source_conversion(
             .withColumn("hired", F.size("stage_dates") > HIRED_ORDER)
             .select(*COUNTED_APPLICATIONS.columns)
         )
-        before = counted.read(batch_id, keys=arrived.select("id").distinct())
+        before = checkpointed(counted.read(batch_id, keys=arrived.select("id").distinct()))
         after = checkpointed(
             latest_per_key(before.unionByName(arrived), ["id"], applications.SUBMISSION_ORDER)
         )

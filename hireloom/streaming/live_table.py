@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.keyed import broadcast_if_few, latest_per_key, union_all
+from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.keyed import latest_per_key, union_all
 from hireloom.sources.schemas import Table
 from hireloom.sources.tables import (
     Version,
@@ -37,7 +38,7 @@ class LiveTable:
         full, changes = empty_table(self.spark, self.table), []
         versions = self._versions_in_force(before_batch)
         if versions and keys is not None:
-            keys = broadcast_if_few(keys)
+            keys = broadcast_if_small(keys)
         for version in versions:
             ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
             rows = scan(self.spark, ddl, version.path)

@@ -31,7 +31,7 @@ class Pace:
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
@@ -39,9 +39,9 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """Follow the delivered files of a table, however old they are when they turn up."""
-    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(table.ddl).options(
+        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
+    )
     # Given as a pattern, the table may be a single file as well as a folder.
     return reader.parquet(f"{escape_glob(folder)}/{{{table.name}.parquet}}")
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hireloom.operators import keyed, ordering
+from hireloom.operators import joins, keyed, ordering
 from hireloom.operators.partitioning import on_all_cores
 from tests.support import assert_same_records, by_key, records, tuples
 
@@ -42,11 +42,17 @@ def test_top_per_group_equals_a_plain_window(lopsided, size):
 def test_look_up_equals_a_left_join_and_spreads_hot_and_null_keys(spark, lopsided):
     rows = lopsided.withColumn("key", F.when(F.col("id") % 4 != 1, F.col("key")))
     lookup = spark.range(0, 900, 5).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = keyed.look_up(rows, lookup, "key", spread_by="id")
+    joined = joins.look_up(rows, lookup, "key", spread_by="id")
     assert_same_records(records(joined), records(rows.join(lookup, "key", "left")))
     assert largest_partition(joined.where("value IS NULL OR value <= 0")) < ROWS / 4
 
 
+def test_a_broadcast_depends_on_bytes_not_on_rows(spark):
+    short, long = (spark.range(10).withColumn("text", F.repeat(F.lit("x"), n)) for n in (1, 1_000))
+    assert joins.broadcast_if_small(short, max_bytes=1_000) is not short
+    assert joins.broadcast_if_small(long, max_bytes=1_000) is long
+
+
 def test_a_global_rank_has_no_gaps_when_one_value_dominates(lopsided):
     ranked = ordering.with_global_rank(lopsided, [F.desc("key"), "id"])
     in_order = sorted(tuples(lopsided), key=lambda row: (-row[1], row[0]))
