@@ -1,9 +1,10 @@
-"""The text of simple PDF files: unencrypted, with plain or deflated pages in single-byte fonts.
+"""The text of simple PDF files: unencrypted, with plain or deflated pages in standard encodings.
 
-Anything else is refused with a reason rather than read as gibberish. Where a full PDF library is
-installed, ``extract_pdf_text`` takes it in place of ``read_pages``.
+Any other PDF goes to the optional ``pypdf`` library. Where that isn't installed, the file is
+refused with a reason rather than read as gibberish.
 """
 
+import io
 import re
 import sys
 import zlib
@@ -23,6 +24,8 @@ _UNSUPPORTED = {
     rb"/Encrypt\b": "encryption",
     rb"/Type\s*/ObjStm\b": "object streams",
     rb"/Subtype\s*/Type0\b": "composite fonts",
+    rb"/ToUnicode\b|/Differences\b": "custom font encodings",
+    rb"/(?:LZW|ASCII85|ASCIIHex|RunLength)Decode\b": "compression other than deflate",
 }
 _TOKEN = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+)\)|<(?P<hex>[\dA-Fa-f\s]*)>"
@@ -68,11 +71,10 @@ def _links(dictionary: bytes, key: bytes) -> list[int]:
 
 
 def _stream_data(dictionary: bytes, data: bytes) -> bytes:
-    filters = re.findall(rb"/(\w+)Decode\b", dictionary)
-    if not filters:
+    if dictionary.lstrip().startswith(b"["):
+        raise ValueError("unsupported PDF: an indirect list of page contents")
+    if b"/FlateDecode" not in dictionary:
         return data
-    if filters != [b"Flate"]:
-        raise ValueError("unsupported PDF: page compression other than deflate")
     inflater = zlib.decompressobj()
     content = inflater.decompress(data, _MAX_PAGE_BYTES)
     if not inflater.eof:
@@ -80,13 +82,21 @@ def _stream_data(dictionary: bytes, data: bytes) -> bytes:
     return content
 
 
+def _pages_by_library(document: bytes, feature: str) -> list[str]:
+    try:
+        import pypdf
+    except ImportError:
+        raise ValueError(f"unsupported PDF: install pypdf to read {feature}") from None
+    return [page.extract_text().strip() for page in pypdf.PdfReader(io.BytesIO(document)).pages]
+
+
 def read_pages(document: bytes) -> list[str]:
     """The text of each page, in reading order. Raises if the file is damaged or unsupported."""
     if b"%PDF-" not in document[:1024] or b"%%EOF" not in document[-1024:]:
         raise ValueError("damaged PDF: its header or its end is missing")
     for mark, feature in _UNSUPPORTED.items():
         if re.search(mark, document):
-            raise ValueError(f"unsupported PDF: {feature}")
+            return _pages_by_library(document, feature)
     objects = {int(number): (head, data) for number, head, data in _OBJECT.findall(document)}
     pending = [root for head, _ in objects.values() for root in _links(head, b"Pages")][-1:]
     pages = []

@@ -3,8 +3,6 @@
 A file that yields no text stays as a row with an ``error``, so nobody vanishes from a ranking.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +28,13 @@ def _as_resumes(files: DataFrame, text: Column, error: Column, *extra: Column) -
     )
 
 
-def extract_pdf_text(
-    files: DataFrame, page_reader: Callable[[bytes], list[str]] = read_pages
-) -> DataFrame:
+def extract_pdf_text(files: DataFrame) -> DataFrame:
     """The PDFs among ``files`` as resumes with a ``page_count``; a line break joins the pages."""
 
     @F.udf("struct<pages array<string>, error string>", useArrow=True)
     def parse(content: bytes | None) -> dict:
         try:
-            return {"pages": page_reader(bytes(content or b"")), "error": None}
+            return {"pages": read_pages(bytes(content or b"")), "error": None}
         except Exception as failure:
             return {"pages": None, "error": str(failure) or type(failure).__name__}
 

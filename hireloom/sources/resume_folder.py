@@ -5,6 +5,7 @@ fails their scan. A drop folder must lose nobody, so its files are opened by the
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,8 @@ from hireloom.sources.tables import read_table
 
 RESUME_ENDINGS = ("txt", "md", "pdf")
 
+_FILE_COLUMNS = "path string, modified_at timestamp_ntz"
+_NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
 
@@ -32,26 +35,39 @@ def landed_resume_files(files: DataFrame) -> DataFrame:
     return files.where(is_resume_path()).withColumn("read_error", F.lit(None).cast("string"))
 
 
-def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:
-    """``(path, modified_at, content, read_error)`` of the resumes at ``location``.
+def _arrow_uri(spark: SparkSession, location: str) -> str:
+    return filesystem.full_uri(spark, location).replace("s3a://", "s3://", 1)
+
 
-    A file is read whatever its ending, and a missing folder is empty. Only names pass through the
-    task that lists the folder; the contents are read by all.
+def list_resume_folder(spark: SparkSession, location: str) -> DataFrame:
+    """``(location, path, modified_at)`` of the resumes in a folder; none if it is missing.
+
+    A single file is taken whatever its ending. One task lists the folder, and sees only names.
     """
-    is_single_file = filesystem.is_file(spark, location)
-    uri = filesystem.full_uri(spark, location).replace("s3a://", "s3://", 1)
+    uri, is_single_file = _arrow_uri(spark, location), filesystem.is_file(spark, location)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         wanted = [root] if is_single_file else fs.FileSelector(root, allow_not_found=True)
-        found = [entry for entry in store.get_file_info(wanted) if entry.is_file]
-        yield pa.record_batch(
-            {
-                "location": pa.array([entry.path for entry in found], pa.string()),
-                "path": pa.array([entry.base_name for entry in found], pa.string()),
-                "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-            }
-        )
+        files = (entry for entry in store.get_file_info(wanted) if entry.is_file)
+        for found in batched(files, _NAMES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "location": [entry.path for entry in found],
+                    "path": [entry.base_name for entry in found],
+                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
+                }
+            )
+
+    one_task = spark.range(1, numPartitions=1)
+    listed = one_task.mapInArrow(list_files, f"location string, {_FILE_COLUMNS}")
+    return listed if is_single_file else listed.where(is_resume_path())
+
+
+def open_resume_files(listed: DataFrame, location: str) -> DataFrame:
+    """Read the files listed at ``location`` on all cores, into ``content`` or ``read_error``."""
+    spark = listed.sparkSession
+    uri = _arrow_uri(spark, location)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(uri)
@@ -73,17 +89,16 @@ def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:
                     .append_column("read_error", pa.array(errors, pa.string()))
                 )
 
-    file_columns = "path string, modified_at timestamp_ntz"
-    names = spark.range(1, numPartitions=1).mapInArrow(
-        list_files, f"location string, {file_columns}"
-    )
-    if not is_single_file:
-        names = names.where(is_resume_path())
-    return names.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
-        open_files, f"{file_columns}, content binary, read_error string"
+    return listed.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
+        open_files, f"{_FILE_COLUMNS}, content binary, read_error string"
     )
 
 
+def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:
+    """``(path, modified_at, content, read_error)`` of the resumes in a folder, or of one file."""
+    return open_resume_files(list_resume_folder(spark, location), location)
+
+
 def read_resume_files(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
     """The resume files at ``location``, or without one those of the table in ``data_dir``."""
     if location:

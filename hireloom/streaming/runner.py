@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start from several threads must not take those settings away from each other.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -85,7 +89,7 @@ def run_stream(
     """Run the stream that maintains ``table``, from where its checkpoint in ``out_dir`` stands."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = f"{out_dir}/checkpoints/{table.name}"
-    with _state_settings(spark):
+    with _starting, _state_settings(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()

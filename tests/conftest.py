@@ -4,7 +4,7 @@ import pytest
 
 from hireloom.session import build_session
 from tests.awkward import AwkwardTables
-from tests.support import INPUT_TABLES, deliver
+from tests.support import AS_ON_A_CLUSTER, INPUT_TABLES, deliver
 
 
 @pytest.fixture(scope="session")
@@ -12,10 +12,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries end before optimized machine code would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -75,10 +78,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Keep small inputs from collapsing into one partition or a broadcast, as large ones can't."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(AS_ON_A_CLUSTER)

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 from hireloom.sources import schemas
 
+# These keep small inputs from collapsing into one partition or a broadcast, as large ones can't.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 INPUT_TABLES = (
     schemas.APPLICATIONS,
     schemas.CANDIDATES,
@@ -36,7 +42,10 @@ def deliver(folder, table, rows):
     """Add a file of rows to a table in ``folder``, as the system that feeds it would."""
     home = Path(folder) / f"{table.name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), home / f"part-{len(list(home.iterdir())):03d}.parquet")
+    name = f"part-{len(list(home.iterdir())):03d}.parquet"
+    # Spark ignores the file under its first name, so a running stream never sees half of it.
+    pq.write_table(_arrow(table, rows), home / f"_{name}")
+    (home / f"_{name}").rename(home / name)
     return str(folder)
 
 

@@ -1,10 +1,12 @@
 """Every job with a SQL statement returns that statement's rows, on every kind of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hireloom.catalog import JOBS
 from tests.statements import STATEMENTS
-from tests.support import assert_same_records, records, sql_records
+from tests.support import AS_ON_A_CLUSTER, assert_same_records, records, sql_records
 
 SORTED_RESULTS = {
     "funnel_conversion",
@@ -20,10 +22,27 @@ SORTED_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A folder and the pending rows of each selected job. Small jobs go faster several at once."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    if request.param == "awkward":
+        for name, value in AS_ON_A_CLUSTER.items():
+            session.conf.set(name, value)
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def rows_of(job):
+        return records(JOBS[job](session, folder))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield folder, {job: pool.submit(rows_of, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_returns_the_rows_of_its_statement(spark, data_dir, job):
-    assert_same_records(
-        records(JOBS[job](spark, data_dir)),
-        sql_records(data_dir, STATEMENTS[job]),
-        ordered=job in SORTED_RESULTS,
-    )
+def test_job_returns_the_rows_of_its_statement(runs, job):
+    folder, pending = runs
+    expected = sql_records(folder, STATEMENTS[job])
+    assert_same_records(pending[job].result(), expected, ordered=job in SORTED_RESULTS)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,19 @@ def test_a_global_rank_has_no_gaps_when_one_value_dominates(lopsided):
     assert largest_partition(ranked) < ROWS / 4
 
 
+def test_ranks_stay_whole_when_every_task_dies_halfway_once(lopsided):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    ranked = flaky(ordering.with_global_rank(flaky(lopsided), ["id"]))
+    assert tuples(ranked, "rank", "id") == [(number + 1, number) for number in range(ROWS)]
+
+
 @pytest.mark.parametrize("kept", ["true", "id < 50 OR id > 5900"])
 def test_neighbours_are_handed_across_slices(lopsided, kept):
     slices = ordering.sorted_slices(lopsided, ["key", "id"])

@@ -1,6 +1,8 @@
 """PDF resumes. The files here are made up for the tests, and some are damaged on purpose."""
 
+import sys
 import zlib
+from types import SimpleNamespace
 
 import pytest
 
@@ -56,11 +58,20 @@ def test_text_operators(content, text):
         (pdf(b"(x) Tj").replace(b"/Length", b"/Filter/LZWDecode/Length"), "compression"),
     ],
 )
-def test_damaged_and_unsupported_files_say_why(document, reason):
+def test_damaged_and_unsupported_files_say_why(monkeypatch, document, reason):
+    monkeypatch.setitem(sys.modules, "pypdf", None)
     with pytest.raises(ValueError, match=reason):
         read_pages(document)
 
 
+def test_only_unsupported_files_go_to_the_optional_library(monkeypatch):
+    reader = SimpleNamespace(pages=[SimpleNamespace(extract_text=lambda: "by library\n")])
+    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=lambda stream: reader))
+    simple = pdf(b"(by hand) Tj")
+    assert read_pages(simple) == ["by hand"]
+    assert read_pages(simple.replace(b"/Root", b"/ToUnicode 9 0 R/Root")) == ["by library"]
+
+
 def test_parsed_pdfs_join_the_ranking_and_a_bad_one_doesnt_stop_it(spark, tmp_path):
     good = pdf(b"(Ada Byron) Tj", b"(Excel and SQL) Tj", deflate=True)
     files = {"a.PDF": good, "b.pdf": good.replace(b"x\x9c", b"??"), "c.txt": b"Cy\nsql"}

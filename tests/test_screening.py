@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hireloom.functions.contacts import candidate_name, first_email
 from hireloom.functions.keywords import keyword_hits
 from hireloom.functions.text import decode_utf8
-from hireloom.operators import publishing, screening
+from hireloom.operators import documents, publishing, screening
 from hireloom.plans import screening as jobs
+from hireloom.sources.resume_folder import list_resume_folder, open_resume_files
 from hireloom.sources.schemas import RESUME_FILES, RESUMES
 from hireloom.sources.tables import read_table
 from hireloom.sources.taxonomy import BUILT_IN_SKILLS
@@ -152,6 +153,20 @@ def test_the_ranking_is_right_and_published_in_order(spark, data_dir, tmp_path):
     assert published == [[str(value) for value in row.values()] for row in sheet]
 
 
+def test_a_file_that_vanishes_after_the_listing_becomes_an_error_row(spark, tmp_path):
+    (tmp_path / "here.txt").write_text("Ada\nsql")
+    listed = list_resume_folder(spark, str(tmp_path))
+    vanished = listed.withColumns(
+        {name: F.concat(name, F.lit(".gone.txt")) for name in ("location", "path")}
+    )
+    files = open_resume_files(listed.union(vanished), str(tmp_path))
+    matches = screening.screen_resumes(documents.resume_texts(files), BUILT_IN_SKILLS)
+    assert by_key(matches, "file", "name", "match_score") == {
+        "here.txt": ("Ada", 15),
+        "here.txt.gone.txt": ("ERROR", 0),
+    }
+
+
 @pytest.mark.parametrize("folder", ["missing", "."])
 def test_nothing_is_written_without_resumes(spark, tmp_path, folder):
     (tmp_path / "photo.png").write_bytes(b"sql")

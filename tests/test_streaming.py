@@ -1,5 +1,7 @@
 """The streams end at the same tables however their input is cut up, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from random import Random
 
@@ -85,6 +87,28 @@ def test_an_alert_comes_with_the_clock_and_goes_with_a_late_hire(spark, tmp_path
     assert alerts_after(1, 6, entered=15, recorded=2) == []
 
 
+def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(order, day):
+        entry = {"candidate_id": 1, "stage_order": order, "entered_date": date(2026, 1, day)}
+        return deliver(tmp_path / "in", schemas.STAGE_TRANSITIONS, [entry])
+
+    with ThreadPoolExecutor() as pool:
+        watching = Pace(interval="1 second")
+        job = pool.submit(hiring.stream_stage_moves, spark, arrive(1, 9), pace=watching)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                arrive(0, 2)
+                # The first wait may end on a look at the folder that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert tuples(job.result(), "stage_order", "days_in_stage") == [(0, 7)]
+
+
 def test_bad_input_is_set_aside(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
     hiring.stream_source_conversion(spark, awkward_dir, out)
