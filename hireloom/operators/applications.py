@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from hireloom.conventions import STAGES
 from hireloom.functions.expressions import labels_where
 from hireloom.functions.hiring import stage_name
+from hireloom.operators.joins import rows_concerning
 from hireloom.operators.keyed import latest_per_key
 from hireloom.operators.ordering import with_global_rank
 from hireloom.sources.schemas import CANDIDATES, STAGE_TRANSITIONS
+from hireloom.sources.scratch import checkpointed
 
 REQUIRED_FIELDS = ("id", "name", "email", "department", "role", "location", "source")
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
@@ -77,6 +79,8 @@ def with_entry_ids(entries: DataFrame, after: int = 0) -> DataFrame:
 def unrecorded_entries(entries: DataFrame, transitions: DataFrame) -> DataFrame:
     """The entries whose candidate has no stored row for that stage order, of any name or date."""
     key = list(STAGE_TRANSITIONS.key)
+    entries = checkpointed(entries)
+    stored = rows_concerning(transitions, entries.select("candidate_id").distinct())
     # An anti join would shuffle every stored row; counted first, a hot candidate is a few rows.
-    stored = transitions.groupBy(*key).count()
-    return entries.join(stored, key, "left").where(F.isnull("count")).select(*entries.columns)
+    counts = stored.groupBy(*key).count()
+    return entries.join(counts, key, "left").where(F.isnull("count")).select(*entries.columns)

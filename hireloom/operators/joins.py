@@ -37,12 +37,22 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Dat
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, start=F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark rows of numbers and text for broadcast if they fit; otherwise their join shuffles.
 
     This is for checkpoints, whose size the planner learns only after shuffling the other side too.
     """
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, start=F.lit(8 * (len(rows.columns) + 1)))
-    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if _fits(rows, max_bytes) else rows
+
+
+def rows_concerning(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that have one of ``keys``: only those, if that takes no shuffle."""
+    if _fits(keys, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.operators.joins import broadcast_if_small
+
 _TOP_SALTS = 1_000
 
 
@@ -26,28 +28,26 @@ def upsert_by_key(
     """``current`` with whole rows replaced or inserted by key.
 
     With ``order``, the last of several updates to a key wins; without it, they must be unique.
+    The updates are read several times, so pass them stored. If they are few, ``current`` is
+    filtered where it lies instead of being shuffled.
     """
     if order:
         updates = latest_per_key(updates, key, order)
-    kept = current.join(updates, list(key), "left_anti")
+    kept = current.join(broadcast_if_small(updates.select(*key)), list(key), "left_anti")
     return updates.select(*current.columns).unionByName(kept)
 
 
 def with_upsert_action(
     merged: DataFrame, previous: DataFrame, updates: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """Say in ``action`` what an upsert did to each row, and add the columns of ``previous``."""
-    action = (
-        F.when(F.col("_updated").isNull(), "kept")
-        .when(F.col("_existed").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    return (
-        merged.join(previous.withColumn("_existed", F.lit(True)), list(key), "left")
-        .join(updates.select(*key, F.lit(True).alias("_updated")), list(key), "left")
-        .withColumn("action", action)
-        .drop("_existed", "_updated")
+    """Add the ``action`` of an upsert to each row, and to a replaced one its ``previous`` row."""
+    action = F.when(F.isnull("_existed"), "inserted").otherwise("replaced")
+    touched = (
+        updates.select(*key)
+        .join(previous.withColumn("_existed", F.lit(True)), list(key), "left")
+        .select(*previous.columns, action.alias("action"))
     )
+    return merged.join(touched, list(key), "left").fillna({"action": "kept"})
 
 
 def top_per_group(

@@ -107,4 +107,7 @@ def rescore_refetched_developers(
     updates = scoring.keep_time_of_unchanged(new, old)
     merged = write_table(upsert_by_key(old, updates, GITHUB_SCORES.key), out_dir, GITHUB_SCORES)
     previous = old.select("username", F.col("overall_score").alias("previous_overall_score"))
-    return with_upsert_action(merged.drop("computed_at"), previous, new, GITHUB_SCORES.key)
+    outcome = with_upsert_action(merged.drop("computed_at"), previous, new, GITHUB_SCORES.key)
+    unchanged = F.when(F.col("action") == "kept", F.col("overall_score"))
+    before = F.coalesce("previous_overall_score", unchanged)
+    return outcome.withColumn("previous_overall_score", before)

@@ -34,12 +34,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it is missing."""
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, last first; each is fetched only when it is wanted."""
     filesystem, path = _resolve(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+    if filesystem.exists(path):
+        java, listed = spark._jvm.java, filesystem.listStatus(path)
+        # Py4J finds ``sort`` only for an array of plain objects.
+        children = spark.sparkContext._gateway.new_array(java.lang.Object, len(listed))
+        java.lang.System.arraycopy(listed, 0, children, 0, len(listed))
+        java.util.Arrays.sort(children)
+        for index in reversed(range(len(children))):
+            yield children[index].getPath().getName()
 
 
 @contextmanager
@@ -50,7 +55,7 @@ def published_as(spark: SparkSession, target: str) -> Iterator[str]:
     filesystem, staging_path = _resolve(spark, staging)
     try:
         yield staging
-        (part,) = [name for name in child_names(spark, staging) if name.startswith("part-")]
+        (part,) = [name for name in names_descending(spark, staging) if name.startswith("part-")]
         replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         replacing[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())

@@ -35,7 +35,7 @@ def delivered_location(folder: str, table: Table, file_format: str = "parquet")
 def finished_versions(spark: SparkSession, folder: str, table: Table) -> Iterator[Version]:
     """The versions whose write ran to the end, newest first."""
     home = f"{folder}/{table.name}"
-    for name in sorted(filesystem.child_names(spark, home), reverse=True):
+    for name in filesystem.names_descending(spark, home):
         parts = _VERSION_NAME.fullmatch(name)
         if parts and filesystem.exists(spark, f"{home}/{name}/_SUCCESS"):
             yield Version(int(parts[1]), parts[2] == "full", f"{home}/{name}")
