@@ -19,6 +19,8 @@ _EXCHANGE_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        # Left unset, this is NUL, and NULs in quoted fields would be swallowed as escapes.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

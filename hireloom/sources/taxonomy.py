@@ -68,6 +68,7 @@ def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's taxonomy table, or the built-in skills as the default job if it has none."""
     if table_exists(spark, folder, SKILL_TAXONOMY):
         return read_table(spark, folder, SKILL_TAXONOMY)
+    log.info("%s has no %s table; using the built-in skills", folder, SKILL_TAXONOMY.name)
     rows = [{"job": DEFAULT_JOB, **skill._asdict()} for skill in BUILT_IN_SKILLS]
     return spark.createDataFrame(rows, SKILL_TAXONOMY.ddl)
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hireloom.sources.filesystem import escape_glob
+from hireloom.sources.filesystem import escape_glob, exists
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import checkpointed
+from hireloom.sources.tables import delivered_location, newest_version
 
 # State grows with the data, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -43,6 +44,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
     """Follow the delivered files of a table, however old they are when they turn up."""
+    if not exists(spark, delivered_location(folder, table)):
+        raise FileNotFoundError(delivered_location(folder, table))
     reader = spark.readStream.schema(table.ddl).options(
         maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
     )
@@ -89,6 +92,8 @@ def run_stream(
     """Run the stream that maintains ``table``, from where its checkpoint in ``out_dir`` stands."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = f"{out_dir}/checkpoints/{table.name}"
+    if newest_version(spark, out_dir, table) and not exists(spark, checkpoint):
+        raise RuntimeError(f"{table.name} has rows but no checkpoint; start in a new folder")
     with _starting, _state_settings(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:

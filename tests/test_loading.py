@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from random import Random
 
 from hireloom.operators import applications
 from hireloom.plans import loading, loading_sql
@@ -87,6 +88,26 @@ def test_an_append_that_stopped_halfway_is_finished_by_the_next_run(spark, awkwa
     assert all(after[row["id"]] == row for row in before)
 
 
+def test_any_text_survives_both_exports(spark, tmp_path):
+    # Made-up text from the characters that CSV and JSON readers stumble over.
+    random = Random(9)
+    characters = 'a ,"\\\r\n\t#\'\x00\x1a\x85\u2028\ufeff😀'
+    texts = [name for name, kind in CANDIDATES.types.items() if kind == "string"]
+
+    def text():
+        return "".join(random.choices(characters, k=random.choice([0, 1, 2, 3, 8, 200])))
+
+    rows = [
+        {"id": number, **{name: text() for name in random.sample(texts, 7)}}
+        for number in range(10_000)
+    ]
+    folder = deliver(tmp_path, CANDIDATES, rows)
+    assert_same_records(
+        records(loading.reload_candidate_exports(spark, folder)),
+        sql_records(folder, loading_sql.RELOADED_CANDIDATES),
+    )
+
+
 def test_records_that_dont_fit_the_schema_are_reported(spark, tmp_path):
     folder = deliver(tmp_path, CANDIDATES, [{"id": 1, "name": "Ada"}])
     loading.reload_candidate_exports(spark, folder, folder)

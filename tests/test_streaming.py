@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_records,
     by_key,
     deliver,
+    frame,
     records,
     sql_records,
     stored_rows,
@@ -109,6 +110,17 @@ def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_pat
         assert tuples(job.result(), "stage_order", "days_in_stage") == [(0, 7)]
 
 
+def test_a_stream_refuses_a_missing_input_and_a_table_without_its_checkpoint(
+    spark, awkward_dir, tmp_path
+):
+    out = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        hiring.stream_stage_moves(spark, f"{out}/nowhere", out)
+    LiveTable(spark, out, hiring.STAGE_MOVES).replace(frame(spark, hiring.STAGE_MOVES, []), 0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        hiring.stream_stage_moves(spark, awkward_dir, out)
+
+
 def test_bad_input_is_set_aside(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
     hiring.stream_source_conversion(spark, awkward_dir, out)
