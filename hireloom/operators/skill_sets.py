@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.hiring import is_hired, listed_skills
 from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import union_all
-from hireloom.operators.partitioning import partitioned_to_grow
+from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.scratch import checkpointed
 
 # Up to this many frequent skills are written into the plan, to clear rare ones out of the lists
@@ -54,7 +54,7 @@ def frequent_skill_sets(candidates: DataFrame, min_percent: float = 1.0) -> Data
         common = [row.skill_set for row in frequent.collect()]
         lists = lists.withColumn("skills", F.filter("skills", lambda skill: skill.isin(common)))
 
-    distinct_lists = checkpointed(partitioned_to_grow(_totals(lists, "skills"), "skills"))
+    distinct_lists = on_all_cores(checkpointed(_totals(lists, "skills")))
     sets = _grown(distinct_lists.withColumn("skill_set", F.lit(None).cast("string")))
     levels = [frequent]
     # A frequent set of one more skill needs that many frequent subsets of the present size.

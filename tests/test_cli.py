@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from hireloom.catalog import JOBS
@@ -14,6 +16,12 @@ def test_every_job_explains_itself(arguments, capsys):
     assert stop.value.code == 0 and "usage: hireloom" in capsys.readouterr().out
 
 
+def test_the_job_guide_describes_every_job_as_its_docstring_does():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, job in JOBS.items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0].replace('``', '`')} |" in guide
+
+
 def test_a_report_is_printed(spark, sample_dir, capsys):
     main(["conversion_rate", "--data-dir", sample_dir, "--by", "source", "role", "--show", "2"])
     header = capsys.readouterr().out.splitlines()[1]
