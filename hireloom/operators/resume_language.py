@@ -64,6 +64,7 @@ def route_resumes_to_departments(
     )
     vocabulary = commonest(worded.where("is_past"), F.explode("words"), MAX_WORDS, min_rows=2)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
+    # The encoder describes each word in the column's metadata, which every task would be sent.
     encoded = encoder.transform(worded).drop("words").withMetadata("features", {})
     labelled = checkpointed(look_up(encoded, senders, "mailbox", spread_by="file"))
 

@@ -51,14 +51,21 @@ def stage_hire_probabilities(candidates: DataFrame, transitions: DataFrame) -> D
         origin = orders.get_indexer(onward["stage_order"])
         step[origin, orders.get_indexer(onward["next_order"])] = onward["moves"]
         step /= visits.to_numpy()[:, None]
-        # Every observed path ends, so every order can reach an end and the system is regular.
-        chance = np.linalg.solve(np.eye(len(orders)) - step, (orders == HIRED_ORDER).astype(float))
+
+        # Where a hire is certain or out of reach the answer is exact, so only the rest is solved.
+        hired = leads_to_hire = orders == HIRED_ORDER
+        for _ in orders:
+            leads_to_hire = leads_to_hire | (step @ leads_to_hire > 0)
+        unknown = np.flatnonzero(leads_to_hire & ~hired)
+        chance = hired.astype(float)
+        among_unknown = np.eye(len(unknown)) - step[np.ix_(unknown, unknown)]
+        chance[unknown] = np.linalg.solve(among_unknown, step[unknown] @ hired)
         return pd.DataFrame(
             {
                 "department": moves["department"].iloc[0],
                 "stage_order": orders,
                 "visits": visits.to_numpy(),
-                "hire_probability": np.abs(chance).clip(max=1.0),
+                "hire_probability": chance.clip(max=1.0),
             }
         )
 

@@ -28,39 +28,52 @@ class Skill(NamedTuple):
 
 # The taxonomy used when none is given: the skills, weights and keywords of a recruiting-analytics
 # opening, with 80 must-have and 20 good-to-have points.
-_BUILT_IN = (
-    (MUST_HAVE, "Excel", 15,
-     "excel, spreadsheet, vlookup, pivot table, pivot tables, xlookup, conditional formatting"),
-    (MUST_HAVE, "SQL", 15,
-     "sql, mysql, postgresql, sqlite, t-sql, pl/sql, database queries, relational database"),
-    (MUST_HAVE, "Power BI", 12,
-     "power bi, powerbi, dax, power query, data visualization, bi dashboards"),
-    (MUST_HAVE, "Data Visualization", 8,
-     "tableau, data visualization, dashboard, charts, reporting, data studio, looker"),
-    (MUST_HAVE, "Automation", 10,
-     "automation, power automate, automate, workflow automation, rpa, scripting, copilot, "
-     "co-pilot"),
-    (MUST_HAVE, "AI / ML Basics", 8,
-     "artificial intelligence, machine learning, ai, ml, nlp, deep learning, neural network"),
-    (MUST_HAVE, "Analytical Skills", 7,
-     "analytical, problem solving, problem-solving, data analysis, data-driven, quantitative, "
-     "statistical"),
-    (MUST_HAVE, "Technical Mindset", 5,
-     "coding, programming, developer, engineer, technical, software development"),
-    (GOOD_TO_HAVE, "Agent-Based Systems", 6,
-     "agentic, agent-based, autonomous agent, multi-agent, langchain, llm agents"),
-    (GOOD_TO_HAVE, "Data Pipelines", 5,
-     "data pipeline, etl, data engineering, airflow, data integration, api, apis, rest api"),
-    (GOOD_TO_HAVE, "Python", 5,
-     "python, pandas, numpy, flask, fastapi, django, jupyter"),
-    (GOOD_TO_HAVE, "TA Analytics", 4,
-     "talent acquisition, talent analytics, recruitment analytics, hr tech, ats, "
-     "applicant tracking, talent intelligence, sourcing, hiring metrics, time to hire, "
-     "time-to-hire"),
-)
-BUILT_IN_SKILLS = tuple(
-    Skill(skill_id, category, skill, weight, keywords.split(", "))
-    for skill_id, (category, skill, weight, keywords) in enumerate(_BUILT_IN, start=1)
+BUILT_IN_SKILLS = (
+    Skill(1, MUST_HAVE, "Excel", 15, [
+        "excel", "spreadsheet", "vlookup", "pivot table", "pivot tables", "xlookup",
+        "conditional formatting",
+    ]),
+    Skill(2, MUST_HAVE, "SQL", 15, [
+        "sql", "mysql", "postgresql", "sqlite", "t-sql", "pl/sql", "database queries",
+        "relational database",
+    ]),
+    Skill(3, MUST_HAVE, "Power BI", 12, [
+        "power bi", "powerbi", "dax", "power query", "data visualization", "bi dashboards",
+    ]),
+    Skill(4, MUST_HAVE, "Data Visualization", 8, [
+        "tableau", "data visualization", "dashboard", "charts", "reporting", "data studio",
+        "looker",
+    ]),
+    Skill(5, MUST_HAVE, "Automation", 10, [
+        "automation", "power automate", "automate", "workflow automation", "rpa", "scripting",
+        "copilot", "co-pilot",
+    ]),
+    Skill(6, MUST_HAVE, "AI / ML Basics", 8, [
+        "artificial intelligence", "machine learning", "ai", "ml", "nlp", "deep learning",
+        "neural network",
+    ]),
+    Skill(7, MUST_HAVE, "Analytical Skills", 7, [
+        "analytical", "problem solving", "problem-solving", "data analysis", "data-driven",
+        "quantitative", "statistical",
+    ]),
+    Skill(8, MUST_HAVE, "Technical Mindset", 5, [
+        "coding", "programming", "developer", "engineer", "technical", "software development",
+    ]),
+    Skill(9, GOOD_TO_HAVE, "Agent-Based Systems", 6, [
+        "agentic", "agent-based", "autonomous agent", "multi-agent", "langchain", "llm agents",
+    ]),
+    Skill(10, GOOD_TO_HAVE, "Data Pipelines", 5, [
+        "data pipeline", "etl", "data engineering", "airflow", "data integration", "api", "apis",
+        "rest api",
+    ]),
+    Skill(11, GOOD_TO_HAVE, "Python", 5, [
+        "python", "pandas", "numpy", "flask", "fastapi", "django", "jupyter",
+    ]),
+    Skill(12, GOOD_TO_HAVE, "TA Analytics", 4, [
+        "talent acquisition", "talent analytics", "recruitment analytics", "hr tech", "ats",
+        "applicant tracking", "talent intelligence", "sourcing", "hiring metrics", "time to hire",
+        "time-to-hire",
+    ]),
 )
 
 
