@@ -1,9 +1,10 @@
 """Merkle fingerprints of documents, with built-in functions only.
 
-A paragraph is a line with the line breaks after it, so a text is exactly its paragraphs in a row.
-They are the leaves. A section is a run of paragraphs that ends at a blank line, or after a paragraph
-whose hash says so, about one in eight. As content decides the borders, an insertion changes only its
-own section. A section hashes its paragraphs' hashes, and the root hashes the sections'.
+The leaves are paragraphs: lines with the line breaks after them, so a text is exactly its paragraphs
+in a row. To locate edits in text that lost its breaks, a long line is also cut at a sentence end.
+A section is a run of paragraphs that ends at a blank line, or after a paragraph whose hash says so,
+about one in eight. As content decides the borders, an insertion leaves distant sections alone. A
+section hashes its paragraphs' hashes, and the root hashes the sections'.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.expressions import evaluated_once
 from hireloom.llm.expressions import indices, let, or_empty, total
 
-_PARAGRAPH = r"[^\n]++(?:\n[\r\n]*+)?+|\n[\r\n]*+"
+_PARAGRAPH = r"(?:[^\n]{1,160}+[^\n]*?(?:[.!?] |。|\n|\z)|\n)[\r\n]*+"
 _HASH_DIGITS = 64
 
 
