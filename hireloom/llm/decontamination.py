@@ -80,7 +80,8 @@ def _with_fingerprint(windows: DataFrame, *votes: str) -> DataFrame:
         F.shiftleft(F.shiftright(lane + F.col("head_start"), 6).bitwiseAND(_LOW_BITS), bit)
         for bit, lane in enumerate(_added(*votes))
     ]
-    fingerprint = reduce(lambda left, right: left.bitwiseOR(right), majorities)
+    # Were it nullable, the join would add a null check that computes it a second time.
+    fingerprint = F.zeroifnull(reduce(lambda left, right: left.bitwiseOR(right), majorities))
     return windows.withColumn("head_start", head_start).withColumn("fingerprint", fingerprint)
 
 
@@ -212,9 +213,8 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows
     position, margin = F.col("start") - F.col("offset"), F.shiftright("item_words", 2)
     first = F.greatest(position - margin, F.lit(0))
     passage = F.slice("words", first + 1, position + F.col("item_words") + margin - first)
-    return pairs.select(
-        "doc_id", "item", F.greatest(position, F.lit(0)).alias("position"), passage.alias("words")
-    ).distinct()
+    located = pairs.select("doc_id", "item", position.alias("position"), passage.alias("words"))
+    return located.distinct()
 
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
@@ -247,7 +247,7 @@ def find_leaks(
     """
     items = checkpointed(_items(benchmark, shingle_words))
     passages = _candidate_passages(docs, items, radius, max_index_rows)
-    best = F.max(F.struct("similarity", (-F.col("position")).alias("earliness")))
+    best = F.max(F.struct("similarity", (-F.greatest("position", F.lit(0))).alias("earliness")))
     return (
         passages.withColumn("shingle", F.explode(_shingles("words", shingle_words)))
         .join(_weighted_shingles(items, shingle_words), ["item", "shingle"])
