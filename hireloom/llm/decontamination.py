@@ -14,7 +14,7 @@ The index is broadcast, so texts are never shuffled: only candidate passages are
 
 from functools import reduce
 from itertools import combinations
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,10 @@ MAX_INDEX_ROWS = 1_000_000
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
-# The 64 vote counters of a SimHash are bytes of eight longs, so one addition serves eight bits.
-_LANES = 8
-_LOW_BITS = 0x0101010101010101
-
-# A window is two or three steps of words. Its votes must stay below 128 to fit their byte.
-_STEPS = (1, 2, 4, 8, 16, 32)
-_STEP_OF_WINDOW = {step * steps: step for step in _STEPS for steps in (2, 3)}
+# Window sizes in words, each with the step at which documents are cut into such windows. They are
+# odd, so that no vote is tied. An item too long for the largest is covered by several of them.
+_STEP_OF_WINDOW = {1: 1, 3: 2, 7: 3, 11: 3, 15: 4, 19: 5, 25: 6, 31: 6}
+_VOTERS = 31
 
 _SHORT_WORD_BYTES = 3
 
@@ -59,30 +56,27 @@ def _shingles(words: str, width: int) -> Column:
     return F.array_distinct(shingles)
 
 
-def _votes(*features: Column) -> Column:
-    """For each of the 64 bits, how many of the features have it set."""
-
-    def lane(bit: int) -> Column:
-        return reduce(add, (F.shiftright(one, bit).bitwiseAND(_LOW_BITS) for one in features))
-
-    return F.array(*map(lane, range(_LANES)))
-
-
-def _added(*votes: Column) -> list[Column]:
-    return [reduce(add, (F.get(part, lane) for part in votes)) for lane in range(_LANES)]
+def with_simhash(windows: DataFrame) -> DataFrame:
+    """Add the ``fingerprint`` of the ``window`` hashes from ``start`` in ``features``.
 
-
-def _with_fingerprint(windows: DataFrame, *votes: str) -> DataFrame:
-    """Add the SimHash: the bits that more than half of the ``window`` features voted for."""
-    # With this added, a counter reaches 64 just if it holds a majority.
-    head_start = (63 - F.shiftright("window", 1)).cast("bigint") * _LOW_BITS
-    majorities = [
-        F.shiftleft(F.shiftright(lane + F.col("head_start"), 6).bitwiseAND(_LOW_BITS), bit)
-        for bit, lane in enumerate(_added(*votes))
+    Each bit is set if most of the hashes have it. All 64 bits are counted at once by full adders:
+    31 votes give 15 carries, those 7, those 3, and those the one carry that means 16 or more. The
+    seats that a smaller window leaves empty vote for and against in turn.
+    """
+    kept = windows.columns
+    votes = [
+        f"IF({seat} < window, coalesce(get(features, start + {seat}), 0), {-(seat % 2)}L)"
+        for seat in range(_VOTERS)
     ]
-    # Were it nullable, the join would add a null check that computes it a second time.
-    fingerprint = F.zeroifnull(reduce(lambda left, right: left.bitwiseOR(right), majorities))
-    return windows.withColumn("head_start", head_start).withColumn("fingerprint", fingerprint)
+    while len(votes) > 1:
+        carries = []
+        while len(votes) > 1:
+            a, b, c, *votes = votes
+            votes.append(f"({a} ^ {b} ^ {c})")
+            carries.append(f"({a} & {b}) | (({a} ^ {b}) & {c}) AS carry_{len(carries)}")
+        windows = windows.selectExpr(*kept, *carries)
+        votes = [f"carry_{number}" for number in range(len(carries))]
+    return windows.withColumnRenamed(votes[0], "fingerprint")
 
 
 def _block_keys() -> Column:
@@ -127,7 +121,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     fitting = [F.when(usable >= size + step - 1, size) for size, step in _STEP_OF_WINDOW.items()]
     return (
         benchmark.select("item_id", evaluated_once(_words("text")).alias("words"))
-        .where(F.size("words") >= max(shingle_words, 3))
+        .where(F.size("words") >= max(shingle_words, 2))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "window": F.greatest(*fitting)})
         .withColumn("n_windows", F.size("words") - F.col("window"))
@@ -135,68 +129,29 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    votes = F.aggregate(
-        F.slice("features", F.col("offset") + 1, F.col("window")),
-        F.array_repeat(F.lit(0).cast("bigint"), _LANES),
-        lambda so_far, feature: F.zip_with(so_far, _votes(feature), lambda a, b: a + b),
-    )
-    windows = (
-        items.withColumn("features", _features("words"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(1), "n_windows")))
-        .withColumn("votes", votes)
+    """A row per window of each item, with the ``offset`` at which it starts there."""
+    windows = items.withColumn("features", _features("words")).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), "n_windows"))
     )
-    return _with_fingerprint(windows, "votes").select(
-        "item", F.size("words").alias("item_words"), "offset", "window", "fingerprint"
+    return with_simhash(windows).selectExpr(
+        "item", "size(words) AS item_words", "start AS offset", "window", "fingerprint"
     )
 
 
-def _step_votes(step: int, finer: str | None) -> Column:
-    """The votes of each whole step of a text, from its features or from steps half as long."""
-    if finer:
-        return F.transform(
-            indices(F.size(finer) - 1, 2),
-            lambda at: F.zip_with(F.get(finer, at), F.get(finer, at + 1), lambda a, b: a + b),
-        )
-
-    def gathered(at: Column, features: list[Column]) -> Column:
-        if len(features) == step:
-            return _votes(*features)
-        following = F.get("features", at + len(features))
-        return let(following, lambda feature: gathered(at, [*features, feature]))
-
-    return F.transform(indices(F.size("features") - step + 1, step), lambda at: gathered(at, []))
-
-
 def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """A row per window of each size, with its ``start`` and the document's ``words``."""
-    used = [_STEP_OF_WINDOW[size] for size in sizes]
-    rows = docs.select("doc_id", _words("text").alias("words"))
-    rows, finer = rows.withColumn("features", _features("words")), None
-    for step in _STEPS:
-        if min(*used, 4) <= step <= max(used):
-            rows, finer = rows.withColumn(f"by_{step}", _step_votes(step, finer)), f"by_{step}"
-
     shapes = constant(
-        [{"window": size, "step": step, "span": size // step} for size, step in zip(sizes, used)],
-        "array<struct<window: int, step: int, span: int>>",
+        [{"window": size, "step": _STEP_OF_WINDOW[size]} for size in sizes],
+        "array<struct<window: int, step: int>>",
     )
-    steps = F.coalesce(*[F.when(F.col("step") == step, F.col(f"by_{step}")) for step in set(used)])
-    at, no_votes = F.col("at"), constant([0] * _LANES, "array<bigint>")
+    starts = indices(F.size("words") - F.col("window") + 1, F.col("step"))
     windows = (
-        rows.select("*", F.inline(shapes))
-        .withColumn("steps", steps)
-        .withColumn("at", F.explode(indices(F.size("steps") - F.col("span") + 1)))
-        .withColumns(
-            {
-                "first": F.get("steps", at),
-                "second": F.get("steps", at + 1),
-                "third": F.when(F.col("span") == 3, F.get("steps", at + 2)).otherwise(no_votes),
-            }
-        )
-    )
-    return _with_fingerprint(windows, "first", "second", "third").select(
-        "doc_id", "words", (at * F.col("step")).alias("start"), "window", "fingerprint"
+        docs.select("doc_id", _words("text").alias("words"))
+        .withColumn("features", _features("words"))
+        .select("*", F.inline(shapes))
+        .withColumn("start", F.explode(starts))
     )
+    return with_simhash(windows).drop("features", "step")
 
 
 def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
@@ -204,7 +159,7 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows
     n_windows, sizes = items.agg(F.sum("n_windows"), F.collect_set("window")).first()
     passes = (n_windows or 0) * _BLOCKS * len(_flip_masks(radius)) // max_rows + 1
     indexed = checkpointed(_item_windows(items))
-    windows = _document_windows(docs, sorted(sizes) or [max(_STEP_OF_WINDOW)])
+    windows = _document_windows(docs, sorted(sizes))
     share = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
     pairs = union_all(
         near_fingerprints(windows, indexed.where(share == number), radius)

@@ -15,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def indices(count: Column, step: int = 1) -> Column:
+def indices(count: Column, step: Column | int = 1) -> Column:
     """0, ``step``, ... below ``count``. Unlike ``sequence``, it is empty instead of descending."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
 
