@@ -1,32 +1,39 @@
 """Counting unigram-model tokens without producing them.
 
-The best segmentation of a prefix doesn't depend on what follows it. So a task inserts the distinct
-pre-tokens it meets into a trie, computes the Viterbi forward score of each node once for all
-pre-tokens that share it, and stores the token count at each terminal. A document's count is the sum
-of its pre-tokens' terminals. Nothing is shuffled.
+The best segmentation of a prefix doesn't depend on what follows it. So the distinct pre-tokens of a
+batch are inserted into a trie, the Viterbi forward score of each node is computed once for all
+pre-tokens that share it, and the token count is stored at each terminal. A document's count is the
+sum of its pre-tokens' terminals. Nothing is shuffled.
 """
 
 import json
 import math
-import re
-from array import array
+from collections import deque
+from collections.abc import Iterable
+from operator import add
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from hireloom.llm.batches import TextWork, map_texts
 
+# How pieces spell a space.
 SPACE = "▁"
-PRE_TOKEN = re.compile(f"{SPACE}?[^{SPACE}\n]+|[{SPACE}\n]")
-
-# About a hundred megabytes. A full trie is started afresh, which changes no count.
-MAX_TRIE_NODES = 600_000
 
 # How much worse than the rarest piece an unknown character scores, by convention.
 _UNKNOWN_PENALTY = 10.0
 
+_CODE_POINTS = 0x110000
+_MAX_REMEMBERED_MOVES = 500_000
+
+# A level with fewer branches than this isn't worth array operations.
+_FEW_BRANCHES = 12
+
 
 class UnigramModel(NamedTuple):
     """Log-probabilities by piece. With ``byte_fallback`` an unknown character is a token per byte."""
@@ -57,71 +64,126 @@ def load_unigram_model(path: str) -> UnigramModel:
     return UnigramModel(dict(zip(model.id_to_piece(ids), scores)), byte_fallback)
 
 
-class _Endings(dict):
-    """For the end of a prefix: the part of it that a piece may continue, and the possible last
-    tokens as ``(characters, score, tokens)``, longest first."""
+class _Vocabulary(dict):
+    """An automaton whose state is the longest end of a prefix with which some piece begins.
+
+    As a mapping it gives the next state for ``state * 0x110000 + character``. ``scores`` has a row
+    per state with the scores of the pieces that end there, the longest possible first.
+    """
 
     def __init__(self, model: UnigramModel):
-        self.model = model
-        self.stems = {piece[:size] for piece in model.scores for size in range(len(piece))} | {""}
-        self.unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-
-    def __missing__(self, ending: str) -> tuple[str, tuple]:
-        scores, last = self.model.scores, ending[-1]
-        suffixes = [ending[start:] for start in range(len(ending) + 1)]
-        options = [(len(piece), scores[piece], 1) for piece in suffixes[:-1] if piece in scores]
-        if last not in scores:
-            tokens = len(last.encode()) if self.model.byte_fallback else 1
-            options.append((1, self.unknown_score, tokens))
-        stem = next(suffix for suffix in suffixes if suffix in self.stems)
-        found = self[ending] = stem, tuple(options)
-        return found
-
-
-class PrefixTrie(dict):
-    """Token counts by pre-token. Looking up a new one inserts it, and scores only its new nodes."""
-
-    def __init__(self, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES):
-        self.endings, self.max_nodes = _Endings(model), max_nodes
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
-        if len(self.endings) > self.max_nodes // 2:
-            self.endings.clear()
-        self.children: dict[int, int] = {}
-        self.forward, self.tokens, self.stems = array("d", [0]), array("q", [0]), [""]
-
-    def __missing__(self, pre_token: str) -> int:
-        if len(self.stems) > self.max_nodes:
+        pieces = {piece.replace(SPACE, " "): score for piece, score in model.scores.items() if piece}
+        stems = {piece[: size + 1] for piece in pieces for size in range(len(piece))}
+        self.stems = ["", *sorted(stems, key=len)]
+        self.states = {stem: state for state, stem in enumerate(self.stems)}
+        self.scores = np.full((len(self.stems), max(len(self.stems[-1]), 1)), -np.inf)
+        for state, stem in enumerate(self.stems):
+            self.scores[state] = self.scores[self._state_of(stem[1:])]
+            self.scores[state, -len(stem)] = pieces.get(stem, -np.inf)
+        is_unknown = np.isinf(self.scores[:, -1])
+        self.scores[is_unknown, -1] = min(pieces.values(), default=0.0) - _UNKNOWN_PENALTY
+        self.spelled_in_bytes = is_unknown & model.byte_fallback
+
+    def _state_of(self, ending: str) -> int:
+        while ending not in self.states:
+            ending = ending[1:]
+        return self.states[ending]
+
+    def __missing__(self, move: int) -> int:
+        if len(self) > _MAX_REMEMBERED_MOVES:
             self.clear()
-        children, forward, tokens, stems = self.children, self.forward, self.tokens, self.stems
-        node, path = 0, [0]
-        for character in pre_token:
-            parent, node = node, children.setdefault(node * 0x110003 + ord(character), len(stems))
-            if node == len(stems):
-                stem, options = self.endings[stems[parent] + character]
-                best = -math.inf
-                for size, score, count in options:
-                    start = path[-size]
-                    if forward[start] + score > best:
-                        best, needed = forward[start] + score, tokens[start] + count
-                forward.append(best)
-                tokens.append(needed)
-                stems.append(stem)
-            path.append(node)
-        count = self[pre_token] = tokens[node]
-        return count
-
-
-def pre_tokens(text: str) -> list[str]:
-    """Words with a mark for the space before them; further spaces and line breaks stand alone."""
-    return PRE_TOKEN.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def count_tokens(
-    docs: DataFrame, model: UnigramModel, max_trie_nodes: int = MAX_TRIE_NODES
-) -> DataFrame:
+        state, character = divmod(move, _CODE_POINTS)
+        following = self[move] = self._state_of(self.stems[state] + chr(character))
+        return following
+
+    def last_tokens(self, state, character, is_single):
+        """The tokens that the last piece takes: one, or an unknown character's bytes."""
+        extra_bytes = 1 * (character > 0x7F) + (character > 0x7FF) + (character > 0xFFFF)
+        return 1 + extra_bytes * (is_single & self.spelled_in_bytes[state])
+
+
+class _Level(NamedTuple):
+    """The trie's nodes of one depth. A row of ``forward`` and ``tokens`` has the best score and its
+    token count for as many of the node's ancestors as a piece can span, and last for the node."""
+
+    states: np.ndarray
+    forward: np.ndarray
+    tokens: np.ndarray
+
+    def children(self, vocabulary: _Vocabulary, parents: np.ndarray, by: np.ndarray) -> "_Level":
+        moves = (self.states[parents] * _CODE_POINTS + by).tolist()
+        states = np.fromiter(map(vocabulary.__getitem__, moves), np.int64, len(moves))
+        forward, tokens, span = self.forward[parents], self.tokens[parents], self.tokens.shape[1]
+        options = forward + vocabulary.scores[states, -span:]
+        best = np.arange(len(states)), options.argmax(axis=1)
+        needed = tokens[best] + vocabulary.last_tokens(states, by, best[1] == span - 1)
+        reach = vocabulary.scores.shape[1]
+        return _Level(
+            states,
+            np.column_stack([forward, options[best]])[:, -reach:],
+            np.column_stack([tokens, needed])[:, -reach:],
+        )
+
+    def follow(self, vocabulary: _Vocabulary, node: int, branch: list[int]) -> int:
+        """The token count at the end of one long branch below a node."""
+        state, reach = int(self.states[node]), vocabulary.scores.shape[1]
+        forward, tokens = (deque(rows[node].tolist(), reach) for rows in self[1:])
+        for character in branch:
+            state = vocabulary[state * _CODE_POINTS + character]
+            options = list(map(add, forward, vocabulary.scores[state, -len(forward) :].tolist()))
+            best = options.index(max(options))
+            last = vocabulary.last_tokens(state, character, best == len(options) - 1)
+            tokens.append(tokens[best] + last)
+            forward.append(options[best])
+        return tokens[-1]
+
+
+def _terminal_counts(vocabulary: _Vocabulary, words: pa.Array) -> np.ndarray:
+    """Insert sorted, distinct pre-tokens into a trie, level by level, and read off their counts."""
+    spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+    characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+    stops = np.cumsum(pc.utf8_length(words))
+    counts, open_words = np.zeros(len(words), np.int64), np.arange(len(words))
+    places, nodes = np.concatenate([[0], stops[:-1]]), np.zeros(len(words), np.int64)
+    level = _Level(np.zeros(1, np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64))
+    while len(open_words) > _FEW_BRANCHES:
+        following = characters[places]
+        # In sorted words, those that share a prefix stand together.
+        branches = np.diff(nodes * _CODE_POINTS + following, prepend=-1) != 0
+        level = level.children(vocabulary, nodes[branches], following[branches])
+        nodes, places = np.cumsum(branches) - 1, places + 1
+        ends = places == stops[open_words]
+        counts[open_words[ends]] = level.tokens[nodes[ends], -1]
+        open_words, nodes, places = open_words[~ends], nodes[~ends], places[~ends]
+    for word, node, place in zip(open_words, nodes, places):
+        counts[word] = level.follow(vocabulary, node, characters[place : stops[word]].tolist())
+    return counts
+
+
+def _count(vocabulary: _Vocabulary, texts: list[str]) -> Iterable[tuple[int, int]]:
+    """Each text's pre-tokens and tokens.
+
+    A pre-token is a word with the space before it, which the first word is given. Further spaces
+    and line breaks stand alone.
+    """
+    encoded = [f" {text}".replace(SPACE, " ").encode() if text else b"" for text in texts]
+    borders, data = np.cumsum([0, *map(len, encoded)]), b"".join(encoded)
+    content = np.frombuffer(data, np.uint8)
+    begins = np.append((content == ord(" ")) | (content == ord("\n")), True)
+    begins[1:] |= content == ord("\n")
+    offsets = np.flatnonzero(begins).astype(np.int32)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+    words = pa.StringArray.from_buffers(len(offsets) - 1, *buffers).dictionary_encode()
+
+    order = pc.sort_indices(words.dictionary)
+    counts = np.empty(len(order), np.int64)
+    counts[order.to_numpy()] = _terminal_counts(vocabulary, words.dictionary.take(order))
+    so_far = np.concatenate([[0], np.cumsum(counts[words.indices.to_numpy()])])
+    firsts = np.searchsorted(offsets, borders)
+    return zip(np.diff(firsts).tolist(), np.diff(so_far[firsts]).tolist())
+
+
+def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_pre_tokens`` and the ``n_tokens`` of the likeliest segmentation.
 
     Whole texts are counted as they are, without normalisation. A null or empty one has no tokens.
@@ -130,10 +192,8 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def start_task() -> TextWork:
-        count = PrefixTrie(UnigramModel(*shared.value), max_trie_nodes).__getitem__
-        return lambda texts: (
-            (len(words), sum(map(count, words))) for words in map(pre_tokens, texts)
-        )
+        vocabulary = _Vocabulary(UnigramModel(*shared.value))
+        return lambda texts: _count(vocabulary, texts)
 
     columns = "n_pre_tokens bigint, n_tokens bigint"
     return map_texts(docs.select("doc_id", "text"), start_task, columns)
