@@ -33,7 +33,7 @@ _WINDOW_BYTES = 32
 _BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
 # How a byte-level pre-tokenizer splits text. No merge crosses these splits.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"(?>'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s"
 
 # A space, then a byte with which no white space begins: a split, whatever stands around it.
 _WORD_START = re.compile(rb" [^\s\x1c-\x1f\xc2\xe1-\xe3]")

@@ -4,7 +4,7 @@ A text is the set of its hashed n-grams. Each is scaled by its naive Bayes log-c
 toxic and clean texts, and a logistic regression is fitted on the scaled features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,21 +12,21 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import TextWork, bounded, distinct, map_texts, texts_of
 from hireloom.operators.joins import broadcast_if_small
 from hireloom.sources.scratch import checkpointed
 
-NGRAM_SIZES = (4, 5, 6)
+NGRAM_SIZES = (5, 6, 7)
 
 _BUCKET_BITS = 22
 BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Chance alone gives about one of the buckets a likelihood-ratio statistic this high.
-_CHANCE_EVIDENCE = 2 * np.log(BUCKETS)
+# Chance gives a bucket a likelihood-ratio statistic this high once in a hundred thousand times.
+_CHANCE_EVIDENCE = 20.0
 
 _ASCII_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -51,7 +51,7 @@ def ngram_buckets(text: str) -> np.ndarray:
     return np.concatenate(found) >> (32 - _BUCKET_BITS)
 
 
-def _feature_finder(buckets: np.ndarray):
+def _feature_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
     """A function from a text to the places in the sorted ``buckets`` of those that it has."""
     wanted = np.zeros(BUCKETS, bool)
     wanted[buckets] = True
@@ -76,8 +76,8 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the labels apart, and their ratios, counted over all labelled rows.
 
-    A ratio that chance explains is zero and left out. Where labels are so few that nothing is
-    beyond chance, the buckets with at least half the strongest evidence stay.
+    A ratio that chance explains is zero and left out. Where labels are so few that little is
+    beyond chance, the buckets with a third of the strongest evidence stay.
     """
     counted = (
         labelled.mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
@@ -89,19 +89,19 @@ def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     toxic_share = all_toxic / (all_clean + all_toxic) if all_toxic else 0.5
     clean, toxic = F.col("clean"), F.col("toxic")
 
-    def surprise(count, share: float):
+    def surprise(count: Column, share: float) -> Column:
         return F.zeroifnull(2 * count * F.ln(count / ((clean + toxic) * share)))
 
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     strongest = counted.agg(F.max(evidence)).first()[0] or 0.0
     ratio = F.ln((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
-    telling = counted.where(evidence > min(_CHANCE_EVIDENCE, strongest / 2))
+    telling = counted.where(evidence > min(_CHANCE_EVIDENCE, strongest / 3))
     table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000, penalty: float = 10.0
+    docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1; other labels are ignored.
 
@@ -129,16 +129,18 @@ def train_classifier(
     if not (n_clean and n_toxic and len(buckets)):
         return ToxicityModel(buckets[:0], ratios[:0], np.log((n_toxic + 0.5) / (n_clean + 1)))
 
+    names = F.col("places").cast("array<string>")
     one_hot = CountVectorizerModel.from_vocabulary(
         [str(place) for place in range(len(buckets))], "places", "present"
     )
     scale = ElementwiseProduct(
         scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features"
     )
-    named = sample.withColumn("places", F.col("places").cast("array<string>"))
+    # Every iteration is a Spark job, so a few full partitions serve it better than many small ones.
+    examples = sample.coalesce((n_clean + n_toxic) // 5_000 + 1).withColumn("places", names)
     fit = LogisticRegression(
-        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=60, tol=1e-5
-    ).fit(scale.transform(one_hot.transform(named)).coalesce(max_fit_rows // 5_000 + 1))
+        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=50, tol=1e-4
+    ).fit(scale.transform(one_hot.transform(examples)))
     return ToxicityModel(buckets, fit.coefficients.toArray() * ratios, fit.intercept)
 
 
