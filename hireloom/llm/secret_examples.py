@@ -89,13 +89,14 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
         return _joined(_one_of("lead", _PROSE), _one_of("name", names), F.col("syntax")[0])
 
     prose = _one_of("prose", _PROSE)
+    login_url = _joined(_one_of("scheme", ["postgres", "https", "redis"]), "://", word, ":")
     anywhere = _any("place", prose, assigned(_OTHER_NAMES))
     return [
         (True, assigned(_KEY_NAMES), random),
         (True, assigned(_KEY_NAMES), _any("format", hashed, issued, uuid)),
         (True, F.lit("Authorization: Bearer "), random),
         (True, anywhere, issued),
-        (True, assigned(_PASSWORD_NAMES), password),
+        (True, _any("place", assigned(_PASSWORD_NAMES), login_url), password),
         (False, assigned(_HASH_NAMES), _any("format", random, uuid)),
         (False, _any("place", prose, _joined(_one_of("name", _HASH_NAMES), " ")), hashed),
         (False, assigned(_KEY_NAMES + _PASSWORD_NAMES), placeholder),
@@ -124,14 +125,16 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
     path = F.when(is_secret, _one_of("path", everywhere + _SETTINGS_PATHS)).otherwise(
         _one_of("path", everywhere + _EXAMPLE_PATHS)
     )
+    closing = F.when(F.col("before").contains("://"), "@host").otherwise(F.col("syntax")[1])
     return (
         spark.range(seed * rows, (seed + 1) * rows, numPartitions=1)
         .withColumns(material)
+        .withColumn("before", F.elt(kind + 1, *befores))
         .select(
             path.alias("path"),
-            F.elt(kind + 1, *befores).alias("before"),
+            "before",
             F.elt(kind + 1, *candidates).alias("candidate"),
-            _joined(F.col("syntax")[1], " ", _one_of("after", _PROSE)).alias("after"),
+            _joined(closing, " ", _one_of("after", _PROSE)).alias("after"),
             is_secret.alias("is_secret"),
         )
     )
