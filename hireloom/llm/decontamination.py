@@ -97,7 +97,7 @@ def _flip_masks(radius: int) -> list[int]:
 
 
 def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Join rows of equal ``window`` whose ``fingerprint`` differ in few bits.
+    """Join rows of equal ``window`` whose ``fingerprint`` differ in few bits, their ``distance``.
 
     Every pair within ``radius`` is returned, up to once per block, and so are pairs within twice
     that distance that happen to meet. ``indexed`` is broadcast, so the caller must bound it.
@@ -110,8 +110,8 @@ def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> Da
         .drop("window", "flips")
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
-    probes = windows.withColumn("key", _block_keys())
-    return probes.join(F.broadcast(index), "key").where(distance <= 2 * radius)
+    met = windows.withColumn("key", _block_keys()).join(F.broadcast(index), "key")
+    return met.where(distance <= 2 * radius).withColumn("distance", distance)
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -168,13 +168,18 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows
     position, margin = F.col("start") - F.col("offset"), F.shiftright("item_words", 2)
     first = F.greatest(position - margin, F.lit(0))
     passage = F.slice("words", first + 1, position + F.col("item_words") + margin - first)
-    located = pairs.select("doc_id", "item", position.alias("position"), passage.alias("words"))
-    return located.distinct()
+    located = pairs.groupBy("doc_id", "item", position.alias("position"), passage.alias("words"))
+    return located.agg(
+        F.sum(2 * radius + 1 - F.col("distance")).alias("support"),
+        F.max(F.xxhash64(F.get("words", position))).alias("first_word"),
+    )
 
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     """Each item's shingles with their share of its weight. Wording common to items weighs less."""
-    shingles = items.select("item", "item_id", F.explode(_shingles("words", width)).alias("shingle"))
+    shingles = items.withColumn("shingle", F.explode(_shingles("words", width))).select(
+        "item", "item_id", "shingle", F.xxhash64(F.get("words", 0)).alias("opening")
+    )
     # Whole numbers keep sums exact, whatever their order.
     weight = F.ceil(1_000_000 / F.count("*")).alias("weight")
     weighted = shingles.join(shingles.groupBy("shingle").agg(weight), "shingle")
@@ -202,15 +207,18 @@ def find_leaks(
     """
     items = checkpointed(_items(benchmark, shingle_words))
     passages = _candidate_passages(docs, items, radius, max_index_rows)
-    best = F.max(F.struct("similarity", (-F.greatest("position", F.lit(0))).alias("earliness")))
+    # Windows that are a word off are near too, so several passages may hold the same copy.
+    best = F.min(F.struct(-F.col("similarity"), "is_shifted", -F.col("support"), "position"))
+    position = F.greatest(best["position"], F.lit(0)).alias("position")
     return (
         passages.withColumn("shingle", F.explode(_shingles("words", shingle_words)))
         .join(_weighted_shingles(items, shingle_words), ["item", "shingle"])
-        .groupBy("doc_id", "item", "item_id", "position")
+        .withColumn("is_shifted", F.col("first_word") != F.col("opening"))
+        .groupBy("doc_id", "item", "item_id", "position", "is_shifted", "support")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .groupBy("doc_id", "item_id")
-        .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("position"))
+        .agg(F.max("similarity").alias("similarity"), position)
     )
 
 
