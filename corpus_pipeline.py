@@ -22,10 +22,14 @@ MIN_PHRASE_BYTES = 2.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which the corpus has labels for.
 
-    Texts that are null or have no letter go too. A missing ``lang`` is no reason to go.
+    Texts that are null or have no letter go too. A missing ``lang`` is no reason to go, and in a
+    corpus without any label, no language is.
     """
     docs = conform(docs, DOCUMENTS)
-    identified = language_id.identify_languages(docs, language_id.train_parsers(docs))
+    parsers = language_id.train_parsers(docs)
+    if not parsers:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language_id.identify_languages(docs, parsers)
     return without_documents(docs, identified.where(F.col("phrase_bytes") < MIN_PHRASE_BYTES))
 
 
@@ -55,7 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark and bring ``n_chars`` up to date. Every document stays."""
-    redacted = secret_scan.redact_secrets(conform(docs, DOCUMENTS), jobs.secret_forest(spark, sf_dir))
+    forest = jobs.secret_forest(spark, sf_dir)
+    redacted = secret_scan.redact_secrets(conform(docs, DOCUMENTS), forest)
     n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
     return redacted.withColumn("n_chars", n_chars)
 
