@@ -149,7 +149,8 @@ def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> lis
     samples: dict[str, list[str]] = {}
     for lang, _, text in sorted(drawn.select("lang", "rank", snippet).collect()):
         samples.setdefault(lang, []).append(text)
-    return [Parser.of(lang, normalise(" ".join(texts))[:size]) for lang, texts in samples.items()]
+    joined = {lang: normalise(" ".join(texts))[:size] for lang, texts in samples.items()}
+    return [Parser.of(lang, sample) for lang, sample in joined.items() if sample]
 
 
 def identify_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
