@@ -34,6 +34,12 @@ _OPTIONS = {
     "slots": {"type": int, "help": "interview slots for each opening"},
     "segments": {"type": int, "help": "number of pools"},
     "min_percent": {"type": float, "help": "share of all candidates that makes a set frequent"},
+    "recent_weeks": {"type": int, "help": "weeks from which level and trend are taken"},
+    "longest_phrase": {"type": int, "help": "the most words in a proposed keyword"},
+    "min_resumes": {"type": int, "help": "resumes that must hold a proposal and its skill"},
+    "min_lift": {"type": float, "help": "how much likelier a proposal must make its skill"},
+    "min_evidence": {"type": float, "help": "the G statistic that a proposal must reach"},
+    "retention_days": {"type": int, "help": "days for which contact details and resumes are kept"},
     "interval": {"help": "keep watching for files this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "the most files in one batch"},
 }

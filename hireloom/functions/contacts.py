@@ -20,6 +20,15 @@ NAME_LENGTH_LIMIT = 60
 # linear on a long run that has no '@'.
 EMAIL_SEARCH = rf"(?<![a-zA-Z0-9._%+-]){EMAIL_PATTERN}"
 
+# Links, and runs of digits long enough to be phone numbers.
+_LINK_SEARCH = rf"(?:https?://|www\.|{re.escape(PROFILE_HOST)}/)\S*+"
+_PHONE_SEARCH = r"\+?\d(?:[ ().-]{0,2}+\d){8,}+"
+
+
+def without_contacts(text: Column | str) -> Column:
+    """A text with a line break in place of each email address, link and phone number."""
+    return F.regexp_replace(text, f"{EMAIL_SEARCH}|{_LINK_SEARCH}|{_PHONE_SEARCH}", "\n")
+
 
 def candidate_name(text: Column | str) -> Column:
     """The first non-blank line, if it is short and doesn't look like contact details."""

@@ -67,6 +67,17 @@ def without_keywords(text: Column, keywords: set[str]) -> Column:
     return F.regexp_replace(_padded(text), f"[^{WORD_CHARACTERS}]{_whole(keywords)}", "\n")
 
 
+def without_hits(text: Column, hits: Column | str) -> Column:
+    """Like ``without_keywords``, for the few keywords of a column instead of a whole taxonomy."""
+    # Of keywords that begin alike, the longer sorts later and must be tried first.
+    quoted = F.transform(
+        F.sort_array(hits, asc=False), lambda hit: F.regexp_replace(hit, r"\p{Punct}", r"\\$0")
+    )
+    choices = F.concat_ws("|", quoted, F.lit("(?!)"))
+    pattern = F.concat(F.lit(f"[^{WORD_CHARACTERS}](?:"), choices, F.lit(f")(?![{WORD_CHARACTERS}])"))
+    return F.regexp_replace(_padded(text), pattern, "\n")
+
+
 def keyword_hits(text: Column | str, keywords: Iterable[str]) -> Column:
     """The distinct lower-case ``keywords`` that a text holds as whole words, whatever its case.
 

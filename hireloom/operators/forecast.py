@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from hireloom.sources.scratch import checkpointed
 
-# Level and trend come from this many of the most recent weeks.
+# Unless told otherwise, level and trend come from this many of the most recent weeks.
 RECENT_WEEKS = 8
 # A department's own weekday pattern counts as much as the company's once it has this many rows.
 WEEKDAY_PRIOR = 2_000
 
 
-def forecast_applications(candidates: DataFrame, last_known: date, days: int = 28) -> DataFrame:
+def forecast_applications(
+    candidates: DataFrame, last_known: date, days: int = 28, recent_weeks: int = RECENT_WEEKS
+) -> DataFrame:
     """Predict the ``days`` after ``last_known`` from what came before, beside what really came.
 
     The forecast is the department's recent weekly level, times the company's linear trend, times
@@ -32,7 +34,7 @@ def forecast_applications(candidates: DataFrame, last_known: date, days: int = 2
     )
 
     # The oldest week may be incomplete, so it counts only if there is no other.
-    weeks = min(RECENT_WEEKS, max(past.agg(F.max("weeks_ago")).first()[0] or 0, 1))
+    weeks = min(recent_weeks, max(past.agg(F.max("weeks_ago")).first()[0] or 0, 1))
     middle = (weeks - 1) / 2
     recent = F.when(F.col("weeks_ago") < weeks, F.col("actual")).otherwise(0)
     # The least-squares slope of the weekly totals, as a fraction of their mean.

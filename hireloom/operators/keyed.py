@@ -66,10 +66,3 @@ def top_per_group(
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = keep_first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SALTS)))
     return keep_first(rows, *group)
-
-
-def commonest(rows: DataFrame, value: Column, limit: int, min_rows: int = 1) -> list:
-    """At most ``limit`` values, the most frequent first; a model's vocabulary of bounded size."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
-    return [row.value for row in ranked.limit(limit).collect()]

@@ -11,6 +11,7 @@ from hireloom.conventions import MUST_HAVE
 from hireloom.functions.expressions import evaluated_once
 from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, keyword_hits
 from hireloom.functions.numbers import percent
+from hireloom.operators.joins import look_up
 from hireloom.operators.keyed import top_per_group
 from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.operators.screening import readable
@@ -27,36 +28,39 @@ def _is_must_have() -> Column:
 
 
 def _hits_by_join(resumes: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Join each place where a keyword could start to the keywords that have its first word."""
+    """Look up, for each place where a keyword could start, the keywords that have its first word."""
 
     def first_word(column: str) -> Column:
-        return F.regexp_extract(column, rf"(?s)\A(?:[{WORD_CHARACTERS}]+|.)", 0)
+        return F.regexp_extract(column, rf"(?s)\A(?:[{WORD_CHARACTERS}]+|.)", 0).alias("word")
+
+    def is_there(keyword: Column) -> Column:
+        next_character = F.substring("ahead", F.length(keyword) + 1, 1)
+        return F.startswith("ahead", keyword) & next_character.rlike(f"[^{WORD_CHARACTERS}]")
 
     longest = keywords.agg(F.max(F.length("keyword"))).first()[0]
     ahead = at_word_starts(F.concat(F.lower("text"), F.lit(" ")), f".{{1,{longest + 1}}}")
-    places = resumes.select("file", F.explode(ahead).alias("ahead"))
-    next_character = F.substring("ahead", F.length("keyword") + 1, 1)
+    places = resumes.select("file", F.explode(ahead).alias("ahead")).select("*", first_word("ahead"))
+    by_word = keywords.groupBy(first_word("keyword")).agg(F.collect_list("keyword").alias("begun"))
     found = (
-        places.join(keywords, first_word("ahead") == first_word("keyword"))
-        .where(F.startswith("ahead", "keyword") & next_character.rlike(f"[^{WORD_CHARACTERS}]"))
+        look_up(places, by_word, "word", spread_by="file")
+        .select("file", F.explode(F.filter("begun", is_there)).alias("keyword"))
         .groupBy("file")
         .agg(F.collect_set("keyword").alias("hits"))
     )
-    return resumes.join(found, "file", "left").select(
-        "file", F.coalesce("hits", F.array()).alias("hits")
-    )
+    return resumes.join(found, "file", "left").withColumn("hits", F.coalesce("hits", F.array()))
 
 
 def resume_keywords(
-    resumes: DataFrame, taxonomy: DataFrame, max_compiled: int = MAX_COMPILED_KEYWORDS
+    resumes: DataFrame, taxonomy: DataFrame, *carried: str, max_compiled: int | None = None
 ) -> DataFrame:
-    """``(file, hits)`` for each readable resume: the taxonomy's keywords that its text holds."""
+    """Per readable resume: ``file``, the ``carried`` columns, and the keywords that it ``hits``."""
+    max_compiled = MAX_COMPILED_KEYWORDS if max_compiled is None else max_compiled
     keywords = taxonomy.select(F.explode("keywords").alias("keyword")).distinct()
     vocabulary = [row.keyword for row in keywords.limit(max_compiled + 1).collect()]
     if len(vocabulary) > max_compiled:
-        return _hits_by_join(readable(resumes), keywords)
+        return _hits_by_join(readable(resumes), keywords).select("file", *carried, "hits")
     hits = evaluated_once(keyword_hits("text", vocabulary))
-    return readable(resumes).select("file", hits.alias("hits"))
+    return readable(resumes).select("file", *carried, hits.alias("hits"))
 
 
 def _with_job_totals(taxonomy: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Models that learn from past candidates: who gets hired, how fast, and who accepts an offer.
 
 Each learns from the rows before a cutoff date and predicts those from it on, so a prediction never
-sees its own outcome. They are ridge-penalized linear models of a few hundred features, which
-Newton's method fits in a handful of passes over the rows.
+sees its own outcome. They are ridge-penalized linear models in which every label and skill takes
+part, however rare, through a sparse hashed vector.
 """
 
 import math
@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +21,20 @@ from hireloom.functions.expressions import constant
 from hireloom.functions.hiring import is_hired, listed_skills
 from hireloom.functions.numbers import clamp
 from hireloom.functions.text import folded
-from hireloom.operators.keyed import commonest
 from hireloom.operators.outcomes import latest_per_mailbox, outcomes_per_mailbox, with_mailbox
 from hireloom.operators.screening import with_hits
 from hireloom.sources.scratch import checkpointed
 from hireloom.sources.taxonomy import Skill
 
-# The commonest labels and skills get a coefficient each; rarer and unseen ones have no effect.
-MAX_TERMS = 300
+# Labels and skills are hashed to coefficients, of which there are this many per distinct term, so
+# that few terms share one.
+COEFFICIENTS_PER_TERM = 16
 # The ridge penalty on the summed loss. It is fixed, so the more rows there are, the less it holds
 # the coefficients back.
 RIDGE = 20.0
 PROBABILITY_MARGIN = 1e-6
 
+_MAX_COEFFICIENTS = 1 << 20
 _LABELS = ("department", "role", "location", "source")
 _PREDICTORS = (*_LABELS, "skills", "experience_years", "quality_score")
 
@@ -64,8 +65,9 @@ def _predict(
     new = described.where(~is_past)
     examples = described.withColumn("label", label.cast("double"))
     examples = examples.where(is_past & F.isnotnull("label"))
-    rows, lowest, highest, variance = examples.agg(
-        F.count("*"), F.min("label"), F.max("label"), F.var_pop("label")
+    examples = checkpointed(examples.select("terms", "numbers", "label"))
+    rows, lowest, highest, deviation = examples.agg(
+        F.count("*"), F.min("label"), F.max("label"), F.stddev_pop("label")
     ).first()
     if lowest == highest:
         # With nothing to tell apart, the one value seen is the guess; a probability stays cautious.
@@ -73,21 +75,33 @@ def _predict(
         guess = (seen * rows + 1) / (rows + 2) if family == "binomial" else seen
         return new.withColumn("prediction", F.lit(guess))
 
-    terms = commonest(examples, F.explode_outer("terms"), MAX_TERMS)
+    every_term = examples.select(F.explode("terms").alias("term"))
+    n_terms = every_term.agg(F.approx_count_distinct("term")).first()[0]
+    width = min(COEFFICIENTS_PER_TERM << n_terms.bit_length(), _MAX_COEFFICIENTS)
     encoders = (
-        CountVectorizerModel.from_vocabulary(terms, "terms", "term_counts"),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=width),
         VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["numbers", "term_counts"], outputCol="features"),
     )
-    for encoder in encoders:
-        examples, new = encoder.transform(examples), encoder.transform(new)
-    # Spark measures the penalty against the summed row weights, about p(1 - p) each in a logit.
-    weight = rows
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        for encoder in encoders:
+            rows = encoder.transform(rows)
+        # The assembler names each coefficient in the metadata, which every task would be sent.
+        return rows.withMetadata("features", {})
+
+    fitting = {"standardization": False, "tol": 1e-5}
     if family == "binomial":
-        weight, lowest, highest = rows * variance, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE / weight, tol=0.01)
-    model = regression.fit(checkpointed(examples.select("features", "label")))
-    return model.transform(new).withColumn("prediction", clamp("prediction", lowest, highest))
+        regression = LogisticRegression(regParam=RIDGE / rows, **fitting)
+        predicted = vector_to_array(F.col("probability"))[1]
+        lowest, highest = PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN
+    else:
+        # Spark divides the penalty by the deviation of the labels.
+        penalty = RIDGE / rows * deviation
+        regression = LinearRegression(regParam=penalty, solver="l-bfgs", **fitting)
+        predicted = F.col("prediction")
+    predictions = regression.fit(encoded(examples)).transform(encoded(new))
+    return predictions.withColumn("prediction", clamp(predicted, lowest, highest))
 
 
 def predict_hire(candidates: DataFrame, cutoff: date) -> DataFrame:

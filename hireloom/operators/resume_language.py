@@ -1,44 +1,76 @@
 """What the wording of resumes reveals: the department they suit, and keywords a taxonomy lacks."""
 
-from collections import defaultdict
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.contacts import EMAIL_SEARCH, UNKNOWN_NAME, candidate_name, mailbox
-from hireloom.functions.expressions import constant
-from hireloom.functions.keywords import WORD_CHARACTERS, at_word_starts, without_keywords
-from hireloom.operators.joins import look_up
-from hireloom.operators.keyed import commonest, latest_per_key, top_per_group
+from hireloom.functions.contacts import candidate_name, mailbox, without_contacts
+from hireloom.functions.keywords import (
+    WORD_CHARACTERS,
+    at_word_starts,
+    without_hits,
+    without_keywords,
+)
+from hireloom.operators.joins import broadcast_if_small, look_up
+from hireloom.operators.keyed import latest_per_key, top_per_group
+from hireloom.operators.openings import resume_keywords
 from hireloom.operators.outcomes import with_mailbox
-from hireloom.operators.screening import readable, skills_hit, with_hits
 from hireloom.sources.scratch import checkpointed
-from hireloom.sources.taxonomy import Skill
 
-# The router knows this many of the commonest words and the largest departments, which bounds the
-# size of its model.
-MAX_WORDS = 20_000
-MAX_DEPARTMENTS = 500
-
-# A suggested keyword has up to this many words, and occurs with its skill in at least so many
-# resumes, so many times as often as elsewhere, and with a G statistic that chance reaches once in
-# ten thousand tries.
-LONGEST_PHRASE = 3
-MIN_RESUMES = 5
-MIN_LIFT = 1.5
-MIN_EVIDENCE = 15.1
+# Scores are summed as whole numbers of this many parts, so that no order of addition breaks a tie.
+_PARTS = 1 << 30
 
 
 def _wording() -> Column:
-    """A resume's text in lower case, without the line of its sender's name and without emails."""
-    text = F.coalesce("text", F.lit(""))
-    below_name = F.regexp_replace(text, r"(?U)\A\s*+[^\r\n]*+", "")
-    anonymous = F.when(candidate_name(text) == UNKNOWN_NAME, text).otherwise(below_name)
-    return F.regexp_replace(F.lower(anonymous), EMAIL_SEARCH, "\n")
+    """A resume's whole text in lower case, without its emails, links and phone numbers."""
+    return without_contacts(F.lower(F.coalesce("text", F.lit(""))))
+
+
+def _likeliest_departments(new: DataFrame, past: DataFrame) -> DataFrame:
+    """``(file, predicted_department)`` for the new resumes that share a word with a past one.
+
+    A department wins if the resume is unlikely under the word counts of all the others. That splits
+    into a term for each word that the department has seen and one for its size, so the model stays
+    a sparse table and a resume meets only the departments that know one of its words.
+    """
+    counts = checkpointed(
+        past.select(F.col("known_department").alias("department"), F.explode("words").alias("word"))
+        .groupBy("word", "department")
+        .count()
+    )
+    n_words, n_sightings = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("count"))).first()
+    sizes = counts.groupBy("department").agg(
+        F.ln(n_sightings + n_words - F.sum("count")).alias("per_word")
+    )
+
+    def gain(seen: Column) -> Column:
+        elsewhere = F.col("total") - seen["count"] + 1
+        parts = (F.ln((F.col("total") + 1) / elsewhere) * _PARTS).cast("bigint")
+        return F.struct(seen["department"].alias("department"), parts.alias("gain"))
+
+    by_word = (
+        counts.groupBy("word")
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("department", "count")).alias("seen"),
+        )
+        .select("word", F.transform("seen", gain).alias("gains"))
+    )
+    words = new.select("file", F.explode("words").alias("word"))
+    known_words = F.sum("firsts").over(Window.partitionBy("file"))
+    score = F.col("gain") / _PARTS + F.col("known_words") * F.col("per_word")
+    return (
+        look_up(words, by_word, "word", spread_by="file")
+        .select("file", F.posexplode("gains"))
+        .groupBy("file", "col.department")
+        .agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("firsts"))
+        .withColumn("known_words", known_words)
+        .join(broadcast_if_small(sizes), "department")
+        .groupBy("file")
+        .agg(F.max(F.struct(score, "department"))["department"].alias("predicted_department"))
+    )
 
 
 def route_resumes_to_departments(
@@ -46,8 +78,9 @@ def route_resumes_to_departments(
 ) -> DataFrame:
     """The likeliest department for each resume received on or after ``cutoff``.
 
-    A complement naive Bayes model (Rennie et al., 2003) learns from the words of the earlier
-    resumes whose sender is a known candidate. It needs one pass and does well on few examples.
+    A complement naive Bayes model (Rennie et al., 2003) learns from all words and departments of
+    the earlier resumes whose sender is a known candidate. A resume without any known word goes to
+    the department that had the most.
     """
     senders = latest_per_key(
         candidates.select(mailbox("email").alias("mailbox"), "applied_date", "id", "department"),
@@ -62,30 +95,21 @@ def route_resumes_to_departments(
             (F.to_date("received_at") < cutoff).alias("is_past"),
         )
     )
-    vocabulary = commonest(worded.where("is_past"), F.explode("words"), MAX_WORDS, min_rows=2)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
-    # The encoder describes each word in the column's metadata, which every task would be sent.
-    encoded = encoder.transform(worded).drop("words").withMetadata("features", {})
-    labelled = checkpointed(look_up(encoded, senders, "mailbox", spread_by="file"))
-
+    labelled = checkpointed(look_up(worded, senders, "mailbox", spread_by="file"))
     past = labelled.where(F.col("is_past") & F.isnotnull("known_department"))
     new = labelled.where(~F.col("is_past"))
-    departments = commonest(past, F.col("known_department"), MAX_DEPARTMENTS)
-    names = constant(departments, "array<string>")
-    if vocabulary and len(departments) > 1:
-        label = F.array_position(names, F.col("known_department")) - 1
-        examples = past.withColumn("label", label).where("label >= 0")
-        new = NaiveBayes(modelType="complement").fit(examples).transform(new)
-    else:
-        new = new.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return new.select("file", "known_department", predicted.alias("predicted_department"))
-
-
-def _phrases(text: str) -> Column:
-    """The distinct runs of one to ``LONGEST_PHRASE`` words that only single spaces separate."""
+    largest = past.agg(F.mode("known_department", deterministic=True)).scalar()
+    return new.join(_likeliest_departments(new, past), "file", "left").select(
+        "file",
+        "known_department",
+        F.coalesce("predicted_department", largest).alias("predicted_department"),
+    )
+
+
+def _phrases(text: str, longest: int) -> Column:
+    """The distinct runs of one to ``longest`` words that only single spaces separate."""
     word = rf"\p{{L}}[{WORD_CHARACTERS}]++"
-    runs = [at_word_starts(text, " ".join([word] * (1 + more))) for more in range(LONGEST_PHRASE)]
+    runs = [at_word_starts(text, " ".join([word] * (1 + more))) for more in range(longest)]
     return F.array_distinct(F.concat(*runs))
 
 
@@ -99,47 +123,71 @@ def _g_statistic(both: Column, first: Column, second: Column, total: Column) ->
     return 2 * (cells - spread(first, total - first, second, total - second) + spread(total))
 
 
+def _skills_and_phrases(resumes: DataFrame, taxonomy: DataFrame, longest: int) -> DataFrame:
+    """Per readable resume: its ``skills``, its ``phrases`` outside the taxonomy and its sender."""
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    has_second_line = F.col("text").rlike(r"\S[^\S\r\n]*+[\r\n]\s*+\S")
+    searched = checkpointed(
+        resume_keywords(resumes, taxonomy, "text")
+        .withColumn("unknown", without_keywords(without_hits(_wording(), "hits"), stop_words))
+        .select(
+            "file",
+            "hits",
+            _phrases("unknown", longest).alias("phrases"),
+            F.when(has_second_line, F.lower(candidate_name("text"))).otherwise("").alias("sender"),
+        )
+    )
+    earned_by = taxonomy.withColumn("hit", F.explode("keywords")).groupBy("hit")
+    hits = searched.select("file", F.explode("hits").alias("hit"))
+    skills = (
+        look_up(hits, earned_by.agg(F.collect_set("skill").alias("skills")), "hit", "file")
+        .groupBy("file")
+        .agg(F.array_distinct(F.flatten(F.collect_list("skills"))).alias("skills"))
+    )
+    return checkpointed(searched.drop("hits").join(skills, "file", "left"))
+
+
 def suggest_taxonomy_keywords(
-    resumes: DataFrame, skills: Sequence[Skill], count: int = 10
+    resumes: DataFrame,
+    taxonomy: DataFrame,
+    count: int = 10,
+    longest_phrase: int = 3,
+    min_resumes: int = 5,
+    min_lift: float = 1.5,
+    min_evidence: float = 15.1,
 ) -> DataFrame:
     """Per skill name, the phrases outside the taxonomy that most surely go with the skill.
 
     ``resumes`` hold both, ``lift`` says how much likelier the skill is given the phrase, and
     ``new_matches`` would gain the skill if the phrase were adopted. Known keywords and stop words
     are cut out of the texts first, so neither they nor their fragments come back as proposals.
+
+    A phrase has up to ``longest_phrase`` words. It must occur with its skill in ``min_resumes``,
+    with ``min_lift``, and with a G statistic of ``min_evidence``; chance reaches the default once
+    in ten thousand tries. One that never occurs but as a sender's name is no proposal.
     """
-    keywords = defaultdict(set)
-    for skill in skills:
-        keywords[skill.skill].update(skill.keywords)
-    by_name = {
-        skill.skill: skill._replace(keywords=sorted(keywords[skill.skill])) for skill in skills
-    }
-    known = set(StopWordsRemover.loadDefaultStopWords("english")).union(*keywords.values())
-    described = checkpointed(
-        with_hits(readable(resumes), skills)
-        .withColumn("unknown", without_keywords(_wording(), known))
-        .select(
-            F.xxhash64("file").alias("resume"),
-            skills_hit(list(by_name.values()))["skill"].alias("skills"),
-            _phrases("unknown").alias("phrases"),
-        )
-    )
+    described = _skills_and_phrases(resumes, taxonomy, longest_phrase)
     total = F.lit(described.count())
-    by_skill = described.select(F.explode("skills").alias("skill"), "phrases")
-    with_skill = by_skill.groupBy("skill").agg(F.count("*").alias("with_skill"))
-    with_phrase = (
-        described.select("resume", F.explode("phrases").alias("phrase"))
-        .groupBy("phrase")
-        .agg(F.count("*").alias("with_phrase"), F.bit_xor("resume").alias("holders"))
+    with_skill = described.select(F.explode("skills").alias("skill")).groupBy("skill").count()
+    sightings = described.withColumn("phrase", F.explode("phrases"))
+    with_phrase = checkpointed(
+        sightings.groupBy("phrase")
+        .agg(
+            F.count("*").alias("with_phrase"),
+            F.bit_xor(F.xxhash64("file")).alias("holders"),
+            F.bool_and(F.contains("sender", "phrase")).alias("is_name"),
+        )
+        .where((F.col("with_phrase") >= min_resumes) & ~F.col("is_name"))
     )
     both, skilled, phrased = F.col("resumes"), F.col("with_skill"), F.col("with_phrase")
     proposals = (
-        by_skill.select("skill", F.explode("phrases").alias("phrase"))
-        .groupBy("skill", "phrase")
+        look_up(sightings.select("file", "skills", "phrase"), with_phrase, "phrase", "file")
+        .where(F.isnotnull("with_phrase"))
+        .withColumn("skill", F.explode("skills"))
+        .groupBy("skill", "phrase", "with_phrase", "holders")
         .agg(F.count("*").alias("resumes"))
-        .where(both >= MIN_RESUMES)
-        .join(with_phrase, "phrase")
-        .join(with_skill, "skill")
+        .where(both >= min_resumes)
+        .join(with_skill.toDF("skill", "with_skill"), "skill")
         .select(
             "skill",
             "phrase",
@@ -149,7 +197,7 @@ def suggest_taxonomy_keywords(
             ((both / phrased) / (skilled / total)).alias("lift"),
             _g_statistic(both, skilled, phrased, total).alias("evidence"),
         )
-        .where((F.col("lift") >= MIN_LIFT) & (F.col("evidence") >= MIN_EVIDENCE))
+        .where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
     )
     # Phrases that always occur together say the same thing; the longest speaks for them.
     alike = Window.partitionBy("skill", "holders").orderBy(F.desc(F.length("phrase")), "phrase")

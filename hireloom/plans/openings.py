@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import openings, resume_language
 from hireloom.operators.partitioning import on_all_cores
-from hireloom.sources.schemas import RESUMES
+from hireloom.sources.schemas import RESUMES, TALENT_POOL_RESUMES
 from hireloom.sources.tables import read_table
-from hireloom.sources.taxonomy import job_skills, read_taxonomy
+from hireloom.sources.taxonomy import read_taxonomy
 
 
 def _resumes_and_taxonomy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +39,29 @@ def assign_interview_slots(spark: SparkSession, data_dir: str, slots: int = 25)
 
 
 def suggest_taxonomy_keywords(
-    spark: SparkSession, data_dir: str, job: str | None = None, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    job: str | None = None,
+    count: int = 10,
+    longest_phrase: int = 3,
+    min_resumes: int = 5,
+    min_lift: float = 1.5,
+    min_evidence: float = 15.1,
 ) -> DataFrame:
     """Propose new keywords for the skills of all jobs, or of one, from what goes with them."""
     resumes, taxonomy = _resumes_and_taxonomy(spark, data_dir)
-    return resume_language.suggest_taxonomy_keywords(resumes, job_skills(taxonomy, job), count)
+    if job is not None:
+        taxonomy = taxonomy.where(taxonomy["job"] == job)
+    bars = min_resumes, min_lift, min_evidence
+    return resume_language.suggest_taxonomy_keywords(resumes, taxonomy, count, longest_phrase, *bars)
+
+
+def suggest_keywords_from_talent_pool(
+    spark: SparkSession, data_dir: str, count: int = 10
+) -> DataFrame:
+    """Propose keywords from the talent pool, whose members wrote for no particular opening.
+
+    They name skills in their own words, so their resumes hold the synonyms that screening misses.
+    """
+    resumes = on_all_cores(read_table(spark, data_dir, TALENT_POOL_RESUMES))
+    return resume_language.suggest_taxonomy_keywords(resumes, read_taxonomy(spark, data_dir), count)

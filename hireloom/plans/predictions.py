@@ -38,10 +38,17 @@ def predict_offer_acceptance(
 
 
 def forecast_applications(
-    spark: SparkSession, data_dir: str, last_known: date = DEFAULT_LAST_KNOWN
+    spark: SparkSession,
+    data_dir: str,
+    last_known: date = DEFAULT_LAST_KNOWN,
+    recent_weeks: int = forecast.RECENT_WEEKS,
 ) -> DataFrame:
-    """Forecast each department's daily applications for the four weeks after ``last_known``."""
-    return forecast.forecast_applications(read_table(spark, data_dir, CANDIDATES), last_known)
+    """Forecast each department's daily applications for the four weeks after ``last_known``.
+
+    Level and trend come from the ``recent_weeks`` before it, the weekday pattern from all weeks.
+    """
+    candidates = read_table(spark, data_dir, CANDIDATES)
+    return forecast.forecast_applications(candidates, last_known, recent_weeks=recent_weeks)
 
 
 def learn_skill_weights(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:

@@ -47,6 +47,7 @@ STAGE_TRANSITIONS = Table(
     key=("candidate_id", "stage_order"),
 )
 LOAD_REPORT = Table("load_report", "kind string, name string, row_count bigint")
+PURGE_REPORT = Table("purge_report", "cutoff date, erased_candidates bigint, deleted_resumes bigint")
 MALFORMED_RECORDS = Table("malformed_records", "file_format string, record string")
 DASHBOARD_MEASURES = Table(
     "dashboard_measures",
@@ -84,6 +85,12 @@ GITHUB_LANGUAGES = Table(
 )
 DEVELOPER_TABLES = (GITHUB_PROFILES, GITHUB_REPOS, GITHUB_LANGUAGES)
 
+SOURCED_DEVELOPERS = Table(
+    "sourced_developers",
+    "username string, name string, location string, languages array<string>, email string, "
+    "sourced_at timestamp_ntz",
+    key=("username",),
+)
 GITHUB_SCORES = Table(
     "github_scores",
     "username string, activity_score int, diversity_score int, overall_score int, "
@@ -95,6 +102,7 @@ PENDING_FETCHES = Table("pending_fetches", "username string, kind string, target
 
 RESUME_FILES = Table("resume_files", "path string, content binary, modified_at timestamp_ntz")
 RESUMES = Table("resumes", "file string, text string, error string, received_at timestamp_ntz")
+TALENT_POOL_RESUMES = Table("talent_pool_resumes", RESUMES.ddl)
 SKILL_TAXONOMY = Table(
     "skill_taxonomy",
     "skill_id bigint, job string, category string, skill string, weight int, "

@@ -12,9 +12,6 @@ from hireloom.sources.tables import read_table, table_exists
 
 log = logging.getLogger(__name__)
 
-# Every match record lists all skills of its job, so they must fit in a row and in the query plan.
-MAX_SKILLS = 10_000
-
 
 class Skill(NamedTuple):
     """A skill earns its ``weight`` once if a resume holds any of its lower-case ``keywords``."""
@@ -86,16 +83,13 @@ def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, SKILL_TAXONOMY.ddl)
 
 
-def job_skills(taxonomy: DataFrame, job: str | None = DEFAULT_JOB) -> list[Skill]:
-    """The skills of a job in declaration order, or with ``None`` those of all jobs."""
-    wanted = taxonomy if job is None else taxonomy.where(F.col("job") == job)
-    rows = wanted.select(*Skill._fields).limit(MAX_SKILLS + 1).collect()
-    if len(rows) > MAX_SKILLS:
-        raise ValueError(f"over {MAX_SKILLS} skills were selected; screen for one job at a time")
+def job_skills(taxonomy: DataFrame, job: str = DEFAULT_JOB) -> list[Skill]:
+    """The skills of one job in declaration order: no more than each match record has to list."""
+    rows = taxonomy.where(F.col("job") == job).select(*Skill._fields).collect()
     if not rows:
         log.warning("the taxonomy has no skills for job %r, so nothing will match", job)
     return sorted(Skill(*row) for row in rows)
 
 
-def read_job_skills(spark: SparkSession, folder: str, job: str | None = DEFAULT_JOB) -> list[Skill]:
+def read_job_skills(spark: SparkSession, folder: str, job: str = DEFAULT_JOB) -> list[Skill]:
     return job_skills(read_taxonomy(spark, folder), job)

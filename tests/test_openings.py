@@ -8,7 +8,6 @@ from hireloom.plans import openings as jobs
 from hireloom.plans import openings_sql
 from hireloom.sources.schemas import RESUMES, SKILL_TAXONOMY
 from hireloom.sources.tables import read_tables
-from hireloom.sources.taxonomy import Skill
 from tests import brute_force
 from tests.support import (
     assert_same_records,
@@ -48,7 +47,9 @@ def test_a_planted_companion_phrase_is_suggested_once_and_names_are_not(spark):
     texts = ["Ada Byron\nsql server, and query plans; teamwork"] * 30
     texts += ["Bo\nquery plans, teamwork"] * 4 + ["Cy\ngardening, teamwork"] * 60
     resumes = frame(spark, RESUMES, [{"file": str(n), "text": t} for n, t in enumerate(texts)])
-    skills = [Skill(1, "must_have", "SQL", 5, ["sql server"])]
+    # Far more skills than any one job has; only the first is ever named.
+    keywords = {"SQL": ["sql server"]} | {f"skill {n}": [f"word{n}"] for n in range(10_050)}
+    skills = frame(spark, SKILL_TAXONOMY, [{"skill": s, "keywords": k} for s, k in keywords.items()])
     suggested = resume_language.suggest_taxonomy_keywords(resumes, skills)
     assert tuples(suggested, "skill", "rank", "phrase", "resumes", "new_matches") == [
         ("SQL", 1, "query plans", 30, 4)
@@ -62,3 +63,8 @@ def test_suggestions_are_new_and_their_counts_are_true(spark, data_dir):
         assert all(row["phrase"] not in skill["keywords"] for skill in taxonomy)
         holders = sum(brute_force.holds(text, row["phrase"]) for text in texts)
         assert row["resumes"] + row["new_matches"] <= holders
+
+
+def test_the_talent_pool_yields_phrases_that_would_match_more_resumes(spark, large_sample_dir):
+    suggested = records(jobs.suggest_keywords_from_talent_pool(spark, large_sample_dir))
+    assert len({row["skill"] for row in suggested if row["new_matches"] > 0}) > 10

@@ -1,12 +1,12 @@
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.operators import forecast, predictions
+from hireloom.operators import forecast, predictions, resume_language
 from hireloom.plans import predictions as jobs
 from hireloom.sources.schemas import CANDIDATES, RESUMES
 from hireloom.sources.tables import read_table
@@ -174,3 +174,35 @@ def test_every_recent_resume_is_routed_and_labelled_by_its_latest_sender(spark,
         if row["error"] is None and row["received_at"].date() >= CUTOFF
     }
     assert {name for (name,) in tuples(routed, "predicted_department")} <= set(senders.values())
+
+
+def test_a_rare_but_telling_skill_moves_a_prediction(spark):
+    def applicant(number, skills, stage="Applied", days=-1):
+        day = CUTOFF + timedelta(days)
+        return {"id": number, "skills": skills, "current_stage": stage, "applied_date": day}
+
+    rows = [applicant(n, f"common {n % 400}", "Hired" * (n < 800)) for n in range(16_000)]
+    rows += [applicant(-n, "rare", "Hired") for n in range(3, 33)]
+    rows += [applicant(-1, "rare", days=1), applicant(-2, "common 7", days=1)]
+    predicted = predictions.predict_hire(frame(spark, CANDIDATES, rows), CUTOFF)
+    chances = by_key(predicted, "id", "hire_probability")
+    assert chances[-1] > 2 * chances[-2]
+
+
+def test_every_one_of_many_departments_is_predicted_from_its_rarest_word(spark):
+    def word(number):
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    # Made-up resumes: 24,000 words that two departments share, and one word of each alone.
+    senders = [{"id": n, "email": f"{n}@a.example", "department": f"D{n}"} for n in range(600)]
+    shared = [" ".join(word(n // 2 * 80 + k) for k in range(80)) for n in range(600)]
+    texts = {f"past {n}": (f"{n}@a.example\n{shared[n]} z{word(n)}", 2025) for n in range(600)}
+    texts |= {f"D{n}": (f"Senior z{word(n)} engineer", 2026) for n in range(600)}
+    resumes = [
+        {"file": file, "text": text, "received_at": datetime(year, 6, 1)}
+        for file, (text, year) in texts.items()
+    ]
+    routed = resume_language.route_resumes_to_departments(
+        frame(spark, CANDIDATES, senders), frame(spark, RESUMES, resumes), CUTOFF
+    )
+    assert by_key(routed, "file", "predicted_department") == {f"D{n}": f"D{n}" for n in range(600)}
