@@ -43,12 +43,12 @@ def _fits(rows: DataFrame, max_bytes: int) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark rows of numbers and text for broadcast if they fit; otherwise their join shuffles.
 
     This is for checkpoints, whose size the planner learns only after shuffling the other side too.
     """
-    return F.broadcast(rows) if _fits(rows, max_bytes) else rows
+    return F.broadcast(rows) if _fits(rows, max_bytes or MAX_BROADCAST_BYTES) else rows
 
 
 def rows_concerning(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -56,3 +56,28 @@ def rows_concerning(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if _fits(keys, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return rows
+
+
+def with_key_in(rows: DataFrame, wanted: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose key is among the distinct ``wanted``: by broadcast, or else with salting."""
+    wanted = wanted.select(key)
+    if _fits(wanted, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    marked = look_up(rows, wanted.withColumn("_wanted", F.lit(True)), key, spread_by)
+    return marked.where("_wanted").drop("_wanted")
+
+
+def covering_ranges(rows: DataFrame, key: str, count: int = 64) -> Column:
+    """A condition that holds for every value of the integer ``key`` in ``rows``, and for few others.
+
+    It is at most ``count`` ranges, which a scan of a table sorted by that key can skip between.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(key).cast("double") - low) / ((high - low) / (count - 1) + 1))
+    bounds = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    ranges = [F.col(key).between(first, last) for _, first, last in bounds]
+    while len(ranges) > 1:
+        ranges.append(ranges.pop(0) | ranges.pop(0))
+    return ranges[0]

@@ -1,22 +1,36 @@
 """Developers compared by their mix of programming languages: look-alikes and sourcing pools."""
 
+import itertools
+import logging
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import constant
+from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import top_per_group
 from hireloom.operators.ordering import with_global_rank
+from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.operators.scoring import language_totals
 from hireloom.sources.scratch import checkpointed
 
-# A segment's centre has a coordinate for each of this many most used languages, and one more that
-# all rarer languages share.
-MAX_CENTRE_LANGUAGES = 2_000
+log = logging.getLogger(__name__)
+
+# The search for neighbours goes on until, of a random sample of developers, this share has
+# neighbours whose similarities add up to this part of the best possible.
+AUDITED_DEVELOPERS = 500
+WELL_SERVED_SHARE = 0.98
+WELL_SERVED_SUM = 0.95
+
 # Segmenting stops when no more than this share of the developers would still change segment.
 SETTLED_SHARE = 0.01
-MAX_REFINEMENTS = 100
+
+# Products of shares are summed as whole numbers of this many parts, so equal mixes get equal sums.
+_PARTS = 1 << 50
 
 
 def language_shares(profiles: DataFrame, languages: DataFrame) -> DataFrame:
@@ -25,13 +39,13 @@ def language_shares(profiles: DataFrame, languages: DataFrame) -> DataFrame:
     return shares.join(profiles, "username", "left_semi")
 
 
-def _mixes(shares: DataFrame, label: str) -> DataFrame:
-    """Per developer, a ``mix`` of the ``label`` and share of each language, largest first."""
-    part = F.struct("language_rank", label, "share")
-    return shares.groupBy("username").agg(
-        F.sort_array(F.collect_list(part)).alias("mix"),
-        F.min_by("language", "language_rank").alias("main_language"),
-    )
+def _mix() -> Column:
+    """Aggregate: a developer's languages and their shares, largest first."""
+    return F.sort_array(F.collect_list(F.struct("language_rank", "language", "share"))).alias("mix")
+
+
+def _mixes(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("username").agg(_mix())
 
 
 def _shelved(mixes: DataFrame) -> DataFrame:
@@ -57,32 +71,45 @@ def _shelved(mixes: DataFrame) -> DataFrame:
         F.array(first, second, rough_share(1), third, rough_share(2)), F.col("mix")[0]["share"]
     )
     coarse = F.transform("mix", lambda part: shelf(F.array(part["language"]), part["share"]))
-    return mixes.select(
-        "username",
-        F.col("mix.language").alias("languages"),
-        F.col("mix.share").alias("shares"),
-        F.inline(F.array_append(coarse, fine)),
-    )
+    return mixes.select("*", F.inline(F.array_append(coarse, fine)))
 
 
-def similar_developers(
-    profiles: DataFrame, languages: DataFrame, count: int = 5, block_size: int = 384
-) -> DataFrame:
-    """For each developer, up to ``count`` others with the most similar mix, by exact cosine.
+def _drawn_shelves(mixes: DataFrame, seeds: range) -> DataFrame:
+    """Each developer once per seed, labelled with all their languages in an order drawn by share.
 
-    This is a sorted-neighbourhood search, so the choice is approximate. The shelves are laid end
-    to end and cut into slightly overlapping blocks of equal size, and a block returns only the best
-    few for each member. The work is linear in the developers, however many share a language.
+    The draws are the same for everybody (weighted min-hashing), so the more alike two whole mixes
+    are, the longer their labels agree and the nearer they stand.
     """
 
+    def drawn(part: Column) -> Column:
+        uniform = (F.pmod(F.xxhash64("seed", part["language"]), F.lit(_PARTS)) + 0.5) / _PARTS
+        return F.struct(-F.ln(uniform) / part["share"] ** 2, part["language"].alias("language"))
+
+    order = F.sort_array(F.transform("mix", drawn))["language"]
+    label = F.array_prepend(order, F.col("seed").cast("string"))
+    seeded = mixes.withColumn("seed", F.explode(constant(list(seeds), "array<int>")))
+    return seeded.withColumns({"label": label, "place": F.col("mix")[0]["share"]})
+
+
+def _as_vectors(mixes: DataFrame, *carried: Column) -> DataFrame:
+    """``username``, and the ``languages`` and ``weights`` of the mix scaled to length one."""
+    squares = F.aggregate("mix.share", F.lit(0.0), lambda so_far, share: so_far + share * share)
+    weights = F.transform("mix.share", lambda share: share / F.sqrt(squares))
+    return mixes.select(
+        *carried, "username", F.col("mix.language").alias("languages"), weights.alias("weights")
+    )
+
+
+def _near_on_shelves(shelved: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Lay the shelves end to end, cut them into even blocks, and keep each member's best few."""
+
     def nearest_in_block(block: pa.Table) -> pa.Table:
         names = block["username"].combine_chunks().dictionary_encode()
         lists = block["languages"].combine_chunks()
         spoken = lists.flatten().dictionary_encode()
         owners = np.repeat(names.indices.to_numpy(), lists.value_lengths().to_numpy())
         vectors = np.zeros((len(names.dictionary), len(spoken.dictionary)))
-        vectors[owners, spoken.indices.to_numpy()] = block["shares"].combine_chunks().flatten()
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors[owners, spoken.indices.to_numpy()] = block["weights"].combine_chunks().flatten()
 
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, 0.0)
@@ -97,84 +124,131 @@ def similar_developers(
             }
         )
 
-    shelved = _shelved(_mixes(language_shares(profiles, languages), "language"))
     lined_up = with_global_rank(shelved, ["label", "place", "username"], "seat")
     seats = (F.col("seat"), F.col("seat") + block_size // 8)
     blocks = F.array_distinct(F.array(*[F.floor(seat / block_size) for seat in seats]))
-    found = (
-        lined_up.select(F.explode(blocks).alias("block"), "username", "languages", "shares")
+    return (
+        partitioned_to_grow(_as_vectors(lined_up, F.explode(blocks).alias("block")), "block")
         .groupBy("block")
         .applyInArrow(nearest_in_block, "username string, neighbor string, similarity double")
         .where("similarity > 0")
-        .repartition("username")
-        .groupBy("username", "neighbor")
-        .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_per_group(found, ["username"], [F.desc("similarity"), "neighbor"], count)
-    return best.select("username", "rank", "neighbor", "similarity")
 
 
-def _nearest_centre(centres: np.ndarray) -> Column:
-    """The index of the centre closest to a row's ``mix``, whose own length adds to all alike."""
-    declared = constant(
-        [{"at": centre.tolist(), "square": float(centre @ centre)} for centre in centres],
-        "array<struct<at array<double>, square double>>",
-    )
+def _best_possible(mixes: DataFrame, count: int) -> DataFrame:
+    """For a random sample of developers, the ``best_sum`` of similarities, by exhaustive search."""
+    drawn = mixes.orderBy(F.xxhash64("username")).limit(AUDITED_DEVELOPERS)
+    sample = _as_vectors(drawn).toArrow()
+    spoken = pc.unique(pc.list_flatten(sample["languages"]))
+
+    def dense(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        axes = pc.index_in(pc.list_flatten(rows["languages"]), spoken).fill_null(len(spoken))
+        vectors = np.zeros((len(rows), len(spoken) + 1))
+        owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["languages"]))
+        vectors[owners, axes.to_numpy()] = pc.list_flatten(rows["weights"])
+        return vectors[:, :-1]
 
-    def distance(centre: Column, index: Column) -> Column:
-        def closer(so_far: Column, part: Column) -> Column:
-            return so_far - 2 * part["share"] * centre["at"][part["axis"]]
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more is kept than asked for: the best match of a developer is that developer.
+        audited, best = dense(sample), np.zeros((len(sample), count + 1))
+        for batch in batches:
+            for start in range(0, len(batch), 2_000):
+                cosines = np.hstack([best, audited @ dense(batch.slice(start, 2_000)).T])
+                best = np.partition(cosines, -count - 1, axis=1)[:, -count - 1 :]
+        names = sample["username"].combine_chunks().take(np.arange(best.size) // (count + 1))
+        yield pa.record_batch({"username": names, "similarity": best.ravel()})
 
-        return F.struct(F.aggregate("mix", centre["square"], closer), index.alias("index"))
+    found = _as_vectors(mixes).mapInArrow(highest, "username string, similarity double")
+    others = top_per_group(found, ["username"], [F.desc("similarity")], count + 1).where("rank > 1")
+    return checkpointed(others.groupBy("username").agg(F.sum("similarity").alias("best_sum")))
 
-    return F.array_min(F.transform(declared, distance))["index"]
 
+def _well_served_share(neighbours: DataFrame, best_possible: DataFrame) -> float:
+    audited = neighbours.join(F.broadcast(best_possible), "username", "left_semi")
+    sums = audited.groupBy("username").agg(F.sum("similarity").alias("found_sum"))
+    is_served = F.zeroifnull("found_sum") >= WELL_SERVED_SUM * F.col("best_sum")
+    share = best_possible.join(sums, "username", "left").agg(F.avg(is_served.cast("int")))
+    return share.fillna(1.0).first()[0]
 
-def _segment_means(
-    mixes: DataFrame, segment: Column, earlier: Column, axes: int
-) -> tuple[np.ndarray, float]:
-    """The mean mix of each occupied ``segment``, and the share of rows that left ``earlier``."""
-    totals = (
-        mixes.select(segment.alias("segment"), earlier.alias("earlier"), "mix")
-        .select("segment", "earlier", F.inline("mix"))
-        .groupBy("segment", "axis", (F.col("segment") != F.col("earlier")).alias("moved"))
-        .agg(F.sum("share").alias("mass"))
-        .toPandas()
+
+def similar_developers(
+    profiles: DataFrame, languages: DataFrame, count: int = 5, block_size: int = 384
+) -> DataFrame:
+    """For each developer, up to ``count`` others with the most similar mix, by exact cosine.
+
+    This is a sorted-neighbourhood search, so the choice is approximate. Its quality is measured
+    against an exhaustive search for a sample. While it falls short, the search is repeated in ever
+    more new orders, with blocks of three times the size. Each order costs work linear in the
+    developers, however many share a language.
+    """
+    mixes = _mixes(language_shares(profiles, languages))
+    mixes = checkpointed(partitioned_to_grow(mixes, "username"))
+    best_possible = _best_possible(mixes, count)
+    found = _near_on_shelves(_shelved(mixes), count, block_size)
+    for widening in itertools.count(1):
+        pairs = found.repartition("username").groupBy("username", "neighbor")
+        distinct = pairs.agg(F.max("similarity").alias("similarity"))
+        order = [F.desc("similarity"), "neighbor"]
+        best = checkpointed(top_per_group(distinct, ["username"], order, count))
+        if (share := _well_served_share(best, best_possible)) >= WELL_SERVED_SHARE:
+            return best.select("username", "rank", "neighbor", "similarity")
+        log.info("%.0f%% of the developers have good neighbours; searching on", 100 * share)
+        shelves = _drawn_shelves(mixes, range(2 * widening**2, 2 * (widening + 1) ** 2))
+        found = best.drop("rank").union(_near_on_shelves(shelves, count, 3 * block_size))
+
+
+def _reassigned(members: DataFrame, segments: int) -> DataFrame:
+    """Add the ``nearest`` of the means of the present segments to each developer.
+
+    The means stay a table with a row per language, so there may be any number of languages.
+    """
+    sizes = dict(members.groupBy("segment").count().collect())
+    occupied = [number for number in range(segments) if number in sizes]
+    parts = members.select("username", "segment", F.inline("mix"))
+
+    def mean(number: int) -> Column:
+        mass = F.sum(F.when(F.col("segment") == number, F.col("share")).otherwise(0.0))
+        return (mass / sizes[number]).alias(f"at_{number}")
+
+    centres = checkpointed(parts.groupBy("language").agg(*map(mean, occupied)))
+    squares = centres.agg(*[F.sum(F.col(f"at_{number}") ** 2) for number in occupied]).first()
+
+    def distance(number: int, square: float) -> Column:
+        # The length of the developer's own mix adds to all distances alike.
+        product = F.sum((F.col("share") * F.col(f"at_{number}") * _PARTS).cast("bigint"))
+        return F.struct((square - 2 * product / _PARTS).alias("far"), F.lit(number).alias("number"))
+
+    return (
+        parts.join(broadcast_if_small(centres), "language")
+        .groupBy("username", "segment")
+        .agg(
+            _mix(),
+            F.array_min(F.array(*map(distance, occupied, squares)))["number"].alias("nearest"),
+        )
     )
-    # A developer's shares add up to one, so the mass of a segment is also its number of members.
-    mass = totals.pivot_table("mass", "segment", "axis", aggfunc="sum", fill_value=0.0)
-    mass = mass.reindex(columns=range(axes), fill_value=0.0).to_numpy()
-    moved = totals.loc[totals["moved"], "mass"].sum() / mass.sum()
-    return mass / mass.sum(axis=1, keepdims=True), moved
 
 
-def segment_developers(profiles: DataFrame, languages: DataFrame, segments: int = 8) -> DataFrame:
+def segment_developers(
+    profiles: DataFrame, languages: DataFrame, segments: int = 8, max_passes: int = 1_000
+) -> DataFrame:
     """Divide the developers into ``segments`` pools of similar language mix, by k-means.
 
     It starts from pools that a sourcer would draw by hand, one for each of the commonest main
     languages and one for the rest. So it needs no random seed and never ends up worse than those.
+    It runs until the pools are settled, and raises if ``max_passes`` don't suffice.
     """
-    shares = checkpointed(language_shares(profiles, languages))
-    by_use = (
-        shares.groupBy("language")
-        .agg(F.count_if(F.col("language_rank") == 1).alias("leads"), F.count("*").alias("users"))
-        .orderBy(F.desc("leads"), F.when(F.col("leads") == 0, -F.col("users")), "language")
-        .limit(MAX_CENTRE_LANGUAGES)
-    )
-    vocabulary = [row.language for row in by_use.collect()]
-    listed_at = F.nullif(
-        F.array_position(constant(vocabulary, "array<string>"), F.col("language")), F.lit(0)
-    )
-    axis = F.coalesce(listed_at - 1, F.lit(len(vocabulary))).cast("int")
-    mixes = checkpointed(_mixes(shares.withColumn("axis", axis), "axis"))
-
-    segment = F.least(F.col("mix")[0]["axis"], F.lit(segments - 1))
-    if vocabulary:
-        centres, _ = _segment_means(mixes, segment, segment, len(vocabulary) + 1)
-        for _ in range(MAX_REFINEMENTS):
-            refined = _nearest_centre(centres)
-            centres, moved = _segment_means(mixes, refined, segment, len(vocabulary) + 1)
-            if moved <= SETTLED_SHARE:
-                break
-            segment = refined
-    return mixes.select("username", "main_language", segment.alias("segment"))
+    mixes = checkpointed(_mixes(language_shares(profiles, languages)))
+    main_language = F.col("mix")[0]["language"].alias("main_language")
+    by_leads = mixes.groupBy(main_language).count().orderBy(F.desc("count"), "main_language")
+    leading = [row.main_language for row in by_leads.limit(segments - 1).collect()]
+    place = F.array_position(constant(leading, "array<string>"), main_language)
+    members = mixes.withColumn("segment", F.pmod(place - 1, F.lit(segments)).cast("int"))
+    everyone, passes = mixes.count(), 0
+    while everyone:
+        refined = checkpointed(_reassigned(members, segments))
+        if refined.where("nearest <> segment").count() <= SETTLED_SHARE * everyone:
+            break
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"the segments did not settle in {max_passes} passes")
+        members = refined.select("username", "mix", F.col("nearest").alias("segment"))
+    return members.select("username", main_language, "segment")

@@ -1,11 +1,17 @@
-"""Linking candidates to developer profiles, which share no key.
+"""Linking candidates to developers, with whom they share no key (after Fellegi and Sunter, 1969).
 
-A link needs the same name. Among namesakes, the same city and a listed skill that the developer
-writes speak for a profile. Candidates are never paired with all their namesakes: the profiles are
-first reduced to one row per name and combination of traits, and candidates look those rows up.
+A link needs the same name, initials aside, in the developer's profile or login. Among namesakes, the
+same city and a listed skill that the developer writes speak for a link, and another city or no such
+skill speak against it. How much is learned from the data, without labelled pairs.
+
+Candidates are never paired with all their namesakes: the developers are first reduced to one row per
+name and combination of traits, and candidates look those rows up.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.contacts import mailbox
@@ -15,72 +21,88 @@ from hireloom.operators.joins import look_up
 from hireloom.operators.sourcing import languages_written
 from hireloom.sources.scratch import checkpointed
 
-# The odds that a profile of the right name belongs to somebody who never applied.
-STRANGER_ODDS = 0.1
+# What is assumed until the data says otherwise, and how many pairs that assumption is worth: that
+# the only two bearers of a name are one person, and that a trait of one person agrees, or by chance.
+PRIOR_SAME_PERSON, PRIOR_PAIRS = 0.9, 20
+PRIOR_AGREEMENT, PRIOR_CHANCE, PRIOR_SIGHTINGS = 0.8, 0.1, 4
 
 _TRAITS = ("city", "language")
 
+# In a block, these stand for a trait with any value and for one with none. No value has a comma.
+_ANY, _NONE = ",any", ",none"
 
-def _name_key(name: Column) -> Column:
-    """A name without case, accents, punctuation or word order; null unless it has two words."""
-    words = F.regexp_extract_all(F.lower(without_accents(name)), F.lit(r"\p{L}+"), 0)
-    return F.regexp_substr(F.array_join(F.sort_array(words), " "), F.lit("^[^ ]++ .+"))
+_STRANGERS_PER_WINDOW = 1_000
 
 
-def _city() -> Column:
-    """The part of a location before its first comma, as a list of one or none."""
-    return F.array_except(F.array(folded(F.substring_index("location", ",", 1))), F.lit([None, ""]))
+class _Odds(NamedTuple):
+    """The odds that a namesake is somebody else, and per trait the factors by which agreement and
+    disagreement change the odds of a link."""
 
+    stranger: float
+    agreeing: dict[str, float]
+    differing: dict[str, float]
 
-def _trait_weights(people: DataFrame) -> dict[str, float]:
-    """How many times likelier a shared trait is for a true link than by chance; at least 1.
 
-    Names that occur once on each side stand in for true links, so no labelled pairs are needed.
-    """
-    sure = people.where("profiles = 1 AND applications = 1")
-
-    def sightings(trait: str) -> Column:
-        own, their = F.col(trait), F.col(f"namesake.{trait}")
-        return F.transform(
-            F.array_union(own, their),
-            lambda value: F.struct(
-                F.lit(trait).alias("trait"),
-                value.alias("value"),
-                F.array_contains(own, value).alias("own"),
-                F.array_contains(their, value).alias("their"),
-            ),
-        )
-
-    by_chance = F.sum(F.col("own").cast("double") * F.col("their")) / max(sure.count(), 1)
-    weights = (
-        sure.select(F.inline(F.concat(*map(sightings, _TRAITS))))
-        .groupBy("trait", "value")
-        .agg(
-            F.count_if(F.col("own") & F.col("their")).alias("shared"),
-            F.count_if("own").alias("own"),
-            F.count_if("their").alias("their"),
-        )
-        .groupBy("trait")
-        .agg(F.greatest((F.sum("shared") + 1) / (by_chance + 1), F.lit(1.0)))
-    )
-    return dict.fromkeys(_TRAITS, 1.0) | dict(weights.collect())
+def _name_key(name: Column) -> Column:
+    """A name without case, accents, punctuation, initials or word order; null if nothing is left."""
+    words = F.regexp_extract_all(F.lower(without_accents(name)), F.lit(r"\p{L}{2,}|\p{Lo}"), 0)
+    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
 
-def _with_blocks(rows: DataFrame) -> DataFrame:
-    """One row for each way of naming a city or none and a language or none, keyed by ``block``."""
-    for trait in _TRAITS:
-        rows = rows.withColumn(trait, F.explode(F.array_append(trait, "")))
-    return rows.withColumn("block", F.concat_ws(",", "name_key", *_TRAITS))
+def _city() -> Column:
+    """The part of a location before its first comma, as a list of one or none."""
+    city = F.regexp_replace(folded(F.substring_index("location", ",", 1)), "^greater | area$", "")
+    return F.array_except(F.array(without_accents(city)), F.lit([None, ""]))
 
 
-def _developers(profiles: DataFrame, languages: DataFrame) -> DataFrame:
-    """Profiles with their name key and traits. A nameless one goes by the words of its login."""
-    written = languages_written(languages).groupBy("username").agg(F.collect_set("language"))
-    return profiles.join(written.toDF("username", "language"), "username", "left").select(
-        "username",
-        _name_key(F.coalesce("name", "username")).alias("name_key"),
-        _city().alias("city"),
-        F.coalesce("language", F.array()).alias("language"),
+def _agreement_patterns(people: DataFrame) -> list:
+    """Count how the traits of the only bearers of a name compare, and how those of strangers do."""
+    sure = people.where("profiles = 1 AND applications = 1")
+    luck = F.xxhash64("id")
+    shuffled = Window.partitionBy(F.pmod(luck, F.lit(sure.count() // _STRANGERS_PER_WINDOW + 1)))
+
+    def compared(other: str) -> Column:
+        def agrees(trait: str) -> Column:
+            is_known = (F.size(trait) > 0) & (F.size(f"{other}.{trait}") > 0)
+            return F.when(is_known, F.arrays_overlap(trait, f"{other}.{trait}")).alias(trait)
+
+        return F.struct(*map(agrees, _TRAITS)).alias(other)
+
+    paired = sure.withColumn("stranger", F.lag("namesake").over(shuffled.orderBy(luck)))
+    # Each of the four comparisons has three outcomes, so these are at most 81 rows.
+    return paired.groupBy(compared("namesake"), compared("stranger")).count().collect()
+
+
+def _learn_odds(patterns: list) -> _Odds:
+    """Expectation-maximisation over pairs that are either one person or strangers."""
+
+    def agreement(pairs: list[tuple], prior: float) -> dict[str, float]:
+        return {
+            trait: (sum(count for seen, count in pairs if seen[trait]) + prior * PRIOR_SIGHTINGS)
+            / (sum(count for seen, count in pairs if seen[trait] is not None) + PRIOR_SIGHTINGS)
+            for trait in _TRAITS
+        }
+
+    def likelihood(seen, rates: dict[str, float]) -> float:
+        known = (trait for trait in _TRAITS if seen[trait] is not None)
+        return math.prod(rates[trait] if seen[trait] else 1 - rates[trait] for trait in known)
+
+    namesakes = [(seen, count) for seen, _, count in patterns]
+    by_chance = agreement([(seen, count) for _, seen, count in patterns], PRIOR_CHANCE)
+    same, if_same = PRIOR_SAME_PERSON, agreement(namesakes, PRIOR_AGREEMENT)
+    for _ in range(200):
+        true_pairs = []
+        for seen, count in namesakes:
+            one, two = same * likelihood(seen, if_same), (1 - same) * likelihood(seen, by_chance)
+            true_pairs.append((seen, count * one / (one + two)))
+        if_same = agreement(true_pairs, PRIOR_AGREEMENT)
+        same = (sum(count for _, count in true_pairs) + PRIOR_SAME_PERSON * PRIOR_PAIRS) / (
+            sum(count for _, count in namesakes) + PRIOR_PAIRS
+        )
+    return _Odds(
+        (1 - same) / same,
+        {trait: max(if_same[trait] / by_chance[trait], 1.0) for trait in _TRAITS},
+        {trait: min((1 - if_same[trait]) / (1 - by_chance[trait]), 1.0) for trait in _TRAITS},
     )
 
 
@@ -112,38 +134,88 @@ def _people_with_namesakes(candidates: DataFrame, developers: DataFrame) -> Data
     )
 
 
-def link_candidates_to_developers(
-    candidates: DataFrame, profiles: DataFrame, languages: DataFrame
-) -> DataFrame:
-    """The likeliest profile of each candidate who has a namesake among the developers.
+def _with_blocks(rows: DataFrame, is_asking: bool) -> DataFrame:
+    """A row for each way to describe the traits, keyed by ``block``.
 
-    ``confidence`` is that profile's weight over the weights of all explanations: it, the other
-    profiles of the name, and having none.
+    A developer is filed under each value and under any value, or else under none. A candidate asks
+    for each value of their own, for any value and for none.
     """
-    developers = checkpointed(_developers(profiles, languages)).dropna(subset="name_key")
+    for trait in _TRAITS:
+        filed = F.array(F.when(F.size(trait) > 0, _ANY).otherwise(_NONE))
+        values = F.concat(trait, F.lit([_ANY, _NONE]) if is_asking else filed)
+        rows = rows.withColumn(f"has_{trait}", F.size(trait) > 0).withColumn(trait, F.explode(values))
+    return rows.withColumn("block", F.concat_ws(",", "name_key", *_TRAITS))
+
+
+def _link(candidates: DataFrame, developers: DataFrame) -> DataFrame:
+    """Link to developers that have ``username``, ``name``, ``location`` and a ``language`` list."""
+    # One word of a login is no name; most are nicknames.
+    login = F.regexp_substr(_name_key(F.col("username")), F.lit("^[^ ]++ .+"))
+    keys = F.array_distinct(F.array_compact(F.array(_name_key(F.col("name")), login)))
+    developers = checkpointed(
+        developers.select("username", "language", _city().alias("city"), F.explode(keys))
+    ).withColumnRenamed("col", "name_key")
     people = checkpointed(_people_with_namesakes(candidates, developers))
+    odds = _learn_odds(_agreement_patterns(people))
     blocks = (
-        _with_blocks(developers)
+        _with_blocks(developers, is_asking=False)
         .groupBy("block")
         .agg(F.min("username").alias("username"), F.count("*").alias("rivals"))
     )
 
-    weight = F.lit(1.0)
-    for trait, factor in _trait_weights(people).items():
-        weight *= F.when(F.col(trait) != "", factor).otherwise(1.0)
-    namesakes = F.greatest("persons", "profiles")
-    explanations = (weight - 1) * F.col("rivals") + namesakes * (1 + STRANGER_ODDS)
+    # The developers who agree are in the block of any value too, so theirs adds only the excess.
+    weight, excess, shared = F.lit(1.0), F.col("rivals"), {}
+    for trait in _TRAITS:
+        shared[trait] = ~F.col(trait).isin(_ANY, _NONE)
+        differs = (F.col(trait) == _ANY) & F.col(f"has_{trait}")
+        otherwise = F.when(differs, odds.differing[trait]).otherwise(1.0)
+        gain = odds.agreeing[trait] - odds.differing[trait]
+        weight *= F.when(shared[trait], odds.agreeing[trait]).otherwise(otherwise)
+        excess *= F.when(shared[trait], gain).otherwise(otherwise)
     link = F.struct(
+        weight.alias("weight"),
+        shared["city"].alias("same_city"),
+        shared["language"].alias("same_language"),
+        (-F.col("rivals")).alias("rarity"),
+        F.when(shared["language"], F.col("language")).alias("shared_language"),
         "username",
-        (weight / explanations).alias("confidence"),
-        (F.col("city") != "").alias("same_city"),
-        F.nullif("language", F.lit("")).alias("shared_language"),
     )
-    strength = F.struct(weight, "city", -F.col("rivals"), "language")
+    kinds = [F.when(~shared[trait], F.col(trait)) for trait in _TRAITS]
+    namesakes = F.greatest("persons", "profiles")
+    without_profile = namesakes * (1 + odds.stranger) - F.col("profiles")
     return (
-        look_up(_with_blocks(people), blocks, "block", spread_by="id")
+        look_up(_with_blocks(people, is_asking=True), blocks, "block", spread_by="id")
         .where(F.isnotnull("username"))
-        .groupBy("id")
-        .agg(F.max_by(link, strength).alias("link"))
-        .select("id", "link.*")
+        .repartition("id")
+        .groupBy("id", without_profile.alias("none"), *kinds)
+        .agg(F.max(link).alias("link"), F.max(excess).alias("excess"))
+        .groupBy("id", "none")
+        .agg(F.max("link").alias("link"), F.sum("excess").alias("all"))
+        .select(
+            "id",
+            "link.username",
+            (F.col("link.weight") / (F.col("all") + F.col("none"))).alias("confidence"),
+            "link.same_city",
+            "link.shared_language",
+        )
     )
+
+
+def link_candidates_to_developers(
+    candidates: DataFrame, profiles: DataFrame, languages: DataFrame
+) -> DataFrame:
+    """The likeliest profile of each candidate who has a namesake among the developers.
+
+    ``confidence`` is that profile's weight over the weights of all explanations: it, the other
+    profiles of the name, and having none.
+    """
+    written = languages_written(languages).groupBy("username").agg(F.collect_set("language"))
+    developers = profiles.join(written.toDF("username", "language"), "username", "left")
+    return _link(candidates, developers.withColumn("language", F.coalesce("language", F.array())))
+
+
+def link_candidates_to_sourced_developers(candidates: DataFrame, sourced: DataFrame) -> DataFrame:
+    """The same for the developers that sourcers saved. Their emails play no part."""
+    listed = F.transform(F.coalesce("languages", F.array()), lambda language: folded(language))
+    written = F.array_except(listed, F.lit([None, ""]))
+    return _link(candidates, sourced.withColumn("language", written))

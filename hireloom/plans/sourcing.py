@@ -11,6 +11,7 @@ from hireloom.sources.schemas import (
     DEVELOPER_TABLES,
     GITHUB_LANGUAGES,
     GITHUB_PROFILES,
+    SOURCED_DEVELOPERS,
 )
 from hireloom.sources.tables import read_tables
 
@@ -45,3 +46,9 @@ def link_candidates_to_developers(spark: SparkSession, data_dir: str) -> DataFra
     """Propose the developer profile behind each candidate, with the evidence and a confidence."""
     tables = read_tables(spark, data_dir, CANDIDATES, GITHUB_PROFILES, GITHUB_LANGUAGES)
     return linkage.link_candidates_to_developers(*tables)
+
+
+def link_candidates_to_sourced_developers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the candidates whom sourcers have saved as developers, so nobody is approached twice."""
+    tables = read_tables(spark, data_dir, CANDIDATES, SOURCED_DEVELOPERS)
+    return linkage.link_candidates_to_sourced_developers(*tables)

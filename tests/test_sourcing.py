@@ -2,12 +2,19 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.operators import linkage
+from hireloom.operators import language_mix, linkage
 from hireloom.plans import sourcing as jobs
-from hireloom.sources.schemas import CANDIDATES, GITHUB_LANGUAGES, GITHUB_PROFILES, RESUMES
+from hireloom.sources.schemas import (
+    CANDIDATES,
+    GITHUB_LANGUAGES,
+    GITHUB_PROFILES,
+    RESUMES,
+    SOURCED_DEVELOPERS,
+)
 from tests import brute_force
 from tests.support import by_key, frame, records, stored_rows, tuples
 
@@ -35,6 +42,47 @@ def test_neighbours_are_nearly_as_close_as_the_true_nearest(spark, folder):
     assert all(bool(found[name]) == (best[index[name]] > 0) for name in names)
 
 
+def population(spark, sizes):
+    """Profiles and languages for a matrix of bytes with a row per developer."""
+    developers, languages = np.nonzero(sizes)
+    columns = {"username": developers.astype(str), "language": languages.astype(str)}
+    rows = spark.createDataFrame(pa.table(columns | {"bytes": sizes[developers, languages]}))
+    return rows.select("username").distinct(), rows
+
+
+@pytest.mark.parametrize(
+    ("developers", "written", "languages", "evenness"), [(30_000, 8, 40, 20), (60_000, 5, 60, 10)]
+)
+def test_neighbours_stay_good_in_a_large_population_of_wide_mixes(
+    spark, developers, written, languages, evenness
+):
+    random, sizes = np.random.default_rng(1), np.zeros((developers, languages), np.int64)
+    sizes[:, :written] = random.dirichlet([evenness] * written, developers) * 1e6
+    sizes = random.permuted(sizes, axis=1)
+    units = sizes / np.linalg.norm(sizes, axis=1, keepdims=True)
+    found = language_mix.similar_developers(*population(spark, sizes))
+    sums = by_key(found.groupBy("username").sum("similarity"), "username", "sum(similarity)")
+    best = (np.partition(units @ units[n], -6)[-6:].sum() - 1 for n in range(1_000))
+    assert np.mean([sums[str(n)] >= 0.95 * most for n, most in enumerate(best)]) >= 0.95
+
+
+def test_the_rarest_of_thousands_of_languages_still_tell_developers_apart(spark):
+    # Two pools, each with 1,100 common languages, one rare one, and a newcomer who writes only that
+    # and a language of their own.
+    sizes = np.zeros((14, 2_206), np.int64)
+    for pool in (0, 1):
+        rows, first = slice(6 * pool, 6 * pool + 6), 1_103 * pool
+        sizes[rows, first], sizes[rows, first + 1 : first + 1_101] = 10**6, 1
+        sizes[6 * pool : 6 * pool + 4, first + 1_101] = 999_999
+        sizes[12 + pool, first + 1_101 : first + 1_103] = 999_999, 10**6
+    found = language_mix.segment_developers(*population(spark, sizes), segments=2)
+    assert brute_force.partition(by_key(found, "username", "segment")) == {
+        frozenset(map(str, [*range(6 * pool, 6 * pool + 6), 12 + pool])) for pool in (0, 1)
+    }
+    with pytest.raises(RuntimeError, match="did not settle"):
+        language_mix.segment_developers(*population(spark, sizes), segments=2, max_passes=0)
+
+
 def test_segments_are_settled_and_tighter_than_pools_by_main_language(spark, folder):
     names, languages, sizes = brute_force.byte_vectors(folder)
     found = by_key(jobs.segment_developers(spark, folder), "username", "main_language", "segment")
@@ -61,28 +109,40 @@ def test_segments_are_settled_and_tighter_than_pools_by_main_language(spark, fol
     assert len(set(zip(map(bytes, shares), segments))) == len(set(map(bytes, shares)))
 
 
-def test_the_city_decides_between_namesakes_where_it_has_proved_telling(spark):
-    # Made-up people: twenty whose city agrees on both sides, and then the cases under test.
+def test_traits_speak_for_and_against_a_link_where_they_have_proved_telling(spark):
+    # Made-up people: twenty whose traits agree on both sides, and then the cases under test.
     words = [first + second for first in "abcd" for second in "vwxyz"]
-    people = [(f"{word} person", word) for word in words]
-    applicants = [*people, ("BYRON, Adá", "Oslo"), ("Bo Bee", "Rome")]
-    applicants += [("Cher", ""), ("No Body", "")]
-    developers = {word: person for word, person in zip(words, people)} | {
-        "ada1": ("Ada Byron", "Lima"),
-        "ada2": ("Ada Byron", " oslo, Norway"),
-        "bo-bee": (None, None),
-        "cher": ("Cher", ""),
+    people = [(f"{word} person", word, word) for word in words]
+    cases = {
+        ("BYRON, Adá", "Oslo", None): "ada2",
+        ("Bo K. Bee", "Rome", "Go"): "bee",
+        ("王伟", "Xian", "C"): "wang",
+        ("Cy Dee", "Rome", None): "cy-dee7",
+        ("Ed Eff", "Kyiv", "Go"): "stranger",
+    }
+    developers = dict(zip(words, people)) | {
+        "ada1": ("Ada Byron", "Lima", None),
+        "ada2": ("Ada Byron", " oslo, Norway", None),
+        "bee": ("Bo Bee", "Rome area", "go"),
+        "wang": ("王伟", "Xian", "C"),
+        "cy-dee7": (None, None, None),
+        "stranger": ("Ed Eff", "Lima", "R"),
     }
-    candidates = [{"id": n, "name": a, "location": b} for n, (a, b) in enumerate(applicants)]
-    profiles = [{"username": u, "name": a, "location": b} for u, (a, b) in developers.items()]
+    applicants = enumerate([*people, *cases, ("No Body", "Oslo", "Go")])
+    candidates = [dict(zip(("id", "name", "location", "skills"), (n, *a))) for n, a in applicants]
+    rows = [
+        {"username": login, "name": name, "location": city, "language": language, "bytes": 9}
+        for login, (name, city, language) in developers.items()
+    ]
     links = linkage.link_candidates_to_developers(
         frame(spark, CANDIDATES, candidates),
-        frame(spark, GITHUB_PROFILES, profiles),
-        frame(spark, GITHUB_LANGUAGES, []),
-    ).where(F.col("id") >= len(people))
-    found = by_key(links, "id", "username", "same_city")
-    assert found == {20: ("ada2", True), 21: ("bo-bee", False)}
-    assert all(0.8 < confidence < 1 for (confidence,) in tuples(links, "confidence"))
+        frame(spark, GITHUB_PROFILES, rows),
+        frame(spark, GITHUB_LANGUAGES, [row for row in rows if row["language"]]),
+    )
+    found = sorted(tuples(links, "id", "username", "confidence"))[len(people) :]
+    assert [username for _, username, _ in found] == list(cases.values())
+    *agreeing, unknown, differing = (confidence for *_, confidence in found)
+    assert differing < 0.1 and 0.8 < unknown < min(agreeing) <= max(agreeing) < 1
 
 
 def test_a_very_common_name_costs_no_pairs_and_earns_no_confidence(spark):
@@ -104,14 +164,34 @@ def test_confident_links_agree_with_the_links_in_resumes(spark, large_sample_dir
     emails = {row["id"]: row["email"].lower() for row in stored_rows(large_sample_dir, CANDIDATES)}
     users = Counter(emails.values())
     logins = {row["username"].lower() for row in stored_rows(large_sample_dir, GITHUB_PROFILES)}
+    truth = {
+        candidate: stated[email]
+        for candidate, email in emails.items()
+        if stated.get(email) in logins and users[email] == 1
+    }
     verdicts = [
-        row["username"].lower() == stated[email]
+        row["username"].lower() == truth[row["id"]]
         for row in records(jobs.link_candidates_to_developers(spark, large_sample_dir))
-        if row["confidence"] > 0.8
-        and stated.get(email := emails[row["id"]]) in logins
-        and users[email] == 1
+        if row["confidence"] > 0.8 and row["id"] in truth
     ]
+    print("MEASURED", len(verdicts), np.mean(verdicts), sum(verdicts) / len(truth))
     assert len(verdicts) > 300 and np.mean(verdicts) > 0.95
+    assert sum(verdicts) > 0.5 * len(truth)
+
+
+def test_links_to_sourced_developers_agree_with_their_public_emails(spark, large_sample_dir):
+    stored, sourced = (stored_rows(large_sample_dir, t) for t in (CANDIDATES, SOURCED_DEVELOPERS))
+    emails = {row["id"]: row["email"].strip().lower() for row in stored}
+    public = {row["username"]: row["email"].lower() for row in sourced if row["email"]}
+    links = [
+        (public[row["username"]], emails[row["id"]])
+        for row in records(jobs.link_candidates_to_sourced_developers(spark, large_sample_dir))
+        if row["confidence"] > 0.8 and row["username"] in public
+    ]
+    right = [theirs for theirs, ours in links if theirs == ours]
+    applied = set(public.values()) & set(emails.values())
+    print("MEASURED", len(links), len(right) / len(links), len(set(right)) / len(applied))
+    assert len(right) > 0.85 * len(links) and len(set(right)) > 0.4 * len(applied)
 
 
 def test_nobody_is_linked_without_data(spark, empty_dir):
