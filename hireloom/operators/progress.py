@@ -8,13 +8,15 @@ the log was filed weighs no more in a window or join than any other.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.conventions import HIRED_ORDER
 from hireloom.functions.expressions import constant
 from hireloom.functions.hiring import applied_month, month_label
 from hireloom.functions.numbers import report_percent
+from hireloom.operators.joins import look_up
+from hireloom.sources.scratch import checkpointed
 
 
 def stage_entries(transitions: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def stalled_candidates(
 
     Rejections aren't recorded, so a wait of over ``closed_after_days`` is taken as one.
     """
-    waits = of_stored_candidates(stage_waits(transitions), candidates, "department")
+    waits = checkpointed(of_stored_candidates(stage_waits(transitions), candidates, "department"))
     step = ["department", "stage_order"]
     in_step = Window.partitionBy(*step)
     covered = F.sum("count").over(in_step.orderBy("wait_days"))
@@ -89,12 +91,16 @@ def stalled_candidates(
         .where("suffices")
         .groupBy(*step)
         .agg(F.min("wait_days").alias("usual_days"))
+        .select(F.struct(*step).alias("step"), "usual_days")
     )
-    return (
+    waiting = (
         waits.where(F.col("is_highest") & (F.col("stage_order") < HIRED_ORDER))
         .withColumn("waiting_days", F.datediff(F.lit(as_of), "entered_date"))
         .where(F.col("waiting_days") <= closed_after_days)
-        .join(usual, step)
+        .withColumn("step", F.struct(*step))
+    )
+    return (
+        look_up(waiting, usual, "step", spread_by="candidate_id")
         .where(F.col("waiting_days") > F.col("usual_days"))
         .select(F.col("candidate_id").alias("id"), *step, "waiting_days", "usual_days")
     )
@@ -106,30 +112,46 @@ def expected_hires(
     """Per department and stage, the open candidates and how many of them will likely be hired.
 
     Silence usually means rejection, so a candidate's chance falls as they wait. It is the share
-    hired among the closed cases of the same step that had not moved on after as many days.
+    hired among the closed cases of the same step that had entered no higher stage after as many
+    days. Without such cases, those of all departments stand in, and then all closed cases of any
+    stage and length. With no closed case at all, the expectation is null.
     """
-    was_hired = F.bool_or(F.col("stage_order") == HIRED_ORDER)
+    higher_stages = (
+        Window.partitionBy("candidate_id")
+        .orderBy(F.desc("stage_order"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ends = {
+        "left_date": F.min("entered_date").over(higher_stages),
+        "was_hired": F.bool_or(F.col("stage_order") == HIRED_ORDER).over(higher_stages),
+    }
     stays = (
-        stage_waits(transitions.where(F.col("entered_date") <= F.lit(as_of)))
-        .withColumn("was_hired", was_hired.over(Window.partitionBy("candidate_id")))
+        stage_entries(transitions.where(F.col("entered_date") <= F.lit(as_of)))
+        .withColumns(ends)
         .where(F.col("stage_order") < HIRED_ORDER)
     )
     age = F.datediff(F.lit(as_of), "entered_date")
+    waited = F.coalesce(F.datediff("left_date", "entered_date") - 1, age)
     is_closed = age > closed_after_days
     step = ["department", "stage_order"]
-    by_days_waited = (
+    by_days_waited = checkpointed(
         of_stored_candidates(stays, candidates, "department")
-        .groupBy(*step, F.coalesce(F.col("wait_days") - 1, age).alias("waited"))
+        .groupBy(*step, waited.alias("waited"))
         .agg(
             F.count_if(is_closed).alias("closed"),
             F.count_if(is_closed & F.col("was_hired")).alias("hired"),
-            F.count_if(~is_closed & F.col("is_highest")).alias("open"),
+            F.count_if(~is_closed & F.isnull("left_date")).alias("open"),
         )
     )
-    as_long = Window.partitionBy(*step).orderBy(F.desc("waited"))
-    chance = F.try_divide(F.sum("hired").over(as_long), F.sum("closed").over(as_long))
+
+    def share_hired(*among: str) -> Column:
+        as_long = Window.partitionBy(*among).orderBy(F.desc("waited"))
+        return F.try_divide(F.sum("hired").over(as_long), F.sum("closed").over(as_long))
+
+    pooled = by_days_waited.agg(F.try_divide(F.sum("hired"), F.sum("closed"))).first()[0]
+    chance = F.coalesce(share_hired(*step), share_hired("stage_order"), F.lit(pooled))
     return (
-        by_days_waited.withColumn("likely", F.col("open") * F.zeroifnull(chance))
+        by_days_waited.withColumn("likely", F.col("open") * chance)
         .groupBy(*step)
         .agg(F.sum("open").alias("open_candidates"), F.sum("likely").alias("expected_hires"))
         .where("open_candidates > 0")

@@ -100,16 +100,20 @@ FROM events
 EXPECTED_HIRES = f"""
 WITH entries AS (SELECT * FROM ({STAGE_ENTRIES}) WHERE entered <= {AS_OF}),
 stays AS (
-    SELECT department, a.stage_order, {AS_OF} - a.entered AS age, b.entered - a.entered AS days,
-           a.stage_order = max(a.stage_order) OVER (PARTITION BY a.candidate_id) AS stands_here,
-           a.candidate_id IN (SELECT candidate_id FROM entries WHERE stage_order = 6) AS hired
-    FROM entries a JOIN candidates ON id = a.candidate_id
-    LEFT JOIN entries b ON b.candidate_id = a.candidate_id AND b.stage_order = a.stage_order + 1
-)
-SELECT department, stage_order, count(*) AS open_candidates, sum((
-    SELECT coalesce(avg(hired::INT), 0) FROM stays past
-    WHERE past.department = waiting.department AND past.stage_order = waiting.stage_order
-      AND past.age > 60 AND (past.days IS NULL OR past.days > waiting.age)
+    SELECT department, stage_order, {AS_OF} - entered AS age,
+           (SELECT min(b.entered) FROM entries b
+            WHERE b.candidate_id = a.candidate_id AND b.stage_order > a.stage_order) - entered AS days,
+           candidate_id IN (SELECT candidate_id FROM entries WHERE stage_order = 6) AS hired
+    FROM entries a JOIN candidates ON id = candidate_id WHERE stage_order < 6
+), past AS (SELECT * FROM stays WHERE age > 60)
+SELECT department, stage_order, count(*) AS open_candidates, sum(coalesce(
+    (SELECT avg(hired::INT) FROM past
+     WHERE past.department = waiting.department AND past.stage_order = waiting.stage_order
+       AND (past.days IS NULL OR past.days > waiting.age)),
+    (SELECT avg(hired::INT) FROM past
+     WHERE past.stage_order = waiting.stage_order
+       AND (past.days IS NULL OR past.days > waiting.age)),
+    (SELECT avg(hired::INT) FROM past)
 )) AS expected_hires
-FROM stays waiting WHERE stands_here AND stage_order < 6 AND age <= 60 GROUP BY 1, 2
+FROM stays waiting WHERE days IS NULL AND age <= 60 GROUP BY 1, 2
 """

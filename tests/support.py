@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,8 @@ INPUT_TABLES = (
     schemas.RESUMES,
     schemas.RESUME_FILES,
     schemas.SKILL_TAXONOMY,
+    schemas.SOURCED_DEVELOPERS,
+    schemas.TALENT_POOL_RESUMES,
 )
 
 
@@ -98,3 +101,11 @@ def assert_same_records(actual, expected, ordered=False):
         assert list(got) == list(wanted)
         assert all(map(_same_value, got.values(), wanted.values())), f"{got} != {wanted}"
     assert len(actual) == len(expected)
+
+
+def assert_scales(rows):
+    """The plan has no cross join, no Python call per row, and no single task for all rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+    for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "partial_" in below or "LocalLimit" in below
