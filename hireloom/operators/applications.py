@@ -31,9 +31,13 @@ def rejected_submissions(applications: DataFrame) -> DataFrame:
     return rejected.where(F.size("reasons") > 0).distinct()
 
 
+def is_valid() -> Column:
+    """Whether a submission has every required field and at least one date, none of them null."""
+    return F.size(_rejection_reasons()) == 0
+
+
 def valid_submissions(applications: DataFrame) -> DataFrame:
-    """The submissions that have every required field and at least one date, none of them null."""
-    return applications.where(F.size(_rejection_reasons()) == 0)
+    return applications.where(is_valid())
 
 
 def current_submissions(applications: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -59,15 +63,24 @@ def summarize_candidates(submissions: DataFrame, stages: Sequence[str] = STAGES)
     ).select(*CANDIDATES.columns)
 
 
-def explode_stage_history(submissions: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def explode_stage_history(
+    submissions: DataFrame, stages: Sequence[str] = STAGES, carried: Sequence[str] = ()
+) -> DataFrame:
     """One entry per listed date, recorded when it was submitted. Dates past the last stage drop."""
     entries = submissions.select(
         F.col("id").alias("candidate_id"),
         F.posexplode(F.slice("stage_dates", 1, len(stages))).alias("stage_order", "entered_date"),
         F.col("submitted_at").alias("recorded_at"),
+        *carried,
     )
     name = stage_name("stage_order", stages).alias("stage_name")
-    return entries.select("candidate_id", name, "stage_order", "entered_date", "recorded_at")
+    return entries.select("candidate_id", name, "stage_order", *entries.columns[2:])
+
+
+def numbered_stage_history(ranked: DataFrame) -> DataFrame:
+    """The history of submissions that have a ``rank``, with ids that follow from it and the stage."""
+    entries = explode_stage_history(ranked, carried=["rank"])
+    return entries.withColumn("id", (F.col("rank") - 1) * len(STAGES) + F.col("stage_order") + 1)
 
 
 def with_entry_ids(entries: DataFrame, after: int = 0) -> DataFrame:

@@ -3,7 +3,7 @@
 import uuid
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.sources.filesystem import escape_glob, published_as
@@ -88,14 +88,17 @@ def write_exchange(rows: DataFrame, folder: str, name: str, file_format: Exchang
     writer.save(f"{folder}/{name}.{file_format}")
 
 
+def exchange_reader(spark: SparkSession, file_format: ExchangeFormat) -> DataFrameReader:
+    """A reader for what ``write_exchange`` writes. CSV has a header, and quotes as in RFC 4180."""
+    # With a null marker that no field holds, a bare empty field is null and a quoted one is ''.
+    options = {**_EXCHANGE_OPTIONS[file_format], "nullValue": uuid.uuid4().hex}
+    return spark.read.format(file_format).options(**options)
+
+
 def read_exchange(
     spark: SparkSession, folder: str, name: str, ddl: str, file_format: ExchangeFormat
 ) -> DataFrame:
     """Read an export with its schema; ``MALFORMED`` holds the text of a record that doesn't fit."""
-    reader = spark.read.format(file_format).schema(f"{ddl}, {MALFORMED} string")
-    return reader.options(
-        **_EXCHANGE_OPTIONS[file_format],
-        columnNameOfCorruptRecord=MALFORMED,
-        # With a null marker that no field holds, a bare empty field is null and a quoted one is ''.
-        nullValue=uuid.uuid4().hex,
-    ).load(escape_glob(f"{folder}/{name}.{file_format}"))
+    reader = exchange_reader(spark, file_format).option("columnNameOfCorruptRecord", MALFORMED)
+    location = escape_glob(f"{folder}/{name}.{file_format}")
+    return reader.schema(f"{ddl}, {MALFORMED} string").load(location)

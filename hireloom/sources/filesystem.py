@@ -1,9 +1,12 @@
 """Handling paths through the session's Hadoop file systems, so any storage scheme works."""
 
+import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +50,70 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
             yield children[index].getPath().getName()
 
 
+def files_in(spark: SparkSession, location: str) -> Iterator[tuple[str, int, float]]:
+    """The name, size and modification time of each file in a folder, fetched as they are wanted."""
+    filesystem, path = _resolve(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    if uri.getScheme() == "file" and filesystem.isDirectory(path):
+        # Hadoop would read all of a mounted folder before it hands out the first entry.
+        with os.scandir(uri.getPath()) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                yield entry.name, entry.stat().st_size, entry.stat().st_mtime
+    elif filesystem.exists(path):
+        entries = filesystem.listStatusIterator(path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime() / 1000
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def write_note(spark: SparkSession, location: str, content) -> None:
+    """Store a small value as JSON in a new file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as file:
+        file.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, location: str):
+    """The value that ``write_note`` stored, or None if there is no such file."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return None
+    with closing(filesystem.open(path)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder. Only for one that the caller itself made in this run."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)
+
+
+@contextmanager
+def swapped_in(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Lend a new folder to write to, and put it at ``folder/name`` once it is complete.
+
+    What lay there is kept under ``folder/_replaced``. If the write fails, it stays in its place.
+    """
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{folder}/_staging/{stamp}-{name}"
+    locations = staging, f"{folder}/{name}", f"{folder}/_replaced/{stamp}-{name}"
+    (filesystem, new), (_, target), (_, old) = (_resolve(spark, each) for each in locations)
+    try:
+        yield staging
+        moves = [(target, old)] * filesystem.exists(target) + [(new, target)]
+        for source, destination in moves:
+            filesystem.mkdirs(destination.getParent())
+            if not filesystem.rename(source, destination):
+                raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+    finally:
+        remove_own(spark, staging)
+
+
 @contextmanager
 def published_as(spark: SparkSession, target: str) -> Iterator[str]:
     """Lend a new folder for Spark to write one part file to, then move that file to ``target``."""

@@ -5,27 +5,33 @@ of files. A table that a job writes lies at ``<folder>/<name>/``, with one subfo
 A version counts once Spark has put its ``_SUCCESS`` marker there, and readers take the newest one
 that counts. So a stopped job leaves the old table or the new one and never a mix, a job may replace
 the table it is reading, and nothing has to be renamed or deleted.
+
+A version supersedes the files that had been delivered to its folder when it was written. Files
+delivered there later add their rows to it. ``publish_table`` turns a table into a delivered one, for
+tools that know nothing of versions.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.sources import filesystem
+from hireloom.sources.exports import exchange_reader
 from hireloom.sources.schemas import Table
 
-_VERSION_NAME = re.compile(r"v(\d+)-(full|changes)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"v(\d+)-(full|changes)-[0-9a-f]+(?:-since(\d+))?")
 
 
 class Version(NamedTuple):
-    """A finished write: the whole table, or only the rows that one streaming batch changed."""
+    """A finished write: the whole table, or the rows that the batches ``since`` one changed."""
 
     number: int
     is_full: bool
     path: str
+    since: int
 
 
 def delivered_location(folder: str, table: Table, file_format: str = "parquet") -> str:
@@ -38,26 +44,49 @@ def finished_versions(spark: SparkSession, folder: str, table: Table) -> Iterato
     for name in filesystem.names_descending(spark, home):
         parts = _VERSION_NAME.fullmatch(name)
         if parts and filesystem.exists(spark, f"{home}/{name}/_SUCCESS"):
-            yield Version(int(parts[1]), parts[2] == "full", f"{home}/{name}")
+            number, kind, since = parts.groups()
+            yield Version(int(number), kind == "full", f"{home}/{name}", int(since or number))
 
 
 def newest_version(spark: SparkSession, folder: str, table: Table) -> Version | None:
     return next(finished_versions(spark, folder, table), None)
 
 
+def _delivered_files(spark: SparkSession, folder: str, table: Table) -> set[tuple[str, int, float]]:
+    """The name, size and time of each delivered file; one that is written anew counts as another."""
+    files = filesystem.files_in(spark, delivered_location(folder, table))
+    return {file for file in files if not file[0].startswith(("_", "."))}
+
+
+def superseded_files(spark: SparkSession, version: Version) -> set[tuple[str, int, float]]:
+    return set(map(tuple, filesystem.read_note(spark, f"{version.path}.supersedes") or []))
+
+
 def write_version(
-    rows: DataFrame, folder: str, table: Table, number: int, is_full: bool = True
+    rows: DataFrame,
+    folder: str,
+    table: Table,
+    number: int,
+    since: int | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> Version:
-    """Write one version to a folder of its own, which no earlier attempt can have touched."""
-    kind = "full" if is_full else "changes"
-    path = f"{folder}/{table.name}/v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return Version(number, is_full, path)
+    """Write the whole table, or the changes ``since`` a version, to a new folder of its own."""
+    name = f"v{number:010d}-{'full' if since is None else 'changes'}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{table.name}/{name}{'' if since is None else f'-since{since}'}"
+    if delivered := _delivered_files(rows.sparkSession, folder, table):
+        filesystem.write_note(rows.sparkSession, f"{path}.supersedes", sorted(delivered))
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
+    rows.write.options(**marked).parquet(path)
+    return Version(number, since is None, path, number if since is None else since)
 
 
 def scan(spark: SparkSession, ddl: str, *paths: str, file_format: str = "parquet") -> DataFrame:
-    """A typed scan of literal paths."""
-    return spark.read.schema(ddl).format(file_format).load(list(map(filesystem.escape_glob, paths)))
+    """A typed scan of literal paths. A CSV header or a record that doesn't fit the schema raises."""
+    if file_format in ("csv", "json"):
+        reader = exchange_reader(spark, file_format).options(mode="FAILFAST", enforceSchema=False)
+    else:
+        reader = spark.read.format(file_format)
+    return reader.schema(ddl).load(list(map(filesystem.escape_glob, paths)))
 
 
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
@@ -81,14 +110,19 @@ def table_exists(spark: SparkSession, folder: str, table: Table) -> bool:
 def read_table(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the newest written version of a table, or else its delivered files."""
+    """Read a table's newest written version and what was delivered since, or else its files."""
     version = newest_version(spark, folder, table)
     if version is None:
         location = delivered_location(folder, table, file_format)
         return scan(spark, table.ddl, location, file_format=file_format)
     if not version.is_full:
         raise ValueError(f"{table.name} is kept by a streaming job; read it with LiveTable")
-    return scan(spark, table.ddl, version.path)
+    rows, delivered = scan(spark, table.ddl, version.path), delivered_location(folder, table)
+    if later := _delivered_files(spark, folder, table) - superseded_files(spark, version):
+        is_one_file = filesystem.is_file(spark, delivered)
+        paths = [delivered if is_one_file else f"{delivered}/{name}" for name, *_ in later]
+        return rows.union(scan(spark, table.ddl, *paths))
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -110,13 +144,22 @@ def write_table(
         writable_copy(spark, folder, folder, table)
         version = newest_version(spark, folder, table)
         conform(rows, table).write.mode("append").parquet(version.path)
-    else:
-        newest = newest_version(spark, folder, table)
-        number = newest.number + 1 if newest else 0
-        version = write_version(conform(rows, table), folder, table, number)
+        return read_table(spark, folder, table)
+    newest = newest_version(spark, folder, table)
+    version = write_version(conform(rows, table), folder, table, newest.number + 1 if newest else 0)
     return scan(spark, table.ddl, version.path)
 
 
+def publish_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:
+    """Put ``rows`` at ``<folder>/<name>.parquet`` for any Parquet reader, and read them back so."""
+    spark = rows.sparkSession
+    if newest_version(spark, folder, table):
+        raise ValueError(f"{folder} holds versions of {table.name}; publish to a folder of its own")
+    with filesystem.swapped_in(spark, folder, f"{table.name}.parquet") as staging:
+        conform(rows, table).write.parquet(staging)
+    return scan(spark, table.ddl, delivered_location(folder, table))
+
+
 def writable_copy(spark: SparkSession, source: str, target: str, table: Table) -> DataFrame:
     """The table as written in ``target``; the first call copies it there from ``source``."""
     if newest_version(spark, target, table) is None:

@@ -11,7 +11,7 @@ from hireloom.functions.payloads import (
     with_body,
 )
 from hireloom.operators import crawl, scoring
-from hireloom.operators.keyed import latest_per_key, union_all
+from hireloom.operators.keyed import union_all
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
     GITHUB_PROFILES,
@@ -20,8 +20,9 @@ from hireloom.sources.schemas import (
     REPO_PAGES,
     Table,
 )
-from hireloom.sources.scratch import checkpointed, output_folder
+from hireloom.sources.scratch import output_folder
 from hireloom.streaming.live_table import LiveTable
+from hireloom.streaming.revisions import newest_rows
 from hireloom.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
 
 LIVE_PROFILES = Table(
@@ -32,12 +33,6 @@ LIVE_PROFILES = Table(
 UNUSABLE_PROFILE_PAYLOADS = Table(
     "live_unusable_profile_payloads", PROFILE_PAYLOADS.ddl, key=("fetch_id",)
 )
-REPO_LANGUAGES = Table(
-    "live_repo_languages",
-    "username string, repo_name string, body map<string,bigint>, fetched_at timestamp_ntz, "
-    "fetch_id bigint",
-    key=("username", "repo_name"),
-)
 DIVERSITY_SCORES = Table(
     "live_diversity_scores",
     "username string, lang_count int, total_bytes bigint, diversity_score int",
@@ -58,37 +53,34 @@ _ENDPOINTS = {
 }
 
 
-def _newest(stored: DataFrame, arrived: DataFrame, table: Table) -> DataFrame:
-    """The newest row per key of the two, and whether it has ``just_arrived``."""
-    flagged = arrived.select(*table.columns, F.lit(True).alias("just_arrived"))
-    both = stored.withColumn("just_arrived", F.lit(False)).unionByName(flagged)
-    return latest_per_key(both, table.key, crawl.FETCH_ORDER)
-
-
 def stream_profile_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the newest profile of each developer; a stale response that lands late loses.
 
+    The stream's state holds each login's newest response, so a batch never reads the table.
     Responses that hold no profile are set aside whole, in a table of their own.
     """
     out_dir = output_folder(spark, out_dir)
     profiles = LiveTable(spark, out_dir, LIVE_PROFILES)
     unusable = LiveTable(spark, out_dir, UNUSABLE_PROFILE_PAYLOADS)
 
-    def store_profiles(responses: DataFrame, batch_id: int) -> None:
-        arrived = crawl.profile_rows(responses)
-        stored = profiles.read(batch_id, keys=arrived.select("username").distinct())
-        changed = _newest(stored, arrived, LIVE_PROFILES).where("just_arrived")
-        failed = responses.where(F.isnull("body.login")).select(*PROFILE_PAYLOADS.columns)
+    def store_profiles(newest: DataFrame, batch_id: int) -> None:
+        named, failed = (
+            newest.where(test("login")).select("response.*") for test in (F.isnotnull, F.isnull)
+        )
         run_together(
             spark,
-            lambda: profiles.upsert(changed, batch_id),
-            lambda: unusable.upsert(failed.distinct(), batch_id),
+            lambda: profiles.upsert(crawl.profile_rows(with_body(named, PROFILE_BODY)), batch_id),
+            lambda: unusable.upsert(failed, batch_id),
         )
 
-    responses = with_body(read_stream(spark, data_dir, PROFILE_PAYLOADS, pace), PROFILE_BODY)
-    run_batches(responses, store_profiles, out_dir, LIVE_PROFILES, pace)
+    responses = with_body(read_stream(spark, data_dir, PROFILE_PAYLOADS, out_dir, pace), LOGIN_BODY)
+    login, response = F.col("body.login"), F.struct(*PROFILE_PAYLOADS.columns)
+    newest = responses.groupBy(
+        login.alias("login"), F.when(login.isNull(), F.col("fetch_id")).alias("failed_fetch")
+    ).agg(F.max_by(response, F.struct(*crawl.FETCH_ORDER)).alias("response"))
+    run_batches(newest, store_profiles, out_dir, LIVE_PROFILES, pace)
     return profiles.read().drop("fetch_id")
 
 
@@ -97,26 +89,21 @@ def stream_diversity_scores(
 ) -> DataFrame:
     """Keep each developer's diversity score current as language responses land.
 
-    A table holds the newest response per repository. A batch rescores only its own developers.
+    The stream's state holds the newest response for each of a developer's repositories. A batch
+    rescores only the developers that it changed, and reads no table.
     """
     out_dir = output_folder(spark, out_dir)
-    repos = LiveTable(spark, out_dir, REPO_LANGUAGES)
     scores = LiveTable(spark, out_dir, DIVERSITY_SCORES)
 
-    def rescore(arrived: DataFrame, batch_id: int) -> None:
-        developers = arrived.select("username").distinct()
-        stored = repos.read(batch_id, keys=developers)
-        current = checkpointed(_newest(stored, arrived, REPO_LANGUAGES))
-        languages = current.select("username", F.explode("body").alias("language", "bytes"))
-        run_together(
-            spark,
-            lambda: repos.upsert(current.where("just_arrived"), batch_id),
-            lambda: scores.upsert(scoring.diversity_score(developers, languages), batch_id),
-        )
+    def rescore(revised: DataFrame, batch_id: int) -> None:
+        bodies = revised.select("username", F.explode("after.body").alias("body"))
+        languages = bodies.select("username", F.explode("body").alias("language", "bytes"))
+        scores.upsert(scoring.diversity_score(revised.select("username"), languages), batch_id)
 
-    responses = with_body(read_stream(spark, data_dir, LANGUAGE_PAYLOADS, pace), LANGUAGES_BODY)
-    usable = responses.where(F.isnotnull("body")).select(*REPO_LANGUAGES.columns)
-    run_batches(usable, rescore, out_dir, DIVERSITY_SCORES, pace)
+    responses = read_stream(spark, data_dir, LANGUAGE_PAYLOADS, out_dir, pace)
+    usable = with_body(responses, LANGUAGES_BODY).where(F.isnotnull("body"))
+    revised = newest_rows(usable.drop("payload"), "username", crawl.FETCH_ORDER, per="repo_name")
+    run_batches(revised, rescore, out_dir, DIVERSITY_SCORES, pace)
     return scores.read()
 
 
@@ -147,7 +134,7 @@ def stream_fetch_health(
     midnight = F.to_date("fetched_at").cast("timestamp_ntz")
     hour_start = F.timestamp_add("HOUR", F.hour("fetched_at"), midnight)
     endpoints = (
-        with_body(read_stream(spark, data_dir, table, pace), body_type).select(
+        with_body(read_stream(spark, data_dir, table, out_dir, pace), body_type).select(
             F.lit(endpoint).alias("endpoint"),
             "fetch_id",
             hour_start.alias("hour_start"),

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from hireloom.conventions import HIRED_ORDER, OFFERED_ORDER
 from hireloom.functions.numbers import one_decimal, report_percent
 from hireloom.operators import applications
-from hireloom.operators.joins import broadcast_if_small
-from hireloom.operators.keyed import latest_per_key
-from hireloom.operators.progress import of_stored_candidates
+from hireloom.operators.joins import broadcast_if_small, covering_ranges
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
     APPLICATIONS,
@@ -17,9 +15,10 @@ from hireloom.sources.schemas import (
     STAGE_TRANSITIONS,
     Table,
 )
-from hireloom.sources.scratch import checkpointed, output_folder
+from hireloom.sources.scratch import output_folder
 from hireloom.sources.tables import read_table
 from hireloom.streaming.live_table import LiveTable
+from hireloom.streaming.revisions import newest_rows
 from hireloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -38,6 +37,10 @@ DEPARTMENT_FUNNEL = Table(
     "department string, stage_name string, candidate_count bigint, pct_of_department double",
     key=("department", "stage_name"),
 )
+DEPARTMENTS = Table(
+    "live_candidate_departments", "candidate_id bigint, department string", key=("candidate_id",)
+)
+HEADCOUNTS = Table("live_headcounts", "department string, headcount bigint", key=("department",))
 DAILY_STAGE_ENTRIES = Table(
     "live_daily_stage_entries",
     "entered_date date, stage_order int, entries bigint, late_entries bigint, repeats bigint",
@@ -51,16 +54,10 @@ STAGE_MOVES = Table(
 OFFERS = Table(
     "live_offers",
     "candidate_id bigint, offered_date date, due_date date, hired_date date",
-    key=("candidate_id",),
+    key=("due_date", "candidate_id"),
 )
-OVERDUE_OFFERS = Table("live_overdue_offers", OFFERS.ddl, OFFERS.key)
+OVERDUE_OFFERS = Table("live_overdue_offers", OFFERS.ddl, key=("candidate_id",))
 OFFER_CLOCK = Table("live_offer_clock", "today date")
-COUNTED_APPLICATIONS = Table(
-    "live_counted_applications",
-    "id bigint, submitted_at timestamp_ntz, submission_id bigint, source string, "
-    "quality_score int, hired boolean",
-    key=("id",),
-)
 SOURCE_CONVERSION = Table(
     "live_source_conversion",
     "source string, total_applicants bigint, total_hired bigint, hire_conversion_pct double, "
@@ -82,20 +79,33 @@ def stream_department_funnel(
     """Keep count of each department's candidates per stage, and their share of the department.
 
     Only a candidate's first entry into a stage gets past the stream's state, so a batch just adds.
+    The candidates are read once per run, into a narrow copy that is sorted by id. A batch reads of
+    that copy only the stretches around its own candidates.
     """
     out_dir = output_folder(spark, out_dir)
-    funnel = LiveTable(spark, out_dir, DEPARTMENT_FUNNEL)
-    candidates = read_table(spark, data_dir, CANDIDATES)
-    headcounts = candidates.groupBy("department").agg(F.count("*").alias("headcount"))
+    funnel, headcounts = (LiveTable(spark, out_dir, t) for t in (DEPARTMENT_FUNNEL, HEADCOUNTS))
+    departments = LiveTable(spark, out_dir, DEPARTMENTS, sorted_by="candidate_id")
+    is_copied = False
 
     def add_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        placed = of_stored_candidates(broadcast_if_small(arrivals), candidates, "department")
+        nonlocal is_copied
+        if not is_copied:
+            stored = read_table(spark, data_dir, CANDIDATES).withColumnRenamed("id", "candidate_id")
+            sizes = stored.groupBy("department").agg(F.count("*").alias("headcount"))
+            run_together(
+                spark,
+                lambda: departments.replace(stored, batch_id),
+                lambda: headcounts.replace(sizes, batch_id),
+            )
+            is_copied = True
+        nearby = departments.read(where=covering_ranges(arrivals, "candidate_id"))
+        placed = broadcast_if_small(arrivals).join(nearby, "candidate_id")
         gained = placed.select(*DEPARTMENT_FUNNEL.key, F.lit(1).alias("candidate_count"))
-        totals = funnel.plus(gained, batch_id).join(headcounts, "department", "left")
+        totals = funnel.plus(gained, batch_id).join(headcounts.read(), "department", "left")
         share = report_percent("candidate_count", "headcount")
         funnel.replace(totals.withColumn("pct_of_department", share), batch_id)
 
-    transitions = read_stream(spark, data_dir, STAGE_TRANSITIONS, pace)
+    transitions = read_stream(spark, data_dir, STAGE_TRANSITIONS, out_dir, pace)
     arrivals = first_arrivals(transitions.select("candidate_id", "stage_name"))
     run_batches(arrivals, add_arrivals, out_dir, DEPARTMENT_FUNNEL, pace)
     return funnel.read()
@@ -140,7 +150,7 @@ def stream_daily_stage_entries(
     entry_and_day = F.explode(F.array("candidate_id", F.lit(None)))
     is_timely = F.datediff(F.to_date("recorded_at"), "entered_date") <= LATE_AFTER_DAYS
     changed = (
-        with_batch_time(read_stream(spark, data_dir, STAGE_TRANSITIONS, pace))
+        with_batch_time(read_stream(spark, data_dir, STAGE_TRANSITIONS, out_dir, pace))
         .withColumn("candidate_id", entry_and_day)
         .groupBy(*day, "candidate_id")
         .agg(
@@ -165,7 +175,7 @@ def stream_stage_moves(
     moves = LiveTable(spark, out_dir, STAGE_MOVES)
     stay_order = F.try_subtract("stage_order", "closes").alias("stage_order")
     completed = (
-        read_stream(spark, data_dir, STAGE_TRANSITIONS, pace)
+        read_stream(spark, data_dir, STAGE_TRANSITIONS, out_dir, pace)
         .withColumn("closes", F.explode(F.lit([0, 1])))
         .groupBy("candidate_id", stay_order)
         .agg(
@@ -186,11 +196,11 @@ def stream_overdue_offers(
 
     Time is told by the newest row read, not by the wall clock, so a replay gives the same alerts.
     A batch checks the offers that it changed and those that fell due as it moved the clock on.
+    Offers are stored by due date, so it reads no others.
     """
     out_dir = output_folder(spark, out_dir)
-    offers, alerts, clock = (
-        LiveTable(spark, out_dir, table) for table in (OFFERS, OVERDUE_OFFERS, OFFER_CLOCK)
-    )
+    offers = LiveTable(spark, out_dir, OFFERS, sorted_by="due_date")
+    alerts, clock = (LiveTable(spark, out_dir, table) for table in (OVERDUE_OFFERS, OFFER_CLOCK))
 
     def check_offers(changed: DataFrame, batch_id: int) -> None:
         times = clock.read(batch_id).unionByName(changed, allowMissingColumns=True)
@@ -198,16 +208,16 @@ def stream_overdue_offers(
         earlier, today = times.agg(F.max("today"), latest).first()
         revised = changed.where(F.isnotnull("offered_date")).select(*OFFERS.columns)
         is_due = F.col("due_date") < F.lit(today)
-        fallen_due = (
-            offers.read(batch_id)
-            .where(is_due & (F.col("due_date") >= F.lit(earlier)))
-            .join(revised, "candidate_id", "left_anti")
-        )
+        passed = offers.read(batch_id, where=is_due & (F.col("due_date") >= F.lit(earlier)))
+        fallen_due = passed.join(revised, "candidate_id", "left_anti")
+        # An earlier offer moves the due date, and the offer must go from where it was filed before.
+        filed = changed.withColumn("due_date", F.explode("due_dates"))
+        is_outdated = F.col("due_date") > F.array_min("due_dates")
         is_overdue = is_due & (F.isnull("hired_date") | (F.col("hired_date") > F.col("due_date")))
         now = spark.range(1, numPartitions=1).select(F.lit(today).alias("today"))
         run_together(
             spark,
-            lambda: offers.upsert(revised, batch_id),
+            lambda: offers.upsert(filed, batch_id, remove_if=is_outdated),
             lambda: alerts.upsert(fallen_due.unionByName(revised), batch_id, remove_if=~is_overdue),
             lambda: clock.replace(now, batch_id),
         )
@@ -215,22 +225,24 @@ def stream_overdue_offers(
     # Entries of other stages only move the clock, so they share one state row without a candidate.
     order = F.col("stage_order")
     tracked = F.when(order.isin(OFFERED_ORDER, HIRED_ORDER), F.col("candidate_id"))
+    due_date = F.date_add("entered_date", OFFER_DUE_DAYS)
     changed = (
-        read_stream(spark, data_dir, STAGE_TRANSITIONS, pace)
+        read_stream(spark, data_dir, STAGE_TRANSITIONS, out_dir, pace)
         .groupBy(tracked.alias("candidate_id"))
         .agg(
             _first_date_where(order == OFFERED_ORDER).alias("offered_date"),
             _first_date_where(order == HIRED_ORDER).alias("hired_date"),
+            F.collect_set(F.when(order == OFFERED_ORDER, due_date)).alias("due_dates"),
             F.max(F.to_date("recorded_at")).alias("last_recorded"),
         )
-        .withColumn("due_date", F.date_add("offered_date", OFFER_DUE_DAYS))
+        .withColumn("due_date", F.array_min("due_dates"))
     )
     run_batches(changed, check_offers, out_dir, OVERDUE_OFFERS, pace)
     return alerts.read()
 
 
-def _contributions(counted: DataFrame, sign: int) -> DataFrame:
-    return counted.select(
+def _contributions(revisions: DataFrame, side: str, sign: int) -> DataFrame:
+    return revisions.select(F.inline(side)).select(
         "source",
         F.lit(sign).alias("total_applicants"),
         (F.col("hired").cast("int") * sign).alias("total_hired"),
@@ -244,38 +256,34 @@ def stream_source_conversion(
 ) -> DataFrame:
     """Keep each source's applicants, hires and mean rating current while applications are revised.
 
-    A table remembers which submission counts for each candidate, so that a newer one can take its
-    contribution back out of the totals. Invalid submissions are quarantined.
+    The stream's state remembers which submission counts for each candidate, so that a newer one can
+    take its contribution back out of the totals. Invalid submissions are quarantined.
     """
     out_dir = output_folder(spark, out_dir)
-    counted, report, quarantine = (
-        LiveTable(spark, out_dir, table)
-        for table in (COUNTED_APPLICATIONS, SOURCE_CONVERSION, LIVE_REJECTED_APPLICATIONS)
-    )
+    report = LiveTable(spark, out_dir, SOURCE_CONVERSION)
+    quarantine = LiveTable(spark, out_dir, LIVE_REJECTED_APPLICATIONS)
 
-    def revise_totals(submitted: DataFrame, batch_id: int) -> None:
-        arrived = (
-            applications.valid_submissions(submitted)
-            .withColumn("hired", F.size("stage_dates") > HIRED_ORDER)
-            .select(*COUNTED_APPLICATIONS.columns)
-        )
-        before = checkpointed(counted.read(batch_id, keys=arrived.select("id").distinct()))
-        after = checkpointed(
-            latest_per_key(before.unionByName(arrived), ["id"], applications.SUBMISSION_ORDER)
-        )
+    def revise_totals(changes: DataFrame, batch_id: int) -> None:
+        gained = _contributions(changes, "after", 1).union(_contributions(changes, "before", -1))
         totals = (
-            report.plus(_contributions(after, 1).union(_contributions(before, -1)), batch_id)
+            report.plus(gained, batch_id)
             .where("total_applicants > 0")
             .withColumn("hire_conversion_pct", report_percent("total_hired", "total_applicants"))
             .withColumn("avg_quality_score", one_decimal(F.try_divide("rating_sum", "rated")))
         )
+        invalid = changes.where(F.isnotnull("invalid")).select("invalid.*")
         run_together(
             spark,
-            lambda: counted.upsert(after, batch_id),
             lambda: report.replace(totals, batch_id),
-            lambda: quarantine.upsert(applications.rejected_submissions(submitted), batch_id),
+            lambda: quarantine.upsert(applications.rejected_submissions(invalid), batch_id),
         )
 
-    submissions = read_stream(spark, data_dir, APPLICATIONS, pace)
-    run_batches(submissions, revise_totals, out_dir, SOURCE_CONVERSION, pace)
+    submissions = read_stream(spark, data_dir, APPLICATIONS, out_dir, pace)
+    order = applications.SUBMISSION_ORDER
+    counted = applications.valid_submissions(submissions).select(
+        "id", *order, "source", "quality_score", (F.size("stage_dates") > HIRED_ORDER).alias("hired")
+    )
+    invalid = submissions.where(~applications.is_valid()).select(F.struct("*").alias("invalid"))
+    changes = newest_rows(counted, "id", order).unionByName(invalid, allowMissingColumns=True)
+    run_batches(changes, revise_totals, out_dir, SOURCE_CONVERSION, pace)
     return report.read().drop("rated", "rating_sum")

@@ -1,12 +1,12 @@
 """A keyed table that a streaming job updates once per batch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import latest_per_key, union_all
+from hireloom.sources import filesystem
 from hireloom.sources.schemas import Table
 from hireloom.sources.tables import (
     Version,
@@ -18,53 +18,49 @@ from hireloom.sources.tables import (
     write_version,
 )
 
+# With small pages, a reader of sorted rows skips nearly all that it doesn't ask for.
+_SORTED_LAYOUT = {"parquet.page.row.count.limit": 1_000, "parquet.block.size": 16 << 20}
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table whose versions are numbered by batch.
 
-    A batch writes only the rows it changed, and readers lay those over the last full version. After
-    ``max_change_sets`` such writes, the next one is full again. A batch that is replayed after a
-    stop reads the table as it was before that batch and doesn't write twice, so it counts once.
+    A batch writes the rows it changed, and readers lay such change sets over the last full version.
+    A write also absorbs the layers that the newer ones have outgrown. So there are logarithmically
+    many, and the whole table is rewritten only once the changes amount to half of it. A batch that
+    is replayed after a stop reads the table as it was before that batch and doesn't write twice.
+
+    Rows are stored in the order of ``sorted_by``, a key column, if they are looked up by it. The
+    versions that this object wrote are removed ``grace_batches`` after readers last needed them.
     """
 
     spark: SparkSession
     folder: str
     table: Table
-    max_change_sets: int = 16
+    sorted_by: str | None = None
+    grace_batches: int = 20
+    _last_needed: dict[str, int] = field(default_factory=dict, init=False)
 
-    def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. ``keys`` picks rows by some key columns."""
-        full, changes = empty_table(self.spark, self.table), []
-        versions = self._versions_in_force(before_batch)
-        if versions and keys is not None:
-            keys = broadcast_if_small(keys)
-        for version in versions:
-            ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
-            rows = scan(self.spark, ddl, version.path)
-            if keys is not None:
-                rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-            if version.is_full:
-                full = rows
-            else:
-                changes.append(rows.withColumn("_batch", F.lit(version.number)))
-        if not changes:
-            return full
-        every_change = union_all(changes)
-        return self._apply(full, latest_per_key(every_change, self.table.key, ["_batch"]))
+    def read(self, before_batch: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table now, or as it was before a batch. ``where`` picks rows by their key columns."""
+        rows = self._merged(self._versions_in_force(before_batch), where)
+        return rows.where(~F.col("_removed")).drop("_removed")
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
         """Replace or insert ``rows`` by key, but remove the keys of those with ``remove_if``."""
         flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
-        changes = conform(flagged, self.table, "_removed")
-        if 0 < len(self._versions_in_force(batch_id)) <= self.max_change_sets:
-            self._write(changes, batch_id, is_full=False)
+        versions = self._versions_in_force(batch_id)
+        outgrown = self._outgrown(versions)
+        changes = self._apply(self._merged(outgrown), conform(flagged, self.table, "_removed"))
+        if outgrown == versions:
+            self.replace(changes.where(~F.col("_removed")), batch_id)
         else:
-            self.replace(self._apply(self.read(batch_id), changes), batch_id)
+            self._write(changes, batch_id, since=outgrown[-1].since if outgrown else batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table, which suits a summary that stays small."""
-        self._write(conform(rows, self.table), batch_id, is_full=True)
+        """Make ``rows`` the whole table."""
+        self._write(conform(rows, self.table), batch_id, since=None)
 
     def plus(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """The totals before a batch with its ``increments`` added, per key. Nothing is written."""
@@ -84,16 +80,55 @@ class LiveTable:
                 versions.append(version)
                 if version.is_full:
                     break
+                before_batch = version.since
         return versions
 
+    def _outgrown(self, versions: list[Version]) -> list[Version]:
+        """The newest versions, down to the last that is at most twice as large as those above it."""
+        outgrown, above = [], 0
+        for depth, version in enumerate(versions, start=1):
+            size = filesystem.total_bytes(self.spark, version.path)
+            if size <= 2 * above:
+                outgrown = versions[:depth]
+            above += size
+        return outgrown
+
+    def _merged(self, versions: list[Version], where: Column | None = None) -> DataFrame:
+        """The newest row of each key in ``versions``, and whether it is ``_removed``."""
+        full, changes = empty_table(self.spark, self.table), []
+        for version in versions:
+            ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
+            rows = scan(self.spark, ddl, version.path).where(F.lit(True) if where is None else where)
+            if version.is_full:
+                full = rows
+            else:
+                changes.append(rows.withColumn("_batch", F.lit(version.number)))
+        full = full.withColumn("_removed", F.lit(False))
+        if not changes:
+            return full
+        return self._apply(full, latest_per_key(union_all(changes), self.table.key, ["_batch"]))
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, list(self.table.key), "left_anti")
-        written = changes.where(~F.col("_removed"))
-        return untouched.select(*self.table.columns).union(written.select(*self.table.columns))
+        return untouched.select(*rows.columns).union(changes.select(*rows.columns))
 
-    def _write(self, rows: DataFrame, batch_id: int, is_full: bool) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, since: int | None) -> None:
         newest = newest_version(self.spark, self.folder, self.table)
-        if newest is None or newest.number < batch_id:
-            write_version(rows, self.folder, self.table, batch_id, is_full)
-        elif newest.number > batch_id:
+        if newest and newest.number > batch_id:
             raise RuntimeError(f"{self.table.name} is ahead of its stream; lost checkpoint?")
+        if newest is None or newest.number < batch_id:
+            layout = _SORTED_LAYOUT if self.sorted_by else None
+            rows = rows.orderBy(self.sorted_by) if self.sorted_by else rows
+            written = write_version(rows, self.folder, self.table, batch_id, since, layout)
+            self._retire_own_versions(batch_id)
+            self._last_needed[written.path] = batch_id
+
+    def _retire_own_versions(self, batch_id: int) -> None:
+        # A replay of this batch would need the versions from before it.
+        needed = {version.path for version in self._versions_in_force(batch_id)}
+        for path, last_needed in list(self._last_needed.items()):
+            if path in needed:
+                self._last_needed[path] = batch_id
+            elif batch_id - last_needed > self.grace_batches:
+                filesystem.remove_own(self.spark, path)
+                del self._last_needed[path]

@@ -1,0 +1,59 @@
+"""Remembering the newest rows of each key in a stream's state, and reporting how they change."""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
+
+_STATE = "slots array<string>, times array<bigint>, serials array<bigint>, rows array<string>"
+
+
+def newest_rows(
+    stream: DataFrame, key: str, order: tuple[str, str], per: str | None = None
+) -> DataFrame:
+    """For each key that a batch changes: its newest rows ``before`` and ``after`` the batch.
+
+    A key has one newest row, or one for each value of ``per``. ``order`` names a time and a serial
+    number that breaks its ties. Old and repeated rows change nothing. A batch touches only the
+    state of its own keys, so its cost doesn't grow with the number of keys seen.
+    """
+    time, serial = order
+    content = StructType([field for field in stream.schema if field.name not in (key, per, *order)])
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    packed = stream.select(
+        key,
+        F.coalesce(F.col(per) if per else F.lit(None), F.lit("")).alias("slot"),
+        F.zeroifnull(F.timestamp_diff("MICROSECOND", epoch, time)).alias("time"),
+        F.zeroifnull(serial).alias("serial"),
+        F.to_json(F.struct(*content.names)).alias("row"),
+    )
+
+    def newest_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Keeps a key that is revised all the time from flooding the task that holds its state."""
+        for rows in batches:
+            yield rows.sort_values(["time", "serial"]).drop_duplicates([key, "slot"], keep="last")
+
+    def revise(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        before = {slot: tuple(rest) for slot, *rest in zip(*state.get)} if state.exists else {}
+        after = dict(before)
+        for rows in batches:
+            for _, slot, *arrived in rows.to_numpy().tolist():
+                after[slot] = max(after.get(slot, ()), tuple(arrived))
+        if after != before:
+            state.update((list(after), *map(list, zip(*after.values()))))
+            old, new = ([row for *_, row in side.values()] for side in (before, after))
+            yield pd.DataFrame([(*group, old, new)], columns=[key, "before", "after"])
+
+    def unpacked(side: str) -> Column:
+        return F.transform(side, lambda row: F.from_json(row, content)).alias(side)
+
+    columns = f"{key} {dict(stream.dtypes)[key]}, before array<string>, after array<string>"
+    return (
+        packed.mapInPandas(newest_of_task, packed.schema)
+        .groupBy(key)
+        .applyInPandasWithState(revise, columns, _STATE, "update", "NoTimeout")
+        .select(key, unpacked("before"), unpacked("after"))
+    )

@@ -4,15 +4,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hireloom.sources.filesystem import escape_glob, exists
+from hireloom.functions.expressions import constant
+from hireloom.sources.filesystem import escape_glob, exists, read_note, write_note
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import checkpointed
-from hireloom.sources.tables import delivered_location, newest_version
+from hireloom.sources.tables import delivered_location, newest_version, superseded_files
 
 # State grows with the data, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -42,15 +44,34 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
-    """Follow the delivered files of a table, however old they are when they turn up."""
-    if not exists(spark, delivered_location(folder, table)):
+def read_stream(
+    spark: SparkSession, folder: str, table: Table, out_dir: str, pace: Pace
+) -> DataFrame:
+    """Follow the files of a table, delivered or written, however old they are when they turn up.
+
+    Rows may be appended to a written table. One that is replaced takes back rows that the streams
+    in ``out_dir`` have counted, so they refuse to go on.
+    """
+    version, places = newest_version(spark, folder, table), [f"{table.name}.parquet"]
+    if not version and not exists(spark, delivered_location(folder, table)):
         raise FileNotFoundError(delivered_location(folder, table))
+    if version:
+        places.append(version.path.removeprefix(f"{folder}/"))
+    note = f"{out_dir}/checkpoints/{table.name}.followed"
+    with _starting:
+        if not exists(spark, note):
+            write_note(spark, note, places)
+        elif read_note(spark, note) != places:
+            raise RuntimeError(f"{table.name} was replaced under its stream; start in a new folder")
     reader = spark.readStream.schema(table.ddl).options(
         maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
     )
     # Given as a pattern, the table may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(folder)}/{{{table.name}.parquet}}")
+    stream = reader.parquet(f"{escape_glob(folder)}/{{{','.join(places)}}}")
+    if version and (superseded := superseded_files(spark, version)):
+        names = constant([quote(name) for name, *_ in superseded], "array<string>")
+        stream = stream.where(~F.array_contains(names, F.col("_metadata.file_name")))
+    return stream
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -62,10 +83,12 @@ def is_first_batch_with(condition: Column | None = None) -> Column:
     """Aggregate, in update mode: whether the batch at hand is a group's first with such a row.
 
     It takes the place of ``dropDuplicates``, which sends all copies of a row to one task, whereas
-    an aggregation combines them before the shuffle. The stream needs ``with_batch_time``.
+    an aggregation combines them before the shuffle. The stream needs ``with_batch_time``. Stamps
+    are compared only for equality, so a clock that steps back does no harm.
     """
-    stamp = F.col("_batch_time")
-    return F.min(stamp if condition is None else F.when(condition, stamp)).eqNullSafe(F.max(stamp))
+    stamp = F.col("_batch_time") if condition is None else F.when(condition, F.col("_batch_time"))
+    now = F.current_timestamp()
+    return F.min(stamp).eqNullSafe(now) & F.max(stamp).eqNullSafe(now)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

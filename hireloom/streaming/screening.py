@@ -30,7 +30,7 @@ def stream_resume_screening(
     It needs no state or shuffle, and Spark's file sink sees to it that each result appears once.
     """
     out_dir = output_folder(spark, out_dir)
-    files = landed_resume_files(read_stream(spark, data_dir, RESUME_FILES, pace))
+    files = landed_resume_files(read_stream(spark, data_dir, RESUME_FILES, out_dir, pace))
     skills = read_job_skills(spark, data_dir, job)
     matches = screening.screen_resumes(documents.resume_texts(files), skills)
     results = conform(matches.withColumn("failed", F.isnotnull("error")), SCREENED_RESUMES)

@@ -2,17 +2,20 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hireloom.catalog import JOBS
+from hireloom.plans.loading import load_candidates
 from hireloom.sources import schemas
-from hireloom.streaming import crawl, hiring, live_table
+from hireloom.sources.tables import read_table, write_table
+from hireloom.streaming import crawl, hiring, live_table, runner
 from hireloom.streaming.live_table import LiveTable
-from hireloom.streaming.runner import Pace
+from hireloom.streaming.runner import Pace, is_first_batch_with
 from hireloom.streaming.screening import stream_resume_screening
 from tests import brute_force
 from tests.statements import STATEMENTS
@@ -55,8 +58,8 @@ def test_shuffled_batches_and_a_crash_change_nothing(
     inbox, out = deliver(tmp_path / "in", schemas.CANDIDATES, candidates), str(tmp_path / "out")
     write_version = live_table.write_version
 
-    def write_and_crash(rows, folder, table, batch_id, is_full):
-        write_version(rows, folder, table, batch_id, is_full)
+    def write_and_crash(rows, folder, table, batch_id, *layout):
+        write_version(rows, folder, table, batch_id, *layout)
         if batch_id == 1:
             raise OSError("the machine went down")
 
@@ -70,6 +73,85 @@ def test_shuffled_batches_and_a_crash_change_nothing(
     assert_same_records(records(final), sql_records(awkward_dir, STATEMENTS[job]))
 
 
+def people(numbers):
+    """For each streamed table, made-up rows about some numbered people."""
+    now, label = datetime(2026, 1, 1), dict.fromkeys(("department", "role", "location", "source"), "x")
+    moments = {n: now + timedelta(days=n // 100) for n in numbers}
+    entered = [
+        {"candidate_id": n, "stage_name": "x", "entered_date": at.date(), "recorded_at": at}
+        for n, at in moments.items()
+    ]
+    asked = [{"fetch_id": n, "username": f"u{n}", "fetched_at": now} for n in numbers]
+    submitted = {"name": "x", "email": "x", "stage_dates": [now.date()], "submitted_at": now, **label}
+    return {
+        schemas.STAGE_TRANSITIONS: [row | {"stage_order": k} for row in entered for k in (4, 5)],
+        schemas.APPLICATIONS: [{"submission_id": n, "id": n, **submitted} for n in numbers],
+        schemas.PROFILE_PAYLOADS: [r | {"payload": f'{{"login": "{r["username"]}"}}'} for r in asked],
+        schemas.LANGUAGE_PAYLOADS: [r | {"repo_name": "x", "payload": '{"C": 1}'} for r in asked],
+    }
+
+
+def rows_scanned(rows):
+    """How many rows the file scans of a plan without shuffles have to decode."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+@pytest.mark.parametrize("job", sorted(STREAMED_TABLES.keys() - {"stream_fetch_health"}))
+def test_a_tiny_batch_after_a_large_one_reads_and_writes_little(spark, tmp_path, monkeypatch, job):
+    (table,), crowd = STREAMED_TABLES[job], 4_000
+    stored = [{"id": n, "department": "x"} for n in range(crowd + 1)]
+    inbox = deliver(tmp_path / "in", schemas.CANDIDATES, stored)
+    for numbers in (range(crowd), [crowd]):
+        deliver(inbox, table, people(numbers)[table])
+        time.sleep(0.01)
+
+    reads, checkpointed, read = [], runner.checkpointed, LiveTable.read
+
+    def begin_batch(batch):
+        reads.clear()
+        return checkpointed(batch)
+
+    def recorded(reader):
+        return lambda *given, **named: reads.append(reader(*given, **named)) or reads[-1]
+
+    monkeypatch.setattr(runner, "checkpointed", begin_batch)
+    monkeypatch.setattr(LiveTable, "read", recorded(read))
+    monkeypatch.setattr(hiring, "read_table", recorded(read_table))
+    JOBS[job](spark, inbox, str(tmp_path / "out"), Pace(files_per_batch=1))
+
+    # The last read is the job's result.
+    assert sum(map(rows_scanned, reads[:-1])) < crowd / 3
+    written = (tmp_path / "out").glob("*/v0000000001-*/*.parquet")
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < crowd / 30
+
+
+def test_a_clock_that_steps_back_makes_no_old_row_new(spark):
+    rows = spark.sql("""
+        SELECT key, is_timely, current_timestamp() + make_interval(0, 0, 0, days) AS _batch_time
+        FROM VALUES (1, true, 1), (1, false, 0), (2, false, 1), (2, true, 0) t(key, is_timely, days)
+    """)
+    firsts = rows.groupBy("key").agg(is_first_batch_with(rows.is_timely).alias("is_first"))
+    assert by_key(firsts, "key", "is_first") == {1: False, 2: True}
+
+
+def test_a_stream_follows_a_loaded_table_until_it_is_replaced(spark, awkward_dir, tmp_path):
+    entry = {"candidate_id": 10**15, "entered_date": date(2026, 1, 1)}
+    table, out = schemas.STAGE_TRANSITIONS, str(tmp_path / "out")
+    loaded = deliver(tmp_path / "in", table, [entry | {"stage_order": 2}])
+    applicants = load_candidates(spark, awkward_dir, loaded).count()
+    moves = read_table(spark, loaded, table).count() - applicants
+    assert hiring.stream_stage_moves(spark, loaded, out).count() == moves
+
+    deliver(loaded, table, [entry | {"stage_order": 0}])
+    write_table(frame(spark, table, [entry | {"stage_order": 1}]), loaded, table, mode="append")
+    assert hiring.stream_stage_moves(spark, loaded, out).count() == moves + 1
+    write_table(frame(spark, table, []), loaded, table)
+    with pytest.raises(RuntimeError, match="was replaced"):
+        hiring.stream_stage_moves(spark, loaded, out)
+
+
 def test_an_alert_comes_with_the_clock_and_goes_with_a_late_hire(spark, tmp_path):
     def alerts_after(candidate_id, order, entered, recorded):
         entry = {

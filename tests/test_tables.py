@@ -1,3 +1,4 @@
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,11 +6,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hireloom.sources.exports import write_exchange
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import output_folder, shared_folder
-from hireloom.sources.tables import read_table, table_exists, writable_copy, write_table
+from hireloom.sources.tables import (
+    finished_versions,
+    publish_table,
+    read_table,
+    table_exists,
+    writable_copy,
+    write_table,
+)
 from hireloom.streaming.live_table import LiveTable
-from tests.support import by_key, deliver, frame
+from tests.support import by_key, deliver, frame, stored_rows
 
 PETS = Table("pets", "id bigint, name string", key=("id",))
 
@@ -79,18 +88,51 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_live_table_applies_changes_through_compactions(spark, tmp_path):
-    live, expected = LiveTable(spark, str(tmp_path), PETS, max_change_sets=2), {}
+def test_an_exported_csv_table_reads_back_whole_and_a_misfit_raises(spark, tmp_path):
+    names = {1: 'two\nlines, "quoted" \\', 2: "", 3: None, 4: " padded "}
+    write_exchange(pets(spark, names), str(tmp_path), PETS.name, "csv")
+    assert names_in(read_table(spark, str(tmp_path), PETS, "csv")) == names
+    (tmp_path / "pets.csv" / "more.csv").write_text("id,name\nfive,tom\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        names_in(read_table(spark, str(tmp_path), PETS, "csv"))
+
+
+def test_files_delivered_after_a_version_add_to_it(spark, tmp_path):
+    folder = deliver(tmp_path, PETS, [{"id": 1, "name": "rex"}])
+    write_table(read_table(spark, folder, PETS).withColumn("name", F.upper("name")), folder, PETS)
+    deliver(tmp_path, PETS, [{"id": 2, "name": "tom"}])
+    assert names_in(read_table(spark, folder, PETS)) == {1: "REX", 2: "tom"}
+    write_table(read_table(spark, folder, PETS), folder, PETS)
+    assert names_in(read_table(spark, folder, PETS)) == {1: "REX", 2: "tom"}
+
+
+def test_a_published_table_has_one_place_and_survives_a_failed_write(spark, tmp_path):
+    for names in ({1: "rex", 2: "tom"}, {3: "kit"}):
+        publish_table(pets(spark, names), str(tmp_path), PETS)
+    failing = spark.range(8).withColumn("name", F.when(F.col("id") == 7, F.raise_error("stopped")))
+    with pytest.raises(PySparkException):
+        publish_table(failing, str(tmp_path), PETS)
+    assert stored_rows(tmp_path, PETS) == [{"id": 3, "name": "kit"}]
+
+
+def test_a_live_table_merges_small_layers_and_removes_only_its_own(spark, tmp_path):
+    expected = {key: sha256(b"%d" % key).hexdigest() for key in range(3, 2_000)}
+    LiveTable(spark, str(tmp_path), PETS).replace(pets(spark, expected), 0)
+    live = LiveTable(spark, str(tmp_path), PETS, grace_batches=0)
     batches = [{1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None}, {1: "e"}, {2: None}]
-    for batch_id, changes in enumerate(batches):
+    batches += [{key: name.upper() for key, name in expected.items() if key > 9}, {4: None}, {}]
+    rewritten = set()
+    for batch_id, changes in enumerate(batches, start=1):
         before = dict(expected)
         expected = {key: name for key, name in (expected | changes).items() if name}
-        live.upsert(pets(spark, changes), batch_id, remove_if=F.isnull("name"))
+        live.upsert(pets(spark, changes).coalesce(1), batch_id, remove_if=F.isnull("name"))
         assert names_in(live.read()) == expected
         assert names_in(live.read(before_batch=batch_id)) == before
-    kinds = [path.name.split("-")[1] for path in sorted((tmp_path / "pets").iterdir())]
-    assert kinds == ["full", "changes", "changes", "full", "changes"]
-    assert names_in(live.read(keys=spark.range(2, 4))) == {3: "d"}
+        versions = list(finished_versions(spark, str(tmp_path), PETS))
+        rewritten |= {version.number for version in versions if version.is_full}
+    assert rewritten == {0, 7}
+    assert [version.number for version in versions] == [8, 7, 0]
+    assert names_in(live.read(where=F.col("id").between(2, 4))) == {3: "d"}
 
 
 def test_a_replayed_batch_counts_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
