@@ -1,116 +1,165 @@
-"""The text of simple PDF files: unencrypted, with plain or deflated pages in standard encodings.
+"""Expressions over simple PDF files: unencrypted, with plain or deflated pages in standard fonts.
 
-Any other PDF goes to the optional ``pypdf`` library. Where that isn't installed, the file is
-refused with a reason rather than read as gibberish.
+A file is handled as a string with one character per byte.
 """
 
-import io
-import re
-import sys
 import zlib
-from collections.abc import Iterator
 
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Tasks receive these functions with their code, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_BYTES = "ISO-8859-1"
 
-_MAX_PAGE_BYTES = 256 << 20
-# A gap of this many thousandths of the font size between two strings is a space.
-_WORD_GAP = 200
+_OBJECT = r"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:stream\r?\n.*?endstream\s*+)?endobj"
 
-_OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
+# What the dictionaries of a file say if its text can't be read off its pages as it stands.
 _UNSUPPORTED = {
-    rb"/Encrypt\b": "encryption",
-    rb"/Type\s*/ObjStm\b": "object streams",
-    rb"/Subtype\s*/Type0\b": "composite fonts",
-    rb"/ToUnicode\b|/Differences\b": "custom font encodings",
-    rb"/(?:LZW|ASCII85|ASCIIHex|RunLength)Decode\b": "compression other than deflate",
+    r"/Type\s*/ObjStm\b": "object streams",
+    r"/Subtype\s*/Type[03]\b|/Differences\b": "custom font encodings",
+    r"(?s)\A(?!.*/WinAnsiEncoding).*/ToUnicode\b": "custom font encodings",
+    r"/Subtype\s*/Form\b": "form objects, which may hold text",
 }
-_TOKEN = re.compile(
-    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+)\)|<(?P<hex>[\dA-Fa-f\s]*)>"
-    rb"|/[^\s/<(\[]*|(?P<number>[-+]?(?:\d+\.?\d*|\.\d+))|(?P<operator>[A-Za-z*'\"]+)",
-    re.S,
+
+# Strings, and the operators of a page that show strings or move the pen.
+_STRING = r"\((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.)*+\))*+\)|<[\p{XDigit}\s]*+>"
+_NUMBER = r"(?<![\d.])[-+]?+[\d.]++"
+_STEP = (
+    rf"(?s)(?:{_STRING})\s*+(?:Tj|['\"])?+|\[(?:{_STRING}|[^\](<]++)*+\]\s*+TJ"
+    rf"|{_NUMBER}\s++T[dDm]\b|T\*"
 )
-_ESCAPES = {b"n": b"\n", b"r": b"\n", b"t": b"\t", b"b": b"", b"f": b"", b"\n": b"", b"\r\n": b""}
-
-
-def _unescape(escape: re.Match) -> bytes:
-    octal, other = escape.groups()
-    return bytes([int(octal, 8) % 256]) if octal else _ESCAPES.get(other, other)
-
-
-def _shown_text(content: bytes) -> Iterator[bytes]:
-    """The strings that a page's content shows, with a break wherever it moves the pen."""
-    strings, number = [], 0.0
-    for token in _TOKEN.finditer(content):
-        kind, value = token.lastgroup, token[token.lastgroup or 0]
-        if kind == "literal":
-            strings.append(re.sub(rb"(?s)\\(?:([0-7]{1,3})|(\r\n|.))", _unescape, value))
-        elif kind == "hex":
-            digits = "".join(value.decode().split())
-            strings.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        elif kind == "number":
-            number = float(value)
-            if strings and number <= -_WORD_GAP:
-                strings.append(b" ")
-        elif kind == "operator":
-            if value in (b"Td", b"TD"):
-                yield b"\n" if number else b" "
-            elif value in (b"T*", b"Tm", b"'", b'"'):
-                yield b"\n"
-            if value in (b"Tj", b"TJ", b"'", b'"'):
-                yield from strings
-            strings = []
-
-
-def _links(dictionary: bytes, key: bytes) -> list[int]:
-    """The numbers of the objects that a dictionary entry points to."""
-    entry = re.search(rb"/%b\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, dictionary)
-    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", entry[1])] if entry else []
-
-
-def _stream_data(dictionary: bytes, data: bytes) -> bytes:
-    if dictionary.lstrip().startswith(b"["):
-        raise ValueError("unsupported PDF: an indirect list of page contents")
-    if b"/FlateDecode" not in dictionary:
-        return data
-    inflater = zlib.decompressobj()
-    content = inflater.decompress(data, _MAX_PAGE_BYTES)
-    if not inflater.eof:
-        raise ValueError("damaged PDF: a page is cut off or inflates without end")
-    return content
-
-
-def _pages_by_library(document: bytes, feature: str) -> list[str]:
-    try:
-        import pypdf
-    except ImportError:
-        raise ValueError(f"unsupported PDF: install pypdf to read {feature}") from None
-    return [page.extract_text().strip() for page in pypdf.PdfReader(io.BytesIO(document)).pages]
-
-
-def read_pages(document: bytes) -> list[str]:
-    """The text of each page, in reading order. Raises if the file is damaged or unsupported."""
-    if b"%PDF-" not in document[:1024] or b"%%EOF" not in document[-1024:]:
-        raise ValueError("damaged PDF: its header or its end is missing")
+
+# A gap of this many thousandths of the font size between two strings is a space.
+_WORD_GAP = 200
+
+
+def as_byte_string(content: Column | str) -> Column:
+    return F.decode(content, _BYTES)
+
+
+def objects_of(document: Column) -> Column:
+    """The ``number``, dictionary (``head``) and ``stream`` of each object, newest first."""
+
+    def parsed(text: Column) -> Column:
+        return F.struct(
+            F.regexp_extract(text, r"\A\d+", 0).alias("number"),
+            F.regexp_extract(text, r"(?s)obj\b(.*?)(?:stream\r?\n|endobj)", 1).alias("head"),
+            F.regexp_extract(text, r"(?s)stream\r?\n(.*)endstream", 1).alias("stream"),
+        )
+
+    return F.reverse(F.transform(F.regexp_extract_all(document, F.lit(_OBJECT), 0), parsed))
+
+
+def fault_of(document: Column, objects: Column) -> Column:
+    """Why a file can't be read, if its outline shows that already."""
+    is_whole = F.left(document, F.lit(1024)).contains("%PDF-")
+    is_whole &= F.right(document, F.lit(1024)).contains("%%EOF")
+    trailer = F.substring_index(document, "endobj", -1)
+    fault = F.when(~is_whole.eqNullSafe(True), "damaged PDF: its header or its end is missing")
+    fault = fault.when(trailer.contains("/Encrypt"), "unsupported PDF: encryption")
     for mark, feature in _UNSUPPORTED.items():
-        if re.search(mark, document):
-            return _pages_by_library(document, feature)
-    objects = {int(number): (head, data) for number, head, data in _OBJECT.findall(document)}
-    pending = [root for head, _ in objects.values() for root in _links(head, b"Pages")][-1:]
-    pages = []
-    try:
-        while pending:
-            # Taking a node out as it is visited makes a loop in the page tree a missing object.
-            node, _ = objects.pop(pending.pop())
-            if b"/Kids" in node:
-                pending.extend(reversed(_links(node, b"Kids")))
-                continue
-            content = b"\n".join(_stream_data(*objects[part]) for part in _links(node, b"Contents"))
-            pages.append(b"".join(_shown_text(content)).decode("cp1252", "ignore").strip())
-    except KeyError as missing:
-        raise ValueError(f"damaged PDF: object {missing} is missing") from None
-    if not pages:
-        raise ValueError("damaged PDF: it has no pages")
-    return pages
+        fault = fault.when(_any_like(objects["head"], mark), f"unsupported PDF: {feature}")
+    return fault
+
+
+def _any_like(texts: Column, pattern: str) -> Column:
+    return F.exists(texts, lambda text: text.rlike(pattern))
+
+
+def _linked(objects: Column, head: Column, key: str) -> Column:
+    """The objects that an entry of a dictionary points to; null for one that is missing."""
+    entry = F.regexp_extract(head, rf"/{key}\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", 1)
+    return F.transform(
+        F.regexp_extract_all(entry, F.lit(r"(\d+)\s+\d+\s+R")),
+        lambda number: F.get(objects, F.array_position(objects["number"], number).cast("int") - 1),
+    )
+
+
+def page_contents(objects: Column) -> Column:
+    """For each page in reading order, its content objects. A broken link gives a null."""
+
+    def descend(nodes: Column, _: Column) -> Column:
+        def below(node: Column) -> Column:
+            kids = _linked(objects, node["head"], "Kids")
+            return F.when(node["head"].contains("/Kids"), kids).otherwise(F.array(node))
+
+        return F.array_distinct(F.flatten(F.transform(nodes, below)))
+
+    def contents(page: Column) -> Column:
+        return F.when(~page["head"].contains("/Kids"), _linked(objects, page["head"], "Contents"))
+
+    # A tree has no more levels than inner nodes; any that are left then form a loop.
+    inner = F.filter(objects["head"], lambda head: head.contains("/Kids"))
+    root = _linked(objects, F.array_join(objects["head"], " "), "Pages")
+    return F.transform(F.aggregate(inner, root, descend), contents)
+
+
+def inflated(streams: Column, are_deflated: Column) -> Column:
+    """An array of streams with the marked ones inflated; null for one that is damaged.
+
+    This is the one step for which Spark has no function.
+    """
+
+    @F.arrow_udf("array<binary>")
+    def inflate(streams: pa.Array, are_deflated: pa.Array) -> pa.Array:
+        def plain(data: bytes, is_deflated: bool) -> bytes | None:
+            try:
+                return zlib.decompress(data) if is_deflated else data
+            except zlib.error:
+                return None
+
+        rows = zip(streams.to_pylist(), are_deflated.to_pylist())
+        return pa.array([list(map(plain, *row)) for row in rows], pa.list_(pa.binary()))
+
+    return inflate(F.transform(streams, lambda stream: F.encode(stream, _BYTES)), are_deflated)
+
+
+def _spelled(token: Column) -> Column:
+    """The text of a string, or the space that a number between strings stands for."""
+
+    def unescaped(piece: Column) -> Column:
+        code = F.substr(piece, F.lit(2))
+        return (
+            F.when(~piece.startswith("\\"), piece)
+            .when(code.rlike("^[0-7]"), F.char(F.conv(code, 8, 10).cast("int")))
+            .otherwise(F.translate(code, "nrtbf\r\n", "\n\n\t"))
+        )
+
+    inside = token.substr(F.lit(2), F.length(token) - 2)
+    pieces = F.regexp_extract_all(inside, F.lit(r"(?s)[^\\]++|\\(?:[0-7]{1,3}|\r\n|.)"), 0)
+    digits = F.regexp_replace(inside, r"\s", "")
+    whole_bytes = F.rpad(digits, F.length(digits) + F.length(digits) % 2, F.lit("0"))
+    return (
+        F.when(token.startswith("("), F.array_join(F.transform(pieces, unescaped), ""))
+        .when(token.startswith("<"), as_byte_string(F.unhex(whole_bytes)))
+        .when(token.try_cast("double") <= -_WORD_GAP, " ")
+    )
+
+
+def shown_text(content: Column) -> Column:
+    """The text that a page's content shows. A move along the line is a space, any other a break."""
+
+    def height(step: Column) -> Column:
+        return F.regexp_extract(step, _NUMBER, 0).try_cast("double")
+
+    def advance(page: Column, step: Column) -> Column:
+        tokens = F.regexp_extract_all(step, F.lit(f"(?s){_STRING}|{_NUMBER}"), 0)
+        shown = F.array_join(F.transform(tokens, _spelled), "")
+        is_placed = step.endswith("Tm")
+        stays = height(step) == F.when(is_placed, page["height"]).otherwise(0)
+        added = (
+            F.when(step.endswith("Tj") | step.endswith("TJ"), shown)
+            .when(step == "T*", "\n")
+            .when(step.endswith("'") | step.endswith('"'), F.concat(F.lit("\n"), shown))
+            .when(step.rlike(r"T[dDm]\z"), F.when(stays, " ").otherwise("\n"))
+        )
+        return F.struct(
+            F.concat_ws("", page["text"], added).alias("text"),
+            F.when(is_placed, height(step)).otherwise(page["height"]).alias("height"),
+        )
+
+    blank = F.struct(F.lit("").alias("text"), F.lit(None).cast("double").alias("height"))
+    text = F.aggregate(F.regexp_extract_all(content, F.lit(_STEP), 0), blank, advance)["text"]
+    high = bytes(range(0x80, 0xA0))
+    text = F.translate(text, high.decode("latin-1"), high.decode("cp1252", "replace"))
+    return F.btrim(text, F.lit(" \t\n\r"))

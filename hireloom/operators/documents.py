@@ -6,12 +6,14 @@ A file that yields no text stays as a row with an ``error``, so nobody vanishes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions import pdf
 from hireloom.functions.expressions import evaluated_once
-from hireloom.functions.pdf import read_pages
 from hireloom.functions.text import decode_utf8, unix_newlines
 
 UNPARSED_PDF = "PDF text was not extracted"
 
+_FOREIGN_STORAGE = "unsupported PDF: indirect page contents, or compression other than deflate"
+
 
 def _is_pdf() -> Column:
     return F.lower("path").endswith(".pdf")
@@ -28,19 +30,43 @@ def _as_resumes(files: DataFrame, text: Column, error: Column, *extra: Column) -
     )
 
 
-def extract_pdf_text(files: DataFrame) -> DataFrame:
-    """The PDFs among ``files`` as resumes with a ``page_count``; a line break joins the pages."""
+def _with_pages(files: DataFrame) -> DataFrame:
+    """To PDFs, add the text of their ``pages`` and the ``fault`` that keeps it from being read."""
+    document, objects = pdf.as_byte_string("content"), F.col("objects")
+    parts = F.flatten(F.transform("contents", lambda page: F.coalesce(page, F.array())))
+    are_deflated = F.transform("parts.head", lambda head: head.contains("/FlateDecode"))
+    is_foreign = r"\A\s*\[|/(?!Flate)\w+Decode\b"
+
+    def text_of(page: Column) -> Column:
+        def stream_of(part: Column) -> Column:
+            place = F.array_position("parts.number", part["number"]).cast("int")
+            return pdf.as_byte_string(F.get("streams", place - 1))
+
+        return pdf.shown_text(F.array_join(F.transform(page, stream_of), "\n"))
+
+    fault = (
+        pdf.fault_of(document, objects)
+        .when(F.size("contents") == 0, "damaged PDF: it has no pages")
+        .when(F.exists("contents", F.isnull), "damaged PDF: its page tree is broken")
+        .when(F.exists("parts", F.isnull), "damaged PDF: the content of a page is missing")
+        .when(F.exists("parts.head", lambda head: head.rlike(is_foreign)), _FOREIGN_STORAGE)
+        .when(F.exists("streams", F.isnull), "damaged PDF: a page doesn't inflate")
+    )
+    return (
+        files.withColumn("objects", evaluated_once(pdf.objects_of(F.coalesce(document, F.lit("")))))
+        .withColumn("contents", evaluated_once(pdf.page_contents(objects)))
+        .withColumn("parts", evaluated_once(parts))
+        .withColumn("streams", evaluated_once(pdf.inflated(F.col("parts.stream"), are_deflated)))
+        .withColumn("fault", evaluated_once(fault))
+        .withColumn("pages", F.when(F.isnull("fault"), F.transform("contents", text_of)))
+    )
 
-    @F.udf("struct<pages array<string>, error string>", useArrow=True)
-    def parse(content: bytes | None) -> dict:
-        try:
-            return {"pages": read_pages(bytes(content or b"")), "error": None}
-        except Exception as failure:
-            return {"pages": None, "error": str(failure) or type(failure).__name__}
 
-    parsed = files.where(_is_pdf()).withColumn("pdf", evaluated_once(parse("content")))
-    page_count = F.array_size("pdf.pages").alias("page_count")
-    return _as_resumes(parsed, F.array_join("pdf.pages", "\n"), F.col("pdf.error"), page_count)
+def extract_pdf_text(files: DataFrame) -> DataFrame:
+    """The PDFs among ``files`` as resumes with a ``page_count``; a line break joins the pages."""
+    page_count = F.when(F.isnull("fault"), F.size("contents")).alias("page_count")
+    read = _with_pages(files.where(_is_pdf()))
+    return _as_resumes(read, F.array_join("pages", "\n"), F.col("fault"), page_count)
 
 
 def resume_texts(files: DataFrame, parse_pdfs: bool = False) -> DataFrame:

@@ -110,14 +110,14 @@ def rank_resume_folder(
     out_dir: str | None = None,
     job: str = DEFAULT_JOB,
     resume_path: str | None = None,
-    parse_pdfs: bool = False,
 ) -> DataFrame:
     """Screen a folder of resume files and publish the ranking as CSV, replacing the last one.
 
-    A file that can't be read is ranked as an error, and so is a PDF unless ``parse_pdfs`` is set.
-    Without any resume, nothing is written.
+    PDFs are screened by their text. A file that can't be read is ranked as an error. Without any
+    resume, nothing is written.
     """
-    resumes = documents.resume_texts(read_resume_files(spark, data_dir, resume_path), parse_pdfs)
+    files = read_resume_files(spark, data_dir, resume_path)
+    resumes = documents.resume_texts(files, parse_pdfs=True)
     matches = screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
     ranked = screening.rank_resumes(matches)
     if ranked.isEmpty():
@@ -128,7 +128,7 @@ def rank_resume_folder(
 
 
 def screen_pdf_resumes(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) -> DataFrame:
-    """Build match records for the PDF resumes, which the plain folder ranking lists as errors."""
+    """Build match records for the PDF resumes alone, with the reason where one is unreadable."""
     skills = read_job_skills(spark, data_dir, job)
     return screening.screen_resumes(extract_pdf_text(spark, data_dir), skills)
 

@@ -5,8 +5,9 @@ fails their scan. A drop folder must lose nobody, so its files are opened by the
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 
 from hireloom.sources import filesystem
 from hireloom.sources.schemas import RESUME_FILES
-from hireloom.sources.tables import read_table
+from hireloom.sources.scratch import output_folder
+from hireloom.sources.tables import read_table, scan
 
 RESUME_ENDINGS = ("txt", "md", "pdf")
 
 _FILE_COLUMNS = "path string, modified_at timestamp_ntz"
-_NAMES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
+_LISTING = "path string, size bigint, modified double"
+_NAMES_PER_PAGE = 100_000
+
+# Opening a file costs as much as reading this many bytes.
+_OPENING_BYTES = 32 << 10
+_BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
 
 
 def is_resume_path() -> Column:
@@ -40,58 +46,51 @@ def _arrow_uri(spark: SparkSession, location: str) -> str:
 
 
 def list_resume_folder(spark: SparkSession, location: str) -> DataFrame:
-    """``(location, path, modified_at)`` of the resumes in a folder; none if it is missing.
+    """``(path, size, modified_at)`` of the resumes in a folder; none if it is missing.
 
-    A single file is taken whatever its ending. One task lists the folder, and sees only names.
+    A single file is taken whatever its ending. A folder can only be listed from end to end, so that
+    is done page by page, each of which is stored before the next is fetched.
     """
-    uri, is_single_file = _arrow_uri(spark, location), filesystem.is_file(spark, location)
-
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-        wanted = [root] if is_single_file else fs.FileSelector(root, allow_not_found=True)
-        files = (entry for entry in store.get_file_info(wanted) if entry.is_file)
-        for found in batched(files, _NAMES_PER_BATCH):
-            yield pa.record_batch(
-                {
-                    "location": [entry.path for entry in found],
-                    "path": [entry.base_name for entry in found],
-                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                }
-            )
-
-    one_task = spark.range(1, numPartitions=1)
-    listed = one_task.mapInArrow(list_files, f"location string, {_FILE_COLUMNS}")
-    return listed if is_single_file else listed.where(is_resume_path())
+    stored = f"{output_folder(spark, None)}/listing"
+    pages = batched(filesystem.files_in(spark, location), _NAMES_PER_PAGE)
+    for page in chain([next(pages, ())], pages):
+        spark.createDataFrame(list(page), _LISTING).coalesce(1).write.mode("append").parquet(stored)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    modified_at = epoch + F.expr("INTERVAL 1 SECOND") * F.col("modified")
+    listed = scan(spark, _LISTING, stored).select("path", "size", modified_at.alias("modified_at"))
+    return listed if filesystem.is_file(spark, location) else listed.where(is_resume_path())
 
 
 def open_resume_files(listed: DataFrame, location: str) -> DataFrame:
     """Read the files listed at ``location`` on all cores, into ``content`` or ``read_error``."""
     spark = listed.sparkSession
-    uri = _arrow_uri(spark, location)
+    uri, is_single_file = _arrow_uri(spark, location), filesystem.is_file(spark, location)
+    listed = listed.withColumn("size", F.col("size") + _OPENING_BYTES)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(uri)
+        store, root = fs.FileSystem.from_uri(uri)
 
-        def read(path: str) -> tuple[bytes | None, str | None]:
+        def read(name: str) -> tuple[bytes | None, str | None]:
             try:
-                with store.open_input_file(path) as file:
+                with store.open_input_file(root if is_single_file else f"{root}/{name}") as file:
                     return file.read(), None
             except OSError as error:
                 return None, f"unreadable file: {error}"
 
         for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents, errors = zip(*map(read, part["location"].to_pylist()))
+            shares = np.cumsum(batch["size"]) // _BATCH_BYTES
+            for share in np.unique(shares):
+                part = batch.filter(shares == share)
+                contents, errors = zip(*map(read, part["path"].to_pylist()))
                 yield (
-                    part.drop_columns("location")
+                    part.drop_columns("size")
                     .append_column("content", pa.array(contents, pa.binary()))
                     .append_column("read_error", pa.array(errors, pa.string()))
                 )
 
-    return listed.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
-        open_files, f"{_FILE_COLUMNS}, content binary, read_error string"
-    )
+    by_size = (listed.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES
+    spread = listed.repartition(max(by_size, spark.sparkContext.defaultParallelism), "path")
+    return spread.mapInArrow(open_files, f"{_FILE_COLUMNS}, content binary, read_error string")
 
 
 def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the jobs compute, in plain Python."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -39,6 +40,23 @@ def folder_texts(folder):
     return texts
 
 
+def pdf_texts(folder):
+    """The text of each sample PDF, whose pages are stored in order with a string per line."""
+
+    def page(head, data):
+        content = zlib.decompress(data) if b"Flate" in head else data
+        shown = b"\n".join(re.findall(rb"(?s)\(((?:[^\\)]|\\.)*)\) Tj", content))
+        return re.sub("\r\n?", "\n", re.sub(rb"\\(.)", rb"\1", shown).decode("cp1252").strip(" \t\r\n"))
+
+    texts = {}
+    for row in stored_rows(folder, schemas.RESUME_FILES):
+        if "/" not in row["path"] and row["path"].lower().endswith(".pdf"):
+            streams = re.findall(rb"(?s)<<([^<]*)>>\nstream\n(.*?)endstream", row["content"])
+            is_whole = b"%%EOF" in row["content"]
+            texts[row["path"]] = "\n".join(page(*stream) for stream in streams) if is_whole else None
+    return texts
+
+
 def listed_skills(candidate):
     return {entry.strip(" ").lower() for entry in (candidate["skills"] or "").split(",")} - {""}
 

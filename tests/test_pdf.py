@@ -1,16 +1,13 @@
 """PDF resumes. The files here are made up for the tests, and some are damaged on purpose."""
 
-import sys
 import zlib
-from types import SimpleNamespace
 
 import pytest
 
-from hireloom.functions.pdf import read_pages
 from hireloom.plans import screening as jobs
 from hireloom.sources.schemas import RESUME_FILES
 from tests import brute_force
-from tests.support import by_key, deliver, records, stored_rows, tuples
+from tests.support import by_key, deliver, tuples
 
 
 def pdf(*contents, deflate=False):
@@ -26,75 +23,69 @@ def pdf(*contents, deflate=False):
     return b"%PDF-1.4\n" + body + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
 
 
-@pytest.mark.parametrize("deflate", [False, True])
-def test_pages_come_in_reading_order(deflate):
-    document = pdf(b"BT (one) Tj ET", b"", b"BT (three) Tj ET", deflate=deflate)
-    assert read_pages(document) == ["one", "", "three"]
-
-
-@pytest.mark.parametrize(
-    ("content", "text"),
-    [
-        (rb"(a \(b\) \\ \351 (c)) Tj", "a (b) \\ é (c)"),
-        (b"[(Po) 12 (wer) -300 (BI)] TJ", "Power BI"),
-        (b"<53 51 4c> Tj T* (x) Tj (y) '", "SQL\nx\ny"),
-        (b"/F1 9 Tf (a) Tj 30 0 Td (b) Tj 0 -12.5 Td (c) Tj", "a b\nc"),
-        (b"/Span <</Lang (en)>> BDC (shown) Tj EMC", "shown"),
-    ],
-)
-def test_text_operators(content, text):
-    assert read_pages(pdf(content)) == [text]
-
-
-@pytest.mark.parametrize(
-    ("document", "reason"),
-    [
-        (b"", "header"),
-        (pdf(b"(x) Tj")[:-30], "end is missing"),
-        (pdf(b"(x) Tj").replace(b"50 0 obj", b"51 0 obj"), "object 50"),
-        (pdf(b"(x) Tj").replace(b"[10 0 R]", b"[2 0 R]"), "object 2"),
-        (pdf(), "no pages"),
-        (pdf(b"(x) Tj").replace(b"/Root", b"/Encrypt 9 0 R/Root"), "encryption"),
-        (pdf(b"(x) Tj").replace(b"/Length", b"/Filter/LZWDecode/Length"), "compression"),
-    ],
-)
-def test_damaged_and_unsupported_files_say_why(monkeypatch, document, reason):
-    monkeypatch.setitem(sys.modules, "pypdf", None)
-    with pytest.raises(ValueError, match=reason):
-        read_pages(document)
-
-
-def test_only_unsupported_files_go_to_the_optional_library(monkeypatch):
-    reader = SimpleNamespace(pages=[SimpleNamespace(extract_text=lambda: "by library\n")])
-    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=lambda stream: reader))
-    simple = pdf(b"(by hand) Tj")
-    assert read_pages(simple) == ["by hand"]
-    assert read_pages(simple.replace(b"/Root", b"/ToUnicode 9 0 R/Root")) == ["by library"]
-
-
-def test_parsed_pdfs_join_the_ranking_and_a_bad_one_doesnt_stop_it(spark, tmp_path):
+SIMPLE = pdf(b"(x) Tj")
+SHOWN = {
+    rb"(a \(b\) \\ \351 \226 (c)) Tj": "a (b) \\ é – (c)",
+    b"(caf\xe9) Tj": "café",
+    b"[(Po) 12 (wer) -300 (BI)] TJ": "Power BI",
+    b"<53 51 4c> Tj T* (x) Tj (y) '": "SQL\nx\ny",
+    b"/F1 9 Tf (a) Tj 30 0 Td (b) Tj 0 -12.5 Td (c) Tj": "a b\nc",
+    b"1 0 0 1 9 70 Tm (Power) Tj 1 0 0 1 50 70 Tm (BI) Tj 1 0 0 1 9 5 Tm (x) Tj": "Power BI\nx",
+    b"/Span <</Lang (en)>> BDC (shown) Tj EMC": "shown",
+    b"(about /Encrypt and /ToUnicode) Tj": "about /Encrypt and /ToUnicode",
+}
+UNREADABLE = {
+    b"": "header",
+    SIMPLE[:-30]: "end is missing",
+    SIMPLE.replace(b"50 0 obj", b"51 0 obj"): "content of a page is missing",
+    SIMPLE.replace(b"[10 0 R]", b"[2 0 R]"): "page tree",
+    SIMPLE.replace(b"[10 0 R]", b"[99 0 R]"): "page tree",
+    pdf(): "no pages",
+    pdf(b"(x) Tj", deflate=True).replace(b"x\x9c", b"??"): "inflate",
+    SIMPLE.replace(b"/Root", b"/Encrypt 9 0 R/Root"): "encryption",
+    SIMPLE.replace(b"/Length", b"/Filter/LZWDecode/Length"): "compression",
+    SIMPLE.replace(b"/Length", b"/Subtype/Form/Length"): "form objects",
+}
+PAGED = [pdf(b"BT (one) Tj ET", b"", b"BT (three) Tj ET", deflate=flag) for flag in (False, True)]
+
+
+@pytest.fixture(scope="module")
+def extracted(spark, tmp_path_factory):
+    """The page count, text and error of each file above."""
+    files = [*PAGED, *map(pdf, SHOWN), *UNREADABLE]
+    rows = [{"path": f"{n}.PDF", "content": content} for n, content in enumerate(files)]
+    read = jobs.extract_pdf_text(spark, deliver(tmp_path_factory.mktemp("pdf"), RESUME_FILES, rows))
+    found = by_key(read, "file", "page_count", "text", "error")
+    return {row["content"]: found[row["path"]] for row in rows}
+
+
+def test_pages_come_in_reading_order(extracted):
+    assert [extracted[document] for document in PAGED] == [(3, "one\n\nthree", None)] * 2
+
+
+def test_text_operators(extracted):
+    assert {content: extracted[pdf(content)][1] for content in SHOWN} == SHOWN
+
+
+def test_damaged_and_unsupported_files_say_why(extracted):
+    for document, reason in UNREADABLE.items():
+        assert extracted[document][:2] == (None, None) and reason in extracted[document][2]
+
+
+def test_pdfs_join_the_ranking_and_a_bad_one_doesnt_stop_it(spark, tmp_path):
     good = pdf(b"(Ada Byron) Tj", b"(Excel and SQL) Tj", deflate=True)
-    files = {"a.PDF": good, "b.pdf": good.replace(b"x\x9c", b"??"), "c.txt": b"Cy\nsql"}
-    folder = deliver(
-        tmp_path, RESUME_FILES, [{"path": path, "content": data} for path, data in files.items()]
-    )
-    assert by_key(jobs.extract_pdf_text(spark, folder), "file", "page_count", "text") == {
-        "a.PDF": (2, "Ada Byron\nExcel and SQL"),
-        "b.pdf": (None, None),
-    }
-    ranking = jobs.rank_resume_folder(spark, folder, parse_pdfs=True)
+    files = {"a.PDF": good, "b.pdf": good[:99], "c.txt": b"Cy\nsql"}
+    rows = [{"path": path, "content": data} for path, data in files.items()]
+    ranking = jobs.rank_resume_folder(spark, deliver(tmp_path, RESUME_FILES, rows))
     assert tuples(ranking, "name", "match_score") == [("Ada Byron", 30), ("Cy", 15), ("ERROR", 0)]
 
 
 def test_exactly_the_cut_off_samples_fail_and_the_others_are_screened(spark, large_sample_dir):
-    files = {row["path"]: row["content"] for row in stored_rows(large_sample_dir, RESUME_FILES)}
-    extracted = records(jobs.extract_pdf_text(spark, large_sample_dir))
-    scores = by_key(jobs.screen_pdf_resumes(spark, large_sample_dir), "file", "match_score")
+    texts = brute_force.pdf_texts(large_sample_dir)
+    assert len(texts) > 100
+    assert by_key(jobs.extract_pdf_text(spark, large_sample_dir), "file", "text") == texts
     skills = brute_force.default_skills(large_sample_dir)
-    assert len(extracted) > 100
-    for row in extracted:
-        content = files[row["file"]]
-        assert (row["error"] is None) == (b"%%EOF" in content)
-        assert row["error"] or row["page_count"] == content.count(b"/Type/Page/")
-        earned = [skill["weight"] for skill in skills if brute_force.has_skill(row["text"], skill)]
-        assert scores[row["file"]] == sum(earned)
+    assert by_key(jobs.screen_pdf_resumes(spark, large_sample_dir), "file", "match_score") == {
+        file: sum(skill["weight"] for skill in skills if brute_force.has_skill(text, skill))
+        for file, text in texts.items()
+    }

@@ -117,7 +117,9 @@ def test_landed_files_become_a_table_of_texts(spark, data_dir, tmp_path):
     assert by_key(read_table(spark, str(tmp_path), RESUMES), "file", "text") == expected
 
 
-def test_a_real_folder_reads_like_its_landed_table(spark, awkward_dir, drop_folder):
+def test_a_real_folder_reads_like_its_landed_table(spark, awkward_dir, drop_folder, monkeypatch):
+    monkeypatch.setattr("hireloom.sources.resume_folder._NAMES_PER_PAGE", 50)
+    monkeypatch.setattr("hireloom.sources.resume_folder._BATCH_BYTES", 100_000)
     from_folder = records(jobs.read_resumes(spark, awkward_dir, resume_path=drop_folder))
     assert {"_", "."} <= {row["file"][0] for row in from_folder}
     assert "" in {row["text"] for row in from_folder}
@@ -126,6 +128,7 @@ def test_a_real_folder_reads_like_its_landed_table(spark, awkward_dir, drop_fold
 
 def test_the_ranking_is_right_and_published_in_order(spark, data_dir, tmp_path):
     skills, texts = brute_force.default_skills(data_dir), brute_force.folder_texts(data_dir)
+    texts |= brute_force.pdf_texts(data_dir)
     scores = {
         file: sum(skill["weight"] for skill in skills if brute_force.has_skill(text, skill))
         for file, text in texts.items()
@@ -156,9 +159,7 @@ def test_the_ranking_is_right_and_published_in_order(spark, data_dir, tmp_path):
 def test_a_file_that_vanishes_after_the_listing_becomes_an_error_row(spark, tmp_path):
     (tmp_path / "here.txt").write_text("Ada\nsql")
     listed = list_resume_folder(spark, str(tmp_path))
-    vanished = listed.withColumns(
-        {name: F.concat(name, F.lit(".gone.txt")) for name in ("location", "path")}
-    )
+    vanished = listed.withColumn("path", F.concat("path", F.lit(".gone.txt")))
     files = open_resume_files(listed.union(vanished), str(tmp_path))
     matches = screening.screen_resumes(documents.resume_texts(files), BUILT_IN_SKILLS)
     assert by_key(matches, "file", "name", "match_score") == {
