@@ -1,6 +1,9 @@
 """The hiring reports. Each comes back in the order in which it is published.
 
 Labels are compared as stored, so a misspelt department shows up as a row of its own.
+
+The reports about candidates add up tallies, and those about stages add up stays. Both can be summed
+ahead of time, so all reports together need one pass over the history and two over the candidates.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +12,55 @@ from pyspark.sql import functions as F
 from hireloom.conventions import HIRED, OFFERED
 from hireloom.functions.hiring import applied_month, is_hired, month_label, quality_tier
 from hireloom.functions.numbers import one_decimal, report_percent
+from hireloom.session import run_together
+from hireloom.sources.scratch import checkpointed
+
+_SLICING = ("department", "source", "current_stage", "quality_tier", "month")
+_COUNTERS = ("applicants", "rating", "with_rating", "days", "with_days")
+
+
+def _tallies(candidates: DataFrame) -> DataFrame:
+    """Each candidate as a tally of one. Rows that are tallies already stay as they are."""
+    if set(candidates.columns).issuperset(_COUNTERS):
+        return candidates
+    days = F.col("time_in_pipeline_days")
+    return candidates.withColumns(
+        {
+            "quality_tier": quality_tier(),
+            "month": applied_month(),
+            "applicants": F.lit(1),
+            "rating": F.col("quality_score"),
+            "with_rating": F.isnotnull("quality_score").cast("int"),
+            "with_days": days.isNotNull().cast("int"),
+            **dict.fromkeys(("days", "fewest_days", "most_days"), days),
+        }
+    )
+
+
+def _summed_tallies(candidates: DataFrame) -> DataFrame:
+    extremes = F.min("fewest_days").alias("fewest_days"), F.max("most_days").alias("most_days")
+    sums = [F.sum(counter).alias(counter) for counter in _COUNTERS]
+    return _tallies(candidates).groupBy(*_SLICING).agg(*sums, *extremes)
+
+
+def _applicants(among: Column | bool = True) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.lit(among), F.col("applicants"))))
 
 
-def _mean(value: Column | str) -> Column:
-    return one_decimal(F.avg(value))
+def _mean(counter: str, among: Column | bool = True) -> Column:
+    total, count = (F.sum(F.when(F.lit(among), F.col(c))) for c in (counter, f"with_{counter}"))
+    return one_decimal(F.try_divide(total, count))
+
+
+def _stays(transitions: DataFrame) -> DataFrame:
+    """Per candidate, order and name of a stage: its entries and their days, numbered from 1970."""
+    day = F.unix_date("entered_date")
+    return transitions.groupBy("candidate_id", "stage_order", "stage_name").agg(
+        F.count("*").alias("entries"),
+        F.sum(day).alias("day_sum"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
 
 
 def _stages_reached(transitions: DataFrame) -> DataFrame:
@@ -24,7 +72,7 @@ def _stages_reached(transitions: DataFrame) -> DataFrame:
 
 def funnel_conversion(candidates: DataFrame, transitions: DataFrame) -> DataFrame:
     """The candidates who entered each stage, and their share of all applicants."""
-    applicants = candidates.agg(F.count("*")).scalar()
+    applicants = _tallies(candidates).agg(_applicants()).scalar()
     return (
         _stages_reached(transitions)
         .groupBy("stage_name")
@@ -38,13 +86,14 @@ def funnel_conversion(candidates: DataFrame, transitions: DataFrame) -> DataFram
 def time_to_hire(candidates: DataFrame) -> DataFrame:
     """Days from application to hire in each department that hired, slowest first."""
     return (
-        candidates.where(is_hired())
+        _tallies(candidates)
+        .where(is_hired())
         .groupBy("department")
         .agg(
-            F.count("*").alias("hired_count"),
-            _mean("time_in_pipeline_days").alias("avg_days_to_hire"),
-            F.min("time_in_pipeline_days").alias("fastest_hire"),
-            F.max("time_in_pipeline_days").alias("slowest_hire"),
+            _applicants().alias("hired_count"),
+            _mean("days").alias("avg_days_to_hire"),
+            F.min("fewest_days").alias("fastest_hire"),
+            F.max("most_days").alias("slowest_hire"),
         )
         .orderBy(F.desc_nulls_last("avg_days_to_hire"), "department")
     )
@@ -52,15 +101,16 @@ def time_to_hire(candidates: DataFrame) -> DataFrame:
 
 def source_roi(candidates: DataFrame) -> DataFrame:
     """Volume, hire rate and candidate quality of each sourcing channel, best converting first."""
-    applicants, hires = F.count("*"), F.count_if(is_hired())
+    applicants, hires = _applicants(), _applicants(is_hired())
     return (
-        candidates.groupBy("source")
+        _tallies(candidates)
+        .groupBy("source")
         .agg(
             applicants.alias("total_applicants"),
             hires.alias("total_hired"),
             report_percent(hires, applicants).alias("hire_conversion_pct"),
-            _mean("quality_score").alias("avg_quality_score"),
-            _mean(F.when(is_hired(), F.col("quality_score"))).alias("avg_hired_quality"),
+            _mean("rating").alias("avg_quality_score"),
+            _mean("rating", is_hired()).alias("avg_hired_quality"),
         )
         .orderBy(F.desc("hire_conversion_pct"), "source")
     )
@@ -73,13 +123,10 @@ def stage_bottlenecks(transitions: DataFrame) -> DataFrame:
     the other, there are n·n' pairs that last n·s' − n'·s days in all, so a candidate with millions
     of entries costs no more than any other once it is aggregated.
     """
-    day = F.unix_date("entered_date")
-    stays = transitions.groupBy("candidate_id", "stage_order", "stage_name").agg(
-        F.count("*").alias("entries"),
-        F.sum(day).alias("day_sum"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-    )
+    return _days_between(_stays(transitions))
+
+
+def _days_between(stays: DataFrame) -> DataFrame:
     # The frame holds one row for each name under which the candidate's next order was logged.
     next_order = (
         Window.partitionBy("candidate_id")
@@ -112,10 +159,11 @@ def stage_bottlenecks(transitions: DataFrame) -> DataFrame:
 
 def offer_acceptance(candidates: DataFrame) -> DataFrame:
     """The share of each department's offers that became hires; null where it made none."""
-    offers = F.count_if(F.col("current_stage").isin(OFFERED, HIRED))
-    hires = F.count_if(is_hired())
+    offers = _applicants(F.col("current_stage").isin(OFFERED, HIRED))
+    hires = _applicants(is_hired())
     return (
-        candidates.groupBy("department")
+        _tallies(candidates)
+        .groupBy("department")
         .agg(
             offers.alias("total_offered"),
             hires.alias("total_accepted"),
@@ -127,14 +175,15 @@ def offer_acceptance(candidates: DataFrame) -> DataFrame:
 
 def quality_vs_outcome(candidates: DataFrame) -> DataFrame:
     """Hire rate and days in the process for each band of the recruiter's rating."""
-    applicants, hires = F.count("*"), F.count_if(is_hired())
+    applicants, hires = _applicants(), _applicants(is_hired())
     return (
-        candidates.groupBy(quality_tier().alias("quality_tier"))
+        _tallies(candidates)
+        .groupBy("quality_tier")
         .agg(
             applicants.alias("total_candidates"),
             hires.alias("hired"),
             report_percent(hires, applicants).alias("hire_rate_pct"),
-            _mean("time_in_pipeline_days").alias("avg_pipeline_days"),
+            _mean("days").alias("avg_pipeline_days"),
         )
         .orderBy("quality_tier")
     )
@@ -156,11 +205,12 @@ def department_stage_heatmap(candidates: DataFrame, transitions: DataFrame) -> D
 def monthly_trend(candidates: DataFrame) -> DataFrame:
     """Applications, hires and mean rating by month. A hire counts in the month of application."""
     return (
-        candidates.groupBy(applied_month().alias("month"))
+        _tallies(candidates)
+        .groupBy("month")
         .agg(
-            F.count("*").alias("applications"),
-            F.count_if(is_hired()).alias("hires"),
-            _mean("quality_score").alias("avg_quality"),
+            _applicants().alias("applications"),
+            _applicants(is_hired()).alias("hires"),
+            _mean("rating").alias("avg_quality"),
         )
         .withColumn("month", month_label("month"))
         .orderBy("month")
@@ -178,13 +228,18 @@ def stage_distribution(candidates: DataFrame) -> DataFrame:
 
 def funnel_reports(candidates: DataFrame, transitions: DataFrame) -> dict[str, DataFrame]:
     """The eight published reports under the names of their files."""
+    tallies, stays = run_together(
+        candidates.sparkSession,
+        lambda: checkpointed(_summed_tallies(candidates)),
+        lambda: checkpointed(_stays(transitions)),
+    )
     return {
-        "01_funnel_conversion_rates": funnel_conversion(candidates, transitions),
-        "02_avg_time_to_hire_by_department": time_to_hire(candidates),
-        "03_source_roi_analysis": source_roi(candidates),
-        "04_stage_bottleneck_duration": stage_bottlenecks(transitions),
-        "05_offer_acceptance_rate_by_dept": offer_acceptance(candidates),
-        "06_quality_score_vs_outcome": quality_vs_outcome(candidates),
-        "07_department_stage_heatmap": department_stage_heatmap(candidates, transitions),
-        "08_monthly_application_trend": monthly_trend(candidates),
+        "01_funnel_conversion_rates": funnel_conversion(tallies, stays),
+        "02_avg_time_to_hire_by_department": time_to_hire(tallies),
+        "03_source_roi_analysis": source_roi(tallies),
+        "04_stage_bottleneck_duration": _days_between(stays),
+        "05_offer_acceptance_rate_by_dept": offer_acceptance(tallies),
+        "06_quality_score_vs_outcome": quality_vs_outcome(tallies),
+        "07_department_stage_heatmap": department_stage_heatmap(candidates, stays),
+        "08_monthly_application_trend": monthly_trend(tallies),
     }

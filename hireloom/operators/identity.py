@@ -40,7 +40,7 @@ def _finish(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, max_finishing_edges: int = MAX_FINISHING_EDGES, seed: int = 0
+    edges: DataFrame, max_finishing_edges: int | None = None, seed: int = 0
 ) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``.
 
@@ -48,6 +48,8 @@ def connected_components(
     neighbour of the lowest hash, which removes a constant share of the nodes whatever the graph's
     shape, so even a long chain takes a logarithmic number of passes.
     """
+    if max_finishing_edges is None:
+        max_finishing_edges = MAX_FINISHING_EDGES
     edges = checkpointed(edges.select("a", "b"))
     if edges.count() <= max_finishing_edges:
         return _finish(edges)
@@ -74,9 +76,7 @@ def connected_components(
     )
 
 
-def candidate_identity_groups(
-    candidates: DataFrame, max_finishing_edges: int = MAX_FINISHING_EDGES
-) -> DataFrame:
+def candidate_identity_groups(candidates: DataFrame) -> DataFrame:
     """``(id, group_id, group_size)`` for every candidate; a group's id is its lowest member's.
 
     The graph's nodes are contacts, not candidates: a mailbox, or the phone of someone without one.
@@ -105,7 +105,7 @@ def candidate_identity_groups(
     shared = checkpointed(
         contacts.groupBy("node")
         .agg(*members)
-        .join(connected_components(edges, max_finishing_edges), "node", "left")
+        .join(connected_components(edges), "node", "left")
         .where(F.isnotnull("component") | (F.col("group_size") > 1))
         .withColumn("component", F.coalesce("component", "node"))
     )

@@ -85,22 +85,27 @@ def _report(
     return totals.select(F.lit(table.name).alias("table_name"), F.inline("lines"), "row_count")
 
 
-def _check_required(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
-    checks = {("not_null", column): F.count_if(F.isnull(column)) for column in constraints.required}
-    return _report(constraints.table, tables[constraints.table.name], F.count("*"), checks)
-
-
-def _check_keys(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
-    """The key and the foreign key. Rows are counted per value before they meet the parent."""
+def _check_table(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
+    """All rules from one scan. Rows are counted per key before they meet the parent."""
     table, parent = constraints.table, constraints.parent
-    counts = tables[table.name].groupBy(*table.key).count().withColumn("keys", F.lit(1))
-    checks = {("key", ",".join(table.key)): F.sum(F.col("count") - F.col("keys"))}
+    # Nulls in the key are counted after the shuffle, which so needn't carry their counters.
+    nulls = {column: f"null_{column}" for column in constraints.required}
+    counters = [F.count_if(F.isnull(c)).alias(nulls[c]) for c in nulls if c not in table.key]
+    of_key = {nulls[c]: F.when(F.isnull(c), F.col("count")) for c in nulls if c in table.key}
+    counts = (
+        tables[table.name]
+        .groupBy(*table.key)
+        .agg(F.count("*").alias("count"), *counters)
+        .withColumns({"keys": F.lit(1), **of_key})
+    )
+    checks = {("not_null", column): F.sum(counter) for column, counter in nulls.items()}
+    checks["key", ",".join(table.key)] = F.sum(F.col("count") - F.col("keys"))
     if parent:
         referring = table.key[0]
         parents = tables[parent.name].select(F.col(parent.key[0]).alias("parent")).distinct()
         counts = (
             counts.groupBy(referring)
-            .agg(F.sum("count").alias("count"), F.sum("keys").alias("keys"))
+            .agg(*[F.sum(name).alias(name) for name in ("count", "keys", *nulls.values())])
             .join(parents, F.col(referring) == F.col("parent"), "left")
         )
         is_orphan = F.isnotnull(referring) & F.isnull("parent")
@@ -112,8 +117,7 @@ def check_constraints(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraints] = STORED_TABLE_CONSTRAINTS
 ) -> DataFrame:
     """One row per required column, key and foreign key, with the number of rows that break it."""
-    required = [_check_required(tables, each) for each in constraints if each.required]
-    return union_all([*required, *(_check_keys(tables, each) for each in constraints)])
+    return union_all(_check_table(tables, each) for each in constraints)
 
 
 def _history_outlines(transitions: DataFrame) -> DataFrame:

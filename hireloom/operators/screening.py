@@ -15,7 +15,7 @@ from hireloom.functions.expressions import constant, evaluated_once
 from hireloom.functions.keywords import keyword_hits
 from hireloom.functions.numbers import percent
 from hireloom.operators.ordering import with_global_rank
-from hireloom.sources.scratch import checkpointed
+from hireloom.sources.scratch import cached
 from hireloom.sources.taxonomy import Skill
 
 FAILED_NAME = "ERROR"
@@ -115,5 +115,6 @@ def rank_resumes(matches: DataFrame, top: int | None = None) -> DataFrame:
     order = [F.desc("match_pct"), F.asc("file")]
     if top is not None:
         matches = matches.orderBy(*order).limit(top)
-    # Sorting samples its input first; without the checkpoint every text would be searched twice.
-    return with_global_rank(checkpointed(matches), order)
+    # Sorting samples its input first; without the cache every text would be searched twice.
+    with cached(matches):
+        return with_global_rank(matches, order)

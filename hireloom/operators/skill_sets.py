@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.hiring import is_hired, listed_skills
-from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.joins import with_key_in
 from hireloom.operators.keyed import union_all
 from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.scratch import checkpointed
@@ -59,7 +59,8 @@ def frequent_skill_sets(candidates: DataFrame, min_percent: float = 1.0) -> Data
     levels = [frequent]
     # A frequent set of one more skill needs that many frequent subsets of the present size.
     while count > len(levels):
-        sets = _grown(sets.join(broadcast_if_small(frequent), "skill_set", "left_semi"))
+        growing = sets.where(F.size("skills") > 0)
+        sets = _grown(checkpointed(with_key_in(growing, frequent, "skill_set", spread_by="skills")))
         frequent, count = frequent_among(sets)
         levels.append(frequent)
     return union_all(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import applications, funnel, quality
 from hireloom.operators.keyed import upsert_by_key, with_upsert_action
+from hireloom.operators.ordering import with_global_rank
 from hireloom.session import run_together
 from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange
 from hireloom.sources.schemas import (
@@ -78,12 +79,12 @@ def load_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = output_folder(spark, out_dir)
     submitted = read_table(spark, data_dir, APPLICATIONS)
-    current = checkpointed(applications.current_submissions(submitted))
-    entries = applications.explode_stage_history(current)
+    current = with_global_rank(applications.current_submissions(submitted), ["id"])
+    entries = applications.numbered_stage_history(current)
     candidates, history, rejected = run_together(
         spark,
         lambda: write_table(applications.summarize_candidates(current), out_dir, CANDIDATES),
-        lambda: write_table(applications.with_entry_ids(entries), out_dir, STAGE_TRANSITIONS),
+        lambda: write_table(entries, out_dir, STAGE_TRANSITIONS),
         lambda: _quarantine(submitted, out_dir),
     )
     report = write_table(_load_report(candidates, history, rejected), out_dir, LOAD_REPORT)

@@ -42,7 +42,8 @@ def test_a_load_writes_matching_tables_and_the_same_ones_again(spark, awkward_di
     first = candidates, history, rejected = list(map(records, read_tables(spark, out, *written)))
 
     assert len(history) == len(sql_records(awkward_dir, loading_sql.STAGE_HISTORY))
-    assert sorted(row["id"] for row in history) == list(range(1, len(history) + 1))
+    by_id = {row["id"]: (row["candidate_id"], row["stage_order"]) for row in history}
+    assert len(by_id) == len(history) and sorted(by_id) == sorted(by_id, key=by_id.get)
     assert set(tuples(reconcile_stage_history(spark, out), "problem")) == {("backwards",)}
     assert len(rejected) == len(sql_records(awkward_dir, loading_sql.REJECTED_SUBMISSIONS))
     stages = Counter(row["current_stage"] for row in candidates)
