@@ -15,6 +15,7 @@ from hireloom.plans import (
     predictions,
     progress,
     quality,
+    retention,
     scoring,
     screening,
     sourcing,
@@ -25,6 +26,7 @@ from hireloom.streaming import screening as live_screening
 
 _JOB_MODULES = (
     loading,
+    retention,
     quality,
     funnel,
     progress,

@@ -4,7 +4,7 @@ A request may have been tried many times. The latest response with a valid body
 it is picked by aggregation, so an account that is polled all day is shuffled once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from hireloom.functions.payloads import (
 )
 from hireloom.operators.keyed import latest_per_key
 from hireloom.operators.ordering import sorted_slices, with_neighbours
-from hireloom.sources.schemas import GITHUB_PROFILES
+from hireloom.sources.schemas import GITHUB_PROFILES, GITHUB_REPOS
 from hireloom.sources.scratch import checkpointed
 
 # What a crawl asks for: up to three pages of a hundred repositories, and the languages of ten.
@@ -71,16 +71,21 @@ def profile_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parsed_profiles(profile_payloads: DataFrame) -> DataFrame:
+    """The responses with a ``body``. A job that caches them parses each once for all its uses."""
+    return with_body(profile_payloads, PROFILE_BODY).drop("payload")
+
+
 def normalize_profiles(profile_payloads: DataFrame) -> DataFrame:
     """The newest profile of each login, with the name as ``requested`` and its fetch."""
-    responses = profile_rows(with_body(profile_payloads, PROFILE_BODY))
+    responses = profile_rows(parsed_profiles(profile_payloads))
     return latest_per_key(responses, ["username"], FETCH_ORDER)
 
 
 def skipped_usernames(profile_payloads: DataFrame) -> DataFrame:
     """The requested names for which no profile ever came, with the status of the last attempt."""
     return (
-        with_body(profile_payloads, LOGIN_BODY)
+        parsed_profiles(profile_payloads)
         .groupBy("username")
         .agg(
             F.max_by("status", F.struct(*FETCH_ORDER)).alias("last_status"),
@@ -91,20 +96,26 @@ def skipped_usernames(profile_payloads: DataFrame) -> DataFrame:
     )
 
 
-def _listings(repo_pages: DataFrame, body_type: str, per_page: int, max_pages: int) -> DataFrame:
+def _listings(
+    repo_pages: DataFrame,
+    body_type: str,
+    per_page: int,
+    max_pages: int,
+    slimmed: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Per username, the ``items`` of its listing and the numbers of its ``open_pages``.
 
     A page belongs to the listing if all pages before it are full, and is open if it is unanswered.
+    Items are ``slimmed`` before the pages are sorted and shuffled.
     """
     numbers = range(1, max_pages + 1)
     on_page = {number: F.col("page") == number for number in numbers}
-    pages = (
-        with_body(repo_pages.where(F.col("page").between(1, max_pages)), body_type)
-        .groupBy("username")
-        .agg(
-            *[_latest_body(on_page[n]).alias(f"body_{n}") for n in numbers],
-            *[F.bool_or(on_page[n] & _is_answer()).alias(f"answered_{n}") for n in numbers],
-        )
+    parsed = with_body(repo_pages.where(F.col("page").between(1, max_pages)), body_type)
+    if slimmed:
+        parsed = parsed.withColumn("body", F.transform("body", slimmed))
+    pages = parsed.groupBy("username").agg(
+        *[_latest_body(on_page[n]).alias(f"body_{n}") for n in numbers],
+        *[F.bool_or(on_page[n] & _is_answer()).alias(f"answered_{n}") for n in numbers],
     )
     belongs, bodies, is_open = F.lit(True), [], {}
     for number in numbers:
@@ -118,18 +129,30 @@ def _listings(repo_pages: DataFrame, body_type: str, per_page: int, max_pages: i
     )
 
 
+def _is_own(item: Column) -> Column:
+    return item["name"].isNotNull() & ~item["fork"].eqNullSafe(True)
+
+
 def repo_listings(
     repo_pages: DataFrame, per_page: int = PER_PAGE, max_pages: int = MAX_PAGES
 ) -> DataFrame:
-    """``(username, items)``: the pages joined, up to a missing one or the end of a short one."""
-    return _listings(repo_pages, REPO_PAGE_BODY, per_page, max_pages).select("username", "items")
+    """``(username, items)``: the pages joined, up to a missing one or the end of a short one.
+
+    Descriptions are cut. Forks and nameless items are nulls, which still count towards a full page.
+    """
+
+    def slimmed(item: Column) -> Column:
+        description = F.substring(F.coalesce(item["description"], F.lit("")), 1, DESCRIPTION_LENGTH)
+        return F.when(_is_own(item), item.withField("description", description))
+
+    return _listings(repo_pages, REPO_PAGE_BODY, per_page, max_pages, slimmed).drop("open_pages")
 
 
 def flatten_repo_pages(
     repo_pages: DataFrame, per_page: int = PER_PAGE, max_pages: int = MAX_PAGES
 ) -> DataFrame:
     """Every listed item, forks included, as ``(username, position, repo)``, numbered from 1."""
-    items = repo_listings(repo_pages, per_page, max_pages).select(
+    items = _listings(repo_pages, REPO_PAGE_BODY, per_page, max_pages).select(
         "username", F.posexplode_outer("items").alias("position", "repo")
     )
     return items.where(F.isnotnull("position")).withColumn("position", F.col("position") + 1)
@@ -137,18 +160,17 @@ def flatten_repo_pages(
 
 def _own_repos() -> Column:
     """The listed ``items`` that have a name and aren't forks."""
-    return F.filter("items", lambda item: item["name"].isNotNull() & ~item["fork"].eqNullSafe(True))
+    return F.filter("items", _is_own)
 
 
 def normalize_repos(listings: DataFrame) -> DataFrame:
     """One row per own repository of a listing, with its ``position`` among them from 1."""
     owner = [name for name in listings.columns if name != "items"]
-    description = F.substring(F.coalesce("repo.description", F.lit("")), 1, DESCRIPTION_LENGTH)
     return listings.select(*owner, F.posexplode(_own_repos()).alias("index", "repo")).select(
         *owner,
         (F.col("index") + 1).alias("position"),
         F.col("repo.name").alias("repo_name"),
-        description.alias("description"),
+        "repo.description",
         "repo.language",
         count_field("repo.stargazers_count").alias("stars"),
         count_field("repo.forks_count").alias("forks"),
@@ -222,6 +244,42 @@ def ingest_summary(tables: DeveloperTables) -> DataFrame:
     return summary
 
 
+def merged_rows(stored: DataFrame, fetched: DataFrame, logins: DataFrame) -> DataFrame:
+    """``stored`` with all rows of the ``logins`` replaced by ``fetched``, under ids that are new."""
+    kept = stored.join(logins, "username", "left_anti")
+    if "id" in stored.columns:
+        first_free = F.zeroifnull(stored.agg(F.max("id")).scalar()) + 1
+        fetched = fetched.withColumn("id", F.col("id") + first_free)
+    return kept.unionByName(fetched)
+
+
+def repo_changes(before: DataFrame, merged: DeveloperTables, logins: DataFrame) -> DataFrame:
+    """Per repository, its rows and stars before and after a merge of the ``logins``' crawl."""
+    key = list(GITHUB_REPOS.key)
+    old, new = (
+        rows.groupBy(*key).agg(
+            F.count("*").alias(f"rows_{side}"), F.max("stars").alias(f"stars_{side}")
+        )
+        for side, rows in (("before", before), ("after", merged.repos))
+    )
+    code = merged.languages.groupBy(*key).agg(F.sum("bytes").alias("language_bytes"))
+    action = (
+        F.when(F.isnull("fetched"), "kept")
+        .when(F.col("rows_before") == 0, "added")
+        .when(F.col("rows_after") == 0, "removed")
+        .otherwise("replaced")
+    )
+    counts = ["rows_before", "rows_after"]
+    return (
+        old.join(new, key, "full")
+        .join(code, key, "left")
+        .join(logins.withColumn("fetched", F.lit(True)), "username", "left")
+        .fillna(0, [*counts, "language_bytes"])
+        .withColumn("action", action)
+        .select(*key, "action", *counts, "stars_before", "stars_after", "language_bytes")
+    )
+
+
 def pending_fetches(
     profile_payloads: DataFrame, repo_pages: DataFrame, language_payloads: DataFrame
 ) -> DataFrame:
@@ -263,7 +321,7 @@ def profile_history(
     profile_payloads: DataFrame, tracked: Sequence[str] = TRACKED_PROFILE_FIELDS
 ) -> DataFrame:
     """A slowly changing dimension: one version for each run of equal ``tracked`` values."""
-    responses = profile_rows(with_body(profile_payloads, PROFILE_BODY))
+    responses = profile_rows(parsed_profiles(profile_payloads))
     timeline = sorted_slices(
         responses.select("username", *FETCH_ORDER, *tracked).distinct(), ["username", *FETCH_ORDER]
     )

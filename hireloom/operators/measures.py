@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.hiring import applied_month, is_hired, month_label
 from hireloom.functions.numbers import percent
+from hireloom.operators.joins import look_up
 
 DASHBOARD_DIMENSIONS = ("department", "source", "location", "month")
 
@@ -65,3 +66,20 @@ def dashboard_measures(candidates: DataFrame) -> DataFrame:
         .agg(*sums)
         .select(*DASHBOARD_DIMENSIONS, "candidates", _conversion_rate(), _weighted_time())
     )
+
+
+def candidate_overview(candidates: DataFrame, transitions: DataFrame, slices: DataFrame) -> DataFrame:
+    """Per id that is stored or has a history: where it stands, and its department's conversion."""
+    by_department = slices.where("source IS NULL AND location IS NULL AND month IS NULL").selectExpr(
+        "department", "conversion_rate AS department_conversion_rate"
+    )
+    stored = candidates.selectExpr("id AS candidate_id", "department", "current_stage")
+    histories = transitions.groupBy("candidate_id").agg(
+        F.count("*").alias("transitions"), F.max("entered_date").alias("last_entered_date")
+    )
+    return (
+        look_up(stored, by_department, "department", spread_by="candidate_id")
+        .join(histories, "candidate_id", "full")
+        .fillna({"transitions": 0})
+        .select(*stored.columns, "transitions", "last_entered_date", "department_conversion_rate")
+    )

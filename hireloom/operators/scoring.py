@@ -125,14 +125,3 @@ def developer_scores(
     return score_breakdown(profiles, repos, languages, as_of).select(
         "username", *SCORES, F.localtimestamp().alias("computed_at")
     )
-
-
-def keep_time_of_unchanged(scores: DataFrame, stored: DataFrame) -> DataFrame:
-    """``scores`` with the stored ``computed_at`` where nothing changed, so reruns alter no row."""
-    before = stored.select(
-        "username", F.struct(*SCORES).alias("before"), F.col("computed_at").alias("since")
-    )
-    since = F.when(F.col("before") == F.struct(*SCORES), F.col("since"))
-    return scores.join(before, "username", "left").select(
-        "username", *SCORES, F.coalesce(since, "computed_at").alias("computed_at")
-    )

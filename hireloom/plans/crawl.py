@@ -1,14 +1,17 @@
 """Jobs over the API responses that a developer crawl has landed."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators import crawl
+from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import upsert_by_key
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
+    DEVELOPER_TABLES,
     GITHUB_LANGUAGES,
     GITHUB_PROFILES,
     GITHUB_REPOS,
@@ -19,7 +22,7 @@ from hireloom.sources.schemas import (
     RESPONSE_TABLES,
     SKIPPED_USERNAMES,
 )
-from hireloom.sources.scratch import checkpointed, output_folder
+from hireloom.sources.scratch import cached, checkpointed, output_folder
 from hireloom.sources.tables import read_table, read_tables, writable_copy, write_table
 
 log = logging.getLogger(__name__)
@@ -67,14 +70,15 @@ def ingest_developers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     profile_payloads, repo_pages, language_payloads = read_tables(spark, data_dir, *RESPONSE_TABLES)
-    fresh = crawl.ingest_developers(profile_payloads, repo_pages, language_payloads)
-    *written, _ = run_together(
-        spark,
-        lambda: write_table(fresh.profiles, out_dir, GITHUB_PROFILES),
-        lambda: write_table(fresh.repos, out_dir, GITHUB_REPOS),
-        lambda: write_table(fresh.languages, out_dir, GITHUB_LANGUAGES),
-        lambda: _report_skipped(profile_payloads, out_dir),
-    )
+    with cached(crawl.parsed_profiles(profile_payloads)):
+        fresh = crawl.ingest_developers(profile_payloads, repo_pages, language_payloads)
+        *written, _ = run_together(
+            spark,
+            lambda: write_table(fresh.profiles, out_dir, GITHUB_PROFILES),
+            lambda: write_table(fresh.repos, out_dir, GITHUB_REPOS),
+            lambda: write_table(fresh.languages, out_dir, GITHUB_LANGUAGES),
+            lambda: _report_skipped(profile_payloads, out_dir),
+        )
     return crawl.ingest_summary(crawl.DeveloperTables(*written))
 
 
@@ -93,6 +97,30 @@ def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(merged, out_dir, GITHUB_PROFILES)
 
 
+def merge_developer_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the three stored developer tables up to date with a later crawl.
+
+    A fetched developer's rows replace all that were stored under the login. The first run copies
+    the tables from ``data_dir``. Each is replaced whole, so after a stop the job is simply run
+    again. Returns for each repository whether it was added, removed, replaced or kept.
+    """
+    out_dir = output_folder(spark, out_dir)
+    *stored, fetched = run_together(
+        spark,
+        *[partial(writable_copy, spark, data_dir, out_dir, table) for table in DEVELOPER_TABLES],
+        lambda: crawl.ingest_developers(*read_tables(spark, data_dir, *RESPONSE_TABLES)),
+    )
+    logins = broadcast_if_small(fetched.profiles.select("username"))
+    writes = [
+        partial(write_table, crawl.merged_rows(old, new, logins), out_dir, table)
+        for old, new, table in zip(stored, fetched, DEVELOPER_TABLES)
+    ]
+    merged = crawl.DeveloperTables(*run_together(spark, *writes))
+    return crawl.repo_changes(crawl.DeveloperTables(*stored).repos, merged, logins)
+
+
 def pending_fetches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store in ``pending_fetches`` the requests from which an interrupted crawl should resume."""
     pending = crawl.pending_fetches(*read_tables(spark, data_dir, *RESPONSE_TABLES))

@@ -107,6 +107,26 @@ SELECT username, public_repos, followers,
 FROM new_profiles p
 """
 
+REPO_CHANGES = f"""
+WITH {INGESTED_TABLES}, logins AS (SELECT username FROM new_profiles),
+sides AS (
+    SELECT username, repo_name, stars, true AS was, username NOT IN (FROM logins) AS stays
+    FROM github_repos
+    UNION ALL SELECT username, repo_name, stars, false, true FROM new_repos
+), code AS (
+    SELECT username, repo_name, bytes FROM github_languages ANTI JOIN logins USING (username)
+    UNION ALL SELECT username, repo_name, bytes FROM new_languages
+)
+SELECT username, repo_name,
+       CASE WHEN username NOT IN (FROM logins) THEN 'kept' WHEN NOT bool_or(was) THEN 'added'
+            WHEN NOT bool_or(stays) THEN 'removed' ELSE 'replaced' END AS action,
+       count(*) FILTER (was) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       max(stars) FILTER (was) AS stars_before, max(stars) FILTER (stays) AS stars_after,
+       (SELECT coalesce(sum(bytes), 0)::BIGINT FROM code
+        WHERE code.username = sides.username AND code.repo_name = sides.repo_name) AS language_bytes
+FROM sides GROUP BY username, repo_name
+"""
+
 _ANSWERED = "status = 404 OR json_valid(payload)"
 
 PENDING_FETCHES = f"""

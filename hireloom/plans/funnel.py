@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import funnel, measures, publishing
+from hireloom.session import run_together
+from hireloom.sources import filesystem
 from hireloom.sources.exports import read_report_lines
 from hireloom.sources.schemas import CANDIDATES, DASHBOARD_MEASURES, STAGE_TRANSITIONS
 from hireloom.sources.scratch import output_folder
-from hireloom.sources.tables import read_table, read_tables, write_table
+from hireloom.sources.tables import publish_table, read_table, read_tables, write_table
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,24 @@ def refresh_dashboard_measures(
     """Replace ``dashboard_measures``, in which the dashboard looks up any slice it shows."""
     slices = measures.dashboard_measures(read_table(spark, data_dir, CANDIDATES))
     return write_table(slices, output_folder(spark, out_dir), DASHBOARD_MEASURES)
+
+
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the candidates, their history and the measures where outside tools can read them.
+
+    Each lies at ``<out_dir>/<name>.parquet`` as plain Parquet, and is swapped in only when it is
+    complete. Returns a line per candidate, joined from the published tables as a dashboard would.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if filesystem.full_uri(spark, out_dir) == filesystem.full_uri(spark, data_dir):
+        raise ValueError("publish to another folder than the one that is read")
+    candidates, transitions = read_tables(spark, data_dir, CANDIDATES, STAGE_TRANSITIONS)
+    published = run_together(
+        spark,
+        lambda: publish_table(candidates, out_dir, CANDIDATES),
+        lambda: publish_table(transitions, out_dir, STAGE_TRANSITIONS),
+        lambda: publish_table(measures.dashboard_measures(candidates), out_dir, DASHBOARD_MEASURES),
+    )
+    return measures.candidate_overview(*published)

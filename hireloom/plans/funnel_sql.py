@@ -99,3 +99,13 @@ SELECT department, source, location, month, count(*) AS candidates, {_CONVERSION
 FROM (SELECT *, strftime(applied_date, '%Y-%m') AS month FROM candidates)
 GROUP BY CUBE (department, source, location, month)
 """
+
+CANDIDATE_OVERVIEW = f"""
+SELECT coalesce(id, candidate_id) AS candidate_id, department, current_stage,
+       coalesce(transitions, 0) AS transitions, last_entered_date,
+       conversion_rate AS department_conversion_rate
+FROM candidates
+JOIN (SELECT department, {_CONVERSION} FROM candidates GROUP BY department) USING (department)
+FULL JOIN (SELECT candidate_id, count(*) AS transitions, max(entered_date) AS last_entered_date
+           FROM stage_transitions GROUP BY candidate_id) ON id = candidate_id
+"""

@@ -88,7 +88,8 @@ def rescore_refetched_developers(
 ) -> DataFrame:
     """Update ``github_scores`` for the developers of a new crawl and leave all others alone.
 
-    Where ``out_dir`` has no scores yet, the stored developers are scored first. Returns the table
+    Where ``out_dir`` has no scores yet, the stored developers are scored first. Every fetched
+    developer is stamped with the time of the run, also if the scores stay. Returns the table
     with each row's previous overall score and whether it was inserted, replaced or kept.
     """
     out_dir = output_folder(spark, out_dir)
@@ -104,8 +105,7 @@ def rescore_refetched_developers(
         return checkpointed(scoring.developer_scores(*crawled, as_of))
 
     old, new = run_together(spark, stored_scores, crawled_scores)
-    updates = scoring.keep_time_of_unchanged(new, old)
-    merged = write_table(upsert_by_key(old, updates, GITHUB_SCORES.key), out_dir, GITHUB_SCORES)
+    merged = write_table(upsert_by_key(old, new, GITHUB_SCORES.key), out_dir, GITHUB_SCORES)
     previous = old.select("username", F.col("overall_score").alias("previous_overall_score"))
     outcome = with_upsert_action(merged.drop("computed_at"), previous, new, GITHUB_SCORES.key)
     unchanged = F.when(F.col("action") == "kept", F.col("overall_score"))

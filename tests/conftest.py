@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hireloom.session import build_session
 from tests.awkward import AwkwardTables
-from tests.support import AS_ON_A_CLUSTER, INPUT_TABLES, deliver
+from tests.support import AS_ON_A_CLUSTER, INPUT_TABLES, assert_scales, deliver
 
 
 @pytest.fixture(scope="session")
@@ -24,16 +25,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A few thousand candidates with everything that belongs to them."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Enough rows to measure how good a model or an approximation is."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +86,16 @@ def settings(spark):
 @pytest.fixture
 def as_on_a_cluster(settings):
     settings(AS_ON_A_CLUSTER)
+
+
+@pytest.fixture(scope="module")
+def checked_inner_plans(spark):
+    """Hold every plan that a job checkpoints or writes to ``assert_scales``; its result hides them."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda rows: assert_scales(rows) or checkpoint(rows))
+        patch.setattr(
+            DataFrameWriter, "parquet", lambda self, path: assert_scales(self._df) or write(self, path)
+        )
+        yield

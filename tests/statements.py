@@ -8,6 +8,7 @@ from hireloom.plans import (
     openings_sql,
     progress_sql,
     quality_sql,
+    retention_sql,
     scoring_sql,
     screening_sql,
     sourcing_sql,
@@ -23,6 +24,7 @@ STATEMENTS = {
     "append_stage_history": loading_sql.APPENDED_HISTORY,
     "merge_applications": loading_sql.MERGED_CANDIDATES,
     "reload_candidate_exports": loading_sql.RELOADED_CANDIDATES,
+    "purge_expired_applicants": retention_sql.RETAINED_CONTACT_DETAILS,
     "table_counts": quality_sql.TABLE_COUNTS,
     "check_constraints": quality_sql.CONSTRAINT_VIOLATIONS,
     "reconcile_stage_history": quality_sql.HISTORY_PROBLEMS,
@@ -38,6 +40,7 @@ STATEMENTS = {
     "conversion_rate": funnel_sql.CONVERSION_RATE,
     "weighted_time_to_hire": funnel_sql.WEIGHTED_TIME_TO_HIRE,
     "refresh_dashboard_measures": funnel_sql.DASHBOARD_MEASURES,
+    "publish_dashboard_tables": funnel_sql.CANDIDATE_OVERVIEW,
     "department_bottlenecks": progress_sql.DEPARTMENT_BOTTLENECKS,
     "step_conversion": progress_sql.STEP_CONVERSION,
     "weekly_stage_snapshot": progress_sql.WEEKLY_STAGE_SNAPSHOT,
@@ -58,6 +61,7 @@ STATEMENTS = {
     "recent_repos": crawl_sql.RECENT_REPOS,
     "repo_language_shares": crawl_sql.REPO_LANGUAGE_SHARES,
     "upsert_profiles": crawl_sql.UPSERTED_PROFILES,
+    "merge_developer_crawl": crawl_sql.REPO_CHANGES,
     "pending_fetches": crawl_sql.PENDING_FETCHES,
     "profile_history": crawl_sql.PROFILE_HISTORY,
     "ingest_and_score_developers": scoring_sql.RANKED_CRAWLED_SCORES,

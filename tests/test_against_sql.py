@@ -23,7 +23,7 @@ SORTED_RESULTS = {
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark):
+def runs(request, spark, checked_inner_plans):
     """A folder and the pending rows of each selected job. Small jobs go faster several at once."""
     folder = request.getfixturevalue(f"{request.param}_dir")
     session = spark.newSession()

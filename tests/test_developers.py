@@ -166,7 +166,29 @@ def test_rescoring_keeps_other_rows_and_can_be_repeated(spark, awkward_dir, tmp_
     assert all(new[name] == old[name] for name in actions if actions[name] == "kept")
 
     scoring_jobs.rescore_refetched_developers(spark, awkward_dir, out)
-    assert_same_records(records(read_table(spark, out, schemas.GITHUB_SCORES)), list(new.values()))
+    again = records(read_table(spark, out, schemas.GITHUB_SCORES))
+    assert len(again) == len(new)
+    for row in again:
+        before = new[row["username"]]
+        assert row | {"computed_at": before["computed_at"]} == before
+        assert (row["computed_at"] > before["computed_at"]) == (actions[row["username"]] != "kept")
+
+
+def test_merged_tables_score_like_a_rescoring_and_merge_again_unchanged(
+    spark, awkward_dir, tmp_path
+):
+    def merged():
+        crawl_jobs.merge_developer_crawl(spark, awkward_dir, str(tmp_path))
+        tables = [records(read_table(spark, str(tmp_path), t)) for t in schemas.DEVELOPER_TABLES]
+        for rows in tables[1:]:
+            assert len({row.pop("id") for row in rows}) == len(rows)
+        return tables
+
+    for first, second in zip(merged(), merged()):
+        assert_same_records(second, first)
+    scores = scoring_jobs.score_developers(spark, str(tmp_path)).drop("computed_at")
+    rescored = scoring_jobs.rescore_refetched_developers(spark, awkward_dir)
+    assert_same_records(records(scores), records(rescored.select(*scores.columns)))
 
 
 def test_upserting_profiles_twice_changes_nothing(spark, awkward_dir, tmp_path):

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a job survives a large input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hireloom.catalog import JOBS
 from tests.statements import STATEMENTS
+from tests.support import assert_scales
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -62,3 +64,10 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("time_to_hire")
     assert "EqualTo(current_stage,Hired)" in plan
     assert "struct<department:string,current_stage:string,time_in_pipeline_days:int>" in plan
+
+
+def test_the_jobs_without_sql_scale_too(spark, sample_dir, checked_inner_plans):
+    jobs = sorted(JOBS.keys() - STATEMENTS.keys() - {"import_candidate_exports"})
+    session = spark.newSession()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda job: assert_scales(JOBS[job](session, sample_dir)), jobs))
