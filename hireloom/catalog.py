@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,16 @@ _JOB_MODULES = (
     live_screening,
 )
 
-# Every public function of a job module is a job, and takes a session and a data folder first.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that return a DataFrame. Each takes a session and a data folder first."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if member.__annotations__.get("return") is DataFrame
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -45,33 +45,39 @@ _OPTIONS = {
 }
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: Callable, known: Mapping) -> None:
     parameters = dict(inspect.signature(job).parameters)
     del parameters["spark"]
     if parameters.pop("pace", None):
         parameters |= inspect.signature(Pace).parameters
     for name, parameter in parameters.items():
-        option = {"default": parameter.default, **_OPTIONS[name]}
+        option = {"default": parameter.default, **known[name]}
         if parameter.default and not option.get("required"):
             option["help"] += " (default: %(default)s)"
         command.add_argument(f"--{name.replace('_', '-')}", **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hireloom", description="Recruiting analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+def build_parser(
+    program: str = "hireloom",
+    description: str = "Recruiting analytics on Spark.",
+    jobs: Mapping[str, Callable] = JOBS,
+    more_options: Mapping[str, dict] | None = None,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        _add_job_options(command, job)
+        command.set_defaults(command=job)
+        _add_job_options(command, job, {**_OPTIONS, **(more_options or {})})
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[options.pop("command")], options.pop("save"), options.pop("show")
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    options = vars(parser.parse_args(argv))
+    job, save, show = options.pop("command"), options.pop("save"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -84,3 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = spark.read.parquet(save)
     if show:
         result.show(show, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run(build_parser(), argv)

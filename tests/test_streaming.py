@@ -59,9 +59,10 @@ def test_shuffled_batches_and_a_crash_change_nothing(
     write_version = live_table.write_version
 
     def write_and_crash(rows, folder, table, batch_id, *layout):
-        write_version(rows, folder, table, batch_id, *layout)
+        written = write_version(rows, folder, table, batch_id, *layout)
         if batch_id == 1:
             raise OSError("the machine went down")
+        return written
 
     deliver_quarters(awkward_dir, inbox, STREAMED_TABLES[job], 0, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went down"):
