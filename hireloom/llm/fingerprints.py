@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.expressions import evaluated_once
 from hireloom.llm.expressions import indices, let, or_empty, total
 
-_PARAGRAPH = r"(?:[^\n]{1,160}+[^\n]*?(?:[.!?] |。|\n|\z)|\n)[\r\n]*+"
+_PARAGRAPH = r"(?:[^\n]{1,60}+[^\n]*?(?:[.!?] |。|\n|\z)|\n)[\r\n]*+"
 _HASH_DIGITS = 64
 
 
