@@ -28,7 +28,7 @@ from hireloom.sources.taxonomy import Skill
 
 # Labels and skills are hashed to coefficients, of which there are this many per distinct term, so
 # that few terms share one.
-COEFFICIENTS_PER_TERM = 16
+COEFFICIENTS_PER_TERM = 3
 # The ridge penalty on the summed loss. It is fixed, so the more rows there are, the less it holds
 # the coefficients back.
 RIDGE = 20.0
@@ -77,7 +77,7 @@ def _predict(
 
     every_term = examples.select(F.explode("terms").alias("term"))
     n_terms = every_term.agg(F.approx_count_distinct("term")).first()[0]
-    width = min(COEFFICIENTS_PER_TERM << n_terms.bit_length(), _MAX_COEFFICIENTS)
+    width = min(COEFFICIENTS_PER_TERM * max(n_terms, 1_000), _MAX_COEFFICIENTS)
     encoders = (
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=width),
         VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),
@@ -90,7 +90,7 @@ def _predict(
         # The assembler names each coefficient in the metadata, which every task would be sent.
         return rows.withMetadata("features", {})
 
-    fitting = {"standardization": False, "tol": 1e-5}
+    fitting = {"standardization": False, "maxIter": 30}
     if family == "binomial":
         regression = LogisticRegression(regParam=RIDGE / rows, **fitting)
         predicted = vector_to_array(F.col("probability"))[1]
