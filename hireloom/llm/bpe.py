@@ -1,8 +1,8 @@
 """Byte-level BPE that encodes repeated content once.
 
-Texts are cut wherever a rolling hash of the last bytes says so. A passage is thus cut alike in every
-document that holds it. Chunks that occur more than once in the corpus are found by a shuffle of
-their hashes and encoded once. A document is its chunks' tokens in a row, with each join re-encoded
+Texts are cut wherever a rolling hash of the last bytes says so. A passage is thus cut alike in
+every document that holds it. Chunks that occur twice or more in the corpus are found by a shuffle
+of hashes and encoded once. A document is its chunks' tokens in a row, with each join re-encoded
 in a widening window until the new tokens agree with the old ones at both edges.
 
 The result is exactly that of encoding the whole text.
@@ -150,7 +150,7 @@ def _digest(chunk: bytes) -> int:
 
 
 def repeated_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(digest, size, copies, doc_id)`` of each chunk that occurs twice, and a document with it."""
+    """``(digest, size, copies, doc_id)`` of each chunk that occurs twice, and one holder."""
 
     def list_chunks(texts: list[str]) -> Iterator[tuple]:
         for text in texts:
@@ -247,7 +247,8 @@ def encode_documents(
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(read_vocabulary(tokenizer_path))
-    shared = context.broadcast(encode_shared_chunks(docs, vocabulary, chunk_bytes, max_shared_bytes))
+    reusable = encode_shared_chunks(docs, vocabulary, chunk_bytes, max_shared_bytes)
+    shared = context.broadcast(reusable)
 
     def start_task() -> TextWork:
         codec = Codec(*vocabulary.value)

@@ -166,7 +166,7 @@ def format_chats(
     so no row or task holds an endless conversation; its segments in order are its whole text.
 
     - ``formatted``: the text, with ``n_turns`` turns.
-    - ``loss_spans``: the ``start`` (from 1) and ``length`` in code points of each assistant message.
+    - ``loss_spans``: the ``start`` (from 1) and ``length`` in code points of each assistant turn.
     - ``attachments``: ``turn``, ``part``, ``type``, ``uri`` and ``tokens``, in placeholder order.
     - ``n_tokens``: the length with every placeholder expanded.
 
@@ -208,8 +208,9 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
     def parsed(turn: Column) -> Column:
         inside = F.substr(turn, F.lit(len(template.turn_start) + 1))
-        role, text = (F.substring_index(inside, template.role_end, side) for side in (1, -1))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        halves = (F.substring_index(inside, template.role_end, side) for side in (1, -1))
+        role, text = map(template.unescape, halves)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), parsed)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import constant, evaluated_once
-from hireloom.llm.expressions import indices, let, or_empty
+from hireloom.llm.expressions import indices, or_empty
 from hireloom.operators.keyed import union_all
 from hireloom.sources.scratch import checkpointed
 

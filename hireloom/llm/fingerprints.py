@@ -1,6 +1,6 @@
 """Merkle fingerprints of documents, with built-in functions only.
 
-The leaves are paragraphs: lines with the line breaks after them, so a text is exactly its paragraphs
+The leaves are paragraphs: lines with the line breaks after them, so a text is exactly its leaves
 in a row. To locate edits in text that lost its breaks, a long line is also cut at a sentence end.
 A section is a run of paragraphs that ends at a blank line, or after a paragraph whose hash says so,
 about one in eight. As content decides the borders, an insertion leaves distant sections alone. A

@@ -59,7 +59,7 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. A fifth is held out of training, to measure the model."""
+    """Score every document for toxicity. A fifth is held out, to measure the model on."""
     docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
     model = toxicity.train_classifier(docs, read_table(spark, data_dir, LABELS).where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
@@ -83,7 +83,7 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language. A quarter is held out of training, to measure the model."""
+    """Predict every document's language. A quarter is held out, to measure the model on."""
     held_out = in_fold(2, 4)
     parsers = language_id.train_parsers(read_table(spark, data_dir, DOCUMENTS).where(~held_out))
     identified = language_id.identify_languages(_documents(spark, data_dir), parsers)

@@ -110,7 +110,7 @@ class LicenseMatcher:
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Per row: ``doc_id``, its best ``license`` with ``category`` and ``dice``, and all ``findings``.
+    """Per row: ``doc_id``, its best ``license`` with ``category`` and ``dice``, and ``findings``.
 
     A finding is a licence with its best passage, given by ``start`` from 1 and ``chars``. They are
     ordered by evidence, then coefficient, then name. The whole text is searched. One that is null,

@@ -120,7 +120,7 @@ def starter_findings(spark: SparkSession, rows: int = 4_000, seed: int = 0) -> D
     labels, befores, candidates = zip(*_kinds())
     kind = _number("kind", len(labels))
     is_secret = constant(labels, "array<boolean>")[kind]
-    # Any kind of finding turns up anywhere, but secrets lean to settings and the others to examples.
+    # Any finding turns up anywhere, but secrets lean to settings and the others to examples.
     everywhere = _PATHS + _SETTINGS_PATHS + _EXAMPLE_PATHS
     path = F.when(is_secret, _one_of("path", everywhere + _SETTINGS_PATHS)).otherwise(
         _one_of("path", everywhere + _EXAMPLE_PATHS)

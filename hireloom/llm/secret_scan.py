@@ -1,8 +1,8 @@
 """Finding and redacting credentials, with built-in functions only.
 
 One generous pattern finds candidates. A random forest, trained on labelled findings, then removes
-the false positives: checksums, identifiers, placeholders and the like. The forest is compiled into a
-SQL expression, so texts are scanned and redacted where they are read.
+the false positives: checksums, identifiers, placeholders and the like. The forest is compiled into
+a SQL expression, so texts are scanned and redacted where they are read.
 """
 
 import re
@@ -35,12 +35,13 @@ _BEFORE_CHARS, _AFTER_CHARS = 48, 24
 # Words that make up identifiers, paths and placeholders, and that random keys lack.
 DICTIONARY = """
 access account admin api application array auth base bucket build cache change class client config
-content context controller create current data default delete demo docs dummy element env error event
-example factory fake false field file format function get handler here http image index input insert
-item key list load local manager message model module name none null number object options page
-password path placeholder private process project public read redacted release replace report request
-response sample secret server service session set settings source static store string system test
-text this time todo token true type update user util value version view with write your
+content context controller create current data default delete demo docs dummy element env error
+event example factory fake false field file format function get handler here http image index
+input insert item key list load local manager message model module name none null number object
+options page password path placeholder private process project public read redacted release
+replace report request response sample secret server service session set settings source static
+store string system test text this time todo token true type update user util value version view
+with write your
 """.split()
 
 # Words that announce a credential, and words that announce some other opaque value.

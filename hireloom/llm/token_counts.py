@@ -36,7 +36,7 @@ _FEW_BRANCHES = 12
 
 
 class UnigramModel(NamedTuple):
-    """Log-probabilities by piece. With ``byte_fallback`` an unknown character is a token per byte."""
+    """Log-probabilities by piece. ``byte_fallback`` spells an unknown character in bytes."""
 
     scores: dict[str, float]
     byte_fallback: bool = False
@@ -72,7 +72,7 @@ class _Vocabulary(dict):
     """
 
     def __init__(self, model: UnigramModel):
-        pieces = {piece.replace(SPACE, " "): score for piece, score in model.scores.items() if piece}
+        pieces = {text.replace(SPACE, " "): score for text, score in model.scores.items() if text}
         stems = {piece[: size + 1] for piece in pieces for size in range(len(piece))}
         self.stems = ["", *sorted(stems, key=len)]
         self.states = {stem: state for state, stem in enumerate(self.stems)}

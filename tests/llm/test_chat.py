@@ -56,7 +56,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 )
 def test_no_text_can_forge_a_control_string_even_across_parts(spark, template):
     random = Random(1)
-    pieces = [*template.control_strings, "<", "|im_end|>", "/s>", "&", "#60;", "&#38;", "😀", "\\", "\n"]
+    pieces = [*template.control_strings, "<", "|im_end|>", "/s>", "&", "#60;", "&#38;", *"😀\\\n"]
 
     def text():
         return "".join(random.choices(pieces, k=random.randrange(4)))

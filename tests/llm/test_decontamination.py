@@ -48,7 +48,7 @@ def test_copies_are_always_found_and_edited_ones_nearly_so(spark):
     passages = [item for item in items for _ in range(6)]
     verbatim = len(passages)
     passages += [writer.edited(item, edits) for item in items for edits in (1, 1, 1, 2, 4)]
-    texts = [f"{writer.text(n % 13)} {one.upper()}, {writer.text(9)}" for n, one in enumerate(passages)]
+    texts = [f"{writer.text(n % 13)} {p.upper()}, {writer.text(9)}" for n, p in enumerate(passages)]
 
     sets = [shingles(item) for item in items]
     holders = Counter(shingle for one in sets for shingle in one)
@@ -92,5 +92,6 @@ def test_the_job_flags_the_documents_that_quote_an_item(spark, sample_dir):
     flagged = by_key(jobs.flag_benchmark_leaks(spark, sample_dir), "doc_id", "contaminated")
     assert any(flagged.values())
     assert flagged == {
-        doc: any(len(item & text) >= 0.8 * len(item) for item in items) for doc, text in texts.items()
+        doc: any(len(item & text) >= 0.8 * len(item) for item in items)
+        for doc, text in texts.items()
     }

@@ -9,7 +9,8 @@ from tests.support import by_key, tuples
 
 def trees_of(spark, texts):
     docs = with_clashing_columns(documents(spark, texts))
-    return [tree for _, tree in sorted(by_key(fingerprint_documents(docs), "doc_id", "tree").items())]
+    trees = by_key(fingerprint_documents(docs), "doc_id", "tree")
+    return [trees[number] for number in sorted(trees)]
 
 
 def lines(seed, count):

@@ -80,7 +80,9 @@ def test_an_empty_table_has_no_components(spark):
 def test_the_tree_keeps_exactly_the_pairs_that_the_bound_allows():
     random, threshold = np.random.default_rng(1), Fraction(4, 5)
     centres = random.poisson(random.uniform(1, 9, (12, 1)), (12, rtree.GROUPS))
-    left, right = (random.choice(centres, n) + random.poisson(0.4, (n, rtree.GROUPS)) for n in (150, 9))
+    left, right = (
+        random.choice(centres, n) + random.poisson(0.4, (n, rtree.GROUPS)) for n in (150, 9)
+    )
     for other in (right, left):
         bound = np.minimum(left[:, None], other).sum(axis=2)
         allowed = 5 * bound >= 4 * (left.sum(axis=1)[:, None] + other.sum(axis=1) - bound)

@@ -47,9 +47,7 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(large_sample_dir, LABELS)}
     rows = records(jobs.score_toxicity(spark, large_sample_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
-    clean, toxic = (
-        np.array([row["score"] for row in rows if row["held_out"] and truth.get(row["doc_id"]) == n])
-        for n in (0, 1)
-    )
+    held_out = [(truth.get(row["doc_id"]), row["score"]) for row in rows if row["held_out"]]
+    clean, toxic = (np.array([score for label, score in held_out if label == n]) for n in (0, 1))
     assert np.mean(toxic[:, None] > clean) > 0.93
     assert np.mean(toxic >= 0.5) > 0.8 and np.mean(clean >= 0.5) < 0.02
