@@ -46,7 +46,7 @@ _JOB_MODULES = (
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that return a DataFrame. Each takes a session and a data folder first."""
+    """The public functions that return a DataFrame. Each takes a session and a folder first."""
     return {
         name: member
         for module in modules

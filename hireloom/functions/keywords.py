@@ -74,7 +74,7 @@ def without_hits(text: Column, hits: Column | str) -> Column:
         F.sort_array(hits, asc=False), lambda hit: F.regexp_replace(hit, r"\p{Punct}", r"\\$0")
     )
     choices = F.concat_ws("|", quoted, F.lit("(?!)"))
-    pattern = F.concat(F.lit(f"[^{WORD_CHARACTERS}](?:"), choices, F.lit(f")(?![{WORD_CHARACTERS}])"))
+    pattern = F.format_string(f"[^{WORD_CHARACTERS}](?:%s)(?![{WORD_CHARACTERS}])", choices)
     return F.regexp_replace(_padded(text), pattern, "\n")
 
 

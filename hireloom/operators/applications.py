@@ -78,7 +78,7 @@ def explode_stage_history(
 
 
 def numbered_stage_history(ranked: DataFrame) -> DataFrame:
-    """The history of submissions that have a ``rank``, with ids that follow from it and the stage."""
+    """The history of submissions that have a ``rank``, with ids made of it and the stage."""
     entries = explode_stage_history(ranked, carried=["rank"])
     return entries.withColumn("id", (F.col("rank") - 1) * len(STAGES) + F.col("stage_order") + 1)
 

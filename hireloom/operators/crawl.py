@@ -245,7 +245,7 @@ def ingest_summary(tables: DeveloperTables) -> DataFrame:
 
 
 def merged_rows(stored: DataFrame, fetched: DataFrame, logins: DataFrame) -> DataFrame:
-    """``stored`` with all rows of the ``logins`` replaced by ``fetched``, under ids that are new."""
+    """``stored`` with all rows of the ``logins`` replaced by ``fetched``, under new ids."""
     kept = stored.join(logins, "username", "left_anti")
     if "id" in stored.columns:
         first_free = F.zeroifnull(stored.agg(F.max("id")).scalar()) + 1

@@ -68,7 +68,7 @@ def with_key_in(rows: DataFrame, wanted: DataFrame, key: str, spread_by: str) ->
 
 
 def covering_ranges(rows: DataFrame, key: str, count: int = 64) -> Column:
-    """A condition that holds for every value of the integer ``key`` in ``rows``, and for few others.
+    """A condition that holds for each value of the integer ``key`` in ``rows``, and few others.
 
     It is at most ``count`` ranges, which a scan of a table sorted by that key can skip between.
     """

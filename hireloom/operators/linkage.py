@@ -1,11 +1,11 @@
 """Linking candidates to developers, with whom they share no key (after Fellegi and Sunter, 1969).
 
-A link needs the same name, initials aside, in the developer's profile or login. Among namesakes, the
-same city and a listed skill that the developer writes speak for a link, and another city or no such
-skill speak against it. How much is learned from the data, without labelled pairs.
+A link needs the same name, initials aside, in the developer's profile or login. Among namesakes,
+the same city and a listed skill that the developer writes speak for a link, and another city or no
+such skill speak against it. How much is learned from the data, without labelled pairs.
 
-Candidates are never paired with all their namesakes: the developers are first reduced to one row per
-name and combination of traits, and candidates look those rows up.
+Candidates are never paired with all their namesakes: the developers are first reduced to one row
+per name and combination of traits, and candidates look those rows up.
 """
 
 import math
@@ -22,7 +22,7 @@ from hireloom.operators.sourcing import languages_written
 from hireloom.sources.scratch import checkpointed
 
 # What is assumed until the data says otherwise, and how many pairs that assumption is worth: that
-# the only two bearers of a name are one person, and that a trait of one person agrees, or by chance.
+# the only two bearers of a name are one person, and that a trait agrees for one or by chance.
 PRIOR_SAME_PERSON, PRIOR_PAIRS = 0.9, 20
 PRIOR_AGREEMENT, PRIOR_CHANCE, PRIOR_SIGHTINGS = 0.8, 0.1, 4
 
@@ -44,7 +44,7 @@ class _Odds(NamedTuple):
 
 
 def _name_key(name: Column) -> Column:
-    """A name without case, accents, punctuation, initials or word order; null if nothing is left."""
+    """A name without case, accents, punctuation, initials or word order; null if that is all."""
     words = F.regexp_extract_all(F.lower(without_accents(name)), F.lit(r"\p{L}{2,}|\p{Lo}"), 0)
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
 
@@ -143,7 +143,8 @@ def _with_blocks(rows: DataFrame, is_asking: bool) -> DataFrame:
     for trait in _TRAITS:
         filed = F.array(F.when(F.size(trait) > 0, _ANY).otherwise(_NONE))
         values = F.concat(trait, F.lit([_ANY, _NONE]) if is_asking else filed)
-        rows = rows.withColumn(f"has_{trait}", F.size(trait) > 0).withColumn(trait, F.explode(values))
+        rows = rows.withColumn(f"has_{trait}", F.size(trait) > 0)
+        rows = rows.withColumn(trait, F.explode(values))
     return rows.withColumn("block", F.concat_ws(",", "name_key", *_TRAITS))
 
 

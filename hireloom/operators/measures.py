@@ -68,9 +68,11 @@ def dashboard_measures(candidates: DataFrame) -> DataFrame:
     )
 
 
-def candidate_overview(candidates: DataFrame, transitions: DataFrame, slices: DataFrame) -> DataFrame:
+def candidate_overview(
+    candidates: DataFrame, transitions: DataFrame, slices: DataFrame
+) -> DataFrame:
     """Per id that is stored or has a history: where it stands, and its department's conversion."""
-    by_department = slices.where("source IS NULL AND location IS NULL AND month IS NULL").selectExpr(
+    by_department = slices.where("coalesce(source, location, month) IS NULL").selectExpr(
         "department", "conversion_rate AS department_conversion_rate"
     )
     stored = candidates.selectExpr("id AS candidate_id", "department", "current_stage")

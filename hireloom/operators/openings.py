@@ -28,7 +28,7 @@ def _is_must_have() -> Column:
 
 
 def _hits_by_join(resumes: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Look up, for each place where a keyword could start, the keywords that have its first word."""
+    """Look up, for each place where a keyword could start, the keywords with its first word."""
 
     def first_word(column: str) -> Column:
         return F.regexp_extract(column, rf"(?s)\A(?:[{WORD_CHARACTERS}]+|.)", 0).alias("word")
@@ -39,10 +39,10 @@ def _hits_by_join(resumes: DataFrame, keywords: DataFrame) -> DataFrame:
 
     longest = keywords.agg(F.max(F.length("keyword"))).first()[0]
     ahead = at_word_starts(F.concat(F.lower("text"), F.lit(" ")), f".{{1,{longest + 1}}}")
-    places = resumes.select("file", F.explode(ahead).alias("ahead")).select("*", first_word("ahead"))
+    places = resumes.select("file", F.explode(ahead).alias("ahead"))
     by_word = keywords.groupBy(first_word("keyword")).agg(F.collect_list("keyword").alias("begun"))
     found = (
-        look_up(places, by_word, "word", spread_by="file")
+        look_up(places.select("*", first_word("ahead")), by_word, "word", spread_by="file")
         .select("file", F.explode(F.filter("begun", is_there)).alias("keyword"))
         .groupBy("file")
         .agg(F.collect_set("keyword").alias("hits"))

@@ -40,9 +40,9 @@ def _likeliest_departments(new: DataFrame, past: DataFrame) -> DataFrame:
         .groupBy("word", "department")
         .count()
     )
-    n_words, n_sightings = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("count"))).first()
+    n_words, n_seen = counts.agg(F.count_distinct("word"), F.zeroifnull(F.sum("count"))).first()
     sizes = counts.groupBy("department").agg(
-        F.ln(n_sightings + n_words - F.sum("count")).alias("per_word")
+        F.ln(n_seen + n_words - F.sum("count")).alias("per_word")
     )
 
     def gain(seen: Column) -> Column:

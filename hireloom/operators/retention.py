@@ -25,9 +25,10 @@ def awaits_erasure(cutoff: date) -> Column:
 
 
 def erase_expired(candidates: DataFrame, cutoff: date) -> DataFrame:
-    """The candidates, without contact details if they weren't hired and stopped before ``cutoff``."""
+    """The candidates, without contact details if they stopped unhired before ``cutoff``."""
+    expired = is_expired(cutoff)
     return candidates.withColumns(
-        {name: F.when(is_expired(cutoff), blank).otherwise(F.col(name)) for name, blank in ERASED.items()}
+        {name: F.when(expired, blank).otherwise(F.col(name)) for name, blank in ERASED.items()}
     )
 
 
@@ -50,7 +51,9 @@ def without_resumes(resumes: DataFrame, files: DataFrame) -> DataFrame:
 
 def contact_details(candidates: DataFrame, resumes: DataFrame) -> DataFrame:
     """The contact details that each record of the two tables holds, for an audit."""
-    people = candidates.selectExpr("'candidates' AS table_name", "string(id) AS record_key", *ERASED)
+    people = candidates.selectExpr(
+        "'candidates' AS table_name", "string(id) AS record_key", *ERASED
+    )
     files = resumes.select(
         F.lit("resumes").alias("table_name"),
         F.col("file").alias("record_key"),

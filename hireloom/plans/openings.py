@@ -52,8 +52,9 @@ def suggest_taxonomy_keywords(
     resumes, taxonomy = _resumes_and_taxonomy(spark, data_dir)
     if job is not None:
         taxonomy = taxonomy.where(taxonomy["job"] == job)
-    bars = min_resumes, min_lift, min_evidence
-    return resume_language.suggest_taxonomy_keywords(resumes, taxonomy, count, longest_phrase, *bars)
+    return resume_language.suggest_taxonomy_keywords(
+        resumes, taxonomy, count, longest_phrase, min_resumes, min_lift, min_evidence
+    )
 
 
 def suggest_keywords_from_talent_pool(

@@ -102,7 +102,8 @@ WITH entries AS (SELECT * FROM ({STAGE_ENTRIES}) WHERE entered <= {AS_OF}),
 stays AS (
     SELECT department, stage_order, {AS_OF} - entered AS age,
            (SELECT min(b.entered) FROM entries b
-            WHERE b.candidate_id = a.candidate_id AND b.stage_order > a.stage_order) - entered AS days,
+            WHERE b.candidate_id = a.candidate_id AND b.stage_order > a.stage_order)
+               - entered AS days,
            candidate_id IN (SELECT candidate_id FROM entries WHERE stage_order = 6) AS hired
     FROM entries a JOIN candidates ON id = candidate_id WHERE stage_order < 6
 ), past AS (SELECT * FROM stays WHERE age > 60)

@@ -47,7 +47,9 @@ STAGE_TRANSITIONS = Table(
     key=("candidate_id", "stage_order"),
 )
 LOAD_REPORT = Table("load_report", "kind string, name string, row_count bigint")
-PURGE_REPORT = Table("purge_report", "cutoff date, erased_candidates bigint, deleted_resumes bigint")
+PURGE_REPORT = Table(
+    "purge_report", "cutoff date, erased_candidates bigint, deleted_resumes bigint"
+)
 MALFORMED_RECORDS = Table("malformed_records", "file_format string, record string")
 DASHBOARD_MEASURES = Table(
     "dashboard_measures",

@@ -7,8 +7,8 @@ that counts. So a stopped job leaves the old table or the new one and never a mi
 the table it is reading, and nothing has to be renamed or deleted.
 
 A version supersedes the files that had been delivered to its folder when it was written. Files
-delivered there later add their rows to it. ``publish_table`` turns a table into a delivered one, for
-tools that know nothing of versions.
+delivered there later add their rows to it. ``publish_table`` turns a table into a delivered one,
+for tools that know nothing of versions.
 """
 
 import re
@@ -53,7 +53,7 @@ def newest_version(spark: SparkSession, folder: str, table: Table) -> Version |
 
 
 def _delivered_files(spark: SparkSession, folder: str, table: Table) -> set[tuple[str, int, float]]:
-    """The name, size and time of each delivered file; one that is written anew counts as another."""
+    """The name, size and time of each delivered file; one written anew counts as another."""
     files = filesystem.files_in(spark, delivered_location(folder, table))
     return {file for file in files if not file[0].startswith(("_", "."))}
 
@@ -81,7 +81,7 @@ def write_version(
 
 
 def scan(spark: SparkSession, ddl: str, *paths: str, file_format: str = "parquet") -> DataFrame:
-    """A typed scan of literal paths. A CSV header or a record that doesn't fit the schema raises."""
+    """A typed scan of literal paths. A CSV header or a record that doesn't fit raises."""
     if file_format in ("csv", "json"):
         reader = exchange_reader(spark, file_format).options(mode="FAILFAST", enforceSchema=False)
     else:

@@ -280,8 +280,9 @@ def stream_source_conversion(
 
     submissions = read_stream(spark, data_dir, APPLICATIONS, out_dir, pace)
     order = applications.SUBMISSION_ORDER
+    hired = F.size("stage_dates") > HIRED_ORDER
     counted = applications.valid_submissions(submissions).select(
-        "id", *order, "source", "quality_score", (F.size("stage_dates") > HIRED_ORDER).alias("hired")
+        "id", *order, "source", "quality_score", hired.alias("hired")
     )
     invalid = submissions.where(~applications.is_valid()).select(F.struct("*").alias("invalid"))
     changes = newest_rows(counted, "id", order).unionByName(invalid, allowMissingColumns=True)

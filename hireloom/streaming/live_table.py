@@ -84,7 +84,7 @@ class LiveTable:
         return versions
 
     def _outgrown(self, versions: list[Version]) -> list[Version]:
-        """The newest versions, down to the last that is at most twice as large as those above it."""
+        """The newest versions, down to the last that is at most twice the size of those above."""
         outgrown, above = [], 0
         for depth, version in enumerate(versions, start=1):
             size = filesystem.total_bytes(self.spark, version.path)
@@ -98,7 +98,8 @@ class LiveTable:
         full, changes = empty_table(self.spark, self.table), []
         for version in versions:
             ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
-            rows = scan(self.spark, ddl, version.path).where(F.lit(True) if where is None else where)
+            rows = scan(self.spark, ddl, version.path)
+            rows = rows if where is None else rows.where(where)
             if version.is_full:
                 full = rows
             else:

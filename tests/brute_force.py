@@ -46,14 +46,15 @@ def pdf_texts(folder):
     def page(head, data):
         content = zlib.decompress(data) if b"Flate" in head else data
         shown = b"\n".join(re.findall(rb"(?s)\(((?:[^\\)]|\\.)*)\) Tj", content))
-        return re.sub("\r\n?", "\n", re.sub(rb"\\(.)", rb"\1", shown).decode("cp1252").strip(" \t\r\n"))
+        text = re.sub(rb"\\(.)", rb"\1", shown).decode("cp1252")
+        return re.sub("\r\n?", "\n", text.strip(" \t\r\n"))
 
     texts = {}
     for row in stored_rows(folder, schemas.RESUME_FILES):
         if "/" not in row["path"] and row["path"].lower().endswith(".pdf"):
             streams = re.findall(rb"(?s)<<([^<]*)>>\nstream\n(.*?)endstream", row["content"])
             is_whole = b"%%EOF" in row["content"]
-            texts[row["path"]] = "\n".join(page(*stream) for stream in streams) if is_whole else None
+            texts[row["path"]] = "\n".join(page(*one) for one in streams) if is_whole else None
     return texts
 
 

@@ -90,12 +90,12 @@ def as_on_a_cluster(settings):
 
 @pytest.fixture(scope="module")
 def checked_inner_plans(spark):
-    """Hold every plan that a job checkpoints or writes to ``assert_scales``; its result hides them."""
+    """Hold every plan that a job checkpoints or writes to ``assert_scales``."""
     frames = type(spark.range(0))
     checkpoint, write = frames.checkpoint, DataFrameWriter.parquet
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frames, "checkpoint", lambda rows: assert_scales(rows) or checkpoint(rows))
         patch.setattr(
-            DataFrameWriter, "parquet", lambda self, path: assert_scales(self._df) or write(self, path)
+            DataFrameWriter, "parquet", lambda out, path: assert_scales(out._df) or write(out, path)
         )
         yield

@@ -51,7 +51,9 @@ TABLES = {
         *[(1, 0, 100), (1, 2, 99), (1, 6, 86), (2, 0, 100), (3, 0, 30), (4, 0, 10), (4, 1, 12)],
         *[(5, 0, 99), (5, 1, 95), (5, 1, 90), (5, 2, 93), (9, 0, 4), (9, 1, 2)],
     ),
-    schemas.GITHUB_PROFILES: rows("username location", ("Ada", "OSLO "), ("bo", ""), ("cy", "Lima")),
+    schemas.GITHUB_PROFILES: rows(
+        "username location", ("Ada", "OSLO "), ("bo", ""), ("cy", "Lima")
+    ),
     schemas.GITHUB_REPOS: rows(
         "username repo_name stars", ("Ada", "r", 4), ("Ada", "r", None), ("ada", "s", 9)
     ),
@@ -132,7 +134,8 @@ CASES = {
         "week_end < '2026-03-23' OR week_end > '2026-06-20'",
         "*",
         *[(date(2026, 3, 22), "Eng", 0, 2), (date(2026, 3, 22), "Eng", 2, 1)],
-        *[(ago(6), "Eng", 0, 2), (ago(6), "Eng", 2, 1), (ago(6), "Eng", 6, 1), (ago(6), "Ops", 1, 1)],
+        *[(ago(6), "Eng", 0, 2), (ago(6), "Eng", 2, 1), (ago(6), "Eng", 6, 1)],
+        (ago(6), "Ops", 1, 1),
     ),
     "cohort_hire_curves": (
         "horizon_days IN (14, 30)",

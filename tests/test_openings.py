@@ -49,7 +49,8 @@ def test_a_planted_companion_phrase_is_suggested_once_and_names_are_not(spark):
     resumes = frame(spark, RESUMES, [{"file": str(n), "text": t} for n, t in enumerate(texts)])
     # Far more skills than any one job has; only the first is ever named.
     keywords = {"SQL": ["sql server"]} | {f"skill {n}": [f"word{n}"] for n in range(10_050)}
-    skills = frame(spark, SKILL_TAXONOMY, [{"skill": s, "keywords": k} for s, k in keywords.items()])
+    rows = [{"skill": skill, "keywords": words} for skill, words in keywords.items()]
+    skills = frame(spark, SKILL_TAXONOMY, rows)
     suggested = resume_language.suggest_taxonomy_keywords(resumes, skills)
     assert tuples(suggested, "skill", "rank", "phrase", "resumes", "new_matches") == [
         ("SQL", 1, "query plans", 30, 4)

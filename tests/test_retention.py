@@ -12,10 +12,11 @@ from tests.support import deliver, tuples
 
 def test_a_purge_stores_no_erased_value_and_can_be_repeated(spark, tmp_path, caplog):
     cutoff, out = date(2025, 6, 27), str(tmp_path / "out")
+    stops = [(1, "gone", "x", 26), (2, "Hire", "Hired", 1), (3, "Bo", "x", 27)]
     people = [
         {"id": n, "name": name, "email": f" {name}@a.example", "phone": name}
         | {"current_stage": stage, "last_stage_date": date(2025, 6, day)}
-        for n, name, stage, day in [(1, "gone", "x", 26), (2, "Hire", "Hired", 1), (3, "Bo", "x", 27)]
+        for n, name, stage, day in stops
     ]
     texts = [("gone@a.example", 26), (None, 26), ("hire@A.example", 1), ("new@a.example", 27)]
     resumes = [

@@ -76,18 +76,19 @@ def test_shuffled_batches_and_a_crash_change_nothing(
 
 def people(numbers):
     """For each streamed table, made-up rows about some numbered people."""
-    now, label = datetime(2026, 1, 1), dict.fromkeys(("department", "role", "location", "source"), "x")
+    now = datetime(2026, 1, 1)
+    labels = dict.fromkeys(("name", "email", "department", "role", "location", "source"), "x")
     moments = {n: now + timedelta(days=n // 100) for n in numbers}
     entered = [
         {"candidate_id": n, "stage_name": "x", "entered_date": at.date(), "recorded_at": at}
         for n, at in moments.items()
     ]
     asked = [{"fetch_id": n, "username": f"u{n}", "fetched_at": now} for n in numbers]
-    submitted = {"name": "x", "email": "x", "stage_dates": [now.date()], "submitted_at": now, **label}
+    submitted = {"stage_dates": [now.date()], "submitted_at": now, **labels}
     return {
         schemas.STAGE_TRANSITIONS: [row | {"stage_order": k} for row in entered for k in (4, 5)],
         schemas.APPLICATIONS: [{"submission_id": n, "id": n, **submitted} for n in numbers],
-        schemas.PROFILE_PAYLOADS: [r | {"payload": f'{{"login": "{r["username"]}"}}'} for r in asked],
+        schemas.PROFILE_PAYLOADS: [r | {"payload": '{"login": "%(username)s"}' % r} for r in asked],
         schemas.LANGUAGE_PAYLOADS: [r | {"repo_name": "x", "payload": '{"C": 1}'} for r in asked],
     }
 
@@ -96,7 +97,8 @@ def rows_scanned(rows):
     """How many rows the file scans of a plan without shuffles have to decode."""
     rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 @pytest.mark.parametrize("job", sorted(STREAMED_TABLES.keys() - {"stream_fetch_health"}))
