@@ -28,7 +28,7 @@ from hireloom.llm.batches import TextWork, bounded, distinct, map_texts, texts_o
 from hireloom.llm.expressions import total
 from hireloom.llm.tables import without_documents
 from hireloom.operators.identity import connected_components
-from hireloom.operators.joins import rows_concerning
+from hireloom.operators.joins import broadcast_if_small, rows_concerning
 from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.sources.scratch import checkpointed
 
@@ -163,7 +163,7 @@ def _packed_into_nodes(points: DataFrame, node_shingles: int) -> DataFrame:
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT)
     parts = points.groupBy("cell").agg(F.ceil(weight / node_shingles).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    large = checkpointed(parts.where("parts > 1"))
+    large = broadcast_if_small(checkpointed(parts.where("parts > 1")))
     return points.join(large, "cell", "left").withColumn("node", F.xxhash64("cell", part))
 
 
