@@ -133,21 +133,19 @@ def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> lis
     labelled = labelled.where(F.isnotnull("lang"))
     n_languages = max(labelled.select("lang").distinct().count(), 1)
     size = max(min(MAX_SAMPLE_BYTES, total_sample_bytes // n_languages), 1)
+    luck = F.xxhash64("doc_id")
     first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
-    usable = labelled.select("lang", "text", F.xxhash64("doc_id").alias("luck"))
-    drawn = top_per_group(
-        usable.where(first_letter > 0),
-        ["lang"],
-        ["luck", "text"],
-        _SNIPPETS * size // MAX_SAMPLE_BYTES + 1,
-    )
-    start = F.pmod("luck", F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
+    start = F.pmod(luck, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
     anywhere = F.substring("text", start.cast("int"), _SNIPPET_CHARS)
     snippet = F.when(anywhere.rlike(r"\p{L}"), anywhere).otherwise(
         F.substring("text", first_letter, _SNIPPET_CHARS)
     )
+    # Snippets are cut first, because drawing sorts the rows.
+    snippets = labelled.where(first_letter > 0).select("lang", luck, snippet)
+    wanted = _SNIPPETS * size // MAX_SAMPLE_BYTES + 1
+    drawn = top_per_group(snippets.toDF("lang", "luck", "text"), ["lang"], ["luck", "text"], wanted)
     samples: dict[str, list[str]] = {}
-    for lang, _, text in sorted(drawn.select("lang", "rank", snippet).collect()):
+    for lang, _, text in sorted(drawn.select("lang", "rank", "text").collect()):
         samples.setdefault(lang, []).append(text)
     joined = {lang: normalise(" ".join(texts))[:size] for lang, texts in samples.items()}
     return [Parser.of(lang, sample) for lang, sample in joined.items() if sample]
