@@ -1,5 +1,6 @@
 """Handing texts to Python in Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -10,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextWork = Callable[[list[str]], Iterable[tuple]]
 
 
@@ -26,15 +29,33 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that exceed ``BATCH_BYTES`` of text by at most one text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts = np.unique(np.cumsum(sizes) // BATCH_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // BATCH_BYTES, return_index=True)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
 
 
+def map_batches(rows: DataFrame, work: BatchWork, columns: StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows with a ``text``, in little memory.
+
+    Unless the session says otherwise, Spark is told to send small batches: it buffers them outside
+    the heap. Workers outlive their tasks, so each task gives back what it used.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(_bounded(batches))
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, columns)
+
+
 def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str) -> DataFrame:
     """Replace ``text`` by ``columns``, given as DDL, without a shuffle.
 
@@ -45,7 +66,7 @@ def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for batch in bounded(batches):
+        for batch in batches:
             work = work or start_task()
             result = dict(zip(batch.schema.names, batch.columns))
             del result["text"]
@@ -53,4 +74,4 @@ def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str)
                 result[field.name] = pa.array(values, field.type)
             yield pa.record_batch(result)
 
-    return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
+    return map_batches(rows, run, StructType(rows.drop("text").schema.fields + added.fields))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm import rtree
-from hireloom.llm.batches import TextWork, bounded, distinct, map_texts, texts_of
+from hireloom.llm.batches import TextWork, distinct, map_batches, map_texts, texts_of
 from hireloom.llm.expressions import total
 from hireloom.llm.tables import without_documents
 from hireloom.operators.identity import connected_components
@@ -88,7 +88,7 @@ def _shingle_frequencies(docs: DataFrame, rule: Similarity) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.uint32)
-        for batch in bounded(batches):
+        for batch in batches:
             shingles = np.concatenate([rule.shingles(text) for text in texts_of(batch)])
             np.add.at(counters, _counter_of(shingles), np.uint32(1))
         if counters.any():
@@ -104,7 +104,7 @@ def _shingle_frequencies(docs: DataFrame, rule: Similarity) -> np.ndarray:
             yield pa.record_batch({"part": [part], "counts": [counts.tobytes()]})
 
     columns = "part bigint, counts binary"
-    summed = docs.mapInArrow(count, columns).repartition("part").mapInArrow(add_up, columns)
+    summed = map_batches(docs, count, columns).repartition("part").mapInArrow(add_up, columns)
     frequencies = np.zeros((_SKETCH_PARTS, _PART_COUNTERS), np.uint32)
     for part, counts in summed.collect():
         frequencies[part] = np.frombuffer(counts, np.uint32)

@@ -15,7 +15,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import TextWork, bounded, distinct, map_texts, texts_of
+from hireloom.llm.batches import TextWork, distinct, map_batches, map_texts, texts_of
 from hireloom.operators.joins import broadcast_if_small
 from hireloom.sources.scratch import checkpointed
 
@@ -66,7 +66,7 @@ def _feature_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's clean and toxic texts have each bucket."""
     counts = np.zeros((2, BUCKETS), np.int32)
-    for batch in bounded(batches):
+    for batch in batches:
         for text, label in zip(texts_of(batch), batch["label"].to_pylist()):
             np.add.at(counts[label], distinct(ngram_buckets(text)), np.int32(1))
     used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
@@ -80,7 +80,7 @@ def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     beyond chance, the buckets with a third of the strongest evidence stay.
     """
     counted = (
-        labelled.mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
+        map_batches(labelled, _count_buckets, "bucket int, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
