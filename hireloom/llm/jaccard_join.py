@@ -1,7 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Documents with equal sets are collapsed first. Each remaining set is a point, its count vector, in an
-R-tree whose upper nodes are rows of a DataFrame:
+Documents with equal sets are collapsed first. Each remaining set is a point, its count vector, in
+an R-tree whose upper nodes are rows of a DataFrame:
 
 1. Similar sets must share some of their rarest shingles (prefix filtering). A set that shares too
    few with anyone stays out of the tree. The others are packed into nodes of bounded size, by the
@@ -263,7 +263,7 @@ class JaccardJoin:
 
 
 def _spanning_forest(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> dict:
-    """For each linked set of a tile: a ``root`` that its links reach, and the rows it links with."""
+    """For each linked set of a tile: a ``root`` that its links reach, and their number."""
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     root = np.arange(len(ids))
