@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import TextWork, map_texts
+from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import top_per_group
+from hireloom.sources.scratch import checkpointed
 
 UNDETERMINED = "und"
 
@@ -21,6 +23,7 @@ UNDETERMINED = "und"
 MAX_SAMPLE_BYTES = 32_000
 
 _SNIPPETS, _SNIPPET_CHARS = 256, 200
+_ENTRANTS = 8 * _SNIPPETS
 
 # Texts are parsed in strips, thousands side by side. A phrase ends with its strip.
 STRIP_BYTES = 256
@@ -130,10 +133,15 @@ def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> lis
     share ``total_sample_bytes`` evenly, up to ``MAX_SAMPLE_BYTES`` each, which bounds what is
     collected and broadcast. Rows with a null language or text are ignored.
     """
-    labelled = labelled.where(F.isnotnull("lang"))
-    n_languages = max(labelled.select("lang").distinct().count(), 1)
-    size = max(min(MAX_SAMPLE_BYTES, total_sample_bytes // n_languages), 1)
+    labelled = labelled.where(F.isnotnull("lang")).select("doc_id", "lang", "text")
+    counts = checkpointed(labelled.groupBy("lang").agg(F.count("*").alias("n_rows")))
+    size = max(min(MAX_SAMPLE_BYTES, total_sample_bytes // max(counts.count(), 1)), 1)
+    wanted = _SNIPPETS * size // MAX_SAMPLE_BYTES + 1
+    # Only the luckiest rows enter the draw, so a large language overloads no task.
     luck = F.xxhash64("doc_id")
+    entrants = labelled.join(broadcast_if_small(counts), "lang").where(
+        (luck / 2.0**64 + 0.5) * F.col("n_rows") <= _ENTRANTS
+    )
     first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
     start = F.pmod(luck, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
     anywhere = F.substring("text", start.cast("int"), _SNIPPET_CHARS)
@@ -141,8 +149,7 @@ def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> lis
         F.substring("text", first_letter, _SNIPPET_CHARS)
     )
     # Snippets are cut first, because drawing sorts the rows.
-    snippets = labelled.where(first_letter > 0).select("lang", luck, snippet)
-    wanted = _SNIPPETS * size // MAX_SAMPLE_BYTES + 1
+    snippets = entrants.where(first_letter > 0).select("lang", luck, snippet)
     drawn = top_per_group(snippets.toDF("lang", "luck", "text"), ["lang"], ["luck", "text"], wanted)
     samples: dict[str, list[str]] = {}
     for lang, _, text in sorted(drawn.select("lang", "rank", "text").collect()):
