@@ -23,6 +23,7 @@ NGRAM_SIZES = (5, 6, 7)
 
 _BUCKET_BITS = 22
 BUCKETS = 1 << _BUCKET_BITS
+_PART_BUCKETS = BUCKETS // 256
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Chance gives a bucket a likelihood-ratio statistic this high once in a hundred thousand times.
@@ -64,13 +65,26 @@ def _feature_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts have each bucket."""
+    """How many of a task's clean and toxic texts have each bucket, in compressed parts."""
     counts = np.zeros((2, BUCKETS), np.int32)
     for batch in batches:
         for text, label in zip(texts_of(batch), batch["label"].to_pylist()):
             np.add.at(counts[label], distinct(ngram_buckets(text)), np.int32(1))
-    used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
+    for first in range(0, BUCKETS, _PART_BUCKETS):
+        if (part := counts[:, first : first + _PART_BUCKETS]).any():
+            packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
+            yield pa.record_batch({"first": [first], "counts": [packed]})
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for first, packed in zip(*batch.to_pydict().values()):
+            part = np.frombuffer(pa.decompress(packed, 8 * _PART_BUCKETS, "zstd"), np.int32)
+            sums[first] = sums.get(first, np.int64(0)) + part.reshape(2, -1)
+    for first, (clean, toxic) in sums.items():
+        used = np.flatnonzero(clean + toxic)
+        yield pa.record_batch({"bucket": first + used, "clean": clean[used], "toxic": toxic[used]})
 
 
 def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +93,8 @@ def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     A ratio that chance explains is zero and left out. Where labels are so few that little is
     beyond chance, the buckets with a third of the strongest evidence stay.
     """
-    counted = (
-        map_batches(labelled, _count_buckets, "bucket int, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
-    counted = checkpointed(counted)
+    parts = map_batches(labelled, _count_buckets, "first long, counts binary").repartition("first")
+    counted = checkpointed(parts.mapInArrow(_add_parts, "bucket long, clean long, toxic long"))
     all_clean, all_toxic = counted.agg(F.sum("clean") + 1, F.sum("toxic") + 1).first()
     toxic_share = all_toxic / (all_clean + all_toxic) if all_toxic else 0.5
     clean, toxic = F.col("clean"), F.col("toxic")
@@ -125,7 +135,7 @@ def train_classifier(
 
     drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_fit_rows)
     sample = checkpointed(map_texts(with_texts(drawn), start_task, "places array<int>"))
-    n_clean, n_toxic = sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+    n_clean, n_toxic = sample.agg(*[F.count_if(F.col("label") == n) for n in (0, 1)]).first()
     if not (n_clean and n_toxic and len(buckets)):
         return ToxicityModel(buckets[:0], ratios[:0], np.log((n_toxic + 0.5) / (n_clean + 1)))
 
