@@ -9,7 +9,8 @@
 3. A pair says where the item would lie in the document. That passage is compared with the item
    exactly, by weighted word shingles.
 
-The index is broadcast, so texts are never shuffled: only candidate passages are.
+The index is broadcast, so texts are never shuffled: only candidate passages are. Where a benchmark
+is too large for that, the documents' blocks are varied instead, which shrinks the index.
 """
 
 from functools import reduce
@@ -96,21 +97,28 @@ def _flip_masks(radius: int) -> list[int]:
     return [reduce(or_, flipped, 0) for size in sizes for flipped in combinations(bits, size)]
 
 
-def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+def _with_key_variants(keyed: DataFrame, radius: int) -> DataFrame:
+    flipped = keyed.withColumn("flips", F.explode(constant(_flip_masks(radius), "array<bigint>")))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flips"))).drop("flips")
+
+
+def near_fingerprints(
+    windows: DataFrame, indexed: DataFrame, radius: int, compact: bool = False
+) -> DataFrame:
     """Join rows of equal ``window`` whose ``fingerprint`` differ in few bits, their ``distance``.
 
     Every pair within ``radius`` is returned, up to once per block, and so are pairs within twice
-    that distance that happen to meet. ``indexed`` is broadcast, so the caller must bound it.
+    that distance that happen to meet. ``indexed`` is broadcast, so the caller must bound it. A
+    ``compact`` index holds only the blocks and is probed with their variants; the pairs are equal.
     """
-    index = (
-        indexed.withColumn("key", _block_keys())
-        .withColumn("flips", F.explode(constant(_flip_masks(radius), "array<bigint>")))
-        .withColumn("key", F.col("key").bitwiseXOR(F.col("flips")))
-        .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("window", "flips")
-    )
+    probes, index = (rows.withColumn("key", _block_keys()) for rows in (windows, indexed))
+    if compact:
+        probes = _with_key_variants(probes, radius)
+    else:
+        index = _with_key_variants(index, radius)
+    index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("window")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
-    met = windows.withColumn("key", _block_keys()).join(F.broadcast(index), "key")
+    met = probes.join(F.broadcast(index), "key")
     return met.where(distance <= 2 * radius).withColumn("distance", distance)
 
 
@@ -157,12 +165,13 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
 def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
     """Where items may lie: as many words as the item has, with a margin for inserted ones."""
     n_windows, sizes = items.agg(F.sum("n_windows"), F.collect_set("window")).first()
-    passes = (n_windows or 0) * _BLOCKS * len(_flip_masks(radius)) // max_rows + 1
+    blocks = (n_windows or 0) * _BLOCKS
+    compact, passes = blocks * len(_flip_masks(radius)) > max_rows, blocks // max_rows + 1
     indexed = checkpointed(_item_windows(items))
     windows = _document_windows(docs, sorted(sizes))
     share = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
     pairs = union_all(
-        near_fingerprints(windows, indexed.where(share == number), radius)
+        near_fingerprints(windows, indexed.where(share == number), radius, compact)
         for number in range(passes)
     )
     position, margin = F.col("start") - F.col("offset"), F.shiftright("item_words", 2)
@@ -203,7 +212,8 @@ def find_leaks(
     a window's fingerprint stays near.
 
     Null and empty texts, and items shorter than a shingle, match nothing. Repeated rows count once.
-    A benchmark whose index exceeds ``max_index_rows`` is searched in several passes.
+    An index beyond ``max_index_rows`` is made compact, and if it is still too large, the documents
+    are searched in several passes. The result is the same.
     """
     items = checkpointed(_items(benchmark, shingle_words))
     passages = _candidate_passages(docs, items, radius, max_index_rows)

@@ -29,7 +29,8 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark):
         assert [fingerprint >> bit & 1 for bit in range(64)] == [2 * n > window for n in votes]
 
 
-def test_every_fingerprint_within_the_radius_is_found(spark):
+@pytest.mark.parametrize("compact", [False, True])
+def test_every_fingerprint_within_the_radius_is_found(spark, compact):
     random, ddl = Random(2), "id int, window int, fingerprint bigint"
     stored = [random.getrandbits(64) for _ in range(600)]
     near = [one ^ sum(1 << bit for bit in random.sample(range(64), 7)) for one in stored]
@@ -37,7 +38,8 @@ def test_every_fingerprint_within_the_radius_is_found(spark):
         spark.createDataFrame([(n, 11, one - 2**63) for n, one in enumerate(side)], ddl)
         for side in (near, stored)
     )
-    pairs = decontamination.near_fingerprints(windows, indexed.withColumnRenamed("id", "other"), 7)
+    indexed = indexed.withColumnRenamed("id", "other")
+    pairs = decontamination.near_fingerprints(windows, indexed, 7, compact)
     assert set(tuples(pairs.where("distance <= 7"), "id", "other")) == {(n, n) for n in range(600)}
 
 
@@ -69,13 +71,14 @@ def test_copies_are_always_found_and_edited_ones_nearly_so(spark):
     assert len(found) - verbatim >= 0.9 * (len(expected) - verbatim) > 100
 
 
-def test_odd_rows_and_an_index_that_takes_several_passes(spark):
+@pytest.mark.parametrize("max_index_rows", [500, 30])
+def test_odd_rows_and_an_index_that_is_compact_or_takes_several_passes(spark, max_index_rows):
     writer = Writer(4)
     item = writer.text(30)
     texts = [*ODD_TEXTS, f"{writer.text(60_000)} {item} {item}", " ".join(item.split()[:15])]
     docs, items = documents(spark, texts), benchmark(spark, [item, *ODD_TEXTS])
     docs, items = (with_clashing_columns(rows.union(rows)) for rows in (docs, items))
-    leaks = decontamination.find_leaks(docs, items, max_index_rows=500)
+    leaks = decontamination.find_leaks(docs, items, max_index_rows=max_index_rows)
     assert tuples(leaks) == [(len(ODD_TEXTS), 0, 1.0, 60_000)]
 
 
