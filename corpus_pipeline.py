@@ -15,9 +15,6 @@ from hireloom.operators.joins import broadcast_if_small
 from hireloom.sources.scratch import checkpointed, output_folder
 from hireloom.sources.tables import conform, read_table, scan
 
-# Text in a learned language has phrases of five bytes or more, and random letters about two.
-MIN_PHRASE_BYTES = 2.0
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which the corpus has labels for.
@@ -29,8 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     parsers = language_id.train_parsers(docs)
     if not parsers:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language_id.identify_languages(docs, parsers)
-    return without_documents(docs, identified.where(F.col("phrase_bytes") < MIN_PHRASE_BYTES))
+    return language_id.in_known_languages(docs, parsers)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

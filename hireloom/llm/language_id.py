@@ -9,16 +9,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import TextWork, map_texts
+from hireloom.llm.batches import TextWork, map_batches, map_texts, texts_of
 from hireloom.operators.joins import broadcast_if_small
 from hireloom.operators.keyed import top_per_group
 from hireloom.sources.scratch import checkpointed
 
 UNDETERMINED = "und"
 
+# Text in a learned language has phrases of five bytes or more, and random letters about two.
+MIN_PHRASE_BYTES = 2.0
+
 # An automaton has up to two states per byte, and a state must fit 16 bits.
 MAX_SAMPLE_BYTES = 32_000
 
@@ -175,3 +179,22 @@ def identify_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
 
     columns = "lang_pred string, score double, bits_per_byte double, phrase_bytes double"
     return map_texts(docs.select("doc_id", "text"), start_task, columns)
+
+
+def in_known_languages(
+    docs: DataFrame, parsers: list[Parser], min_phrase_bytes: float = MIN_PHRASE_BYTES
+) -> DataFrame:
+    """The rows, with all their columns, whose ``phrase_bytes`` would reach ``min_phrase_bytes``.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled however many go, and
+    null or repeated ids don't matter. Texts that are ``und`` go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(parser) for parser in parsers])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = [Parser(*fields) for fields in shared.value]
+        for batch in batches:
+            lengths = np.array([length for *_, length in _identify(loaded, texts_of(batch))])
+            yield batch.filter((lengths > 0) & (lengths >= min_phrase_bytes))
+
+    return map_batches(docs, keep, docs.schema)

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ from hireloom.llm import jobs, language_id
 from hireloom.llm.language_id import STRIP_BYTES, Parser
 from hireloom.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
-from tests.support import by_key, records, stored_rows, tuples
+from tests.support import by_key, frame, records, stored_rows, tuples
 
 
 def test_the_automaton_parses_like_a_search_for_each_longest_match():
@@ -50,6 +51,19 @@ def test_a_tie_goes_to_the_first_language_and_repeated_rows_stay(spark):
     assert tuples(found, "lang_pred", "score") == [("a", 0.5)] * 2
 
 
+def test_the_filter_judges_each_row_by_its_own_text_without_a_shuffle(spark):
+    writer, parsers = Writer(3), [Parser.of("la", Writer(4).text(4_000).encode())]
+    known = [(1, writer.text(40)), (None, writer.text(40)), (2, writer.text(400_000))]
+    unknown = [(1, "文字 " * 20), (None, "qqq www"), (3, None), (4, ""), (5, "12 34")]
+    rows = [{"doc_id": n, "text": text} for n, text in known + unknown + known[:1]]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    kept = language_id.in_known_languages(docs, parsers)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter(known + known[:1])
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert language_id.in_known_languages(documents(spark, []), parsers).isEmpty()
+
+
 def test_without_labelled_text_every_language_is_undetermined(spark):
     parsers = language_id.train_parsers(documents(spark, []))
     found = language_id.identify_languages(documents(spark, ["words"]), parsers)
