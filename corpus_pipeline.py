@@ -3,17 +3,26 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables.
 All but the last return the columns of ``documents``; other columns are dropped. Nulls, empty texts
 and an empty table pass through as each stage says.
+
+From a shell: ``python corpus_pipeline.py run --data-dir FOLDER --out-dir FOLDER [--resume]``.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom import cli
 from hireloom.llm import bpe, decontamination, jobs, language_id, secret_scan
 from hireloom.llm.jaccard_join import jaccard_join
 from hireloom.llm.tables import BENCHMARK, DOCUMENTS, without_documents
 from hireloom.operators.joins import broadcast_if_small
+from hireloom.sources import filesystem
 from hireloom.sources.scratch import checkpointed, output_folder
-from hireloom.sources.tables import conform, read_table, scan
+from hireloom.sources.tables import conform, read_table
+
+log = logging.getLogger("hireloom.llm.pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,16 +84,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_stages(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is written to ``<out_dir>/<stage>`` and read back, so a lost executor costs one
-    stage's tasks at most. ``out_dir`` must not hold an earlier run; by default it is a new folder
-    on shared storage.
+    stage's tasks at most. ``resume`` goes on after the last stage that a stopped run finished,
+    which is right only if the inputs are the same. Without it, an earlier run there is an error.
     """
-    folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    earlier = [name for name, _ in STAGES if filesystem.exists(spark, f"{out_dir}/{name}")]
+    if earlier and not resume:
+        raise FileExistsError(f"{out_dir} holds an earlier run; resume it or take a new folder")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = scan(spark, result.schema.toDDL(), f"{folder}/{name}")
+        location = f"{out_dir}/{name}"
+        # Once a stage runs, whatever lies behind it is out of date.
+        resume = resume and filesystem.exists(spark, f"{location}/_SUCCESS")
+        if name not in earlier:
+            stage(spark, docs, data_dir).write.parquet(location)
+        elif not resume:
+            with filesystem.swapped_in(spark, out_dir, name) as staging:
+                stage(spark, docs, data_dir).write.parquet(staging)
+        docs = spark.read.parquet(filesystem.escape_glob(location))
+        log.info("%s: %d rows%s", name, docs.count(), " from the earlier run" if resume else "")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all stages from the start, by default into a new folder on shared storage."""
+    return run_stages(spark, sf_dir, output_folder(spark, out_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    options = {"resume": {"action": "store_true", "help": "go on with a run that was stopped"}}
+    about = "From raw documents to training tokens."
+    cli.run(cli.build_parser("corpus_pipeline", about, {"run": run_stages}, options), argv)
+
+
+if __name__ == "__main__":
+    main()

@@ -36,6 +36,26 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert all(len(text) == n_chars for text, n_chars in tuples(stages[-1], "text", "n_chars"))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_id(number):
+        return lambda spark, docs, _: started.append(number) or docs.where(f"doc_id <> {number}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"stage{n}", drop_id(n)) for n in range(3)])
+    folder = deliver(tmp_path, DOCUMENTS, [{"doc_id": n} for n in range(4)])
+    command = ["run", "--data-dir", folder, "--out-dir", f"{folder}/out", "--show", "0"]
+    corpus_pipeline.main(command)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(command)
+
+    # The second stage is made to look as if it had stopped before its end.
+    (tmp_path / "out/stage1/_SUCCESS").unlink()
+    corpus_pipeline.main([*command, "--resume"])
+    result = corpus_pipeline.run_stages(spark, folder, f"{folder}/out", resume=True)
+    assert started == [0, 1, 2, 1, 2] and tuples(result, "doc_id") == [(3,)]
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     deliver(tmp_path, BENCHMARK, [])
     assert corpus_pipeline.run(spark, deliver(tmp_path, DOCUMENTS, [])).isEmpty()
