@@ -91,7 +91,7 @@ def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the labels apart, and their ratios, counted over all labelled rows.
 
     A ratio that chance explains is zero and left out. Where labels are so few that little is
-    beyond chance, the buckets with a third of the strongest evidence stay.
+    beyond chance, the buckets with a fifth of the strongest evidence stay.
     """
     parts = map_batches(labelled, _count_buckets, "first long, counts binary").repartition("first")
     counted = checkpointed(parts.mapInArrow(_add_parts, "bucket long, clean long, toxic long"))
@@ -105,7 +105,7 @@ def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     strongest = counted.agg(F.max(evidence)).first()[0] or 0.0
     ratio = F.ln((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
-    telling = counted.where(evidence > min(_CHANCE_EVIDENCE, strongest / 3))
+    telling = counted.where(evidence > min(_CHANCE_EVIDENCE, strongest / 5))
     table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
 
