@@ -1,4 +1,4 @@
-"""Handing texts to Python in Arrow batches of bounded size."""
+"""Handing texts and lookup tables to Python, in Arrow batches of bounded size."""
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+COMPRESSED = "compressed binary"
+
 BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextWork = Callable[[list[str]], Iterable[tuple]]
 
@@ -29,6 +32,27 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def compressed(columns: dict) -> pa.RecordBatch:
+    """A part of a lookup table, as one row of the schema ``COMPRESSED``."""
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return pa.record_batch({"compressed": [sink.getvalue().to_pybytes()]})
+
+
+def broadcast_parts(parts: DataFrame) -> Broadcast:
+    """Send the ``compressed`` parts of a table of bounded size to all tasks, unopened."""
+    return parts.sparkSession.sparkContext.broadcast([row.compressed for row in parts.collect()])
+
+
+def decompressed(parts: Broadcast) -> Iterator[tuple]:
+    """The rows of a table that ``broadcast_parts`` sent."""
+    for part in parts.value:
+        for batch in pa.ipc.open_stream(part, options=pa.ipc.IpcReadOptions(use_threads=False)):
+            yield from zip(*batch.to_pydict().values())
+
+
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that exceed ``BATCH_BYTES`` of text by at most one text."""
     for batch in batches:

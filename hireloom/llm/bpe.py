@@ -23,7 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import TextWork, map_texts
+from hireloom.llm.batches import (
+    COMPRESSED,
+    TextWork,
+    broadcast_parts,
+    compressed,
+    decompressed,
+    map_batches,
+    map_texts,
+)
 from hireloom.sources.scratch import checkpointed
 
 CHUNK_BYTES = 512
@@ -186,8 +194,8 @@ def _most_repeated(repeated: DataFrame, max_bytes: int) -> DataFrame:
 
 def encode_shared_chunks(
     docs: DataFrame, vocabulary: Broadcast, chunk_bytes: int, max_bytes: int
-) -> dict[bytes, bytes]:
-    """The packed ids of the most repeated chunks, by their content; ``max_bytes`` of it at most."""
+) -> Broadcast:
+    """The most repeated chunks, ``max_bytes`` of them at most, each with its packed ids."""
     chosen = _most_repeated(checkpointed(repeated_chunks(docs, chunk_bytes)), max_bytes)
     holders = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
 
@@ -196,11 +204,12 @@ def encode_shared_chunks(
             chunks = list(set(cut_chunks(text.encode(), chunk_bytes)))
             yield list(map(_digest, chunks)), chunks
 
-    def start_task() -> TextWork:
-        codec = Codec(*vocabulary.value)
-        return lambda texts: (
-            (chunk, _packed(codec.encode(chunk))) for chunk in map(str.encode, texts)
-        )
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = None
+        for batch in batches:
+            codec, contents = codec or Codec(*vocabulary.value), batch["text"].to_pylist()
+            ids = [_packed(codec.encode(content)) for content in contents]
+            yield compressed({"chunk": contents, "ids": ids})
 
     chunks = (
         map_texts(holders, lambda: list_chunks, "digest array<bigint>, text array<binary>")
@@ -209,8 +218,7 @@ def encode_shared_chunks(
         .select("text")
         .distinct()
     )
-    encoded = map_texts(chunks, start_task, "chunk binary, ids binary").toArrow()
-    return dict(zip(encoded["chunk"].to_pylist(), encoded["ids"].to_pylist()))
+    return broadcast_parts(map_batches(chunks, encode, COMPRESSED))
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -245,17 +253,15 @@ def encode_documents(
     The most repeated chunks, up to ``max_shared_bytes`` of text, are encoded once and broadcast.
     The others are encoded where they occur, which costs less than shuffling their tokens would.
     """
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(read_vocabulary(tokenizer_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
     reusable = encode_shared_chunks(docs, vocabulary, chunk_bytes, max_shared_bytes)
-    shared = context.broadcast(reusable)
 
     def start_task() -> TextWork:
-        codec = Codec(*vocabulary.value)
+        codec, shared = Codec(*vocabulary.value), dict(decompressed(reusable))
 
         def work(texts: list[str]) -> Iterator[tuple]:
             for text in texts:
-                ids, reused = _encode(codec, shared.value, chunk_bytes, text)
+                ids, reused = _encode(codec, shared, chunk_bytes, text)
                 decoded = [codec.decode(ids).decode(errors="replace")] if with_decoded else []
                 yield len(ids), _packed(ids), reused, *decoded
 

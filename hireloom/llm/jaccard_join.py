@@ -20,11 +20,22 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm import rtree
-from hireloom.llm.batches import TextWork, distinct, map_batches, map_texts, texts_of
+from hireloom.llm.batches import (
+    COMPRESSED,
+    TextWork,
+    broadcast_parts,
+    compressed,
+    decompressed,
+    distinct,
+    map_batches,
+    map_texts,
+    texts_of,
+)
 from hireloom.llm.expressions import total
 from hireloom.llm.tables import without_documents
 from hireloom.operators.identity import connected_components
@@ -80,7 +91,7 @@ def _prefix_extension(size: int) -> int:
     return 3 + size // 32
 
 
-def _shingle_frequencies(docs: DataFrame, rule: Similarity) -> np.ndarray:
+def _shingle_frequencies(docs: DataFrame, rule: Similarity) -> Broadcast:
     """Counts of all shingles in a fixed number of counters. They order shingles by rarity.
 
     Any order gives the same links; a good one keeps boilerplate out of the prefixes.
@@ -101,12 +112,15 @@ def _shingle_frequencies(docs: DataFrame, rule: Similarity) -> np.ndarray:
             for part, counts in zip(*batch.to_pydict().values()):
                 sums[part] = sums.get(part, np.uint32(0)) + np.frombuffer(counts, np.uint8)
         for part, counts in sums.items():
-            yield pa.record_batch({"part": [part], "counts": [counts.tobytes()]})
+            yield compressed({"part": [part], "counts": [counts.tobytes()]})
 
-    columns = "part bigint, counts binary"
-    summed = map_batches(docs, count, columns).repartition("part").mapInArrow(add_up, columns)
+    parts = map_batches(docs, count, "part bigint, counts binary").repartition("part")
+    return broadcast_parts(parts.mapInArrow(add_up, COMPRESSED))
+
+
+def _read_frequencies(sketch: Broadcast) -> np.ndarray:
     frequencies = np.zeros((_SKETCH_PARTS, _PART_COUNTERS), np.uint32)
-    for part, counts in summed.collect():
+    for part, counts in decompressed(sketch):
         frequencies[part] = np.frombuffer(counts, np.uint32)
     return frequencies.ravel()
 
@@ -118,21 +132,21 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
 def _summaries(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Per row: its set's ``digest``, ``size`` and ``point``, its rarest shingles as ``prefix``, and
     how many of those a similar set's prefix must have too."""
-    frequencies = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, rule))
-    ratio = rule.ratio
+    sketch, ratio = _shingle_frequencies(docs, rule), rule.ratio
 
-    def summarise(text: str) -> tuple:
+    def summarise(text: str, frequencies: np.ndarray) -> tuple:
         shingles = rule.shingles(text)
         size, overlap = len(shingles), _least_overlap(len(shingles), ratio)
         by_rarity = np.sort(
-            frequencies.value.take(_counter_of(shingles)).astype(np.int64) << 31 | np.arange(size)
+            frequencies.take(_counter_of(shingles)).astype(np.int64) << 31 | np.arange(size)
         )
         prefix = shingles[by_rarity[: size - overlap + _prefix_extension(size)] & (2**31 - 1)]
         needed = min(_prefix_extension(overlap), overlap)
         return xxhash.xxh3_128_digest(shingles), size, rtree.count_vector(shingles), prefix, needed
 
     def start_task() -> TextWork:
-        return lambda texts: map(summarise, texts)
+        frequencies = _read_frequencies(sketch)
+        return lambda texts: (summarise(text, frequencies) for text in texts)
 
     columns = "digest binary, size bigint, point array<int>, prefix array<bigint>, needed int"
     return map_texts(docs, start_task, columns)
