@@ -5,6 +5,7 @@ language fits, the fewer phrases it takes, and their cost in bits estimates the
 sample's suffix automaton finds each longest match with one table lookup per byte.
 """
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,9 +21,15 @@ from hireloom.sources.scratch import checkpointed
 
 UNDETERMINED = "und"
 
-# Text in a learned language has phrases of five bytes or more, and random letters about two.
+# Random letters have phrases of about two bytes, so no language's bar is lower.
 MIN_PHRASE_BYTES = 2.0
 
+# Text that reaches this share of a language's own phrase length is a variety of it, not foreign.
+_KINDRED = 0.75
+
+# A snippet that shares so many bytes in a row with a sample is a copy, and says nothing new.
+_COPIED_BYTES = 32
+
 # An automaton has up to two states per byte, and a state must fit 16 bits.
 MAX_SAMPLE_BYTES = 32_000
 
@@ -32,6 +39,10 @@ _ENTRANTS = 8 * _SNIPPETS
 # Texts are parsed in strips, thousands side by side. A phrase ends with its strip.
 STRIP_BYTES = 256
 
+# Phrases are counted per stretch of a strip, as a text may change its language on the way.
+_STRETCH_BYTES = 64
+
+_CODE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
@@ -69,15 +80,17 @@ class Parser(NamedTuple):
 
     Symbol 0 stands for all bytes that the sample lacks. The first rows, one per symbol, are the
     states in which a phrase has just begun; the automaton's own states follow.
+    ``min_phrase_bytes`` is the bar: the mean phrase length that parts the language from others.
     """
 
     lang: str
     symbols: bytes
     table: np.ndarray
     phrase_bits: float
+    min_phrase_bytes: float
 
     @classmethod
-    def of(cls, lang: str, sample: bytes) -> "Parser":
+    def of(cls, lang: str, sample: bytes, min_phrase_bytes: float = MIN_PHRASE_BYTES) -> "Parser":
         alphabet = bytes(sorted(set(sample)))
         symbols = bytes(alphabet.find(byte) + 1 for byte in range(256))
         moves, width = _suffix_automaton(sample.translate(symbols)), len(alphabet) + 1
@@ -87,34 +100,64 @@ class Parser(NamedTuple):
             for symbol, target in options.items():
                 row[symbol] = width + target
         # A phrase is coded as a position in the sample, and a byte for its length.
-        return cls(lang, symbols, table, np.log2(len(sample)) + 8)
+        return cls(lang, symbols, table, np.log2(len(sample)) + 8, min_phrase_bytes)
 
     def phrases(self, strips: bytes) -> np.ndarray:
-        """The phrases of each strip. ``strips`` has all first bytes, then all second ones, etc."""
+        """The phrases per stretch. ``strips`` has all first bytes, then all second ones, etc."""
         width, moves = np.intp(self.table.shape[1]), self.table.ravel()
         layers = np.frombuffer(strips.translate(self.symbols), np.uint8).reshape(STRIP_BYTES, -1)
-        states, counts = np.zeros((2, layers.shape[1]), np.uint16)
-        for symbols in layers:
+        states = np.zeros(layers.shape[1], np.uint16)
+        counts = np.zeros((STRIP_BYTES // _STRETCH_BYTES, len(states)), np.uint16)
+        for at, symbols in enumerate(layers):
             states = moves.take(states * width + symbols)
-            counts += states < self.table.shape[1]
-        return counts
+            counts[at // _STRETCH_BYTES] += states < self.table.shape[1]
+        return counts.T.ravel()
 
 
-def count_phrases(parsers: list[Parser], texts: list[bytes]) -> np.ndarray:
-    """For each normalised, non-empty text and each language, the phrases needed."""
+def _parse(parsers: list[Parser], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases per language and stretch, each stretch's bytes, and each text's first stretch."""
     lengths = np.array([len(text) for text in texts])
     padding = -lengths % STRIP_BYTES
     padded = b"".join(text + bytes(missing) for text, missing in zip(texts, padding.tolist()))
-    strips = np.frombuffer(padded, np.uint8).reshape(-1, STRIP_BYTES).T.tobytes()
-    n_strips = (lengths + padding) // STRIP_BYTES
-    firsts = np.cumsum(n_strips) - n_strips
-    sums = [np.add.reduceat(parser.phrases(strips), firsts, dtype=np.int64) for parser in parsers]
+    stretches = np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH_BYTES)
+    strips, sizes = stretches.reshape(-1, STRIP_BYTES).T.tobytes(), np.count_nonzero(stretches, 1)
+    n_stretches = (lengths + padding) // _STRETCH_BYTES
     # No sample holds a zero byte, so each byte of padding was a phrase.
-    return (np.array(sums) - padding).T
+    phrases = np.array([parser.phrases(strips) for parser in parsers]) - (_STRETCH_BYTES - sizes)
+    return phrases, sizes, np.cumsum(n_stretches) - n_stretches
+
+
+def count_phrases(parsers: list[Parser], texts: list[bytes]) -> np.ndarray:
+    """For each normalised, non-empty text and each language, the phrases needed."""
+    phrases, _, firsts = _parse(parsers, texts)
+    return np.add.reduceat(phrases, firsts, axis=1).T
+
+
+def _readable(texts: list[str]) -> dict[int, bytes]:
+    return {at: normalise(text) for at, text in enumerate(texts) if any(map(str.isalpha, text))}
+
+
+def _reach_bars(parsers: list[Parser], texts: list[str]) -> np.ndarray:
+    readable, known = _readable(texts), np.zeros(len(texts), bool)
+    if parsers and readable:
+        phrases, sizes, firsts = _parse(parsers, list(readable.values()))
+        allowed = sizes / np.array([[parser.min_phrase_bytes] for parser in parsers])
+        surplus = np.add.reduceat((phrases - allowed).min(axis=0), firsts)
+        # The text's end cuts its last phrase in half, and chance grows with the root of its length.
+        known[list(readable)] = surplus <= (1 + np.sqrt(np.add.reduceat(sizes, firsts))) / 2
+    return known
+
+
+def _are_known(parsers: list[Parser], texts: list[str]) -> np.ndarray:
+    known = _reach_bars(parsers, texts)
+    # Keys and checksums are in no language, so a text that fails is judged again without them.
+    failed = np.flatnonzero(~known)
+    known[failed] = _reach_bars(parsers, [_CODE.sub(" ", texts[at]) for at in failed])
+    return known
 
 
 def _identify(parsers: list[Parser], texts: list[str]) -> Iterator[tuple]:
-    readable = {at: normalise(text) for at, text in enumerate(texts) if any(map(str.isalpha, text))}
+    readable = _readable(texts)
     results = {}
     if parsers and readable:
         lengths = np.array([len(text) for text in readable.values()])
@@ -130,6 +173,34 @@ def _identify(parsers: list[Parser], texts: list[str]) -> Iterator[tuple]:
     return (results.get(at, (UNDETERMINED, 0.0, None, 0.0)) for at in range(len(texts)))
 
 
+def _bar(lang: str, snippets: dict[str, list[str]], size: int) -> float:
+    """The geometric mean of the phrase lengths of unseen own text and the nearest foreign text.
+
+    Every fourth snippet is held out. The language's own, read backwards, stand for an unlearned
+    language with the same letters, so a language that is alone in its script gets a bar too.
+    """
+    held_out = {name: texts[::4] for name, texts in snippets.items()}
+    sample = normalise(" ".join(text for at, text in enumerate(snippets[lang]) if at % 4))[:size]
+    if not sample:
+        return MIN_PHRASE_BYTES
+    parser = Parser.of(lang, sample)
+
+    def is_new(text: bytes) -> bool:
+        starts = range(0, max(len(text) - _COPIED_BYTES, 0) + 1, _COPIED_BYTES // 2)
+        return not any(text[at : at + _COPIED_BYTES] in sample for at in starts)
+
+    def level(texts: list[str]) -> float:
+        new = list(filter(is_new, map(normalise, texts)))
+        if not new:
+            return 0.0
+        return np.median([len(text) for text in new] / count_phrases([parser], new)[:, 0])
+
+    unseen = held_out.pop(lang)
+    own, others = level(unseen), map(level, [[text[::-1] for text in unseen], *held_out.values()])
+    foreign = max((other for other in others if other < _KINDRED * own), default=0.0)
+    return max(float(np.sqrt(own * foreign)), MIN_PHRASE_BYTES)
+
+
 def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> list[Parser]:
     """A parser for each ``lang`` that has a ``text`` with a letter, in the order of their names.
 
@@ -159,7 +230,11 @@ def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> lis
     for lang, _, text in sorted(drawn.select("lang", "rank", "text").collect()):
         samples.setdefault(lang, []).append(text)
     joined = {lang: normalise(" ".join(texts))[:size] for lang, texts in samples.items()}
-    return [Parser.of(lang, sample) for lang, sample in joined.items() if sample]
+    return [
+        Parser.of(lang, sample, _bar(lang, samples, size))
+        for lang, sample in joined.items()
+        if sample
+    ]
 
 
 def identify_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
@@ -181,10 +256,12 @@ def identify_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), start_task, columns)
 
 
-def in_known_languages(
-    docs: DataFrame, parsers: list[Parser], min_phrase_bytes: float = MIN_PHRASE_BYTES
-) -> DataFrame:
-    """The rows, with all their columns, whose ``phrase_bytes`` would reach ``min_phrase_bytes``.
+def in_known_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
+    """The rows, with all their columns, whose phrases are as long as the languages' bars ask.
+
+    Each stretch of a text is held to the language that suits it best, so a mix of learned languages
+    stays. A text goes if, all in all, it misses the bars by more than chance explains; one of a few
+    words gets the benefit of the doubt.
 
     Each row is judged by its own text where it is read, so nothing is shuffled however many go, and
     null or repeated ids don't matter. Texts that are ``und`` go.
@@ -194,7 +271,6 @@ def in_known_languages(
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = [Parser(*fields) for fields in shared.value]
         for batch in batches:
-            lengths = np.array([length for *_, length in _identify(loaded, texts_of(batch))])
-            yield batch.filter((lengths > 0) & (lengths >= min_phrase_bytes))
+            yield batch.filter(_are_known(loaded, texts_of(batch)))
 
     return map_batches(docs, keep, docs.schema)

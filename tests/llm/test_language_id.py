@@ -3,6 +3,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 
 from hireloom.llm import jobs, language_id
 from hireloom.llm.language_id import STRIP_BYTES, Parser
@@ -64,6 +65,38 @@ def test_the_filter_judges_each_row_by_its_own_text_without_a_shuffle(spark):
     assert language_id.in_known_languages(documents(spark, []), parsers).isEmpty()
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_in_the_same_script_goes(spark, sample_dir, unlearned):
+    docs = frame(spark, DOCUMENTS, stored_rows(sample_dir, DOCUMENTS))
+    parsers = language_id.train_parsers(docs.where(docs.lang != unlearned))
+    kept = Counter(tuples(language_id.in_known_languages(docs, parsers), "lang"))
+    for key, count in Counter(tuples(docs, "lang")).items():
+        # A few documents are partly in another language than their label says.
+        assert kept[key] / count < 0.05 if key == (unlearned,) else kept[key] / count > 0.995
+
+
+@pytest.mark.parametrize(("labels", "copies"), [("a", 0), ("ab", 0), ("a", 300)])
+def test_clean_and_short_texts_stay_despite_twin_labels_and_copies(spark, labels, copies):
+    writer, other = Writer(5), Writer(6, "ba ce di fo gu ah ej ik ol um an el ir os ut")
+    texts = [writer.text(80) for _ in range(200)] + [writer.text(80)] * copies
+    rows = [{"doc_id": n, "text": t, "lang": labels[n % len(labels)]} for n, t in enumerate(texts)]
+    parsers = language_id.train_parsers(frame(spark, DOCUMENTS, rows))
+    known = [writer.text(size) for size in (1, 2, 3, 5, 10, 100, 2_000) for _ in range(10)]
+    # The checksum is made up for the test.
+    known.append(f"{writer.text(3)} {writer.randbytes(64).hex()}")
+    docs = documents(spark, known + [other.text(300) for _ in range(10)])
+    kept = language_id.in_known_languages(docs, parsers)
+    assert by_key(kept, "doc_id", "text") == dict(enumerate(known))
+
+
+def test_a_mix_of_learned_languages_stays(spark):
+    latin, greek = Writer(1), Writer(2, "κα λο μη νι πε ρω")
+    labelled = documents(spark, [latin.text(80) for _ in range(60)], lang="la")
+    labelled = labelled.union(documents(spark, [greek.text(80) for _ in range(60)], lang="el"))
+    mixed = documents(spark, [f"{latin.text(300)} {greek.text(150)}"])
+    assert language_id.in_known_languages(mixed, language_id.train_parsers(labelled)).count() == 1
+
+
 def test_without_labelled_text_every_language_is_undetermined(spark):
     parsers = language_id.train_parsers(documents(spark, []))
     found = language_id.identify_languages(documents(spark, ["words"]), parsers)
