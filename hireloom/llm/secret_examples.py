@@ -51,19 +51,25 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
     hashed = _any("case", hexadecimal, hexadecimal, F.upper(hexadecimal))
     random = _any("random", hashed, _cut("alnum", 16, 20, 24, 32, 48), _cut("base64", 40, 44))
     uuid = F.regexp_replace(_cut("hex", 32), "(.{8})(.{4})(.{4})(.{4})(.+)", "$1-$2-$3-$4-$5")
+    armour = _joined(_one_of("armour", ["", "RSA ", "EC ", "OPENSSH "]), "PRIVATE KEY-----")
+    block = _joined("-----BEGIN ", armour, "\n", _cut("base64", 16, 64, 86), "\n-----END ", armour)
     issued = _any(
         "issuer",
         _joined("AKIA", F.upper(_cut("alnum", 16))),
         _joined(_one_of("prefix", ["ghp_", "glpat-", "sk-", "AIza"]), _cut("alnum", 20, 36, 48)),
         _joined("xoxb-", _cut("digits", 12), "-", _cut("alnum", 24)),
         _joined("eyJ", _cut("alnum", 33), ".eyJ", _cut("hex", 40), ".", _cut("alnum", 43)),
-        _joined("-----BEGIN PRIVATE KEY-----\n", F.col("base64"), "\n-----END PRIVATE KEY-----"),
+        block,
     )
+    sign, ending = _one_of("sign", list("@/,;:=#$%& ")), F.reverse(_cut("syllables", 4, 5, 7))
     password = _any(
         "password",
         _cut("alnum", 10, 12, 16),
         _joined(F.initcap(_cut("syllables", 5, 6, 8)), _cut("digits", 2, 4), "!"),
         _joined(_cut("syllables", 6, 8), _cut("digits", 1, 3)),
+        _joined(F.initcap(_cut("syllables", 1, 3, 6)), sign, ending, _cut("digits", 1, 3)),
+        _joined(_cut("alnum", 2, 5, 8), sign, F.initcap(ending), _one_of("last", list("!?@;1"))),
+        F.translate(_cut("alnum", 8, 12, 20), "bcdfgjkqvBCDFGJKQV", "@/,;:=!#%&*+-?^_~."),
     )
     placeholder = _any(
         "placeholder",
@@ -84,6 +90,15 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
         _cut("syllables", 6, 8, 11, 14),
         F.upper(_cut("syllables", 8, 20)),
     )
+    wording = _any(
+        "wording",
+        F.concat_ws(" ", F.initcap(_cut("syllables", 3, 6)), word, ending, _cut("syllables", 2, 9)),
+        _joined(F.initcap(ending), ", ", _cut("syllables", 4, 7), _one_of("last", list(".!?"))),
+        _joined("https://", ending, ".example/", word, "/", _cut("digits", 0, 4)),
+        _joined(ending, _cut("digits", 0, 2), "@", word, ".example"),
+        _joined("/", word, "/", ending, ".", other),
+        F.regexp_replace(_cut("digits", 12), "(.{4})(..)(..)(..)(..)", "$1-$2-$3 $4:$5"),
+    )
 
     def assigned(names: list[str]) -> Column:
         return _joined(_one_of("lead", _PROSE), _one_of("name", names), F.col("syntax")[0])
@@ -96,12 +111,16 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
         (True, assigned(_KEY_NAMES), _any("format", hashed, issued, uuid)),
         (True, F.lit("Authorization: Bearer "), random),
         (True, anywhere, issued),
+        (True, prose, _any("format", issued, block)),
         (True, _any("place", assigned(_PASSWORD_NAMES), login_url), password),
+        (True, assigned(_PASSWORD_NAMES), password),
         (False, assigned(_HASH_NAMES), _any("format", random, uuid)),
         (False, _any("place", prose, _joined(_one_of("name", _HASH_NAMES), " ")), hashed),
         (False, assigned(_KEY_NAMES + _PASSWORD_NAMES), placeholder),
         (False, anywhere, _any("format", identifier, identifier, placeholder, uuid)),
         (False, anywhere, identifier),
+        (False, _any("place", assigned(_OTHER_NAMES), assigned(_KEY_NAMES)), wording),
+        (False, assigned(_PASSWORD_NAMES), placeholder),
     ]
 
 

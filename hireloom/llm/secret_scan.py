@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with built-in functions only.
 
-One generous pattern finds candidates. A random forest, trained on labelled findings, then removes
+Two generous patterns find candidates. A random forest, trained on labelled findings, then removes
 the false positives: checksums, identifiers, placeholders and the like. The forest is compiled into
 a SQL expression, so texts are scanned and redacted where they are read.
 """
@@ -22,13 +22,23 @@ REDACTION = "[SECRET]"
 
 # A private key block; a long token with a digit or an inner capital; the value of an assignment.
 _TOKEN = r"[\w+/-]"
-CANDIDATE = (
+_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?<!{_TOKEN})(?:"
-    rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])|[A-Z]{{20}}\b)"
+    rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])|[A-Z]{{20}}\b)"
     rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}+(?:==?+(?![\w\"']))?+"
-    r"|(?=[^\s\"'`/,;:=@]{6})(?<=[=:] ?[\"']?)[^\s\"'`,;:=@]++)"
 )
+CANDIDATE = rf"{_KEY}|(?<=[=:])\h*+[\"']?(?!{_KEY})(?=[^\s\"'`/,;:=@]{{6}})[^\s\"'`,;:=@]++"
+
+# An assigned value up to its closing quote, or a bare one with @ or / in it. It is judged besides
+# the candidates inside it, so that a key within a harmless quotation is still found. An address is
+# judged only by its parts, as it is no secret without its password.
+WHOLE_VALUE = (
+    r"(?<=[=:])\h*+([\"'`])(?![a-z][a-z\d+.-]++://)(?:\\.|(?!\1).){6,}+(?=\1)"
+    r"|(?<==|:(?=\h))\h*+(?=[^\s\"'`,;:=@/]*+[@/])[^\s\"'`,;:=]{6,}+"
+)
+
+# A look-behind can't span any number of blanks, so a match includes them and the opening quote.
+_LEAD = r"^\h*[\"'`]?"
 
 _BEFORE_CHARS, _AFTER_CHARS = 48, 24
 
@@ -58,10 +68,15 @@ _SETTINGS_PATHS = r"\.env|config|settings|credential|secret|\.ya?ml$|\.ini$|\.pe
 _ISSUER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|eyJ|-----)"
 
 
+def _lead_up(before: Column) -> Column:
+    """The end of what stands before a candidate, however widely that is spaced."""
+    return F.right(F.regexp_replace(before, r"\h{2,}|\t", " "), F.lit(_BEFORE_CHARS))
+
+
 def features(path: Column, before: Column, candidate: Column, after: Column) -> Column:
     """What the forest sees of a candidate, as an array of numbers."""
     length = F.greatest(F.length(candidate), F.lit(1))
-    line = F.lower(F.substring_index(F.right(before, F.lit(_BEFORE_CHARS)), "\n", -1))
+    line = F.lower(F.substring_index(_lead_up(before), "\n", -1))
     following = F.lower(F.substring_index(F.left(after, F.lit(_AFTER_CHARS)), "\n", 1))
     words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
 
@@ -146,34 +161,34 @@ def train_forest(
     return SecretForest(tuple(map(_parsed_tree, described)))
 
 
-def _scanned(rows: DataFrame, forest: SecretForest) -> DataFrame:
+def _scanned(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
     """To ``text`` and ``path``, add the ``candidates``, the ``gaps`` around them and ``scores``."""
-    candidates = F.regexp_extract_all(or_empty("text"), F.lit(CANDIDATE), 0)
+    matches = F.regexp_extract_all(or_empty("text"), F.lit(pattern), 0)
+    candidates = F.transform("matches", lambda match: F.regexp_replace(match, _LEAD, ""))
+    between = F.zip_with(
+        F.split("text", pattern),
+        "matches",
+        lambda gap, match: F.concat(gap, F.regexp_extract(or_empty(match), _LEAD, 0)),
+    )
     gaps = F.col("gaps")
 
     def seen(candidate: Column, at: Column) -> Column:
         before = F.concat(or_empty(F.get("candidates", at - 1)), gaps[at])
-        texts = F.array(F.right(before, F.lit(_BEFORE_CHARS)), gaps[at + 1])
+        texts = F.array(_lead_up(before), gaps[at + 1])
         return let(texts, lambda near: features(or_empty("path"), near[0], candidate, near[1]))
 
     return (
-        rows.withColumn("candidates", evaluated_once(candidates))
-        .withColumn("gaps", F.when(F.size("candidates") > 0, F.split("text", CANDIDATE)))
+        rows.withColumn("matches", evaluated_once(matches))
+        .withColumn("candidates", candidates)
+        .withColumn("gaps", F.when(F.size("matches") > 0, between))
         .withColumn("feature_rows", F.transform("candidates", seen))
         .withColumn("scores", forest.scores("feature_rows"))
     )
 
 
-def scan_secrets(
-    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
-) -> DataFrame:
-    """A row per candidate: ``doc_id``, ``start`` from 1, ``chars``, ``score`` and ``is_secret``.
-
-    ``path`` names the column that says where a text came from. A score equal to the threshold
-    counts as a secret. The candidates themselves are not returned. Null and empty texts have none,
-    and repeated rows count once.
-    """
-    scanned = _scanned(docs.select("doc_id", "text", F.col(path).alias("path")), forest)
+def _located(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
+    """``start``, ``chars`` and ``score`` of each match, per ``doc_id`` and ``version`` of it."""
+    scanned = _scanned(rows, forest, pattern)
 
     def measured(candidate: Column, at: Column) -> Column:
         return F.struct(
@@ -191,8 +206,34 @@ def scan_secrets(
         .select("doc_id", "version", F.inline_outer("each"))
         .select("doc_id", "version", "place.*", F.col("scores").alias("score"))
         .distinct()
-        .select("doc_id", (end - F.col("chars") + 1).alias("start"), "chars", "score")
+        .select("doc_id", "version", (end - F.col("chars") + 1).alias("start"), "chars", "score")
+    )
+
+
+def scan_secrets(
+    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """A row per candidate: ``doc_id``, ``start`` from 1, ``chars``, ``score`` and ``is_secret``.
+
+    ``path`` names the column that says where a text came from. A score equal to the threshold
+    counts as a secret, and the parts of a secret get no rows of their own. The candidates
+    themselves are not returned. Null and empty texts have none, and repeated rows count once.
+    """
+    rows = docs.select("doc_id", "text", F.col(path).alias("path"))
+    outer_first = Window.partitionBy("doc_id", "version").orderBy("start", F.desc("chars"))
+    end = F.col("start") + F.col("chars")
+    covered = F.max(F.when(F.col("is_secret"), end)).over(
+        outer_first.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        _located(rows, forest, WHOLE_VALUE)
+        .union(_located(rows, forest, CANDIDATE))
+        .groupBy("doc_id", "version", "start", "chars")
+        .agg(F.max("score").alias("score"))
         .withColumn("is_secret", F.col("score") >= threshold)
+        .withColumn("is_part", end <= F.coalesce(covered, F.lit(0)))
+        .where(~F.col("is_part"))
+        .drop("version", "is_part")
     )
 
 
@@ -203,7 +244,6 @@ def redact_secrets(
 
     All else in a text stays as it is, and a null text stays null. Nothing is shuffled.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", F.col(path).alias("path"))
     kept = F.zip_with(
         "candidates",
         "scores",
@@ -212,4 +252,7 @@ def redact_secrets(
     pieces = F.zip_with("gaps", kept, lambda gap, value: F.concat(gap, or_empty(value)))
     redacted = F.coalesce(F.array_join(pieces, ""), "text")
     updated = evaluated_once(F.col("row").withField("text", redacted))
-    return _scanned(rows, forest).select(updated.alias("row")).select("row.*")
+    for pattern in (WHOLE_VALUE, CANDIDATE):
+        rows = docs.select(F.struct("*").alias("row"), "text", F.col(path).alias("path"))
+        docs = _scanned(rows, forest, pattern).select(updated.alias("row")).select("row.*")
+    return docs
