@@ -1,6 +1,6 @@
 """Finding licences in documents by the Dice coefficient over word bigrams.
 
-A passage is any run of whole sentences or lines, so a notice is found inside a long document and a
+A passage is any run of words, so a notice is found inside a long document or sentence and a
 licence is found however it is wrapped. Two sets reach a coefficient ``t`` only if each has at least
 ``t / (2 - t)`` times the size of the other. That bound rules out most templates for a document at
 once, and limits how far a passage is extended for the others.
@@ -10,7 +10,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from hireloom.llm.batches import TextWork, map_texts
 from hireloom.llm.license_templates import Template, builtin_templates
 
 _ASCII_WORDS = bytes(byte if bytes([byte]).isalnum() else 32 for byte in range(256))
+_WORD = re.compile(r"[A-Za-z0-9]+")
 _SENTENCE = re.compile(r"\S(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?")
 _ROUNDING = 1e-9
 
@@ -30,17 +30,18 @@ def normalised_words(text: str) -> list[bytes]:
     return text.encode().lower().translate(_ASCII_WORDS).replace(b"licence", b"license").split()
 
 
-class _Sentence(NamedTuple):
-    start: int
-    stop: int
-    words: list[bytes]
-    bigrams: set
+def _borders(text: str) -> tuple[list[int], list[int], set[int]]:
+    """Where each word starts and stops, and the numbers of words that lie before a sentence border.
 
-
-def _sentences(text: str) -> Iterator[_Sentence]:
-    for found in _SENTENCE.finditer(text):
-        if words := normalised_words(found[0]):
-            yield _Sentence(*found.span(), words, set(pairwise(words)))
+    The outer words of a sentence or line take in its punctuation.
+    """
+    starts, stops, borders = [], [], {0}
+    for sentence in _SENTENCE.finditer(text):
+        if words := list(_WORD.finditer(text, *sentence.span())):
+            starts += [sentence.start(), *(word.start() for word in words[1:])]
+            stops += [*(word.end() for word in words[:-1]), sentence.end()]
+            borders.add(len(starts))
+    return starts, stops, borders
 
 
 class LicenseMatcher:
@@ -67,40 +68,57 @@ class LicenseMatcher:
             if count >= self.size_ratio * len(self.bigrams[number])
         ]
 
-    def _matches(self, sentences: list[_Sentence], number: int) -> Iterator[tuple]:
-        """``(dice, shared bigrams, start, stop)`` of each passage that matches a template."""
-        wanted = self.bigrams[number]
-        for first, opening in enumerate(sentences):
-            own, shared, missing = set(), set(), set(self.key_words[number])
-            for last in range(first, len(sentences)):
-                added = sentences[last].bigrams
-                if last > first:
-                    added = added | {(sentences[last - 1].words[-1], sentences[last].words[0])}
-                own |= added
-                shared |= added & wanted
+    def _matches(self, words: list[bytes], places: dict, number: int) -> Iterator[tuple]:
+        """``(dice, shared bigrams, first word, last word)`` of passages that match a template.
+
+        They start and end with a bigram or key word of it, as other words only lower the score.
+        """
+        wanted, key_words = self.bigrams[number], self.key_words[number]
+        if not all(word in places for word in key_words):
+            return
+        for first in {at for opening in wanted | key_words for at in places.get(opening, ())}:
+            own, shared, missing = set(), 0, key_words - {words[first]}
+            opening, recurs = tuple(words[first : first + 2]), False
+            for last in range(first + 1, len(words)):
+                bigram = words[last - 1], words[last]
+                if bigram not in own:
+                    own.add(bigram)
+                    shared += bigram in wanted
+                elif bigram == opening:
+                    recurs = True
                 # Even with the rest of the template, the passage would be too large.
-                if self.size_ratio * (len(own) - len(shared) + len(wanted)) > len(wanted):
+                if self.size_ratio * (len(own) - shared + len(wanted)) > len(wanted):
                     break
-                # Repeated sentences add no bigrams, but no licence has more sentences than words.
-                if self.size_ratio * (last - first) > len(wanted):
+                # Repeats have drawn the passage out, and a later start has the same bigrams.
+                if recurs and self.size_ratio * (last - first) > len(wanted):
                     break
-                missing.difference_update(sentences[last].words)
-                dice = 2 * len(shared) / (len(own) + len(wanted))
-                if dice >= self.threshold and not missing:
-                    yield dice, len(shared), opening.start, sentences[last].stop
+                missing.discard(words[last])
+                if not missing and (bigram in wanted or words[last] in key_words):
+                    dice = 2 * shared / (len(own) + len(wanted))
+                    if dice >= self.threshold:
+                        yield dice, shared, first, last
 
     def findings(self, text: str) -> list[tuple]:
         """The best passage of each licence. Where passages overlap, the best licence has them."""
         candidates = self.candidates(text)
-        sentences = list(_sentences(text)) if candidates else []
-        ranked = []
+        if not candidates:
+            return []
+        words, places, ranked = normalised_words(text), {}, []
+        for at, word in enumerate(words):
+            places.setdefault(word, []).append(at)
+        for at, bigram in enumerate(pairwise(words)):
+            if bigram in self.known:
+                places.setdefault(bigram, []).append(at)
+        starts, stops, borders = _borders(text)
         for number in candidates:
-            for dice, shared, start, stop in self._matches(sentences, number):
+            for dice, shared, first, last in self._matches(words, places, number):
                 # Agreeing bigrams less differing ones: a full text beats a notice inside it.
                 evidence = round(3 * shared - 2 * shared / dice)
-                ranked.append((-evidence, -dice, *self.templates[number][:2], start, stop))
+                # Of equally good passages, one of whole sentences is reported.
+                place = len({first, last + 1} - borders), starts[first], stops[last]
+                ranked.append((-evidence, -dice, *self.templates[number][:2], *place))
         best, taken = {}, bytearray(len(text) if ranked else 0)
-        for _, dice, name, category, start, stop in sorted(ranked):
+        for _, dice, name, category, _, start, stop in sorted(ranked):
             if taken.find(1, start, stop) < 0:
                 taken[start:stop] = b"\1" * (stop - start)
                 best.setdefault(name, (name, category, -dice, start + 1, stop - start))

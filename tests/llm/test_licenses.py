@@ -44,6 +44,25 @@ def test_notices_and_near_misses(text, expected):
     assert licenses_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("sentence", "notice", "name"),
+    [
+        ("This library is {}", "released under the MIT License.", "MIT"),
+        ("Copyright 2024 Acme Inc, {}", "all rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("The café's 😀 is {} for now", "licenced under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+    ],
+)
+def test_a_notice_is_found_inside_a_sentence(sentence, notice, name):
+    ((found, _, dice, start, chars),) = MATCHER.findings(sentence.format(notice))
+    assert (found, dice, start, chars) == (name, 1.0, sentence.index("{") + 1, len(notice))
+
+
+def test_every_template_is_found_between_other_words():
+    for template in TEMPLATES:
+        text = f"As far as we know it comes {template.text.strip()} and that suits us well"
+        assert licenses_in(text) == [template.license]
+
+
 def test_the_size_bounds_prune_nothing_that_matches():
     writer, matched = Writer(1), 0
     for _ in range(300):
@@ -52,7 +71,8 @@ def test_the_size_bounds_prune_nothing_that_matches():
         cuts = sorted({0, len(words), *writer.choices(range(len(words)), k=len(words) // 2)})
         text = "\n".join(" ".join(words[start:stop]) for start, stop in pairwise(cuts))
         wanted = set(pairwise(template.split()))
-        passages = (set(pairwise(words[start:stop])) for start, stop in combinations(cuts, 2))
+        runs = combinations(range(len(words) + 1), 2)
+        passages = (set(pairwise(words[start:stop])) for start, stop in runs)
         best = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in passages)
         found = LicenseMatcher([Template("made-up", "", template)], 0.8).findings(text)
         assert bool(found) == (best >= 0.8)
