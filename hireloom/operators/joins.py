@@ -12,17 +12,20 @@ MAX_BROADCAST_BYTES = 16 << 20
 _SMALLEST_PART = 100
 
 
-def _parts_of_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts a row's key must be split, from a frequent-items sketch of ``rows``."""
+def parts_and_total(rows: DataFrame, key: str, weight: Column) -> tuple[Column, int]:
+    """Into how many parts a row's key must be split, and the rows' summed ``weight``.
+
+    Both come from one pass, with a frequent-items sketch.
+    """
     hashed = F.xxhash64(key)
     sketch = F.call_function("approx_top_k", hashed, F.lit(EVEN_PARTS), F.lit(4 * EVEN_PARTS))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
+    total, frequent, summed = rows.agg(F.count("*"), sketch, F.sum(weight)).first()
     even_part = max(total // EVEN_PARTS, _SMALLEST_PART)
     hot = {item: count // even_part + 1 for item, count in frequent if count > even_part}
     parts = F.map_from_arrays(
         constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
     )
-    return F.coalesce(parts[hashed], F.lit(1))
+    return F.coalesce(parts[hashed], F.lit(1)), summed or 0
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -31,14 +34,15 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Dat
     The rows of a hot key, null included, are salted by ``spread_by``, and its lookup row is
     repeated for each salt. The key column of ``rows`` is read twice, so it should be cheap to read.
     """
-    parts = _parts_of_key(rows, key)
+    parts, _ = parts_and_total(rows, key, F.lit(0))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
 def _fits(rows: DataFrame, max_bytes: int) -> bool:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts = (F.zeroifnull(F.octet_length(name)) for name in varying)
     row_bytes = sum(texts, start=F.lit(8 * (len(rows.columns) + 1)))
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
 
