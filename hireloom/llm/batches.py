@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -99,3 +100,15 @@ def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str)
             yield pa.record_batch(result)
 
     return map_batches(rows, run, StructType(rows.drop("text").schema.fields + added.fields))
+
+
+def map_values(work: Callable, ddl: str, *columns: Column | str) -> Column:
+    """``work`` applied to each row's values, which are small and travel in Arrow batches."""
+    result = DataType.fromDDL(ddl)
+    kind = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array(list(map(work, *(array.to_pylist() for array in arrays))), kind)
+
+    return apply(*columns)
