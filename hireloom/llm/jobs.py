@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.llm import (
     bpe,
     chat,
+    conversation_repair,
     decontamination,
+    exact_dedup,
     fingerprints,
     language_id,
     licenses,
+    manifest,
     secret_scan,
     token_counts,
     toxicity,
@@ -26,7 +29,8 @@ from hireloom.llm.tables import (
     in_fold,
 )
 from hireloom.operators.partitioning import on_all_cores
-from hireloom.sources.tables import read_table, table_exists
+from hireloom.sources.scratch import output_folder
+from hireloom.sources.tables import read_table, table_exists, write_table
 
 BPE_FILE = "byte_bpe_50k.json"
 UNIGRAM_FILE = "piece_bpe_32k.model"
@@ -123,3 +127,25 @@ def audit_encoding(spark: SparkSession, data_dir: str, tokenizer: str | None = N
         "sha2(decoded, 256) AS decoded_sha256",
         "reused_bytes",
     )
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the roles of every conversation alternate, with an audit of its faults and edits."""
+    return conversation_repair.repair_conversations(read_table(spark, data_dir, CONVERSATIONS))
+
+
+def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the Merkle tree of the documents as the table ``manifest``, to check copies against."""
+    nodes = manifest.build_manifest(read_table(spark, data_dir, DOCUMENTS))
+    return write_table(nodes, output_folder(spark, out_dir), manifest.MANIFEST)
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Prove of every row in a stored manifest that the documents still hold it unchanged."""
+    nodes = read_table(spark, manifest_dir, manifest.MANIFEST)
+    return manifest.prove_rows(nodes, read_table(spark, data_dir, DOCUMENTS))
+
+
+def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every document the first one whose text is the same but for its white space."""
+    return exact_dedup.find_exact_duplicates(_documents(spark, data_dir))

@@ -10,7 +10,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34", "\x00", "İß 日本語 😀 é
 # Names that the operators use themselves, for results or along the way.
 CLASHING = (
     "score words features window key start item label margin ids digest size prefix point cell "
-    "node tree root path row candidates gaps scores findings lang_pred n_tokens count"
+    "node tree root path row candidates gaps scores findings lang_pred n_tokens count "
+    "owner copies members salt hash leaf rank width top parent rows faults part segment first"
 ).split()
 
 
