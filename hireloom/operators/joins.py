@@ -10,6 +10,7 @@ EVEN_PARTS = 2_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 _SMALLEST_PART = 100
+_MAX_LISTED_KEYS = 200
 
 
 def parts_and_total(rows: DataFrame, key: str, weight: Column) -> tuple[Column, int]:
@@ -40,11 +41,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Dat
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
-def _fits(rows: DataFrame, max_bytes: int) -> bool:
+def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether rows of numbers and text may be broadcast."""
     varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     texts = (F.zeroifnull(F.octet_length(name)) for name in varying)
     row_bytes = sum(texts, start=F.lit(8 * (len(rows.columns) + 1)))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= (max_bytes or MAX_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -52,12 +54,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
 
     This is for checkpoints, whose size the planner learns only after shuffling the other side too.
     """
-    return F.broadcast(rows) if _fits(rows, max_bytes or MAX_BROADCAST_BYTES) else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def rows_concerning(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that have one of ``keys``: only those, if that takes no shuffle."""
-    if _fits(keys, MAX_BROADCAST_BYTES):
+    if is_small(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return rows
 
@@ -65,23 +67,16 @@ def rows_concerning(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def with_key_in(rows: DataFrame, wanted: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose key is among the distinct ``wanted``: by broadcast, or else with salting."""
     wanted = wanted.select(key)
-    if _fits(wanted, MAX_BROADCAST_BYTES):
+    if is_small(wanted):
         return rows.join(F.broadcast(wanted), key, "left_semi")
     marked = look_up(rows, wanted.withColumn("_wanted", F.lit(True)), key, spread_by)
     return marked.where("_wanted").drop("_wanted")
 
 
-def covering_ranges(rows: DataFrame, key: str, count: int = 64) -> Column:
-    """A condition that holds for each value of the integer ``key`` in ``rows``, and few others.
-
-    It is at most ``count`` ranges, which a scan of a table sorted by that key can skip between.
-    """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return F.lit(False)
-    stretch = F.floor((F.col(key).cast("double") - low) / ((high - low) / (count - 1) + 1))
-    bounds = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    ranges = [F.col(key).between(first, last) for _, first, last in bounds]
-    while len(ranges) > 1:
-        ranges.append(ranges.pop(0) | ranges.pop(0))
-    return ranges[0]
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``, a single column. A few keys become a scan's filter."""
+    (key,) = keys.columns
+    some = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(some) <= _MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(some))
+    return rows.join(broadcast_if_small(keys), key, "left_semi")

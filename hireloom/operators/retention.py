@@ -18,10 +18,13 @@ def is_expired(cutoff: date) -> Column:
     return (F.col("last_stage_date") < cutoff) & ~is_hired()
 
 
+def _is_erased() -> Column:
+    return F.array(*ERASED) == F.array(*[F.lit(value).cast("string") for value in ERASED.values()])
+
+
 def awaits_erasure(cutoff: date) -> Column:
     """Whether a candidate has expired and still has some contact detail."""
-    blank = F.array(*[F.lit(value).cast("string") for value in ERASED.values()])
-    return is_expired(cutoff) & (F.array(*ERASED) != blank)
+    return is_expired(cutoff) & ~_is_erased()
 
 
 def erase_expired(candidates: DataFrame, cutoff: date) -> DataFrame:
@@ -49,6 +52,16 @@ def without_resumes(resumes: DataFrame, files: DataFrame) -> DataFrame:
     return resumes.join(broadcast_if_small(files), "file", "left_anti")
 
 
+def erased_details_in(earlier: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of an ``earlier`` version that show details which are erased in ``candidates``."""
+    return earlier.where(~_is_erased()).join(candidates.where(_is_erased()), "id", "left_semi")
+
+
+def deleted_resumes_in(earlier: DataFrame, resumes: DataFrame) -> DataFrame:
+    """The files of an ``earlier`` version that are no longer among the ``resumes``."""
+    return earlier.select("file").join(resumes, "file", "left_anti")
+
+
 def contact_details(candidates: DataFrame, resumes: DataFrame) -> DataFrame:
     """The contact details that each record of the two tables holds, for an audit."""
     people = candidates.selectExpr(

@@ -23,7 +23,7 @@ from hireloom.sources.schemas import (
     SKIPPED_USERNAMES,
 )
 from hireloom.sources.scratch import cached, checkpointed, output_folder
-from hireloom.sources.tables import read_table, read_tables, writable_copy, write_table
+from hireloom.sources.tables import read_table, read_tables, writable_snapshot, write_table
 
 log = logging.getLogger(__name__)
 
@@ -88,13 +88,12 @@ def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Nobody is removed. The first run copies the profiles from ``data_dir``. Returns the new table.
     """
     out_dir = output_folder(spark, out_dir)
-    stored, fetched = run_together(
+    snapshot, fetched = run_together(
         spark,
-        lambda: writable_copy(spark, data_dir, out_dir, GITHUB_PROFILES),
+        lambda: writable_snapshot(spark, data_dir, out_dir, GITHUB_PROFILES),
         lambda: checkpointed(normalize_profiles(spark, data_dir)),
     )
-    merged = upsert_by_key(stored, fetched, GITHUB_PROFILES.key)
-    return write_table(merged, out_dir, GITHUB_PROFILES)
+    return snapshot.replace(upsert_by_key(snapshot.read(), fetched, GITHUB_PROFILES.key))
 
 
 def merge_developer_crawl(
@@ -107,15 +106,16 @@ def merge_developer_crawl(
     again. Returns for each repository whether it was added, removed, replaced or kept.
     """
     out_dir = output_folder(spark, out_dir)
-    *stored, fetched = run_together(
+    *snapshots, fetched = run_together(
         spark,
-        *[partial(writable_copy, spark, data_dir, out_dir, table) for table in DEVELOPER_TABLES],
+        *[partial(writable_snapshot, spark, data_dir, out_dir, one) for one in DEVELOPER_TABLES],
         lambda: crawl.ingest_developers(*read_tables(spark, data_dir, *RESPONSE_TABLES)),
     )
     logins = broadcast_if_small(fetched.profiles.select("username"))
+    stored = [snapshot.read() for snapshot in snapshots]
     writes = [
-        partial(write_table, crawl.merged_rows(old, new, logins), out_dir, table)
-        for old, new, table in zip(stored, fetched, DEVELOPER_TABLES)
+        partial(snapshot.replace, crawl.merged_rows(old, new, logins))
+        for snapshot, old, new in zip(snapshots, stored, fetched)
     ]
     merged = crawl.DeveloperTables(*run_together(spark, *writes))
     return crawl.repo_changes(crawl.DeveloperTables(*stored).repos, merged, logins)

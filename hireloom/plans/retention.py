@@ -1,6 +1,7 @@
 """The job that enforces a retention period."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,29 @@ from pyspark.sql import functions as F
 from hireloom.conventions import DEFAULT_AS_OF
 from hireloom.operators import retention
 from hireloom.session import run_together
-from hireloom.sources.schemas import CANDIDATES, PURGE_REPORT, RESUMES
+from hireloom.sources import expiry
+from hireloom.sources.schemas import CANDIDATES, PURGE_REPORT, RESUMES, Table
 from hireloom.sources.scratch import output_folder
-from hireloom.sources.tables import finished_versions, read_table, table_exists, write_table
+from hireloom.sources.tables import Snapshot, read_table, write_table
 
 log = logging.getLogger(__name__)
 
 
+def _store(before: Snapshot, purged: DataFrame, changes: int) -> DataFrame:
+    return before.replace(purged) if changes or not before.version else before.read()
+
+
+def _expire(stored: DataFrame, folder: str, table: Table, telltales: Callable) -> list[str]:
+    """Expire a table's earlier versions; return those that stay and still hold erased values."""
+    spark = stored.sparkSession
+    return [
+        leftover.path
+        for leftover in expiry.expire_table(spark, folder, table)
+        if not leftover.is_removed
+        and not telltales(expiry.scan_folders(spark, table, [leftover.path]), stored).isEmpty()
+    ]
+
+
 def purge_expired_applicants(
     spark: SparkSession,
     data_dir: str,
@@ -27,27 +44,31 @@ def purge_expired_applicants(
 
     Hires and all other columns stay, so no hiring report changes. The first run purges the tables
     of ``data_dir`` on their way into ``out_dir``, where an erased value thus never lands. Later
-    runs go on from ``out_dir``, and name in the log the earlier versions that must then be removed:
-    the library removes nothing of another run. The counts go to ``purge_report``. Returns the
-    contact details that each record still holds.
+    runs go on from ``out_dir`` and expire its earlier versions. If one that another run wrote holds
+    an erased value, the job fails and names it, until it has been removed. The counts and those
+    paths go to ``purge_report``. Returns the contact details that each record still holds.
     """
     out_dir, cutoff = output_folder(spark, out_dir), as_of - timedelta(retention_days)
+    people, files = (Snapshot.of(spark, out_dir, table) for table in (CANDIDATES, RESUMES))
     candidates, resumes = (
-        read_table(spark, out_dir if table_exists(spark, out_dir, table) else data_dir, table)
-        for table in (CANDIDATES, RESUMES)
+        one.read() if one.version or one.arrivals else read_table(spark, data_dir, one.table)
+        for one in (people, files)
     )
     expired = retention.expired_resumes(resumes, candidates, cutoff)
-    counts = candidates.where(retention.awaits_erasure(cutoff)).count(), expired.count()
-    report = spark.range(1, numPartitions=1).select(*map(F.lit, (cutoff, *counts)))
-    *purged, _ = run_together(
+    erased, deleted = candidates.where(retention.awaits_erasure(cutoff)).count(), expired.count()
+    purged = run_together(
         spark,
-        lambda: write_table(retention.erase_expired(candidates, cutoff), out_dir, CANDIDATES),
-        lambda: write_table(retention.without_resumes(resumes, expired), out_dir, RESUMES),
-        lambda: write_table(report.toDF(*PURGE_REPORT.columns), out_dir, PURGE_REPORT),
+        lambda: _store(people, retention.erase_expired(candidates, cutoff), erased),
+        lambda: _store(files, retention.without_resumes(resumes, expired), deleted),
     )
-    log.info("erased %d candidates and deleted %d resumes", *counts)
-    for table, count in zip((CANDIDATES, RESUMES), counts):
-        _, *earlier = finished_versions(spark, out_dir, table)
-        for version in earlier if count else ():
-            log.warning("%s still holds purged values; remove it", version.path)
+    log.info("erased %d candidates and deleted %d resumes", erased, deleted)
+    remaining = [
+        *_expire(purged[0], out_dir, CANDIDATES, retention.erased_details_in),
+        *_expire(purged[1], out_dir, RESUMES, retention.deleted_resumes_in),
+    ]
+    facts = map(F.lit, (cutoff, erased, deleted, remaining))
+    report = spark.range(1, numPartitions=1).select(*facts).toDF(*PURGE_REPORT.columns)
+    write_table(report, out_dir, PURGE_REPORT)
+    if remaining:
+        raise expiry.ReplacedRowsRemain(remaining)
     return retention.contact_details(*purged)

@@ -1,7 +1,10 @@
-"""Handling paths through the session's Hadoop file systems, so any storage scheme works."""
+"""Handling paths through the session's Hadoop file systems, so any storage scheme works.
+
+This module remembers the folders that the running process made, and removes no others. A wrong
+argument or a foreign folder with a fitting name can therefore never cost data.
+"""
 
 import json
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,6 +13,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+STAGING, SET_ASIDE = "_staging", "_replaced"
+PUBLICATION_NOTE = "_published"
+
+# The folders that this process made: those it is still writing, the finished ones, and the stamps
+# of those that it has published under a fixed name.
+_in_progress: set[str] = set()
+_finished: set[str] = set()
+_published: dict[str, str] = {}
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -50,25 +62,18 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
             yield children[index].getPath().getName()
 
 
-def files_in(spark: SparkSession, location: str) -> Iterator[tuple[str, int, float]]:
-    """The name, size and modification time of each file in a folder, fetched as they are wanted."""
-    filesystem, path = _resolve(spark, location)
-    uri = filesystem.makeQualified(path).toUri()
-    if uri.getScheme() == "file" and filesystem.isDirectory(path):
-        # Hadoop would read all of a mounted folder before it hands out the first entry.
-        with os.scandir(uri.getPath()) as entries:
-            for entry in filter(os.DirEntry.is_file, entries):
-                yield entry.name, entry.stat().st_size, entry.stat().st_mtime
-    elif filesystem.exists(path):
-        entries = filesystem.listStatusIterator(path)
-        while entries.hasNext():
-            if (entry := entries.next()).isFile():
-                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime() / 1000
-
-
-def total_bytes(spark: SparkSession, location: str) -> int:
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``, if there is one."""
+    filesystem, path = _resolve(spark, folder)
+    entries = filesystem.listStatus(path) if filesystem.isDirectory(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def disk_usage(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The files at any depth of a folder, and their bytes."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def write_note(spark: SparkSession, location: str, content) -> None:
@@ -87,31 +92,68 @@ def read_note(spark: SparkSession, location: str):
         return json.loads(file.readAllBytes())
 
 
-def remove_own(spark: SparkSession, location: str) -> None:
-    """Remove a folder. Only for one that the caller itself made in this run."""
-    filesystem, path = _resolve(spark, location)
-    filesystem.delete(path, True)
+def is_in_progress(spark: SparkSession, location: str) -> bool:
+    return full_uri(spark, location) in _in_progress
+
+
+def remove_if_own(spark: SparkSession, location: str) -> bool:
+    """Remove a folder if this process made and finished it, and say whether it is gone."""
+    uri, (filesystem, path) = full_uri(spark, location), _resolve(spark, location)
+    if uri in _finished and filesystem.delete(path, True):
+        _finished.discard(uri)
+    return not filesystem.exists(path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Lend a place that doesn't exist yet to write to. If that fails, nothing stays there."""
+    uri, (filesystem, path) = full_uri(spark, location), _resolve(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    _in_progress.add(uri)
+    try:
+        yield location
+    except BaseException:
+        filesystem.delete(path, True)
+        raise
+    finally:
+        # Tasks of a failed write may still add files, so that folder is remembered too.
+        _finished.add(uri)
+        _in_progress.discard(uri)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {destination}")
 
 
 @contextmanager
 def swapped_in(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Lend a new folder to write to, and put it at ``folder/name`` once it is complete.
 
-    What lay there is kept under ``folder/_replaced``. If the write fails, it stays in its place.
+    What lay there is set aside under ``folder/_replaced``. If the write fails, it stays in its
+    place, and if the new folder can't be moved in, it is put back.
     """
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{folder}/_staging/{stamp}-{name}"
-    locations = staging, f"{folder}/{name}", f"{folder}/_replaced/{stamp}-{name}"
-    (filesystem, new), (_, target), (_, old) = (_resolve(spark, each) for each in locations)
-    try:
+    target, aside = f"{folder}/{name}", f"{folder}/{SET_ASIDE}/{stamp}-{name}"
+    with new_folder(spark, f"{folder}/{STAGING}/{stamp}-{name}") as staging:
         yield staging
-        moves = [(target, old)] * filesystem.exists(target) + [(new, target)]
-        for source, destination in moves:
-            filesystem.mkdirs(destination.getParent())
-            if not filesystem.rename(source, destination):
-                raise OSError(f"could not move {source.toString()} to {destination.toString()}")
-    finally:
-        remove_own(spark, staging)
+        write_note(spark, f"{staging}/{PUBLICATION_NOTE}", stamp)
+        if is_replacing := exists(spark, target):
+            move(spark, target, aside)
+        try:
+            move(spark, staging, target)
+        except BaseException:
+            if is_replacing:
+                move(spark, aside, target)
+            raise
+    # Another process may have published there in the meantime, and its copy is not ours.
+    own_stamp = _published.get(full_uri(spark, target))
+    if own_stamp and own_stamp == read_note(spark, f"{aside}/{PUBLICATION_NOTE}"):
+        _finished.add(full_uri(spark, aside))
+    _published[full_uri(spark, target)] = stamp
 
 
 @contextmanager

@@ -48,7 +48,17 @@ STAGE_TRANSITIONS = Table(
 )
 LOAD_REPORT = Table("load_report", "kind string, name string, row_count bigint")
 PURGE_REPORT = Table(
-    "purge_report", "cutoff date, erased_candidates bigint, deleted_resumes bigint"
+    "purge_report",
+    "cutoff date, erased_candidates bigint, deleted_resumes bigint, remaining_paths array<string>",
+)
+LEFTOVERS = Table(
+    "leftovers",
+    "table_name string, kind string, path string, files bigint, bytes bigint, is_removed boolean",
+)
+EXPIRY_REPORT = Table(
+    "expiry_report",
+    "table_name string, files_removed bigint, bytes_removed bigint, remaining_paths array<string>",
+    key=("table_name",),
 )
 MALFORMED_RECORDS = Table("malformed_records", "file_format string, record string")
 DASHBOARD_MEASURES = Table(
@@ -104,6 +114,17 @@ PENDING_FETCHES = Table("pending_fetches", "username string, kind string, target
 
 RESUME_FILES = Table("resume_files", "path string, content binary, modified_at timestamp_ntz")
 RESUMES = Table("resumes", "file string, text string, error string, received_at timestamp_ntz")
+RESUME_INVENTORY = Table(
+    "resume_inventory",
+    "path string, folder string, size_bytes bigint, status string, copies bigint, "
+    "first_path string",
+    key=("path",),
+)
+INVENTORY_REPORT = Table(
+    "inventory_report",
+    "status string, files bigint, bytes bigint, surplus_files bigint, surplus_bytes bigint",
+    key=("status",),
+)
 TALENT_POOL_RESUMES = Table("talent_pool_resumes", RESUMES.ddl)
 SKILL_TAXONOMY = Table(
     "skill_taxonomy",

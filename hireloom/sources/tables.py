@@ -1,128 +1,94 @@
 """Reading and writing the declared tables.
 
 A table that another system delivers lies at ``<folder>/<name>.parquet``, as one file or a folder
-of files. A table that a job writes lies at ``<folder>/<name>/``, with one subfolder per version.
-A version counts once Spark has put its ``_SUCCESS`` marker there, and readers take the newest one
-that counts. So a stopped job leaves the old table or the new one and never a mix, a job may replace
-the table it is reading, and nothing has to be renamed or deleted.
+with files at any depth. A table that a job writes lies at ``<folder>/<name>/``, in ``versions``.
 
-A version supersedes the files that had been delivered to its folder when it was written. Files
+A version supersedes the files that had been delivered to its folder when it was made. Files
 delivered there later add their rows to it. ``publish_table`` turns a table into a delivered one,
 for tools that know nothing of versions.
 """
 
-import re
-import uuid
-from collections.abc import Iterator, Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.sources import filesystem
-from hireloom.sources.exports import exchange_reader
+from hireloom.sources.deliveries import Arrivals, empty_table, scan, scan_deliveries
+from hireloom.sources.expiry import expire_table, require_removed
 from hireloom.sources.schemas import Table
-
-_VERSION_NAME = re.compile(r"v(\d+)-(full|changes)-[0-9a-f]+(?:-since(\d+))?")
-
-
-class Version(NamedTuple):
-    """A finished write: the whole table, or the rows that the batches ``since`` one changed."""
-
-    number: int
-    is_full: bool
-    path: str
-    since: int
+from hireloom.sources.versions import (
+    CHANGES,
+    Version,
+    newest_version,
+    superseded_files,
+    write_version,
+)
 
 
 def delivered_location(folder: str, table: Table, file_format: str = "parquet") -> str:
     return f"{folder}/{table.name}.{file_format}"
 
 
-def finished_versions(spark: SparkSession, folder: str, table: Table) -> Iterator[Version]:
-    """The versions whose write ran to the end, newest first."""
-    home = f"{folder}/{table.name}"
-    for name in filesystem.names_descending(spark, home):
-        parts = _VERSION_NAME.fullmatch(name)
-        if parts and filesystem.exists(spark, f"{home}/{name}/_SUCCESS"):
-            number, kind, since = parts.groups()
-            yield Version(int(number), kind == "full", f"{home}/{name}", int(since or number))
-
-
-def newest_version(spark: SparkSession, folder: str, table: Table) -> Version | None:
-    return next(finished_versions(spark, folder, table), None)
-
-
-def _delivered_files(spark: SparkSession, folder: str, table: Table) -> set[tuple[str, int, float]]:
-    """The name, size and time of each delivered file; one written anew counts as another."""
-    files = filesystem.files_in(spark, delivered_location(folder, table))
-    return {file for file in files if not file[0].startswith(("_", "."))}
-
-
-def superseded_files(spark: SparkSession, version: Version) -> set[tuple[str, int, float]]:
-    return set(map(tuple, filesystem.read_note(spark, f"{version.path}.supersedes") or []))
-
-
-def write_version(
-    rows: DataFrame,
-    folder: str,
-    table: Table,
-    number: int,
-    since: int | None = None,
-    options: Mapping[str, object] | None = None,
-) -> Version:
-    """Write the whole table, or the changes ``since`` a version, to a new folder of its own."""
-    name = f"v{number:010d}-{'full' if since is None else 'changes'}-{uuid.uuid4().hex[:8]}"
-    path = f"{folder}/{table.name}/{name}{'' if since is None else f'-since{since}'}"
-    if delivered := _delivered_files(rows.sparkSession, folder, table):
-        filesystem.write_note(rows.sparkSession, f"{path}.supersedes", sorted(delivered))
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
-    rows.write.options(**marked).parquet(path)
-    return Version(number, since is None, path, number if since is None else since)
-
-
-def scan(spark: SparkSession, ddl: str, *paths: str, file_format: str = "parquet") -> DataFrame:
-    """A typed scan of literal paths. A CSV header or a record that doesn't fit raises."""
-    if file_format in ("csv", "json"):
-        reader = exchange_reader(spark, file_format).options(mode="FAILFAST", enforceSchema=False)
-    else:
-        reader = spark.read.format(file_format)
-    return reader.schema(ddl).load(list(map(filesystem.escape_glob, paths)))
-
-
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in its order and types, followed by ``extra``."""
     casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()]
     return rows.selectExpr(*casts, *extra)
 
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items()]
-    return spark.range(0).selectExpr(*nulls).where("false")
-
-
 def table_exists(spark: SparkSession, folder: str, table: Table) -> bool:
     return newest_version(spark, folder, table) is not None or filesystem.exists(
         spark, delivered_location(folder, table)
     )
 
 
+class Snapshot(NamedTuple):
+    """A table at one moment: its newest version, and the files delivered beside it, if any."""
+
+    spark: SparkSession
+    folder: str
+    table: Table
+    version: Version | None
+    arrivals: Arrivals | None
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, table: Table) -> "Snapshot":
+        version, location = newest_version(spark, folder, table), delivered_location(folder, table)
+        if version and version.kind == CHANGES:
+            raise ValueError(f"{table.name} is kept by a streaming job; read it with LiveTable")
+        arrivals = None
+        if filesystem.exists(spark, location):
+            arrivals = Arrivals.at(location, table, superseded_files(spark, version))
+        return cls(spark, folder, table, version, arrivals)
+
+    def read(self) -> DataFrame:
+        """The version's rows and those delivered since. A superseded file that changed raises."""
+        if self.version:
+            rows = scan(self.spark, self.table.ddl, self.version.path)
+        else:
+            rows = empty_table(self.spark, self.table)
+        return rows.union(self.arrivals.unchanged().new_rows()) if self.arrivals else rows
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in the place of this snapshot. Files delivered since still add to them."""
+        if newest_version(self.spark, self.folder, self.table) != self.version:
+            raise RuntimeError(f"another job wrote {self.table.name} meanwhile; run this one again")
+        number = self.version.number + 1 if self.version else 0
+        ledger = self.arrivals.ledger() if self.arrivals else None
+        rows = conform(rows, self.table)
+        written = write_version(rows, self.folder, self.table, number, supersedes=ledger)
+        return scan(self.spark, self.table.ddl, written.path)
+
+
 def read_table(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a table's newest written version and what was delivered since, or else its files."""
-    version = newest_version(spark, folder, table)
-    if version is None:
-        location = delivered_location(folder, table, file_format)
+    if newest_version(spark, folder, table):
+        return Snapshot.of(spark, folder, table).read()
+    location = delivered_location(folder, table, file_format)
+    if filesystem.is_file(spark, location):
         return scan(spark, table.ddl, location, file_format=file_format)
-    if not version.is_full:
-        raise ValueError(f"{table.name} is kept by a streaming job; read it with LiveTable")
-    rows, delivered = scan(spark, table.ddl, version.path), delivered_location(folder, table)
-    if later := _delivered_files(spark, folder, table) - superseded_files(spark, version):
-        is_one_file = filesystem.is_file(spark, delivered)
-        paths = [delivered if is_one_file else f"{delivered}/{name}" for name, *_ in later]
-        return rows.union(scan(spark, table.ddl, *paths))
-    return rows
+    return scan_deliveries(spark, location, table, file_format=file_format).drop("_path")
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -130,38 +96,66 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
 
 def write_table(
-    rows: DataFrame, folder: str, table: Table, mode: Literal["replace", "append"] = "replace"
+    rows: DataFrame,
+    folder: str,
+    table: Table,
+    mode: Literal["replace", "append"] = "replace",
+    expire: bool = False,
 ) -> DataFrame:
     """Store ``rows`` in the table's schema and return the table as it now stands.
 
     ``replace`` is all or nothing. ``append`` adds files to the newest version, so its cost doesn't
     grow with the table, but a stop can leave a part of the new rows: append only what is missing.
+
+    With ``expire``, no replaced row stays on disk once the new ones are safe, or else
+    ``ReplacedRowsRemain`` names the folders of other runs in which some do.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     spark = rows.sparkSession
     if mode == "append" and table_exists(spark, folder, table):
-        writable_copy(spark, folder, folder, table)
-        version = newest_version(spark, folder, table)
-        conform(rows, table).write.mode("append").parquet(version.path)
-        return read_table(spark, folder, table)
-    newest = newest_version(spark, folder, table)
-    version = write_version(conform(rows, table), folder, table, newest.number + 1 if newest else 0)
-    return scan(spark, table.ddl, version.path)
+        _copy_once(spark, folder, folder, table)
+        conform(rows, table).write.mode("append").parquet(newest_version(spark, folder, table).path)
+        stored = read_table(spark, folder, table)
+    else:
+        stored = Snapshot.of(spark, folder, table).replace(rows)
+    if expire:
+        require_removed(expire_table(spark, folder, table))
+    return stored
+
 
+def publish_table(rows: DataFrame, folder: str, table: Table, expire: bool = False) -> DataFrame:
+    """Put ``rows`` at ``<folder>/<name>.parquet`` for any Parquet reader, and read them back so.
 
-def publish_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:
-    """Put ``rows`` at ``<folder>/<name>.parquet`` for any Parquet reader, and read them back so."""
+    What lay there is set aside, or with ``expire`` is treated as ``write_table`` does.
+    """
     spark = rows.sparkSession
     if newest_version(spark, folder, table):
         raise ValueError(f"{folder} holds versions of {table.name}; publish to a folder of its own")
     with filesystem.swapped_in(spark, folder, f"{table.name}.parquet") as staging:
         conform(rows, table).write.parquet(staging)
+    if expire:
+        require_removed(expire_table(spark, folder, table))
     return scan(spark, table.ddl, delivered_location(folder, table))
 
 
-def writable_copy(spark: SparkSession, source: str, target: str, table: Table) -> DataFrame:
-    """The table as written in ``target``; the first call copies it there from ``source``."""
+def _copy_once(spark: SparkSession, source: str, target: str, table: Table) -> None:
     if newest_version(spark, target, table) is None:
-        return write_table(read_table(spark, source, table), target, table)
-    return read_table(spark, target, table)
+        there = Snapshot.of(spark, target, table)
+        is_in_place = filesystem.full_uri(spark, source) == filesystem.full_uri(spark, target)
+        if is_in_place and there.arrivals:
+            there.replace(there.read())
+        else:
+            # The copy holds no row of the files that were delivered to the target.
+            there._replace(arrivals=None).replace(read_table(spark, source, table))
+
+
+def writable_snapshot(spark: SparkSession, source: str, target: str, table: Table) -> Snapshot:
+    """The table in ``target``, to read and replace; the first call copies it from ``source``."""
+    _copy_once(spark, source, target, table)
+    return Snapshot.of(spark, target, table)
+
+
+def writable_copy(spark: SparkSession, source: str, target: str, table: Table) -> DataFrame:
+    """The rows of ``writable_snapshot``, for a job that only appends."""
+    return writable_snapshot(spark, source, target, table).read()

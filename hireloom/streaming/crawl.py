@@ -11,7 +11,7 @@ from hireloom.functions.payloads import (
     with_body,
 )
 from hireloom.operators import crawl, scoring
-from hireloom.operators.keyed import union_all
+from hireloom.operators.keyed import union_all, upsert_by_key
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
     GITHUB_PROFILES,
@@ -22,7 +22,6 @@ from hireloom.sources.schemas import (
 )
 from hireloom.sources.scratch import output_folder
 from hireloom.streaming.live_table import LiveTable
-from hireloom.streaming.revisions import newest_rows
 from hireloom.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
 
 LIVE_PROFILES = Table(
@@ -33,6 +32,11 @@ LIVE_PROFILES = Table(
 UNUSABLE_PROFILE_PAYLOADS = Table(
     "live_unusable_profile_payloads", PROFILE_PAYLOADS.ddl, key=("fetch_id",)
 )
+REPO_LANGUAGES = Table(
+    "live_repo_languages",
+    "username string, repo_name string, body map<string,bigint>",
+    key=("username", "repo_name"),
+)
 DIVERSITY_SCORES = Table(
     "live_diversity_scores",
     "username string, lang_count int, total_bytes bigint, diversity_score int",
@@ -89,20 +93,30 @@ def stream_diversity_scores(
 ) -> DataFrame:
     """Keep each developer's diversity score current as language responses land.
 
-    The stream's state holds the newest response for each of a developer's repositories. A batch
-    rescores only the developers that it changed, and reads no table.
+    The stream's state holds each repository's newest response. A batch stores those that it
+    changed, and rescores only their owners.
     """
     out_dir = output_folder(spark, out_dir)
     scores = LiveTable(spark, out_dir, DIVERSITY_SCORES)
+    repos = LiveTable(spark, out_dir, REPO_LANGUAGES, ranged_by="username")
 
     def rescore(revised: DataFrame, batch_id: int) -> None:
-        bodies = revised.select("username", F.explode("after.body").alias("body"))
-        languages = bodies.select("username", F.explode("body").alias("language", "bytes"))
-        scores.upsert(scoring.diversity_score(revised.select("username"), languages), batch_id)
+        owners = revised.select("username").distinct()
+        owned = upsert_by_key(repos.read(batch_id, keys=owners), revised, REPO_LANGUAGES.key)
+        languages = owned.select("username", F.explode("body").alias("language", "bytes"))
+        run_together(
+            spark,
+            lambda: repos.upsert(revised, batch_id),
+            lambda: scores.upsert(scoring.diversity_score(owners, languages), batch_id),
+        )
 
     responses = read_stream(spark, data_dir, LANGUAGE_PAYLOADS, out_dir, pace)
-    usable = with_body(responses, LANGUAGES_BODY).where(F.isnotnull("body"))
-    revised = newest_rows(usable.drop("payload"), "username", crawl.FETCH_ORDER, per="repo_name")
+    revised = (
+        with_body(responses, LANGUAGES_BODY)
+        .where(F.isnotnull("body"))
+        .groupBy(*REPO_LANGUAGES.key)
+        .agg(F.max_by("body", F.struct(*crawl.FETCH_ORDER)).alias("body"))
+    )
     run_batches(revised, rescore, out_dir, DIVERSITY_SCORES, pace)
     return scores.read()
 

@@ -1,12 +1,14 @@
 """Live views of the hiring process, fed by stage entries and applications."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.conventions import HIRED_ORDER, OFFERED_ORDER
 from hireloom.functions.numbers import one_decimal, report_percent
 from hireloom.operators import applications
-from hireloom.operators.joins import broadcast_if_small, covering_ranges
+from hireloom.operators.joins import narrowed_to
 from hireloom.session import run_together
 from hireloom.sources.schemas import (
     APPLICATIONS,
@@ -15,10 +17,9 @@ from hireloom.sources.schemas import (
     STAGE_TRANSITIONS,
     Table,
 )
-from hireloom.sources.scratch import output_folder
+from hireloom.sources.scratch import checkpointed, output_folder
 from hireloom.sources.tables import read_table
 from hireloom.streaming.live_table import LiveTable
-from hireloom.streaming.revisions import newest_rows
 from hireloom.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -37,10 +38,6 @@ DEPARTMENT_FUNNEL = Table(
     "department string, stage_name string, candidate_count bigint, pct_of_department double",
     key=("department", "stage_name"),
 )
-DEPARTMENTS = Table(
-    "live_candidate_departments", "candidate_id bigint, department string", key=("candidate_id",)
-)
-HEADCOUNTS = Table("live_headcounts", "department string, headcount bigint", key=("department",))
 DAILY_STAGE_ENTRIES = Table(
     "live_daily_stage_entries",
     "entered_date date, stage_order int, entries bigint, late_entries bigint, repeats bigint",
@@ -51,13 +48,15 @@ STAGE_MOVES = Table(
     "candidate_id bigint, stage_order int, entered_date date, left_date date, days_in_stage int",
     key=("candidate_id", "stage_order"),
 )
-OFFERS = Table(
-    "live_offers",
-    "candidate_id bigint, offered_date date, due_date date, hired_date date",
-    key=("due_date", "candidate_id"),
-)
-OVERDUE_OFFERS = Table("live_overdue_offers", OFFERS.ddl, key=("candidate_id",))
+_OFFER = "candidate_id bigint, offered_date date, due_date date, hired_date date"
+OFFERS = Table("live_offers", f"{_OFFER}, is_current boolean", key=("due_date", "candidate_id"))
+OVERDUE_OFFERS = Table("live_overdue_offers", f"{_OFFER}, is_overdue boolean", ("candidate_id",))
 OFFER_CLOCK = Table("live_offer_clock", "today date")
+COUNTED_APPLICATIONS = Table(
+    "live_counted_applications",
+    "id bigint, source string, quality_score int, hired boolean",
+    key=("id",),
+)
 SOURCE_CONVERSION = Table(
     "live_source_conversion",
     "source string, total_applicants bigint, total_hired bigint, hire_conversion_pct double, "
@@ -79,29 +78,20 @@ def stream_department_funnel(
     """Keep count of each department's candidates per stage, and their share of the department.
 
     Only a candidate's first entry into a stage gets past the stream's state, so a batch just adds.
-    The candidates are read once per run, into a narrow copy that is sorted by id. A batch reads of
-    that copy only the stretches around its own candidates.
+    It is joined with the candidates as they were when the run began, of which two columns are read.
     """
     out_dir = output_folder(spark, out_dir)
-    funnel, headcounts = (LiveTable(spark, out_dir, t) for t in (DEPARTMENT_FUNNEL, HEADCOUNTS))
-    departments = LiveTable(spark, out_dir, DEPARTMENTS, sorted_by="candidate_id")
-    is_copied = False
+    funnel = LiveTable(spark, out_dir, DEPARTMENT_FUNNEL)
+    stored = read_table(spark, data_dir, CANDIDATES).selectExpr("id AS candidate_id", "department")
+
+    @cache
+    def headcounts() -> DataFrame:
+        return checkpointed(stored.groupBy("department").agg(F.count("*").alias("headcount")))
 
     def add_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        nonlocal is_copied
-        if not is_copied:
-            stored = read_table(spark, data_dir, CANDIDATES).withColumnRenamed("id", "candidate_id")
-            sizes = stored.groupBy("department").agg(F.count("*").alias("headcount"))
-            run_together(
-                spark,
-                lambda: departments.replace(stored, batch_id),
-                lambda: headcounts.replace(sizes, batch_id),
-            )
-            is_copied = True
-        nearby = departments.read(where=covering_ranges(arrivals, "candidate_id"))
-        placed = broadcast_if_small(arrivals).join(nearby, "candidate_id")
+        placed = arrivals.join(narrowed_to(stored, arrivals.select("candidate_id")), "candidate_id")
         gained = placed.select(*DEPARTMENT_FUNNEL.key, F.lit(1).alias("candidate_count"))
-        totals = funnel.plus(gained, batch_id).join(headcounts.read(), "department", "left")
+        totals = funnel.plus(gained, batch_id).join(headcounts(), "department", "left")
         share = report_percent("candidate_count", "headcount")
         funnel.replace(totals.withColumn("pct_of_department", share), batch_id)
 
@@ -196,29 +186,31 @@ def stream_overdue_offers(
 
     Time is told by the newest row read, not by the wall clock, so a replay gives the same alerts.
     A batch checks the offers that it changed and those that fell due as it moved the clock on.
-    Offers are stored by due date, so it reads no others.
+    An alert is withdrawn by turning its ``is_overdue`` off.
     """
     out_dir = output_folder(spark, out_dir)
-    offers = LiveTable(spark, out_dir, OFFERS, sorted_by="due_date")
+    offers = LiveTable(spark, out_dir, OFFERS, ranged_by="due_date")
     alerts, clock = (LiveTable(spark, out_dir, table) for table in (OVERDUE_OFFERS, OFFER_CLOCK))
 
     def check_offers(changed: DataFrame, batch_id: int) -> None:
         times = clock.read(batch_id).unionByName(changed, allowMissingColumns=True)
         latest = F.max(F.coalesce("today", "last_recorded"))
         earlier, today = times.agg(F.max("today"), latest).first()
-        revised = changed.where(F.isnotnull("offered_date")).select(*OFFERS.columns)
+        revised = changed.where(F.isnotnull("offered_date")).drop("due_dates", "last_recorded")
         is_due = F.col("due_date") < F.lit(today)
-        passed = offers.read(batch_id, where=is_due & (F.col("due_date") >= F.lit(earlier)))
-        fallen_due = passed.join(revised, "candidate_id", "left_anti")
+        days = spark.range((today - earlier).days if earlier else 0, numPartitions=1)
+        days = days.select(F.date_add(F.lit(earlier), F.col("id").cast("int")).alias("due_date"))
+        passed = offers.read(batch_id, keys=days).where("is_current").drop("is_current")
+        checked = passed.join(revised, "candidate_id", "left_anti").unionByName(revised)
         # An earlier offer moves the due date, and the offer must go from where it was filed before.
         filed = changed.withColumn("due_date", F.explode("due_dates"))
-        is_outdated = F.col("due_date") > F.array_min("due_dates")
+        filed = filed.withColumn("is_current", F.col("due_date") == F.array_min("due_dates"))
         is_overdue = is_due & (F.isnull("hired_date") | (F.col("hired_date") > F.col("due_date")))
         now = spark.range(1, numPartitions=1).select(F.lit(today).alias("today"))
         run_together(
             spark,
-            lambda: offers.upsert(filed, batch_id, remove_if=is_outdated),
-            lambda: alerts.upsert(fallen_due.unionByName(revised), batch_id, remove_if=~is_overdue),
+            lambda: offers.upsert(filed, batch_id),
+            lambda: alerts.upsert(checked.withColumn("is_overdue", is_overdue), batch_id),
             lambda: clock.replace(now, batch_id),
         )
 
@@ -238,11 +230,11 @@ def stream_overdue_offers(
         .withColumn("due_date", F.array_min("due_dates"))
     )
     run_batches(changed, check_offers, out_dir, OVERDUE_OFFERS, pace)
-    return alerts.read()
+    return alerts.read().where("is_overdue").drop("is_overdue")
 
 
-def _contributions(revisions: DataFrame, side: str, sign: int) -> DataFrame:
-    return revisions.select(F.inline(side)).select(
+def _contributions(counted: DataFrame, sign: int) -> DataFrame:
+    return counted.select(
         "source",
         F.lit(sign).alias("total_applicants"),
         (F.col("hired").cast("int") * sign).alias("total_hired"),
@@ -256,15 +248,19 @@ def stream_source_conversion(
 ) -> DataFrame:
     """Keep each source's applicants, hires and mean rating current while applications are revised.
 
-    The stream's state remembers which submission counts for each candidate, so that a newer one can
-    take its contribution back out of the totals. Invalid submissions are quarantined.
+    The stream's state holds each candidate's newest submission. What was counted for them is
+    stored, so that a revision can take it back out of the totals. Invalid submissions are
+    quarantined.
     """
     out_dir = output_folder(spark, out_dir)
     report = LiveTable(spark, out_dir, SOURCE_CONVERSION)
+    counted = LiveTable(spark, out_dir, COUNTED_APPLICATIONS, ranged_by="id")
     quarantine = LiveTable(spark, out_dir, LIVE_REJECTED_APPLICATIONS)
 
     def revise_totals(changes: DataFrame, batch_id: int) -> None:
-        gained = _contributions(changes, "after", 1).union(_contributions(changes, "before", -1))
+        after = changes.where(F.isnull("invalid")).select("id", "newest.*")
+        before = counted.read(batch_id, keys=after.select("id"))
+        gained = _contributions(after, 1).union(_contributions(before, -1))
         totals = (
             report.plus(gained, batch_id)
             .where("total_applicants > 0")
@@ -275,16 +271,16 @@ def stream_source_conversion(
         run_together(
             spark,
             lambda: report.replace(totals, batch_id),
+            lambda: counted.upsert(after, batch_id),
             lambda: quarantine.upsert(applications.rejected_submissions(invalid), batch_id),
         )
 
     submissions = read_stream(spark, data_dir, APPLICATIONS, out_dir, pace)
-    order = applications.SUBMISSION_ORDER
     hired = F.size("stage_dates") > HIRED_ORDER
-    counted = applications.valid_submissions(submissions).select(
-        "id", *order, "source", "quality_score", hired.alias("hired")
-    )
+    facts = F.struct("source", "quality_score", hired.alias("hired"))
+    newest = F.max_by(facts, F.struct(*applications.SUBMISSION_ORDER)).alias("newest")
+    revised = applications.valid_submissions(submissions).groupBy("id").agg(newest)
     invalid = submissions.where(~applications.is_valid()).select(F.struct("*").alias("invalid"))
-    changes = newest_rows(counted, "id", order).unionByName(invalid, allowMissingColumns=True)
+    changes = revised.unionByName(invalid, allowMissingColumns=True)
     run_batches(changes, revise_totals, out_dir, SOURCE_CONVERSION, pace)
     return report.read().drop("rated", "rating_sum")

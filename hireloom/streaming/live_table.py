@@ -1,66 +1,64 @@
-"""A keyed table that a streaming job updates once per batch."""
+"""The table that a stream keeps current: plain Parquet, written under the id of each batch."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.operators.joins import narrowed_to
 from hireloom.operators.keyed import latest_per_key, union_all
-from hireloom.sources import filesystem
+from hireloom.sources.deliveries import empty_table, scan
+from hireloom.sources.expiry import expire_table
 from hireloom.sources.schemas import Table
-from hireloom.sources.tables import (
+from hireloom.sources.tables import conform
+from hireloom.sources.versions import (
+    CHANGES,
+    SNAPSHOT,
     Version,
-    conform,
-    empty_table,
-    finished_versions,
     newest_version,
-    scan,
+    versions_in_force,
     write_version,
 )
 
-# With small pages, a reader of sorted rows skips nearly all that it doesn't ask for.
-_SORTED_LAYOUT = {"parquet.page.row.count.limit": 1_000, "parquet.block.size": 16 << 20}
-
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table whose versions are numbered by batch.
-
-    A batch writes the rows it changed, and readers lay such change sets over the last full version.
-    A write also absorbs the layers that the newer ones have outgrown. So there are logarithmically
-    many, and the whole table is rewritten only once the changes amount to half of it. A batch that
-    is replayed after a stop reads the table as it was before that batch and doesn't write twice.
+    """A batch writes the rows that it changed, and a reader takes the latest row of each key.
 
-    Rows are stored in the order of ``sorted_by``, a key column, if they are looked up by it. The
-    versions that this object wrote are removed ``grace_batches`` after readers last needed them.
+    Every ``snapshot_every`` batches that result is written instead, and what lies a whole period
+    back expires. A batch that is replayed after a stop reads the table as it was before and doesn't
+    write twice. If rows are looked up by a column, name it in ``ranged_by``, so scans can skip
+    files.
     """
 
     spark: SparkSession
     folder: str
     table: Table
-    sorted_by: str | None = None
-    grace_batches: int = 20
-    _last_needed: dict[str, int] = field(default_factory=dict, init=False)
-
-    def read(self, before_batch: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. ``where`` picks rows by their key columns."""
-        rows = self._merged(self._versions_in_force(before_batch), where)
-        return rows.where(~F.col("_removed")).drop("_removed")
-
-    def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
-        """Replace or insert ``rows`` by key, but remove the keys of those with ``remove_if``."""
-        flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
-        versions = self._versions_in_force(batch_id)
-        outgrown = self._outgrown(versions)
-        changes = self._apply(self._merged(outgrown), conform(flagged, self.table, "_removed"))
-        if outgrown == versions:
-            self.replace(changes.where(~F.col("_removed")), batch_id)
+    ranged_by: str | None = None
+    snapshot_every: int = 50
+
+    def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table now, or before a batch; only the rows with one of ``keys``, if given."""
+        versions = versions_in_force(self.spark, self.folder, self.table, before_batch)
+        rows = self._rows_of(versions)
+        if versions and keys is not None:
+            rows = narrowed_to(rows, keys)
+        if len(versions) > 1:
+            rows = latest_per_key(rows, self.table.key, ["_batch"])
+        return rows.drop("_batch")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace or insert ``rows``, which have one row for each key."""
+        earlier = versions_in_force(self.spark, self.folder, self.table, batch_id)
+        if len(earlier) < self.snapshot_every:
+            self._write(rows, batch_id, CHANGES if earlier else SNAPSHOT)
         else:
-            self._write(changes, batch_id, since=outgrown[-1].since if outgrown else batch_id)
+            every = self._rows_of(earlier).union(conform(rows, self.table, str(batch_id)))
+            self.replace(latest_per_key(every, self.table.key, ["_batch"]), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(conform(rows, self.table), batch_id, since=None)
+        self._write(rows, batch_id, SNAPSHOT)
 
     def plus(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """The totals before a batch with its ``increments`` added, per key. Nothing is written."""
@@ -73,63 +71,21 @@ class LiveTable:
             .agg(*[F.sum(name).alias(name) for name in counters])
         )
 
-    def _versions_in_force(self, before_batch: int | None) -> list[Version]:
-        versions = []
-        for version in finished_versions(self.spark, self.folder, self.table):
-            if before_batch is None or version.number < before_batch:
-                versions.append(version)
-                if version.is_full:
-                    break
-                before_batch = version.since
-        return versions
+    def _rows_of(self, versions: list[Version]) -> DataFrame:
+        parts = {one.number: scan(self.spark, self.table.ddl, one.path) for one in versions}
+        parts = parts or {0: empty_table(self.spark, self.table)}
+        return union_all(rows.withColumn("_batch", F.lit(batch)) for batch, rows in parts.items())
 
-    def _outgrown(self, versions: list[Version]) -> list[Version]:
-        """The newest versions, down to the last that is at most twice the size of those above."""
-        outgrown, above = [], 0
-        for depth, version in enumerate(versions, start=1):
-            size = filesystem.total_bytes(self.spark, version.path)
-            if size <= 2 * above:
-                outgrown = versions[:depth]
-            above += size
-        return outgrown
-
-    def _merged(self, versions: list[Version], where: Column | None = None) -> DataFrame:
-        """The newest row of each key in ``versions``, and whether it is ``_removed``."""
-        full, changes = empty_table(self.spark, self.table), []
-        for version in versions:
-            ddl = self.table.ddl if version.is_full else f"{self.table.ddl}, _removed boolean"
-            rows = scan(self.spark, ddl, version.path)
-            rows = rows if where is None else rows.where(where)
-            if version.is_full:
-                full = rows
-            else:
-                changes.append(rows.withColumn("_batch", F.lit(version.number)))
-        full = full.withColumn("_removed", F.lit(False))
-        if not changes:
-            return full
-        return self._apply(full, latest_per_key(union_all(changes), self.table.key, ["_batch"]))
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.table.key), "left_anti")
-        return untouched.select(*rows.columns).union(changes.select(*rows.columns))
-
-    def _write(self, rows: DataFrame, batch_id: int, since: int | None) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         newest = newest_version(self.spark, self.folder, self.table)
         if newest and newest.number > batch_id:
             raise RuntimeError(f"{self.table.name} is ahead of its stream; lost checkpoint?")
-        if newest is None or newest.number < batch_id:
-            layout = _SORTED_LAYOUT if self.sorted_by else None
-            rows = rows.orderBy(self.sorted_by) if self.sorted_by else rows
-            written = write_version(rows, self.folder, self.table, batch_id, since, layout)
-            self._retire_own_versions(batch_id)
-            self._last_needed[written.path] = batch_id
-
-    def _retire_own_versions(self, batch_id: int) -> None:
-        # A replay of this batch would need the versions from before it.
-        needed = {version.path for version in self._versions_in_force(batch_id)}
-        for path, last_needed in list(self._last_needed.items()):
-            if path in needed:
-                self._last_needed[path] = batch_id
-            elif batch_id - last_needed > self.grace_batches:
-                filesystem.remove_own(self.spark, path)
-                del self._last_needed[path]
+        if newest and newest.number == batch_id:
+            return
+        rows = conform(rows, self.table)
+        if column := self.ranged_by:
+            files = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(files, column).sortWithinPartitions(column)
+        write_version(rows, self.folder, self.table, batch_id, kind)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            expire_table(self.spark, self.folder, self.table, keep=self.snapshot_every)

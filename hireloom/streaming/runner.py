@@ -4,17 +4,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hireloom.functions.expressions import constant
+from hireloom.sources.deliveries import folder_columns, path_below, with_folder_values
 from hireloom.sources.filesystem import escape_glob, exists, read_note, write_note
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import checkpointed
-from hireloom.sources.tables import delivered_location, newest_version, superseded_files
+from hireloom.sources.tables import delivered_location
+from hireloom.sources.versions import newest_version, superseded_files
 
 # State grows with the data, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -47,14 +47,15 @@ CATCH_UP = Pace()
 def read_stream(
     spark: SparkSession, folder: str, table: Table, out_dir: str, pace: Pace
 ) -> DataFrame:
-    """Follow the files of a table, delivered or written, however old they are when they turn up.
+    """Follow a table's files, delivered or written, at any depth and however old they are.
 
     Rows may be appended to a written table. One that is replaced takes back rows that the streams
     in ``out_dir`` have counted, so they refuse to go on.
     """
     version, places = newest_version(spark, folder, table), [f"{table.name}.parquet"]
-    if not version and not exists(spark, delivered_location(folder, table)):
-        raise FileNotFoundError(delivered_location(folder, table))
+    delivered = delivered_location(folder, table)
+    if not version and not exists(spark, delivered):
+        raise FileNotFoundError(delivered)
     if version:
         places.append(version.path.removeprefix(f"{folder}/"))
     note = f"{out_dir}/checkpoints/{table.name}.followed"
@@ -64,14 +65,16 @@ def read_stream(
         elif read_note(spark, note) != places:
             raise RuntimeError(f"{table.name} was replaced under its stream; start in a new folder")
     reader = spark.readStream.schema(table.ddl).options(
-        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
+        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True
     )
     # Given as a pattern, the table may be a single file as well as a folder.
     stream = reader.parquet(f"{escape_glob(folder)}/{{{','.join(places)}}}")
-    if version and (superseded := superseded_files(spark, version)):
-        names = constant([quote(name) for name, *_ in superseded], "array<string>")
-        stream = stream.where(~F.array_contains(names, F.col("_metadata.file_name")))
-    return stream
+    if not exists(spark, delivered):
+        return stream
+    stream = stream.withColumn("_path", path_below(spark, delivered))
+    superseded = superseded_files(spark, version).select(F.col("path").alias("_path"))
+    stream = with_folder_values(stream, F.col("_path"), folder_columns(spark, delivered, table))
+    return stream.join(superseded, "_path", "left_anti").select(*table.columns)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

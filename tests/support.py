@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hireloom.sources import schemas
+from hireloom.sources import filesystem, schemas
 
 # These keep small inputs from collapsing into one partition or a broadcast, as large ones can't.
 AS_ON_A_CLUSTER = {
@@ -52,6 +52,19 @@ def deliver(folder, table, rows):
     return str(folder)
 
 
+def put_file(path, table, rows, **options):
+    """Write rows to a Parquet file of any name."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "wb") as file:
+        pq.write_table(_arrow(table, rows), file, **options)
+
+
+def begin_another_run():
+    """Make the library forget which folders it made, as a new process would not know them."""
+    filesystem._finished.clear()
+    filesystem._published.clear()
+
+
 def stored_rows(folder, table):
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 

@@ -1,17 +1,20 @@
 """The people and resumes here are made up for the tests."""
 
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from hireloom.plans.retention import purge_expired_applicants
+from hireloom.sources.expiry import ReplacedRowsRemain
 from hireloom.sources.schemas import CANDIDATES, PURGE_REPORT, RESUMES
 from hireloom.sources.tables import read_table
-from tests.support import deliver, tuples
+from tests.support import begin_another_run, deliver, tuples
 
 
-def test_a_purge_stores_no_erased_value_and_can_be_repeated(spark, tmp_path, caplog):
-    cutoff, out = date(2025, 6, 27), str(tmp_path / "out")
+@pytest.fixture
+def folder(spark, tmp_path):
     stops = [(1, "gone", "x", 26), (2, "Hire", "Hired", 1), (3, "Bo", "x", 27)]
     people = [
         {"id": n, "name": name, "email": f" {name}@a.example", "phone": name}
@@ -23,8 +26,15 @@ def test_a_purge_stores_no_erased_value_and_can_be_repeated(spark, tmp_path, cap
         {"file": f"cv{n}", "text": text, "received_at": datetime(2025, 6, day)}
         for n, (text, day) in enumerate(texts)
     ]
-    folder = deliver(deliver(tmp_path / "in", CANDIDATES, people), RESUMES, resumes)
+    return deliver(deliver(tmp_path / "in", CANDIDATES, people), RESUMES, resumes)
+
+
+def all_that_is_stored(tmp_path):
+    return str([pq.read_table(file).to_pylist() for file in (tmp_path / "out").rglob("*.parquet")])
+
 
+def test_a_purge_stores_no_erased_value_and_can_be_repeated(spark, folder, tmp_path):
+    cutoff, out = date(2025, 6, 27), str(tmp_path / "out")
     for counts in ((1, 2), (0, 0)):
         assert sorted(tuples(purge_expired_applicants(spark, folder, out))) == [
             ("candidates", "1", "Erased Applicant", "", None),
@@ -33,10 +43,32 @@ def test_a_purge_stores_no_erased_value_and_can_be_repeated(spark, tmp_path, cap
             ("resumes", "cv2", None, "hire@A.example", None),
             ("resumes", "cv3", None, "new@a.example", None),
         ]
-        assert tuples(read_table(spark, out, PURGE_REPORT)) == [(cutoff, *counts)]
-    for file in (tmp_path / "out").rglob("*.parquet"):
-        assert "gone" not in str(pq.read_table(file).to_pylist())
+        assert tuples(read_table(spark, out, PURGE_REPORT)) == [(cutoff, *counts, [])]
+        begin_another_run()
+    assert "gone" not in all_that_is_stored(tmp_path)
+
+
+def test_a_later_purge_leaves_no_erased_value_in_any_file(spark, folder, tmp_path):
+    for days in (365, 1):
+        purge_expired_applicants(spark, folder, str(tmp_path / "out"), retention_days=days)
+    stored = all_that_is_stored(tmp_path)
+    assert "Hire@" in stored and "Bo" not in stored and "new@" not in stored
+
 
-    assert "still holds purged values" not in caplog.text
+def test_a_purge_fails_for_as_long_as_another_run_s_version_holds_an_erased_value(
+    spark, folder, tmp_path
+):
+    out = str(tmp_path / "out")
+    purge_expired_applicants(spark, folder, out)
+    earlier = [str(next((tmp_path / "out" / name).iterdir())) for name in ("candidates", "resumes")]
+    for _ in range(2):
+        begin_another_run()
+        with pytest.raises(ReplacedRowsRemain) as failure:
+            purge_expired_applicants(spark, folder, out, retention_days=1)
+        assert failure.value.paths == earlier
+        assert tuples(read_table(spark, out, PURGE_REPORT), "remaining_paths") == [(earlier,)]
+        assert ("Bo",) not in tuples(read_table(spark, out, CANDIDATES), "name")
+    for path in earlier:
+        shutil.rmtree(path)
     purge_expired_applicants(spark, folder, out, retention_days=1)
-    assert "still holds purged values" in caplog.text
+    assert "Bo" not in all_that_is_stored(tmp_path)

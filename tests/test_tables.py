@@ -1,4 +1,3 @@
-from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,15 +9,15 @@ from hireloom.sources.exports import write_exchange
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import output_folder, shared_folder
 from hireloom.sources.tables import (
-    finished_versions,
     publish_table,
     read_table,
     table_exists,
     writable_copy,
     write_table,
 )
+from hireloom.sources.versions import SNAPSHOT, finished_versions
 from hireloom.streaming.live_table import LiveTable
-from tests.support import by_key, deliver, frame, stored_rows
+from tests.support import begin_another_run, by_key, deliver, frame, stored_rows
 
 PETS = Table("pets", "id bigint, name string", key=("id",))
 
@@ -115,24 +114,26 @@ def test_a_published_table_has_one_place_and_survives_a_failed_write(spark, tmp_
     assert stored_rows(tmp_path, PETS) == [{"id": 3, "name": "kit"}]
 
 
-def test_a_live_table_merges_small_layers_and_removes_only_its_own(spark, tmp_path):
-    expected = {key: sha256(b"%d" % key).hexdigest() for key in range(3, 2_000)}
+def test_a_live_table_reads_the_latest_rows_and_expires_only_its_own(spark, tmp_path):
+    expected = {key: f"pet {key}" for key in range(3, 2_000)}
     LiveTable(spark, str(tmp_path), PETS).replace(pets(spark, expected), 0)
-    live = LiveTable(spark, str(tmp_path), PETS, grace_batches=0)
+    begin_another_run()
+    live = LiveTable(spark, str(tmp_path), PETS, snapshot_every=2)
     batches = [{1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None}, {1: "e"}, {2: None}]
     batches += [{key: name.upper() for key, name in expected.items() if key > 9}, {4: None}, {}]
     rewritten = set()
     for batch_id, changes in enumerate(batches, start=1):
-        before = dict(expected)
-        expected = {key: name for key, name in (expected | changes).items() if name}
-        live.upsert(pets(spark, changes).coalesce(1), batch_id, remove_if=F.isnull("name"))
+        before, expected = expected, expected | changes
+        live.upsert(pets(spark, changes).coalesce(1), batch_id)
         assert names_in(live.read()) == expected
         assert names_in(live.read(before_batch=batch_id)) == before
         versions = list(finished_versions(spark, str(tmp_path), PETS))
-        rewritten |= {version.number for version in versions if version.is_full}
-    assert rewritten == {0, 7}
-    assert [version.number for version in versions] == [8, 7, 0]
-    assert names_in(live.read(where=F.col("id").between(2, 4))) == {3: "d"}
+        rewritten |= {version.number for version in versions if version.kind == SNAPSHOT}
+    assert rewritten == {0, 2, 4, 6, 8}
+    assert [version.number for version in versions] == [8, 7, 6, 5, 4, 0]
+    for keys in (range(2, 5), range(5, 900)):
+        wanted = spark.range(keys.start, keys.stop)
+        assert names_in(live.read(keys=wanted)) == {key: expected[key] for key in keys}
 
 
 def test_a_replayed_batch_counts_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
