@@ -1,7 +1,8 @@
 """Jobs that read resumes and screen them against one job's skills.
 
 The skills are those of ``job`` in the taxonomy table of ``data_dir``, or the built-in ones if there
-is no such table. ``resume_path`` names a drop folder or one file to use instead of a stored table.
+is no such table. ``resume_path`` names drop folders or files to use instead of a stored table, and
+a ``manifest`` lists such folders, or the files of one.
 """
 
 import logging
@@ -10,11 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.conventions import DEFAULT_JOB
-from hireloom.operators import documents, outcomes, publishing, screening
+from hireloom.operators import documents, inventory, outcomes, publishing, screening
 from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange
-from hireloom.sources.resume_folder import read_resume_files, read_resume_folder
-from hireloom.sources.schemas import CANDIDATES, GITHUB_PROFILES, GITHUB_REPOS, RESUMES
+from hireloom.sources.resume_folder import Locations, read_file_digests, read_resume_files
+from hireloom.sources.schemas import (
+    CANDIDATES,
+    GITHUB_PROFILES,
+    GITHUB_REPOS,
+    INVENTORY_REPORT,
+    RESUME_INVENTORY,
+    RESUMES,
+)
 from hireloom.sources.scratch import output_folder
 from hireloom.sources.tables import read_table, read_tables, write_table
 from hireloom.sources.taxonomy import read_job_skills
@@ -32,20 +40,45 @@ def read_resumes(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    resume_path: str | None = None,
+    resume_path: Locations = None,
     parse_pdfs: bool = False,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Decode resume files into the ``resumes`` table, so that later jobs open no small files."""
-    texts = documents.resume_texts(read_resume_files(spark, data_dir, resume_path), parse_pdfs)
+    files = read_resume_files(spark, data_dir, resume_path, manifest)
+    texts = documents.resume_texts(files, parse_pdfs)
     stored = write_table(texts, output_folder(spark, out_dir), RESUMES)
     return stored.select("file", "text", F.isnotnull("error").alias("failed"), "error")
 
 
+def inventory_resume_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume_path: Locations = None,
+    manifest: str | None = None,
+) -> DataFrame:
+    """List every file in the drop folders, with whether screening skips it and which it copies.
+
+    A file is 'screened', or else 'in_subfolder' or of an 'unsupported' type. Copies have exactly
+    the same bytes. The list replaces ``resume_inventory``, and the files and bytes per status go to
+    the log and to ``inventory_report``. The drop folders are only read.
+    """
+    out_dir = output_folder(spark, out_dir)
+    files = read_file_digests(spark, data_dir, resume_path, manifest)
+    stored = write_table(inventory.file_inventory(files), out_dir, RESUME_INVENTORY)
+    report = write_table(inventory.inventory_totals(stored), out_dir, INVENTORY_REPORT)
+    # The report has a line for each of three statuses at most.
+    for line in report.collect():
+        log.info("%s: %d files of %d bytes, among them %d copies of %d bytes", *line)
+    return stored
+
+
 def extract_pdf_text(
-    spark: SparkSession, data_dir: str, resume_path: str | None = None
+    spark: SparkSession, data_dir: str, resume_path: Locations = None, manifest: str | None = None
 ) -> DataFrame:
     """Read the text of every PDF resume, page after page; a damaged file gets an error instead."""
-    files = read_resume_files(spark, data_dir, resume_path)
+    files = read_resume_files(spark, data_dir, resume_path, manifest)
     return documents.extract_pdf_text(files).drop("received_at")
 
 
@@ -62,21 +95,30 @@ def match_skills(spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB) ->
 
 
 def screen_resumes(
-    spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB, resume_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job: str = DEFAULT_JOB,
+    resume_path: Locations = None,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Build each resume's match record: sender, score, and the skills it has and lacks."""
-    if resume_path:
-        resumes = documents.resume_texts(read_resume_folder(spark, resume_path), parse_pdfs=True)
+    if resume_path or manifest:
+        files = read_resume_files(spark, data_dir, resume_path, manifest)
+        resumes = documents.resume_texts(files, parse_pdfs=True)
     else:
         resumes = _stored_resumes(spark, data_dir)
     return screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
 
 
 def match_json(
-    spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB, resume_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job: str = DEFAULT_JOB,
+    resume_path: Locations = None,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Give each match record as JSON text under its file name, ready for a queue or an API."""
-    return publishing.match_json(screen_resumes(spark, data_dir, job, resume_path))
+    return publishing.match_json(screen_resumes(spark, data_dir, job, resume_path, manifest))
 
 
 def screen_resumes_to_json(
@@ -84,11 +126,12 @@ def screen_resumes_to_json(
     data_dir: str,
     out_dir: str | None = None,
     job: str = DEFAULT_JOB,
-    resume_path: str | None = None,
+    resume_path: Locations = None,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Publish the match records as JSON lines in ``resume_matches.json``; read them back."""
     out_dir = output_folder(spark, out_dir)
-    matches = screen_resumes(spark, data_dir, job, resume_path)
+    matches = screen_resumes(spark, data_dir, job, resume_path, manifest)
     write_exchange(matches, out_dir, MATCHES_EXPORT, "json")
     ddl = ", ".join(f"{name} {kind}" for name, kind in matches.dtypes)
     return read_exchange(spark, out_dir, MATCHES_EXPORT, ddl, "json").drop(MALFORMED)
@@ -109,19 +152,21 @@ def rank_resume_folder(
     data_dir: str,
     out_dir: str | None = None,
     job: str = DEFAULT_JOB,
-    resume_path: str | None = None,
+    resume_path: Locations = None,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Screen a folder of resume files and publish the ranking as CSV, replacing the last one.
 
     PDFs are screened by their text. A file that can't be read is ranked as an error. Without any
     resume, nothing is written.
     """
-    files = read_resume_files(spark, data_dir, resume_path)
+    files = read_resume_files(spark, data_dir, resume_path, manifest)
     resumes = documents.resume_texts(files, parse_pdfs=True)
     matches = screening.screen_resumes(resumes, read_job_skills(spark, data_dir, job))
     ranked = screening.rank_resumes(matches)
     if ranked.isEmpty():
-        log.warning("found no resumes in %s; no ranking is written", resume_path or data_dir)
+        source = resume_path or manifest or data_dir
+        log.warning("found no resumes in %s; no ranking is written", source)
     else:
         publishing.export_ranking(ranked, output_folder(spark, out_dir))
     return publishing.ranking_sheet(ranked)

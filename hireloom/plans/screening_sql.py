@@ -117,3 +117,11 @@ WITH developers AS (
 SELECT * EXCLUDE (login)
 FROM ({_CANDIDATE_RESUMES}) LEFT JOIN developers ON lower(username) = lower(login)
 """
+
+FILE_INVENTORY = r"""
+SELECT path, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, octet_length(content) AS size_bytes,
+       CASE WHEN NOT regexp_matches(lower(path), '\.(txt|md|pdf)$') THEN 'unsupported'
+            WHEN contains(path, '/') THEN 'in_subfolder' ELSE 'screened' END AS status,
+       count(*) OVER same AS copies, min(path) OVER same AS first_path
+FROM resume_files WINDOW same AS (PARTITION BY content)
+"""

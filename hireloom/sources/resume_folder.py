@@ -1,105 +1,112 @@
-"""Resume files, from a drop folder, a single file or the table in which a folder was landed.
+"""Resume files: from drop folders, single files, a manifest or the table in which they were landed.
 
-Spark's file sources skip empty files and names that start with '_' or '.', and one unreadable file
-fails their scan. A drop folder must lose nobody, so its files are opened by the tasks themselves.
+A manifest is a Parquet table with a column ``path``, or a text file with a path on each line.
+Beside one folder it names files in that folder, which then isn't listed. Alone it names the folders
+or files themselves. Where there can be several folders, a file's ``path`` starts with its own.
 """
 
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.sources import filesystem
+from hireloom.functions.expressions import constant
+from hireloom.sources import filesystem, listing
+from hireloom.sources.deliveries import scan, unescaped
 from hireloom.sources.schemas import RESUME_FILES
-from hireloom.sources.scratch import output_folder
-from hireloom.sources.tables import read_table, scan
+from hireloom.sources.tables import read_table
 
 RESUME_ENDINGS = ("txt", "md", "pdf")
 
-_FILE_COLUMNS = "path string, modified_at timestamp_ntz"
-_LISTING = "path string, size bigint, modified double"
-_NAMES_PER_PAGE = 100_000
+SCREENED, IN_SUBFOLDER, UNSUPPORTED = "screened", "in_subfolder", "unsupported"
 
-# Opening a file costs as much as reading this many bytes.
-_OPENING_BYTES = 32 << 10
-_BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
+Locations = str | Sequence[str] | None
 
 
-def is_resume_path() -> Column:
-    """Whether ``path`` lies directly in the drop folder and has a resume's ending, in any case."""
-    return ~F.col("path").contains("/") & F.col("path").rlike(
-        rf"(?i)\.(?:{'|'.join(RESUME_ENDINGS)})\z"
+def screening_status() -> Column:
+    """Whether the file at ``path`` in a drop folder is screened, or why it isn't.
+
+    A file that was named by itself has an empty path, and is screened whatever its ending.
+    """
+    path = F.col("path")
+    return (
+        F.when(~path.rlike(rf"(?i)(?:\A|\.(?:{'|'.join(RESUME_ENDINGS)}))\z"), UNSUPPORTED)
+        .when(path.contains("/"), IN_SUBFOLDER)
+        .when(path.isNotNull(), SCREENED)
     )
 
 
 def landed_resume_files(files: DataFrame) -> DataFrame:
     """The resumes among the rows of a landed folder, batch or streaming."""
-    return files.where(is_resume_path()).withColumn("read_error", F.lit(None).cast("string"))
-
-
-def _arrow_uri(spark: SparkSession, location: str) -> str:
-    return filesystem.full_uri(spark, location).replace("s3a://", "s3://", 1)
-
+    resumes = files.where(screening_status() == SCREENED)
+    return resumes.withColumn("read_error", F.lit(None).cast("string"))
+
+
+def read_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` column of a manifest, which is text if its name ends in '.txt'."""
+    file_format = "text" if location.endswith(".txt") else "parquet"
+    return scan(spark, "path string", location, file_format=file_format).where("path <> ''")
+
+
+class DropFolders(NamedTuple):
+    """The listed ``files`` of some folders, and whether their names need the folder's too."""
+
+    files: DataFrame
+    are_several: bool
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, locations: Locations, manifest: str | None = None, deep=False
+    ) -> "DropFolders":
+        """List the folders, with their subfolders if ``deep``, or look up a manifest's files."""
+        given = [locations] if isinstance(locations, str) else locations or []
+        roots = [filesystem.full_uri(spark, location) for location in given]
+        if manifest and len(roots) > 1:
+            raise ValueError("a manifest's paths can be relative to only one folder")
+        if manifest and roots:
+            named = read_manifest(spark, manifest).withColumn("root", F.lit(roots[0]))
+            return cls(listing.describe_files(named), False)
+        if manifest:
+            return cls(listing.list_files(read_manifest(spark, manifest).toDF("root"), deep), True)
+        folders = spark.tvf.explode(constant(roots, "array<string>")).toDF("root")
+        return cls(listing.list_files(folders, deep), len(roots) > 1)
+
+    def _full_path(self) -> Column:
+        root, path = unescaped(F.col("root")), F.nullif("path", F.lit(""))
+        if self.are_several:
+            return F.concat_ws("/", F.rtrim(root, F.lit("/")), path).alias("path")
+        return F.coalesce(path, F.substring_index(root, "/", -1)).alias("path")
+
+    def resume_files(self) -> DataFrame:
+        """``(path, modified_at, content, read_error)`` of the files that are screened."""
+        opened = listing.read_files(self.files.where(screening_status() == SCREENED))
+        return opened.select(self._full_path(), "modified_at", "content", "read_error")
+
+    def digests(self) -> DataFrame:
+        """``(path, size, status, digest)`` of all files. One that can't be read has no digest."""
+        status = screening_status().alias("status")
+        return listing.digest_files(self.files).select(self._full_path(), "size", status, "digest")
+
+
+def read_resume_files(
+    spark: SparkSession, data_dir: str, locations: Locations, manifest: str | None = None
+) -> DataFrame:
+    """The resume files of the folders or the manifest, or else of the table in ``data_dir``."""
+    if locations or manifest:
+        return DropFolders.at(spark, locations, manifest).resume_files()
+    return landed_resume_files(read_table(spark, data_dir, RESUME_FILES))
 
-def list_resume_folder(spark: SparkSession, location: str) -> DataFrame:
-    """``(path, size, modified_at)`` of the resumes in a folder; none if it is missing.
 
-    A single file is taken whatever its ending. A folder can only be listed from end to end, so that
-    is done page by page, each of which is stored before the next is fetched.
-    """
-    stored = f"{output_folder(spark, None)}/listing"
-    pages = batched(filesystem.files_in(spark, location), _NAMES_PER_PAGE)
-    for page in chain([next(pages, ())], pages):
-        spark.createDataFrame(list(page), _LISTING).coalesce(1).write.mode("append").parquet(stored)
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    modified_at = epoch + F.expr("INTERVAL 1 SECOND") * F.col("modified")
-    listed = scan(spark, _LISTING, stored).select("path", "size", modified_at.alias("modified_at"))
-    return listed if filesystem.is_file(spark, location) else listed.where(is_resume_path())
-
-
-def open_resume_files(listed: DataFrame, location: str) -> DataFrame:
-    """Read the files listed at ``location`` on all cores, into ``content`` or ``read_error``."""
-    spark = listed.sparkSession
-    uri, is_single_file = _arrow_uri(spark, location), filesystem.is_file(spark, location)
-    listed = listed.withColumn("size", F.col("size") + _OPENING_BYTES)
-
-    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-
-        def read(name: str) -> tuple[bytes | None, str | None]:
-            try:
-                with store.open_input_file(root if is_single_file else f"{root}/{name}") as file:
-                    return file.read(), None
-            except OSError as error:
-                return None, f"unreadable file: {error}"
-
-        for batch in batches:
-            shares = np.cumsum(batch["size"]) // _BATCH_BYTES
-            for share in np.unique(shares):
-                part = batch.filter(shares == share)
-                contents, errors = zip(*map(read, part["path"].to_pylist()))
-                yield (
-                    part.drop_columns("size")
-                    .append_column("content", pa.array(contents, pa.binary()))
-                    .append_column("read_error", pa.array(errors, pa.string()))
-                )
-
-    by_size = (listed.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES
-    spread = listed.repartition(max(by_size, spark.sparkContext.defaultParallelism), "path")
-    return spread.mapInArrow(open_files, f"{_FILE_COLUMNS}, content binary, read_error string")
-
-
-def read_resume_folder(spark: SparkSession, location: str) -> DataFrame:
-    """``(path, modified_at, content, read_error)`` of the resumes in a folder, or of one file."""
-    return open_resume_files(list_resume_folder(spark, location), location)
-
-
-def read_resume_files(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
-    """The resume files at ``location``, or without one those of the table in ``data_dir``."""
-    if location:
-        return read_resume_folder(spark, location)
-    return landed_resume_files(read_table(spark, data_dir, RESUME_FILES))
+def read_file_digests(
+    spark: SparkSession, data_dir: str, locations: Locations, manifest: str | None = None
+) -> DataFrame:
+    """As ``read_resume_files``, but ``(path, size, status, digest)`` of every file at any depth."""
+    if locations or manifest:
+        return DropFolders.at(spark, locations, manifest, deep=True).digests()
+    return read_table(spark, data_dir, RESUME_FILES).select(
+        "path",
+        F.octet_length("content").cast("bigint").alias("size"),
+        screening_status().alias("status"),
+        F.unhex(F.sha2("content", 256)).alias("digest"),
+    )

@@ -12,7 +12,7 @@ from hireloom.functions.keywords import keyword_hits
 from hireloom.functions.text import decode_utf8
 from hireloom.operators import documents, publishing, screening
 from hireloom.plans import screening as jobs
-from hireloom.sources.resume_folder import list_resume_folder, open_resume_files
+from hireloom.sources.resume_folder import DropFolders
 from hireloom.sources.schemas import RESUME_FILES, RESUMES
 from hireloom.sources.tables import read_table
 from hireloom.sources.taxonomy import BUILT_IN_SKILLS
@@ -118,8 +118,8 @@ def test_landed_files_become_a_table_of_texts(spark, data_dir, tmp_path):
 
 
 def test_a_real_folder_reads_like_its_landed_table(spark, awkward_dir, drop_folder, monkeypatch):
-    monkeypatch.setattr("hireloom.sources.resume_folder._NAMES_PER_PAGE", 50)
-    monkeypatch.setattr("hireloom.sources.resume_folder._BATCH_BYTES", 100_000)
+    monkeypatch.setattr("hireloom.sources.listing._NAMES_PER_PAGE", 50)
+    monkeypatch.setattr("hireloom.sources.listing._BATCH_BYTES", 100_000)
     from_folder = records(jobs.read_resumes(spark, awkward_dir, resume_path=drop_folder))
     assert {"_", "."} <= {row["file"][0] for row in from_folder}
     assert "" in {row["text"] for row in from_folder}
@@ -158,13 +158,14 @@ def test_the_ranking_is_right_and_published_in_order(spark, data_dir, tmp_path):
 
 def test_a_file_that_vanishes_after_the_listing_becomes_an_error_row(spark, tmp_path):
     (tmp_path / "here.txt").write_text("Ada\nsql")
-    listed = list_resume_folder(spark, str(tmp_path))
-    vanished = listed.withColumn("path", F.concat("path", F.lit(".gone.txt")))
-    files = open_resume_files(listed.union(vanished), str(tmp_path))
+    (tmp_path / "gone.txt").write_text("Bo")
+    listed = DropFolders.at(spark, str(tmp_path))
+    (tmp_path / "gone.txt").unlink()
+    files = listed.resume_files()
     matches = screening.screen_resumes(documents.resume_texts(files), BUILT_IN_SKILLS)
     assert by_key(matches, "file", "name", "match_score") == {
         "here.txt": ("Ada", 15),
-        "here.txt.gone.txt": ("ERROR", 0),
+        "gone.txt": ("ERROR", 0),
     }
 
 
