@@ -20,6 +20,7 @@ from hireloom.plans import (
     scoring,
     screening,
     sourcing,
+    storage,
 )
 from hireloom.streaming import crawl as live_crawl
 from hireloom.streaming import hiring as live_hiring
@@ -28,6 +29,7 @@ from hireloom.streaming import screening as live_screening
 _JOB_MODULES = (
     loading,
     retention,
+    storage,
     quality,
     funnel,
     progress,

@@ -21,7 +21,13 @@ def _day(text: str) -> date:
 _OPTIONS = {
     "data_dir": {"required": True, "help": "folder that holds the input tables"},
     "out_dir": {"required": True, "help": "folder for the tables and files that the job writes"},
-    "resume_path": {"help": "a folder of resume files, or one file, to read instead of a table"},
+    "resume_path": {"nargs": "+", "help": "resume folders or files to read instead of a table"},
+    "manifest": {"help": "Parquet table or .txt file of the folder's paths, or of folders"},
+    "delivery_dir": {"help": "folder to which applications are delivered, at any depth"},
+    "report_dir": {"help": "folder for the reports, if not that of the tables"},
+    "verify": {"action": "store_true", "help": "reread taken files even if their times are equal"},
+    "tables": {"nargs": "+", "help": "names of the tables to look at, if not all"},
+    "keep": {"type": int, "help": "replaced versions of each table to spare for running readers"},
     "parse_pdfs": {"action": "store_true", "help": "read PDFs instead of listing them as errors"},
     "job": {"help": "the job opening in the taxonomy whose skills are used"},
     "as_of": {"type": _day, "help": "reporting date, as YYYY-MM-DD or 'today'"},

@@ -1,15 +1,17 @@
 """Jobs that load raw applications into the candidate and stage-history tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators import applications, funnel, quality
+from hireloom.operators import applications, funnel, publishing, quality
 from hireloom.operators.keyed import upsert_by_key, with_upsert_action
 from hireloom.operators.ordering import with_global_rank
 from hireloom.session import run_together
-from hireloom.sources.exports import MALFORMED, read_exchange, write_exchange
+from hireloom.sources.exports import MALFORMED, read_exchange, read_report_lines, write_exchange
+from hireloom.sources.inbox import take_deliveries
 from hireloom.sources.schemas import (
     APPLICATIONS,
     CANDIDATES,
@@ -19,7 +21,14 @@ from hireloom.sources.schemas import (
     STAGE_TRANSITIONS,
 )
 from hireloom.sources.scratch import checkpointed, output_folder
-from hireloom.sources.tables import read_table, writable_copy, write_table
+from hireloom.sources.tables import (
+    delivered_location,
+    read_table,
+    table_exists,
+    writable_copy,
+    writable_snapshot,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +37,40 @@ def _quarantine(submitted: DataFrame, out_dir: str) -> DataFrame:
     return write_table(applications.rejected_submissions(submitted), out_dir, REJECTED_APPLICATIONS)
 
 
-def _history_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    submitted = read_table(spark, data_dir, APPLICATIONS)
+def _add_to_quarantine(submitted: DataFrame, out_dir: str) -> None:
+    spark, rejected = submitted.sparkSession, applications.rejected_submissions(submitted)
+    if table_exists(spark, out_dir, REJECTED_APPLICATIONS):
+        known = read_table(spark, out_dir, REJECTED_APPLICATIONS)
+        rejected = rejected.join(known, "submission_id", "left_anti")
+    write_table(rejected, out_dir, REJECTED_APPLICATIONS, mode="append")
+
+
+def _history_entries(submitted: DataFrame) -> DataFrame:
     current = applications.current_submissions(submitted, ["stage_dates"])
     return applications.explode_stage_history(current)
 
 
+def _merge(submitted: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
+    spark, current = submitted.sparkSession, applications.current_submissions(submitted)
+    snapshot, updates = run_together(
+        spark,
+        lambda: writable_snapshot(spark, data_dir, out_dir, CANDIDATES),
+        lambda: checkpointed(applications.summarize_candidates(current)),
+    )
+    stored = snapshot.read()
+    merged = snapshot.replace(upsert_by_key(stored, updates, CANDIDATES.key))
+    return with_upsert_action(merged, stored.select("id"), updates, CANDIDATES.key)
+
+
+def _append(submitted: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
+    stored = writable_copy(submitted.sparkSession, data_dir, out_dir, STAGE_TRANSITIONS)
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    missing = applications.unrecorded_entries(_history_entries(submitted), stored)
+    new_rows = applications.with_entry_ids(missing, after=last_id)
+    history = write_table(new_rows, out_dir, STAGE_TRANSITIONS, mode="append")
+    return history.where(F.col("id") > last_id).drop("recorded_at")
+
+
 def _load_report(candidates: DataFrame, history: DataFrame, rejected: DataFrame) -> DataFrame:
     tables = quality.table_counts(
         {
@@ -67,7 +104,7 @@ def summarize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dates of each candidate's latest valid submission into stage-history rows."""
-    return _history_entries(spark, data_dir).drop("recorded_at")
+    return _history_entries(read_table(spark, data_dir, APPLICATIONS)).drop("recorded_at")
 
 
 def load_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,14 +138,11 @@ def merge_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the merged table, with whether each row was inserted, replaced or kept.
     """
     out_dir = output_folder(spark, out_dir)
-    stored, updates, _ = run_together(
-        spark,
-        lambda: writable_copy(spark, data_dir, out_dir, CANDIDATES),
-        lambda: checkpointed(summarize_candidates(spark, data_dir)),
-        lambda: _quarantine(read_table(spark, data_dir, APPLICATIONS), out_dir),
+    submitted = read_table(spark, data_dir, APPLICATIONS)
+    merged, _ = run_together(
+        spark, lambda: _merge(submitted, data_dir, out_dir), lambda: _quarantine(submitted, out_dir)
     )
-    merged = write_table(upsert_by_key(stored, updates, CANDIDATES.key), out_dir, CANDIDATES)
-    return with_upsert_action(merged, stored.select("id"), updates, CANDIDATES.key)
+    return merged
 
 
 def append_stage_history(
@@ -119,13 +153,43 @@ def append_stage_history(
     Only what is missing is added, so a run after a stop finishes the work and a further one adds
     nothing. The first run copies the history from ``data_dir``.
     """
+    submitted = read_table(spark, data_dir, APPLICATIONS)
+    return _append(submitted, data_dir, output_folder(spark, out_dir))
+
+
+def update_hiring_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery_dir: str | None = None,
+    report_dir: str | None = None,
+    verify: bool = False,
+) -> DataFrame:
+    """Take in the applications delivered since the last run, and publish the eight reports anew.
+
+    This is the job to put on a schedule. Files at any depth of ``delivery_dir``, by default the
+    applications of ``data_dir``, are taken once each, whatever their times; one that changed after
+    it was taken fails the run. New ones are merged into the candidates and appended to the stage
+    history in ``out_dir``, which the first run copies from ``data_dir``. Invalid submissions
+    collect in ``rejected_applications``. After a stop, the next run first finishes the stopped
+    one's files. Returns the records of the reports, which go to ``report_dir`` or else to
+    ``out_dir``.
+    """
     out_dir = output_folder(spark, out_dir)
-    stored = writable_copy(spark, data_dir, out_dir, STAGE_TRANSITIONS)
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    missing = applications.unrecorded_entries(_history_entries(spark, data_dir), stored)
-    new_rows = applications.with_entry_ids(missing, after=last_id)
-    history = write_table(new_rows, out_dir, STAGE_TRANSITIONS, mode="append")
-    return history.where(F.col("id") > last_id).drop("recorded_at")
+
+    def take_in(submitted: DataFrame) -> None:
+        run_together(
+            spark,
+            lambda: _merge(submitted, data_dir, out_dir),
+            lambda: _append(submitted, data_dir, out_dir),
+            lambda: _add_to_quarantine(submitted, out_dir),
+        )
+
+    location = delivery_dir or delivered_location(data_dir, APPLICATIONS)
+    take_deliveries(spark, location, APPLICATIONS, out_dir, take_in, verify)
+    stored = map(partial(writable_copy, spark, data_dir, out_dir), (CANDIDATES, STAGE_TRANSITIONS))
+    names = publishing.export_reports(*stored, report_dir or out_dir)
+    return read_report_lines(spark, report_dir or out_dir, names)
 
 
 def import_candidate_exports(

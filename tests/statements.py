@@ -12,6 +12,7 @@ from hireloom.plans import (
     scoring_sql,
     screening_sql,
     sourcing_sql,
+    storage_sql,
 )
 from hireloom.streaming import crawl_sql as live_crawl_sql
 from hireloom.streaming import hiring_sql as live_hiring_sql
@@ -25,6 +26,8 @@ STATEMENTS = {
     "merge_applications": loading_sql.MERGED_CANDIDATES,
     "reload_candidate_exports": loading_sql.RELOADED_CANDIDATES,
     "purge_expired_applicants": retention_sql.RETAINED_CONTACT_DETAILS,
+    "refresh_stored_tables": storage_sql.REFRESHED_ROWS_PER_OWNER,
+    "inventory_resume_folder": screening_sql.FILE_INVENTORY,
     "table_counts": quality_sql.TABLE_COUNTS,
     "check_constraints": quality_sql.CONSTRAINT_VIOLATIONS,
     "reconcile_stage_history": quality_sql.HISTORY_PROBLEMS,
