@@ -4,11 +4,15 @@ A file is handled as a string with one character per byte.
 """
 
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hireloom.functions.expressions import constant
+
 _BYTES = "ISO-8859-1"
 
 _OBJECT = r"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:stream\r?\n.*?endstream\s*+)?endobj"
@@ -18,7 +22,6 @@ _UNSUPPORTED = {
     r"/Type\s*/ObjStm\b": "object streams",
     r"/Subtype\s*/Type[03]\b|/Differences\b": "custom font encodings",
     r"(?s)\A(?!.*/WinAnsiEncoding).*/ToUnicode\b": "custom font encodings",
-    r"/Subtype\s*/Form\b": "form objects, which may hold text",
 }
 
 # Strings, and the operators of a page that show strings or move the pen.
@@ -26,12 +29,20 @@ _STRING = r"\((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.)*+\))*+\)|<[\p{XDigit}\s]*+>"
 _NUMBER = r"(?<![\d.])[-+]?+[\d.]++"
 _STEP = (
     rf"(?s)(?:{_STRING})\s*+(?:Tj|['\"])?+|\[(?:{_STRING}|[^\](<]++)*+\]\s*+TJ"
-    rf"|{_NUMBER}\s++T[dDm]\b|T\*"
+    rf"|(?:{_NUMBER}\s++){{1,6}}+(?:cm|T[dDmL])\b|T\*|(?<![\w/])(?:BT|q|Q)\b"
 )
 
 # A gap of this many thousandths of the font size between two strings is a space.
 _WORD_GAP = 200
 
+# Strings whose baselines are no further apart than this many points are on one line.
+_LINE_TOLERANCE = 0.5
+
+_IDENTITY = [1.0, 0.0, 0.0, 1.0, 0.0, 0.0]
+
+# The pages of one file may inflate to this size. A few hostile kilobytes could yield gigabytes.
+MAX_INFLATED_BYTES = 16 << 20
+
 
 def as_byte_string(content: Column | str) -> Column:
     return F.decode(content, _BYTES)
@@ -94,22 +105,39 @@ def page_contents(objects: Column) -> Column:
     return F.transform(F.aggregate(inner, root, descend), contents)
 
 
+def draws_a_form(objects: Column, contents: Column) -> Column:
+    """Whether page ``contents`` call on a form object that isn't empty, and so may hold text."""
+    is_form = r"/Subtype\s*/Form\b"
+    forms = F.filter(objects, lambda one: one["head"].rlike(is_form) & one["stream"].rlike(r"\S"))
+
+    def is_drawn(form: Column) -> Column:
+        naming = F.concat(F.lit(r"/([^\s/]++)\s++"), form["number"], F.lit(r"\s++\d++\s++R"))
+        names = F.regexp_extract_all(F.array_join(objects["head"], " "), naming)
+        called = F.regexp_extract_all(contents, F.lit(r"/([^\s/]++)\s++Do\b"))
+        return F.arrays_overlap(names, called)
+
+    return F.exists(forms, is_drawn)
+
+
 def inflated(streams: Column, are_deflated: Column) -> Column:
-    """An array of streams with the marked ones inflated; null for one that is damaged.
+    """An array of streams with the marked ones inflated; null for one damaged or too large.
 
     This is the one step for which Spark has no function.
     """
 
     @F.arrow_udf("array<binary>")
     def inflate(streams: pa.Array, are_deflated: pa.Array) -> pa.Array:
-        def plain(data: bytes, is_deflated: bool) -> bytes | None:
-            try:
-                return zlib.decompress(data) if is_deflated else data
-            except zlib.error:
-                return None
+        def plain(*columns: list) -> Iterator[bytes | None]:
+            room = MAX_INFLATED_BYTES
+            for data, is_deflated in zip(*columns):
+                inflater = zlib.decompressobj()
+                with suppress(zlib.error):
+                    data = inflater.decompress(data, max(room, 1)) if is_deflated else data
+                room -= len(data) if is_deflated else 0
+                yield data if inflater.eof or not is_deflated else None
 
         rows = zip(streams.to_pylist(), are_deflated.to_pylist())
-        return pa.array([list(map(plain, *row)) for row in rows], pa.list_(pa.binary()))
+        return pa.array([list(plain(*row)) for row in rows], pa.list_(pa.binary()))
 
     return inflate(F.transform(streams, lambda stream: F.encode(stream, _BYTES)), are_deflated)
 
@@ -136,30 +164,75 @@ def _spelled(token: Column) -> Column:
     )
 
 
+def _times(first: Column, second: Column) -> Column:
+    """The product of two transformations, each the six numbers by which PDF gives a matrix."""
+
+    def entry(at: Column) -> Column:
+        column = at % 2
+        turned = (F.get(first, at - column + n) * F.get(second, column + 2 * n) for n in (0, 1))
+        return sum(turned, start=F.when(at >= 4, F.get(second, at)).otherwise(0))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(5)), entry)
+
+
 def shown_text(content: Column) -> Column:
-    """The text that a page's content shows. A move along the line is a space, any other a break."""
+    """The text that a page's content shows. A move along the line is a space, any other a break.
 
-    def height(step: Column) -> Column:
-        return F.regexp_extract(step, _NUMBER, 0).try_cast("double")
+    The ``line`` matrix places text inside the ``space`` of the page, of which ``q`` saves a copy.
+    """
+    identity = constant(_IDENTITY, "array<double>")
 
     def advance(page: Column, step: Column) -> Column:
+        def changed(**fields: Column) -> Column:
+            return F.struct(*(fields.get(name, page[name]).alias(name) for name in blank))
+
+        def moved(by: Column, **more: Column) -> Column:
+            line = _times(F.concat(F.slice(identity, 1, 4), by), page["line"])
+            return changed(line=line, has_moved=F.lit(True), **more)
+
         tokens = F.regexp_extract_all(step, F.lit(f"(?s){_STRING}|{_NUMBER}"), 0)
         shown = F.array_join(F.transform(tokens, _spelled), "")
-        is_placed = step.endswith("Tm")
-        stays = height(step) == F.when(is_placed, page["height"]).otherwise(0)
-        added = (
-            F.when(step.endswith("Tj") | step.endswith("TJ"), shown)
-            .when(step == "T*", "\n")
-            .when(step.endswith("'") | step.endswith('"'), F.concat(F.lit("\n"), shown))
-            .when(step.rlike(r"T[dDm]\z"), F.when(stays, " ").otherwise("\n"))
+        numbers = F.transform(tokens, lambda token: token.try_cast("double"))
+        # The distance of the baseline from the origin, which also holds on a turned page.
+        placed = F.array(_times(page["line"], page["space"]))
+        height = F.transform(
+            placed, lambda m: F.try_divide(m[0] * m[5] - m[1] * m[4], F.hypot(m[0], m[1]))
+        )[0]
+        rise = F.abs(height - page["height"])
+        gap = F.when(page["has_moved"], F.when(rise > _LINE_TOLERANCE, "\n").when(rise >= 0, " "))
+        written = F.concat_ws("", page["text"], gap, shown)
+        same_line = changed(text=written, height=height, has_moved=F.lit(False))
+        next_line = moved(
+            F.array(F.lit(0.0), -page["leading"]),
+            text=F.concat(page["text"], F.lit("\n"), shown),
+            height=F.when(step != "T*", height - page["leading"] * F.get(placed[0], 3)),
         )
-        return F.struct(
-            F.concat_ws("", page["text"], added).alias("text"),
-            F.when(is_placed, height(step)).otherwise(page["height"]).alias("height"),
+        leading = F.when(step.endswith("TD"), -F.get(numbers, 1)).otherwise(page["leading"])
+        restored = F.coalesce(F.get(page["saved"], 0), page["space"])
+        return (
+            F.when(step.rlike(r"T[jJ]\z"), same_line)
+            .when(step.rlike(r"[*'\"]\z"), next_line)
+            .when(step.rlike(r"T[dD]\z"), moved(numbers, leading=leading))
+            .when(step.endswith("TL"), changed(leading=F.get(numbers, 0)))
+            .when(step.endswith("Tm"), changed(line=numbers, has_moved=F.lit(True)))
+            .when(step == "BT", changed(line=identity, has_moved=F.lit(True)))
+            .when(step.endswith("cm"), changed(space=_times(numbers, page["space"])))
+            .when(step == "q", changed(saved=F.concat(F.array(page["space"]), page["saved"])))
+            .when(step == "Q", changed(space=restored, saved=F.slice(page["saved"], 2, 1 << 30)))
+            .otherwise(page)
         )
 
-    blank = F.struct(F.lit("").alias("text"), F.lit(None).cast("double").alias("height"))
-    text = F.aggregate(F.regexp_extract_all(content, F.lit(_STEP), 0), blank, advance)["text"]
+    blank = {
+        "text": F.lit(""),
+        "height": F.lit(None).cast("double"),
+        "has_moved": F.lit(False),
+        "leading": F.lit(0.0),
+        "line": identity,
+        "space": identity,
+        "saved": constant([], "array<array<double>>"),
+    }
+    start = F.struct(*(value.alias(name) for name, value in blank.items()))
+    text = F.aggregate(F.regexp_extract_all(content, F.lit(_STEP), 0), start, advance)["text"]
     high = bytes(range(0x80, 0xA0))
     text = F.translate(text, high.decode("latin-1"), high.decode("cp1252", "replace"))
     return F.btrim(text, F.lit(" \t\n\r"))

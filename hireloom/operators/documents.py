@@ -44,13 +44,15 @@ def _with_pages(files: DataFrame) -> DataFrame:
 
         return pdf.shown_text(F.array_join(F.transform(page, stream_of), "\n"))
 
+    drawing = F.array_join(F.transform("streams", lambda one: pdf.as_byte_string(one)), "\n")
     fault = (
         pdf.fault_of(document, objects)
         .when(F.size("contents") == 0, "damaged PDF: it has no pages")
         .when(F.exists("contents", F.isnull), "damaged PDF: its page tree is broken")
         .when(F.exists("parts", F.isnull), "damaged PDF: the content of a page is missing")
         .when(F.exists("parts.head", lambda head: head.rlike(is_foreign)), _FOREIGN_STORAGE)
-        .when(F.exists("streams", F.isnull), "damaged PDF: a page doesn't inflate")
+        .when(F.exists("streams", F.isnull), "damaged PDF: a page won't inflate or is too large")
+        .when(pdf.draws_a_form(objects, drawing), "unsupported PDF: form objects may hold text")
     )
     return (
         files.withColumn("objects", evaluated_once(pdf.objects_of(F.coalesce(document, F.lit("")))))

@@ -23,6 +23,12 @@ def pdf(*contents, deflate=False):
     return b"%PDF-1.4\n" + body + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
 
 
+def with_form(document, content):
+    form = b"7 0 obj\n<</Subtype/Form>>\nstream\n%b\nendstream\nendobj\n" % content
+    named = document.replace(b"/Contents", b"/Resources<</XObject<</Stamp 7 0 R>>>>/Contents")
+    return named.replace(b"trailer", form + b"trailer")
+
+
 SIMPLE = pdf(b"(x) Tj")
 SHOWN = {
     rb"(a \(b\) \\ \351 \226 (c)) Tj": "a (b) \\ é – (c)",
@@ -31,6 +37,12 @@ SHOWN = {
     b"<53 51 4c> Tj T* (x) Tj (y) '": "SQL\nx\ny",
     b"/F1 9 Tf (a) Tj 30 0 Td (b) Tj 0 -12.5 Td (c) Tj": "a b\nc",
     b"1 0 0 1 9 70 Tm (Power) Tj 1 0 0 1 50 70 Tm (BI) Tj 1 0 0 1 9 5 Tm (x) Tj": "Power BI\nx",
+    b"q 1 0 0 1 9 70 cm BT (SQL) Tj ET Q q 1 0 0 1 9 50 cm BT (Python) Tj ET Q": "SQL\nPython",
+    b"BT 9 70 Td (Power) Tj ET BT 50 70 Td (BI) Tj ET BT 9 50 Td (x) Tj ET": "Power BI\nx",
+    b"q 2 0 0 2 0 10 cm BT 0 30 Td (a) Tj ET Q BT 1 0 0 1 90 70 Tm (b) Tj ET Q": "a b",
+    b"0 1 -1 0 600 0 cm BT 9 70 Td (a) Tj 40 0 Td (b) Tj 0 -12 Td (c) Tj ET": "a b\nc",
+    b"BT 14 TL 0 70 Td (a) Tj T* (b) Tj (c) ' ET BT 40 42 Td (d) Tj ET": "a\nb\nc d",
+    b"BT (q Q BT 1 cm) Tj ET 1 2 cm . Td /Q gs": "q Q BT 1 cm",
     b"/Span <</Lang (en)>> BDC (shown) Tj EMC": "shown",
     b"(about /Encrypt and /ToUnicode) Tj": "about /Encrypt and /ToUnicode",
 }
@@ -44,15 +56,22 @@ UNREADABLE = {
     pdf(b"(x) Tj", deflate=True).replace(b"x\x9c", b"??"): "inflate",
     SIMPLE.replace(b"/Root", b"/Encrypt 9 0 R/Root"): "encryption",
     SIMPLE.replace(b"/Length", b"/Filter/LZWDecode/Length"): "compression",
-    SIMPLE.replace(b"/Length", b"/Subtype/Form/Length"): "form objects",
+    with_form(pdf(b"(x) Tj /Stamp Do"), b"BT (hidden) Tj ET"): "form objects",
+    pdf(b" " * 200_000_000, deflate=True): "too large",
+    pdf(*[b" " * 9_000_000] * 2, deflate=True): "too large",
 }
+IDLE_FORMS = [
+    with_form(SIMPLE, b""),
+    with_form(pdf(b"(x) Tj /Stamp Do"), b""),
+    with_form(pdf(b"(x) Tj /Photo Do"), b"BT (unused) Tj ET"),
+]
 PAGED = [pdf(b"BT (one) Tj ET", b"", b"BT (three) Tj ET", deflate=flag) for flag in (False, True)]
 
 
 @pytest.fixture(scope="module")
 def extracted(spark, tmp_path_factory):
     """The page count, text and error of each file above."""
-    files = [*PAGED, *map(pdf, SHOWN), *UNREADABLE]
+    files = [*PAGED, *map(pdf, SHOWN), *UNREADABLE, *IDLE_FORMS]
     rows = [{"path": f"{n}.PDF", "content": content} for n, content in enumerate(files)]
     read = jobs.extract_pdf_text(spark, deliver(tmp_path_factory.mktemp("pdf"), RESUME_FILES, rows))
     found = by_key(read, "file", "page_count", "text", "error")
@@ -72,6 +91,10 @@ def test_damaged_and_unsupported_files_say_why(extracted):
         assert extracted[document][:2] == (None, None) and reason in extracted[document][2]
 
 
+def test_a_form_that_is_empty_or_never_drawn_is_no_fault(extracted):
+    assert [extracted[document] for document in IDLE_FORMS] == [(1, "x", None)] * 3
+
+
 def test_pdfs_join_the_ranking_and_a_bad_one_doesnt_stop_it(spark, tmp_path):
     good = pdf(b"(Ada Byron) Tj", b"(Excel and SQL) Tj", deflate=True)
     files = {"a.PDF": good, "b.pdf": good[:99], "c.txt": b"Cy\nsql"}
