@@ -172,14 +172,18 @@ def _well_served_share(neighbours: DataFrame, best_possible: DataFrame) -> float
 
 
 def similar_developers(
-    profiles: DataFrame, languages: DataFrame, count: int = 5, block_size: int = 384
+    profiles: DataFrame,
+    languages: DataFrame,
+    count: int = 5,
+    block_size: int = 384,
+    max_widenings: int = 10,
 ) -> DataFrame:
     """For each developer, up to ``count`` others with the most similar mix, by exact cosine.
 
     This is a sorted-neighbourhood search, so the choice is approximate. Its quality is measured
     against an exhaustive search for a sample. While it falls short, the search is repeated in ever
     more new orders, with blocks of three times the size. Each order costs work linear in the
-    developers, however many share a language.
+    developers, however many share a language. If ``max_widenings`` don't suffice, it raises.
     """
     mixes = _mixes(language_shares(profiles, languages))
     mixes = checkpointed(partitioned_to_grow(mixes, "username"))
@@ -192,6 +196,8 @@ def similar_developers(
         best = checkpointed(top_per_group(distinct, ["username"], order, count))
         if (share := _well_served_share(best, best_possible)) >= WELL_SERVED_SHARE:
             return best.select("username", "rank", "neighbor", "similarity")
+        if widening > max_widenings:
+            raise RuntimeError(f"only {share:.0%} of the developers have good neighbours")
         log.info("%.0f%% of the developers have good neighbours; searching on", 100 * share)
         shelves = _drawn_shelves(mixes, range(2 * widening**2, 2 * (widening + 1) ** 2))
         found = best.drop("rank").union(_near_on_shelves(shelves, count, 3 * block_size))

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Arrow batches are buffered outside the heap, so with long texts they must be small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
