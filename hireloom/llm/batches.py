@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,7 +18,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 COMPRESSED = "compressed binary"
 
 BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-TextWork = Callable[[list[str]], Iterable[tuple]]
+TextWork = Callable[..., Iterable[tuple]]
 
 
 def texts_of(rows: pa.RecordBatch | pa.Table) -> list[str]:
@@ -63,14 +63,20 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches, which Spark buffers outside the heap, unless the session does so.
+
+    The jobs call this. The operators leave their session alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, work: BatchWork, columns: StructType | str) -> DataFrame:
     """``mapInArrow`` over rows with a ``text``, in little memory.
 
-    Unless the session says otherwise, Spark is told to send small batches: it buffers them outside
-    the heap. Workers outlive their tasks, so each task gives back what it used.
+    Workers outlive their tasks, so each task gives back what it used.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(_bounded(batches))
@@ -81,10 +87,13 @@ def map_batches(rows: DataFrame, work: BatchWork, columns: StructType | str) ->
     return rows.mapInArrow(run, columns)
 
 
-def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str) -> DataFrame:
-    """Replace ``text`` by ``columns``, given as DDL, without a shuffle.
+def map_texts(
+    rows: DataFrame, start_task: Callable[[], TextWork], columns: str, *more: str
+) -> DataFrame:
+    """Replace ``text`` and any ``more`` columns by ``columns``, given as DDL, without a shuffle.
 
-    Each task calls ``start_task`` once. What that returns turns texts into one tuple each.
+    Each task calls ``start_task`` once. What that returns gets the values of the replaced columns
+    as lists, and gives one tuple for each row.
     """
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
@@ -95,11 +104,12 @@ def map_texts(rows: DataFrame, start_task: Callable[[], TextWork], columns: str)
             work = work or start_task()
             result = dict(zip(batch.schema.names, batch.columns))
             del result["text"]
-            for field, values in zip(fields, zip(*work(texts_of(batch))), strict=True):
+            given = [texts_of(batch), *(result.pop(name).to_pylist() for name in more)]
+            for field, values in zip(fields, zip(*work(*given)), strict=True):
                 result[field.name] = pa.array(values, field.type)
             yield pa.record_batch(result)
 
-    return map_batches(rows, run, StructType(rows.drop("text").schema.fields + added.fields))
+    return map_batches(rows, run, StructType(rows.drop("text", *more).schema.fields + added.fields))
 
 
 def map_values(work: Callable, ddl: str, *columns: Column | str) -> Column:

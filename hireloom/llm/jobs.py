@@ -18,6 +18,7 @@ from hireloom.llm import (
     token_counts,
     toxicity,
 )
+from hireloom.llm.batches import use_small_batches
 from hireloom.llm.jaccard_join import Similarity, jaccard_join
 from hireloom.llm.secret_examples import starter_findings
 from hireloom.llm.tables import (
@@ -52,6 +53,7 @@ def secret_forest(spark: SparkSession, data_dir: str) -> secret_scan.SecretFores
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return on_all_cores(read_table(spark, data_dir, DOCUMENTS))
 
 
