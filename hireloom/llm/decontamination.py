@@ -9,10 +9,12 @@
 3. A pair says where the item would lie in the document. That passage is compared with the item
    exactly, by weighted word shingles.
 
-The index is broadcast, so texts are never shuffled: only candidate passages are. Where a benchmark
-is too large for that, the documents' blocks are varied instead, which shrinks the index.
+The corpus is fingerprinted once, whatever the benchmark. Its index is broadcast, so only candidate
+passages are shuffled. For a large benchmark the documents' blocks are varied instead, which shrinks
+the index, and one that is still too large is joined in partitions.
 """
 
+import logging
 from functools import reduce
 from itertools import combinations
 from operator import or_
@@ -22,23 +24,31 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import constant, evaluated_once
 from hireloom.llm.expressions import indices, or_empty
-from hireloom.operators.keyed import union_all
 from hireloom.sources.scratch import checkpointed
 
-MAX_INDEX_ROWS = 1_000_000
+log = logging.getLogger(__name__)
+
+MAX_INDEX_ROWS = 4_000_000
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
-# Window sizes in words, each with the step at which documents are cut into such windows. They are
-# odd, so that no vote is tied. An item too long for the largest is covered by several of them.
-_STEP_OF_WINDOW = {1: 1, 3: 2, 7: 3, 11: 3, 15: 4, 19: 5, 25: 6, 31: 6}
+# Window sizes in words, each with the step at which documents are cut into such windows. An item
+# too long for the largest is covered by several of them.
+_STEP_OF_WINDOW = {1: 1, 2: 1, 3: 1, 5: 2, 7: 3, 11: 3, 15: 4, 19: 5, 25: 6, 31: 6}
 _VOTERS = 31
 
 _SHORT_WORD_BYTES = 3
 
+# The scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana and the Han ideographs.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u31FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}\p{{M}}]"
+
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}\p{M}]++"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
 
 
 def _features(words: str) -> Column:
@@ -51,23 +61,26 @@ def _features(words: str) -> Column:
     )
 
 
-def _shingles(words: str, width: int) -> Column:
+def _shingles(words: str, shingle_words: int) -> Column:
+    """The distinct shingles, which are as long as the item if that is shorter than one."""
+    width = F.least("item_words", F.lit(shingle_words))
     starts = indices(F.size(words) - width + 1)
     shingles = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, width)))
     return F.array_distinct(shingles)
 
 
-def with_simhash(windows: DataFrame) -> DataFrame:
+def with_simhash(windows: DataFrame, opening: str = "features[start]") -> DataFrame:
     """Add the ``fingerprint`` of the ``window`` hashes from ``start`` in ``features``.
 
     Each bit is set if most of the hashes have it. All 64 bits are counted at once by full adders:
     31 votes give 15 carries, those 7, those 3, and those the one carry that means 16 or more. The
-    seats that a smaller window leaves empty vote for and against in turn.
+    seats that a smaller window leaves empty vote for and against in turn, and a tie is against.
+    ``opening`` is the first hash.
     """
     kept = windows.columns
-    votes = [
+    votes = [opening] + [
         f"IF({seat} < window, coalesce(get(features, start + {seat}), 0), {-(seat % 2)}L)"
-        for seat in range(_VOTERS)
+        for seat in range(1, _VOTERS)
     ]
     while len(votes) > 1:
         carries = []
@@ -80,6 +93,12 @@ def with_simhash(windows: DataFrame) -> DataFrame:
     return windows.withColumnRenamed(votes[0], "fingerprint")
 
 
+def _fingerprinted(windows: DataFrame) -> DataFrame:
+    """A window's first word is hashed alone, so that nothing outside the window counts."""
+    opened = windows.withColumn("opening", F.xxhash64(F.get("words", "start")))
+    return with_simhash(opened, "opening")
+
+
 def _block_keys() -> Column:
     """A row per block of the fingerprint, keyed by window size, block number and block value."""
     keys = [
@@ -103,12 +122,16 @@ def _with_key_variants(keyed: DataFrame, radius: int) -> DataFrame:
 
 
 def near_fingerprints(
-    windows: DataFrame, indexed: DataFrame, radius: int, compact: bool = False
+    windows: DataFrame,
+    indexed: DataFrame,
+    radius: int,
+    compact: bool = False,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join rows of equal ``window`` whose ``fingerprint`` differ in few bits, their ``distance``.
 
     Every pair within ``radius`` is returned, up to once per block, and so are pairs within twice
-    that distance that happen to meet. ``indexed`` is broadcast, so the caller must bound it. A
+    that distance that happen to meet. To ``broadcast`` the index, the caller must bound it. A
     ``compact`` index holds only the blocks and is probed with their variants; the pairs are equal.
     """
     probes, index = (rows.withColumn("key", _block_keys()) for rows in (windows, indexed))
@@ -118,31 +141,38 @@ def near_fingerprints(
         index = _with_key_variants(index, radius)
     index = index.withColumnRenamed("fingerprint", "indexed_fingerprint").drop("window")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
-    met = probes.join(F.broadcast(index), "key")
+    met = probes.join(F.broadcast(index) if broadcast else index.hint("shuffle_hash"), "key")
     return met.where(distance <= 2 * radius).withColumn("distance", distance)
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items that have a shingle, each with the largest window that fits it."""
-    # The first word's feature depends on what stands before the item, so it is left out.
-    usable = F.size("words") - 1
-    fitting = [F.when(usable >= size + step - 1, size) for size, step in _STEP_OF_WINDOW.items()]
+def _with_words(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", evaluated_once(_words("text")).alias("words"))
+    return items.withColumn("item_words", F.size("words")).distinct()
+
+
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` of each item that has no letter or digit, and so can be found nowhere."""
+    return _with_words(benchmark).where("item_words = 0").select("item_id")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items, each with the largest window that fits it; null if it has no word."""
+    length = F.col("item_words")
+    fitting = [F.when(length >= size + step - 1, size) for size, step in _STEP_OF_WINDOW.items()]
     return (
-        benchmark.select("item_id", evaluated_once(_words("text")).alias("words"))
-        .where(F.size("words") >= max(shingle_words, 2))
-        .distinct()
+        _with_words(benchmark)
         .withColumns({"item": F.xxhash64("item_id", "words"), "window": F.greatest(*fitting)})
-        .withColumn("n_windows", F.size("words") - F.col("window"))
+        .withColumn("n_windows", length - F.col("window") + 1)
     )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     """A row per window of each item, with the ``offset`` at which it starts there."""
     windows = items.withColumn("features", _features("words")).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), "n_windows"))
+        "start", F.explode(indices(F.col("n_windows")))
     )
-    return with_simhash(windows).selectExpr(
-        "item", "size(words) AS item_words", "start AS offset", "window", "fingerprint"
+    return _fingerprinted(windows).selectExpr(
+        "item", "item_words", "start AS offset", "window", "fingerprint"
     )
 
 
@@ -159,27 +189,36 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
         .select("*", F.inline(shapes))
         .withColumn("start", F.explode(starts))
     )
-    return with_simhash(windows).drop("features", "step")
+    return _fingerprinted(windows).drop("features", "step", "opening")
 
 
 def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
     """Where items may lie: as many words as the item has, with a margin for inserted ones."""
     n_windows, sizes = items.agg(F.sum("n_windows"), F.collect_set("window")).first()
     blocks = (n_windows or 0) * _BLOCKS
-    compact, passes = blocks * len(_flip_masks(radius)) > max_rows, blocks // max_rows + 1
-    indexed = checkpointed(_item_windows(items))
-    windows = _document_windows(docs, sorted(sizes))
-    share = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
-    pairs = union_all(
-        near_fingerprints(windows, indexed.where(share == number), radius, compact)
-        for number in range(passes)
+    indexed, windows = checkpointed(_item_windows(items)), _document_windows(docs, sorted(sizes))
+    is_broadcast = blocks <= max_rows
+    if is_broadcast:
+        # Stored variants pay only while the index is small enough for the processor's cache.
+        compact = 4 * blocks * len(_flip_masks(radius)) > max_rows
+        pairs = near_fingerprints(windows, indexed, radius, compact)
+    else:
+        pairs = near_fingerprints(windows.drop("words"), indexed, radius, broadcast=False)
+    pairs = pairs.withColumns(
+        {"position": F.expr("start - offset"), "support": 2 * radius + 1 - F.col("distance")}
     )
-    position, margin = F.col("start") - F.col("offset"), F.shiftright("item_words", 2)
+    if not is_broadcast:
+        # Only fingerprints were shuffled, so the candidates fetch their words now.
+        places = pairs.groupBy("doc_id", "item", "item_words", "position").agg(
+            F.sum("support").alias("support")
+        )
+        texts = docs.select(F.col("doc_id").alias("holder"), _words("text").alias("words"))
+        pairs = places.join(texts, F.expr("doc_id <=> holder"))
+    position, margin = F.col("position"), F.shiftright("item_words", 2)
     first = F.greatest(position - margin, F.lit(0))
     passage = F.slice("words", first + 1, position + F.col("item_words") + margin - first)
-    located = pairs.groupBy("doc_id", "item", position.alias("position"), passage.alias("words"))
-    return located.agg(
-        F.sum(2 * radius + 1 - F.col("distance")).alias("support"),
+    return pairs.groupBy("doc_id", "item", "item_words", "position", passage.alias("words")).agg(
+        F.sum("support").alias("support"),
         F.max(F.xxhash64(F.get("words", position))).alias("first_word"),
     )
 
@@ -205,17 +244,23 @@ def find_leaks(
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, position)`` for each item that a document holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case.
-    ``similarity`` is the share of the item's shingle weight in the best item-sized passage, where a
-    shingle weighs one over the number of items that have it. ``position`` counts the words before
-    that passage, the first one on a tie. Word-for-word copies are always found; edited ones are if
-    a window's fingerprint stays near.
-
-    Null and empty texts, and items shorter than a shingle, match nothing. Repeated rows count once.
-    An index beyond ``max_index_rows`` is made compact, and if it is still too large, the documents
-    are searched in several passes. The result is the same.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
+    and in scripts without spaces each character is one. ``similarity`` is the share of the item's
+    shingle weight in the best item-sized passage, where a shingle weighs one over the number of
+    items that have it. An item with too few words is one shingle. ``position`` counts the words
+    before the passage, the first one on a tie. Word-for-word copies are always found; edited ones
+    are if a window's fingerprint stays near.
+
+    Texts of any length are searched whole. Null and empty ones match nothing, and neither do the
+    ``unsearchable_items``, which are counted in the log. Repeated rows count once, an empty table
+    gives no rows, and other columns are ignored. An index beyond ``max_index_rows`` isn't
+    broadcast, and the texts are then read a second time to verify the candidates. The result is the
+    same.
     """
-    items = checkpointed(_items(benchmark, shingle_words))
+    items = checkpointed(_items(benchmark))
+    if wordless := items.where("item_words = 0").count():
+        log.warning("%d benchmark items have no letter or digit and aren't searched for", wordless)
+    items = items.where("item_words > 0")
     passages = _candidate_passages(docs, items, radius, max_index_rows)
     # Windows that are a word off are near too, so several passages may hold the same copy.
     best = F.min(F.struct(-F.col("similarity"), "is_shifted", -F.col("support"), "position"))

@@ -6,8 +6,9 @@ import pytest
 
 from hireloom.llm import decontamination, jobs
 from hireloom.llm.tables import BENCHMARK, DOCUMENTS
+from hireloom.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
-from tests.support import by_key, frame, stored_rows, tuples
+from tests.support import by_key, deliver, frame, stored_rows, tuples
 
 
 def benchmark(spark, texts):
@@ -72,14 +73,43 @@ def test_copies_are_always_found_and_edited_ones_nearly_so(spark):
 
 
 @pytest.mark.parametrize("max_index_rows", [500, 30])
-def test_odd_rows_and_an_index_that_is_compact_or_takes_several_passes(spark, max_index_rows):
+def test_odd_rows_and_an_index_that_is_compact_or_partitioned(spark, max_index_rows):
     writer = Writer(4)
     item = writer.text(30)
     texts = [*ODD_TEXTS, f"{writer.text(60_000)} {item} {item}", " ".join(item.split()[:15])]
     docs, items = documents(spark, texts), benchmark(spark, [item, *ODD_TEXTS])
     docs, items = (with_clashing_columns(rows.union(rows)) for rows in (docs, items))
     leaks = decontamination.find_leaks(docs, items, max_index_rows=max_index_rows)
-    assert tuples(leaks) == [(len(ODD_TEXTS), 0, 1.0, 60_000)]
+    worded = [n for n, text in enumerate(ODD_TEXTS) if any(map(str.isalnum, text or ""))]
+    themselves = [(n, n + 1, 1.0, 0) for n in worded]
+    assert sorted(tuples(leaks)) == [*themselves, (len(ODD_TEXTS), 0, 1.0, 60_000)]
+    unsearchable = {n - 1 for (n,) in tuples(decontamination.unsearchable_items(items))}
+    assert unsearchable == set(range(len(ODD_TEXTS))) - set(worded)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = ["Who wrote Don Quixote?", "谁写了这本书？它是哪一年出版的？", "pi", "to be", "ใครเขียนหนังสือ"]
+    texts = [
+        "She asked who wrote Don Quixote, and left.",
+        "第三题谁写了这本书，它是哪一年出版的请回答",
+        "a pi day",
+        "or not to be",
+        "ถามว่าใครเขียนหนังสือนี้",
+        "Who wrote Don Juan? A pie, to bed. 谁写了那封信？",
+    ]
+    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert sorted(tuples(leaks)) == [(n, n, 1.0, at) for n, at in enumerate([2, 3, 1, 2, 6])]
+
+
+def test_a_large_benchmark_takes_one_scan_of_the_texts(spark, tmp_path):
+    writer = Writer(5)
+    items = [writer.text(writer.randint(14, 59)) for _ in range(40_000)]
+    rows = [{"doc_id": n, "text": f"{writer.text(90)} {items[n * 999]}"} for n in range(40)]
+    docs = read_table(spark, deliver(tmp_path, DOCUMENTS, rows), DOCUMENTS)
+    leaks = decontamination.find_leaks(docs, benchmark(spark, items))
+    assert leaks._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(tuples(leaks)) == [(n, n * 999, 1.0, 90) for n in range(40)]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b c d e"]), (["a b c d e"], [])])
