@@ -2,8 +2,9 @@
 
 Texts are cut wherever a rolling hash of the last bytes says so. A passage is thus cut alike in
 every document that holds it. Chunks that occur twice or more in the corpus are found by a shuffle
-of hashes and encoded once. A document is its chunks' tokens in a row, with each join re-encoded
-in a widening window until the new tokens agree with the old ones at both edges.
+of hashes and encoded once, and their tokens are joined to the texts that hold them. A document is
+its chunks' tokens in a row, with each join re-encoded in a widening window until the new tokens
+agree with the old ones at both edges.
 
 The result is exactly that of encoding the whole text.
 """
@@ -23,19 +24,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import (
-    COMPRESSED,
-    TextWork,
-    broadcast_parts,
-    compressed,
-    decompressed,
-    map_batches,
-    map_texts,
-)
+from hireloom.llm.batches import TextWork, map_batches, map_texts, texts_of
+from hireloom.operators.joins import is_small, look_up, parts_and_total, rows_concerning
 from hireloom.sources.scratch import checkpointed
 
 CHUNK_BYTES = 512
-MAX_SHARED_BYTES = 16 << 20
 
 _WINDOW_BYTES = 32
 _BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
@@ -95,6 +88,7 @@ class Codec:
         self._definition = definition
         self.word_starts = {rank for token, rank in ranks.items() if _WORD_START.match(token)}
         self.decode = self._fast.decode_bytes
+        self.kind = np.min_scalar_type(self._fast.max_token_value)
 
     def encode(self, data: bytes) -> list[int]:
         text = data.decode()
@@ -157,118 +151,121 @@ def _digest(chunk: bytes) -> int:
     return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)
 
 
-def repeated_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(digest, size, copies, doc_id)`` of each chunk that occurs twice, and one holder."""
+def _packed(ids: list[int]) -> bytes:
+    return np.fromiter(ids, "<u4", len(ids)).tobytes()
 
-    def list_chunks(texts: list[str]) -> Iterator[tuple]:
-        for text in texts:
-            chunks = cut_chunks(text.encode(), chunk_bytes)
-            yield list(map(_digest, chunks)), list(map(len, chunks))
 
-    return (
-        map_texts(
-            docs.select("doc_id", "text"),
-            lambda: list_chunks,
-            "digest array<bigint>, size array<int>",
-        )
-        .select("doc_id", F.inline(F.arrays_zip("digest", "size")))
-        .groupBy("digest", "size")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-        .where("copies > 1")
-    )
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Equal texts get the same ``key``, which unlike an id is never null or misleading."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
 
 
-def _most_repeated(repeated: DataFrame, max_bytes: int) -> DataFrame:
-    """As many of the chunks as fit ``max_bytes``, those with most copies first."""
-    # A few thousand tiers at most, so their sizes can be collected.
-    tier = F.floor(4 * F.log2("copies")) * 16 + F.pmod("digest", F.lit(16))
-    tiers = repeated.groupBy(tier).agg(F.sum(F.col("size") + 64)).collect()
-    lowest = None
-    for number, size in sorted(tiers, reverse=True):
-        max_bytes -= size
-        if max_bytes < 0:
-            break
-        lowest = number
-    return repeated.where(tier >= F.lit(lowest))
+def repeated_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``(key, digest)`` for each text and each of its chunks that occurs twice in the corpus."""
 
+    def list_chunks(texts: list[str]) -> Iterator[tuple]:
+        return ((list(map(_digest, cut_chunks(text.encode(), chunk_bytes))),) for text in texts)
 
-def encode_shared_chunks(
-    docs: DataFrame, vocabulary: Broadcast, chunk_bytes: int, max_bytes: int
-) -> Broadcast:
-    """The most repeated chunks, ``max_bytes`` of them at most, each with its packed ids."""
-    chosen = _most_repeated(checkpointed(repeated_chunks(docs, chunk_bytes)), max_bytes)
-    holders = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    listed = map_texts(_keyed(docs).drop("doc_id"), lambda: list_chunks, "digests array<bigint>")
+    held = checkpointed(listed).select("key", F.explode("digests").alias("digest"))
+    repeated = held.groupBy("digest").count().where("count > 1")
+    return checkpointed(look_up(held, repeated, "digest", "key").dropna().drop("count").distinct())
 
-    def list_chunks(texts: list[str]) -> Iterator[tuple]:
-        for text in texts:
-            chunks = list(set(cut_chunks(text.encode(), chunk_bytes)))
-            yield list(map(_digest, chunks)), chunks
+
+def encode_repeated_chunks(
+    docs: DataFrame, repeated: DataFrame, vocabulary: Broadcast, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """``(digest, tokens)`` of every repeated chunk, encoded in one of the texts that hold it."""
+    owned = repeated.groupBy("digest").agg(F.min("key").alias("key"))
+    owned = checkpointed(owned.groupBy("key").agg(F.collect_list("digest").alias("digests")))
+    texts = rows_concerning(_keyed(docs), owned.select("key")).select("key", "text").distinct()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
         for batch in batches:
-            codec, contents = codec or Codec(*vocabulary.value), batch["text"].to_pylist()
-            ids = [_packed(codec.encode(content)) for content in contents]
-            yield compressed({"chunk": contents, "ids": ids})
-
-    chunks = (
-        map_texts(holders, lambda: list_chunks, "digest array<bigint>, text array<binary>")
-        .select("doc_id", F.inline(F.arrays_zip("digest", "text")))
-        .join(F.broadcast(chosen), ["doc_id", "digest"], "left_semi")
-        .select("text")
-        .distinct()
-    )
-    return broadcast_parts(map_batches(chunks, encode, COMPRESSED))
+            codec, encoded = codec or Codec(*vocabulary.value), {}
+            for text, digests in zip(texts_of(batch), batch["digests"].to_pylist()):
+                chunks = {_digest(chunk): chunk for chunk in cut_chunks(text.encode(), chunk_bytes)}
+                for digest in chunks.keys() & digests:
+                    encoded[digest] = np.array(codec.encode(chunks[digest]), codec.kind).tobytes()
+            if encoded:
+                yield pa.record_batch({"digest": list(encoded), "tokens": list(encoded.values())})
 
+    return map_batches(texts.join(owned, "key"), encode, "digest bigint, tokens binary")
 
-def _packed(ids: list[int]) -> bytes:
-    return np.fromiter(ids, "<u4", len(ids)).tobytes()
+
+def _behind_their_chunks(docs: DataFrame, repeated: DataFrame, encoded: DataFrame) -> DataFrame:
+    """All documents, each after rows with the ``digest`` and ``tokens`` of its repeated chunks.
+
+    A text with very many copies is dealt over several tasks, each of which gets its chunks.
+    """
+    docs, keys = _keyed(docs), checkpointed(repeated.select("key").distinct())
+    unshared = docs.where("false")
+    if is_small(keys):
+        unshared, docs = (docs.join(F.broadcast(keys), "key", how) for how in ("anti", "semi"))
+    parts, _ = parts_and_total(docs, "key", F.lit(0))
+    chunks = look_up(repeated, encoded, "digest", spread_by="key").dropna()
+    return (
+        chunks.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .unionByName(docs.withColumn("salt", F.pmod(F.hash("doc_id"), parts)), True)
+        .repartition("key", "salt")
+        .sortWithinPartitions("key", F.isnull("digest"))
+        .unionByName(unshared, allowMissingColumns=True)
+    )
 
 
 def _encode(
-    codec: Codec, shared: Mapping[bytes, bytes], chunk_bytes: int, text: str
+    codec: Codec, known: Mapping[int, bytes], chunk_bytes: int, text: str
 ) -> tuple[list[int], int]:
     """A text's ids, and how many of its bytes were in chunks encoded before."""
     encoded, reused = [], 0
     for chunk in cut_chunks(text.encode(), chunk_bytes):
-        if known := shared.get(chunk):
-            reused += len(chunk)
-        encoded.append(np.frombuffer(known, "<u4").tolist() if known else codec.encode(chunk))
+        tokens = known and known.get(_digest(chunk))
+        ids = tokens and np.frombuffer(tokens, codec.kind).tolist()
+        # Tokens are taken only if they spell the chunk, so colliding digests do no harm.
+        is_reused = bool(ids) and codec.decode(ids) == chunk
+        encoded.append(ids if is_reused else codec.encode(chunk))
+        reused += is_reused * len(chunk)
     return repair_joins(codec, encoded), reused
 
 
 def encode_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    with_decoded: bool = False,
-    chunk_bytes: int = CHUNK_BYTES,
-    max_shared_bytes: int = MAX_SHARED_BYTES,
+    docs: DataFrame, tokenizer_path: str, with_decoded: bool = False, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``ids`` and the ``reused_bytes`` of its text.
 
     ``ids`` is binary, little-endian unsigned 32-bit integers, as trainers map them into memory.
-    Nothing is added, cut or padded. A null text is empty and has no tokens. ``with_decoded`` adds
-    the ``decoded`` text in the same pass, to audit a tokenizer.
+    ``with_decoded`` adds the ``decoded`` text in the same pass, to audit a tokenizer. Every
+    repeated chunk is encoded once, however many there are. If few texts hold one, only those are
+    shuffled.
 
-    The most repeated chunks, up to ``max_shared_bytes`` of text, are encoded once and broadcast.
-    The others are encoded where they occur, which costs less than shuffling their tokens would.
+    Nothing is added, cut or padded, at any length. A null text is empty and has no tokens. Repeated
+    rows all stay, an empty table gives no rows, and other columns are dropped.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
-    reusable = encode_shared_chunks(docs, vocabulary, chunk_bytes, max_shared_bytes)
+    repeated = repeated_chunks(docs, chunk_bytes)
+    encoded = encode_repeated_chunks(docs, repeated, vocabulary, chunk_bytes)
 
     def start_task() -> TextWork:
-        codec, shared = Codec(*vocabulary.value), dict(decompressed(reusable))
-
-        def work(texts: list[str]) -> Iterator[tuple]:
-            for text in texts:
-                ids, reused = _encode(codec, shared, chunk_bytes, text)
+        codec, known, last_key = Codec(*vocabulary.value), {}, None
+
+        def work(texts: list[str], *chunks: list) -> Iterator[tuple]:
+            nonlocal known, last_key
+            for text, key, digest, tokens in zip(texts, *chunks):
+                if key != last_key:
+                    known, last_key = {}, key
+                if tokens:
+                    known[digest] = tokens
+                ids, reused = ([], None) if tokens else _encode(codec, known, chunk_bytes, text)
                 decoded = [codec.decode(ids).decode(errors="replace")] if with_decoded else []
                 yield len(ids), _packed(ids), reused, *decoded
 
         return work
 
     columns = "n_tokens bigint, ids binary, reused_bytes bigint" + with_decoded * ", decoded string"
-    return map_texts(docs.select("doc_id", "text"), start_task, columns)
+    rows = _behind_their_chunks(docs, repeated, encoded).drop("salt")
+    done = map_texts(rows, start_task, columns, "key", "digest", "tokens")
+    return done.where(F.isnotnull("reused_bytes"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -1,12 +1,15 @@
+from collections import Counter
 from hashlib import sha256
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hireloom.llm import bpe, jobs
 from hireloom.llm.tables import DOCUMENTS
+from hireloom.operators import joins
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
 from tests.support import by_key, records, stored_rows, tuples
 
@@ -45,24 +48,44 @@ def test_joins_are_repaired_wherever_a_text_is_cut(path, library):
         assert bpe.repair_joins(codec, chunks) == library.encode(text).ids
 
 
-@pytest.mark.parametrize("max_shared_bytes", [0, 1 << 20])
-def test_odd_and_repeated_texts_round_trip_with_or_without_reuse(
-    spark, path, library, max_shared_bytes
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_odd_texts_round_trip_and_every_repeated_chunk_is_reused(
+    spark, path, library, monkeypatch, as_on_a_cluster, max_broadcast_bytes
 ):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     writer = Writer(3)
     passage = writer.text(2_000)
     texts = [f"{writer.text(50 * n)} {passage}" for n in range(3)]
     texts += [*ODD_TEXTS, "a<|endoftext|> b", "日本" * 30_000, " " * 1_100_000 + "x"]
     docs = with_clashing_columns(documents(spark, texts))
     docs = docs.union(docs.where("doc_id < 5"))
-    rows = records(bpe.encode_documents(docs, path, True, max_shared_bytes=max_shared_bytes))
+    rows = records(bpe.encode_documents(docs, path, True))
     assert len(rows) == len(texts) + 5
+    chunks = [bpe.cut_chunks((text or "").encode()) for text in texts]
+    copies = Counter(chunk for some in chunks + chunks[:5] for chunk in some)
     for row in rows:
         text = texts[row["doc_id"]] or ""
         ids = library.encode(text).ids
         assert (row["n_tokens"], row["ids"], row["decoded"]) == (len(ids), packed(ids), text)
-        if row["doc_id"] < 3:
-            assert (row["reused_bytes"] > 0.8 * len(passage)) == bool(max_shared_bytes)
+        assert row["reused_bytes"] == sum(len(c) for c in chunks[row["doc_id"]] if copies[c] > 1)
+        assert row["reused_bytes"] > 0.8 * len(passage) or row["doc_id"] >= 3
+
+    vocabulary = spark.sparkContext.broadcast(bpe.read_vocabulary(path))
+    encoded = bpe.encode_repeated_chunks(docs, bpe.repeated_chunks(docs), vocabulary)
+    assert encoded.count() == sum(count > 1 for count in copies.values())
+
+
+def test_a_text_with_very_many_copies_is_reused_in_several_tasks(spark, path, as_on_a_cluster):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'again', string(id)) text")
+    copies = bpe.encode_documents(docs, path).where("reused_bytes = 5")
+    per_task = Counter(tuples(copies, F.spark_partition_id()))
+    assert per_task.total() == 1_000 and max(per_task.values()) < 500
+
+
+def test_tokens_under_a_colliding_digest_are_not_taken(path, library):
+    codec = bpe.Codec(*bpe.read_vocabulary(path))
+    wrong = {bpe._digest(b"right"): np.array(codec.encode(b"wrong"), codec.kind).tobytes()}
+    assert bpe._encode(codec, wrong, bpe.CHUNK_BYTES, "right") == (library.encode("right").ids, 0)
 
 
 def test_decoding_follows_the_library_on_broken_and_unknown_ids(spark, path, library):
