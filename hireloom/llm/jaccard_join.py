@@ -9,8 +9,9 @@ an R-tree whose upper nodes are rows of a DataFrame:
 2. Nodes that share such a shingle are paired, unless their boxes bound the overlap too low.
 3. A task descends the subtrees of a pair of nodes and verifies the surviving pairs of sets.
 
-A set is in one node, so every pair is examined at most once. A task hands on only a spanning forest
-and a count of links per set, so the pairs of a large group of near copies are never written out.
+A task hands on only a spanning forest, so the pairs of a large group of near copies are never
+written out. Nor need they be examined: the nodes of a crowd are first linked through a few common
+representatives, and nodes that then hold one and the same component aren't paired.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm import rtree
@@ -39,7 +40,8 @@ from hireloom.llm.batches import (
 from hireloom.llm.expressions import total
 from hireloom.llm.tables import without_documents
 from hireloom.operators.identity import connected_components
-from hireloom.operators.joins import broadcast_if_small, rows_concerning
+from hireloom.operators.joins import broadcast_if_small, look_up, rows_concerning
+from hireloom.operators.keyed import top_per_group
 from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.sources.scratch import checkpointed
 
@@ -48,6 +50,10 @@ from hireloom.sources.scratch import checkpointed
 NODE_SHINGLES = 400_000
 _DOCUMENT_WEIGHT = 400
 
+# A cell is crowded if each of its nodes would be paired with more nodes than this.
+_CROWD_NODES = 3
+_REPRESENTATIVES = 16
+
 _SKETCH_PARTS, _PART_COUNTERS = 256, 1 << 14
 _COUNTERS = _SKETCH_PARTS * _PART_COUNTERS
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -172,60 +178,114 @@ def _indexed_points(sets: DataFrame) -> DataFrame:
     )
 
 
-def _packed_into_nodes(points: DataFrame, node_shingles: int) -> DataFrame:
-    """Add each point's ``node``. A cell that is too large for one is split evenly."""
-    weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT)
-    parts = points.groupBy("cell").agg(F.ceil(weight / node_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    large = broadcast_if_small(checkpointed(parts.where("parts > 1")))
-    return points.join(large, "cell", "left").withColumn("node", F.xxhash64("cell", part))
+def _weight() -> Column:
+    return F.sum(F.col("size") + _DOCUMENT_WEIGHT)
 
 
-def _node_pairs(points: DataFrame, ratio: Fraction) -> DataFrame:
-    """The nodes ``a`` and ``b`` that may hold similar sets; a node is also paired with itself."""
-    probes = points.select("cell", F.explode("probes").alias("shingle")).distinct()
-    cell_pairs = (
+def _cell_pairs(points: DataFrame) -> DataFrame:
+    """The cells that probe a common shingle, each pair once."""
+    probes = points.withColumn("shingle", F.explode("probes")).select("cell", "shingle").distinct()
+    return (
         probes.toDF("cell_a", "shingle")
         .join(probes.toDF("cell_b", "shingle"), "shingle")
         .where("cell_a <= cell_b")
         .select("cell_a", "cell_b")
         .distinct()
     )
+
+
+def _packed_into_nodes(points: DataFrame, node_shingles: int) -> DataFrame:
+    """Add each point's ``node``. A cell's sets, or those of a crowd in it, are split evenly."""
+    points = points.withColumn("group", F.xxhash64("cell", "crowd"))
+    parts = points.groupBy("group").agg(F.ceil(_weight() / node_shingles).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    large = broadcast_if_small(checkpointed(parts.where("parts > 1")))
+    return points.join(large, "group", "left").withColumn("node", F.xxhash64("group", part))
+
+
+def _node_pairs(points: DataFrame, cell_pairs: DataFrame, ratio: Fraction) -> DataFrame:
+    """The nodes ``a`` and ``b`` that may hold a new link; a node is also paired with itself."""
     corner = ", ".join(f"max(point[{group}])" for group in range(rtree.GROUPS))
-    boxes = points.groupBy("cell", "node").agg(
+    boxes = points.groupBy("cell", "crowd", "group", "node").agg(
         F.expr(f"array({corner})"), F.min("size"), F.max("size"), F.count("*")
     )
     boxes = checkpointed(boxes)
+    groups = boxes.select("cell", "crowd", "group").distinct()
 
-    def side(name: str) -> DataFrame:
-        described = [f"{fact}_{name}" for fact in ("corner", "least", "most", "sets")]
-        return boxes.toDF(f"cell_{name}", name, *described)
+    def side(rows: DataFrame, name: str, *facts: str) -> DataFrame:
+        return rows.toDF(*(f"{fact}_{name}" for fact in facts or rows.columns))
 
+    nodes, facts = boxes.drop("cell", "crowd"), ("group", "node", "corner", "least", "most", "sets")
     minima = F.zip_with("corner_a", "corner_b", lambda a, b: F.least(a, b))
     bound = F.least(total(minima), "most_a", "most_b")
     return (
-        cell_pairs.join(side("a"), "cell_a")
-        .join(side("b"), "cell_b")
+        cell_pairs.join(side(groups, "a"), "cell_a")
+        .join(side(groups, "b"), "cell_b")
+        .where("(crowd_a = crowd_b) IS NOT TRUE")
+        .join(side(nodes, "a", *facts), "group_a")
+        .join(side(nodes, "b", *facts), "group_b")
+        .withColumnsRenamed({"node_a": "a", "node_b": "b"})
         .where("cell_a < cell_b OR a < b OR (a = b AND sets_a > 1)")
         .where(rtree.similar_enough(bound, F.col("least_a"), F.col("least_b"), ratio))
         .select("a", "b")
     )
 
 
+def _crowded_cells(points: DataFrame, cell_pairs: DataFrame, node_shingles: int) -> DataFrame:
+    """Each crowded ``cell``, with the heaviest that it is paired with as its ``hub``."""
+    # A cell that fills little of a node makes no crowd, whatever it is paired with.
+    heavy = points.groupBy(F.col("cell").alias("hub")).agg(_weight().alias("weight"))
+    heavy = broadcast_if_small(checkpointed(heavy.where(2 * F.col("weight") > node_shingles)))
+    both_ways = cell_pairs.union(cell_pairs.where("cell_a < cell_b").select("cell_b", "cell_a"))
+    return (
+        both_ways.toDF("cell", "hub")
+        .join(heavy, "hub")
+        .groupBy("cell")
+        .agg(
+            F.max_by("hub", F.struct("weight", "hub")).alias("hub"),
+            F.sum(F.ceil(F.col("weight") / node_shingles)).alias("nodes"),
+        )
+        .where(F.col("nodes") > _CROWD_NODES)
+        .drop("nodes")
+    )
+
+
+def _edges(forest: DataFrame) -> DataFrame:
+    return forest.where("representative <> root").selectExpr("representative AS a", "root AS b")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """The index of a corpus, from which its links can be read as pairs or as components.
 
     ``members`` has each row's ``doc_id``, ``n_shingles``, ``representative`` (the smallest id with
-    an equal set) and the ``copies`` of that set. ``tiles`` has the texts of each pair of nodes.
+    an equal set) and the ``copies`` of that set. ``points`` has the sets that may have a partner.
     """
 
     rule: Similarity
+    node_shingles: int
+    docs: DataFrame
     members: DataFrame
-    tiles: DataFrame
+    points: DataFrame
+    cell_pairs: DataFrame
+
+    def _seats(self, crowds: DataFrame | None = None) -> DataFrame:
+        """The sets of each ``tile``, which is a pair of nodes that aren't of the same crowd."""
+        if crowds is None:
+            points = self.points.withColumn("crowd", F.lit(None).cast("bigint"))
+        else:
+            points = self.points.join(broadcast_if_small(crowds), "doc_id", "left")
+        points = _packed_into_nodes(points, self.node_shingles)
+        sides = F.explode(F.array_distinct(F.array("a", "b")))
+        return (
+            _node_pairs(points, self.cell_pairs, self.rule.ratio)
+            .select(F.concat_ws(" ", "a", "b").alias("tile"), "a", sides.alias("node"))
+            .join(points.select("node", "doc_id"), "node")
+            .selectExpr("tile", "node = a AS on_left", "doc_id")
+        )
 
-    def _verified(self, report: Callable[..., dict], columns: str) -> DataFrame:
-        rule, ratio = self.rule, self.rule.ratio
+    def _verified(self, seats: DataFrame, report: Callable[..., dict], columns: str) -> DataFrame:
+        rule, ratio, seats = self.rule, self.rule.ratio, checkpointed(seats.distinct())
 
         def verify(tile: pa.Table) -> pa.Table:
             sets = [rule.shingles(text) for text in texts_of(tile)]
@@ -237,7 +297,41 @@ class JaccardJoin:
             a, b, jaccard = rtree.similar_sets(ours, theirs, ratio)
             return pa.table(report(tile, left[a], right[b], jaccard))
 
-        return self.tiles.groupBy("tile").applyInArrow(verify, columns)
+        texts = rows_concerning(self.docs, seats.select("doc_id")).dropDuplicates(["doc_id"])
+        tiles = partitioned_to_grow(seats.join(texts, "doc_id"), "tile")
+        return tiles.groupBy("tile").applyInArrow(verify, columns)
+
+    def _forest(self, seats: DataFrame, count_links: bool = False) -> DataFrame:
+        if count_links:
+            copies = self.members.where("doc_id = representative").select("doc_id", "copies")
+            seats = seats.join(copies.distinct(), "doc_id")
+        else:
+            seats = seats.withColumn("copies", F.lit(1))
+        columns = "representative bigint, root bigint, links bigint"
+        return checkpointed(self._verified(seats, _spanning_forest, columns))
+
+    def _crowds(self) -> DataFrame | None:
+        """``(doc_id, crowd)`` for the sets of large groups that verified links hold together.
+
+        Each node of a crowded cell is joined with itself and with a few sets of the cell's hub, so
+        every text is sent once. What that misses is left to the pairs of nodes.
+        """
+        crowded = checkpointed(_crowded_cells(self.points, self.cell_pairs, self.node_shingles))
+        if crowded.isEmpty():
+            return None
+        points = self.points.select("cell", "doc_id", "size", F.lit(0).alias("crowd"))
+        hubs = points.join(broadcast_if_small(crowded.selectExpr("hub AS cell")), "cell", "semi")
+        drawn = top_per_group(hubs, ["cell"], [F.xxhash64("doc_id", "cell")], _REPRESENTATIVES)
+        seated = _packed_into_nodes(points.join(crowded, "cell"), self.node_shingles)
+        guests = seated.selectExpr("hub AS cell", "node").distinct().join(drawn, "cell")
+        seat = ["string(node) AS tile", "true AS on_left", "doc_id"]
+        forest = self._forest(seated.selectExpr(*seat).union(guests.selectExpr(*seat)))
+        linked = checkpointed(connected_components(_edges(forest)).toDF("doc_id", "crowd"))
+        # A small group would only fragment the nodes, and its links are found again anyway.
+        weights = linked.join(points.drop("crowd"), "doc_id").groupBy("crowd").agg(_weight())
+        weighed = look_up(linked, weights.toDF("crowd", "weight"), "crowd", spread_by="doc_id")
+        large = weighed.where(2 * F.col("weight") > self.node_shingles)
+        return checkpointed(large.select("doc_id", "crowd"))
 
     def pairs(self) -> DataFrame:
         """``(a, b, jaccard)`` for every link between representatives, with ``a < b``.
@@ -249,31 +343,27 @@ class JaccardJoin:
             ends = tile["doc_id"].to_numpy()[np.stack([a, b])]
             return {"a": ends.min(axis=0), "b": ends.max(axis=0), "jaccard": jaccard}
 
-        return self._verified(report, "a bigint, b bigint, jaccard double")
+        return self._verified(self._seats(), report, "a bigint, b bigint, jaccard double")
 
-    def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, count_links: bool = False) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it can reach.
 
-        A component is named by the smallest id that links reach. ``n_links`` counts the other rows
-        that the row links with, its copies included.
+        ``count_links`` adds ``n_links``, the other rows that a row links with, its copies included.
+        That has to examine all pairs of a group of near copies, which the components alone don't.
         """
-        forest = checkpointed(
-            self._verified(_spanning_forest, "representative bigint, root bigint, links bigint")
-        )
-        edges = forest.where("representative <> root").selectExpr("representative a", "root b")
-        labelled = checkpointed(connected_components(edges.distinct()))
-        names = checkpointed(labelled.groupBy("component").agg(F.min("node").alias("smallest")))
-        linked = checkpointed(
-            labelled.join(names, "component")
-            .withColumnRenamed("node", "representative")
-            .join(forest.groupBy("representative").sum("links"), "representative")
-        )
-        return self.members.join(linked, "representative", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("smallest", "representative").alias("component_id"),
-            (F.zeroifnull("sum(links)") + F.col("copies") - 1).alias("n_links"),
-        )
+        crowds = None if count_links else self._crowds()
+        forest = self._forest(self._seats(crowds), count_links)
+        edges = _edges(forest) if crowds is None else _edges(forest).union(crowds)
+        labelled = checkpointed(connected_components(edges.where("a <> b").distinct()))
+        names = labelled.groupBy("component").agg(F.min("node").alias("smallest"))
+        linked = look_up(labelled, names, "component", spread_by="node")
+        linked, counted = linked.selectExpr("node AS representative", "smallest"), []
+        if count_links:
+            linked = linked.join(forest.groupBy("representative").sum("links"), "representative")
+            counted = [(F.zeroifnull("sum(links)") + F.col("copies") - 1).alias("n_links")]
+        component_id = F.coalesce("smallest", "representative").alias("component_id")
+        found = self.members.join(checkpointed(linked), "representative", "left")
+        return found.select("doc_id", "n_shingles", component_id, *counted)
 
 
 def _spanning_forest(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> dict:
@@ -298,7 +388,8 @@ def jaccard_join(
 
     Whole texts are compared, and a similarity equal to the threshold links. A null or blank text
     has an empty set and links with nothing. A repeated row is a copy like any other; different
-    texts need different ids. A row without an id links only through a copy that has one.
+    texts need different ids. A row without an id links only through a copy that has one. An empty
+    table gives no rows, and other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     summaries = checkpointed(_summaries(docs, rule))
@@ -318,16 +409,5 @@ def jaccard_join(
     )
     sets = without_documents(filled, members.where("doc_id <> representative"))
     points = checkpointed(_indexed_points(sets.where(F.isnotnull("doc_id"))))
-    points = _packed_into_nodes(points, node_shingles)
-
-    sides = F.explode(F.array_distinct(F.array("a", "b")))
-    seats = checkpointed(
-        _node_pairs(points, rule.ratio)
-        .select(F.concat_ws(" ", "a", "b").alias("tile"), "a", sides.alias("node"))
-        .join(points.select("node", "doc_id", "digest"), "node")
-        .join(copied, "digest", "left")
-        .selectExpr("tile", "node = a AS on_left", "doc_id", "coalesce(copies, 1) AS copies")
-        .distinct()
-    )
-    texts = rows_concerning(docs, seats.select("doc_id")).dropDuplicates(["doc_id"])
-    return JaccardJoin(rule, members, partitioned_to_grow(seats.join(texts, "doc_id"), "tile"))
+    cell_pairs = checkpointed(_cell_pairs(points))
+    return JaccardJoin(rule, node_shingles, docs, members, points, cell_pairs)

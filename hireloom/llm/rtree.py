@@ -16,12 +16,17 @@ from hireloom.llm.batches import distinct
 GROUPS = 64
 
 _FANOUT = 8
-_PAIRS_AT_ONCE = 1 << 14
+_COUNTS_AT_ONCE = 1 << 20
 _COLUMNS_AT_ONCE = 2048
 
 
-def count_vector(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount(hashes % GROUPS, minlength=GROUPS).astype(np.int32)
+def groups_for(size: int) -> int:
+    """The groups for sets of about this size. In fuller ones, unrelated sets would look alike."""
+    return max(GROUPS, 1 << (size // 16).bit_length())
+
+
+def count_vector(hashes: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount(hashes % groups, minlength=groups).astype(np.int32)
 
 
 def similar_enough(overlap, left_size, right_size, threshold: Fraction):
@@ -68,6 +73,7 @@ def surviving_pairs(left: np.ndarray, right: np.ndarray, threshold: Fraction) ->
     first = RTree(left, height)
     second = first if right is left else RTree(right, height)
     down_left, down_right = np.divmod(np.arange(_FANOUT**2), _FANOUT)
+    parents_at_once = max(_COUNTS_AT_ONCE // (left.shape[1] * _FANOUT**2), 1)
 
     def descend(level: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
         ours, theirs = first.levels[level], second.levels[level]
@@ -81,8 +87,8 @@ def surviving_pairs(left: np.ndarray, right: np.ndarray, threshold: Fraction) ->
         if level == 0:
             yield first.order[a], second.order[b]
             return
-        for start in range(0, len(a), _PAIRS_AT_ONCE // _FANOUT**2):
-            some = slice(start, start + _PAIRS_AT_ONCE // _FANOUT**2)
+        for start in range(0, len(a), parents_at_once):
+            some = slice(start, start + parents_at_once)
             below = a[some, None] * _FANOUT + down_left, b[some, None] * _FANOUT + down_right
             yield from descend(level - 1, below[0].ravel(), below[1].ravel())
 
@@ -121,8 +127,9 @@ def similar_sets(
 
     If both are the same list, each pair of different places comes once.
     """
-    points = np.array([count_vector(one) for one in left])
-    others = points if right is left else np.array([count_vector(one) for one in right])
+    groups = groups_for(sum(map(len, left + right)) // len(left + right))
+    points = np.array([count_vector(one, groups) for one in left])
+    others = points if right is left else np.array([count_vector(one, groups) for one in right])
     survives = surviving_pairs(points, others, threshold)
     rows, columns = np.flatnonzero(survives.any(axis=1)), np.flatnonzero(survives.any(axis=0))
     if not len(rows):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hireloom.llm import jobs, rtree
-from hireloom.llm.jaccard_join import Similarity, jaccard_join
+from hireloom.llm.jaccard_join import JaccardJoin, Similarity, jaccard_join
 from hireloom.llm.jaccard_join_sql import NEAR_DUPLICATE_GROUPS
 from tests import brute_force
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
@@ -50,9 +50,9 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, rule, no
     degrees = Counter(end for link in links for end in link)
 
     joined = jaccard_join(with_clashing_columns(documents(spark, texts)), rule, node_shingles)
-    assert sorted(tuples(joined.components())) == [
-        (n, len(one), names.get(n, n), degrees[n]) for n, one in enumerate(sets)
-    ]
+    expected = [(n, len(one), names.get(n, n), degrees[n]) for n, one in enumerate(sets)]
+    assert sorted(tuples(joined.components(count_links=True))) == expected
+    assert sorted(tuples(joined.components())) == [row[:3] for row in expected]
     firsts = set(map(sets.index, sets))
     assert sorted(tuples(joined.pairs())) == [
         (*link, jaccard) for link, jaccard in links.items() if firsts.issuperset(link)
@@ -63,7 +63,8 @@ def test_the_threshold_itself_links_and_repeated_rows_are_copies(spark):
     words = [f"w{n}" for n in range(14)]
     whole, most, less = (" ".join(words[:count]) for count in (14, 12, 9))
     docs = documents(spark, {7: whole, -3: most, 5: less, 9: None, None: whole})
-    found = Counter(tuples(jaccard_join(docs.union(docs.where("doc_id > 6"))).components()))
+    joined = jaccard_join(docs.union(docs.where("doc_id > 6")))
+    found = Counter(tuples(joined.components(count_links=True)))
     assert found == {
         (7, 10, -3, 3): 2,
         (None, 10, -3, 3): 1,
@@ -73,6 +74,31 @@ def test_the_threshold_itself_links_and_repeated_rows_are_copies(spark):
     }
 
 
+def test_the_texts_of_a_crowd_of_near_copies_are_sent_about_once(spark, monkeypatch):
+    sent, verified = [], JaccardJoin._verified
+
+    def counting(self, seats, *rest):
+        sent[-1] += seats.count()
+        return verified(self, seats, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    writer = Writer(2)
+    original = writer.text(400)
+    for size in (500, 2_000):
+        sent.append(0)
+        docs = documents(spark, [writer.edited(original, 3) for _ in range(size)])
+        found = jaccard_join(docs, node_shingles=80_000).components()
+        assert tuples(found.groupBy("component_id").count()) == [(0, size)]
+    assert sent[1] < 4.5 * sent[0] and sent[1] < 1.5 * 2_000
+
+
+@pytest.mark.parametrize("size", [100, 3_000, 60_000])
+def test_the_tree_rules_out_unrelated_sets_of_any_size(size):
+    sets = np.random.default_rng(2).integers(0, 2**63, (40, size))
+    points = np.array([rtree.count_vector(one, rtree.groups_for(size)) for one in sets])
+    assert not rtree.surviving_pairs(points, points, Fraction(4, 5)).any()
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_join(documents(spark, [])).components().isEmpty()
 
