@@ -1,5 +1,6 @@
 """The built-in licence templates: full texts, file headers and one-line notices."""
 
+from collections.abc import Iterator
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -13,6 +14,11 @@ class Template(NamedTuple):
     key_words: str = ""
 
 
+UNKNOWN = "unknown"
+
+# From the category that allows the most to the one that allows the least.
+CATEGORIES = ("public domain", "permissive", "copyleft", UNKNOWN, "restricted")
+
 # SPDX identifiers with their category and the names under which notices cite them.
 _LICENSES = {
     "MIT": ("permissive", "MIT License"),
@@ -22,30 +28,38 @@ _LICENSES = {
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache 2.0 License"),
     "Unlicense": ("public domain", "Unlicense"),
     "CC0-1.0": ("public domain", "CC0 1.0"),
+    "Artistic-1.0-Perl": ("copyleft", "Artistic License 1.0"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": (
-        "restricted",
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0",
-    ),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "restricted",
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
-    ),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+}
+
+# The conditions that a Creative Commons licence may add to attribution, with their category.
+_CREATIVE_COMMONS = {
+    "": ("permissive", ""),
+    "-SA": ("copyleft", "-ShareAlike"),
+    "-ND": ("restricted", "-NoDerivatives"),
+    "-NC": ("restricted", "-NonCommercial"),
+    "-NC-SA": ("restricted", "-NonCommercial-ShareAlike"),
+    "-NC-ND": ("restricted", "-NonCommercial-NoDerivatives"),
+}
+
+# Their versions, each with the word that follows it in the licence's name.
+_EDITIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
 }
 
 # The usual openings of a one-line notice.
@@ -63,20 +77,30 @@ terms of the {name} as published by the Free Software Foundation, either {versio
 or (at your option) any later version."""
 
 
+def _licenses() -> Iterator[tuple[str, ...]]:
+    yield from ((spdx, *facts) for spdx, facts in _LICENSES.items())
+    for letters, (category, conditions) in _CREATIVE_COMMONS.items():
+        for version in _EDITIONS:
+            name = f"Creative Commons Attribution{conditions} {version}"
+            name = name if version == "4.0" else name.replace("Derivatives", "Derivs")
+            yield f"CC-BY{letters}-{version}", category, f"CC BY{letters} {version}", name
+
+
 def builtin_templates() -> list[Template]:
     templates = [Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved")]
-    for spdx, (category, *names) in _LICENSES.items():
+    for spdx, category, *names in _licenses():
         wordings = [(f"SPDX-License-Identifier: {spdx}", spdx)]
         for name in names:
             cited = [name, f"the {name}"]
             if name.startswith("Creative Commons"):
-                cited.append(f"a {name} International License")
+                cited.append(f"a {name} {_EDITIONS[name[-3:]]} License")
             wordings += [(f"{notice} {form}", name) for notice in _NOTICES for form in cited]
-            if name.startswith("GNU"):
+            if "General Public" in name:
                 title, version = name.split(", ")
                 wordings.append((_GNU_HEADER.format(name=title, version=version), name))
-        full_text = files(__package__) / "license_texts" / f"{spdx}.txt"
-        if full_text.is_file():
-            wordings.append((full_text.read_text(encoding="utf-8"), ""))
+        for ending in (".txt", ".header.txt"):
+            stored = files(__package__) / "license_texts" / f"{spdx}{ending}"
+            if stored.is_file():
+                wordings.append((stored.read_text(encoding="utf-8"), ""))
         templates += [Template(spdx, category, *wording) for wording in wordings]
     return templates

@@ -4,24 +4,38 @@ A passage is any run of words, so a notice is found inside a long document or se
 licence is found however it is wrapped. Two sets reach a coefficient ``t`` only if each has at least
 ``t / (2 - t)`` times the size of the other. That bound rules out most templates for a document at
 once, and limits how far a passage is extended for the others.
+
+A bigram of the template never lowers the coefficient, and another never raises it. So the best
+passage begins and ends with a whole run of the template's bigrams, and only those are tried.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.expressions import constant
 from hireloom.llm.batches import TextWork, map_texts
-from hireloom.llm.license_templates import Template, builtin_templates
+from hireloom.llm.license_templates import CATEGORIES, UNKNOWN, Template, builtin_templates
 
 _ASCII_WORDS = bytes(byte if bytes([byte]).isalnum() else 32 for byte in range(256))
-_WORD = re.compile(r"[A-Za-z0-9]+")
-_SENTENCE = re.compile(r"\S(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?")
+_RUN = re.compile(b"\1+")
+_SENTENCE_END = re.compile(r"""["')\]]*+[.!?](?!\S)|""")
 _ROUNDING = 1e-9
 
+_SPDX_LABEL = "SPDX-License-Identifier:"
+_OPERAND = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+_SPDX_LINE = re.compile(
+    rf"(?ai){_SPDX_LABEL}((?:[ \t(]*+{_OPERAND}[ \t)]++(?:AND|OR|WITH)\b)*[ \t(]*+{_OPERAND})"
+)
+# An exception only adds permissions to the licence before it, so it is no operand of its own.
+_SPDX_OPERAND = re.compile(rf"(?i)\b(?:AND|OR|WITH\s+{_OPERAND})\b|({_OPERAND})")
+_VERSION_RANGE = re.compile(r"(?i)(?:-only|-or-later|\+)\Z")
+
 _FINDING = "struct<license: string, category: string, dice: double, start: int, chars: int>"
 
 
@@ -30,98 +44,149 @@ def normalised_words(text: str) -> list[bytes]:
     return text.encode().lower().translate(_ASCII_WORDS).replace(b"licence", b"license").split()
 
 
-def _borders(text: str) -> tuple[list[int], list[int], set[int]]:
-    """Where each word starts and stops, and the numbers of words that lie before a sentence border.
+def _word_borders(text: str) -> np.ndarray:
+    """The characters at which the words start, and those at which they stop."""
+    spaced = f" {text} ".encode("ascii", "replace").translate(_ASCII_WORDS)
+    return np.flatnonzero(np.diff(np.frombuffer(spaced, np.uint8) != 32)).reshape(-1, 2).T
+
 
-    The outer words of a sentence or line take in its punctuation.
+class _Match(NamedTuple):
+    """A passage from a ``first`` to a ``last`` word, and the licence that it is like.
+
+    ``evidence`` is the agreeing bigrams less the differing ones: a full text beats a notice in it.
     """
-    starts, stops, borders = [], [], {0}
-    for sentence in _SENTENCE.finditer(text):
-        if words := list(_WORD.finditer(text, *sentence.span())):
-            starts += [sentence.start(), *(word.start() for word in words[1:])]
-            stops += [*(word.end() for word in words[:-1]), sentence.end()]
-            borders.add(len(starts))
-    return starts, stops, borders
+
+    evidence: int
+    dice: float
+    license: str
+    category: str
+    first: int
+    last: int
+
+    def rank(self) -> tuple:
+        return -self.evidence, -self.dice, self.license, self.first
 
 
 class LicenseMatcher:
-    """The templates' bigram sets, and an index from each bigram to the templates that have it."""
+    """The templates' bigram sets, grouped by the key words without which they can't match."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         self.templates, self.threshold = templates, threshold
         self.size_ratio = threshold / (2 - threshold) - _ROUNDING
-        self.bigrams = [set(pairwise(normalised_words(one.text))) for one in templates]
-        self.key_words = [set(normalised_words(one.key_words)) for one in templates]
-        self.index: dict[tuple, list[int]] = {}
-        for number, bigrams in enumerate(self.bigrams):
-            for bigram in bigrams:
-                self.index.setdefault(bigram, []).append(number)
-        self.known = set(self.index)
-
-    def candidates(self, text: str) -> list[int]:
-        """The templates of which the whole text has enough bigrams for a passage to match."""
-        present = self.known.intersection(pairwise(normalised_words(text)))
-        shared = Counter(number for bigram in present for number in self.index[bigram])
-        return [
-            number
-            for number, count in shared.items()
-            if count >= self.size_ratio * len(self.bigrams[number])
-        ]
-
-    def _matches(self, words: list[bytes], places: dict, number: int) -> Iterator[tuple]:
-        """``(dice, shared bigrams, first word, last word)`` of passages that match a template.
-
-        They start and end with a bigram or key word of it, as other words only lower the score.
-        """
+        self.codes: dict[tuple, int] = {}
+        self.wordings: dict[tuple, int] = {}
+        self.by_key_words: dict[frozenset, list[int]] = {}
+        self.bigrams, self.key_words, self.reach = [], [], []
+        for number, template in enumerate(templates):
+            words = normalised_words(template.text)
+            codes = (self.codes.setdefault(bigram, len(self.codes)) for bigram in pairwise(words))
+            self.bigrams.append(set(codes))
+            self.key_words.append(frozenset(normalised_words(template.key_words)))
+            self.reach.append(2 * len(words) / self.size_ratio)
+            self.wordings.setdefault(tuple(words), number)
+            self.by_key_words.setdefault(self.key_words[-1], []).append(number)
+        self.known = frozenset(self.codes)
+        self.all_key_words = frozenset().union(*self.by_key_words)
+
+    def _candidates(self, possible: list[int], present: set) -> list[tuple[int, int]]:
+        """The templates with enough ``present`` bigrams, by the most evidence they could give."""
+        found = []
+        for number in possible:
+            wanted = self.bigrams[number]
+            least = max(self.size_ratio * len(wanted), 1)
+            if len(present) >= least and (shared := len(wanted & present)) >= least:
+                found.append((2 * shared - len(wanted), number))
+        return sorted(found)
+
+    def _matches(self, words: list[bytes], bigrams: list, number: int) -> Iterator[_Match]:
+        """For each run of a template's bigrams, the best passage that begins with it."""
         wanted, key_words = self.bigrams[number], self.key_words[number]
-        if not all(word in places for word in key_words):
-            return
-        for first in {at for opening in wanted | key_words for at in places.get(opening, ())}:
-            own, shared, missing = set(), 0, key_words - {words[first]}
-            opening, recurs = tuple(words[first : first + 2]), False
-            for last in range(first + 1, len(words)):
-                bigram = words[last - 1], words[last]
-                if bigram not in own:
-                    own.add(bigram)
-                    shared += bigram in wanted
-                elif bigram == opening:
-                    recurs = True
-                # Even with the rest of the template, the passage would be too large.
-                if self.size_ratio * (len(own) - shared + len(wanted)) > len(wanted):
+        hits = bytes(map(wanted.__contains__, bigrams))
+        runs = [run.span() for run in _RUN.finditer(hits)]
+        least, most = self.size_ratio * len(wanted), len(wanted) / self.size_ratio
+        for opening, (first, _) in enumerate(runs):
+            # Repeats add no bigram, so the size bound alone wouldn't end a passage.
+            limit = first + int(self.reach[number])
+            if hits.count(1, first, limit) < least:
+                continue
+            shared, foreign, reached, best = set(), set(), first, None
+            for start, stop in map(runs.__getitem__, range(opening, len(runs))):
+                foreign.update(bigrams[reached : min(start, limit)])
+                if start >= limit or None in foreign or len(foreign) + len(wanted) > most:
                     break
-                # Repeats have drawn the passage out, and a later start has the same bigrams.
-                if recurs and self.size_ratio * (last - first) > len(wanted):
+                shared.update(bigrams[start:stop])
+                reached, size = stop, len(shared) + len(foreign) + len(wanted)
+                dice = 2 * len(shared) / size
+                is_better = dice > best.dice if best else dice >= self.threshold
+                if is_better and (not key_words or key_words.issubset(words[first : stop + 1])):
+                    named = self.templates[number][:2]
+                    best = _Match(3 * len(shared) - size, dice, *named, first, stop)
+                if len(shared) == len(wanted):
                     break
-                missing.discard(words[last])
-                if not missing and (bigram in wanted or words[last] in key_words):
-                    dice = 2 * shared / (len(own) + len(wanted))
-                    if dice >= self.threshold:
-                        yield dice, shared, first, last
+            if best:
+                yield best
+
+    def _declared(self, text: str) -> Iterator[_Match]:
+        """Each operand of an SPDX line, as if it had the line to itself.
+
+        Identifiers are exact, so one that no template has is reported as it stands, with Dice 0. A
+        plain lower-case word is taken for the sentence going on.
+        """
+        starts, _ = _word_borders(text)
+        for line in _SPDX_LINE.finditer(text):
+            first, stop = starts.searchsorted(line.span()).tolist()
+            for operand in filter(None, _SPDX_OPERAND.findall(line[1])):
+                words = normalised_words(_SPDX_LABEL + _VERSION_RANGE.sub("", operand))
+                if (number := self.wordings.get(tuple(words))) is not None:
+                    yield _Match(len(words) - 1, 1.0, *self.templates[number][:2], first, stop - 1)
+                elif not (operand.isalpha() and operand.islower()):
+                    yield _Match(0, 0.0, operand, UNKNOWN, first, stop - 1)
+
+    def _best_matches(self, words: list[bytes], possible: list[int], taken: list[_Match]) -> None:
+        """Add matches to ``taken``, best first. Each withdraws its passage from the others."""
+        pairs = list(pairwise(words))
+        bigrams = list(map(self.codes.get, pairs, pairs))
+
+        def withdraw(match: _Match) -> None:
+            start, stop = max(match.first - 1, 0), min(match.last + 1, len(bigrams))
+            bigrams[start:stop] = [None] * (stop - start)
+
+        for match in taken:
+            withdraw(match)
+        while waiting := self._candidates(possible, set(bigrams)):
+            # A template is tried only while it could beat what is found, so a whole licence text
+            # spares the search for the many others that resemble it.
+            found, possible = [], []
+            while waiting and not (found and max(found).evidence > waiting[-1][0]):
+                _, number = waiting.pop()
+                if matches := list(self._matches(words, bigrams, number)):
+                    found, possible = found + matches, [*possible, number]
+            for match in sorted(found, key=_Match.rank):
+                is_unbeaten = not waiting or match.evidence > waiting[-1][0]
+                if is_unbeaten and None not in bigrams[match.first : match.last]:
+                    taken.append(match)
+                    withdraw(match)
+            possible += [number for _, number in waiting]
 
     def findings(self, text: str) -> list[tuple]:
         """The best passage of each licence. Where passages overlap, the best licence has them."""
-        candidates = self.candidates(text)
-        if not candidates:
+        words = normalised_words(text)
+        present = self.known.intersection(pairwise(words))
+        if not present:
+            return []
+        taken = list(self._declared(text)) if (b"spdx", b"license") in present else []
+        held = self.all_key_words.intersection(words)
+        possible = [n for needed, some in self.by_key_words.items() if needed <= held for n in some]
+        if candidates := self._candidates(possible, set(map(self.codes.get, present))):
+            self._best_matches(words, [number for _, number in candidates], taken)
+        if not taken:
             return []
-        words, places, ranked = normalised_words(text), {}, []
-        for at, word in enumerate(words):
-            places.setdefault(word, []).append(at)
-        for at, bigram in enumerate(pairwise(words)):
-            if bigram in self.known:
-                places.setdefault(bigram, []).append(at)
-        starts, stops, borders = _borders(text)
-        for number in candidates:
-            for dice, shared, first, last in self._matches(words, places, number):
-                # Agreeing bigrams less differing ones: a full text beats a notice inside it.
-                evidence = round(3 * shared - 2 * shared / dice)
-                # Of equally good passages, one of whole sentences is reported.
-                place = len({first, last + 1} - borders), starts[first], stops[last]
-                ranked.append((-evidence, -dice, *self.templates[number][:2], *place))
-        best, taken = {}, bytearray(len(text) if ranked else 0)
-        for _, dice, name, category, _, start, stop in sorted(ranked):
-            if taken.find(1, start, stop) < 0:
-                taken[start:stop] = b"\1" * (stop - start)
-                best.setdefault(name, (name, category, -dice, start + 1, stop - start))
+        (starts, stops), best = _word_borders(text), {}
+        for match in sorted(taken, key=_Match.rank):
+            start = int(starts[match.first])
+            stop = _SENTENCE_END.match(text, stops[match.last]).end()
+            finding = match.license, match.category, match.dice, start + 1, stop - start
+            best.setdefault(match.license, finding)
         return list(best.values())
 
 
@@ -131,8 +196,11 @@ def scan_licenses(
     """Per row: ``doc_id``, its best ``license`` with ``category`` and ``dice``, and ``findings``.
 
     A finding is a licence with its best passage, given by ``start`` from 1 and ``chars``. They are
-    ordered by evidence, then coefficient, then name. The whole text is searched. One that is null,
-    empty or has no licence gets nulls and no findings. Nothing is shuffled.
+    ordered by evidence, then coefficient, then name. ``strictest`` is the category among them that
+    allows the least, which is the one to filter by.
+
+    The whole text is searched. One that is null, empty or has no licence gets nulls and no
+    findings. Repeated rows all stay, an empty table gives no rows, and other columns are dropped.
     """
     chosen = builtin_templates() if templates is None else templates
     shared = docs.sparkSession.sparkContext.broadcast([tuple(one) for one in chosen])
@@ -143,4 +211,6 @@ def scan_licenses(
 
     scanned = map_texts(docs.select("doc_id", "text"), start_task, f"findings array<{_FINDING}>")
     best = [F.get("findings", 0)[name].alias(name) for name in ("license", "category", "dice")]
-    return scanned.select("doc_id", *best, "findings")
+    ordered = F.array_intersect(constant(CATEGORIES[::-1], "array<string>"), "findings.category")
+    strictest = F.get(F.concat(ordered, "findings.category"), 0).alias("strictest")
+    return scanned.select("doc_id", *best, strictest, "findings")

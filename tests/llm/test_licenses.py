@@ -10,7 +10,7 @@ from tests.support import tuples
 
 TEMPLATES = builtin_templates()
 MATCHER = LicenseMatcher(TEMPLATES, 0.8)
-FULL_TEXTS = {one.license: one.text for one in TEMPLATES if not one.key_words}
+FULL_TEXTS = [one for one in TEMPLATES if not one.key_words]
 
 
 def licenses_in(text):
@@ -23,11 +23,38 @@ def test_every_template_is_taken_for_its_own_licence():
         assert finding[:3] == (template.license, template.category, 1.0)
 
 
-@pytest.mark.parametrize("name", FULL_TEXTS)
-def test_a_rewrapped_and_edited_text_in_a_comment_is_found(name):
-    edited = FULL_TEXTS[name].replace("the copyright holder", "Example Ltd").upper()
+@pytest.mark.parametrize("template", FULL_TEXTS, ids=lambda template: template.license)
+def test_a_rewrapped_and_edited_text_in_a_comment_is_found(template):
+    edited = template.text.replace("the copyright holder", "Example Ltd").upper()
     comment = textwrap.fill(edited, 37, initial_indent=" * ", subsequent_indent=" * ")
-    assert licenses_in(f"/*\n{comment}\n */\nint main() {{}}") == [name]
+    assert licenses_in(f"/*\n{comment}\n */\nint main() {{}}") == [template.license]
+
+
+def test_each_of_many_full_texts_is_found_and_not_the_licences_that_they_mention():
+    def text_of(name):
+        return next(one.text for one in FULL_TEXTS if one.license == name)
+
+    for name in ("MPL-2.0", "LGPL-2.0", "CC0-1.0"):
+        assert licenses_in(text_of(name)) == [name]
+    names = ["MIT", "GPL-2.0", "BSD-3-Clause", "LGPL-2.1", "BSD-2-Clause", "Apache-2.0", "ISC"]
+    filler = Writer(3)
+    joined = "".join(f"{text_of(name)}\n{filler.text(20)}\n" for name in 3 * names)
+    assert sorted(licenses_in(joined)) == sorted(names)
+
+
+def test_a_whole_licence_text_is_searched_for_few_templates(monkeypatch):
+    searches, matches = [], MATCHER._matches
+    monkeypatch.setattr(MATCHER, "_matches", lambda *given: searches.append(1) or matches(*given))
+    for template in FULL_TEXTS:
+        licenses_in(template.text)
+    assert len(searches) == len(FULL_TEXTS)
+
+
+def test_the_strictest_category_covers_every_operand(spark):
+    endings = "", " AND MPL-2.0", " OR Made-Up-1.0"
+    lines = [f"SPDX-License-Identifier: BSD-3-Clause{ending}" for ending in endings]
+    found = tuples(scan_licenses(documents(spark, [*lines, None])).orderBy("doc_id"), "strictest")
+    assert found == [("permissive",), ("copyleft",), ("unknown",), (None,)]
 
 
 @pytest.mark.parametrize(
@@ -38,6 +65,21 @@ def test_a_rewrapped_and_edited_text_in_a_comment_is_found(name):
         ("She studied at MIT and lost her license.", []),
         ("All rights and seats are reserved.", []),
         ("Released under GPLv2. Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0", "GPL-2.0"]),
+        ("// SPDX-License-Identifier: MIT AND GPL-3.0", ["GPL-3.0", "MIT"]),
+        (
+            "SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR MIT-0 */",
+            ["GPL-2.0", "MIT-0"],
+        ),
+        ("Licensed under CC BY-NC-ND 4.0.", ["CC-BY-NC-ND-4.0"]),
+        (
+            "This work is licensed under a Creative Commons "
+            "Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+            ["CC-BY-NC-ND-4.0"],
+        ),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 License.",
+            ["CC-BY-NC-3.0"],
+        ),
     ],
 )
 def test_notices_and_near_misses(text, expected):
@@ -75,7 +117,7 @@ def test_the_size_bounds_prune_nothing_that_matches():
         passages = (set(pairwise(words[start:stop])) for start, stop in runs)
         best = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in passages)
         found = LicenseMatcher([Template("made-up", "", template)], 0.8).findings(text)
-        assert bool(found) == (best >= 0.8)
+        assert [finding[2] for finding in found] == [best] * (best >= 0.8)
         matched += len(found)
     assert 50 < matched < 280
 
