@@ -5,6 +5,7 @@ many tokens it will take once the trainer expands it. Control strings inside tex
 escaped reversibly, so no message can forge a turn or an attachment.
 """
 
+import codecs
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import evaluated_once
-from hireloom.llm.expressions import or_empty, total
+from hireloom.llm.expressions import let, or_empty, total
+from hireloom.operators.joins import broadcast_if_small
+from hireloom.sources.scratch import checkpointed
 
 PART_DDL = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, "
@@ -162,8 +165,9 @@ def format_chats(
 ) -> DataFrame:
     """Format messages, which have ``conv_id``, ``turn``, ``role`` and an array of ``parts``.
 
-    There is a row per ``conv_id`` and ``segment``. A segment covers ``segment_turns`` turn numbers,
-    so no row or task holds an endless conversation; its segments in order are its whole text.
+    There is a row per ``conv_id`` and ``segment``. A conversation with over ``segment_turns``
+    messages is cut every so many turn numbers, so no row holds an endless one; its segments in
+    order are its whole text.
 
     - ``formatted``: the text, with ``n_turns`` turns.
     - ``loss_spans``: the ``start`` (from 1) and ``length`` in code points of each assistant turn.
@@ -171,10 +175,15 @@ def format_chats(
     - ``n_tokens``: the length with every placeholder expanded.
 
     Messages go by turn, null turns last, and ties by role and text. Repeated rows all stay. A null
-    role, text or list of parts is empty. Rows with a null ``conv_id`` are one conversation.
+    role, text or list of parts is empty. Rows with a null ``conv_id`` are one conversation. Texts
+    of any length stay whole, an empty table gives no rows, and other columns are dropped.
     """
-    segment = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
-    keys, order = ["conv_id", "segment"], ["turn", "role", "wording", "body", "attachments"]
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = broadcast_if_small(checkpointed(sizes.where(F.col("count") > segment_turns)))
+    stretch = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
+    segment = F.when(F.isnotnull("count"), stretch).otherwise(0)
+    keys = ["conv_id", "segment"]
+    order = [F.asc_nulls_last("turn"), "role", "wording", "body", "attachments"]
     piece = F.concat("header", "body", F.lit(visitor.template.turn_end))
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.length("piece")).over(earlier))
@@ -186,6 +195,7 @@ def format_chats(
     turns = F.sort_array(F.collect_list(F.struct("offset", "piece", "span", "attachments")))
     return (
         _flattened(messages, visitor)
+        .join(long, F.expr("conv_id <=> long_id"), "left")
         .withColumns({"segment": segment, "piece": piece})
         .withColumn("offset", offset)
         .withColumn("span", trained)
@@ -219,6 +229,47 @@ def trained_texts(
     formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()
 ) -> Column:
     """The unescaped text under each span of the loss mask."""
-    return F.transform(
-        loss_spans, lambda span: template.unescape(formatted.substr(span["start"], span["length"]))
+
+    # In UTF-8, each span would have to be sought from the start of the text.
+    def under_spans(wide: Column) -> Column:
+        def under(span: Column) -> Column:
+            cut = F.substr(wide, 4 * span["start"] - 3, 4 * span["length"])
+            return template.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
+
+        return F.transform(loss_spans, under)
+
+    return let(F.encode(formatted, "UTF-32"), under_spans)
+
+
+def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the result of ``format_chats`` back, into figures to compare with its input.
+
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text on lines of their own;
+    ``loss_chars`` and ``loss_sha256`` of all text under the loss mask; and ``formatted_chars``,
+    ``expanded_tokens`` and ``n_attachments``. SHA-256 can't be computed in pieces, so this is the
+    one place where a conversation's segments meet.
+    """
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    lines = F.transform(
+        read_turns(formatted, template),
+        lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break),
+    )
+    trained = trained_texts(formatted, F.col("loss_spans"), template)
+    read = F.struct("segment", lines.alias("lines"), trained.alias("trained"))
+    whole = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read)).alias("read"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("n_tokens").alias("expanded_tokens"),
+        F.sum(F.size("attachments")).alias("n_attachments"),
+    )
+    spoken, learned = F.flatten("read.lines"), F.array_join(F.flatten("read.trained"), "")
+    return whole.select(
+        "conv_id",
+        F.size(spoken).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "expanded_tokens",
+        "n_attachments",
     )

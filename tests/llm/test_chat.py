@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -79,8 +80,7 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     said = [("", ""), ("user", "a"), ("user", "b"), ("assistant", ""), ("assistant", "")]
     assert read_back(chat.format_chats(messages(spark, rows))) == [
         (None, [("assistant", long)], [long]),
-        (1, said, ["", ""]),
-        (1, [("user", "last")], []),
+        (1, [*said, ("user", "last")], ["", ""]),
     ]
 
 
@@ -89,5 +89,28 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert sorted(tuples(formatted, "segment", "n_turns")) == [(0, 1024), (1, 1024), (2, 452)]
 
 
+def test_a_short_conversation_with_sparse_turn_numbers_stays_whole(spark):
+    formatted = chat.format_chats(messages(spark, [(1, n * 10**9, "user", "hi") for n in range(9)]))
+    assert tuples(formatted, "segment", "n_turns") == [(0, 9)]
+
+
+def test_the_audit_equals_digests_of_the_input(spark):
+    random, pieces = Random(2), ["\ufeff", "😀", "é", "\n", "</s>", "&#60;", "<|im_end|>", "word "]
+    chats = {
+        conv_id: [
+            (random.choice(["user", "assistant"]), "".join(random.choices(pieces, k=n % 5)))
+            for n in range(size)
+        ]
+        for conv_id, size in enumerate([1, 7, 90])
+    }
+    rows = [(key, n, *turn) for key, said in chats.items() for n, turn in enumerate(said)]
+    audit = chat.audit_formatting(chat.format_chats(messages(spark, rows), segment_turns=8))
+    for (key, said), found in zip(chats.items(), sorted(tuples(audit)), strict=True):
+        spoken = "".join(f"{role}\n{text}\n" for role, text in said)
+        learned = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (spoken, learned)]
+        assert found[:5] == (key, len(said), digests[0], len(learned), digests[1])
+
+
 def test_no_messages_give_no_rows(spark):
     assert chat.format_chats(messages(spark, [])).isEmpty()
