@@ -64,7 +64,11 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and the ``tree`` of its whole text. Roots are equal just if texts are."""
+    """Per row: ``doc_id`` and the ``tree`` of its whole text. Roots are equal just if texts are.
+
+    A null text is empty. Repeated rows all stay, an empty table gives no rows, and other columns
+    are dropped.
+    """
     return docs.select("doc_id", evaluated_once(merkle_tree("text")).alias("tree"))
 
 

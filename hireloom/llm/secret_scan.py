@@ -217,7 +217,8 @@ def scan_secrets(
 
     ``path`` names the column that says where a text came from. A score equal to the threshold
     counts as a secret, and the parts of a secret get no rows of their own. The candidates
-    themselves are not returned. Null and empty texts have none, and repeated rows count once.
+    themselves are not returned. Null and empty texts have none, and repeated rows count once. Texts
+    of any length are searched whole, an empty table gives no rows, and other columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.col(path).alias("path"))
     outer_first = Window.partitionBy("doc_id", "version").orderBy("start", F.desc("chars"))

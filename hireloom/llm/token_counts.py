@@ -187,7 +187,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_pre_tokens`` and the ``n_tokens`` of the likeliest segmentation.
 
     Whole texts are counted as they are, without normalisation. A null or empty one has no tokens.
-    Of equally likely segmentations, the one whose last piece is longest counts.
+    Of equally likely segmentations, the one whose last piece is longest counts. Repeated rows all
+    stay, an empty table gives no rows, and other columns are dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -59,6 +59,20 @@ def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
     assert all(one == pytest.approx(other) for one, other in tuples(pairs, found, "expected"))
 
 
+def test_likeness_equals_a_comparison_of_the_lines_themselves(spark):
+    writer = Writer(5)
+    stock = [f"{writer.text(writer.randint(1, 5))}\n" for _ in range(12)]
+    pairs = [[writer.choices(stock, k=writer.randint(1, 30)) for _ in "ab"] for _ in range(200)]
+
+    def dice(ours, theirs):
+        return 2 * len("".join(ours & theirs)) / len("".join([*ours, *theirs]))
+
+    rows = [(*map("".join, pair), dice(*map(set, pair))) for pair in pairs]
+    table = spark.createDataFrame(rows, "old string, new string, expected double")
+    found = likeness(merkle_tree("old"), merkle_tree("new")).alias("found")
+    assert all(one == pytest.approx(other) for one, other in tuples(table, found, "expected"))
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     text = lines(4, 100)
     edited = [*text[:40], "changed\n", *text[41:90], "inserted\n", *text[90:]]

@@ -62,9 +62,11 @@ def test_empty_tables_pass_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, stage):
+def test_a_stage_takes_odd_and_repeated_rows_and_extra_columns(spark, tmp_path, name, stage):
     folder = deliver(tmp_path, BENCHMARK, [{}])
-    result = stage(spark, with_clashing_columns(documents(spark, ODD_TEXTS)), folder)
+    docs = documents(spark, ODD_TEXTS)
+    result = stage(spark, with_clashing_columns(docs.union(docs)), folder)
     has_letters = [n for n, text in enumerate(ODD_TEXTS) if any(map(str.isalpha, text or ""))]
     kept = has_letters if name == "language_id" else range(len(ODD_TEXTS))
-    assert sorted(row[0] for row in tuples(result)) == list(kept)
+    copies = 1 if name == "near_duplicates" else 2
+    assert sorted(row[0] for row in tuples(result)) == sorted(copies * list(kept))
