@@ -30,11 +30,10 @@ _KINDRED = 0.75
 # A snippet that shares so many bytes in a row with a sample is a copy, and says nothing new.
 _COPIED_BYTES = 32
 
-# An automaton has up to two states per byte, and a state must fit 16 bits.
-MAX_SAMPLE_BYTES = 32_000
+# An automaton has up to two states per byte, so with this sample a state fits 16 bits.
+SAMPLE_BYTES = 32_000
 
 _SNIPPETS, _SNIPPET_CHARS = 256, 200
-_ENTRANTS = 8 * _SNIPPETS
 
 # Texts are parsed in strips, thousands side by side. A phrase ends with its strip.
 STRIP_BYTES = 256
@@ -95,7 +94,8 @@ class Parser(NamedTuple):
         symbols = bytes(alphabet.find(byte) + 1 for byte in range(256))
         moves, width = _suffix_automaton(sample.translate(symbols)), len(alphabet) + 1
         begun = [{}, *(moves[moves[0][symbol]] for symbol in range(1, width))]
-        table = np.tile(np.arange(width, dtype=np.uint16), (width + len(moves), 1))
+        states = width + len(moves)
+        table = np.tile(np.arange(width, dtype=np.min_scalar_type(states)), (states, 1))
         for row, options in zip(table, begun + moves):
             for symbol, target in options.items():
                 row[symbol] = width + target
@@ -106,7 +106,7 @@ class Parser(NamedTuple):
         """The phrases per stretch. ``strips`` has all first bytes, then all second ones, etc."""
         width, moves = np.intp(self.table.shape[1]), self.table.ravel()
         layers = np.frombuffer(strips.translate(self.symbols), np.uint8).reshape(STRIP_BYTES, -1)
-        states = np.zeros(layers.shape[1], np.uint16)
+        states = np.zeros(layers.shape[1], self.table.dtype)
         counts = np.zeros((STRIP_BYTES // _STRETCH_BYTES, len(states)), np.uint16)
         for at, symbols in enumerate(layers):
             states = moves.take(states * width + symbols)
@@ -201,21 +201,23 @@ def _bar(lang: str, snippets: dict[str, list[str]], size: int) -> float:
     return max(float(np.sqrt(own * foreign)), MIN_PHRASE_BYTES)
 
 
-def train_parsers(labelled: DataFrame, total_sample_bytes: int = 512_000) -> list[Parser]:
+def train_parsers(
+    labelled: DataFrame, total_sample_bytes: int = 512_000, sample_bytes: int = SAMPLE_BYTES
+) -> list[Parser]:
     """A parser for each ``lang`` that has a ``text`` with a letter, in the order of their names.
 
     A language's sample is made of snippets from random places in random documents. The languages
-    share ``total_sample_bytes`` evenly, up to ``MAX_SAMPLE_BYTES`` each, which bounds what is
+    share ``total_sample_bytes`` evenly, up to ``sample_bytes`` each, which bounds what is
     collected and broadcast. Rows with a null language or text are ignored.
     """
     labelled = labelled.where(F.isnotnull("lang")).select("doc_id", "lang", "text")
     counts = checkpointed(labelled.groupBy("lang").agg(F.count("*").alias("n_rows")))
-    size = max(min(MAX_SAMPLE_BYTES, total_sample_bytes // max(counts.count(), 1)), 1)
-    wanted = _SNIPPETS * size // MAX_SAMPLE_BYTES + 1
+    size = max(min(sample_bytes, total_sample_bytes // max(counts.count(), 1)), 1)
+    wanted = _SNIPPETS * size // SAMPLE_BYTES + 1
     # Only the luckiest rows enter the draw, so a large language overloads no task.
     luck = F.xxhash64("doc_id")
     entrants = labelled.join(broadcast_if_small(counts), "lang").where(
-        (luck / 2.0**64 + 0.5) * F.col("n_rows") <= _ENTRANTS
+        (luck / 2.0**64 + 0.5) * F.col("n_rows") <= 8 * max(wanted - 1, _SNIPPETS)
     )
     first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
     start = F.pmod(luck, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
@@ -244,7 +246,8 @@ def identify_languages(docs: DataFrame, parsers: list[Parser]) -> DataFrame:
     sample, wins; on a tie the first by name does. ``score``, from 0 to 1, is the confidence that it
     beats the other learned languages. ``phrase_bytes`` is the mean length of its phrases, which is
     near 1 if the text resembles none of them. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if there are no parsers.
+    score 0, and so is every text if there are no parsers. Repeated rows all stay, an empty table
+    gives no rows, and other columns are dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast([tuple(parser) for parser in parsers])
 

@@ -46,6 +46,15 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark):
     assert {found[n] for n in (3, 4, 5)} == {("und", 0.0, 0.0)}
 
 
+def test_a_sample_may_have_more_states_than_16_bits_can_number(spark):
+    writer = Writer(7)
+    labelled = documents(spark, [writer.text(80) for _ in range(900)], lang="la")
+    (parser,) = language_id.train_parsers(labelled, sample_bytes=100_000)
+    assert len(parser.table) > 2**16
+    sample = writer.text(20_000).encode()
+    assert language_id.count_phrases([Parser.of("la", sample)], [sample[-200:]]).tolist() == [[1]]
+
+
 def test_a_tie_goes_to_the_first_language_and_repeated_rows_stay(spark):
     parsers, docs = [Parser.of(lang, b"same") for lang in "ab"], documents(spark, ["same"])
     found = language_id.identify_languages(docs.union(docs), parsers)
