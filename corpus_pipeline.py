@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables.
-All but the last return the columns of ``documents``; other columns are dropped. Nulls, empty texts
-and an empty table pass through as each stage says.
+All but the last return the columns of ``documents``; other columns are dropped. Every stage works
+on whole texts of any length, and turns an empty table into an empty one.
 
 From a shell: ``python corpus_pipeline.py run --data-dir FOLDER --out-dir FOLDER [--resume]``.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hireloom import cli
 from hireloom.llm import bpe, decontamination, jobs, language_id, secret_scan
+from hireloom.llm.batches import use_small_batches
 from hireloom.llm.jaccard_join import jaccard_join
 from hireloom.llm.tables import BENCHMARK, DOCUMENTS, without_documents
 from hireloom.operators.joins import broadcast_if_small
@@ -25,13 +26,19 @@ from hireloom.sources.tables import conform, read_table
 log = logging.getLogger("hireloom.llm.pipeline")
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    return conform(docs, DOCUMENTS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which the corpus has labels for.
 
     Texts that are null or have no letter go too. A missing ``lang`` is no reason to go, and in a
-    corpus without any label, no language is.
+    corpus without any label, no language is. Repeated rows share their fate, and a text that fits
+    two languages equally stays.
     """
-    docs = conform(docs, DOCUMENTS)
+    docs = _documents(docs)
     parsers = language_id.train_parsers(docs)
     if not parsers:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -41,11 +48,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles and a similarity of 0.8.
 
-    Repeated rows become one. Texts without words link with nothing and stay.
+    A similarity of exactly 0.8 links. Repeated rows become one. Null texts and others without words
+    link with nothing and stay.
     """
-    docs = conform(docs, DOCUMENTS)
-    linked = jaccard_join(docs).components().where("n_links > 0")
-    rows = linked.groupBy("doc_id", "component_id").count()
+    docs = _documents(docs)
+    rows = jaccard_join(docs).components().groupBy("doc_id", "component_id").count()
     surplus = checkpointed(rows.where("doc_id <> component_id OR count > 1"))
     kept = without_documents(docs, surplus)
     repeated = surplus.where("doc_id = component_id").select("doc_id")
@@ -56,14 +63,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    A similarity of exactly 0.8 is a leak. Null and empty texts stay, and so does a row without an
+    id. Rows with the same id go together.
+    """
     docs = conform(docs, DOCUMENTS)
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, BENCHMARK))
     return without_documents(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and bring ``n_chars`` up to date. Every document stays."""
+    """Replace credentials by a mark and bring ``n_chars`` up to date. Every document stays.
+
+    So do repeated rows, and a null text stays null. A tied vote of the forest means a secret.
+    """
     forest = jobs.secret_forest(spark, sf_dir)
     redacted = secret_scan.redact_secrets(conform(docs, DOCUMENTS), forest)
     n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
@@ -71,7 +85,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, a null one as empty: ``doc_id``, ``n_tokens`` and the packed ``ids``."""
+    """Encode each text, a null one as empty: ``doc_id``, ``n_tokens`` and the packed ``ids``.
+
+    Every row gives one, also a repeated row or one without an id.
+    """
+    use_small_batches(spark)
     return bpe.encode_documents(docs, jobs.tokenizer_file(jobs.BPE_FILE)).drop("reused_bytes")
 
 
