@@ -2,21 +2,36 @@
 
 A text is the set of its hashed n-grams. Each is scaled by its naive Bayes log-count ratio between
 toxic and clean texts, and a logistic regression is fitted on the scaled features.
+
+There are millions of n-grams and few labels, so n-grams whose ratios point the same way and rest on
+like evidence share a coefficient. Thus the fit learns how far to trust rare ones, and none is left
+out. A training text is seen through ratios counted without it, as a new text will be.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import TextWork, distinct, map_batches, map_texts, texts_of
+from hireloom.llm.batches import (
+    COMPRESSED,
+    TextWork,
+    broadcast_parts,
+    compressed,
+    decompressed,
+    distinct,
+    map_batches,
+    map_texts,
+    texts_of,
+)
 from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.keyed import union_all
 from hireloom.sources.scratch import checkpointed
 
 NGRAM_SIZES = (5, 6, 7)
@@ -26,18 +41,31 @@ BUCKETS = 1 << _BUCKET_BITS
 _PART_BUCKETS = BUCKETS // 256
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Chance gives a bucket a likelihood-ratio statistic this high once in a hundred thousand times.
-_CHANCE_EVIDENCE = 20.0
+# A tier is a direction and a level, half an octave of the likelihood-ratio statistic.
+_TIERS = 128
+
+# Chance can put an n-gram into these lowest tiers. Their noise grows with a text, so in one of over
+# so many times the usual length they weigh only as much as in a text of that length.
+_WEAK_TIERS, _LONG_TEXT_FACTOR = 16, 4
 
 _ASCII_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 class ToxicityModel(NamedTuple):
-    """The weights of the buckets that have one, their log-count ratios multiplied in."""
+    """The weight of every bucket, its log-count ratio multiplied in, and whether it ``is_weak``."""
 
-    buckets: np.ndarray
     weights: np.ndarray
+    is_weak: np.ndarray
     intercept: float
+    long_text_ngrams: float = 1.0
+
+    @classmethod
+    def constant(cls, log_odds: float) -> "ToxicityModel":
+        return cls(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, bool), log_odds)
+
+
+def _damped(values: np.ndarray, is_weak: np.ndarray, long_text_ngrams: float) -> np.ndarray:
+    return values * np.where(is_weak, long_text_ngrams / max(len(values), long_text_ngrams, 1), 1)
 
 
 def ngram_buckets(text: str) -> np.ndarray:
@@ -52,18 +80,6 @@ def ngram_buckets(text: str) -> np.ndarray:
     return np.concatenate(found) >> (32 - _BUCKET_BITS)
 
 
-def _feature_finder(buckets: np.ndarray) -> Callable[[str], np.ndarray]:
-    """A function from a text to the places in the sorted ``buckets`` of those that it has."""
-    wanted = np.zeros(BUCKETS, bool)
-    wanted[buckets] = True
-
-    def find(text: str) -> np.ndarray:
-        found = ngram_buckets(text)
-        return np.searchsorted(buckets, distinct(found[wanted.take(found)]))
-
-    return find
-
-
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's clean and toxic texts have each bucket, in compressed parts."""
     counts = np.zeros((2, BUCKETS), np.int32)
@@ -82,89 +98,138 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, packed in zip(*batch.to_pydict().values()):
             part = np.frombuffer(pa.decompress(packed, 8 * _PART_BUCKETS, "zstd"), np.int32)
             sums[first] = sums.get(first, np.int64(0)) + part.reshape(2, -1)
-    for first, (clean, toxic) in sums.items():
-        used = np.flatnonzero(clean + toxic)
-        yield pa.record_batch({"bucket": first + used, "clean": clean[used], "toxic": toxic[used]})
+    for first, counts in sums.items():
+        yield compressed({"first": [first], "counts": [counts.astype(np.float32).tobytes()]})
 
 
-def log_count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart, and their ratios, counted over all labelled rows.
-
-    A ratio that chance explains is zero and left out. Where labels are so few that little is
-    beyond chance, the buckets with a fifth of the strongest evidence stay.
-    """
+def count_ngrams(labelled: DataFrame) -> Broadcast:
+    """For every bucket, how many of all the clean and of all the toxic texts have it."""
     parts = map_batches(labelled, _count_buckets, "first long, counts binary").repartition("first")
-    counted = checkpointed(parts.mapInArrow(_add_parts, "bucket long, clean long, toxic long"))
-    all_clean, all_toxic = counted.agg(F.sum("clean") + 1, F.sum("toxic") + 1).first()
-    toxic_share = all_toxic / (all_clean + all_toxic) if all_toxic else 0.5
-    clean, toxic = F.col("clean"), F.col("toxic")
-
-    def surprise(count: Column, share: float) -> Column:
-        return F.zeroifnull(2 * count * F.ln(count / ((clean + toxic) * share)))
-
-    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    strongest = counted.agg(F.max(evidence)).first()[0] or 0.0
-    ratio = F.ln((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
-    telling = counted.where(evidence > min(_CHANCE_EVIDENCE, strongest / 5))
-    table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
+    return broadcast_parts(parts.mapInArrow(_add_parts, COMPRESSED))
+
+
+class Ratios:
+    """The log-count ratios from ``count_ngrams``; zero where the evidence is below a least one."""
+
+    def __init__(self, counted: Broadcast, min_evidence: float = 0.0):
+        self.counts, self.min_evidence = np.zeros((2, BUCKETS), np.float32), min_evidence
+        for first, part in decompressed(counted):
+            counts = np.frombuffer(part, np.float32).reshape(2, -1)
+            self.counts[:, first : first + _PART_BUCKETS] = counts
+        totals = self.counts.sum(axis=1, dtype=np.float64, keepdims=True) + 1
+        self.total, self.shares = totals.sum(), totals / totals.sum()
+
+    def of(self, buckets: np.ndarray, own_label: int | None = None) -> tuple[np.ndarray, ...]:
+        """The ratios and tiers of some buckets, without the counts of a text with ``own_label``."""
+        counts = self.counts.take(buckets, axis=1).astype(np.float64)
+        if own_label is not None:
+            counts[own_label] = np.maximum(counts[own_label] - 1, 0)
+        clean, toxic = rates = counts / self.shares
+        surprise = np.divide(rates, counts.sum(axis=0), out=np.ones_like(rates), where=counts > 0)
+        evidence = np.maximum(2 * (counts * np.log(surprise)).sum(axis=0), 0)
+        ratios = np.log((toxic + 1) / (clean + 1)) * (evidence >= self.min_evidence)
+        levels = np.minimum(2 * np.log2(1 + evidence), _TIERS // 2 - 1).astype(np.intp)
+        return ratios, 2 * levels + (ratios > 0)
+
+
+def _tier_steps() -> np.ndarray:
+    """The matrix that turns fitted steps from level to level into each tier's coefficient.
+
+    A level that the sample lacks thus takes after the one below. Weak evidence is very common, so
+    the steps of the low levels are small.
+    """
+    level, direction = np.divmod(np.arange(_TIERS), 2)
+    is_below = (level <= level[:, None]) & (direction == direction[:, None])
+    return is_below * np.minimum(2 ** (level / 2) / 32, 1)
+
+
+def _drawn(labels: DataFrame, max_rows: int) -> DataFrame:
+    """Up to half of ``max_rows`` from each class, with a ``weight`` that restores its share."""
+    sizes = labels.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+    taken = [min(size, max(max_rows // 2, 1)) for size in sizes]
+    return union_all(
+        labels.where(F.col("label") == label)
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(count)
+        .withColumn("weight", F.lit(count and size / sum(sizes) / (count / sum(taken))))
+        for label, (size, count) in enumerate(zip(sizes, taken))
+    )
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_fit_rows: int = 20_000,
+    penalty: float = 30.0,
+    min_evidence: float = 0.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1; other labels are ignored.
 
-    The ratios are counted over all of them. The regression, with an L2 ``penalty``, is fitted on a
-    random sample of at most ``max_fit_rows`` documents. A document with several labels takes the
-    highest. Without both classes, the model gives every text the smoothed share of toxic labels.
+    The ratios are counted over all of them. The regression, with an L2 ``penalty``, is fitted on at
+    most ``max_fit_rows`` documents, drawn from each class. Every n-gram that was seen gets a
+    weight, unless ``min_evidence`` asks for a least likelihood-ratio statistic.
+
+    A document with several labels takes the highest, and a repeated document row counts each time.
+    A null text is empty. Without both classes, as with empty tables, the model gives every text the
+    smoothed share of toxic labels. Other columns are ignored.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    labels = checkpointed(labels.agg(F.max("toxic").cast("int").alias("label")))
+    labels = labels.agg(F.max("toxic").cast("int").alias("label"))
     docs = docs.select("doc_id", "text")
+    labels = checkpointed(labels.join(docs, "doc_id", "left_semi"))
 
     def with_texts(chosen: DataFrame) -> DataFrame:
-        return docs.join(broadcast_if_small(chosen), "doc_id").select("label", "text")
+        return docs.join(broadcast_if_small(chosen), "doc_id").drop("doc_id")
 
-    buckets, ratios = log_count_ratios(with_texts(labels))
-    shared = docs.sparkSession.sparkContext.broadcast(buckets)
+    counted = count_ngrams(with_texts(labels))
+    known = Ratios(counted, min_evidence)
+    long_text = _LONG_TEXT_FACTOR * known.total / max(labels.count(), 1)
 
     def start_task() -> TextWork:
-        find = _feature_finder(shared.value)
-        return lambda texts: ((find(text).astype(np.int32),) for text in texts)
+        known, steps = Ratios(counted, min_evidence), _tier_steps()
+
+        def sum_by_tier(text: str, label: int) -> tuple:
+            ratios, tiers = known.of(distinct(ngram_buckets(text)), label)
+            ratios = _damped(ratios, tiers < _WEAK_TIERS, long_text)
+            return label, np.bincount(tiers, ratios, _TIERS) @ steps
+
+        return lambda texts, marks: map(sum_by_tier, texts, marks)
 
-    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_fit_rows)
-    sample = checkpointed(map_texts(with_texts(drawn), start_task, "places array<int>"))
+    drawn = with_texts(checkpointed(_drawn(labels, max_fit_rows)))
+    sample = checkpointed(map_texts(drawn, start_task, "label int, sums array<double>", "label"))
     n_clean, n_toxic = sample.agg(*[F.count_if(F.col("label") == n) for n in (0, 1)]).first()
-    if not (n_clean and n_toxic and len(buckets)):
-        return ToxicityModel(buckets[:0], ratios[:0], np.log((n_toxic + 0.5) / (n_clean + 1)))
+    if not (n_clean and n_toxic):
+        return ToxicityModel.constant(np.log((n_toxic + 0.5) / (n_clean + 1)))
 
-    names = F.col("places").cast("array<string>")
-    one_hot = CountVectorizerModel.from_vocabulary(
-        [str(place) for place in range(len(buckets))], "places", "present"
-    )
-    scale = ElementwiseProduct(
-        scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features"
-    )
     # Every iteration is a Spark job, so a few full partitions serve it better than many small ones.
-    examples = sample.coalesce((n_clean + n_toxic) // 5_000 + 1).withColumn("places", names)
+    examples = sample.coalesce((n_clean + n_toxic) // 5_000 + 1)
     fit = LogisticRegression(
-        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=50, tol=1e-4
-    ).fit(scale.transform(one_hot.transform(examples)))
-    return ToxicityModel(buckets, fit.coefficients.toArray() * ratios, fit.intercept)
+        regParam=penalty / (n_clean + n_toxic), weightCol="weight", standardization=False, tol=1e-5
+    ).fit(examples.withColumn("features", array_to_vector("sums")))
+    model = ToxicityModel.constant(fit.intercept)._replace(long_text_ngrams=long_text)
+    coefficients = _tier_steps() @ fit.coefficients.toArray()
+    for first in range(0, BUCKETS, _PART_BUCKETS):
+        ratios, tiers = known.of(part := np.arange(first, first + _PART_BUCKETS))
+        model.weights[part], model.is_weak[part] = ratios * coefficients[tiers], tiers < _WEAK_TIERS
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the ``score`` of the whole text from 0 to 1, and ``predicted``.
 
     ``predicted`` is 1 from a score of 0.5 on. A null or empty text scores as one without features.
+    Repeated rows all stay, an empty table gives no rows, and other columns are dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def start_task() -> TextWork:
-        buckets, weights, intercept = shared.value
-        find = _feature_finder(buckets)
-        return lambda texts: ((intercept + weights[find(text)].sum(),) for text in texts)
+        weights, is_weak, intercept, long_text = shared.value
+
+        def margin(text: str) -> tuple[float]:
+            held = distinct(ngram_buckets(text))
+            return (intercept + _damped(weights.take(held), is_weak.take(held), long_text).sum(),)
+
+        return lambda texts: map(margin, texts)
 
     score = 1 / (1 + F.exp(-F.col("margin")))
     return map_texts(docs.select("doc_id", "text"), start_task, "margin double").select(

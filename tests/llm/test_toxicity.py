@@ -1,6 +1,8 @@
 """The rude words here are made up for the tests."""
 
 import zlib
+from collections import Counter
+from math import exp, log
 
 import numpy as np
 import pytest
@@ -43,6 +45,49 @@ def test_without_both_classes_every_text_gets_the_prior(spark, marks, score):
     assert scores == pytest.approx({0: score, 1: score})
 
 
+def test_ratios_and_scores_equal_those_counted_one_by_one(spark):
+    writer = Writer(2)
+    marks = [int(n % 3 == 0) for n in range(60)]
+    texts = [writer.text(15) + " zorkwit" * mark for mark in marks]
+    sets = [set(toxicity.ngram_buckets(text).tolist()) for text in texts]
+    clean, toxic = (
+        Counter(bucket for one, mark in zip(sets, marks) if mark == label for bucket in one)
+        for label in (0, 1)
+    )
+    share, seen = (toxic.total() + 1) / (toxic.total() + clean.total() + 2), sorted(clean | toxic)
+    expected = [log((toxic[b] / share + 1) / (clean[b] / (1 - share) + 1)) for b in seen]
+    labelled = spark.createDataFrame(list(zip(texts, marks)), "text string, label int")
+    ratios, tiers = toxicity.Ratios(toxicity.count_ngrams(labelled)).of(np.array(seen))
+    assert ratios == pytest.approx(expected)
+
+    docs, marked = documents(spark, texts), labels(spark, enumerate(marks))
+    model = toxicity.train_classifier(docs, marked)
+    assert np.flatnonzero(model.weights).tolist() == seen
+    for tier in set(tiers):
+        coefficients = (model.weights[seen] / ratios)[tiers == tier]
+        assert coefficients == pytest.approx(coefficients[0], rel=1e-5)
+    margins = (model.intercept + sum(float(model.weights[b]) for b in one) for one in sets)
+    assert by_key(toxicity.score_toxicity(docs, model), "doc_id", "score") == pytest.approx(
+        {n: 1 / (1 + exp(-margin)) for n, margin in enumerate(margins)}
+    )
+    selective = toxicity.train_classifier(docs, marked, min_evidence=20)
+    assert 0 < np.count_nonzero(selective.weights) < 30
+
+
+def test_a_very_rare_class_reaches_a_small_sample(spark):
+    writer = Writer(3)
+    docs = documents(spark, [writer.text(9) + " zorkwit" * (n < 3) for n in range(3_000)])
+    marked = labels(spark, [(n, int(n < 3)) for n in range(3_000)])
+    model = toxicity.train_classifier(docs, marked, max_fit_rows=20)
+    scores = by_key(toxicity.score_toxicity(docs, model), "doc_id", "score")
+    assert set(sorted(scores, key=scores.get)[-3:]) == {0, 1, 2}
+
+
+def test_a_score_of_exactly_a_half_predicts_toxic(spark):
+    undecided = toxicity.ToxicityModel.constant(0.0)
+    assert tuples(toxicity.score_toxicity(documents(spark, ["words"]), undecided)) == [(0, 0.5, 1)]
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(large_sample_dir, LABELS)}
     rows = records(jobs.score_toxicity(spark, large_sample_dir))
