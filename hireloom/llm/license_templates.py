@@ -14,6 +14,7 @@ class Template(NamedTuple):
     key_words: str = ""
 
 
+RESERVATION = "LicenseRef-All-Rights-Reserved"
 UNKNOWN = "unknown"
 
 # From the category that allows the most to the one that allows the least.
@@ -87,7 +88,7 @@ def _licenses() -> Iterator[tuple[str, ...]]:
 
 
 def builtin_templates() -> list[Template]:
-    templates = [Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved")]
+    templates = [Template(RESERVATION, "restricted", "All rights reserved")]
     for spdx, category, *names in _licenses():
         wordings = [(f"SPDX-License-Identifier: {spdx}", spdx)]
         for name in names:

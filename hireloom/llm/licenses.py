@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import constant
 from hireloom.llm.batches import TextWork, map_texts
-from hireloom.llm.license_templates import CATEGORIES, UNKNOWN, Template, builtin_templates
+from hireloom.llm.license_templates import (
+    CATEGORIES,
+    RESERVATION,
+    UNKNOWN,
+    Template,
+    builtin_templates,
+)
 
 _ASCII_WORDS = bytes(byte if bytes([byte]).isalnum() else 32 for byte in range(256))
 _RUN = re.compile(b"\1+")
@@ -104,10 +110,15 @@ class LicenseMatcher:
         hits = bytes(map(wanted.__contains__, bigrams))
         runs = [run.span() for run in _RUN.finditer(hits)]
         least, most = self.size_ratio * len(wanted), len(wanted) / self.size_ratio
+        room, counted, leader = 0, 0, None
         for opening, (first, _) in enumerate(runs):
             # Repeats add no bigram, so the size bound alone wouldn't end a passage.
             limit = first + int(self.reach[number])
-            if hits.count(1, first, limit) < least:
+            # ``room`` bounds what a passage can share. Inside a match, it must be able to beat it.
+            is_inside = leader and first <= leader.last
+            needed = max(least, (leader.evidence + len(wanted)) / 2) if is_inside else least
+            room, counted = room + hits.count(1, counted, limit), limit
+            if room < needed or (room := len(wanted.intersection(bigrams[first:limit]))) < needed:
                 continue
             shared, foreign, reached, best = set(), set(), first, None
             for start, stop in map(runs.__getitem__, range(opening, len(runs))):
@@ -124,6 +135,7 @@ class LicenseMatcher:
                 if len(shared) == len(wanted):
                     break
             if best:
+                leader = max(leader, best) if is_inside else best
                 yield best
 
     def _declared(self, text: str) -> Iterator[_Match]:
@@ -197,7 +209,8 @@ def scan_licenses(
 
     A finding is a licence with its best passage, given by ``start`` from 1 and ``chars``. They are
     ordered by evidence, then coefficient, then name. ``strictest`` is the category among them that
-    allows the least, which is the one to filter by.
+    allows the least, which is the one to filter by. "All rights reserved" counts there only if no
+    licence is granted.
 
     The whole text is searched. One that is null, empty or has no licence gets nulls and no
     findings. Repeated rows all stay, an empty table gives no rows, and other columns are dropped.
@@ -211,6 +224,7 @@ def scan_licenses(
 
     scanned = map_texts(docs.select("doc_id", "text"), start_task, f"findings array<{_FINDING}>")
     best = [F.get("findings", 0)[name].alias(name) for name in ("license", "category", "dice")]
-    ordered = F.array_intersect(constant(CATEGORIES[::-1], "array<string>"), "findings.category")
+    grants = F.filter("findings", lambda finding: finding["license"] != RESERVATION)
+    ordered = F.array_intersect(constant(CATEGORIES[::-1], "array<string>"), grants["category"])
     strictest = F.get(F.concat(ordered, "findings.category"), 0).alias("strictest")
     return scanned.select("doc_id", *best, strictest, "findings")

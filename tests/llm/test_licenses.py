@@ -51,7 +51,7 @@ def test_a_whole_licence_text_is_searched_for_few_templates(monkeypatch):
 
 
 def test_the_strictest_category_covers_every_operand(spark):
-    endings = "", " AND MPL-2.0", " OR Made-Up-1.0"
+    endings = "\nAll rights reserved.", " AND MPL-2.0", " OR Made-Up-1.0"
     lines = [f"SPDX-License-Identifier: BSD-3-Clause{ending}" for ending in endings]
     found = tuples(scan_licenses(documents(spark, [*lines, None])).orderBy("doc_id"), "strictest")
     assert found == [("permissive",), ("copyleft",), ("unknown",), (None,)]
