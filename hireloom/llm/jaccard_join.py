@@ -40,7 +40,7 @@ from hireloom.llm.batches import (
 from hireloom.llm.expressions import total
 from hireloom.llm.tables import without_documents
 from hireloom.operators.identity import connected_components
-from hireloom.operators.joins import broadcast_if_small, look_up, rows_concerning
+from hireloom.operators.joins import broadcast_if_small, look_up, parts_and_total, rows_concerning
 from hireloom.operators.keyed import top_per_group
 from hireloom.operators.partitioning import partitioned_to_grow
 from hireloom.sources.scratch import checkpointed
@@ -185,9 +185,13 @@ def _weight() -> Column:
 def _cell_pairs(points: DataFrame) -> DataFrame:
     """The cells that probe a common shingle, each pair once."""
     probes = points.withColumn("shingle", F.explode("probes")).select("cell", "shingle").distinct()
+    probes = checkpointed(probes)
+    parts, _ = parts_and_total(probes, "shingle", F.lit(0))
+    dealt = probes.withColumn("salt", F.pmod("cell", parts).cast("int"))
+    repeated = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return (
-        probes.toDF("cell_a", "shingle")
-        .join(probes.toDF("cell_b", "shingle"), "shingle")
+        dealt.withColumnRenamed("cell", "cell_a")
+        .join(repeated.withColumnRenamed("cell", "cell_b"), ["shingle", "salt"])
         .where("cell_a <= cell_b")
         .select("cell_a", "cell_b")
         .distinct()
