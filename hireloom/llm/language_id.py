@@ -7,6 +7,7 @@ sample's suffix automaton finds each longest match with one table lookup per byt
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ SAMPLE_BYTES = 32_000
 
 _SNIPPETS, _SNIPPET_CHARS = 256, 200
 
-# Texts are parsed in strips, thousands side by side. A phrase ends with its strip.
+# Texts are parsed in strips, thousands side by side.
 STRIP_BYTES = 256
 
 # Phrases are counted per stretch of a strip, as a text may change its language on the way.
@@ -103,26 +104,39 @@ class Parser(NamedTuple):
         return cls(lang, symbols, table, np.log2(len(sample)) + 8, min_phrase_bytes)
 
     def phrases(self, strips: bytes) -> np.ndarray:
-        """The phrases per stretch. ``strips`` has all first bytes, then all second ones, etc."""
+        """The phrases per stretch. ``strips`` has all first bytes, then all second ones, etc.
+
+        A strip goes on from the state in which the one before ends. That state is guessed from the
+        last stretch alone, as parses soon fall into step. Where it is wrong, the strip is redone.
+        """
         width, moves = np.intp(self.table.shape[1]), self.table.ravel()
         layers = np.frombuffer(strips.translate(self.symbols), np.uint8).reshape(STRIP_BYTES, -1)
         states = np.zeros(layers.shape[1], self.table.dtype)
+        for symbols in layers[-_STRETCH_BYTES:]:
+            states = moves.take(states * width + symbols)
+        entries = states = np.concatenate([np.zeros(1, states.dtype), states[:-1]])
         counts = np.zeros((STRIP_BYTES // _STRETCH_BYTES, len(states)), np.uint16)
         for at, symbols in enumerate(layers):
             states = moves.take(states * width + symbols)
             counts[at // _STRETCH_BYTES] += states < self.table.shape[1]
+        for strip in np.flatnonzero(entries[1:] != states[:-1]) + 1:
+            while strip < len(states) and entries[strip] != states[strip - 1]:
+                entries[strip] = entry = int(states[strip - 1])
+                _, *passed = accumulate(layers[:, strip].tolist(), self.table.item, initial=entry)
+                counts[:, strip] = (np.reshape(passed, (len(counts), -1)) < width).sum(axis=1)
+                states[strip], strip = passed[-1], strip + 1
         return counts.T.ravel()
 
 
 def _parse(parsers: list[Parser], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The phrases per language and stretch, each stretch's bytes, and each text's first stretch."""
     lengths = np.array([len(text) for text in texts])
-    padding = -lengths % STRIP_BYTES
+    padding = STRIP_BYTES - lengths % STRIP_BYTES
     padded = b"".join(text + bytes(missing) for text, missing in zip(texts, padding.tolist()))
     stretches = np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH_BYTES)
     strips, sizes = stretches.reshape(-1, STRIP_BYTES).T.tobytes(), np.count_nonzero(stretches, 1)
     n_stretches = (lengths + padding) // _STRETCH_BYTES
-    # No sample holds a zero byte, so each byte of padding was a phrase.
+    # No sample holds a zero byte, so each byte of padding was a phrase, and parted two texts.
     phrases = np.array([parser.phrases(strips) for parser in parsers]) - (_STRETCH_BYTES - sizes)
     return phrases, sizes, np.cumsum(n_stretches) - n_stretches
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hireloom.llm import jobs, language_id
-from hireloom.llm.language_id import STRIP_BYTES, Parser
+from hireloom.llm.language_id import Parser
 from hireloom.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing_columns
 from tests.support import by_key, frame, records, stored_rows, tuples
@@ -16,12 +16,13 @@ def test_the_automaton_parses_like_a_search_for_each_longest_match():
     random = Random(1)
     samples = [bytes(random.choices(b"ab c", k=size)) for size in (1, 30, 3_000)] + [b"a" * 500]
     texts = [bytes(random.choices(b"aaab cd", k=size)) for size in (1, 7, 255, 256, 257, 2_000)]
+    texts += [b"a" * 9_000, samples[2] * 2, bytes(random.choices(b"ab c", k=60_000))]
 
     def phrases(sample, text):
         count, phrase = 0, b""
         for at in range(len(text)):
             phrase += text[at : at + 1]
-            if at % STRIP_BYTES == 0 or phrase not in sample:
+            if at == 0 or phrase not in sample:
                 count, phrase = count + 1, phrase[-1:]
         return count
 
