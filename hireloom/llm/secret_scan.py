@@ -16,26 +16,22 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import evaluated_once
 from hireloom.llm.expressions import let, or_empty
+from hireloom.operators.keyed import union_all
 from hireloom.sources.scratch import checkpointed
 
 REDACTION = "[SECRET]"
 
-# A private key block; a long token with a digit or an inner capital; the value of an assignment.
+# A private key block, or a long token with a digit or an inner capital.
 _TOKEN = r"[\w+/-]"
 _KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]*PRIVATE KEY-----"
     rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])|[A-Z]{{20}}\b)"
     rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,4}}+(?:==?+(?![\w\"']))?+"
 )
-CANDIDATE = rf"{_KEY}|(?<=[=:])\h*+[\"']?(?!{_KEY})(?=[^\s\"'`/,;:=@]{{6}})[^\s\"'`,;:=@]++"
-
-# An assigned value up to its closing quote, or a bare one with @ or / in it. It is judged besides
-# the candidates inside it, so that a key within a harmless quotation is still found. An address is
-# judged only by its parts, as it is no secret without its password.
-WHOLE_VALUE = (
-    r"(?<=[=:])\h*+([\"'`])(?![a-z][a-z\d+.-]++://)(?:\\.|(?!\1).){6,}+(?=\1)"
-    r"|(?<==|:(?=\h))\h*+(?=[^\s\"'`,;:=@/]*+[@/])[^\s\"'`,;:=]{6,}+"
-)
+
+# Nearly every short word after a colon would be a candidate, so by default a value needs this many
+# characters.
+MIN_VALUE_CHARS = 6
 
 # A look-behind can't span any number of blanks, so a match includes them and the opening quote.
 _LEAD = r"^\h*[\"'`]?"
@@ -68,6 +64,21 @@ _SETTINGS_PATHS = r"\.env|config|settings|credential|secret|\.ya?ml$|\.ini$|\.pe
 _ISSUER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|[sr]k[_-]|eyJ|-----)"
 
 
+def _patterns(min_chars: int) -> tuple[str, str]:
+    """The patterns of whole values, and of keys and the plain parts of values.
+
+    A whole value runs up to its closing quote, or is a bare one with @ or / in it. It is judged
+    besides the candidates inside it, so that a key within a harmless quotation is still found. An
+    address is judged only by its parts, as it is no secret without its password.
+    """
+    whole_value = (
+        rf"(?<=[=:])\h*+([\"'`])(?![a-z][a-z\d+.-]++://)(?:\\.|(?!\1).){{{min_chars},}}+(?=\1)"
+        rf"|(?<==|:(?=\h))\h*+(?=[^\s\"'`,;:=@/]*+[@/])[^\s\"'`,;:=]{{{min_chars},}}+"
+    )
+    part = rf"(?<=[=:])\h*+[\"']?(?!{_KEY})(?=[^\s\"'`/,;:=@]{{{min_chars}}})[^\s\"'`,;:=@]++"
+    return whole_value, f"{_KEY}|{part}"
+
+
 def _lead_up(before: Column) -> Column:
     """The end of what stands before a candidate, however widely that is spaced."""
     return F.right(F.regexp_replace(before, r"\h{2,}|\t", " "), F.lit(_BEFORE_CHARS))
@@ -211,7 +222,11 @@ def _located(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
+    docs: DataFrame,
+    forest: SecretForest,
+    path: str = "source",
+    threshold: float = 0.5,
+    min_value_chars: int = MIN_VALUE_CHARS,
 ) -> DataFrame:
     """A row per candidate: ``doc_id``, ``start`` from 1, ``chars``, ``score`` and ``is_secret``.
 
@@ -227,8 +242,7 @@ def scan_secrets(
         outer_first.rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _located(rows, forest, WHOLE_VALUE)
-        .union(_located(rows, forest, CANDIDATE))
+        union_all(_located(rows, forest, pattern) for pattern in _patterns(min_value_chars))
         .groupBy("doc_id", "version", "start", "chars")
         .agg(F.max("score").alias("score"))
         .withColumn("is_secret", F.col("score") >= threshold)
@@ -239,7 +253,11 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
+    docs: DataFrame,
+    forest: SecretForest,
+    path: str = "source",
+    threshold: float = 0.5,
+    min_value_chars: int = MIN_VALUE_CHARS,
 ) -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by ``[SECRET]``.
 
@@ -253,7 +271,7 @@ def redact_secrets(
     pieces = F.zip_with("gaps", kept, lambda gap, value: F.concat(gap, or_empty(value)))
     redacted = F.coalesce(F.array_join(pieces, ""), "text")
     updated = evaluated_once(F.col("row").withField("text", redacted))
-    for pattern in (WHOLE_VALUE, CANDIDATE):
+    for pattern in _patterns(min_value_chars):
         rows = docs.select(F.struct("*").alias("row"), "text", F.col(path).alias("path"))
         docs = _scanned(rows, forest, pattern).select(updated.alias("row")).select("row.*")
     return docs
