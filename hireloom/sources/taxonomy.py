@@ -83,9 +83,13 @@ def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, SKILL_TAXONOMY.ddl)
 
 
-def job_skills(taxonomy: DataFrame, job: str = DEFAULT_JOB) -> list[Skill]:
+def job_skills(
+    taxonomy: DataFrame, job: str = DEFAULT_JOB, max_skills: int = 100_000
+) -> list[Skill]:
     """The skills of one job in declaration order: no more than each match record has to list."""
-    rows = taxonomy.where(F.col("job") == job).select(*Skill._fields).collect()
+    rows = taxonomy.where(F.col("job") == job).select(*Skill._fields).take(max_skills + 1)
+    if len(rows) > max_skills:
+        raise ValueError(f"job {job!r} has over {max_skills} skills; is the taxonomy corrupt?")
     if not rows:
         log.warning("the taxonomy has no skills for job %r, so nothing will match", job)
     return sorted(Skill(*row) for row in rows)
