@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.expressions import evaluated_once
 from hireloom.llm.expressions import let, or_empty, total
 from hireloom.operators.joins import broadcast_if_small
+from hireloom.operators.ordering import with_global_rank
 from hireloom.sources.scratch import checkpointed
 
 PART_DDL = (
@@ -160,14 +161,33 @@ def _flattened(messages: DataFrame, visitor: PartVisitor) -> DataFrame:
     )
 
 
+def _order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "wording", "body", "attachments"]
+
+
+def _in_segments(messages: DataFrame, visitor: PartVisitor, size: int) -> DataFrame:
+    """The flattened messages with their ``segment``. Cuts fall also amid equal turn numbers."""
+    flat = _flattened(messages, visitor).withColumn("segment", F.lit(0).cast("bigint"))
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = checkpointed(sizes.where(F.col("count") > size))
+    if long.isEmpty():
+        return flat.repartition("conv_id")
+    long, is_same = broadcast_if_small(long), F.expr("conv_id <=> long_id")
+    endless = flat.join(long, is_same, "semi").withColumn("task", F.spark_partition_id())
+    ranked = with_global_rank(endless, ["conv_id", *_order(), "task"])
+    firsts = ranked.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("rank").alias("first"))
+    cut = ranked.join(broadcast_if_small(firsts), is_same)
+    cut = cut.withColumn("segment", F.expr(f"(rank - first) div {size}"))
+    return flat.join(long, is_same, "anti").union(cut.select(*flat.columns))
+
+
 def format_chats(
     messages: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
     """Format messages, which have ``conv_id``, ``turn``, ``role`` and an array of ``parts``.
 
-    There is a row per ``conv_id`` and ``segment``. A conversation with over ``segment_turns``
-    messages is cut every so many turn numbers, so no row holds an endless one; its segments in
-    order are its whole text.
+    There is a row per ``conv_id`` and ``segment``. A segment has up to ``segment_turns`` messages,
+    so no row or task holds an endless conversation; its segments in order are its whole text.
 
     - ``formatted``: the text, with ``n_turns`` turns.
     - ``loss_spans``: the ``start`` (from 1) and ``length`` in code points of each assistant turn.
@@ -178,14 +198,10 @@ def format_chats(
     role, text or list of parts is empty. Rows with a null ``conv_id`` are one conversation. Texts
     of any length stay whole, an empty table gives no rows, and other columns are dropped.
     """
-    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
-    long = broadcast_if_small(checkpointed(sizes.where(F.col("count") > segment_turns)))
-    stretch = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
-    segment = F.when(F.isnotnull("count"), stretch).otherwise(0)
     keys = ["conv_id", "segment"]
-    order = [F.asc_nulls_last("turn"), "role", "wording", "body", "attachments"]
     piece = F.concat("header", "body", F.lit(visitor.template.turn_end))
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy(*_order())
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.length("piece")).over(earlier))
     span = F.struct(
         (F.col("offset") + F.length("header") + 1).cast("int").alias("start"),
@@ -194,9 +210,8 @@ def format_chats(
     trained = F.when(F.col("role") == visitor.template.trained_role, span)
     turns = F.sort_array(F.collect_list(F.struct("offset", "piece", "span", "attachments")))
     return (
-        _flattened(messages, visitor)
-        .join(long, F.expr("conv_id <=> long_id"), "left")
-        .withColumns({"segment": segment, "piece": piece})
+        _in_segments(messages, visitor, segment_turns)
+        .withColumn("piece", piece)
         .withColumn("offset", offset)
         .withColumn("span", trained)
         .groupBy(*keys)

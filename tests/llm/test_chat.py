@@ -84,8 +84,9 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     ]
 
 
-def test_an_endless_conversation_is_cut_into_segments(spark):
-    formatted = chat.format_chats(messages(spark, [(1, n, "user", "hi") for n in range(2_500)]))
+@pytest.mark.parametrize("turns", [range(2_500), [None] * 2_500], ids=["numbered", "unnumbered"])
+def test_an_endless_conversation_is_cut_into_segments(spark, turns):
+    formatted = chat.format_chats(messages(spark, [(1, n, "user", "hi") for n in turns]))
     assert sorted(tuples(formatted, "segment", "n_turns")) == [(0, 1024), (1, 1024), (2, 452)]
 
 
