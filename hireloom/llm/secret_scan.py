@@ -6,7 +6,7 @@ a SQL expression, so texts are scanned and redacted where they are read.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.expressions import evaluated_once
 from hireloom.llm.expressions import let, or_empty
-from hireloom.operators.keyed import union_all
 from hireloom.sources.scratch import checkpointed
 
 REDACTION = "[SECRET]"
@@ -197,9 +196,8 @@ def _scanned(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
     )
 
 
-def _located(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
+def _located(rows: DataFrame, forest: SecretForest, patterns: Sequence[str]) -> DataFrame:
     """``start``, ``chars`` and ``score`` of each match, per ``doc_id`` and ``version`` of it."""
-    scanned = _scanned(rows, forest, pattern)
 
     def measured(candidate: Column, at: Column) -> Column:
         return F.struct(
@@ -209,13 +207,18 @@ def _located(rows: DataFrame, forest: SecretForest, pattern: str) -> DataFrame:
         )
 
     each = F.arrays_zip(F.transform("candidates", measured).alias("place"), "scores")
-    so_far = Window.partitionBy("doc_id", "version").orderBy("number")
+    found = [f"found_{number}" for number in range(len(patterns))]
+    for name, pattern in zip(found, patterns):
+        scanned = _scanned(rows, forest, pattern)
+        rows = scanned.select(*rows.columns, evaluated_once(each).alias(name))
+    so_far = Window.partitionBy("doc_id", "version", "pattern").orderBy("number")
     end = F.sum(F.col("gap") + F.col("chars")).over(so_far)
     return (
-        scanned.where(F.size("candidates") > 0)
-        .select("doc_id", F.xxhash64("text", "path").alias("version"), each.alias("each"))
-        .select("doc_id", "version", F.inline_outer("each"))
-        .select("doc_id", "version", "place.*", F.col("scores").alias("score"))
+        rows.where(F.size(F.concat(*found)) > 0)
+        .withColumn("version", F.xxhash64("text", "path"))
+        .select("doc_id", "version", F.posexplode(F.array(*found)).alias("pattern", "each"))
+        .select("doc_id", "version", "pattern", F.inline("each"))
+        .select("doc_id", "version", "pattern", "place.*", F.col("scores").alias("score"))
         .distinct()
         .select("doc_id", "version", (end - F.col("chars") + 1).alias("start"), "chars", "score")
     )
@@ -242,7 +245,7 @@ def scan_secrets(
         outer_first.rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        union_all(_located(rows, forest, pattern) for pattern in _patterns(min_value_chars))
+        _located(rows, forest, _patterns(min_value_chars))
         .groupBy("doc_id", "version", "start", "chars")
         .agg(F.max("score").alias("score"))
         .withColumn("is_secret", F.col("score") >= threshold)
