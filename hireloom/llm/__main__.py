@@ -9,6 +9,7 @@ from hireloom.llm import jobs
 _OPTIONS = {
     "tokenizer": {"help": "the tokenizer's file (default: the usual one in $TOKENIZER_DIR)"},
     "manifest_dir": {"required": True, "help": "folder to which the manifest was written"},
+    "trie_bytes": {"type": int, "help": "memory for each task's trie; more means fewer tasks"},
     "words": {"type": int, "help": "words in a shingle"},
     "threshold": {"type": float, "help": "the Jaccard similarity from which documents link"},
 }

@@ -148,6 +148,8 @@ def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> D
     return manifest.prove_rows(nodes, read_table(spark, data_dir, DOCUMENTS))
 
 
-def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_exact_duplicates(
+    spark: SparkSession, data_dir: str, trie_bytes: int = exact_dedup.TRIE_BYTES
+) -> DataFrame:
     """Name for every document the first one whose text is the same but for its white space."""
-    return exact_dedup.find_exact_duplicates(_documents(spark, data_dir))
+    return exact_dedup.find_exact_duplicates(_documents(spark, data_dir), trie_bytes=trie_bytes)
