@@ -8,6 +8,7 @@ part, however rare, through a sparse hashed vector.
 import math
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
@@ -34,23 +35,36 @@ COEFFICIENTS_PER_TERM = 3
 RIDGE = 20.0
 PROBABILITY_MARGIN = 1e-6
 
-_MAX_COEFFICIENTS = 1 << 20
 _LABELS = ("department", "role", "location", "source")
 _PREDICTORS = (*_LABELS, "skills", "experience_years", "quality_score")
 
 
-def _application_numbers() -> list[Column]:
+class ModelLimits(NamedTuple):
+    """The ranges beyond which a predictor is taken for a slip, and the most hashed coefficients."""
+
+    rating: tuple[int, int] = (40, 100)
+    experience_years: tuple[int, int] = (0, 20)
+    days_to_offer: tuple[int, int] = (0, 90)
+    coefficients: int = 1 << 20
+
+
+def _application_numbers(limits: ModelLimits) -> list[Column]:
     """The numeric predictors, held to a plausible range and scaled to weigh like a label."""
     return [
-        (clamp(F.coalesce("quality_score", F.lit(70)), 40, 100) - 70) / 5,
-        (clamp(F.coalesce("experience_years", F.lit(5)), 0, 20) - 5) / 2,
+        (clamp(F.coalesce("quality_score", F.lit(70)), *limits.rating) - 70) / 5,
+        (clamp(F.coalesce("experience_years", F.lit(5)), *limits.experience_years) - 5) / 2,
         F.isnull("quality_score").cast("double"),
         F.isnull("experience_years").cast("double"),
     ]
 
 
 def _predict(
-    candidates: DataFrame, is_past: Column, label: Column, family: str, extra: Sequence[Column] = ()
+    candidates: DataFrame,
+    is_past: Column,
+    label: Column,
+    family: str,
+    limits: ModelLimits,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The rows that aren't past, with a ``prediction`` of ``label`` learned from those that are.
 
@@ -58,7 +72,7 @@ def _predict(
     the range of the labels seen.
     """
     labels = F.array(*[F.concat(F.lit(f"{name},"), folded(name)) for name in _LABELS])
-    numbers = [*_application_numbers(), *extra]
+    numbers = [*_application_numbers(limits), *extra]
     described = candidates.withColumns(
         {"terms": F.concat(labels, listed_skills()), "numbers": array_to_vector(F.array(*numbers))}
     )
@@ -77,7 +91,7 @@ def _predict(
 
     every_term = examples.select(F.explode("terms").alias("term"))
     n_terms = every_term.agg(F.approx_count_distinct("term")).first()[0]
-    width = min(COEFFICIENTS_PER_TERM * max(n_terms, 1_000), _MAX_COEFFICIENTS)
+    width = min(COEFFICIENTS_PER_TERM * max(n_terms, 1_000), limits.coefficients)
     encoders = (
         HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=width),
         VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),
@@ -104,15 +118,20 @@ def _predict(
     return predictions.withColumn("prediction", clamp(predicted, lowest, highest))
 
 
-def predict_hire(candidates: DataFrame, cutoff: date) -> DataFrame:
+def predict_hire(
+    candidates: DataFrame, cutoff: date, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """The probability of being hired for everyone who applied on or after ``cutoff``."""
-    predicted = _predict(candidates, F.col("applied_date") < cutoff, is_hired(), "binomial")
+    is_past = F.col("applied_date") < cutoff
+    predicted = _predict(candidates, is_past, is_hired(), "binomial", limits)
     return predicted.select(
         "id", is_hired().alias("hired"), F.col("prediction").alias("hire_probability")
     )
 
 
-def predict_time_to_hire(candidates: DataFrame, cutoff: date) -> DataFrame:
+def predict_time_to_hire(
+    candidates: DataFrame, cutoff: date, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """The days that hiring would take for everyone who applied on or after ``cutoff``.
 
     Waits have a long tail, so the model is linear in their logarithm and predicts a typical wait
@@ -120,14 +139,14 @@ def predict_time_to_hire(candidates: DataFrame, cutoff: date) -> DataFrame:
     """
     actual = F.when(is_hired(), F.col("time_in_pipeline_days"))
     log_days = F.log1p(F.when(actual < 0, 0).otherwise(actual))
-    predicted = _predict(candidates, F.col("applied_date") < cutoff, log_days, "gaussian")
+    predicted = _predict(candidates, F.col("applied_date") < cutoff, log_days, "gaussian", limits)
     return predicted.select(
         "id", actual.alias("actual_days"), F.expm1("prediction").alias("predicted_days")
     )
 
 
 def predict_offer_acceptance(
-    candidates: DataFrame, transitions: DataFrame, cutoff: date
+    candidates: DataFrame, transitions: DataFrame, cutoff: date, limits: ModelLimits = ModelLimits()
 ) -> DataFrame:
     """The probability of acceptance for every offer made on or after ``cutoff``."""
     order = F.col("stage_order")
@@ -139,12 +158,13 @@ def predict_offer_acceptance(
             F.bool_or(order == HIRED_ORDER).alias("accepted"),
         )
     )
-    waited = clamp(F.datediff("offered_date", "applied_date"), 0, 90)
+    waited = clamp(F.datediff("offered_date", "applied_date"), *limits.days_to_offer)
     predicted = _predict(
         checkpointed(candidates.select("id", "applied_date", *_PREDICTORS).join(offers, "id")),
         is_past=F.col("offered_date") < cutoff,
         label=F.col("accepted"),
         family="binomial",
+        limits=limits,
         extra=[waited / 3, F.log1p(waited) * 8],
     )
     return predicted.select(
