@@ -24,6 +24,7 @@ _OPTIONS = {
     "resume_path": {"nargs": "+", "help": "resume folders or files to read instead of a table"},
     "manifest": {"help": "Parquet table or .txt file of the folder's paths, or of folders"},
     "delivery_dir": {"help": "folder to which applications are delivered, at any depth"},
+    "delivery_format": {"choices": ["parquet", "json"], "help": "format of the delivered files"},
     "report_dir": {"help": "folder for the reports, if not that of the tables"},
     "verify": {"action": "store_true", "help": "reread taken files even if their times are equal"},
     "tables": {"nargs": "+", "help": "names of the tables to look at, if not all"},

@@ -164,6 +164,7 @@ def update_hiring_reports(
     delivery_dir: str | None = None,
     report_dir: str | None = None,
     verify: bool = False,
+    delivery_format: str = "parquet",
 ) -> DataFrame:
     """Take in the applications delivered since the last run, and publish the eight reports anew.
 
@@ -185,8 +186,8 @@ def update_hiring_reports(
             lambda: _add_to_quarantine(submitted, out_dir),
         )
 
-    location = delivery_dir or delivered_location(data_dir, APPLICATIONS)
-    take_deliveries(spark, location, APPLICATIONS, out_dir, take_in, verify)
+    location = delivery_dir or delivered_location(data_dir, APPLICATIONS, delivery_format)
+    take_deliveries(spark, location, APPLICATIONS, out_dir, take_in, verify, delivery_format)
     stored = map(partial(writable_copy, spark, data_dir, out_dir), (CANDIDATES, STAGE_TRANSITIONS))
     names = publishing.export_reports(*stored, report_dir or out_dir)
     return read_report_lines(spark, report_dir or out_dir, names)

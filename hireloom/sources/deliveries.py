@@ -93,7 +93,7 @@ def scan_deliveries(
     only: DataFrame | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The rows of all files at any depth of ``location``, or ``only`` of some, with ``_path``.
+    """The rows of all files below ``location``, or ``only`` of some with their ``_path``.
 
     A column that a folder's name gives, as in ``department=Sales``, takes that value. If all files
     lie in such folders, filters on it skip the others.
@@ -111,7 +111,7 @@ def scan_deliveries(
             rows = scan(spark, table.ddl, *paths, file_format=file_format, basePath=location)
         else:
             rows = with_folder_values(rows, path, named)
-    return rows.select(*table.columns, path.alias("_path"))
+    return rows.select(*table.columns, *([] if only is None else [path.alias("_path")]))
 
 
 def folder_columns(spark: SparkSession, location: str, table: Table) -> dict[str, str]:
@@ -137,10 +137,18 @@ class Arrivals(NamedTuple):
 
     location: str
     table: Table
+    file_format: str
     files: DataFrame
 
     @classmethod
-    def at(cls, location: str, table: Table, taken: DataFrame, verify: bool = False) -> "Arrivals":
+    def at(
+        cls,
+        location: str,
+        table: Table,
+        taken: DataFrame,
+        verify: bool = False,
+        file_format: str = "parquet",
+    ) -> "Arrivals":
         """Compare with the files ``taken`` before. To ``verify`` is to doubt even equal times."""
         listed = list_deliveries(taken.sparkSession, location)
         now, then = (F.struct("size", "modified").alias(name) for name in ("now", "before"))
@@ -153,17 +161,21 @@ class Arrivals(NamedTuple):
             F.isnull("before").alias("is_new"),
             (F.isnotnull("now") & is_doubtful).eqNullSafe(True).alias("is_doubtful"),
         )
-        return cls(location, table, checkpointed(files))
+        return cls(location, table, file_format, checkpointed(files))
+
+    def _scan(self, files: DataFrame) -> DataFrame:
+        spark = files.sparkSession
+        return scan_deliveries(spark, self.location, self.table, files, self.file_format)
 
     def rows_of(self, files: DataFrame) -> DataFrame:
-        return scan_deliveries(files.sparkSession, self.location, self.table, files).drop("_path")
+        return self._scan(files).drop("_path")
 
     def new_rows(self) -> DataFrame:
         return self.rows_of(self.files.where("is_new"))
 
     def _digested(self, files: DataFrame) -> DataFrame:
         """Add the digest of the rows that each file ``holds``, whatever their order or encoding."""
-        rows = scan_deliveries(files.sparkSession, self.location, self.table, files)
+        rows = self._scan(files)
         # A hash skips nulls, so their places are hashed too.
         row_hash = F.xxhash64(*self.table.columns, *map(F.isnull, self.table.columns))
         digests = rows.groupBy(F.col("_path").alias("path")).agg(

@@ -26,6 +26,7 @@ def take_deliveries(
     ledger_dir: str,
     apply: Callable[[DataFrame], None],
     verify: bool = False,
+    file_format: str = "parquet",
 ) -> None:
     """Hand ``apply`` the rows of all files below ``location`` that no earlier call has taken.
 
@@ -40,7 +41,7 @@ def take_deliveries(
     ledger = ledger_of(table)
     is_resumed = table_exists(spark, ledger_dir, ledger)
     taken = read_table(spark, ledger_dir, ledger) if is_resumed else empty_table(spark, ledger)
-    arrivals = Arrivals.at(location, table, taken, verify).unchanged()
+    arrivals = Arrivals.at(location, table, taken, verify, file_format).unchanged()
 
     def apply_pending(entries: DataFrame) -> bool:
         pending = entries.where(~F.col("is_applied"))

@@ -157,9 +157,18 @@ def _opened(files: DataFrame, read: Callable) -> DataFrame:
     return files.repartition(tasks, "root", "path").mapInArrow(partial(_open, read), columns)
 
 
-def read_files(files: DataFrame) -> DataFrame:
-    """Add to listed files their ``content``, or else a ``read_error``."""
-    return _opened(files, lambda file: file.read())
+def read_files(files: DataFrame, max_bytes: int = 256 << 20) -> DataFrame:
+    """Add to listed files their ``content``, or else a ``read_error``.
+
+    A file of over ``max_bytes`` gets an error too, rather than ending its executor and the job.
+    """
+
+    def read(file: pa.NativeFile) -> bytes:
+        if file.size() > max_bytes:
+            raise OSError(f"its {file.size()} bytes are too many for one row")
+        return file.read()
+
+    return _opened(files, read)
 
 
 def digest_files(files: DataFrame) -> DataFrame:

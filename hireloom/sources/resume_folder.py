@@ -46,7 +46,8 @@ def landed_resume_files(files: DataFrame) -> DataFrame:
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:
     """The ``path`` column of a manifest, which is text if its name ends in '.txt'."""
     file_format = "text" if location.endswith(".txt") else "parquet"
-    return scan(spark, "path string", location, file_format=file_format).where("path <> ''")
+    lines = scan(spark, "path string", location, file_format=file_format)
+    return lines.withColumn("path", F.regexp_replace("path", r"^\./", "")).where("path <> ''")
 
 
 class DropFolders(NamedTuple):
@@ -57,7 +58,11 @@ class DropFolders(NamedTuple):
 
     @classmethod
     def at(
-        cls, spark: SparkSession, locations: Locations, manifest: str | None = None, deep=False
+        cls,
+        spark: SparkSession,
+        locations: Locations,
+        manifest: str | None = None,
+        deep: bool = False,
     ) -> "DropFolders":
         """List the folders, with their subfolders if ``deep``, or look up a manifest's files."""
         given = [locations] if isinstance(locations, str) else locations or []

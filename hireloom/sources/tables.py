@@ -82,13 +82,16 @@ class Snapshot(NamedTuple):
 def read_table(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a table's newest written version and what was delivered since, or else its files."""
-    if newest_version(spark, folder, table):
+    """Read a table's newest written version and what was delivered since, or else its files.
+
+    Versions supersede only Parquet deliveries. Those in another format are read as they lie.
+    """
+    if file_format == "parquet" and newest_version(spark, folder, table):
         return Snapshot.of(spark, folder, table).read()
     location = delivered_location(folder, table, file_format)
     if filesystem.is_file(spark, location):
         return scan(spark, table.ddl, location, file_format=file_format)
-    return scan_deliveries(spark, location, table, file_format=file_format).drop("_path")
+    return scan_deliveries(spark, location, table, file_format=file_format)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

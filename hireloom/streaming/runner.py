@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.sources.deliveries import folder_columns, path_below, with_folder_values
-from hireloom.sources.filesystem import escape_glob, exists, read_note, write_note
+from hireloom.sources.filesystem import escape_glob, exists, full_uri, read_note, write_note
 from hireloom.sources.schemas import Table
 from hireloom.sources.scratch import checkpointed
 from hireloom.sources.tables import delivered_location
@@ -50,7 +50,8 @@ def read_stream(
     """Follow a table's files, delivered or written, at any depth and however old they are.
 
     Rows may be appended to a written table. One that is replaced takes back rows that the streams
-    in ``out_dir`` have counted, so they refuse to go on.
+    in ``out_dir`` have counted, so they refuse to go on. They also do if it was moved, as Spark
+    would take all its files for new.
     """
     version, places = newest_version(spark, folder, table), [f"{table.name}.parquet"]
     delivered = delivered_location(folder, table)
@@ -59,11 +60,12 @@ def read_stream(
     if version:
         places.append(version.path.removeprefix(f"{folder}/"))
     note = f"{out_dir}/checkpoints/{table.name}.followed"
+    followed = [full_uri(spark, f"{folder}/{place}") for place in places]
     with _starting:
         if not exists(spark, note):
-            write_note(spark, note, places)
-        elif read_note(spark, note) != places:
-            raise RuntimeError(f"{table.name} was replaced under its stream; start in a new folder")
+            write_note(spark, note, followed)
+        elif read_note(spark, note) != followed:
+            raise RuntimeError(f"{table.name} was replaced or moved; start its stream anew")
     reader = spark.readStream.schema(table.ddl).options(
         maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True
     )

@@ -128,6 +128,13 @@ def test_a_stopped_batch_is_taken_again_before_the_later_files(spark, tmp_path):
     assert taken_batches(spark, tmp_path) == []
 
 
+def test_json_deliveries_are_taken_once_too(spark, tmp_path):
+    for key in (1, 2):
+        (tmp_path / "pets.parquet" / str(key)).mkdir(parents=True)
+        (tmp_path / "pets.parquet" / str(key) / "a.json").write_text(f'{{"id": {key}}}\n')
+        assert taken_batches(spark, tmp_path, file_format="json") == [[key]]
+
+
 def test_verifying_finds_a_change_that_keeps_the_size_and_the_time(spark, tmp_path):
     def arrive_unnoticed(name):
         arrive(tmp_path, "a", {1: name})

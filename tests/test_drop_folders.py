@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 from pyarrow import fs
@@ -90,7 +91,7 @@ def test_several_folders_are_ranked_together_as_arguments_or_from_a_manifest(spa
 
 
 def test_a_manifest_s_files_are_read_without_listing_and_a_missing_one_is_an_error(spark, tmp_path):
-    root = drop(tmp_path, {"a.txt": b"Ada", "b.txt": b"Bo", "list.txt": b"a.txt\ngone.md\nc.png"})
+    root = drop(tmp_path, {"a.txt": b"Ada", "b.txt": b"Bo", "list.txt": b"./a.txt\ngone.md\nc"})
     read = jobs.read_resumes(spark, "unused", resume_path=root, manifest=f"{root}/list.txt")
     assert sorted(tuples(read.drop("error"))) == [("a.txt", "Ada", False), ("gone.md", None, True)]
     with pytest.raises(ValueError, match="only one folder"):
@@ -111,6 +112,15 @@ def test_tasks_share_the_sizing_of_one_flat_folder(spark, tmp_path, monkeypatch)
     assert tasks == spark.sparkContext.defaultParallelism
 
 
+def test_a_file_too_large_for_a_row_is_an_error_and_still_has_a_digest(spark, tmp_path):
+    root = drop(tmp_path, {"small": b"abc", "large": b"x" * 20_000_000})
+    files = listing.list_files(spark.range(1).select(F.lit(root).alias("root")))
+    read = listing.read_files(files, max_bytes=99).withColumn("failed", F.isnotnull("read_error"))
+    assert by_key(read, "content", "failed") == {b"abc": False, None: True}
+    digests = by_key(listing.digest_files(files), "path", "digest")
+    assert digests["large"] == sha256(b"x" * 20_000_000).digest()
+
+
 def test_a_store_that_isnt_mounted_gives_sizes_with_its_names(tmp_path):
     drop(tmp_path, {"in/_a": b"abc", "in/b/c": b""})
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())

@@ -1,5 +1,6 @@
 """The streams end at the same tables however their input is cut up, ordered or interrupted."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -24,6 +25,7 @@ from tests.support import (
     by_key,
     deliver,
     frame,
+    put_file,
     records,
     sql_records,
     stored_rows,
@@ -155,6 +157,17 @@ def test_a_stream_follows_a_loaded_table_until_it_is_replaced(spark, awkward_dir
         hiring.stream_stage_moves(spark, loaded, out)
 
 
+def test_a_stream_reads_subfolders_and_refuses_a_moved_input(spark, tmp_path):
+    table, out = schemas.STAGE_TRANSITIONS, str(tmp_path / "out")
+    for day, folder in ((2, "2026-01/stage_order=0"), (9, "stage_order=1")):
+        entry = {"candidate_id": 1, "entered_date": date(2026, 1, day)}
+        put_file(tmp_path / "in" / f"{table.name}.parquet" / folder / "a", table, [entry])
+    moves = hiring.stream_stage_moves(spark, str(tmp_path / "in"), out)
+    assert tuples(moves, "stage_order", "days_in_stage") == [(0, 7)]
+    with pytest.raises(RuntimeError, match="or moved"):
+        hiring.stream_stage_moves(spark, shutil.copytree(f"{tmp_path}/in", f"{tmp_path}/copy"), out)
+
+
 def test_an_alert_comes_with_the_clock_and_goes_with_a_late_hire(spark, tmp_path):
     def alerts_after(candidate_id, order, entered, recorded):
         entry = {
