@@ -67,6 +67,7 @@ _EDITIONS = {
 _NOTICES = (
     "Licensed under",
     "Released under",
+    "Available under",
     "Distributed under the terms of",
     "This work is licensed under",
     "This project is licensed under",

@@ -11,7 +11,8 @@ passage begins and ends with a whole run of the template's bigrams, and only tho
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,6 @@ from hireloom.llm.license_templates import (
 )
 
 _ASCII_WORDS = bytes(byte if bytes([byte]).isalnum() else 32 for byte in range(256))
-_RUN = re.compile(b"\1+")
 _SENTENCE_END = re.compile(r"""["')\]]*+[.!?](?!\S)|""")
 _ROUNDING = 1e-9
 
@@ -73,6 +73,46 @@ class _Match(NamedTuple):
         return -self.evidence, -self.dice, self.license, self.first
 
 
+class _Remainder:
+    """A text's words and bigrams, less those of the passages that licences have taken.
+
+    A bigram that some template has is its number. In ``codes``, all others are -1.
+    """
+
+    def __init__(self, words: list[bytes], numbers: dict[tuple, int]):
+        pairs = list(pairwise(words))
+        self.words, self.bigrams = words, list(map(numbers.get, pairs, pairs))
+        self.codes = np.fromiter(map(numbers.get, pairs, repeat(-1)), np.intp, len(pairs))
+
+    def most_shared(self, wanted: set, firsts: list, reach: int, spare: float) -> Iterator[int]:
+        """For each start, the ``wanted`` bigrams before more than ``spare`` others have come.
+
+        One window slides over all starts, with running counts.
+        """
+        counts, left, right, shared = {}, 0, 0, 0
+        for first in firsts:
+            if first >= right:
+                counts, left, right, shared = {}, first, first, 0
+            for bigram in self.bigrams[left:first]:
+                counts[bigram] -= 1
+                if not counts[bigram]:
+                    del counts[bigram]
+                    shared -= bigram in wanted
+            left, limit = first, min(first + reach, len(self.bigrams))
+            while right < limit and len(counts) - shared <= spare:
+                bigram, right = self.bigrams[right], right + 1
+                count = counts[bigram] = counts.get(bigram, 0) + 1
+                shared += count == 1 and bigram in wanted
+            yield shared
+
+    def holds(self, match: _Match) -> bool:
+        return None not in self.bigrams[match.first : match.last]
+
+    def withdraw(self, match: _Match) -> None:
+        start, stop = max(match.first - 1, 0), min(match.last + 1, len(self.bigrams))
+        self.bigrams[start:stop], self.codes[start:stop] = [None] * (stop - start), -1
+
+
 class LicenseMatcher:
     """The templates' bigram sets, grouped by the key words without which they can't match."""
 
@@ -88,9 +128,11 @@ class LicenseMatcher:
             codes = (self.codes.setdefault(bigram, len(self.codes)) for bigram in pairwise(words))
             self.bigrams.append(set(codes))
             self.key_words.append(frozenset(normalised_words(template.key_words)))
-            self.reach.append(2 * len(words) / self.size_ratio)
+            # Repeats add no bigram, so the size bound alone wouldn't end a passage.
+            self.reach.append(int(2 * len(words) / self.size_ratio))
             self.wordings.setdefault(tuple(words), number)
             self.by_key_words.setdefault(self.key_words[-1], []).append(number)
+        self.arrays = [np.fromiter(codes, np.intp) for codes in self.bigrams]
         self.known = frozenset(self.codes)
         self.all_key_words = frozenset().union(*self.by_key_words)
 
@@ -104,26 +146,32 @@ class LicenseMatcher:
                 found.append((2 * shared - len(wanted), number))
         return sorted(found)
 
-    def _matches(self, words: list[bytes], bigrams: list, number: int) -> Iterator[_Match]:
+    def _matches(self, text: _Remainder, number: int) -> Iterator[_Match]:
         """For each run of a template's bigrams, the best passage that begins with it."""
-        wanted, key_words = self.bigrams[number], self.key_words[number]
-        hits = bytes(map(wanted.__contains__, bigrams))
-        runs = [run.span() for run in _RUN.finditer(hits)]
-        least, most = self.size_ratio * len(wanted), len(wanted) / self.size_ratio
-        room, counted, leader = 0, 0, None
-        for opening, (first, _) in enumerate(runs):
-            # Repeats add no bigram, so the size bound alone wouldn't end a passage.
-            limit = first + int(self.reach[number])
-            # ``room`` bounds what a passage can share. Inside a match, it must be able to beat it.
+        wanted, key_words, reach = self.bigrams[number], self.key_words[number], self.reach[number]
+        least, most = ceil(self.size_ratio * len(wanted)), len(wanted) / self.size_ratio
+        words, bigrams, is_wanted = text.words, text.bigrams, np.zeros(len(self.codes) + 1, bool)
+        is_wanted[self.arrays[number]] = True
+        hits = is_wanted[text.codes].nonzero()[0]
+        if len(hits) < least:
+            return
+        breaks = (hits[1:] - hits[:-1] > 1).nonzero()[0]
+        openings = np.concatenate([[0], breaks + 1])
+        starts, stops = hits[openings].tolist(), [*(hits[breaks] + 1).tolist(), int(hits[-1]) + 1]
+        within_reach = hits.searchsorted(hits[openings] + reach) - openings
+        promising, leader = (within_reach >= least).nonzero()[0].tolist(), None
+        firsts = [starts[opening] for opening in promising]
+        bounds = text.most_shared(wanted, firsts[1:], reach, most - len(wanted))
+        for opening, first, bound in zip(promising, firsts, chain([len(wanted)], bounds)):
+            # A passage that starts inside a match is tried only if it could beat it.
             is_inside = leader and first <= leader.last
-            needed = max(least, (leader.evidence + len(wanted)) / 2) if is_inside else least
-            room, counted = room + hits.count(1, counted, limit), limit
-            if room < needed or (room := len(wanted.intersection(bigrams[first:limit]))) < needed:
+            if bound < least or (is_inside and 2 * bound - len(wanted) < leader.evidence):
                 continue
-            shared, foreign, reached, best = set(), set(), first, None
-            for start, stop in map(runs.__getitem__, range(opening, len(runs))):
-                foreign.update(bigrams[reached : min(start, limit)])
-                if start >= limit or None in foreign or len(foreign) + len(wanted) > most:
+            shared, foreign, reached, limit, best = set(), set(), first, first + reach, None
+            for run in range(opening, len(starts)):
+                start, stop = min(starts[run], limit), min(stops[run], limit)
+                foreign.update(bigrams[reached:start])
+                if start == limit or None in foreign or len(foreign) + len(wanted) > most:
                     break
                 shared.update(bigrams[start:stop])
                 reached, size = stop, len(shared) + len(foreign) + len(wanted)
@@ -154,31 +202,25 @@ class LicenseMatcher:
                 elif not (operand.isalpha() and operand.islower()):
                     yield _Match(0, 0.0, operand, UNKNOWN, first, stop - 1)
 
-    def _best_matches(self, words: list[bytes], possible: list[int], taken: list[_Match]) -> None:
-        """Add matches to ``taken``, best first. Each withdraws its passage from the others."""
-        pairs = list(pairwise(words))
-        bigrams = list(map(self.codes.get, pairs, pairs))
-
-        def withdraw(match: _Match) -> None:
-            start, stop = max(match.first - 1, 0), min(match.last + 1, len(bigrams))
-            bigrams[start:stop] = [None] * (stop - start)
+    def _take_matches(self, text: _Remainder, waiting: list[tuple], taken: list[_Match]) -> None:
+        """Add the matches of the ``waiting`` candidates to ``taken``, best first and apart.
 
+        A template is tried only once it could beat what is found, so a whole licence text spares
+        the search for the many others that resemble it.
+        """
         for match in taken:
-            withdraw(match)
-        while waiting := self._candidates(possible, set(bigrams)):
-            # A template is tried only while it could beat what is found, so a whole licence text
-            # spares the search for the many others that resemble it.
-            found, possible = [], []
-            while waiting and not (found and max(found).evidence > waiting[-1][0]):
-                _, number = waiting.pop()
-                if matches := list(self._matches(words, bigrams, number)):
-                    found, possible = found + matches, [*possible, number]
-            for match in sorted(found, key=_Match.rank):
-                is_unbeaten = not waiting or match.evidence > waiting[-1][0]
-                if is_unbeaten and None not in bigrams[match.first : match.last]:
+            text.withdraw(match)
+        found: list[_Match] = []
+        while waiting:
+            found += self._matches(text, waiting.pop()[1])
+            found.sort(key=_Match.rank, reverse=True)
+            before = len(taken)
+            while found and (not waiting or found[-1].evidence > waiting[-1][0]):
+                if text.holds(match := found.pop()):
                     taken.append(match)
-                    withdraw(match)
-            possible += [number for _, number in waiting]
+                    text.withdraw(match)
+            if waiting and len(taken) > before:
+                waiting = self._candidates([number for _, number in waiting], set(text.bigrams))
 
     def findings(self, text: str) -> list[tuple]:
         """The best passage of each licence. Where passages overlap, the best licence has them."""
@@ -190,7 +232,7 @@ class LicenseMatcher:
         held = self.all_key_words.intersection(words)
         possible = [n for needed, some in self.by_key_words.items() if needed <= held for n in some]
         if candidates := self._candidates(possible, set(map(self.codes.get, present))):
-            self._best_matches(words, [number for _, number in candidates], taken)
+            self._take_matches(_Remainder(words, self.codes), candidates, taken)
         if not taken:
             return []
         (starts, stops), best = _word_borders(text), {}
