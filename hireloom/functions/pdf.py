@@ -11,8 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hireloom.functions.expressions import constant
-
 _BYTES = "ISO-8859-1"
 
 _OBJECT = r"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:stream\r?\n.*?endstream\s*+)?endobj"
@@ -38,7 +36,7 @@ _WORD_GAP = 200
 # Strings whose baselines are no further apart than this many points are on one line.
 _LINE_TOLERANCE = 0.5
 
-_IDENTITY = [1.0, 0.0, 0.0, 1.0, 0.0, 0.0]
+_IDENTITY = "array(1D, 0D, 0D, 1D, 0D, 0D)"
 
 # The pages of one file may inflate to this size. A few hostile kilobytes could yield gigabytes.
 MAX_INFLATED_BYTES = 16 << 20
@@ -164,75 +162,85 @@ def _spelled(token: Column) -> Column:
     )
 
 
-def _times(first: Column, second: Column) -> Column:
-    """The product of two transformations, each the six numbers by which PDF gives a matrix."""
+def drawing_steps(content: Column) -> Column:
+    """A page's steps, each an ``operator`` with what is ``shown`` or its ``numbers``."""
 
-    def entry(at: Column) -> Column:
-        column = at % 2
-        turned = (F.get(first, at - column + n) * F.get(second, column + 2 * n) for n in (0, 1))
-        return sum(turned, start=F.when(at >= 4, F.get(second, at)).otherwise(0))
+    def parsed(step: Column) -> Column:
+        tokens = F.regexp_extract_all(step, F.lit(f"(?s){_STRING}|{_NUMBER}"), 0)
+        shows = step.rlike(r"(?:T[jJ]|['\"])\z")
+        return F.struct(
+            F.when(shows, "Tj").otherwise(F.substring(step, -2, 2)).alias("operator"),
+            F.when(shows, F.array_join(F.transform(tokens, _spelled), "")).alias("shown"),
+            F.when(~shows, tokens.try_cast("array<double>")).alias("numbers"),
+        )
 
-    return F.transform(F.sequence(F.lit(0), F.lit(5)), entry)
+    def with_line_break(step: Column) -> Column:
+        return F.array_compact(F.array(F.when(step.rlike(r"['\"]\z"), "T*"), step))
 
+    steps = F.regexp_extract_all(content, F.lit(_STEP), 0)
+    return F.transform(F.flatten(F.transform(steps, with_line_break)), parsed)
 
-def shown_text(content: Column) -> Column:
-    """The text that a page's content shows. A move along the line is a space, any other a break.
 
-    The ``line`` matrix places text inside the ``space`` of the page, of which ``q`` saves a copy.
-    """
-    identity = constant(_IDENTITY, "array<double>")
+def _times(first: str, second: str) -> list[str]:
+    """SQL for the product of two transformations, each the six numbers of a PDF matrix."""
+    a, b = ([f"get({matrix}, {at})" for at in range(6)] for matrix in (first, second))
+    return [
+        f"({a[row]} * {b[column]} + {a[row + 1]} * {b[column + 2]} + {shift})"
+        for row in (0, 2, 4)
+        for column, shift in enumerate(b[4:] if row == 4 else (0, 0))
+    ]
 
-    def advance(page: Column, step: Column) -> Column:
-        def changed(**fields: Column) -> Column:
-            return F.struct(*(fields.get(name, page[name]).alias(name) for name in blank))
 
-        def moved(by: Column, **more: Column) -> Column:
-            line = _times(F.concat(F.slice(identity, 1, 4), by), page["line"])
-            return changed(line=line, has_moved=F.lit(True), **more)
+def page_texts(pages: str) -> Column:
+    """The texts of a column of pages, each given as its ``drawing_steps``.
 
-        tokens = F.regexp_extract_all(step, F.lit(f"(?s){_STRING}|{_NUMBER}"), 0)
-        shown = F.array_join(F.transform(tokens, _spelled), "")
-        numbers = F.transform(tokens, lambda token: token.try_cast("double"))
-        # The distance of the baseline from the origin, which also holds on a turned page.
-        placed = F.array(_times(page["line"], page["space"]))
-        height = F.transform(
-            placed, lambda m: F.try_divide(m[0] * m[5] - m[1] * m[4], F.hypot(m[0], m[1]))
-        )[0]
-        rise = F.abs(height - page["height"])
-        gap = F.when(page["has_moved"], F.when(rise > _LINE_TOLERANCE, "\n").when(rise >= 0, " "))
-        written = F.concat_ws("", page["text"], gap, shown)
-        same_line = changed(text=written, height=height, has_moved=F.lit(False))
-        next_line = moved(
-            F.array(F.lit(0.0), -page["leading"]),
-            text=F.concat(page["text"], F.lit("\n"), shown),
-            height=F.when(step != "T*", height - page["leading"] * F.get(placed[0], 3)),
-        )
-        leading = F.when(step.endswith("TD"), -F.get(numbers, 1)).otherwise(page["leading"])
-        restored = F.coalesce(F.get(page["saved"], 0), page["space"])
-        return (
-            F.when(step.rlike(r"T[jJ]\z"), same_line)
-            .when(step.rlike(r"[*'\"]\z"), next_line)
-            .when(step.rlike(r"T[dD]\z"), moved(numbers, leading=leading))
-            .when(step.endswith("TL"), changed(leading=F.get(numbers, 0)))
-            .when(step.endswith("Tm"), changed(line=numbers, has_moved=F.lit(True)))
-            .when(step == "BT", changed(line=identity, has_moved=F.lit(True)))
-            .when(step.endswith("cm"), changed(space=_times(numbers, page["space"])))
-            .when(step == "q", changed(saved=F.concat(F.array(page["space"]), page["saved"])))
-            .when(step == "Q", changed(space=restored, saved=F.slice(page["saved"], 2, 1 << 30)))
-            .otherwise(page)
-        )
+    A move along the line is a space, and any other a break. The pen's ``line`` places text in the
+    first of its ``spaces``; the others are those that ``q`` has saved.
+    """
 
-    blank = {
-        "text": F.lit(""),
-        "height": F.lit(None).cast("double"),
-        "has_moved": F.lit(False),
-        "leading": F.lit(0.0),
-        "line": identity,
-        "space": identity,
-        "saved": constant([], "array<array<double>>"),
-    }
-    start = F.struct(*(value.alias(name) for name, value in blank.items()))
-    text = F.aggregate(F.regexp_extract_all(content, F.lit(_STEP), 0), start, advance)["text"]
+    def moved(right: str, up: str) -> str:
+        return f"array({', '.join(_times(f'array(1, 0, 0, 1, {right}, {up})', 'pen.line'))})"
+
+    # The distance of the baseline from the origin, which also holds on a turned page.
+    a, b, _, _, x, y = _times("pen.line", "pen.spaces[0]")
+    height = f"try_divide({a} * {y} - {b} * {x}, hypot({a}, {b}))"
+    space = f"array({', '.join(_times('step.numbers', 'pen.spaces[0]'))})"
+    saved = "slice(pen.spaces, 2, size(pen.spaces))"
+    texts = F.expr(f"""transform({pages}, steps -> aggregate(
+        steps,
+        struct(
+            '' AS text, DOUBLE(NULL) AS height, false AS has_moved, 0D AS leading,
+            {_IDENTITY} AS line, array({_IDENTITY}) AS spaces
+        ),
+        (pen, step) -> struct(
+            CASE WHEN step.operator = 'T*' THEN pen.text || '\\n'
+                 WHEN step.operator <> 'Tj' THEN pen.text
+                 WHEN pen.height IS NULL OR NOT pen.has_moved THEN pen.text || step.shown
+                 ELSE pen.text || if(abs({height} - pen.height) <= {_LINE_TOLERANCE}, ' ', '\\n')
+                      || step.shown
+            END AS text,
+            CASE step.operator WHEN 'Tj' THEN {height} WHEN 'T*' THEN NULL ELSE pen.height
+            END AS height,
+            step.operator IN ('BT', 'Td', 'TD', 'Tm') OR (pen.has_moved AND step.operator <> 'Tj')
+                AS has_moved,
+            CASE step.operator WHEN 'TL' THEN get(step.numbers, 0)
+                 WHEN 'TD' THEN -get(step.numbers, 1)
+                 ELSE pen.leading
+            END AS leading,
+            CASE upper(step.operator) WHEN 'BT' THEN {_IDENTITY}
+                 WHEN 'TM' THEN step.numbers
+                 WHEN 'TD' THEN {moved("get(step.numbers, 0)", "get(step.numbers, 1)")}
+                 WHEN 'T*' THEN {moved("0", "-pen.leading")}
+                 ELSE pen.line
+            END AS line,
+            CASE step.operator WHEN 'cm' THEN array({space}) || {saved}
+                 WHEN 'q' THEN array(pen.spaces[0]) || pen.spaces
+                 WHEN 'Q' THEN if(size(pen.spaces) > 1, {saved}, pen.spaces)
+                 ELSE pen.spaces
+            END AS spaces
+        ),
+        pen -> pen.text
+    ))""")
     high = bytes(range(0x80, 0xA0))
-    text = F.translate(text, high.decode("latin-1"), high.decode("cp1252", "replace"))
-    return F.btrim(text, F.lit(" \t\n\r"))
+    encoding = high.decode("latin-1"), high.decode("cp1252", "replace")
+    return F.transform(texts, lambda text: F.btrim(F.translate(text, *encoding), F.lit(" \t\n\r")))

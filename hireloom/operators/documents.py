@@ -37,14 +37,14 @@ def _with_pages(files: DataFrame) -> DataFrame:
     are_deflated = F.transform("parts.head", lambda head: head.contains("/FlateDecode"))
     is_foreign = r"\A\s*\[|/(?!Flate)\w+Decode\b"
 
-    def text_of(page: Column) -> Column:
+    def drawing_of(page: Column) -> Column:
         def stream_of(part: Column) -> Column:
             place = F.array_position("parts.number", part["number"]).cast("int")
             return pdf.as_byte_string(F.get("streams", place - 1))
 
-        return pdf.shown_text(F.array_join(F.transform(page, stream_of), "\n"))
+        return F.array_join(F.transform(page, stream_of), "\n")
 
-    drawing = F.array_join(F.transform("streams", lambda one: pdf.as_byte_string(one)), "\n")
+    drawing = F.array_join("drawings", "\n")
     fault = (
         pdf.fault_of(document, objects)
         .when(F.size("contents") == 0, "damaged PDF: it has no pages")
@@ -59,8 +59,10 @@ def _with_pages(files: DataFrame) -> DataFrame:
         .withColumn("contents", evaluated_once(pdf.page_contents(objects)))
         .withColumn("parts", evaluated_once(parts))
         .withColumn("streams", evaluated_once(pdf.inflated(F.col("parts.stream"), are_deflated)))
+        .withColumn("drawings", evaluated_once(F.transform("contents", drawing_of)))
         .withColumn("fault", evaluated_once(fault))
-        .withColumn("pages", F.when(F.isnull("fault"), F.transform("contents", text_of)))
+        .withColumn("steps", F.when(F.isnull("fault"), F.transform("drawings", pdf.drawing_steps)))
+        .withColumn("pages", pdf.page_texts("steps"))
     )
 
 
