@@ -108,10 +108,15 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(
-    spark: SparkSession, data_dir: str, words: int = 4, threshold: float = 0.85
+    spark: SparkSession,
+    data_dir: str,
+    words: int = 4,
+    threshold: float = 0.85,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are linked by the Jaccard similarity of their word shingles."""
-    return jaccard_join(_documents(spark, data_dir), Similarity(words, threshold)).components()
+    joined = jaccard_join(_documents(spark, data_dir), Similarity(words, threshold))
+    return joined.components(count_links)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
