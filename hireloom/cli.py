@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from hireloom.catalog import JOBS
 from hireloom.session import build_session
+from hireloom.sources.deliveries import ChangedDelivery
+from hireloom.sources.expiry import ReplacedRowsRemain
 from hireloom.streaming.runner import Pace
 
 
@@ -91,7 +93,10 @@ def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     logging.getLogger("hireloom").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (ChangedDelivery, ReplacedRowsRemain) as refusal:
+        parser.exit(1, f"{refusal}\n")
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

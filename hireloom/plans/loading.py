@@ -10,6 +10,7 @@ from hireloom.operators import applications, funnel, publishing, quality
 from hireloom.operators.keyed import upsert_by_key, with_upsert_action
 from hireloom.operators.ordering import with_global_rank
 from hireloom.session import run_together
+from hireloom.sources.expiry import expire_table
 from hireloom.sources.exports import MALFORMED, read_exchange, read_report_lines, write_exchange
 from hireloom.sources.inbox import take_deliveries
 from hireloom.sources.schemas import (
@@ -29,6 +30,7 @@ from hireloom.sources.tables import (
     writable_snapshot,
     write_table,
 )
+from hireloom.sources.versions import newest_version
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +189,11 @@ def update_hiring_reports(
         )
 
     location = delivery_dir or delivered_location(data_dir, APPLICATIONS, delivery_format)
+    is_first_run = newest_version(spark, out_dir, CANDIDATES) is None
     take_deliveries(spark, location, APPLICATIONS, out_dir, take_in, verify, delivery_format)
+    if is_first_run:
+        # The copy that the merge started from is of no use to anybody.
+        expire_table(spark, out_dir, CANDIDATES)
     stored = map(partial(writable_copy, spark, data_dir, out_dir), (CANDIDATES, STAGE_TRANSITIONS))
     names = publishing.export_reports(*stored, report_dir or out_dir)
     return read_report_lines(spark, report_dir or out_dir, names)

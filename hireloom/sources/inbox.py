@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hireloom.sources import filesystem
 from hireloom.sources.deliveries import LEDGER, Arrivals, empty_table
+from hireloom.sources.expiry import expire_table
 from hireloom.sources.schemas import Table
 from hireloom.sources.tables import read_table, table_exists, write_table
 
@@ -56,3 +57,4 @@ def take_deliveries(
         entries = write_table(entries, ledger_dir, ledger)
         if apply_pending(entries):
             write_table(entries.withColumn("is_applied", F.lit(True)), ledger_dir, ledger)
+        expire_table(spark, ledger_dir, ledger)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hireloom.cli import main
 from hireloom.plans import storage, storage_sql
 from hireloom.sources import expiry, filesystem
 from hireloom.sources.expiry import ReplacedRowsRemain
@@ -75,6 +76,7 @@ def test_folders_of_other_runs_and_deliveries_are_never_removed(spark, tmp_path)
     folder = deliver(tmp_path, PETS, [{"id": 0}])
     write_table(pet(spark, 1), folder, PETS)
     (replaced,) = (tmp_path / "pets").iterdir()
+    # What a killed job would have left is made up here, with one file cut off on purpose.
     abandoned = tmp_path / "pets" / "v0000000001-full-0badf00d"
     put_file(abandoned / "_temporary/0/task_1/part-0.parquet", PETS, [{"id": 2}])
     (abandoned / "_temporary/0/task_1/cut-off").write_bytes(b"PAR1 and no more")
@@ -97,6 +99,15 @@ def test_folders_of_other_runs_and_deliveries_are_never_removed(spark, tmp_path)
     assert tuples(read_table(spark, folder, PETS)) == [(5,)]
 
 
+def test_the_command_line_fails_with_the_paths_that_remain(spark, tmp_path, capsys):
+    for key in (1, 2):
+        write_table(pet(spark, key), str(tmp_path), PETS)
+    begin_another_run()
+    with pytest.raises(SystemExit, match="1"):
+        main(["expire_replaced_tables", "--data-dir", str(tmp_path), "--out-dir", str(tmp_path)])
+    assert capsys.readouterr().err.splitlines()[-1] == str(min((tmp_path / "pets").iterdir()))
+
+
 def test_what_another_process_published_in_between_is_not_removed(spark, tmp_path):
     publish_table(pet(spark, 1), str(tmp_path), PETS)
     shutil.rmtree(tmp_path / "pets.parquet")
