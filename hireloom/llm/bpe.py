@@ -178,7 +178,8 @@ def encode_repeated_chunks(
     """``(digest, tokens)`` of every repeated chunk, encoded in one of the texts that hold it."""
     owned = repeated.groupBy("digest").agg(F.min("key").alias("key"))
     owned = checkpointed(owned.groupBy("key").agg(F.collect_list("digest").alias("digests")))
-    texts = rows_concerning(_keyed(docs), owned.select("key")).select("key", "text").distinct()
+    holders = rows_concerning(_keyed(docs), owned.select("key"))
+    texts = holders.select("key", "text").dropDuplicates(["key"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
