@@ -174,7 +174,6 @@ def test_confident_links_agree_with_the_links_in_resumes(spark, large_sample_dir
         for row in records(jobs.link_candidates_to_developers(spark, large_sample_dir))
         if row["confidence"] > 0.8 and row["id"] in truth
     ]
-    print("MEASURED", len(verdicts), np.mean(verdicts), sum(verdicts) / len(truth))
     assert len(verdicts) > 300 and np.mean(verdicts) > 0.95
     assert sum(verdicts) > 0.5 * len(truth)
 
@@ -190,7 +189,6 @@ def test_links_to_sourced_developers_agree_with_their_public_emails(spark, large
     ]
     right = [theirs for theirs, ours in links if theirs == ours]
     applied = set(public.values()) & set(emails.values())
-    print("MEASURED", len(links), len(right) / len(links), len(set(right)) / len(applied))
     assert len(right) > 0.85 * len(links) and len(set(right)) > 0.4 * len(applied)
 
 
