@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm import rtree
@@ -208,7 +208,10 @@ def _packed_into_nodes(points: DataFrame, node_shingles: int) -> DataFrame:
 
 
 def _node_pairs(points: DataFrame, cell_pairs: DataFrame, ratio: Fraction) -> DataFrame:
-    """The nodes ``a`` and ``b`` that may hold a new link; a node is also paired with itself."""
+    """The nodes ``a`` and ``b`` that may hold a new link, with the lighter ``b``'s ``weight``.
+
+    A node is also paired with itself.
+    """
     corner = ", ".join(f"max(point[{group}])" for group in range(rtree.GROUPS))
     boxes = points.groupBy("cell", "crowd", "group", "node").agg(
         F.expr(f"array({corner})"), F.min("size"), F.max("size"), F.count("*")
@@ -222,6 +225,11 @@ def _node_pairs(points: DataFrame, cell_pairs: DataFrame, ratio: Fraction) -> Da
     nodes, facts = boxes.drop("cell", "crowd"), ("group", "node", "corner", "least", "most", "sets")
     minima = F.zip_with("corner_a", "corner_b", lambda a, b: F.least(a, b))
     bound = F.least(total(minima), "most_a", "most_b")
+    weighed = [
+        F.expr(f"struct(sets_{node} * (most_{node} + {_DOCUMENT_WEIGHT}) weight, {node} node)")
+        for node in "ab"
+    ]
+    lighter, heavier = F.least(*weighed), F.greatest(*weighed)
     return (
         cell_pairs.join(side(groups, "a"), "cell_a")
         .join(side(groups, "b"), "cell_b")
@@ -231,7 +239,8 @@ def _node_pairs(points: DataFrame, cell_pairs: DataFrame, ratio: Fraction) -> Da
         .withColumnsRenamed({"node_a": "a", "node_b": "b"})
         .where("cell_a < cell_b OR a < b OR (a = b AND sets_a > 1)")
         .where(rtree.similar_enough(bound, F.col("least_a"), F.col("least_b"), ratio))
-        .select("a", "b")
+        .select(heavier["node"], lighter["node"], lighter["weight"])
+        .toDF("a", "b", "weight")
     )
 
 
@@ -274,16 +283,23 @@ class JaccardJoin:
     cell_pairs: DataFrame
 
     def _seats(self, crowds: DataFrame | None = None) -> DataFrame:
-        """The sets of each ``tile``, which is a pair of nodes that aren't of the same crowd."""
+        """The sets of each ``tile``: a node with itself, or with partners outside its crowd.
+
+        Small partners share a tile, so that a full node isn't sent again for each of them.
+        """
         if crowds is None:
             points = self.points.withColumn("crowd", F.lit(None).cast("bigint"))
         else:
             points = self.points.join(broadcast_if_small(crowds), "doc_id", "left")
         points = _packed_into_nodes(points, self.node_shingles)
         sides = F.explode(F.array_distinct(F.array("a", "b")))
+        before = F.sum("weight").over(Window.partitionBy("a").orderBy("b")) - F.col("weight")
+        share = F.when(F.col("a") != F.col("b"), F.floor(2 * before / self.node_shingles))
         return (
             _node_pairs(points, self.cell_pairs, self.rule.ratio)
-            .select(F.concat_ws(" ", "a", "b").alias("tile"), "a", sides.alias("node"))
+            .withColumn("tile", F.concat_ws(" ", "a", share))
+            .select("tile", "a", sides.alias("node"))
+            .distinct()
             .join(points.select("node", "doc_id"), "node")
             .selectExpr("tile", "node = a AS on_left", "doc_id")
         )

@@ -1,10 +1,12 @@
 import re
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hireloom.llm import jobs, rtree
 from hireloom.llm.jaccard_join import JaccardJoin, Similarity, jaccard_join
@@ -92,6 +94,17 @@ def test_the_texts_of_a_crowd_of_near_copies_are_sent_about_once(spark, monkeypa
     assert sent[1] < 4.5 * sent[0] and sent[1] < 1.5 * 2_000
 
 
+def test_a_full_node_is_not_sent_again_for_each_small_partner(spark):
+    writer = Writer(3)
+    original = writer.text(150)
+    joined = jaccard_join(documents(spark, [writer.edited(original, 1) for _ in range(700)]))
+    points = joined.points.withColumn("cell", F.least("doc_id", F.lit(40)))
+    star = spark.range(41).selectExpr("id AS cell_a", "40L AS cell_b")
+    scattered = replace(joined, points=points, cell_pairs=star)
+    assert scattered._seats().count() < 2 * 700
+    assert tuples(scattered.components().groupBy("component_id").count()) == [(0, 700)]
+
+
 @pytest.mark.parametrize("size", [100, 3_000, 60_000])
 def test_the_tree_rules_out_unrelated_sets_of_any_size(size):
     sets = np.random.default_rng(2).integers(0, 2**63, (40, size))
