@@ -293,8 +293,9 @@ class JaccardJoin:
             points = self.points.join(broadcast_if_small(crowds), "doc_id", "left")
         points = _packed_into_nodes(points, self.node_shingles)
         sides = F.explode(F.array_distinct(F.array("a", "b")))
-        before = F.sum("weight").over(Window.partitionBy("a").orderBy("b")) - F.col("weight")
-        share = F.when(F.col("a") != F.col("b"), F.floor(2 * before / self.node_shingles))
+        is_partner = F.col("a") != F.col("b")
+        so_far = F.sum("weight").over(Window.partitionBy("a", is_partner).orderBy("b"))
+        share = F.when(is_partner, F.floor(2 * (so_far - F.col("weight")) / self.node_shingles))
         return (
             _node_pairs(points, self.cell_pairs, self.rule.ratio)
             .withColumn("tile", F.concat_ws(" ", "a", share))
