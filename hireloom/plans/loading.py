@@ -65,12 +65,12 @@ def _merge(submitted: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def _append(submitted: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
-    stored = writable_copy(submitted.sparkSession, data_dir, out_dir, STAGE_TRANSITIONS)
+    snapshot = writable_snapshot(submitted.sparkSession, data_dir, out_dir, STAGE_TRANSITIONS)
+    stored = snapshot.read()
     last_id = stored.agg(F.max("id")).first()[0] or 0
     missing = applications.unrecorded_entries(_history_entries(submitted), stored)
     new_rows = applications.with_entry_ids(missing, after=last_id)
-    history = write_table(new_rows, out_dir, STAGE_TRANSITIONS, mode="append")
-    return history.where(F.col("id") > last_id).drop("recorded_at")
+    return snapshot.append(new_rows).where(F.col("id") > last_id).drop("recorded_at")
 
 
 def _load_report(candidates: DataFrame, history: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -102,12 +102,17 @@ def find_leftovers(spark: SparkSession, folder: str, table: Table, keep: int = 0
 def expire_table(spark: SparkSession, folder: str, table: Table, keep: int = 0) -> list[Leftover]:
     """Remove the leftovers that this run made, and return all that were found.
 
-    A DataFrame that reads a removed version fails, so ``keep`` some while readers may be at work.
+    A version to which another run appended is not this run's alone, and stays. A DataFrame that
+    reads a removed version fails, so ``keep`` some while readers may be at work.
     """
-    return [
-        leftover._replace(is_removed=filesystem.remove_if_own(spark, leftover.path))
-        for leftover in find_leftovers(spark, folder, table, keep)
-    ]
+
+    def remove(path: str) -> bool:
+        batches = versions.appended_batches(spark, path)
+        is_shared = not all(filesystem.is_own(spark, batch) for batch in batches)
+        return not is_shared and filesystem.remove_if_own(spark, path)
+
+    found = find_leftovers(spark, folder, table, keep)
+    return [leftover._replace(is_removed=remove(leftover.path)) for leftover in found]
 
 
 def require_removed(leftovers: Iterable[Leftover]) -> None:

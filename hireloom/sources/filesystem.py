@@ -77,6 +77,12 @@ def disk_usage(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def put_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.create(path, False).close()
+
+
 def write_note(spark: SparkSession, location: str, content) -> None:
     """Store a small value as JSON in a new file."""
     filesystem, path = _resolve(spark, location)
@@ -97,6 +103,10 @@ def is_in_progress(spark: SparkSession, location: str) -> bool:
     return full_uri(spark, location) in _in_progress
 
 
+def is_own(spark: SparkSession, location: str) -> bool:
+    return full_uri(spark, location) in _finished
+
+
 def remove_if_own(spark: SparkSession, location: str) -> bool:
     """Remove a folder if this process made and finished it, and say whether it is gone."""
     uri, (filesystem, path) = full_uri(spark, location), _resolve(spark, location)
@@ -130,6 +140,20 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def _new_stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+@contextmanager
+def moved_into(spark: SparkSession, folder: str, name: str, home: str) -> Iterator[str]:
+    """Lend a new folder in ``folder/_staging``, and move it into ``home`` once it is complete."""
+    stamp = _new_stamp()
+    with new_folder(spark, f"{folder}/{STAGING}/{stamp}-{name}") as staging:
+        yield staging
+        move(spark, staging, f"{home}/{stamp}")
+    _finished.add(full_uri(spark, f"{home}/{stamp}"))
+
+
 @contextmanager
 def swapped_in(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Lend a new folder to write to, and put it at ``folder/name`` once it is complete.
@@ -137,7 +161,7 @@ def swapped_in(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     What lay there is set aside under ``folder/_replaced``. If the write fails, it stays in its
     place, and if the new folder can't be moved in, it is put back.
     """
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = _new_stamp()
     target, aside = f"{folder}/{name}", f"{folder}/{SET_ASIDE}/{stamp}-{name}"
     with new_folder(spark, f"{folder}/{STAGING}/{stamp}-{name}") as staging:
         yield staging

@@ -17,9 +17,12 @@ from hireloom.sources.deliveries import Arrivals, empty_table, scan, scan_delive
 from hireloom.sources.expiry import expire_table, require_removed
 from hireloom.sources.schemas import Table
 from hireloom.sources.versions import (
+    APPENDED,
     CHANGES,
     Version,
+    appended_batches,
     newest_version,
+    scan_version,
     superseded_files,
     write_version,
 )
@@ -41,13 +44,18 @@ def table_exists(spark: SparkSession, folder: str, table: Table) -> bool:
     )
 
 
+class RivalWrite(RuntimeError):
+    """Another job changed a table while this one was at work on it. Nothing was stored."""
+
+
 class Snapshot(NamedTuple):
-    """A table at one moment: its newest version, and the files delivered beside it, if any."""
+    """A table at one moment: its newest version, the appends to it and the delivered files."""
 
     spark: SparkSession
     folder: str
     table: Table
     version: Version | None
+    batches: list[str]
     arrivals: Arrivals | None
 
     @classmethod
@@ -58,25 +66,46 @@ class Snapshot(NamedTuple):
         arrivals = None
         if filesystem.exists(spark, location):
             arrivals = Arrivals.at(location, table, superseded_files(spark, version))
-        return cls(spark, folder, table, version, arrivals)
+        batches = appended_batches(spark, version.path) if version else []
+        return cls(spark, folder, table, version, batches, arrivals)
 
     def read(self) -> DataFrame:
         """The version's rows and those delivered since. A superseded file that changed raises."""
         if self.version:
-            rows = scan(self.spark, self.table.ddl, self.version.path)
+            rows = scan_version(self.spark, self.table, self.version)
         else:
             rows = empty_table(self.spark, self.table)
         return rows.union(self.arrivals.unchanged().new_rows()) if self.arrivals else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in the place of this snapshot. Files delivered since still add to them."""
-        if newest_version(self.spark, self.folder, self.table) != self.version:
-            raise RuntimeError(f"another job wrote {self.table.name} meanwhile; run this one again")
+        self._require_current()
         number = self.version.number + 1 if self.version else 0
         ledger = self.arrivals.ledger() if self.arrivals else None
         rows = conform(rows, self.table)
-        written = write_version(rows, self.folder, self.table, number, supersedes=ledger)
-        return scan(self.spark, self.table.ddl, written.path)
+        written = write_version(
+            rows,
+            self.folder,
+            self.table,
+            number,
+            supersedes=ledger,
+            last_check=self._require_current,
+        )
+        return scan_version(self.spark, self.table, written)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to this snapshot's version, all or none, and return the whole table."""
+        name, home = f"{self.table.name}.parquet", f"{self.version.path}/{APPENDED}"
+        with filesystem.moved_into(self.spark, self.folder, name, home) as staging:
+            conform(rows, self.table).write.parquet(staging)
+            self._require_current()
+        return self.read()
+
+    def _require_current(self) -> None:
+        version = newest_version(self.spark, self.folder, self.table)
+        batches = appended_batches(self.spark, version.path) if version else []
+        if (version, batches) != (self.version, self.batches):
+            raise RivalWrite(f"another job wrote {self.table.name} meanwhile; run this one again")
 
 
 def read_table(
@@ -107,8 +136,9 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` in the table's schema and return the table as it now stands.
 
-    ``replace`` is all or nothing. ``append`` adds files to the newest version, so its cost doesn't
-    grow with the table, but a stop can leave a part of the new rows: append only what is missing.
+    ``replace`` is all or nothing. ``append`` adds a folder to the newest version, so its cost
+    doesn't grow with the table; it is all or nothing on storage that moves a folder in one step.
+    If another job changes the table while the rows are being written, ``RivalWrite`` is raised.
 
     With ``expire``, no replaced row stays on disk once the new ones are safe, or else
     ``ReplacedRowsRemain`` names the folders of other runs in which some do.
@@ -117,9 +147,7 @@ def write_table(
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     spark = rows.sparkSession
     if mode == "append" and table_exists(spark, folder, table):
-        _copy_once(spark, folder, folder, table)
-        conform(rows, table).write.mode("append").parquet(newest_version(spark, folder, table).path)
-        stored = read_table(spark, folder, table)
+        stored = writable_snapshot(spark, folder, folder, table).append(rows)
     else:
         stored = Snapshot.of(spark, folder, table).replace(rows)
     if expire:
@@ -154,11 +182,11 @@ def _copy_once(spark: SparkSession, source: str, target: str, table: Table) -> N
 
 
 def writable_snapshot(spark: SparkSession, source: str, target: str, table: Table) -> Snapshot:
-    """The table in ``target``, to read and replace; the first call copies it from ``source``."""
+    """The table in ``target``, to read and change; the first call copies it from ``source``."""
     _copy_once(spark, source, target, table)
     return Snapshot.of(spark, target, table)
 
 
 def writable_copy(spark: SparkSession, source: str, target: str, table: Table) -> DataFrame:
-    """The rows of ``writable_snapshot``, for a job that only appends."""
+    """The rows of ``writable_snapshot``."""
     return writable_snapshot(spark, source, target, table).read()

@@ -1,13 +1,13 @@
 """The folders in which a written table lies, one for each time it was written.
 
-A version counts once Spark has put its ``_SUCCESS`` marker there, and readers take the newest one
-that counts. So a stopped job leaves the old table or the new one and never a mix, and a job may
-replace the table it is reading.
+A version counts once its ``_SUCCESS`` marker is there, and readers take the newest one that counts.
+Rows that are appended to it are written elsewhere and moved in as one folder. So a stopped job
+leaves the old table or the new one and never a mix, and a job may replace the table it is reading.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from hireloom.sources.schemas import Table
 # A job writes the full table. A stream's batch writes a snapshot of it, or the rows it changed.
 FULL, SNAPSHOT, CHANGES = "full", "snapshot", "changes"
 
+APPENDED = "appended"
+
 VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{SNAPSHOT}|{CHANGES})-[0-9a-f]+")
 
 
@@ -54,6 +56,17 @@ def versions_in_force(
     return versions
 
 
+def scan_version(spark: SparkSession, table: Table, version: Version) -> DataFrame:
+    """A version's rows, the appended ones included."""
+    return scan(spark, table.ddl, version.path, recursiveFileLookup=True)
+
+
+def appended_batches(spark: SparkSession, path: str) -> list[str]:
+    """The folders that appends have added to the version at ``path``."""
+    home = f"{path}/{APPENDED}"
+    return [f"{home}/{name}" for name in filesystem.subfolders(spark, home)]
+
+
 def superseded_files(spark: SparkSession, version: Version | None) -> DataFrame:
     """The ledger of the delivered files whose place a version has taken."""
     if version and filesystem.exists(spark, f"{version.path}/{LEDGER.name}"):
@@ -68,12 +81,18 @@ def write_version(
     number: int,
     kind: str = FULL,
     supersedes: DataFrame | None = None,
+    last_check: Callable[[], None] = lambda: None,
 ) -> Version:
-    """Write rows to a new folder, and with them the ledger of the files that they supersede."""
+    """Write rows to a new folder, and with them the ledger of the files that they supersede.
+
+    ``last_check`` is called when all is written. If it raises, the version never counts.
+    """
     path = f"{folder}/{table.name}/v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     with filesystem.new_folder(rows.sparkSession, path):
         if supersedes is not None:
             supersedes.select(*LEDGER.columns).write.parquet(f"{path}/{LEDGER.name}/files")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("append").parquet(path)
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.mode("append").parquet(path)
+        last_check()
+        filesystem.put_marker(rows.sparkSession, f"{path}/_SUCCESS")
     return Version(number, kind, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators.joins import narrowed_to
 from hireloom.operators.keyed import latest_per_key, union_all
-from hireloom.sources.deliveries import empty_table, scan
+from hireloom.sources.deliveries import empty_table
 from hireloom.sources.expiry import expire_table
 from hireloom.sources.schemas import Table
 from hireloom.sources.tables import conform
@@ -16,6 +16,7 @@ from hireloom.sources.versions import (
     SNAPSHOT,
     Version,
     newest_version,
+    scan_version,
     versions_in_force,
     write_version,
 )
@@ -72,7 +73,7 @@ class LiveTable:
         )
 
     def _rows_of(self, versions: list[Version]) -> DataFrame:
-        parts = {one.number: scan(self.spark, self.table.ddl, one.path) for one in versions}
+        parts = {one.number: scan_version(self.spark, self.table, one) for one in versions}
         parts = parts or {0: empty_table(self.spark, self.table)}
         return union_all(rows.withColumn("_batch", F.lit(batch)) for batch, rows in parts.items())
 
