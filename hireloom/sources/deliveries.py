@@ -3,7 +3,7 @@
 A delivery is known by its path below the table's location, at any depth, so a folder can be copied,
 moved or restored. A ledger of taken files is a DataFrame and is compared with the folder by a join.
 A file's time only saves work: where it differs from the ledger's, the rows are read to see whether
-they do too.
+they do too. A file that holds exactly the rows of a taken one which is gone has only been renamed.
 """
 
 import re
@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.operators.joins import with_key_in
 from hireloom.sources import filesystem
 from hireloom.sources.exports import exchange_reader
 from hireloom.sources.schemas import Table
@@ -21,6 +22,9 @@ LEDGER = Table(
     "_deliveries", "path string, size bigint, modified bigint, digest decimal(38,0)", key=("path",)
 )
 
+# So many names of files are handled in Python. More stay in Spark, with the same result.
+MAX_NAMED_FILES = 10_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NAMED_IN_AN_ERROR = 20
 
@@ -71,10 +75,14 @@ def with_folder_values(rows: DataFrame, path: Column, types: dict[str, str]) ->
 
 def _folder_keys(rows: DataFrame, location: str) -> set[tuple[str, ...]]:
     """The ways down to a scan's files, as each folder's key; empty for a folder without one."""
-    spark = rows.sparkSession
-    depth = len(re.split("/+", filesystem.full_uri(spark, location).rstrip("/")))
     # ``DataFrame.inputFiles`` would call into the JVM once for each file.
-    files = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    spark, scanned = rows.sparkSession, rows._jdf.inputFiles()
+    if len(scanned) > MAX_NAMED_FILES:
+        keys = F.regexp_extract_all("path", F.lit("(?:([^/]*)=)?[^/=]*/"), 1)
+        ways = list_deliveries(spark, location).select(keys).distinct()
+        return {tuple(way) for (way,) in ways.collect()}
+    depth = len(re.split("/+", filesystem.full_uri(spark, location).rstrip("/")))
+    files = spark._jvm.scala.Predef.genericWrapArray(scanned).mkString("\n")
     folders = {file.rpartition("/")[0] for file in files.splitlines()}
     return {
         tuple(name.rpartition("=")[0] for name in re.split("/+", folder)[depth:])
@@ -86,6 +94,19 @@ def _declared(ways: set[tuple[str, ...]], table: Table) -> dict[str, str]:
     return {key: table.types[key] for way in ways for key in way if key in table.types}
 
 
+def _scan_many(
+    spark: SparkSession, location: str, table: Table, files: DataFrame, file_format: str
+) -> DataFrame:
+    """The rows and ``_path`` of more files than can be named: all are scanned, and a join picks."""
+    if lost := files.join(list_deliveries(spark, location), "path", "left_anti").first():
+        raise FileNotFoundError(f"{location}/{lost.path}")
+    rows = scan(spark, table.ddl, location, file_format=file_format, recursiveFileLookup=True)
+    path, named = path_below(spark, location), _declared(_folder_keys(rows, location), table)
+    rows = with_folder_values(rows.withColumn("_path", path), F.col("_path"), named)
+    wanted = files.select(F.col("path").alias("_path"))
+    return with_key_in(rows, wanted, "_path", table.columns[0]).select(*table.columns, "_path")
+
+
 def scan_deliveries(
     spark: SparkSession,
     location: str,
@@ -101,7 +122,10 @@ def scan_deliveries(
     paths = [location]
     if only is not None:
         # A scan is planned from the names of its files, so these few have to be known here.
-        paths = [f"{location}/{row.path}".rstrip("/") for row in only.select("path").collect()]
+        some = only.select("path").take(MAX_NAMED_FILES + 1)
+        if len(some) > MAX_NAMED_FILES:
+            return _scan_many(spark, location, table, only, file_format)
+        paths = [f"{location}/{row.path}".rstrip("/") for row in some]
         if not paths:
             return empty_table(spark, table).withColumn("_path", F.lit(""))
     rows = scan(spark, table.ddl, *paths, file_format=file_format, recursiveFileLookup=True)
@@ -133,7 +157,7 @@ def list_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
 
 class Arrivals(NamedTuple):
-    """A location's ``files`` beside a ledger. Each ``is_new``, ``is_doubtful`` or is as it was."""
+    """A location's ``files`` beside a ledger. Each may be new, gone or doubtful."""
 
     location: str
     table: Table
@@ -159,9 +183,26 @@ class Arrivals(NamedTuple):
             "facts.*",
             "digest",
             F.isnull("before").alias("is_new"),
+            F.isnull("now").alias("is_gone"),
             (F.isnotnull("now") & is_doubtful).eqNullSafe(True).alias("is_doubtful"),
         )
-        return cls(location, table, file_format, checkpointed(files))
+        return cls(location, table, file_format, checkpointed(files))._with_renamed_files()
+
+    def _with_renamed_files(self) -> "Arrivals":
+        """A new file with the size and the rows of one that is gone is doubtful rather than new."""
+        gone = self.files.where("is_gone").select("size", F.col("digest").alias("holds")).distinct()
+        alike = self.files.where("is_new").join(gone.select("size").distinct(), "size", "left_semi")
+        if alike.isEmpty():
+            return self
+        renamed = self._digested(alike).join(gone, ["size", "holds"], "left_semi")
+        files = self.files.join(renamed.select("path", "holds"), "path", "left").withColumns(
+            {
+                "digest": F.coalesce("digest", "holds"),
+                "is_new": F.col("is_new") & F.isnull("holds"),
+                "is_doubtful": F.col("is_doubtful") | F.isnotnull("holds"),
+            }
+        )
+        return self._replace(files=checkpointed(files.drop("holds")))
 
     def _scan(self, files: DataFrame) -> DataFrame:
         spark = files.sparkSession

@@ -6,6 +6,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.operators import joins
+from hireloom.sources import deliveries
 from hireloom.sources.deliveries import ChangedDelivery
 from hireloom.sources.inbox import take_deliveries
 from hireloom.sources.schemas import Table
@@ -147,3 +149,44 @@ def test_verifying_finds_a_change_that_keeps_the_size_and_the_time(spark, tmp_pa
     arrive_unnoticed("tim")
     with pytest.raises(ChangedDelivery):
         taken_batches(spark, tmp_path, verify=True)
+
+
+def test_a_taken_file_that_is_renamed_counts_once(spark, tmp_path):
+    arrive(tmp_path, "a", {1: "rex"})
+    assert taken_batches(spark, tmp_path) == [[1]]
+    shout(spark, tmp_path)
+    os.renames(tmp_path / "pets.parquet" / "a", tmp_path / "pets.parquet" / "archive" / "b")
+    arrive(tmp_path, "as large", {2: "tom"})
+    assert names_at(spark, tmp_path) == {1: "REX", 2: "tom"}
+    assert taken_batches(spark, tmp_path) == [[2]]
+    arrive(tmp_path, "archive/b", {1: "changed"})
+    with pytest.raises(ChangedDelivery, match="archive/b"):
+        taken_batches(spark, tmp_path)
+
+
+def test_a_second_file_with_the_rows_of_one_that_stays_is_a_delivery(spark, tmp_path):
+    arrive(tmp_path, "a", {1: "rex"})
+    shout(spark, tmp_path)
+    arrive(tmp_path, "b", {1: "rex"})
+    assert sorted(tuples(read_table(spark, str(tmp_path), PETS))) == [(1, "REX"), (1, "rex")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1], ids=["broadcast", "shuffled"])
+def test_more_files_than_can_be_named_give_the_same_rows(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    paths = ["a", "name=tom/a", "x/name=a%2Fb/day=1/b=c", "unwanted"]
+    for key, path in enumerate(paths):
+        arrive(tmp_path, path, {key: None})
+    location = f"{tmp_path}/pets.parquet"
+    wanted = spark.createDataFrame([(path,) for path in paths[:3]], "path string")
+    named = sorted(tuples(deliveries.scan_deliveries(spark, location, PETS, wanted)))
+    assert named == list(zip(range(3), [None, "tom", "a/b"], paths))
+
+    monkeypatch.setattr(deliveries, "MAX_NAMED_FILES", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert sorted(tuples(deliveries.scan_deliveries(spark, location, PETS, wanted))) == named
+    assert names_at(spark, tmp_path) == {0: None, 1: "tom", 2: "a/b", 3: None}
+    (tmp_path / "pets.parquet" / "a").unlink()
+    with pytest.raises(FileNotFoundError, match="pets.parquet/a"):
+        deliveries.scan_deliveries(spark, location, PETS, wanted)
