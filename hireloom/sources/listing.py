@@ -3,10 +3,12 @@
 Spark's file sources skip empty files and names that start with '_' or '.', and one unreadable file
 fails their scan. These functions skip nothing. A file is named by a ``root``, which is a URI or a
 path that all executors share, and its ``path`` below that; the path is empty if the root is a file.
+A byte of a name that isn't UTF-8 appears in the path as a backslash, 'x' and two hex digits.
 """
 
 import hashlib
 import os
+import re
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -35,6 +37,7 @@ _ENTRY = pa.schema(_FILE | {"is_folder": pa.bool_()})
 _OPENED = pa.schema(_FILE | {"content": pa.binary(), "read_error": pa.string()})
 
 _NAMES_PER_PAGE = 10_000
+_ESCAPED_BYTE = re.compile(rb"\\x([89a-f][0-9a-f])")
 
 # Opening a file costs as much as reading this many bytes.
 _OPENING_BYTES = 32 << 10
@@ -47,16 +50,21 @@ class _Stores(dict):
     def __missing__(self, root: str) -> tuple[fs.FileSystem, str]:
         return self.setdefault(root, fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1)))
 
-    def find(self, root: str, path: str) -> tuple[fs.FileSystem, str]:
+    def find(self, root: str, path: str) -> tuple[fs.FileSystem, str | bytes]:
+        if ".." in path.split("/"):
+            raise PermissionError(f"{path} leads out of its folder")
         store, top = self[root]
-        return store, f"{top.rstrip('/')}/{path}" if path else top
+        place = f"{top.rstrip('/')}/{path}" if path else top
+        if "\\x" in path and isinstance(store, fs.LocalFileSystem) and not os.path.lexists(place):
+            return store, _ESCAPED_BYTE.sub(lambda byte: bytes([int(byte[1], 16)]), place.encode())
+        return store, place
 
 
 def _facts(info: fs.FileInfo) -> tuple[int | None, int | None, bool]:
     return info.size, info.mtime_ns and info.mtime_ns // 1_000, info.type == fs.FileType.Directory
 
 
-def _children(store: fs.FileSystem, folder: str) -> Iterator[tuple]:
+def _children(store: fs.FileSystem, folder: str | bytes) -> Iterator[tuple]:
     if not isinstance(store, fs.LocalFileSystem):
         entries = store.get_file_info(fs.FileSelector(folder))
         yield from ((entry.base_name, *_facts(entry)) for entry in entries)
@@ -82,8 +90,8 @@ def _list(stores: _Stores, root: str, path: str, *_) -> Iterator[tuple]:
 
 def _size(stores: _Stores, root: str, path: str, *facts) -> Iterator[tuple]:
     if facts[0] is None:
-        store, place = stores.find(root, path)
         try:
+            store, place = stores.find(root, path)
             facts = _facts(store.get_file_info(place))
         except OSError:
             facts = None, None, False
@@ -122,7 +130,8 @@ def list_files(roots: DataFrame, recursive: bool = True) -> DataFrame:
 def describe_files(manifest: DataFrame) -> DataFrame:
     """As ``list_files``, for the files that a manifest names by ``root`` and ``path``.
 
-    Nothing is listed. A file named twice comes once, and one that is missing has no size.
+    Nothing is listed. A file named twice comes once. One that is missing has no size, and neither
+    has a path with '..' in it, which is never opened: a manifest can't reach outside its root.
     """
     unknown = ["BIGINT(NULL) size", "CAST(NULL AS timestamp_ntz) modified_at", "false is_folder"]
     return _sized(manifest.select("root", "path").dropna().distinct().selectExpr("*", *unknown))
@@ -136,8 +145,8 @@ def _open(read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     stores, page, held = _Stores(), [], 0
     for batch in batches:
         for root, path, *facts in zip(*(batch[name].to_pylist() for name in _FILE)):
-            store, place = stores.find(root, path)
             try:
+                store, place = stores.find(root, path)
                 with store.open_input_file(place) as file:
                     content, error = read(file), None
             except OSError as fault:

@@ -106,7 +106,7 @@ def test_tasks_share_the_sizing_of_one_flat_folder(spark, tmp_path, monkeypatch)
         patch.setattr(os, "scandir", None)
         files = listing.list_files(roots)
     sizes = {f"{n}.txt": n for n in range(400)}
-    assert by_key(files, "path", "size") == sizes | {r"\xff.txt": None}
+    assert by_key(files, "path", "size") == sizes | {r"\xff.txt": 0}
     assert by_key(files, "path", "modified_at")["7.txt"] == datetime(1970, 1, 2, 0, 0, 0, 500_000)
     tasks = files.select(F.spark_partition_id()).distinct().count()
     assert tasks == spark.sparkContext.defaultParallelism
@@ -126,3 +126,26 @@ def test_a_store_that_isnt_mounted_gives_sizes_with_its_names(tmp_path):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     found = {name: (size, is_folder) for name, size, _, is_folder in listing._children(store, "in")}
     assert found == {"_a": (3, False), "b": (None, True)}
+
+
+def test_files_and_folders_with_latin_1_names_are_read(spark, tmp_path):
+    files = {"r\udce9sum\udce9.txt": b"Ada", "Gen\udce8ve/cv.txt": b"Ada", r"\xe9.txt": b"Bo"}
+    root = drop(tmp_path, files)
+    read = jobs.read_resumes(spark, "unused", resume_path=root)
+    assert by_key(read, "file", "text") == {r"r\xe9sum\xe9.txt": "Ada", r"\xe9.txt": "Bo"}
+    found = jobs.inventory_resume_folder(spark, "unused", resume_path=root)
+    assert {row[0]: (row[2], row[4]) for row in tuples(found)} == {
+        r"r\xe9sum\xe9.txt": (3, 2),
+        r"Gen\xe8ve/cv.txt": (3, 2),
+        r"\xe9.txt": (2, 1),
+    }
+
+
+def test_a_manifest_reaches_no_file_outside_its_folder(spark, tmp_path):
+    drop(tmp_path, {"in/a..b.txt": b"Ada", "private.txt": b"Bo"})
+    named = [(f"{tmp_path}/in", path) for path in ("a..b.txt", "../private.txt")]
+    files = listing.describe_files(spark.createDataFrame(named, "root string, path string"))
+    assert by_key(listing.read_files(files), "path", "size", "content", "read_error") == {
+        "a..b.txt": (3, b"Ada", None),
+        "../private.txt": (None, None, "unreadable file: ../private.txt leads out of its folder"),
+    }
