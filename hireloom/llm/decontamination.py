@@ -29,13 +29,13 @@ from hireloom.sources.scratch import checkpointed
 log = logging.getLogger(__name__)
 
 MAX_INDEX_ROWS = 4_000_000
+MAX_WINDOW_WORDS = 31
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
-# Window sizes in words, each with the step at which documents are cut into such windows. An item
-# too long for the largest is covered by several of them.
+# Window sizes in words, each with the step at which documents are cut into such windows. Beyond
+# these, each size is half as large again as the one before, and has the last step.
 _STEP_OF_WINDOW = {1: 1, 2: 1, 3: 1, 5: 2, 7: 3, 11: 3, 15: 4, 19: 5, 25: 6, 31: 6}
-_VOTERS = 31
 
 _SHORT_WORD_BYTES = 3
 
@@ -69,18 +69,28 @@ def _shingles(words: str, shingle_words: int) -> Column:
     return F.array_distinct(shingles)
 
 
-def with_simhash(windows: DataFrame, opening: str = "features[start]") -> DataFrame:
+def _window_steps(longest: int) -> dict[int, int]:
+    """The window sizes up to ``longest`` words, with their steps. All sizes are odd."""
+    steps = dict(_STEP_OF_WINDOW)
+    while (last := max(steps)) < longest:
+        steps[last * 3 // 2 | 1] = steps[last]
+    return {size: step for size, step in steps.items() if size <= longest}
+
+
+def with_simhash(
+    windows: DataFrame, opening: str = "features[start]", longest: int = MAX_WINDOW_WORDS
+) -> DataFrame:
     """Add the ``fingerprint`` of the ``window`` hashes from ``start`` in ``features``.
 
     Each bit is set if most of the hashes have it. All 64 bits are counted at once by full adders:
     31 votes give 15 carries, those 7, those 3, and those the one carry that means 16 or more. The
     seats that a smaller window leaves empty vote for and against in turn, and a tie is against.
-    ``opening`` is the first hash.
+    ``opening`` is the first hash, and there are seats for a window of ``longest`` words.
     """
     kept = windows.columns
     votes = [opening] + [
         f"IF({seat} < window, coalesce(get(features, start + {seat}), 0), {-(seat % 2)}L)"
-        for seat in range(1, _VOTERS)
+        for seat in range(1, 2 ** max(longest, 3).bit_length() - 1)
     ]
     while len(votes) > 1:
         carries = []
@@ -93,10 +103,10 @@ def with_simhash(windows: DataFrame, opening: str = "features[start]") -> DataFr
     return windows.withColumnRenamed(votes[0], "fingerprint")
 
 
-def _fingerprinted(windows: DataFrame) -> DataFrame:
+def _fingerprinted(windows: DataFrame, sizes: list[int]) -> DataFrame:
     """A window's first word is hashed alone, so that nothing outside the window counts."""
     opened = windows.withColumn("opening", F.xxhash64(F.get("words", "start")))
-    return with_simhash(opened, "opening")
+    return with_simhash(opened, "opening", max(sizes, default=1))
 
 
 def _block_keys() -> Column:
@@ -155,23 +165,23 @@ def unsearchable_items(benchmark: DataFrame) -> DataFrame:
     return _with_words(benchmark).where("item_words = 0").select("item_id")
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
+def _items(benchmark: DataFrame, longest: int) -> DataFrame:
     """The distinct items, each with the largest window that fits it; null if it has no word."""
-    length = F.col("item_words")
-    fitting = [F.when(length >= size + step - 1, size) for size, step in _STEP_OF_WINDOW.items()]
+    length, steps = F.col("item_words"), _window_steps(longest)
+    fitting = F.array(*(F.when(length >= size + step - 1, size) for size, step in steps.items()))
     return (
         _with_words(benchmark)
-        .withColumns({"item": F.xxhash64("item_id", "words"), "window": F.greatest(*fitting)})
+        .withColumns({"item": F.xxhash64("item_id", "words"), "window": F.array_max(fitting)})
         .withColumn("n_windows", length - F.col("window") + 1)
     )
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
+def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
     """A row per window of each item, with the ``offset`` at which it starts there."""
     windows = items.withColumn("features", _features("words")).withColumn(
         "start", F.explode(indices(F.col("n_windows")))
     )
-    return _fingerprinted(windows).selectExpr(
+    return _fingerprinted(windows, sizes).selectExpr(
         "item", "item_words", "start AS offset", "window", "fingerprint"
     )
 
@@ -179,7 +189,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
 def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """A row per window of each size, with its ``start`` and the document's ``words``."""
     shapes = constant(
-        [{"window": size, "step": _STEP_OF_WINDOW[size]} for size in sizes],
+        [{"window": size, "step": _window_steps(size)[size]} for size in sizes],
         "array<struct<window: int, step: int>>",
     )
     starts = indices(F.size("words") - F.col("window") + 1, F.col("step"))
@@ -189,14 +199,15 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
         .select("*", F.inline(shapes))
         .withColumn("start", F.explode(starts))
     )
-    return _fingerprinted(windows).drop("features", "step", "opening")
+    return _fingerprinted(windows, sizes).drop("features", "step", "opening")
 
 
 def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_rows: int) -> DataFrame:
     """Where items may lie: as many words as the item has, with a margin for inserted ones."""
     n_windows, sizes = items.agg(F.sum("n_windows"), F.collect_set("window")).first()
     blocks = (n_windows or 0) * _BLOCKS
-    indexed, windows = checkpointed(_item_windows(items)), _document_windows(docs, sorted(sizes))
+    indexed = checkpointed(_item_windows(items, sizes))
+    windows = _document_windows(docs, sorted(sizes))
     is_broadcast = blocks <= max_rows
     if is_broadcast:
         # Stored variants pay only while the index is small enough for the processor's cache.
@@ -241,6 +252,7 @@ def find_leaks(
     shingle_words: int = 5,
     radius: int = 7,
     max_index_rows: int = MAX_INDEX_ROWS,
+    max_window_words: int = MAX_WINDOW_WORDS,
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, position)`` for each item that a document holds.
 
@@ -249,7 +261,8 @@ def find_leaks(
     shingle weight in the best item-sized passage, where a shingle weighs one over the number of
     items that have it. An item with too few words is one shingle. ``position`` counts the words
     before the passage, the first one on a tie. Word-for-word copies are always found; edited ones
-    are if a window's fingerprint stays near.
+    are if a window's fingerprint stays near. Windows follow an item's length up to
+    ``max_window_words``, and several cover a longer item. Each size in use costs time per word.
 
     Texts of any length are searched whole. Null and empty ones match nothing, and neither do the
     ``unsearchable_items``, which are counted in the log. Repeated rows count once, an empty table
@@ -257,7 +270,9 @@ def find_leaks(
     broadcast, and the texts are then read a second time to verify the candidates. The result is the
     same.
     """
-    items = checkpointed(_items(benchmark))
+    if max_window_words < 1:
+        raise ValueError("a window needs room for a word")
+    items = checkpointed(_items(benchmark, max_window_words))
     if wordless := items.where("item_words = 0").count():
         log.warning("%d benchmark items have no letter or digit and aren't searched for", wordless)
     items = items.where("item_words > 0")

@@ -20,12 +20,14 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
-def test_a_fingerprint_is_the_majority_of_each_bit(spark):
+@pytest.mark.parametrize("longest", [1, 31, 71])
+def test_a_fingerprint_is_the_majority_of_each_bit(spark, longest):
     random = Random(1)
-    hashes = [random.randrange(-(2**63), 2**63) for _ in range(40)]
-    rows = [(hashes, start, window) for start in (0, 9) for window in range(1, 32, 2)]
+    hashes = [random.randrange(-(2**63), 2**63) for _ in range(longest + 9)]
+    rows = [(hashes, start, window) for start in (0, 9) for window in range(1, longest + 1, 2)]
     windows = spark.createDataFrame(rows, "features array<bigint>, start int, window int")
-    for _, start, window, fingerprint in tuples(decontamination.with_simhash(windows)):
+    hashed = decontamination.with_simhash(windows, longest=longest)
+    for _, start, window, fingerprint in tuples(hashed):
         votes = [sum(one >> bit & 1 for one in hashes[start : start + window]) for bit in range(64)]
         assert [fingerprint >> bit & 1 for bit in range(64)] == [2 * n > window for n in votes]
 
@@ -87,6 +89,17 @@ def test_odd_rows_and_an_index_that_is_compact_or_partitioned(spark, max_index_r
     assert unsearchable == set(range(len(ODD_TEXTS))) - set(worded)
 
 
+@pytest.mark.parametrize(("longest", "sizes"), [(1, {1}), (107, {25, 47, 71, 107})])
+def test_windows_grow_with_the_items_as_far_as_is_allowed(spark, longest, sizes):
+    writer = Writer(6)
+    items = [writer.text(length) for length in (30, 52, 76, 112, 300)]
+    texts = [f"{writer.text(n)} {item} {writer.text(9)}" for item in items for n in range(6)]
+    docs, table = documents(spark, texts), benchmark(spark, items)
+    assert {size for (size,) in tuples(decontamination._items(table, longest), "window")} == sizes
+    leaks = decontamination.find_leaks(docs, table, max_window_words=longest)
+    assert sorted(tuples(leaks)) == [(n, n // 6, 1.0, n % 6) for n in range(len(texts))]
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     # The questions are made up for the test.
     items = ["Who wrote Don Quixote?", "谁写了这本书？它是哪一年出版的？", "pi", "to be", "ใครเขียนหนังสือ"]
