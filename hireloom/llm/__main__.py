@@ -9,6 +9,7 @@ from hireloom.llm import jobs
 _OPTIONS = {
     "tokenizer": {"help": "the tokenizer's file (default: the usual one in $TOKENIZER_DIR)"},
     "manifest_dir": {"required": True, "help": "folder to which the manifest was written"},
+    "root": {"help": "the published root in hexadecimal (default: the manifest's own)"},
     "trie_bytes": {"type": int, "help": "memory for each task's trie; more means fewer tasks"},
     "count_links": {"action": "store_true", "help": "also count each document's links (slower)"},
     "words": {"type": int, "help": "words in a shingle"},

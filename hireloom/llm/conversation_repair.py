@@ -12,7 +12,7 @@ from functools import reduce
 from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -230,6 +230,28 @@ def repair_conversations(
     return _edited(whole, planner, is_split=False).union(_edited(split, planner, is_split=True))
 
 
+def repaired_turns(segments: DataFrame) -> DataFrame:
+    """The repaired conversations as rows of ``conv_id``, ``turn``, ``role`` and ``text`` again.
+
+    Turns count from 0 without gaps. ``source_turn`` is the number that a row had before, and is
+    null for an inserted one. A conversation of which nothing is left has no rows.
+    """
+    split = checkpointed(segments.where("is_split"))
+    size, so_far = F.size("turns"), Window.partitionBy("id").orderBy("part")
+    starts = split.select(
+        F.col("conv_id").alias("id"), F.col("segment").alias("part"), size.alias("size")
+    ).withColumn("start", F.sum("size").over(so_far) - F.col("size"))
+    placed = split.join(starts, F.expr("conv_id <=> id AND segment = part"))
+    return (
+        placed.select("conv_id", "start", "turns")
+        .union(segments.where("NOT is_split").select("conv_id", F.lit(0), "turns"))
+        .select("conv_id", "start", F.posexplode("turns").alias("offset", "row"))
+        .selectExpr(
+            "conv_id", "start + offset AS turn", "row.role", "row.text", "row.turn AS source_turn"
+        )
+    )
+
+
 def repair_report(segments: DataFrame) -> DataFrame:
     """Per conversation: its counts, its whole ``audit`` and ``repaired_sha256``.
 

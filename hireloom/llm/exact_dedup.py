@@ -177,6 +177,9 @@ def find_exact_duplicates(
     )
 
 
-def without_exact_duplicates(docs: DataFrame, fold_spaces: bool = True) -> DataFrame:
+def without_exact_duplicates(
+    docs: DataFrame, fold_spaces: bool = True, trie_bytes: int = TRIE_BYTES
+) -> DataFrame:
     """The rows, with all their columns, whose id no equal text with a smaller id displaces."""
-    return without_documents(docs, find_exact_duplicates(docs, fold_spaces).where("NOT kept"))
+    groups = find_exact_duplicates(docs, fold_spaces, trie_bytes)
+    return without_documents(docs, groups.where("NOT kept"))

@@ -1,5 +1,6 @@
 """The corpus operators as jobs over the tables of a folder."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from hireloom.operators.partitioning import on_all_cores
 from hireloom.sources.scratch import output_folder
 from hireloom.sources.tables import read_table, table_exists, write_table
 
+log = logging.getLogger(__name__)
+
 BPE_FILE = "byte_bpe_50k.json"
 UNIGRAM_FILE = "piece_bpe_32k.model"
 
@@ -141,16 +144,27 @@ def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversation_repair.repair_conversations(read_table(spark, data_dir, CONVERSATIONS))
 
 
+def write_repaired_conversations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the repaired turns as the table ``conversations``, ready to be formatted."""
+    turns = conversation_repair.repaired_turns(repair_conversations(spark, data_dir))
+    return write_table(turns, output_folder(spark, out_dir), CONVERSATIONS)
+
+
 def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the Merkle tree of the documents as the table ``manifest``, to check copies against."""
     nodes = manifest.build_manifest(read_table(spark, data_dir, DOCUMENTS))
+    log.info("the root to publish is %s", manifest.root_of(nodes))
     return write_table(nodes, output_folder(spark, out_dir), manifest.MANIFEST)
 
 
-def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+def verify_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None
+) -> DataFrame:
     """Prove of every row in a stored manifest that the documents still hold it unchanged."""
     nodes = read_table(spark, manifest_dir, manifest.MANIFEST)
-    return manifest.prove_rows(nodes, read_table(spark, data_dir, DOCUMENTS))
+    return manifest.prove_rows(nodes, read_table(spark, data_dir, DOCUMENTS), trusted_root=root)
 
 
 def group_exact_duplicates(
@@ -158,3 +172,16 @@ def group_exact_duplicates(
 ) -> DataFrame:
     """Name for every document the first one whose text is the same but for its white space."""
     return exact_dedup.find_exact_duplicates(_documents(spark, data_dir), trie_bytes=trie_bytes)
+
+
+def write_distinct_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trie_bytes: int = exact_dedup.TRIE_BYTES,
+) -> DataFrame:
+    """Store the first document of each text as the table ``documents``, for the other jobs."""
+    use_small_batches(spark)
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    kept = exact_dedup.without_exact_duplicates(docs, trie_bytes=trie_bytes)
+    return write_table(kept, output_folder(spark, out_dir), DOCUMENTS)

@@ -243,14 +243,24 @@ def _claims(manifest: DataFrame, docs: DataFrame, fields: Sequence[str]) -> Data
     return claims.selectExpr("node", "doc_id", "leaf", "if(is_unchanged, leaf, changed) AS folded")
 
 
+def root_of(manifest: DataFrame) -> str | None:
+    """The hash to publish beside a dataset, in hexadecimal. An empty manifest has none."""
+    return manifest.where(F.isnull("parent")).agg(_hex(F.max("hash"))).first()[0]
+
+
 def prove_rows(
-    manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS
+    manifest: DataFrame,
+    docs: DataFrame,
+    fields: Sequence[str] = LEAF_FIELDS,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Check ``docs`` against a manifest, with a row for each of its leaves.
 
     ``doc_id``, ``leaf``, ``subroot``, ``root`` and the ``proof``, which lists the siblings from the
     leaf up, are the manifest's. ``folded_root`` is what the proof makes of the row as it is now,
-    and ``verified`` whether that is the root. Hashes are hexadecimal.
+    and ``verified`` whether that is the root. Hashes are hexadecimal. Whoever can change the rows
+    may be able to rebuild their manifest too, so a ``trusted_root`` that was published elsewhere
+    can take the place of the manifest's own.
 
     A leaf whose row is gone has no folded root and isn't verified. Where ids repeat, a leaf is held
     against the row that equals it, or else the one with the least hash. Without an id, only an
@@ -275,7 +285,7 @@ def prove_rows(
         later_steps=checkpointed(steps.where(~_is_leaf()).withColumn("lane", F.explode(served))),
         root=root_node or 0,
     )
-    root = F.lit(root).cast("binary")
+    root = F.lit(root if trusted_root is None else bytes.fromhex(trusted_root)).cast("binary")
     return climbed.where(F.col("node") == F.lit(root_node)).select(
         "doc_id",
         _hex("leaf").alias("leaf"),

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from hireloom.llm import jobs
-from hireloom.llm.manifest import build_manifest, prove_rows, unlisted_rows
+from hireloom.llm.manifest import build_manifest, prove_rows, root_of, unlisted_rows
 from hireloom.llm.tables import DOCUMENTS
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -70,3 +70,12 @@ def test_a_stored_manifest_tells_changed_lost_and_added_rows(spark, tmp_path):
         (0,),
         (9,),
     ]
+
+
+def test_a_published_root_exposes_a_manifest_that_was_rebuilt_over_changed_rows(spark):
+    published = root_of(build_manifest(documents(spark, ["a", "b"])))
+    changed = documents(spark, ["a", "edited"])
+    rebuilt = build_manifest(changed)
+    for root, is_verified in ((published, False), (root_of(rebuilt), True)):
+        proven = prove_rows(rebuilt, changed, trusted_root=root.upper())
+        assert tuples(proven, "root", "verified") == [(root, is_verified)] * 2
