@@ -12,6 +12,7 @@ from hireloom.catalog import JOBS
 from hireloom.session import build_session
 from hireloom.sources.deliveries import ChangedDelivery
 from hireloom.sources.expiry import ReplacedRowsRemain
+from hireloom.sources.tables import RivalWrite
 from hireloom.streaming.runner import Pace
 
 
@@ -95,7 +96,7 @@ def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = job(spark, **options)
-    except (ChangedDelivery, ReplacedRowsRemain) as refusal:
+    except (ChangedDelivery, ReplacedRowsRemain, RivalWrite) as refusal:
         parser.exit(1, f"{refusal}\n")
     if save:
         result.write.parquet(save)
